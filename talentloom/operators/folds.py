@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from talentloom.functions.numbers import seeded_hash
@@ -106,10 +106,9 @@ def fold_memberships(df: DataFrame, n_folds: int) -> DataFrame:
     return repeated.withColumn("split", F.when(F.col("fold") == F.col("_own"), "valid").otherwise("train")).drop("_own")
 
 
-def holdout_split(df: DataFrame, group: str, share: float, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of most groups, and those of about ``share`` of the groups, chosen without the labels."""
-    held_out = F.pmod(seeded_hash(seed, group), F.lit(10_000)) < share * 10_000
-    return df.where(~held_out), df.where(held_out)
+def is_held_out(group: str, share: float, seed: int) -> Column:
+    """True for the rows of about ``share`` of the groups, chosen without looking at any label."""
+    return F.pmod(seeded_hash(seed, group), F.lit(10_000)) < share * 10_000
 
 
 def backtest_folds(df: DataFrame, period: str, validation_periods: Sequence) -> DataFrame:

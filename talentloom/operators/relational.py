@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -102,28 +102,27 @@ def assemble_features(
     """Left-join feature blocks onto a spine, which keeps exactly its rows.
 
     Blocks with the same keys are joined one after another under one partitioning, and the widest
-    group comes last, so the wide rows are never shuffled. Feature names that still collide
-    after prefixing are numbered. ``coverage`` names, for some keys, a column that counts how many
-    blocks with those keys have a row.
+    group comes last, so the wide rows are never shuffled. Each block travels as one struct, which
+    joins copy whole. Feature names that still collide after prefixing are numbered. ``coverage``
+    names, for some keys, a column that counts how many blocks with those keys have a row.
     """
-    for number, block in enumerate(blocks):
-        require_columns(block.table, block.keys, f"Feature block {number}")
-        require_columns(spine, block.keys, "The spine")
     features = [[column for column in block.table.columns if column not in block.keys] for block in blocks]
+    widths = Counter()
+    for block, columns in zip(blocks, features, strict=True):
+        widths[block.keys] += len(columns)
+
+    joined = spine
+    for number, block in sorted(enumerate(blocks), key=lambda entry: (widths[entry[1].keys], entry[1].keys)):
+        require_columns(block.table, block.keys, f"Feature block {number}")
+        packed = f"struct({', '.join(map(quoted, features[number])) or 'true'}) AS _block_{number}"
+        joined = joined.join(block.table.selectExpr(*map(quoted, block.keys), packed), list(block.keys), "left")
+
+    sources = [f"_block_{number}.{quoted(column)}" for number, columns in enumerate(features) for column in columns]
     wanted = [block.prefix + column for block, columns in zip(blocks, features, strict=True) for column in columns]
-    names = distinct_names([*spine.columns, *wanted])
-    unused = iter(names[len(spine.columns) :])
-
-    groups = defaultdict(list)
-    markers = defaultdict(list)
-    for number, (block, columns) in enumerate(zip(blocks, features, strict=True)):
-        renamed = [f"{quoted(column)} AS {quoted(next(unused))}" for column in columns]
-        groups[block.keys].append(block.table.selectExpr(*map(quoted, block.keys), *renamed, f"1 AS _has_{number}"))
-        markers[block.keys].append(f"coalesce(_has_{number}, 0)")
-
-    result = spine
-    for keys, tables in sorted(groups.items(), key=lambda group: sum(len(table.columns) for table in group[1])):
-        for table in tables:
-            result = result.join(table, list(keys), "left")
-    counts = [f"{' + '.join(['0', *markers[keys]])} AS {quoted(name)}" for keys, name in (coverage or {}).items()]
-    return result.selectExpr(*map(quoted, names), *counts)
+    names = distinct_names([*spine.columns, *wanted])[len(spine.columns) :]
+    for keys, name in (coverage or {}).items():
+        present = [f"int(_block_{number} IS NOT NULL)" for number, block in enumerate(blocks) if block.keys == keys]
+        sources.append(" + ".join(["0", *present]))
+        names.append(name)
+    unpacked = [f"{source} AS {quoted(name)}" for source, name in zip(sources, names, strict=True)]
+    return joined.selectExpr(*map(quoted, spine.columns), *unpacked)

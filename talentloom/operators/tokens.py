@@ -13,8 +13,10 @@ from talentloom.sources import files
 MAX_TOKENIZER_BYTES = 128 << 20
 
 
-def tokenize_documents(df: DataFrame, text: str, tokenizer_file: str, max_tokens: int = 1024) -> DataFrame:
-    """Add ``input_ids``, ``attention_mask`` and ``n_tokens``, unpadded and without special tokens.
+def tokenize_documents(
+    df: DataFrame, text: str, tokenizer_file: str, max_tokens: int = 1024, special_tokens: bool = False
+) -> DataFrame:
+    """Add ``input_ids``, ``attention_mask`` and ``n_tokens``, unpadded and by default without special tokens.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. Each text is encoded whole, and the
     ids are then cut to the model's context of ``max_tokens``.
@@ -29,13 +31,13 @@ def tokenize_documents(df: DataFrame, text: str, tokenizer_file: str, max_tokens
         tokenizer = Tokenizer.from_buffer(definition.value)
         tokenizer.encode_special_tokens = True
         tokenizer.no_padding()
-        tokenizer.no_truncation()
+        tokenizer.enable_truncation(max_tokens)
         for texts in batches:
             ids = []
             for start in range(0, len(texts), 256):
                 chunk = texts[start : start + 256].fill_null("").to_pylist()
-                encoded = tokenizer.encode_batch_fast(chunk, add_special_tokens=False)
-                ids.append(pa.array([encoding.ids[:max_tokens] for encoding in encoded], pa.list_(pa.int32())))
+                encoded = tokenizer.encode_batch_fast(chunk, add_special_tokens=special_tokens)
+                ids.append(pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32())))
             yield pa.chunked_array(ids, pa.list_(pa.int32())).combine_chunks()
 
     length = F.size("input_ids")

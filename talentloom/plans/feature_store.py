@@ -107,26 +107,20 @@ def build_feature_store(
     return update_feature_store(spark, data_dir, output_dir, blocks, reuse=False).drop("outcome")
 
 
-def join_stored_blocks(
-    store: BlockStore, spine: DataFrame, blocks: Sequence[Block], coverage: dict[tuple[str, ...], str] | None = None
-) -> DataFrame:
-    """Attach the features of stored blocks to a table of pairs, which may be a stream."""
+def join_stored_blocks(store: BlockStore, spine: DataFrame, blocks: Sequence[Block]) -> DataFrame:
+    """Attach stored blocks to pairs, which may be a stream. ``employee_blocks`` counts those that know the employee."""
     features = [KeyedFeatures(store.load(block.name), block.keys, block.prefix) for block in blocks]
-    return assemble_features(spine, features, coverage)
+    return assemble_features(spine, features, coverage={(EMPLOYEE,): "employee_blocks"})
 
 
 def build_model_tables(
-    tables: StaffTables, store: TableStore, blocks: Sequence[Block] = ALL_BLOCKS, count_blocks: bool = True
+    tables: StaffTables, store: TableStore, blocks: Sequence[Block] = ALL_BLOCKS, leave_out: Sequence[str] = ()
 ) -> ModelTables:
-    """Store the blocks, join them onto the pairs, and store the result as ``train_table`` and ``test_table``.
-
-    With ``count_blocks``, the feature ``employee_blocks`` tells how many blocks know the employee.
-    """
+    """Store the blocks, join them onto the pairs, and store the result as ``train_table`` and ``test_table``."""
     stored = block_store(store)
     attached = [pairs.PAIR_TARGETS, *(block for block in blocks if block not in (pairs.PAIR_KEYS, pairs.PAIR_TARGETS))]
     stored.build([*attached, pairs.PAIR_KEYS], tables, reuse=False)
-    coverage = {(EMPLOYEE,): "employee_blocks"} if count_blocks else None
-    joined = materialize(join_stored_blocks(stored, stored.load(pairs.PAIR_KEYS.name), attached, coverage))
+    joined = materialize(join_stored_blocks(stored, stored.load(pairs.PAIR_KEYS.name), attached).drop(*leave_out))
     train, test = split_labeled(joined, TARGET)
     return ModelTables(
         *run_concurrently(store.spark, lambda: store.write("train_table", train), lambda: store.write("test_table", test))
