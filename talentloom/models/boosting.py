@@ -78,29 +78,41 @@ class Boosting:
         ).fit(rows)
 
     def _stop_early(self, marked: DataFrame, task: Task) -> GBTClassificationModel:
-        rounds = min(4 * self.patience, self.max_rounds)
-        if len(marked.select("_stopping").distinct().collect()) < 2:
+        rounds = min(10 * self.patience, self.max_rounds)
+        if not marked.agg(F.bool_or("_stopping") & ~F.bool_and("_stopping")).first()[0]:
             # So few groups that all fell on one side: there is nothing to stop on.
             return self._grow(marked, task, rounds)
         if self.stop_on == "logloss" and self.patience == 1:
             return self._grow(marked, task, self.max_rounds, validationIndicatorCol="_stopping", validationTol=1e-4)
 
-        # MLlib can neither wait nor resume, so the budget doubles until the best round lies far enough back.
-        worst_last = F.desc_nulls_last("auc") if self.stop_on == "auc" else F.asc("loss")
+        # MLlib can neither wait nor resume, so the rounds are doubled until their curve shows a stall.
+        merit = F.coalesce("auc", F.lit(0.0)) if self.stop_on == "auc" else -F.col("loss")
         while True:
             model = self._grow(marked.where("NOT _stopping"), task, rounds)
             curve = round_quality(staged_margins(model, marked.where("_stopping"), [task.label]), task.label)
-            best = curve.orderBy(worst_last, "loss", "round_no").first().round_no
+            best = best_round([value for _, value in sorted(curve.select("round_no", merit).collect())], self.patience)
             if best + self.patience <= rounds or rounds == self.max_rounds:
                 return first_rounds(marked.sparkSession, model, best)
             rounds = min(2 * rounds, self.max_rounds)
 
 
+def best_round(merits: Sequence[float], patience: int) -> int:
+    """The best round, from 1, before ``patience`` rounds in a row first fail to beat it."""
+    best = 0
+    for index, merit in enumerate(merits):
+        if index - best > patience:
+            break
+        if merit > merits[best]:
+            best = index
+    return best + 1
+
+
 def first_rounds(spark: SparkSession, model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
     """The model as it was after ``rounds`` rounds. PySpark has no call for this, so the JVM class is used."""
-    jvm, whole = spark._jvm, model._java_obj
-    trees, weights = (jvm.java.util.Arrays.copyOf(part, rounds) for part in (whole.trees(), whole.treeWeights()))
-    cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, trees, weights, model.numFeatures, 2)
+    whole = model._java_obj
+    cut = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        model.uid, whole.trees()[:rounds], whole.treeWeights()[:rounds], model.numFeatures, model.numClasses
+    )
     return GBTClassificationModel(cut).setFeaturesCol(VECTOR).setPredictionCol("")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ from talentloom.operators.keys import require_columns
 
 VECTOR = "_vector"
 
-# MLlib's trees reject missing values. This lies below every real one, so a split can still set them apart.
-_MISSING = "-1e30D"
+# MLlib rejects missing values, so they become the zeros of a sparse vector, which cost nothing to train on.
+# This is added to all other values. It moves only a true zero, which a split can then tell from a missing value.
+_NUDGE = "1e-30D"
 _WORD = r"[\p{L}\p{N}]+"
 
 
@@ -36,7 +37,7 @@ def feature_array(features: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class NumericEncoding:
-    """Numeric columns in a fixed order, for tree models."""
+    """Numeric columns in a fixed order."""
 
     features: tuple[str, ...]
 
@@ -48,10 +49,11 @@ class NumericEncoding:
     def apply(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the vector. Features are found by name, and a missing one fails."""
         require_columns(df, self.features, "The table to encode")
-        missing = F.expr(_MISSING)
-        filled = F.transform(feature_array(self.features), lambda value: F.coalesce(F.nanvl(value, missing), missing))
+        filled = ", ".join(f"coalesce(nanvl(double({quoted(name)}) + {_NUDGE}, 0D), 0D)" for name in self.features)
         size = {"ml_attr": {"num_attrs": len(self.features)}}
-        return df.select(*keep, array_to_vector(filled).alias(VECTOR, metadata=size))
+        dense = df.select(*keep, array_to_vector(F.expr(f"array({filled})")).alias("_dense", metadata=size))
+        compact = VectorAssembler(inputCols=["_dense"], outputCol=VECTOR).transform(dense)
+        return compact.select(*keep, F.col(VECTOR).alias(VECTOR, metadata=size))
 
 
 @dataclass(frozen=True)

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from talentloom.models.encoding import VECTOR, Encoding
 from talentloom.models.fold_model import FoldModel
 from talentloom.operators.folds import split_fold
-from talentloom.runtime import map_concurrently, materialize
+from talentloom.runtime import checkpoint, map_concurrently
 
 SplitHook = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
 # An iterative fit starts a job per step, so a task should have enough values to be worth starting,
 # and few enough to stay in memory.
-_MIN_VALUES_PER_TASK = 2_000_000
+_MIN_VALUES_PER_TASK = 4_000_000
 _MAX_VALUES_PER_TASK = 16_000_000
 
 
@@ -99,7 +99,7 @@ class FoldedData:
         cores = labelled.sparkSession.sparkContext.defaultParallelism
         tasks = max(1, min(cores, values // _MIN_VALUES_PER_TASK), math.ceil(values / _MAX_VALUES_PER_TASK))
         encoded = encoding.apply(labelled, [*task.keys, task.label, "fold"])
-        rows = materialize(encoded.repartition(tasks, *task.keys).sortWithinPartitions(*task.keys))
+        rows = checkpoint(encoded.repartition(tasks, *task.keys).sortWithinPartitions(*task.keys))
         return cls(rows, task, encoding, folds, after_split)
 
     def split(self, fold: int) -> tuple[DataFrame, DataFrame]:

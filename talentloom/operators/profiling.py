@@ -9,15 +9,16 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentloom.functions.names import quoted
 from talentloom.functions.numbers import nan_to_null
+from talentloom.functions.vectors import constant_array
 from talentloom.operators.cleaning import nans_to_null
 from talentloom.operators.ranking import row_numbers, running_count
-from talentloom.operators.relational import long_form, union_tagged
-from talentloom.runtime import local_table, materialize, run_concurrently
+from talentloom.operators.relational import union_all, union_tagged
+from talentloom.runtime import local_table, materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -25,8 +26,17 @@ COLUMN = ["table_name", "column_name"]
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def _cells(tables: Tables, value_type: str) -> DataFrame:
-    return union_tagged({name: long_form(df, df.columns, value_type) for name, df in tables.items()}, "table_name")
+def _counted_values(tables: Tables, value_type: str) -> DataFrame:
+    """The ``count`` of each ``value``, null included, in each column. Until counted, columns go by number."""
+    names, cells = [], []
+    for name, df in tables.items():
+        values = F.expr(f"array({', '.join(f'CAST({quoted(column)} AS {value_type})' for column in df.columns)})")
+        numbered = df.select(F.posexplode(values).alias("number", "value"))
+        cells.append(numbered.withColumn("number", F.col("number") + len(names)))
+        names += [{"table_name": name, "column_name": column} for column in df.columns]
+    own_name = constant_array(names, "struct<table_name: string, column_name: string>")[F.col("number")]
+    counts = union_all(cells).groupBy("number", "value").count()
+    return counts.withColumn("name", own_name).select("name.*", "value", "count")
 
 
 def _catalog(tables: Tables) -> DataFrame:
@@ -62,10 +72,8 @@ def column_profile(tables: Tables) -> DataFrame:
         floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
         return df.withColumns({name: nan_to_null(F.col(quoted(name))) + 0.0 for name in floats})
 
-    cells = _cells({name: comparable(df) for name, df in tables.items()}, "string")
     counts = (
-        cells.groupBy(*COLUMN, "value")
-        .count()
+        _counted_values({name: comparable(df) for name, df in tables.items()}, "string")
         .groupBy(*COLUMN)
         .agg(
             F.sum("count").alias("n_rows"),
@@ -110,40 +118,45 @@ def numeric_summary(tables: Tables) -> DataFrame:
     Spark's exact ``percentile`` gathers a column's values in one task. Here equal values are counted
     and the counts are added up in slices, which tells each value the places that it covers.
     """
-    values = _cells(tables, "double").where("NOT isnan(value) AND value IS NOT NULL")
-    moments = _per_column(
-        tables,
-        "count({column}) AS n, avg(double({column})) AS mean, stddev_samp(double({column})) AS std, "
-        "double(min({column})) AS minimum, double(max({column})) AS maximum",
-    )
-    moments, placed = run_concurrently(
-        values.sparkSession,
-        lambda: materialize(moments),
-        lambda: running_count(values.groupBy(*COLUMN, "value").count(), ["value"], "count", "before", COLUMN),
-    )
+    values = _counted_values(tables, "double").where("NOT isnan(value) AND value IS NOT NULL")
+    placed = running_count(values, ["value"], "count", "before", COLUMN)
+    totals = placed.groupBy(*COLUMN).agg(F.sum("count").alias("n"), F.expr("sum(value * count) / sum(count) AS mean"))
 
     def value_at(place: str) -> str:
         return f"max(CASE WHEN {place} >= before AND {place} < before + count THEN value END)"
 
-    quartiles = []
-    for name, share in QUARTILES.items():
+    def quantile(share: float) -> Column:
         place = f"({share}D * (n - 1))"
         lower, upper = value_at(f"floor{place}"), value_at(f"ceil{place}")
-        between = f"{lower} + max({place} - floor{place}) * ({upper} - {lower})"
-        quartiles.append(F.expr(f"IF({lower} = {upper}, {lower}, {between}) AS {name}"))
-    found = placed.join(F.broadcast(moments.select(*COLUMN, "n")), COLUMN).groupBy(*COLUMN).agg(*quartiles)
-    return moments.join(found, COLUMN, "left").select(*COLUMN, "n", "mean", "std", "minimum", *QUARTILES, "maximum")
+        return F.expr(f"IF({lower} = {upper}, {lower}, {lower} + ({place} - floor{place}) * ({upper} - {lower}))")
+
+    summaries = (
+        placed.join(F.broadcast(totals), COLUMN)
+        .groupBy(*COLUMN, "n", "mean")
+        .agg(
+            F.expr("sqrt(try_divide(sum(count * pow(value - mean, 2)), n - 1)) AS std"),
+            F.min("value").alias("minimum"),
+            *[quantile(share).alias(name) for name, share in QUARTILES.items()],
+            F.max("value").alias("maximum"),
+        )
+    )
+    return _catalog(tables).select(*COLUMN).join(summaries, COLUMN, "left").fillna(0, ["n"])
+
+
+def _by_frequency(counts: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    return row_numbers(counts, [F.desc("n_rows"), value], "place", by, first=1)
 
 
 def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` of each non-null value per group, and its ``place`` from 1 by descending count."""
     counts = df.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count("*").alias("n_rows"))
-    return row_numbers(counts, [F.desc("n_rows"), column], "place", by, first=1)
+    return _by_frequency(counts, column, by)
 
 
 def label_frequencies(tables: Tables) -> DataFrame:
     """:func:`value_counts` of every column, with each value as text in ``label``."""
-    return value_counts(_cells(tables, "string").withColumnRenamed("value", "label"), "label", COLUMN)
+    counts = _counted_values(tables, "string").where("value IS NOT NULL").toDF(*COLUMN, "label", "n_rows")
+    return _by_frequency(counts, "label", COLUMN)
 
 
 def coverage_distribution(df: DataFrame, entity: str, value: str) -> DataFrame:
@@ -164,7 +177,7 @@ def histogram(df: DataFrame, value: str, bins: int, density: bool = False) -> Da
     slots = df.sparkSession.range(bins if n else 0, numPartitions=1).select(F.col("id").cast("int").alias("bin"))
     low, span = (low, high - low) if n else (0.0, 0.0)
 
-    def edge(offset: float):
+    def edge(offset: float) -> Column:
         return low + (F.col("bin") + offset) * span / bins
 
     own_bin = F.least(F.floor(bins * (F.col("x") - low) / span), F.lit(bins - 1)) if span else F.lit(0)

@@ -40,7 +40,7 @@ def _restart_per_group(df: DataFrame, name: str, by: Sequence[str]) -> DataFrame
     if not by:
         return df
     grouped = df.withColumn("_group", F.struct(*by))
-    starts = grouped.groupBy("_group").agg(F.min(name).alias("_start"))
+    starts = materialize(grouped.groupBy("_group").agg(F.min(name).alias("_start")))
     return grouped.join(starts, "_group").withColumn(name, F.col(name) - F.col("_start")).drop("_group", "_start")
 
 

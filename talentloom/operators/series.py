@@ -26,6 +26,15 @@ Features = Mapping[str, str]
 _EPSILON = "1e-6"
 
 
+def one_row_per_period(df: DataFrame, entity: str, period: str, value: str) -> DataFrame:
+    """Drop the copies, and leave the rows partitioned by entity so that grouping them takes no second shuffle.
+
+    Copies merge before the shuffle, and an entity's set cannot outgrow the calendar.
+    """
+    periods = df.groupBy(entity).agg(F.collect_set(F.struct(period, value)).alias("_periods"))
+    return periods.select(entity, F.inline("_periods"))
+
+
 def complete_grid(df: DataFrame, entity: str, period: str, value: str) -> DataFrame:
     """Give every entity every period of the calendar, with its ``age`` and whether it was ``reported``."""
     calendar = row_numbers(df.select(period).distinct(), [F.desc(period)], "age")

@@ -34,21 +34,20 @@ def static_encoder(token_vectors: DataFrame) -> Encoder:
     if not widths:
         raise ValueError("The encoder has no tokens.")
     width = max(widths.values())
-    mean = F.expr(f"array({', '.join(f'avg(double(vector[{j}]))' for j in range(width))})")
+    mean = F.expr(f"array({', '.join(f'coalesce(avg(double(vector[{j}])), 0D)' for j in range(width))})")
+    pieces = F.array_prepend(distinct_substrings(F.col("text"), sorted(widths)), F.lit(None).cast("string"))
 
     def encode(texts: DataFrame) -> DataFrame:
-        # Substrings carry a digest, as a copy of the text on each would grow with its length squared.
-        keyed = texts.withColumn("_digest", F.unhex(F.sha2("text", 256)))
-        found = (
-            keyed.select("_digest", F.explode(distinct_substrings(F.col("text"), sorted(widths))).alias("token"))
-            .join(token_vectors, "token")
-            .groupBy("_digest")
-            .agg(F.count("*").cast("int").alias("n_tokens"), mean.alias("vector"))
-        )
-        return keyed.join(found, "_digest", "left").select(
-            "text",
-            F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"),
-            F.coalesce("vector", F.array_repeat(F.lit(0.0), width)).alias("vector"),
+        # Only a first, empty piece carries the text: a copy on every piece would grow with its length squared.
+        return (
+            texts.select("text", F.unhex(F.sha2("text", 256)).alias("digest"))
+            .select("*", F.explode(pieces).alias("token"))
+            .withColumn("text", F.when(F.col("token").isNull(), F.col("text")))
+            .join(token_vectors, "token", "left")
+            .where("text IS NOT NULL OR vector IS NOT NULL")
+            .groupBy("digest")
+            .agg(F.max("text").alias("text"), F.count("vector").cast("int").alias("n_tokens"), mean.alias("vector"))
+            .drop("digest")
         )
 
     return encode

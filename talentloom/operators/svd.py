@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentloom.runtime import materialize
+from talentloom.runtime import checkpoint, materialize
 
 MAX_BROADCAST_ITEMS = 100_000
 
@@ -125,7 +125,7 @@ class _JoinedBlock:
                 yield batch.set_column(1, "vector", pa.ListArray.from_arrays(offsets, values.ravel()))
 
         schema = f"item {self.vectors.schema['item'].dataType.simpleString()}, vector array<double>"
-        return replace(self, vectors=materialize(self.vectors.mapInArrow(combine, schema)), width=matrix.shape[1])
+        return replace(self, vectors=self.vectors.mapInArrow(combine, schema), width=matrix.shape[1])
 
     def peak_signs(self) -> np.ndarray:
         signs = [f"IF(max(vector[{j}]) >= -min(vector[{j}]), 1D, -1D)" for j in range(self.width)]
@@ -142,7 +142,7 @@ class _JoinedBlock:
         return replace(self, vectors=materialize(extended), width=self.width + width)
 
     def to_factors(self, singular_values: list[float]) -> ItemFactors:
-        return ItemFactors(singular_values, self.vectors, F.col)
+        return ItemFactors(singular_values, materialize(self.vectors), F.col)
 
 
 def _ritz_pairs(overlap: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +160,7 @@ def _iterate(block: _BroadcastBlock | _JoinedBlock, fresh: int, rank: int) -> It
     """Refine a starting block of ``fresh`` columns until the leading ``rank`` vectors have converged.
 
     Between passes the block's columns are the kept vectors, their images under AᵀA, and the
-    residuals, which become the next pass's fresh directions.
+    residuals that are still too large, which become the next pass's fresh directions.
     """
     kept = 0
     for _ in range(_MAX_PASSES):
@@ -171,17 +171,17 @@ def _iterate(block: _BroadcastBlock | _JoinedBlock, fresh: int, rank: int) -> It
         images = columns[:, np.r_[kept : 2 * kept, 2 * kept + fresh : len(gram)]]
         values, rotation = _ritz_pairs(basis.T @ gram @ basis, basis.T @ gram @ images)
         basis, images = basis @ rotation, images @ rotation
+
         residuals = (images - basis * values)[:, :_BLOCK]
-        block = block.times(np.hstack([basis, images, residuals]))
-        kept, fresh = len(values), residuals.shape[1]
-
-        leading = values[:rank]
-        errors = np.sqrt(np.diag(block.gram())[2 * kept :][:rank])
-        if np.all(errors <= _TOLERANCE * np.abs(leading) + _NOISE * leading[0]):
-            found = int(np.sum(leading > _NOISE * leading[0]))
-            block = block.times(np.eye(2 * kept + fresh, rank) * (np.arange(rank) < found))
-            singular_values = [*np.sqrt(leading[:found]).tolist(), *[0.0] * (rank - found)]
-            return block.times(np.diag(block.peak_signs())).to_factors(singular_values)
+        errors = np.sqrt(np.diag(block.times(residuals).gram()))
+        unsettled = errors > _TOLERANCE * np.abs(values[:_BLOCK]) + _NOISE * values[0]
+        if not unsettled[:rank].any():
+            found = int(np.sum(values[:rank] > _NOISE * values[0]))
+            leading = np.pad(basis[:, :found], ((0, 0), (0, rank - found)))
+            singular_values = np.pad(np.sqrt(values[:found]), (0, rank - found))
+            return block.times(leading * block.times(leading).peak_signs()).to_factors(singular_values.tolist())
+        block = block.times(np.hstack([basis, images, residuals[:, unsettled]]))
+        kept, fresh = len(values), int(unsettled.sum())
     raise ArithmeticError(f"The singular vectors did not converge in {_MAX_PASSES} passes.")
 
 
@@ -220,4 +220,4 @@ def right_singular_vectors(
     if len(hashes) <= _KEPT + _BLOCK:
         return _iterate(_BroadcastBlock(rows, hashes, np.eye(len(hashes))), len(hashes), rank)
     start = np.random.default_rng(seed).standard_normal((len(hashes), _BLOCK))
-    return _iterate(_BroadcastBlock(materialize(rows), hashes, start), _BLOCK, rank)
+    return _iterate(_BroadcastBlock(checkpoint(rows), hashes, start), _BLOCK, rank)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentloom.operators.relational import long_form, union_all
+from talentloom.operators.relational import union_all
 from talentloom.operators.similarity import embed_distinct, similarity_matrix
 from talentloom.plans.tables import StaffTables
 from talentloom.plans.trainings import DIGITAL_LABELS, HR_LABELS
@@ -51,8 +51,8 @@ HR_AFFINITY = _training_block("hr", "hr_programs", *HR_LABELS)
 def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every distinct category, title and training name, each encoded once."""
     tables = StaffTables(spark, data_dir)
-    texts = union_all(long_form(tables[name], columns, "string") for name, columns in TEXT_COLUMNS.items())
-    return embed_distinct(texts, "value", tables.encoder())
+    texts = [tables[name].select(column).toDF("text") for name, columns in TEXT_COLUMNS.items() for column in columns]
+    return embed_distinct(union_all(texts), "text", tables.encoder())
 
 
 def category_title_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from talentloom.operators.labels import Vocabulary
 from talentloom.operators.relational import KeyedFeatures, assemble_features, split_labeled, union_all
 from talentloom.plans import affinity, career, embeddings, lessons, overtime, pairs, trainings
 from talentloom.plans.tables import StaffTables
-from talentloom.runtime import local_table, map_concurrently, materialize, run_concurrently
+from talentloom.runtime import local_table, map_concurrently
 from talentloom.sources.blocks import Block, BlockStore
 from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, TARGET
 from talentloom.sources.store import TableStore
@@ -118,13 +118,14 @@ def build_model_tables(
 ) -> ModelTables:
     """Store the blocks, join them onto the pairs, and store the result as ``train_table`` and ``test_table``."""
     stored = block_store(store)
-    attached = [pairs.PAIR_TARGETS, *(block for block in blocks if block not in (pairs.PAIR_KEYS, pairs.PAIR_TARGETS))]
-    stored.build([*attached, pairs.PAIR_KEYS], tables, reuse=False)
-    joined = materialize(join_stored_blocks(stored, stored.load(pairs.PAIR_KEYS.name), attached).drop(*leave_out))
-    train, test = split_labeled(joined, TARGET)
-    return ModelTables(
-        *run_concurrently(store.spark, lambda: store.write("train_table", train), lambda: store.write("test_table", test))
-    )
+    spine_blocks = (pairs.PAIR_KEYS, pairs.PAIR_TARGETS)
+    features = [block for block in blocks if block not in spine_blocks]
+    stored.build([*features, *spine_blocks], tables, reuse=False)
+    keys, targets = (stored.load(block.name) for block in spine_blocks)
+    joined = join_stored_blocks(stored, keys.join(targets, list(PAIR), "left"), features).drop(*leave_out)
+    # Each table runs the joins for its own pairs, which costs less than keeping a third copy of the wide rows.
+    parts = zip(("train_table", "test_table"), split_labeled(joined, TARGET), strict=True)
+    return ModelTables(*map_concurrently(store.spark, lambda part: store.write(*part), parts))
 
 
 def assemble_model_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

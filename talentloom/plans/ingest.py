@@ -120,5 +120,5 @@ def infer_csv_types(spark: SparkSession, csv_dir: str) -> DataFrame:
         return [(name, *column) for column in find_column_types(fields)]
 
     rows = [row for table in map_concurrently(spark, inspect, SOURCE_COLUMNS) for row in table]
-    schema = "table_name string, column_name string, column_no int, kind string, n_rows bigint, filled bigint"
-    return local_table(spark, rows, schema)
+    reported = "table_name string, column_name string, column_no int, kind string, n_rows bigint, filled bigint"
+    return local_table(spark, rows, f"{reported}, data_type string").drop("data_type")

@@ -13,6 +13,7 @@ from talentloom.operators.ranking import top_k
 from talentloom.operators.series import (
     complete_grid,
     lag_snapshot,
+    one_row_per_period,
     series_features,
     trailing_features,
     trailing_flags,
@@ -34,7 +35,7 @@ def _overtime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _overtime_summary(tables: StaffTables) -> DataFrame:
     statistics = value_stats("hours", "hours", ["mean", "median", "max", "min", "std", "count"])
-    return tables["overtime_months"].distinct().groupBy(EMPLOYEE).agg(*statistics)
+    return one_row_per_period(tables["overtime_months"], *SERIES).groupBy(EMPLOYEE).agg(*statistics)
 
 
 OVERTIME_SUMMARY = Block("overtime_summary", (EMPLOYEE,), _overtime_summary)
@@ -47,8 +48,7 @@ def year_bands(overtime: DataFrame) -> DataFrame:
     """Mean, highest and lowest hours per employee and calendar year, rounded to ``BAND_HOURS``."""
     statistics = {"mean_band": F.avg("hours"), "max_band": F.max("hours"), "min_band": F.min("hours")}
     return (
-        overtime.where("hours IS NOT NULL")
-        .distinct()
+        one_row_per_period(overtime.where("hours IS NOT NULL"), *SERIES)
         .groupBy(EMPLOYEE, calendar_year(F.col("work_month")).alias("calendar_year"))
         .agg(
             F.count("*").alias("n_months"),
@@ -101,11 +101,12 @@ def overtime_flags_by_job_title(spark: SparkSession, data_dir: str, months: int
 
 def overtime_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many employees have how many months of hours on record."""
-    return coverage_distribution(_overtime(spark, data_dir).distinct(), EMPLOYEE, "hours").toDF("n_months", "employees")
+    months = one_row_per_period(_overtime(spark, data_dir), *SERIES)
+    return coverage_distribution(months, EMPLOYEE, "hours").toDF("n_months", "employees")
 
 
 def top_overtime_employees(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The employees with the highest mean monthly hours; ties go to the smaller id."""
-    months = _overtime(spark, data_dir).where("hours IS NOT NULL").distinct()
+    months = one_row_per_period(_overtime(spark, data_dir).where("hours IS NOT NULL"), *SERIES)
     means = months.groupBy(EMPLOYEE).agg(F.avg("hours").alias("mean_hours"), F.count("*").alias("n_months"))
     return top_k(means, [F.desc("mean_hours"), EMPLOYEE], k).select("place", *means.columns)

@@ -38,7 +38,17 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
+    """Compute ``df`` once into a table in the shared folder, where it outlives any executor.
+
+    Spark then knows the true size, and broadcasts the table in a join only if it is small.
+    """
+    path = work_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but keeps partitions and row order, and is cheaper for wide rows."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 

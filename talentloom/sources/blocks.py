@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from talentloom.operators.keys import require_columns, require_unique
-from talentloom.runtime import map_concurrently, materialize
+from talentloom.runtime import checkpoint, map_concurrently
 from talentloom.sources import files
 from talentloom.sources.store import TableStore
 
@@ -61,7 +61,7 @@ class BlockStore:
     def save(self, name: str, df: DataFrame, keys: Sequence[str], version: str = "") -> DataFrame:
         """Store a block and return it as stored. Bad keys raise, and leave an earlier block as it was."""
         require_columns(df, keys, name)
-        computed = materialize(df)
+        computed = checkpoint(df)
         require_unique(computed, keys, name)
         stored = self.tables.write(name, computed)
         manifest = {"keys": list(keys), "version": version, "schema": stored.schema.jsonValue()}

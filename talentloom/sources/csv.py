@@ -7,13 +7,14 @@ Pass ``multi_line=False`` where no field holds a line break, and Spark splits si
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from enum import IntFlag, auto
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from talentloom.functions.names import clean_header, distinct_names, quoted
+from talentloom.functions.names import distinct_names, quoted
 from talentloom.operators.ranking import row_numbers
 from talentloom.sources import files
 
@@ -22,9 +23,27 @@ _WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": Fals
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A(?:[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|Infinity|[iI]nf)|NaN)\z"
-_WHOLE, _FRACTION, _FLAG, _OTHER = 1, 2, 4, 8
-_KINDS = {_WHOLE: "integer", _FRACTION: "float", _WHOLE | _FRACTION: "float", _FLAG: "boolean"}
-_SPARK_TYPES = {"integer": "bigint", "float": "double", "boolean": "boolean", "text": "string"}
+
+
+class _Shape(IntFlag):
+    """What a field can look like."""
+
+    WHOLE = auto()
+    HUGE = auto()
+    FRACTION = auto()
+    FLAG = auto()
+    OTHER = auto()
+
+
+# The shapes that a column may hold to be of a kind and a Spark type. The first that fits applies.
+_COLUMN_TYPES = (
+    (_Shape(0), "text", "string"),
+    (_Shape.WHOLE, "integer", "bigint"),
+    (_Shape.WHOLE | _Shape.HUGE, "integer", "double"),
+    (_Shape.WHOLE | _Shape.HUGE | _Shape.FRACTION, "float", "double"),
+    (_Shape.FLAG, "boolean", "boolean"),
+    (~_Shape(0), "text", "string"),
+)
 
 
 class FoundColumn(NamedTuple):
@@ -35,6 +54,7 @@ class FoundColumn(NamedTuple):
     kind: str
     n_rows: int
     filled: int
+    data_type: str
 
 
 def _reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
@@ -46,9 +66,27 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, mul
     return _reader(spark, multi_line).schema(schema).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read every column as text, under the name in the header."""
-    return _reader(spark, multi_line).csv(path)
+def _require_one_header(records: DataFrame, path: str) -> None:
+    located = records.select("*", F.col("_metadata.file_path"), F.monotonically_increasing_id().alias("_position"))
+    headers = located.groupBy("file_path").agg(F.min_by(F.struct(*records.columns), "_position")).drop("file_path")
+    if headers.distinct().count() > 1:
+        raise ValueError(f"The files in {path} do not share one header.")
+
+
+def read_csv_text(
+    spark: SparkSession, path: str, multi_line: bool = True, clean: Callable[[str], str] = str
+) -> DataFrame:
+    """Read every column as text, named after its header by ``clean`` and numbered where names repeat.
+
+    All files must have the same header. Spark checks that while reading, unless a column was renamed.
+    """
+    records = _reader(spark, multi_line).option("header", False).csv(path)
+    header = list(records.first())
+    names = distinct_names([clean(field or "") or "unnamed" for field in header])
+    if names != header:
+        _require_one_header(records, path)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return _reader(spark, multi_line).option("enforceSchema", names != header).schema(schema).csv(path)
 
 
 def find_column_types(fields: DataFrame) -> list[FoundColumn]:
@@ -59,11 +97,14 @@ def find_column_types(fields: DataFrame) -> list[FoundColumn]:
     """
     summaries = [
         f"""struct(
-            bit_or(CASE WHEN {field} IS NULL THEN 0
-                        WHEN {field} RLIKE r'{_WHOLE_NUMBER}' THEN {_WHOLE}
-                        WHEN {field} RLIKE r'{_NUMBER}' THEN {_FRACTION}
-                        WHEN octet_length({field}) <= 5 AND lower({field}) IN ('true', 'false') THEN {_FLAG}
-                        ELSE {_OTHER} END) AS shapes,
+            coalesce(bit_or(CASE
+                WHEN {field} IS NULL THEN 0
+                WHEN octet_length({field}) > length('Infinity') AND {field} >= 'A' THEN {_Shape.OTHER}
+                WHEN {field} RLIKE r'{_WHOLE_NUMBER}'
+                    THEN IF(try_cast({field} AS bigint) IS NULL, {_Shape.HUGE}, {_Shape.WHOLE})
+                WHEN {field} RLIKE r'{_NUMBER}' THEN {_Shape.FRACTION}
+                WHEN octet_length({field}) <= 5 AND lower({field}) IN ('true', 'false') THEN {_Shape.FLAG}
+                ELSE {_Shape.OTHER} END), 0) AS shapes,
             count({field}) AS present,
             count_if({field} = 'NaN') AS nans)"""
         for field in map(quoted, fields.columns)
@@ -71,43 +112,17 @@ def find_column_types(fields: DataFrame) -> list[FoundColumn]:
     n_rows, *found = fields.selectExpr("count(*)", *summaries).first()
     columns = []
     for place, (name, summary) in enumerate(zip(fields.columns, found, strict=True), start=1):
-        kind = _KINDS.get(summary.shapes, "text")
+        kind, data_type = next(types for allowed, *types in _COLUMN_TYPES if _Shape(summary.shapes) in allowed)
         filled = summary.present - (summary.nans if kind == "float" else 0)
-        columns.append(FoundColumn(name, place, kind, n_rows, filled))
+        columns.append(FoundColumn(name, place, kind, n_rows, filled, data_type))
     return columns
 
 
 def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read with the types that :func:`find_column_types` finds."""
     fields = read_csv_text(spark, path, multi_line)
-    return fields.select(
-        [
-            F.col(quoted(found.column_name)).cast(_SPARK_TYPES[found.kind]).alias(found.column_name)
-            for found in find_column_types(fields)
-        ]
-    )
-
-
-def read_csv_free_headers(spark: SparkSession, path: str, clean: Callable[[str], str] = clean_header) -> DataFrame:
-    """Read text columns whose headers are prose, under cleaned and distinct names.
-
-    Spark renames headers that differ only in case, so the header is read as a record. All files
-    must have the same one.
-    """
-    records = _reader(spark).option("header", False).csv(path)
-    first_record = F.min_by(F.struct(*records.columns), "_position").alias("header")
-    headers = (
-        records.select("*", F.col("_metadata.file_path"), F.monotonically_increasing_id().alias("_position"))
-        .groupBy("file_path")
-        .agg(first_record)
-        .select("header.*")
-        .distinct()
-        .take(2)
-    )
-    if len(headers) != 1:
-        raise ValueError(f"The files in {path} do not share one header.")
-    names = distinct_names([clean(header or "") or "unnamed" for header in headers[0]])
-    return _reader(spark).option("enforceSchema", True).schema(records.schema).csv(path).toDF(*names)
+    types = {found.column_name: found.data_type for found in find_column_types(fields)}
+    return fields.select([F.col(quoted(name)).cast(data_type).alias(name) for name, data_type in types.items()])
 
 
 def write_csv(df: DataFrame, folder: str, name: str) -> str:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talentloom.functions.names import clean_header
 from talentloom.operators.keys import MissingColumnError, require_columns
 from talentloom.sources import files
-from talentloom.sources.csv import read_csv_free_headers, read_csv_typed
+from talentloom.sources.csv import read_csv_text, read_csv_typed
 
 EMPLOYEE = "employee_id"
 CATEGORY = "category"
@@ -64,7 +65,7 @@ def read_csv_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"The source {name} is missing from {folder}.")
     if name != "career_survey":
         return read_csv_typed(spark, path, declared_schema(name))
-    answers = read_csv_free_headers(spark, path)
+    answers = read_csv_text(spark, path, clean=clean_header)
     require_columns(answers, [EMPLOYEE], name)
     questions = [column for column in answers.columns if column != EMPLOYEE]
     if len(questions) != len(QUESTIONS):

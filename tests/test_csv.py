@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from talentloom.functions.names import clean_header
 from talentloom.runtime import local_table
 from talentloom.sources import files
 from talentloom.sources.csv import (
-    read_csv_free_headers,
     read_csv_inferred,
     read_csv_numbered,
+    read_csv_text,
     read_csv_typed,
     write_csv,
     write_csv_ordered,
@@ -45,12 +46,12 @@ def test_prose_headers_are_cleaned_and_must_agree(spark, tmp_path):
     header = 'id,"1on1 が\n役立つ",1ON1が役立つ\n'
     (tmp_path / "a.csv").write_text(header + 'x,"1\nyes",2\n', encoding="utf-8")
     (tmp_path / "b.csv").write_text(header + "y,3,\n", encoding="utf-8")
-    df = read_csv_free_headers(spark, str(tmp_path))
+    df = read_csv_text(spark, str(tmp_path), clean=clean_header)
     assert df.columns == ["id", "1on1が役立つ", "1ON1が役立つ_2"]
     assert sorted(map(tuple, df.collect())) == [("x", "1\nyes", "2"), ("y", "3", None)]
     (tmp_path / "c.csv").write_text("id,other,questions\nz,1,2\n")
     with pytest.raises(ValueError, match="one header"):
-        read_csv_free_headers(spark, str(tmp_path))
+        read_csv_text(spark, str(tmp_path), clean=clean_header)
 
 
 @pytest.mark.parametrize("single_file", [False, True])

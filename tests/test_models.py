@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from talentloom.models.boosting import Boosting, first_rounds, staged_margins
+from talentloom.models.boosting import Boosting, best_round, first_rounds, staged_margins
 from talentloom.models.encoding import NumericEncoding, TextEncoding
 from talentloom.models.fold_model import Ensemble
 from talentloom.models.inspection import importance_summary, learning_curve, permutation_drops, shuffled_copies
@@ -116,6 +116,11 @@ def test_stopping_on_auc_keeps_the_best_round(spark, data, store):
     assert aucs[Run(store).load().models[0].classifier.getNumTrees - 1] == max(aucs)
 
 
+@pytest.mark.parametrize(("patience", "expected"), [(1, 2), (2, 4), (3, 7)])
+def test_patience_is_the_number_of_rounds_without_gain(patience, expected):
+    assert best_round([0.5, 0.6, 0.6, 0.7, 0.6, 0.7, 0.8], patience) == expected
+
+
 def test_hooks_change_the_split_and_each_folds_prediction(data, table, store):
     hooked = replace(data, after_split=lambda train, valid: (train.where("target = 1"), valid.where("id < 10")))
     out_of_fold, test = Run(store).cross_validate(hooked, table, QUICK, adjust=lambda probability: probability / 4)
