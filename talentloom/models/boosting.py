@@ -20,6 +20,9 @@ from talentloom.models.training import ClassCounts, Task
 from talentloom.operators.folds import is_held_out
 from talentloom.operators.metrics import roc_auc
 
+# The rounds of a model with so few groups that none is left to stop on, or none to fit on.
+_UNCHECKED_ROUNDS = 4
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -78,21 +81,21 @@ class Boosting:
         ).fit(rows)
 
     def _stop_early(self, marked: DataFrame, task: Task) -> GBTClassificationModel:
-        rounds = min(10 * self.patience, self.max_rounds)
         if not marked.agg(F.bool_or("_stopping") & ~F.bool_and("_stopping")).first()[0]:
-            # So few groups that all fell on one side: there is nothing to stop on.
-            return self._grow(marked, task, rounds)
+            return self._grow(marked, task, min(_UNCHECKED_ROUNDS, self.max_rounds))
         if self.stop_on == "logloss" and self.patience == 1:
             return self._grow(marked, task, self.max_rounds, validationIndicatorCol="_stopping", validationTol=1e-4)
 
         # MLlib can neither wait nor resume, so the rounds are doubled until their curve shows a stall.
+        # The model is then cut back to the best of all the rounds that were grown.
         merit = F.coalesce("auc", F.lit(0.0)) if self.stop_on == "auc" else -F.col("loss")
+        rounds = min(10 * self.patience, self.max_rounds)
         while True:
             model = self._grow(marked.where("NOT _stopping"), task, rounds)
             curve = round_quality(staged_margins(model, marked.where("_stopping"), [task.label]), task.label)
-            best = best_round([value for _, value in sorted(curve.select("round_no", merit).collect())], self.patience)
-            if best + self.patience <= rounds or rounds == self.max_rounds:
-                return first_rounds(marked.sparkSession, model, best)
+            merits = [value for _, value in sorted(curve.select("round_no", merit).collect())]
+            if best_round(merits, self.patience) + self.patience <= rounds or rounds == self.max_rounds:
+                return first_rounds(marked.sparkSession, model, merits.index(max(merits)) + 1)
             rounds = min(2 * rounds, self.max_rounds)
 
 

@@ -11,7 +11,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentloom.functions.vectors import constant_array
 from talentloom.models.encoding import ENCODINGS, VECTOR, Encoding
 from talentloom.operators.ensemble import mean_of_present
 from talentloom.sources import files
@@ -85,10 +84,3 @@ class Ensemble:
         """The ``keep`` columns, each model's probability in ``fold_predictions``, and their mean ``prediction``."""
         scored = self.predict(self.encoding.apply(table, keep), "fold_predictions").drop(VECTOR)
         return scored.withColumn("prediction", mean_of_present(F.col("fold_predictions")))
-
-    def by_fold(self, scored: DataFrame, **arrays: str) -> DataFrame:
-        """One row per input row and ``fold``. Each keyword names an output, and the array that it comes from."""
-        folds = constant_array(list(self.models), "int").alias("fold")
-        entries = F.arrays_zip(folds, *[F.col(array).alias(name) for name, array in arrays.items()])
-        others = [column for column in scored.columns if column not in (*arrays, *arrays.values())]
-        return scored.select(*others, F.inline(entries))

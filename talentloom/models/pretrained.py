@@ -43,11 +43,16 @@ def model_logits(tokens: DataFrame, keep: Sequence[str], model_files: Sequence[s
                 mask = np.arange(max(lengths[rows].max(), 1)) < lengths[rows, None]
                 ids = np.zeros(mask.shape, np.int64)
                 ids[mask] = texts.take(rows).flatten().to_numpy()
-                inputs = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
+                inputs = {
+                    "input_ids": ids,
+                    "attention_mask": mask.astype(np.int64),
+                    "token_type_ids": np.zeros_like(ids),
+                }
                 for fold, session in enumerate(sessions):
                     wanted = {given.name: inputs[given.name] for given in session.get_inputs()}
                     logits[rows, fold] = session.run(None, wanted)[0]
             pairs = pa.StructArray.from_arrays(list(logits.reshape(-1, 2).T), ["logit_0", "logit_1"])
             yield pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(sessions), pairs)
 
-    return tokens.select(*keep, F.posexplode(infer("input_ids")).alias("fold", "logits")).select(*keep, "fold", "logits.*")
+    per_model = F.posexplode(infer("input_ids")).alias("fold", "logits")
+    return tokens.select(*keep, per_model).select(*keep, "fold", "logits.*")

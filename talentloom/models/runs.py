@@ -84,3 +84,21 @@ class Run:
         """:meth:`train`, :meth:`predict` from what was stored, and :meth:`record` the results."""
         self.train(data, learner)
         return self.record(self.predict(data, test, adjust), data.task.label)
+
+
+@dataclass(frozen=True)
+class Runs:
+    """The runs of an output folder, by name."""
+
+    store: TableStore
+
+    def __getitem__(self, run_name: str) -> Run:
+        return Run(self.store.substore("runs").substore(run_name))
+
+    def score(self, run_name: str, table: DataFrame) -> DataFrame:
+        """Score a table with a stored run. Its features give way to ``fold_predictions`` and their mean ``prediction``.
+
+        Features are found by name, so their order and further columns do not matter. A missing one fails.
+        """
+        ensemble = self[run_name].load()
+        return ensemble.score(table, [column for column in table.columns if column not in ensemble.encoding.features])

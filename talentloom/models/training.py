@@ -64,7 +64,9 @@ class EstimatorLearner:
     def describe(self) -> dict[str, Any]:
         """The estimator's class and the parameters that were set on it."""
         estimator = self.estimator
-        chosen = {param.name: str(estimator.getOrDefault(param)) for param in estimator.params if estimator.isSet(param)}
+        chosen = {
+            param.name: str(estimator.getOrDefault(param)) for param in estimator.params if estimator.isSet(param)
+        }
         return {"estimator": type(estimator).__name__, **chosen}
 
     def fit(self, rows: DataFrame, task: Task, counts: ClassCounts) -> tuple[Transformer, dict[str, Any]]:
@@ -92,7 +94,12 @@ class FoldedData:
 
     @classmethod
     def encode(
-        cls, labelled: DataFrame, task: Task, encoding: Encoding, folds: Sequence[int], after_split: SplitHook | None = None
+        cls,
+        labelled: DataFrame,
+        task: Task,
+        encoding: Encoding,
+        folds: Sequence[int],
+        after_split: SplitHook | None = None,
     ) -> FoldedData:
         """Encode into the shared folder. Rows are placed by key, so a seeded fit ignores the input's layout."""
         values = labelled.count() * encoding.values_per_row
@@ -107,16 +114,16 @@ class FoldedData:
         parts = split_fold(self.rows, fold)
         return self.after_split(*parts) if self.after_split else parts
 
-    def fit(self, fold: int, learner: Learner) -> FoldModel:
-        """Fit on the other folds. Rows of one class predict that class, and no rows predict null."""
+    def fit(self, fold: int, learner: Learner, untrained: float | None = 0.5) -> FoldModel:
+        """Fit on the other folds. Rows of one class predict that class, and no rows at all ``untrained``."""
         training, _ = self.split(fold)
         counts = ClassCounts.of(training, self.task.label)
         if not all(counts):
-            return FoldModel(self.encoding, constant=float(counts.positives > 0) if any(counts) else None)
+            return FoldModel(self.encoding, constant=float(counts.positives > 0) if any(counts) else untrained)
         classifier, details = learner.fit(training, self.task, counts)
         return FoldModel(self.encoding, classifier, details=details)
 
-    def fit_all(self, learner: Learner) -> dict[int, FoldModel]:
+    def fit_all(self, learner: Learner, untrained: float | None = 0.5) -> dict[int, FoldModel]:
         """Fit every fold's model. Each fit is a distributed job, and the folds run side by side."""
-        models = map_concurrently(self.rows.sparkSession, lambda fold: self.fit(fold, learner), self.folds)
+        models = map_concurrently(self.rows.sparkSession, lambda fold: self.fit(fold, learner, untrained), self.folds)
         return dict(zip(self.folds, models, strict=True))

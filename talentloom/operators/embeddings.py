@@ -25,7 +25,9 @@ def with_dense_indexes(matrix: DataFrame, entity: str, item: str, entity_index:
     """Add row and column numbers that run from 0 without gaps, in ascending key order."""
     cells = materialize(matrix.where(F.col(item).isNotNull()))
     rows, columns = run_concurrently(
-        matrix.sparkSession, lambda: label_codes(cells, entity, entity_index), lambda: label_codes(cells, item, item_index)
+        matrix.sparkSession,
+        lambda: label_codes(cells, entity, entity_index),
+        lambda: label_codes(cells, item, item_index),
     )
     return cells.join(columns, item).join(rows, entity)
 

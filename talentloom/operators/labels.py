@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -63,7 +63,8 @@ class Vocabulary:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per label."""
-        return local_table(spark, self.labels, "attribute string, label string, code int, clean_name string, feature_name string")
+        schema = "attribute string, label string, code int, clean_name string, feature_name string"
+        return local_table(spark, self.labels, schema)
 
     def of(self, *attributes: str) -> Vocabulary:
         """The part that belongs to the given attributes."""
@@ -129,7 +130,9 @@ def indicator_names(vocabulary: Vocabulary) -> list[str]:
 def one_hot(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add a 0/1 column for every label but the first of each attribute, which the others imply."""
     indicators = [
-        f"IF({_has_label(label)}, 1, 0) AS {quoted(label.feature_name)}" for label in vocabulary.labels if label.code > 0
+        f"IF({_has_label(label)}, 1, 0) AS {quoted(label.feature_name)}"
+        for label in vocabulary.labels
+        if label.code > 0
     ]
     return df.selectExpr("*", *indicators)
 

@@ -46,13 +46,11 @@ def _catalog(tables: Tables) -> DataFrame:
 
 
 def _per_column(tables: Tables, summary: str) -> DataFrame:
-    """Apply SQL aggregates, written for ``{column}``, to every column in one shuffle-free pass per table."""
+    """Apply SQL aggregates, written for ``{column}``, to every column in one pass per table."""
     results = {}
     for name, df in tables.items():
-        structs = [
-            F.struct(F.lit(column).alias("column_name"), F.expr(f"struct({summary.format(column=quoted(column))}) AS s"))
-            for column in df.columns
-        ]
+        summaries = {column: F.expr(f"struct({summary.format(column=quoted(column))}) AS s") for column in df.columns}
+        structs = [F.struct(F.lit(column).alias("column_name"), own) for column, own in summaries.items()]
         totals = nans_to_null(df).agg(F.array(*structs).alias("columns"))
         results[name] = totals.select(F.inline("columns")).select("column_name", "s.*")
     return union_tagged(results, "table_name")
@@ -60,7 +58,9 @@ def _per_column(tables: Tables, summary: str) -> DataFrame:
 
 def table_shapes(tables: Tables) -> DataFrame:
     """``n_rows`` and ``n_columns`` of each table."""
-    shapes = {name: df.selectExpr("count(*) AS n_rows", f"{len(df.columns)} AS n_columns") for name, df in tables.items()}
+    shapes = {
+        name: df.selectExpr("count(*) AS n_rows", f"{len(df.columns)} AS n_columns") for name, df in tables.items()
+    }
     return union_tagged(shapes, "table_name")
 
 

@@ -74,7 +74,8 @@ def position_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the first and last job title as indicator columns; return one row per employee and side."""
     titled = typed_table(spark, data_dir, "position_history").where("job_title IS NOT NULL")
     sides = ("first", "last")
-    titles = materialize(titled.groupBy(EMPLOYEE).agg(*first_and_last("job_title", "short_year")).toDF(EMPLOYEE, *sides))
+    ends = titled.groupBy(EMPLOYEE).agg(*first_and_last("job_title", "short_year"))
+    titles = materialize(ends.toDF(EMPLOYEE, *sides))
     levels = Vocabulary.fit(dict.fromkeys(sides, titles))
     stored = TableStore.at(spark, output_dir).write("position_one_hot", one_hot(titles, levels))
     per_side = {

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from talentloom.models.encoding import NumericEncoding, feature_names
-from talentloom.models.runs import Predictions, Run
+from talentloom.models.runs import Predictions
 from talentloom.models.training import FoldedData, Task
 from talentloom.operators.folds import stratified_group_kfold
 from talentloom.operators.metrics import auc_by_segment
@@ -19,17 +21,12 @@ TREE_FOLDS = 4
 FOLD_SEED = 42
 
 
-def named_run(store: TableStore, run_name: str) -> Run:
-    """Where a job's output folder keeps the run of that name."""
-    return Run(store.substore("runs").substore(run_name))
-
-
-def all_features(table: DataFrame, leave_out: tuple[str, ...] = ()) -> NumericEncoding:
+def all_features(table: DataFrame, leave_out: Sequence[str] = ()) -> NumericEncoding:
     """Every column of a model table but the keys, the target and ``leave_out``."""
     return NumericEncoding(feature_names(table, [*PAIR, TARGET, *leave_out]))
 
 
-def in_employee_folds(train: DataFrame, leave_out: tuple[str, ...] = ()) -> FoldedData:
+def in_employee_folds(train: DataFrame, leave_out: Sequence[str] = ()) -> FoldedData:
     """A training table encoded for trees, in label-balanced folds that keep each employee whole."""
     folded = stratified_group_kfold(train, EMPLOYEE, TARGET, TREE_FOLDS, FOLD_SEED)
     return FoldedData.encode(folded, INTEREST, all_features(train, leave_out), range(TREE_FOLDS))

@@ -8,7 +8,8 @@ _EVENTS = f"""(
     FROM (SELECT 'lesson' AS log_name, employee_id, course_category AS label, completed, ended_at AS happened
           FROM {LESSONS}
           UNION ALL SELECT 'digital', employee_id, training_category, 1, held_at FROM {DIGITAL}
-          UNION ALL SELECT 'hr', employee_id, program_category, 1, {FIRST_DATE} FROM (SELECT DISTINCT * FROM hr_programs))
+          UNION ALL SELECT 'hr', employee_id, program_category, 1, {FIRST_DATE}
+                    FROM (SELECT DISTINCT * FROM hr_programs))
     WHERE fiscal_year BETWEEN 2022 AND CASE log_name WHEN 'digital' THEN 2024 ELSE 2025 END)"""
 
 _LABEL_COUNTS = f"""(

@@ -73,7 +73,8 @@ def weighted_course_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Courses embedded by who studied them."""
-    return svd_item_embedding(_lessons(spark, data_dir), EMPLOYEE, "course_id").withColumnRenamed("n_entities", "learners")
+    courses = svd_item_embedding(_lessons(spark, data_dir), EMPLOYEE, "course_id")
+    return courses.withColumnRenamed("n_entities", "learners")
 
 
 def digital_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, TARGET
 from talentloom.sources.store import TableStore
 
 # The blocks that take the most passes come first, so that a concurrent build does not end on them.
-ALL_BLOCKS = (
+FEATURE_BLOCKS = (
     embeddings.COURSE_TITLE_EMBEDDING,
     embeddings.COURSE_ID_EMBEDDING,
     affinity.LESSON_TITLE_AFFINITY,
@@ -37,9 +37,9 @@ ALL_BLOCKS = (
     career.SURVEY_FEATURES,
     overtime.OVERTIME_SUMMARY,
     pairs.CATEGORY_CODES,
-    pairs.PAIR_KEYS,
-    pairs.PAIR_TARGETS,
 )
+SPINE_BLOCKS = (pairs.PAIR_KEYS, pairs.PAIR_TARGETS)
+ALL_BLOCKS = FEATURE_BLOCKS + SPINE_BLOCKS
 
 GRAINS = {PAIR: "pair", (CATEGORY,): "category", (EMPLOYEE,): "employee"}
 
@@ -77,19 +77,18 @@ def update_feature_store(
     output_dir: str | None = None,
     blocks: Sequence[Block] = ALL_BLOCKS,
     reuse: bool = True,
-    refresh: Collection[str] = (),
-    version: str = "",
+    refresh: Sequence[str] = (),
     vocabulary: Vocabulary | None = None,
 ) -> DataFrame:
     """Compute the blocks that the store lacks, and report each block's ``outcome`` and stored shape.
 
     This resumes a stopped build. Finished blocks are reused unless ``reuse`` is off, ``refresh`` names
-    them, or they come from another ``data_dir`` or ``version`` of the sources. A ``vocabulary`` from an
-    earlier build keeps that build's count columns.
+    them, or the source files have changed. A ``vocabulary`` from an earlier build keeps that build's
+    count columns.
     """
     store = block_store(TableStore.at(spark, output_dir))
     tables = StaffTables(spark, data_dir, vocabulary=vocabulary)
-    outcomes = store.build(blocks, tables, reuse, refresh, f"{data_dir}@{version}")
+    outcomes = store.build(blocks, tables, reuse, refresh, tables.version())
 
     def describe(block: Block) -> tuple:
         stored = store.load(block.name)
@@ -114,15 +113,13 @@ def join_stored_blocks(store: BlockStore, spine: DataFrame, blocks: Sequence[Blo
 
 
 def build_model_tables(
-    tables: StaffTables, store: TableStore, blocks: Sequence[Block] = ALL_BLOCKS, leave_out: Sequence[str] = ()
+    tables: StaffTables, store: TableStore, blocks: Sequence[Block] = FEATURE_BLOCKS, leave_out: Sequence[str] = ()
 ) -> ModelTables:
-    """Store the blocks, join them onto the pairs, and store the result as ``train_table`` and ``test_table``."""
+    """Build the blocks that the store lacks, and store the pairs with them as ``train_table`` and ``test_table``."""
     stored = block_store(store)
-    spine_blocks = (pairs.PAIR_KEYS, pairs.PAIR_TARGETS)
-    features = [block for block in blocks if block not in spine_blocks]
-    stored.build([*features, *spine_blocks], tables, reuse=False)
-    keys, targets = (stored.load(block.name) for block in spine_blocks)
-    joined = join_stored_blocks(stored, keys.join(targets, list(PAIR), "left"), features).drop(*leave_out)
+    stored.build([*blocks, *SPINE_BLOCKS], tables, version=tables.version())
+    keys, targets = (stored.load(block.name) for block in SPINE_BLOCKS)
+    joined = join_stored_blocks(stored, keys.join(targets, list(PAIR), "left"), blocks).drop(*leave_out)
     # Each table runs the joins for its own pairs, which costs less than keeping a third copy of the wide rows.
     parts = zip(("train_table", "test_table"), split_labeled(joined, TARGET), strict=True)
     return ModelTables(*map_concurrently(store.spark, lambda part: store.write(*part), parts))

@@ -13,7 +13,8 @@ _BLOCKS_PER_TABLE = {
     "position_history": 1,
 }
 _KNOWN = " + ".join(
-    f"{blocks} * CAST(employee_id IN (SELECT employee_id FROM {table}) AS INT)" for table, blocks in _BLOCKS_PER_TABLE.items()
+    f"{blocks} * CAST(employee_id IN (SELECT employee_id FROM {table}) AS INT)"
+    for table, blocks in _BLOCKS_PER_TABLE.items()
 )
 
 ASSEMBLE_MODEL_TABLE = f"""
@@ -25,7 +26,8 @@ LEFT JOIN ({pairs_sql.CATEGORY_CODES}) USING (category)
 LEFT JOIN ({career_sql.SURVEY_FEATURES}) USING (employee_id)
 LEFT JOIN ({lessons_sql.LESSON_FEATURES}) USING (employee_id)
 LEFT JOIN ({lessons_sql.LESSON_YEAR_GROWTH}) USING (employee_id)
-LEFT JOIN (SELECT employee_id, count(training_name) AS digital_named FROM digital_trainings GROUP BY ALL) USING (employee_id)
+LEFT JOIN (SELECT employee_id, count(training_name) AS digital_named
+           FROM digital_trainings GROUP BY ALL) USING (employee_id)
 LEFT JOIN ({overtime_sql.OVERTIME_SUMMARY}) USING (employee_id)
 LEFT JOIN ({overtime_sql.OVERTIME_SERIES_FEATURES}) USING (employee_id)
 LEFT JOIN ({affinity_sql.LESSON_TITLE_AFFINITY}) AS titles USING (employee_id, category)

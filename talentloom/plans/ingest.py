@@ -11,7 +11,7 @@ from talentloom.functions.numbers import leading_digit
 from talentloom.functions.times import parse_dashed_time, parse_slashed_time, range_start, stated_range_end
 from talentloom.functions.vectors import constant_array
 from talentloom.operators.cleaning import blanks_to_null, flagged_values, sanitize_columns
-from talentloom.operators.relational import long_form, union_tagged
+from talentloom.operators.relational import long_form, union_all, union_tagged
 from talentloom.plans.tables import type_source
 from talentloom.runtime import local_table, map_concurrently, run_concurrently
 from talentloom.sources import files
@@ -22,6 +22,8 @@ from talentloom.sources.store import TableStore
 UNREADABLE = "unreadable"
 END_ASSUMED = "end_assumed"
 
+_PARSED_SOURCES = ("lesson_activity", "digital_trainings", "hr_programs", "career_survey")
+
 
 class StoredSource(NamedTuple):
     """A typed table and its problem report, both as stored. A source with nothing to parse has no report."""
@@ -36,7 +38,7 @@ def _checks(name: str, raw: DataFrame) -> dict[tuple[str, str], Column]:
         "digital_trainings": {"held_at": parse_dashed_time},
         "hr_programs": {"held_on": range_start},
         "career_survey": {column: leading_digit for column in raw.columns if column != EMPLOYEE},
-    }.get(name, {})
+    }[name]
     checks = {(column, UNREADABLE): parse(F.col(column)).isNull() for column, parse in parsers.items()}
     if name == "hr_programs":
         held_on = F.col("held_on")
@@ -48,10 +50,9 @@ def store_source(store: TableStore, name: str, raw: DataFrame) -> StoredSource:
     """Type a raw source and store it under its name, and its problem values under ``problems``."""
     cleaned = blanks_to_null(sanitize_columns(raw))
     typed = type_source(name, cleaned)
-    checks = _checks(name, cleaned)
-    if not checks:
+    if name not in _PARSED_SOURCES:
         return StoredSource(store.write(name, typed), None)
-    problems = flagged_values(cleaned, checks).select(F.lit(name).alias("table_name"), "*")
+    problems = flagged_values(cleaned, _checks(name, cleaned)).select(F.lit(name).alias("table_name"), "*")
     reports = store.substore("problems")
     return StoredSource(
         *run_concurrently(store.spark, lambda: store.write(name, typed), lambda: reports.write(name, problems))
@@ -70,9 +71,8 @@ def prepare_sources(spark: SparkSession, csv_dir: str, output_dir: str | None =
 
     size = [F.count("*").alias("n_rows"), F.count_distinct(EMPLOYEE).alias("employees")]
     sizes = union_tagged({name: source.table.agg(*size) for name, source in sources.items()}, "table_name")
-    reports = {name: source.problems.drop("table_name") for name, source in sources.items() if source.problems is not None}
     unreadable = (
-        union_tagged(reports, "table_name")
+        union_all(sources[name].problems for name in _PARSED_SOURCES)
         .where(F.col("problem") == UNREADABLE)
         .groupBy("table_name")
         .agg(F.sum("n_rows").alias("unreadable"))
@@ -109,7 +109,14 @@ def clean_career_survey(spark: SparkSession, csv_dir: str, output_dir: str | Non
 
 def clean_hr_programs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the HR log with the start and end that its free-form ``held_on`` gives, and return it."""
-    return store_source(TableStore.at(spark, output_dir), "hr_programs", raw_table(spark, data_dir, "hr_programs")).table
+    raw = raw_table(spark, data_dir, "hr_programs")
+    return store_source(TableStore.at(spark, output_dir), "hr_programs", raw).table
+
+
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw value that typing would lose or guess at, with its table, column and number of rows."""
+    raws = {name: blanks_to_null(raw_table(spark, data_dir, name)) for name in _PARSED_SOURCES}
+    return union_tagged({name: flagged_values(raw, _checks(name, raw)) for name, raw in raws.items()}, "table_name")
 
 
 def infer_csv_types(spark: SparkSession, csv_dir: str) -> DataFrame:

@@ -1,9 +1,26 @@
 """DuckDB statements of what the ingest jobs compute."""
 
-from talentloom.plans.tables_sql import HR
+from talentloom.plans.tables_sql import HR, answer, dashed_time, held_on_side, slashed_time
+from talentloom.sources.staff import QUESTIONS
 
 CLEAN_HR_PROGRAMS = f"""
 SELECT employee_id, nullif(program_category, '') AS program_category, nullif(program_name, '') AS program_name,
        nullif(held_on, '') AS held_on, starts_at, ends_at
 FROM {HR}
 """
+
+_PROBLEMS = [
+    ("lesson_activity", "started_at", "unreadable", f"{slashed_time('started_at')} IS NULL"),
+    ("lesson_activity", "ended_at", "unreadable", f"{slashed_time('ended_at')} IS NULL"),
+    ("digital_trainings", "held_at", "unreadable", f"{dashed_time('held_at')} IS NULL"),
+    ("hr_programs", "held_on", "unreadable", f"{held_on_side(1)} IS NULL"),
+    ("hr_programs", "held_on", "end_assumed", f"{held_on_side(1)} IS NOT NULL AND {held_on_side(-1)} IS NULL"),
+    *(("career_survey", question, "unreadable", f"{answer(question)} IS NULL") for question in QUESTIONS),
+]
+
+UNREADABLE_VALUES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{problem}' AS problem, {column} AS value,
+               count(*) AS n_rows
+        FROM {table} WHERE {column} != '' AND {condition} GROUP BY {column}"""
+    for table, column, problem, condition in _PROBLEMS
+)

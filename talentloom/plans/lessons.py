@@ -55,7 +55,8 @@ def lesson_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     stored = TableStore.at(spark, output_dir).write(LESSON_FEATURES.name, LESSON_FEATURES.build(tables))
     columns = {label.label: label.feature_name for label in tables.vocabulary("lesson_type").labels}
     usual = {
-        name: F.col(columns[kind]) if kind in columns else F.lit(None).cast("long") for kind, name in USUAL_TYPES.items()
+        name: F.col(columns[kind]) if kind in columns else F.lit(None).cast("long")
+        for kind, name in USUAL_TYPES.items()
     }
     return stored.withColumns(usual).drop(*columns.values())
 

@@ -9,7 +9,8 @@ def _statistics(column: str, prefix: str) -> str:
 
 
 def _type_count(kind: str) -> str:
-    return f"CAST(sum(CAST(course_id IS NOT NULL AS INT)) FILTER (lesson_type = '{kind}') AS BIGINT) AS type_{kind.lower()}"
+    total = f"sum(CAST(course_id IS NOT NULL AS INT)) FILTER (lesson_type = '{kind}')"
+    return f"CAST({total} AS BIGINT) AS type_{kind.lower()}"
 
 
 LESSON_FEATURES = f"""

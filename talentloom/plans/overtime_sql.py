@@ -12,7 +12,8 @@ FROM {OVERTIME} GROUP BY employee_id
 OVERTIME_MONTH_GRID = f"""
 WITH months AS {OVERTIME},
 grid AS (
-    SELECT employee_id, unnest((SELECT list(DISTINCT {{'work_month': work_month, 'age': age}}) FROM months), recursive := true)
+    SELECT employee_id,
+           unnest((SELECT list(DISTINCT {{'work_month': work_month, 'age': age}}) FROM months), recursive := true)
     FROM (SELECT DISTINCT employee_id FROM months))
 SELECT employee_id, work_month, grid.age, months.age IS NOT NULL AS reported, hours
 FROM grid LEFT JOIN months USING (employee_id, work_month)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentloom.functions.times import calendar_month, calendar_year
@@ -81,8 +81,30 @@ def overtime_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> Da
     return profiling.histogram(raw_table(spark, data_dir, "overtime_months"), "hours", bins, density=True)
 
 
-def _cohort_lessons(spark: SparkSession, data_dir: str, period, name: str) -> DataFrame:
-    counts = period_counts(typed_table(spark, data_dir, "lesson_activity"), [EMPLOYEE], period(F.col("started_at")), name)
+def overtime_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, employees and filled hours per month, which shows months that were delivered short or twice."""
+    months = typed_table(spark, data_dir, "overtime_months").groupBy("work_month")
+    return months.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct(EMPLOYEE).alias("employees"),
+        F.count("hours").alias("with_hours"),
+    )
+
+
+def _lesson_counts(spark: SparkSession, data_dir: str, period: Callable[[Column], Column], name: str) -> DataFrame:
+    lessons = typed_table(spark, data_dir, "lesson_activity")
+    return period_counts(lessons, [EMPLOYEE], period(F.col("started_at")), name)
+
+
+def employee_lessons_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's lessons per year, and whether any of their pairs is positive; null if none is labelled."""
+    counts = _lesson_counts(spark, data_dir, calendar_year, "calendar_year").withColumnRenamed("n_events", "lessons")
+    labelled = raw_table(spark, data_dir, "train_pairs").groupBy(EMPLOYEE)
+    return counts.join(labelled.agg(F.bool_or(F.col(TARGET) == 1).alias("interested")), EMPLOYEE, "left")
+
+
+def _cohort_lessons(spark: SparkSession, data_dir: str, period: Callable[[Column], Column], name: str) -> DataFrame:
+    counts = _lesson_counts(spark, data_dir, period, name)
     activity = cohort_activity(counts, _interested(spark, data_dir), EMPLOYEE, name, "n_events")
     return activity.withColumnsRenamed(_COHORT_NAMES)
 

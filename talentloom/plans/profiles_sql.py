@@ -39,10 +39,11 @@ PROFILE_COLUMNS = " UNION ALL ".join(
     for column, kind in columns.items()
 )
 
+SUMMARY_OF_X = """count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS minimum,
+    quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS maximum"""
+
 DESCRIBE_NUMERIC = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std,
-               min(x) AS minimum, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
-               quantile_cont(x, 0.75) AS p75, max(x) AS maximum
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {SUMMARY_OF_X}
         FROM (SELECT {number(f"CAST({column} AS DOUBLE)")} AS x FROM {table})"""
     for table, columns in NUMERIC_COLUMNS.items()
     for column in columns
@@ -63,6 +64,11 @@ FROM lesson_activity WHERE course_category IS NOT NULL AND course_title IS NOT N
 GROUP BY course_category, course_title
 """
 
+OVERTIME_ROWS_BY_MONTH = f"""
+SELECT work_month, count(*) AS n_rows, count(DISTINCT employee_id) AS employees, count({number("hours")}) AS with_hours
+FROM overtime_months GROUP BY work_month
+"""
+
 OVERTIME_HISTOGRAM = equal_bins(f"SELECT {number('hours')} AS x FROM overtime_months", 30)
 
 
@@ -78,6 +84,13 @@ def _cohort_lessons(period: str, name: str) -> str:
 COHORT_LESSONS_BY_YEAR = _cohort_lessons("CAST(year(started_at) AS INT)", "calendar_year")
 COHORT_LESSONS_BY_MONTH = _cohort_lessons("CAST(date_trunc('month', started_at) AS DATE)", "start_month")
 
+EMPLOYEE_LESSONS_BY_YEAR = f"""
+SELECT employee_id, CAST(year(started_at) AS INT) AS calendar_year, count(*) AS lessons, interested
+FROM {LESSONS}
+LEFT JOIN (SELECT employee_id, max(target) = 1 AS interested FROM train_pairs GROUP BY employee_id) USING (employee_id)
+WHERE started_at IS NOT NULL GROUP BY ALL
+"""
+
 COHORT_POSITION_YEARS = f"""
 SELECT short_year, count(DISTINCT employee_id) AS employees, count(target) AS positive_pairs,
        count(DISTINCT employee_id) FILTER (short_year = last_year) AS last_seen

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from talentloom.functions.numbers import logit_margin, softmax_probability
 from talentloom.operators.ensemble import blend, runs_side_by_side
 from talentloom.operators.metrics import auc_and_accuracy, auc_bounds, auc_by_segment, fold_summary
-from talentloom.operators.profiling import histogram
+from talentloom.operators.profiling import histogram, numeric_summary
 from talentloom.operators.ranking import top_k_per_group
 from talentloom.operators.relational import attach_labels, long_form
 from talentloom.plans.career import latest_position
@@ -110,6 +110,12 @@ def score_distribution(spark: SparkSession, data_dir: str, bins: int = 50) -> Da
     return histogram(_with_blend(spark, data_dir, "test_pairs"), "blended", bins).withColumnRenamed("n_rows", "n_pairs")
 
 
+def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread and quartiles of both runs' scores and of their blend, over the requested pairs."""
+    scored = _with_blend(spark, data_dir, "test_pairs").select("score_logloss", "score_auc", "blended")
+    return numeric_summary({"scores": scored}).drop("table_name").withColumnRenamed("column_name", "score")
+
+
 def top_candidates(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The requested employees most likely to be interested in each job category, with their current title."""
     scored = _with_blend(spark, data_dir, "test_pairs").where("blended IS NOT NULL")

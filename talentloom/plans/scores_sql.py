@@ -1,7 +1,7 @@
 """DuckDB statements of what the blending and evaluation jobs compute."""
 
 from talentloom.plans.career_sql import LATEST_POSITION
-from talentloom.plans.profiles_sql import equal_bins
+from talentloom.plans.profiles_sql import SUMMARY_OF_X, equal_bins
 
 
 def _auc(rows: str, score: str, by: str) -> str:
@@ -16,7 +16,9 @@ def _auc(rows: str, score: str, by: str) -> str:
 
 
 def _scoped(rows: str) -> str:
-    return f"(SELECT 'category' AS scope, * FROM {rows} UNION ALL SELECT 'all', * REPLACE ('all' AS category) FROM {rows})"
+    return f"""(
+        SELECT 'category' AS scope, * FROM {rows}
+        UNION ALL SELECT 'all', * REPLACE ('all' AS category) FROM {rows})"""
 
 
 _LABELLED = "(SELECT * FROM run_scores JOIN train_pairs USING (employee_id, category))"
@@ -77,6 +79,11 @@ SCORE_DISTRIBUTION = f"""
 SELECT bin, lower_edge, upper_edge, n_rows AS n_pairs FROM ({equal_bins(f"SELECT blended AS x FROM {_REQUESTED}", 50)})
 """
 
+SCORE_SUMMARY = " UNION ALL ".join(
+    f"SELECT '{score}' AS score, {SUMMARY_OF_X} FROM (SELECT {score} AS x FROM {_REQUESTED})"
+    for score in ("score_logloss", "score_auc", "blended")
+)
+
 TOP_CANDIDATES = f"""
 SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY blended DESC, employee_id) AS INT) AS place,
        employee_id, blended, job_title

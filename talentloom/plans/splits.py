@@ -52,4 +52,5 @@ def fold_datasets(spark: SparkSession, data_dir: str, n_folds: int = 4, seed: in
 def time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest folds of the overtime series: each validates on one month of 2021 and trains on its past."""
     months = typed_table(spark, data_dir, "overtime_months").distinct()
-    return backtest_folds(months, "work_month", BACKTEST_MONTHS).select("fold", EMPLOYEE, "work_month", "split", "hours")
+    folds = backtest_folds(months, "work_month", BACKTEST_MONTHS)
+    return folds.select("fold", EMPLOYEE, "work_month", "split", "hours")

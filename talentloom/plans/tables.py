@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Mapping
 from threading import Lock
 from typing import Any
@@ -15,7 +16,8 @@ from talentloom.operators.cleaning import nans_to_null
 from talentloom.operators.labels import Vocabulary
 from talentloom.operators.relational import union_tagged
 from talentloom.operators.similarity import AffinityScorer, Encoder, static_encoder
-from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, TARGET, raw_table
+from talentloom.sources import files
+from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, SOURCE_COLUMNS, TARGET, raw_table, table_path
 
 # The label columns that become count features, and the table that each lies in.
 LABEL_TABLES = {
@@ -97,6 +99,12 @@ class StaffTables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._once(name, lambda: typed_table(self.spark, self._data_dir, name))
 
+    def version(self) -> str:
+        """A digest of the source files, vocabulary and encoder. Stored blocks are reused only while it stays."""
+        paths = [table_path(self.spark, self._data_dir, name) for name in (*SOURCE_COLUMNS, "token_vectors")]
+        state = [{path: files.fingerprint(self.spark, path) for path in paths}, self._vocabulary, self._encoder]
+        return hashlib.sha256(repr(state).encode()).hexdigest()
+
     def pairs(self) -> DataFrame:
         """All pairs with their ``split``: labelled ones have a ``target``, the others a ``row_no``."""
         both = union_tagged({"train": self["train_pairs"], "test": self["test_pairs"]}, "split")

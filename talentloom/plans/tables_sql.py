@@ -6,11 +6,13 @@ def _time(text: str, shape: str, form: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_strptime({text}, '{form}') END"
 
 
-def _slashed_time(text: str) -> str:
+def slashed_time(text: str) -> str:
+    """A readable ``year/month/day hour:minute``, else null."""
     return _time(text, "Y/n/n n:n", "%Y/%m/%d %H:%M")
 
 
-def _dashed_time(text: str) -> str:
+def dashed_time(text: str) -> str:
+    """A readable ``year-month-day hour:minute:second``, else null."""
     return _time(text, "Y-n-n n:n:n", "%Y-%m-%d %H:%M:%S")
 
 
@@ -18,10 +20,11 @@ def _date(text: str) -> str:
     return _time(text, "Y/n/n", "%Y/%m/%d")
 
 
-def _held_on(side: int) -> str:
+def held_on_side(side: int) -> str:
+    """The start (1) or the end (-1) that ``held_on`` states."""
     return f"""CASE
         WHEN contains(held_on, '-') AND contains(held_on, '/') THEN {_date(f"split_part(held_on, '-', {side})")}
-        WHEN contains(held_on, '-') THEN {_dashed_time("held_on")}
+        WHEN contains(held_on, '-') THEN {dashed_time("held_on")}
         ELSE {_date(f"split_part(held_on, ',', {side})")} END"""
 
 
@@ -59,16 +62,17 @@ PAIRS = """(
 
 LESSONS = f"""(
     SELECT * REPLACE (
-        {_slashed_time("started_at")} AS started_at, {_slashed_time("ended_at")} AS ended_at,
+        {slashed_time("started_at")} AS started_at, {slashed_time("ended_at")} AS ended_at,
         {number("completion_pct")} AS completion_pct, {number("quiz_score")} AS quiz_score,
         CAST(completed AS INT) AS completed)
     FROM lesson_activity)"""
 
-DIGITAL = f"(SELECT * REPLACE ({_dashed_time('held_at')} AS held_at) FROM digital_trainings)"
+DIGITAL = f"(SELECT * REPLACE ({dashed_time('held_at')} AS held_at) FROM digital_trainings)"
 
 HR = f"""(
-    SELECT *, CASE WHEN starts_at IS NOT NULL THEN coalesce({_held_on(-1)}, starts_at + INTERVAL 10 DAY) END AS ends_at
-    FROM (SELECT *, {_held_on(1)} AS starts_at FROM hr_programs))"""
+    SELECT *, CASE WHEN starts_at IS NOT NULL
+                   THEN coalesce({held_on_side(-1)}, starts_at + INTERVAL 10 DAY) END AS ends_at
+    FROM (SELECT *, {held_on_side(1)} AS starts_at FROM hr_programs))"""
 
 OVERTIME = f"""(
     SELECT *, CAST(dense_rank() OVER (ORDER BY work_month DESC) - 1 AS INT) AS age

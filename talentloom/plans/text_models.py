@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from talentloom.functions.numbers import softmax_probability
 from talentloom.models.encoding import TextEncoding
 from talentloom.models.pretrained import model_logits
+from talentloom.models.runs import Runs
 from talentloom.models.training import FoldedData, Learner, linear_text_learner
 from talentloom.operators.ensemble import average_folds
 from talentloom.operators.folds import group_kfold
 from talentloom.operators.metrics import auc_and_accuracy
 from talentloom.operators.tokens import tokenize_documents
-from talentloom.plans.delivery import INTEREST, all_pairs, named_run
+from talentloom.plans.delivery import INTEREST, all_pairs
 from talentloom.plans.documents import MAX_TOKENS, TEXT_FOLDS, UNLABELLED, default_tokenizer, pair_examples, pair_texts
 from talentloom.plans.scores import write_submission
 from talentloom.plans.tables import StaffTables
@@ -31,18 +32,23 @@ PROMPT_SEED = 2025
 
 
 def text_model_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_name: str = "text", learner: Learner | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_name: str = "text",
+    learner: Learner | None = None,
 ) -> DataFrame:
     """Cross-validate a classifier of the pairs' texts: out-of-fold scores, and fold means for the pairs to score.
 
     The run's CSV outputs are ``out_of_fold_csv``, ``test_folds_csv`` and ``submission``, the first and
     last sorted by employee and category.
     """
-    run = named_run(TableStore.at(spark, output_dir), run_name)
+    run = Runs(TableStore.at(spark, output_dir))[run_name]
     examples = materialize(spread(pair_examples(StaffTables(spark, data_dir)), PAIR))
     labelled = examples.where(F.col("labels") != UNLABELLED).withColumnRenamed("labels", TARGET)
     data = FoldedData.encode(labelled, INTEREST, TextEncoding(max_tokens=MAX_TOKENS), range(TEXT_FOLDS))
-    predictions = run.cross_validate(data, examples.where(F.col("labels") == UNLABELLED), learner or linear_text_learner())
+    requests = examples.where(F.col("labels") == UNLABELLED)
+    predictions = run.cross_validate(data, requests, learner or linear_text_learner())
 
     out_of_fold, test = predictions
     per_fold = test.select(*PAIR, F.posexplode("fold_predictions").alias("fold", "prediction"))
@@ -81,7 +87,7 @@ def train_on_prompt_files(
     The run records AUC and accuracy per fold. Its CSV outputs are ``out_of_fold_csv`` and, in request
     order, ``test_scores_csv`` with ids and ``submission`` without.
     """
-    run = named_run(TableStore.at(spark, output_dir), run_name)
+    run = Runs(TableStore.at(spark, output_dir))[run_name]
     train, requests = (
         read_csv_typed(spark, files.child(prompt_dir, name), f"{declared_schema(table)}, prompt string")
         for table, name in PROMPT_FILES.items()

@@ -46,10 +46,10 @@ class BlockStore:
         except (FileNotFoundError, ValueError):
             return None
 
-    def is_finished(self, name: str, version: str = "") -> bool:
-        """Whether the block was stored completely, from inputs of this ``version``."""
+    def is_finished(self, name: str, version: str | None = None) -> bool:
+        """Whether the block was stored completely and, if one is given, from inputs of this ``version``."""
         manifest = self._manifest(name)
-        return manifest is not None and manifest["version"] == version
+        return manifest is not None and version in (None, manifest["version"])
 
     def load(self, name: str) -> DataFrame:
         """A finished block."""

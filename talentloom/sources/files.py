@@ -11,7 +11,7 @@ MAX_METADATA_BYTES = 256 << 20
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,6 +28,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """Size, number of files and modification time of a file or folder; None if there is none."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    summary = system.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount(), system.getFileStatus(location).getModificationTime()
+
+
 def read_bytes(spark: SparkSession, path: str, max_bytes: int = MAX_METADATA_BYTES) -> bytes:
     """The content of a file that is known to be at most ``max_bytes`` long."""
     system, location = _locate(spark, path)

@@ -73,11 +73,17 @@ def read_csv_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return answers.select(EMPLOYEE, *questions)
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies: ``{name}.parquet`` if that exists, and else ``{name}.csv``."""
+    parquet = files.child(data_dir, f"{name}.parquet")
+    return parquet if files.exists(spark, parquet) else files.child(data_dir, f"{name}.csv")
+
+
 def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared columns, values untouched, from ``{name}.parquet`` or else ``{name}.csv``."""
+    """A Parquet or CSV table under its declared columns, with its values untouched."""
     columns = _COLUMNS[name]
-    path = files.child(data_dir, f"{name}.parquet")
-    if not files.exists(spark, path):
+    path = table_path(spark, data_dir, name)
+    if path.endswith(".csv"):
         return read_csv_source(spark, data_dir, name).toDF(*columns)
     table = spark.read.parquet(path)
     require_columns(table, list(columns), name)

@@ -6,6 +6,8 @@ per output row, and every batch is aggregated before it is shuffled, which a hot
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,5 +82,5 @@ def follow_hr_programs(store: TableStore, arrivals: Arrivals) -> LiveTable:
         .select(*records.columns, first_date(F.col("held_on")).alias("first_date"))
         .withColumn("fiscal_year", fiscal_year(F.col("first_date"), FISCAL_YEARS["hr"]))
     )
-    writer = dated.writeStream.outputMode("update").foreachBatch(lambda rows, batch: append_batch(store, name, rows, batch))
+    writer = dated.writeStream.outputMode("update").foreachBatch(partial(append_batch, store, name))
     return LiveTable(arrivals.start(writer, store, name), store, name, dated.schema)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from talentloom.plans.delivery import named_run
+from talentloom.models.runs import Runs
 from talentloom.plans.feature_store import block_store, join_stored_blocks
 from talentloom.sources.blocks import Block
 from talentloom.sources.staff import declared_schema
@@ -17,7 +17,7 @@ from talentloom.streaming.tables import Arrivals, LiveTable
 def score_requests(store: TableStore, run_name: str, blocks: Sequence[Block], requests: DataFrame) -> DataFrame:
     """Add the mean ``prediction`` of a stored run to pairs, from stored blocks. Works alike on batches and streams."""
     features = join_stored_blocks(block_store(store), requests, blocks)
-    return named_run(store, run_name).load().score(features, requests.columns).drop("fold_predictions")
+    return Runs(store)[run_name].load().score(features, requests.columns).drop("fold_predictions")
 
 
 def follow_score_requests(store: TableStore, run_name: str, blocks: Sequence[Block], arrivals: Arrivals) -> LiveTable:

@@ -91,7 +91,9 @@ def odd_tables() -> dict[str, list[tuple]]:
     logits = [0.0, 0.5, -1.25, 800.0, 799.0, -800.0]
     return {
         "train_pairs": train,
-        "test_pairs": [(row_no, *pair) for row_no, pair in zip(rng.sample(range(1, 5000), len(test)), test, strict=True)],
+        "test_pairs": [
+            (row_no, *pair) for row_no, pair in zip(rng.sample(range(1, 5000), len(test)), test, strict=True)
+        ],
         "lesson_activity": log(
             700,
             [*range(1, 12), 2**40, None],

@@ -32,7 +32,9 @@ def start_session() -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
+        .config(
+            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        )
         .getOrCreate()
     )
 
@@ -96,7 +98,9 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     for mine, theirs in zip(got.schema, expected.schema, strict=True):
         assert getattr(mine.type, "value_type", mine.type) == getattr(theirs.type, "value_type", theirs.type), mine.name
     assert got.num_rows == expected.num_rows
-    for mine, theirs in zip(*(sorted(table.to_pylist(), key=_exact_values_first) for table in (got, expected)), strict=True):
+    for mine, theirs in zip(
+        *(sorted(table.to_pylist(), key=_exact_values_first) for table in (got, expected)), strict=True
+    ):
         different = {name: (mine[name], theirs[name]) for name in mine if not _same(mine[name], theirs[name])}
         assert not different, f"{different} in {mine}"
 

@@ -20,7 +20,9 @@ from tests.support import csv_records, settings
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
-    texts = ["a\r\nb", "\r", "\n\n", " padded ", "\t", '"', '""', "back\\", '\\"', "#x", "NA", "NaN", "a,b", "長" * 9000, None]
+    texts = [
+        "a\r\nb", "\r", "\n\n", " padded ", "\t", '"', '""', "back\\", '\\"', "#x", "NA", "NaN", "a,b", "長" * 9000, None
+    ]
     df = local_table(spark, [(text, place) for place, text in enumerate(texts)], "text string, place int")
     back = read_csv_typed(spark, write_csv(df, tmp_path, "texts"), df.schema)
     assert [row.text for row in back.orderBy("place").collect()] == texts
@@ -63,7 +65,9 @@ def test_ordered_exports_keep_their_order_and_their_nulls(spark, tmp_path, many_
     assert (len(list(Path(path).glob("part-*.csv"))) == 1) == single_file
     assert [int(row["v"]) if row["v"] else None for row in csv_records(path)] == expected
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        assert sorted(map(tuple, read_csv_numbered(spark, path, "v int").collect())) == list(enumerate(expected, start=1))
+        assert sorted(map(tuple, read_csv_numbered(spark, path, "v int").collect())) == list(
+            enumerate(expected, start=1)
+        )
 
 
 @pytest.mark.parametrize("name", ["", ".", "..", "../other", "a/b"])

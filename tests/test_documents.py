@@ -16,7 +16,10 @@ from tests.support import csv_records, records, run_sql, table_records
 def expected_examples(folder: str) -> dict:
     texts = {row["employee_id"]: row["text"] for row in run_sql(documents_sql.EMPLOYEE_DOCUMENTS, folder).to_pylist()}
     return {
-        (row["employee_id"], row["category"]): (f"{row['category']}\n{texts[row['employee_id']]}", row.get("target", -1))
+        (row["employee_id"], row["category"]): (
+            f"{row['category']}\n{texts[row['employee_id']]}",
+            row.get("target", -1),
+        )
         for row in table_records(folder, "train_pairs") + table_records(folder, "test_pairs")
     }
 

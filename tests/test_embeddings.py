@@ -52,7 +52,9 @@ def assert_embeds(rows: list[dict], events: list[dict], item: str, weight: str |
 
 
 def factorize(spark, matrix: np.ndarray, max_broadcast_items: int = MAX_BROADCAST_ITEMS):
-    cells = [(int(row), int(column), float(matrix[row, column])) for row, column in zip(*np.nonzero(matrix), strict=True)]
+    cells = [
+        (int(row), int(column), float(matrix[row, column])) for row, column in zip(*np.nonzero(matrix), strict=True)
+    ]
     table = materialize(local_table(spark, cells, "e int, i int, w double"))
     factors = right_singular_vectors(table, "e", "i", "w", max_broadcast_items=max_broadcast_items)
     vectors = np.zeros((matrix.shape[1], 8))

@@ -19,7 +19,11 @@ KEYS = ["employee_id", "category"]
 def uneven_groups(n_groups: int, max_rows: int) -> list[tuple]:
     rng = random.Random(5)
     rates = {f"e{group}": rng.random() ** 2 for group in range(n_groups)}
-    return [(group, f"c{row}", int(rng.random() < rate)) for group, rate in rates.items() for row in range(rng.randint(1, max_rows))]
+    return [
+        (group, f"c{row}", int(rng.random() < rate))
+        for group, rate in rates.items()
+        for row in range(rng.randint(1, max_rows))
+    ]
 
 
 def spread_of(values, n_folds: int) -> int:
@@ -57,17 +61,23 @@ def test_stratified_folds_are_even_per_label_and_overall(spark, sample_dir):
 
 
 def test_each_fold_validates_on_its_rows_and_trains_on_the_rest(spark, odd_dir):
-    own = {(row["employee_id"], row["category"]): row["fold"] for row in folded(spark, splits.stratified_group_folds, odd_dir)}
+    own = {
+        (row["employee_id"], row["category"]): row["fold"]
+        for row in folded(spark, splits.stratified_group_folds, odd_dir)
+    }
     expected = [(fold, "valid" if fold == own[pair] else "train", *pair) for pair in own for fold in range(4)]
     assert sorted(row[:4] for row in splits.fold_datasets(spark, odd_dir).collect()) == sorted(expected)
 
 
 @pytest.mark.parametrize(
-    ("n_groups", "max_rows", "max_mixes", "slack"), [(4, 6, 1000, 1), (300, 6, 1000, 1), (200, 40, 1000, 1), (300, 6, 1, 3)]
+    ("n_groups", "max_rows", "max_mixes", "slack"),
+    [(4, 6, 1000, 1), (300, 6, 1000, 1), (200, 40, 1000, 1), (300, 6, 1, 3)],
 )
 def test_whole_groups_balance_both_labels(spark, n_groups, max_rows, max_mixes, slack):
     rows = uneven_groups(n_groups, max_rows)
-    assigned = folds.balanced_group_folds(local_table(spark, rows, SCHEMA), "employee_id", "target", 4, max_mixes=max_mixes)
+    assigned = folds.balanced_group_folds(
+        local_table(spark, rows, SCHEMA), "employee_id", "target", 4, max_mixes=max_mixes
+    )
     fold_of = group_folds_of(records(assigned))
     assert set(fold_of.values()) == {0, 1, 2, 3}
     for label in (0, 1):

@@ -110,4 +110,8 @@ def test_substrings_never_split_a_code_point(evaluate):
 
 def test_templates_leave_null_slots_empty(evaluate):
     rows = [("a", 2), (None, 3), ("{}", None)]
-    assert evaluate(lambda *values: fill_template("{}({})", *values), ["string", "int"], rows) == ["a(2)", "(3)", "{}()"]
+    assert evaluate(lambda *values: fill_template("{}({})", *values), ["string", "int"], rows) == [
+        "a(2)",
+        "(3)",
+        "{}()",
+    ]

@@ -37,13 +37,17 @@ def test_sources_are_stored_whole_and_a_rerun_adds_nothing(spark, odd_dir, deliv
     report = {row["table_name"]: row for row in records(ingest.prepare_sources(spark, delivery, store.folder))}
     for name in SOURCE_COLUMNS:
         rows = table_records(odd_dir, name)
-        assert (report[name]["n_rows"], report[name]["employees"]) == (len(rows), len({row["employee_id"] for row in rows}))
+        assert (report[name]["n_rows"], report[name]["employees"]) == (
+            len(rows), len({row["employee_id"] for row in rows})
+        )
     lost = f"SELECT (SELECT count(nullif(held_at, '')) FROM digital_trainings) - count(held_at) FROM {DIGITAL}"
     assert report["digital_trainings"]["unreadable"] == run_sql(lost, odd_dir)[0][0].as_py() > 0
     assert report["overtime_months"]["unreadable"] == 0
     assert store.read("overtime_months").where("isnan(hours)").isEmpty()
 
-    problems = {(row.column_name, row.problem, row.value) for row in store.substore("problems").read("hr_programs").collect()}
+    problems = {
+        (row.column_name, row.problem, row.value) for row in store.substore("problems").read("hr_programs").collect()
+    }
     assert {("held_on", "unreadable", "未定"), ("held_on", "end_assumed", "2023/3/5,2023/7/83")} <= problems
     assert not any(value in ("", "2024/5/17") for _, _, value in problems)
 
@@ -63,7 +67,8 @@ def test_a_survey_that_lacks_a_question_fails(spark, tmp_path):
 
 def test_logs_are_typed_and_otherwise_unchanged(spark, odd_dir, delivery):
     def without_blanks(rows, *columns):
-        return f"SELECT * REPLACE ({', '.join(f'''nullif({column}, '') AS {column}''' for column in columns)}) FROM {rows}"
+        replaced = ", ".join(f"nullif({column}, '') AS {column}" for column in columns)
+        return f"SELECT * REPLACE ({replaced}) FROM {rows}"
 
     lessons = without_blanks(LESSONS, "course_title", "lesson_title", "course_category")
     assert_matches_sql(ingest.clean_lesson_activity(spark, delivery), lessons, odd_dir)

@@ -38,7 +38,9 @@ def exact():
 
 
 def test_auc_equals_comparing_all_pairs(runs, exact, many_tasks):
-    assert {row.run: row.auc for row in roc_auc(runs, "score", "label", ["run"]).collect()} == pytest.approx(exact, abs=1e-12)
+    assert {row.run: row.auc for row in roc_auc(runs, "score", "label", ["run"]).collect()} == pytest.approx(
+        exact, abs=1e-12
+    )
 
 
 def test_auc_bounds_hold_also_for_crowded_scores(runs, exact, many_tasks):
@@ -81,7 +83,10 @@ def test_a_constant_column_fills_the_first_bin_and_has_no_density(spark):
 
 def test_sketched_distinct_counts_are_close(spark, odd_dir, empty_dir):
     for folder in (sample_folder("sf0.01"), odd_dir, empty_dir):
-        exact = {(row["table_name"], row["column_name"]): row for row in run_sql(profiles_sql.PROFILE_COLUMNS, folder).to_pylist()}
+        exact = {
+            (row["table_name"], row["column_name"]): row
+            for row in run_sql(profiles_sql.PROFILE_COLUMNS, folder).to_pylist()
+        }
         found = records(profiles.profile_columns_approx(spark, folder))
         assert len(found) == len(exact)
         for row in found:

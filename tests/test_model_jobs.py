@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 
 from talentloom.models.boosting import Boosting
+from talentloom.models.runs import Runs
 from talentloom.models.tuning import SEARCH_SPACE
 from talentloom.plans import basic_model, boosted, text_models
-from talentloom.plans.delivery import named_run
 from tests.support import csv_records, labelled_auc, records, table_records
 
 SMALL_TREES = Boosting(max_depth=2, min_leaf_rows=20, feature_share=1.0, max_rounds=8)
@@ -24,7 +24,9 @@ def pair_of(row: dict) -> tuple:
 
 def assert_scores_every_pair(rows: list[dict], folder: str, folds: range):
     pairs = table_records(folder, "train_pairs") + table_records(folder, "test_pairs")
-    assert Counter((*pair_of(row), row["target"]) for row in rows) == Counter((*pair_of(row), row.get("target")) for row in pairs)
+    assert Counter((*pair_of(row), row["target"]) for row in rows) == Counter(
+        (*pair_of(row), row.get("target")) for row in pairs
+    )
     assert {(row["target"] is None, row["fold"]) for row in rows} == {(True, None), *((False, fold) for fold in folds)}
 
 
@@ -49,11 +51,16 @@ def test_boosted_run(spark, learnable_dir, store):
     assert_employees_whole(rows)
     assert labelled_auc(rows) > 0.85
     assert all(0 <= row["prediction"] <= 1 for row in rows)
-    run = named_run(store, "mine")
+    run = Runs(store)["mine"]
     assert json.loads(Path(run.tables.path("settings.json")).read_text())["learner"]["max_depth"] == 2
     assert store.read("train_table").columns == store.read("test_table").columns
-    assert set(store.read("train_table").columns) - set(run.load().encoding.features) == {"employee_id", "category", "target", "q02"}
-    again = records(basic_model.score_with_run(store, "mine", store.read("test_table")))
+    assert set(store.read("train_table").columns) - set(run.load().encoding.features) == {
+        "employee_id",
+        "category",
+        "target",
+        "q02",
+    }
+    again = records(Runs(store).score("mine", store.read("test_table")))
     assert requested_scores(again, learnable_dir) == requested_scores(rows, learnable_dir)
 
 
@@ -71,7 +78,7 @@ def test_category_models(spark, learnable_dir, store):
     assert_scores_every_pair(rows, learnable_dir, range(3))
     assert labelled_auc(rows) > 0.85
     assert [row["category"] for row in rows if row["prediction"] is None] == ["never labelled"]
-    run = named_run(store, "apart")
+    run = Runs(store)["apart"]
     assert delivered(run.tables.path("submission")) == requested_scores(rows, learnable_dir)
     assert list(boosted.category_run(run, "営業").load().models) == [0, 1, 2]
 
@@ -115,7 +122,7 @@ def test_learning_curves_are_stored_with_their_models(spark, learnable_dir, stor
     for fold in range(4):
         curve = [row for row in rows if row["fold"] == fold]
         assert len(curve) >= 10 and curve[-1]["train_loss"] < curve[0]["train_loss"]
-        assert records(named_run(store, "basic").fold_store(fold).read("learning_curve").orderBy("round_no")) == curve
+        assert records(Runs(store)["basic"].fold_store(fold).read("learning_curve").orderBy("round_no")) == curve
 
 
 def test_permutation_importance_finds_the_signal(spark, learnable_dir):
@@ -130,7 +137,7 @@ def test_text_run(spark, learnable_dir, store):
     assert_scores_every_pair(rows, learnable_dir, range(3))
     assert_employees_whole(rows)
     assert labelled_auc(rows) > 0.7
-    tables = named_run(store, "text").tables
+    tables = Runs(store)["text"].tables
     tests = sorted((row for row in rows if row["target"] is None), key=pair_of)
     assert delivered(tables.path("submission")) == [row["prediction"] for row in tests]
     assert len(csv_records(tables.path("test_folds_csv"))) == 3 * len(tests)
@@ -143,7 +150,7 @@ def test_prompt_run(spark, learnable_dir, store):
     assert_scores_every_pair(rows, learnable_dir, range(1, 6))
     assert_employees_whole(rows)
     assert labelled_auc(rows) > 0.7
-    tables = named_run(store, "prompts").tables
+    tables = Runs(store)["prompts"].tables
     assert delivered(tables.path("submission")) == requested_scores(rows, learnable_dir)
     for metrics in tables.read("fold_metrics").collect():
         own = [row for row in rows if row["fold"] == metrics.fold]

@@ -59,7 +59,9 @@ def scores_of(model, rows) -> dict:
 
 def test_a_run_learns_and_stores_what_it_found(data, table, store):
     run = Run(store)
-    out_of_fold, test = run.cross_validate(data, table.drop("fold", "target"), replace(QUICK, stop_on="logloss", max_rounds=500))
+    out_of_fold, test = run.cross_validate(
+        data, table.drop("fold", "target"), replace(QUICK, stop_on="logloss", max_rounds=500)
+    )
     rows = records(out_of_fold)
     assert sorted(row["id"] for row in rows) == list(range(600))
     assert store.read("fold_auc").first().pooled_auc == pytest.approx(labelled_auc(rows))
@@ -85,8 +87,8 @@ def test_a_folds_own_labels_and_the_layout_do_not_change_its_model(data, table):
     assert scores_of(other, data.rows) == scores_of(data.fit(0, settings), data.rows)
 
 
-@pytest.mark.parametrize(("rows", "expected"), [("target = 1", 1.0), ("target = 0", 0.0), ("fold = 0", None)])
-def test_one_class_predicts_itself_and_no_rows_predict_null(table, store, rows, expected):
+@pytest.mark.parametrize(("rows", "expected"), [("target = 1", 1.0), ("target = 0", 0.0), ("fold = 0", 0.5)])
+def test_one_class_predicts_itself_and_no_rows_predict_even_odds(table, store, rows, expected):
     Run(store).save({0: FoldedData.encode(table.where(rows), TASK, ENCODING, [0, 1]).fit(0, QUICK)}, {})
     assert {row.prediction for row in Run(store).load().score(table, ["id"]).collect()} == {expected}
 
@@ -142,7 +144,9 @@ def test_tuning_fits_with_the_best_trial(data):
 def test_the_signal_gains_most(spark, models):
     first, _, last = records(importance_summary(spark, models).orderBy("place"))
     assert first["feature"] == "signal"
-    assert (first["mean_gain"], first["std_gain"]) == pytest.approx((np.mean(first["fold_gains"]), np.std(first["fold_gains"])))
+    assert (first["mean_gain"], first["std_gain"]) == pytest.approx(
+        (np.mean(first["fold_gains"]), np.std(first["fold_gains"]))
+    )
     assert (last["feature"], last["fold_gains"], last["variation"]) == ("constant", [0.0, 0.0], 0.0)
 
 
@@ -173,7 +177,9 @@ def test_shuffling_the_signal_costs_auc_and_an_unused_feature_nothing(data, mode
     assert found["signal"].importance == pytest.approx(np.mean(found["signal"].drops))
     assert min(found["signal"].drops) > 0.25
     assert found["constant"].drops == [0.0] * 3
-    assert {row[2:] for row in permutation_drops(models[0], valid.where("target = 1"), TASK, 2).collect()} == {(None,) * 3}
+    assert {
+        row[2:] for row in permutation_drops(models[0], valid.where("target = 1"), TASK, 2).collect()
+    } == {(None,) * 3}
 
 
 def test_the_text_encoding_tells_headings_apart_and_stops_at_its_limit(spark):

@@ -12,7 +12,9 @@ from talentloom.runtime import local_table
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
 _rng = random.Random(3)
-ROWS = [(_rng.choice(["hot"] * 8 + ["a", "b", None]), value, _rng.randrange(4)) for value in _rng.sample(range(9999), 2000)]
+ROWS = [
+    (_rng.choice(["hot"] * 8 + ["a", "b", None]), value, _rng.randrange(4)) for value in _rng.sample(range(9999), 2000)
+]
 
 
 @pytest.fixture
@@ -43,9 +45,13 @@ def test_top_of_each_group(table, k):
         for key in ("hot", "a", "b", None)
         for place, value in enumerate(sorted(row[1] for row in ROWS if row[0] == key)[:k], start=1)
     }
-    assert set(map(tuple, top_k_per_group(table, ["key"], ["value"], k).select("key", "place", "value").collect())) == expected
+    assert set(
+        map(tuple, top_k_per_group(table, ["key"], ["value"], k).select("key", "place", "value").collect())
+    ) == expected
 
 
 def test_top_of_a_table(table):
     highest = sorted((row[1] for row in ROWS), reverse=True)[:3]
-    assert [(row.place, row.value) for row in top_k(table, [F.desc("value")], 3).collect()] == list(enumerate(highest, 1))
+    assert [(row.place, row.value) for row in top_k(table, [F.desc("value")], 3).collect()] == list(
+        enumerate(highest, 1)
+    )

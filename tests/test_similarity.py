@@ -21,7 +21,9 @@ def test_repeated_texts_count_once_and_no_history_gives_nulls(spark):
 def test_many_categories_give_the_same_affinities(spark, odd_dir, many_tasks):
     tables = StaffTables(spark, odd_dir)
     scorer = AffinityScorer(tables.pairs(), "employee_id", "category", tables.encoder(), max_shared=1)
-    affinity = scorer.history_affinity(tables["hr_programs"], {"program_category": "category_", "program_name": "name_"})
+    affinity = scorer.history_affinity(
+        tables["hr_programs"], {"program_category": "category_", "program_name": "name_"}
+    )
     assert_matches_sql(affinity, affinity_sql.HR_AFFINITY, odd_dir)
 
 

@@ -57,7 +57,9 @@ def test_lesson_totals_count_no_row_twice_after_a_crash(odd_dir, store, inbox, m
         SELECT employee_id, count(*) AS lessons, stddev_samp(completion_pct) AS completion_std,
                min(started_at) AS first_start, max(started_at) AS last_start
         FROM {LESSONS} GROUP BY ALL"""
-    assert_matches_sql(stored.select("employee_id", "lessons", "completion_std", "first_start", "last_start"), expected, odd_dir)
+    assert_matches_sql(
+        stored.select("employee_id", "lessons", "completion_std", "first_start", "last_start"), expected, odd_dir
+    )
 
 
 def test_late_rows_correct_stored_months(odd_dir, store, inbox):
@@ -65,7 +67,8 @@ def test_late_rows_correct_stored_months(odd_dir, store, inbox):
     logs.follow_monthly_lessons(store, arrive(odd_dir, "lesson_activity", inbox, 1, 2)).wait()
     stored = logs.follow_monthly_lessons(store, arrive(odd_dir, "lesson_activity", inbox, 0)).wait()
     expected = f"""
-        SELECT CAST(date_trunc('month', started_at) AS DATE) AS start_month, coalesce(course_category, '') AS course_category,
+        SELECT CAST(date_trunc('month', started_at) AS DATE) AS start_month,
+               coalesce(course_category, '') AS course_category,
                count(*) AS lessons, count(*) FILTER (completed = 1) AS done
         FROM {LESSONS} WHERE started_at IS NOT NULL GROUP BY ALL"""
     assert_matches_sql(stored, expected, odd_dir)
@@ -105,7 +108,8 @@ def test_an_upsert_that_died_while_replacing_partitions_loses_nothing(spark, sto
 def test_each_request_is_scored_once_and_as_in_a_batch(spark, learnable_dir, store, inbox):
     train_basic_run(StaffTables(spark, learnable_dir), store, "run", Boosting(max_rounds=3))
     scoring.follow_score_requests(store, "run", BASIC_BLOCKS, arrive(learnable_dir, "test_pairs", inbox, 1)).wait()
-    stored = scoring.follow_score_requests(store, "run", BASIC_BLOCKS, arrive(learnable_dir, "test_pairs", inbox, 0, 2)).wait()
+    the_rest = arrive(learnable_dir, "test_pairs", inbox, 0, 2)
+    stored = scoring.follow_score_requests(store, "run", BASIC_BLOCKS, the_rest).wait()
     at_once = scoring.score_requests(store, "run", BASIC_BLOCKS, raw_table(spark, learnable_dir, "test_pairs"))
     assert sorted(stored.collect()) == sorted(at_once.collect())
     assert stored.where("prediction BETWEEN 0 AND 1").count() == len(table_records(learnable_dir, "test_pairs"))

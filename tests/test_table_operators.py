@@ -51,7 +51,9 @@ def test_sanitized_columns_stay_apart(spark):
 )
 def test_answer_sentiment(spark, answers_only, expected):
     answers = local_table(spark, [(5, 4, 4, 1), (5, 3, 2, 1), (3, None, 3, 3)], "a int, b int, c int, d int")
-    assert [row[4:] for row in answer_sentiment(answers, answers.columns, answers_only=answers_only).collect()] == expected
+    assert [
+        row[4:] for row in answer_sentiment(answers, answers.columns, answers_only=answers_only).collect()
+    ] == expected
 
 
 def test_assembly_keeps_the_spine_and_same_named_features_apart(spark, many_tasks):
@@ -63,7 +65,9 @@ def test_assembly_keeps_the_spine_and_same_named_features_apart(spark, many_task
     ]
     table = assemble_features(spine, blocks, {("e",): "known"})
     assert table.columns == ["e", "c", "target", "n", "N_2", "hr_n", "known"]
-    assert by_first_column(table.drop("c", "target")) == {"a": (1, 2, 3, 2), "b": (None, 2, None, 1), "c": (None, None, None, 0)}
+    assert by_first_column(table.drop("c", "target")) == {
+        "a": (1, 2, 3, 2), "b": (None, 2, None, 1), "c": (None, None, None, 0)
+    }
     assert [part.count() for part in split_labeled(table, "target")] == [2, 1]
 
 
@@ -97,7 +101,9 @@ def months(spark):
 
 def test_series_features_worked_out_by_hand(months):
     features = series_features(months, "e", "month", "hours", windows=[3, 6], short_windows=[3])
-    names = ["mean_3", "std_3", "missing_3", "change_3", "slope_3", "ewm_3", "over_3", "under_3", "spikes", "direction_6"]
+    names = [
+        "mean_3", "std_3", "missing_3", "change_3", "slope_3", "ewm_3", "over_3", "under_3", "spikes", "direction_6"
+    ]
     assert by_first_column(features.select("e", *names)) == {
         "A": pytest.approx((25, 18.027756, 0, 35, -17.5, 17.857143, 1, 0, 0, 1)),
         "B": pytest.approx((25, 21.213203, 1, 30, -15, 16, 1, 0, 1, -1)),
@@ -112,5 +118,7 @@ def test_chronological_features_follow_time(months):
 
 
 def test_change_as_a_ratio(months):
-    changes = trailing_features(lag_snapshot(months, "e", "month", "hours", 3), "e", trailing_change(3, with_ratio=True))
+    changes = trailing_features(
+        lag_snapshot(months, "e", "month", "hours", 3), "e", trailing_change(3, with_ratio=True)
+    )
     assert by_first_column(changes) == {"A": (35, 4.5), "B": (30, 4), "C": (None, None), "D": (None, None)}
