@@ -29,8 +29,10 @@ class Boosting:
     """The settings of a boosted model, and the learner that fits it.
 
     The number of rounds is chosen on ``stopping_share`` of the training groups, so the fold that the
-    model will score has no part in it. Boosting ends once ``stop_on`` has not improved for ``patience``
-    rounds. With ``balance_classes``, positives weigh as much in total as negatives.
+    model will score has no part in it. Boosting ends once ``stop_on`` has not improved by the share
+    ``min_gain`` per round for ``patience`` rounds. On much data the curve is smooth and creeps upwards for
+    hundreds of rounds, so ``min_gain`` is what trades passes for quality. With ``balance_classes``,
+    positives weigh as much in total as negatives.
 
     MLlib takes plain gradient steps rather than Newton steps. When positives are rare these are short,
     which is why the default learning rate is higher than is usual elsewhere.
@@ -43,6 +45,7 @@ class Boosting:
     feature_share: float = 0.5
     max_rounds: int = 10_000
     stop_on: Literal["logloss", "auc"] | None = "logloss"
+    min_gain: float = 0.001
     patience: int = 1
     stopping_share: float = 0.2
     balance_classes: bool = False
@@ -84,7 +87,9 @@ class Boosting:
         if not marked.agg(F.bool_or("_stopping") & ~F.bool_and("_stopping")).first()[0]:
             return self._grow(marked, task, min(_UNCHECKED_ROUNDS, self.max_rounds))
         if self.stop_on == "logloss" and self.patience == 1:
-            return self._grow(marked, task, self.max_rounds, validationIndicatorCol="_stopping", validationTol=1e-4)
+            return self._grow(
+                marked, task, self.max_rounds, validationIndicatorCol="_stopping", validationTol=self.min_gain
+            )
 
         # MLlib can neither wait nor resume, so the rounds are doubled until their curve shows a stall.
         # The model is then cut back to the best of all the rounds that were grown.
@@ -94,18 +99,19 @@ class Boosting:
             model = self._grow(marked.where("NOT _stopping"), task, rounds)
             curve = round_quality(staged_margins(model, marked.where("_stopping"), [task.label]), task.label)
             merits = [value for _, value in sorted(curve.select("round_no", merit).collect())]
-            if best_round(merits, self.patience) + self.patience <= rounds or rounds == self.max_rounds:
+            stalled = best_round(merits, self.patience, self.min_gain) + self.patience <= rounds
+            if stalled or rounds == self.max_rounds:
                 return first_rounds(marked.sparkSession, model, merits.index(max(merits)) + 1)
             rounds = min(2 * rounds, self.max_rounds)
 
 
-def best_round(merits: Sequence[float], patience: int) -> int:
-    """The best round, from 1, before ``patience`` rounds in a row first fail to beat it."""
+def best_round(merits: Sequence[float], patience: int, min_gain: float = 0.0) -> int:
+    """The best round, from 1, before ``patience`` rounds in a row first fail to beat it by ``min_gain`` each."""
     best = 0
     for index, merit in enumerate(merits):
         if index - best > patience:
             break
-        if merit > merits[best]:
+        if merit - merits[best] > min_gain * abs(merits[best]) * (index - best):
             best = index
     return best + 1
 

@@ -38,7 +38,7 @@ class FoldModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the classifier in MLlib's format and then, in ``model.json``, its ordered features."""
         if self.classifier is not None:
-            self.classifier.write().overwrite().save(files.child(folder, "classifier"))
+            self.classifier.write().overwrite().save(files.claim(spark, folder, "classifier"))
         description = {
             "classifier": None if self.classifier is None else type(self.classifier).__name__,
             "constant": self.constant,

@@ -54,12 +54,16 @@ def project_entities(matrix: DataFrame, entity: str, item: str, factors: ItemFac
     )
 
 
+def embed_entities(matrix: DataFrame, entity: str, item: str, rank: int = 8) -> DataFrame:
+    """Factorize a materialized :func:`interaction_matrix`, and :func:`project_entities` on the result."""
+    return project_entities(matrix, entity, item, right_singular_vectors(matrix, entity, item, "weight", rank))
+
+
 def svd_entity_embedding(
     events: DataFrame, entity: str, item: str, weight: str | None = None, rank: int = 8
 ) -> DataFrame:
-    """Factorize the entity-by-item matrix of a log, and :func:`project_entities` on the result."""
-    matrix = materialize(interaction_matrix(events, entity, item, weight))
-    return project_entities(matrix, entity, item, right_singular_vectors(matrix, entity, item, "weight", rank))
+    """:func:`embed_entities` straight from a log of events."""
+    return embed_entities(materialize(interaction_matrix(events, entity, item, weight)), entity, item, rank)
 
 
 def svd_item_embedding(

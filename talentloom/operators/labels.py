@@ -91,7 +91,8 @@ def label_counts(vocabulary: Vocabulary, value: str) -> list[Column]:
 def pivot_counts(df: DataFrame, entity: str, vocabulary: Vocabulary, value: str) -> DataFrame:
     """One row per entity with the :func:`label_counts` of a vocabulary, however many labels it has.
 
-    Rows are counted per entity and label first, so their cost does not grow with the number of columns.
+    Rows are counted per entity and label, and the counts are brought together while they are still
+    narrow, so neither step grows with the number of columns.
     """
     if not vocabulary.labels:
         return df.select(entity).distinct()
@@ -100,7 +101,9 @@ def pivot_counts(df: DataFrame, entity: str, vocabulary: Vocabulary, value: str)
     cell = F.concat_ws(":", "column_name", "value")
     return (
         long_form(counted, attributes, "string", keep=[entity, "_counted"])
-        .select(entity, "_counted", cell.alias("_cell"))
+        .groupBy(entity, cell.alias("_cell"))
+        .agg(F.sum("_counted").alias("_counted"))
+        .repartition(entity)
         .groupBy(entity)
         .pivot("_cell", [f"{label.attribute}:{label.label}" for label in vocabulary.labels])
         .sum("_counted")

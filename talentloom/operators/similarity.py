@@ -5,16 +5,16 @@ An *encoder* takes a table of distinct texts, in a column ``text``, and adds a c
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from talentloom.functions.text import distinct_substrings
-from talentloom.functions.vectors import cosine_similarity, norm
+from talentloom.functions.vectors import constant_array, cosine_similarity, norm
 from talentloom.operators.relational import repeat_for_each
 from talentloom.runtime import collect_at_most, map_concurrently, materialize
 
@@ -73,21 +73,30 @@ def _side(df: DataFrame, column: str, encoder: Encoder, name: str) -> DataFrame:
     return vectors.toDF(name, f"{name}_vector", f"{name}_norm")
 
 
+def _cosine_with_text(vector: Column, length: Column) -> Column:
+    return cosine_similarity(vector, F.col("text_vector"), length * F.col("text_norm"))
+
+
 def _with_similarity(df: DataFrame) -> DataFrame:
-    norms = F.col("_query_norm") * F.col("_text_norm")
-    return df.withColumn("similarity", cosine_similarity(F.col("_query_vector"), F.col("_text_vector"), norms))
+    return df.withColumn("similarity", _cosine_with_text(F.col("query_vector"), F.col("query_norm")))
 
 
 def similarity_matrix(queries: DataFrame, query: str, texts: DataFrame, text: str, encoder: Encoder) -> DataFrame:
     """The cosine ``similarity`` of every distinct value of ``query`` with every distinct value of ``text``."""
-    combined = repeat_for_each(_side(texts, text, encoder, "_text"), _side(queries, query, encoder, "_query"))
-    return _with_similarity(combined).select(F.col("_query").alias(query), F.col("_text").alias(text), "similarity")
+    combined = repeat_for_each(_side(texts, text, encoder, "text"), _side(queries, query, encoder, "query"))
+    return _with_similarity(combined).select("query", "text", "similarity").toDF(query, text, "similarity")
+
+
+def _summary(similarity: str) -> str:
+    return f"struct(avg({similarity}) AS sim_mean, max({similarity}) AS sim_max, min({similarity}) AS sim_min)"
 
 
 class AffinityScorer:
     """Measures how close each (entity, category) pair is to histories of texts.
 
-    The categories are encoded once, however many histories are scored.
+    The categories are encoded once, however many histories are scored. Up to ``max_shared`` of them
+    travel inside the plan: each cosine is then taken once per text, and a history is reduced to one
+    row per entity before it meets the pairs. With more, each pair is joined to its entity's history.
     """
 
     def __init__(
@@ -97,33 +106,39 @@ class AffinityScorer:
         self._entity = entity
         self._category = category
         self._encoder = encoder
-        self._categories = materialize(_side(pairs, category, encoder, "_query"))
-        self._few_categories = collect_at_most(self._categories.select(F.lit(1)), max_shared) is not None
-
-    def _summary(self, events: DataFrame, text: str, prefix: str) -> DataFrame:
-        history = events.select(self._entity, F.col(text).alias("_text")).dropna().distinct()
-        texts = _side(events, text, self._encoder, "_text")
-        if self._few_categories:
-            # Each cosine is taken once per text, and no history row is shuffled by its entity.
-            scores = _with_similarity(repeat_for_each(texts, self._categories)).select("_text", "_query", "similarity")
-            scored = history.join(materialize(scores), "_text")
-        else:
-            wanted = materialize(history).join(self._pairs.toDF(self._entity, "_query"), self._entity)
-            scored = _with_similarity(wanted.join(materialize(texts), "_text").join(self._categories, "_query"))
-        return scored.groupBy(self._entity, F.col("_query").alias(self._category)).agg(
-            F.avg("similarity").alias(f"{prefix}sim_mean"),
-            F.max("similarity").alias(f"{prefix}sim_max"),
-            F.min("similarity").alias(f"{prefix}sim_min"),
-        )
-
-    def history_affinity(self, events: DataFrame, prefixes: dict[str, str]) -> DataFrame:
-        """Per pair, the mean, highest and lowest cosine between its category and the entity's distinct texts.
-
-        ``prefixes`` maps each text column of ``events`` to the prefix of its three output columns.
-        They are null for an entity without such a text.
+        self._categories = _side(pairs, category, encoder, "query")
+        self._shared = collect_at_most(self._categories, max_shared)
+        if self._shared is None:
+            self._categories = materialize(self._categories)
+
+    def _per_entity(self, history: DataFrame) -> DataFrame:
+        """A map of ``summaries`` by category for each entity."""
+        shared = constant_array([row.asDict() for row in self._shared], self._categories.schema.simpleString())
+        cosines = F.transform(shared, lambda category: _cosine_with_text(category.query_vector, category.query_norm))
+        scores = materialize(_side(history, "text", self._encoder, "text").select("text", cosines.alias("cosines")))
+        summaries = F.array(*[F.expr(_summary(f"cosines[{place}]")) for place in range(len(self._shared))])
+        by_category = F.map_from_arrays(shared["query"], summaries).alias("summaries")
+        return history.join(scores, "text").groupBy(self._entity).agg(by_category)
+
+    def _per_pair(self, history: DataFrame) -> DataFrame:
+        """The same for each pair, with its own category alone."""
+        texts = materialize(_side(history, "text", self._encoder, "text"))
+        categories = self._categories.withColumnRenamed("query", self._category)
+        wanted = history.join(self._pairs, self._entity).join(texts, "text").join(categories, self._category)
+        own = F.create_map(self._category, F.expr(_summary("similarity"))).alias("summaries")
+        return _with_similarity(wanted).groupBy(self._entity, self._category).agg(own)
+
+    def history_affinity(self, histories: Mapping[str, DataFrame]) -> DataFrame:
+        """Per pair, the mean, highest and lowest cosine between its category and the texts of each history.
+
+        A history has one row per entity and ``text``. Its key in the mapping is the prefix of its three
+        output columns, which are null for an entity without a text.
         """
-        summaries = map_concurrently(events.sparkSession, lambda entry: self._summary(events, *entry), prefixes.items())
+        summarize = self._per_entity if self._shared else self._per_pair
+        summarized = map_concurrently(self._pairs.sparkSession, summarize, histories.values())
         result = self._pairs
-        for summary in summaries:
-            result = result.join(summary, [self._entity, self._category], "left")
+        for prefix, table in zip(histories, summarized, strict=True):
+            own = F.col("summaries")[F.col(self._category)]
+            columns = [own[name].alias(prefix + name) for name in ("sim_mean", "sim_max", "sim_min")]
+            result = result.join(table, table.drop("summaries").columns, "left").select(*result.columns, *columns)
         return result

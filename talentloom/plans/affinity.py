@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +12,9 @@ from talentloom.operators.relational import union_all
 from talentloom.operators.similarity import embed_distinct, similarity_matrix
 from talentloom.plans.tables import StaffTables
 from talentloom.plans.trainings import DIGITAL_LABELS, HR_LABELS
+from talentloom.runtime import run_concurrently
 from talentloom.sources.blocks import Block
-from talentloom.sources.staff import CATEGORY, PAIR
+from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR
 
 # The title or category that in-house courses carry. It says nothing about their subject.
 IN_HOUSE = "社内制作コース"
@@ -24,28 +28,31 @@ TEXT_COLUMNS = {
 }
 
 
-def _public_lessons(tables: StaffTables, text: str) -> DataFrame:
-    return tables["lesson_activity"].where(F.col(text) != IN_HOUSE)
-
-
-def _lesson_block(subject: str, text: str) -> Block:
-    def build(tables: StaffTables) -> DataFrame:
-        return tables.affinity().history_affinity(_public_lessons(tables, text), {text: ""})
-
-    return Block(f"lesson_{subject}_affinity", PAIR, build, prefix=f"{subject}_")
+def _affinity_block(name: str, prefix: str, table: str, columns: Mapping[str, str]) -> Block:
+    """A block with three features for each text column, named after the column's key in the mapping."""
 
+    def history(tables: StaffTables, column: str) -> DataFrame:
+        texts = tables.interactions(table, column).select(EMPLOYEE, F.col(column).alias("text"))
+        return texts.where(F.col("text") != IN_HOUSE) if table == "lesson_activity" else texts
 
-def _training_block(subject: str, table: str, category: str, name: str) -> Block:
     def build(tables: StaffTables) -> DataFrame:
-        return tables.affinity().history_affinity(tables[table], {category: "category_", name: "name_"})
+        steps = [partial(history, tables, column) for column in columns.values()]
+        scorer, *histories = run_concurrently(tables.spark, tables.affinity, *steps)
+        return scorer.history_affinity(dict(zip(columns, histories, strict=True)))
 
-    return Block(f"{subject}_affinity", PAIR, build, prefix=f"{subject}_")
+    return Block(name, PAIR, build, prefix)
 
 
-LESSON_CATEGORY_AFFINITY = _lesson_block("category", "course_category")
-LESSON_TITLE_AFFINITY = _lesson_block("title", "course_title")
-DIGITAL_AFFINITY = _training_block("digital", "digital_trainings", *DIGITAL_LABELS)
-HR_AFFINITY = _training_block("hr", "hr_programs", *HR_LABELS)
+LESSON_CATEGORY_AFFINITY = _affinity_block(
+    "lesson_category_affinity", "category_", "lesson_activity", {"": "course_category"}
+)
+LESSON_TITLE_AFFINITY = _affinity_block("lesson_title_affinity", "title_", "lesson_activity", {"": "course_title"})
+DIGITAL_AFFINITY = _affinity_block(
+    "digital_affinity", "digital_", "digital_trainings", {"category_": "training_category", "name_": "training_name"}
+)
+HR_AFFINITY = _affinity_block(
+    "hr_affinity", "hr_", "hr_programs", {"category_": "program_category", "name_": "program_name"}
+)
 
 
 def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +65,7 @@ def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_title_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of every job category with every distinct course title but the in-house marker."""
     tables = StaffTables(spark, data_dir)
-    titles = _public_lessons(tables, "course_title")
+    titles = tables["lesson_activity"].where(F.col("course_title") != IN_HOUSE)
     return similarity_matrix(tables.pairs(), CATEGORY, titles, "course_title", tables.encoder())
 
 

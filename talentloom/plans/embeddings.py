@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talentloom.operators.embeddings import (
     component_columns,
+    embed_entities,
     interaction_matrix,
     svd_entity_embedding,
     svd_item_embedding,
@@ -23,7 +24,7 @@ from talentloom.sources.staff import EMPLOYEE, raw_table
 
 def _embedding_block(subject: str, table: str, item: str) -> Block:
     def build(tables: StaffTables) -> DataFrame:
-        return component_columns(svd_entity_embedding(tables[table], EMPLOYEE, item), EMPLOYEE)
+        return component_columns(embed_entities(tables.interactions(table, item), EMPLOYEE, item), EMPLOYEE)
 
     return Block(f"{subject}_embedding", (EMPLOYEE,), build, prefix=f"{subject}_")
 

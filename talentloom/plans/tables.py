@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from talentloom.functions.numbers import leading_digit
 from talentloom.functions.times import parse_dashed_time, parse_date_range, parse_slashed_time
 from talentloom.operators.cleaning import nans_to_null
+from talentloom.operators.embeddings import interaction_matrix
 from talentloom.operators.labels import Vocabulary
 from talentloom.operators.relational import union_tagged
 from talentloom.operators.similarity import AffinityScorer, Encoder, static_encoder
+from talentloom.runtime import materialize
 from talentloom.sources import files
 from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, SOURCE_COLUMNS, TARGET, raw_table, table_path
 
@@ -117,6 +119,11 @@ class StaffTables:
         sources = {attribute: self[LABEL_TABLES[attribute]] for attribute in attributes}
         return self._once(f"vocabulary of {attributes}", lambda: Vocabulary.fit(sources))
 
+    def interactions(self, table: str, item: str) -> DataFrame:
+        """A log reduced to one row per employee and item. Embeddings and affinities share it, and so one scan."""
+        log = self[table]
+        return self._once(f"{table} by {item}", lambda: materialize(interaction_matrix(log, EMPLOYEE, item)))
+
     def encoder(self) -> Encoder:
         """The text encoder."""
         return self._encoder or self._once("encoder", lambda: static_encoder(self["token_vectors"]))

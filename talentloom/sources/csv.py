@@ -20,6 +20,7 @@ from talentloom.sources import files
 
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 _WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_MAX_HEADER_LINES = 1_000
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A(?:[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|Infinity|[iI]nf)|NaN)\z"
@@ -57,8 +58,8 @@ class FoundColumn(NamedTuple):
     data_type: str
 
 
-def _reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
-    return spark.read.options(**{**READ_OPTIONS, "multiLine": multi_line})
+def _reader(spark: SparkSession, multi_line: bool, **changes: str | bool) -> DataFrameReader:
+    return spark.read.options(**{**READ_OPTIONS, "multiLine": multi_line, **changes})
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True) -> DataFrame:
@@ -66,6 +67,20 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, mul
     return _reader(spark, multi_line).schema(schema).csv(path)
 
 
+def _record_end(spark: SparkSession, path: str) -> dict[str, str]:
+    """The option that names the record end, if the header spans lines.
+
+    Spark takes the first line break for the record end, but spreadsheets put LF inside a field and
+    CRLF after a record.
+    """
+    quotes = 0
+    for number, (line,) in enumerate(spark.read.text(path, lineSep="\n").take(_MAX_HEADER_LINES)):
+        quotes += line.count('"')
+        if quotes % 2 == 0:
+            return {"lineSep": "\r\n" if line.endswith("\r") else "\n"} if number else {}
+    raise ValueError(f"{path} does not start with a complete header.")
+
+
 def _require_one_header(records: DataFrame, path: str) -> None:
     located = records.select("*", F.col("_metadata.file_path"), F.monotonically_increasing_id().alias("_position"))
     headers = located.groupBy("file_path").agg(F.min_by(F.struct(*records.columns), "_position")).drop("file_path")
@@ -80,13 +95,14 @@ def read_csv_text(
 
     All files must have the same header. Spark checks that while reading, unless a column was renamed.
     """
-    records = _reader(spark, multi_line).option("header", False).csv(path)
+    record_end = _record_end(spark, path)
+    records = _reader(spark, multi_line, header=False, **record_end).csv(path)
     header = list(records.first())
     names = distinct_names([clean(field or "") or "unnamed" for field in header])
     if names != header:
         _require_one_header(records, path)
     schema = StructType([StructField(name, StringType()) for name in names])
-    return _reader(spark, multi_line).option("enforceSchema", names != header).schema(schema).csv(path)
+    return _reader(spark, multi_line, enforceSchema=names != header, **record_end).schema(schema).csv(path)
 
 
 def find_column_types(fields: DataFrame) -> list[FoundColumn]:
@@ -134,7 +150,7 @@ def write_csv(df: DataFrame, folder: str, name: str) -> str:
     if len(df.columns) == 1:
         only = df.columns[0]
         df = df.select(F.coalesce(F.col(quoted(only)).cast("string"), F.lit("")).alias(only))
-    path = files.child(folder, name)
+    path = files.claim(df.sparkSession, folder, name)
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
     return path
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 MAX_METADATA_BYTES = 256 << 20
 
+_MARKS = "_outputs"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -62,6 +64,20 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path for the output ``name`` in ``folder``, which a rerun may replace.
+
+    Each output leaves a mark in the folder. Whatever lies at the path without one is someone else's,
+    and is refused rather than replaced.
+    """
+    path, mark = child(folder, name), child(child(folder, _MARKS), name)
+    if not exists(spark, mark):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by this library, so it will not be replaced.")
+        write_bytes(spark, mark, b"")
+    return path
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Parse a JSON file."""
     return json.loads(read_bytes(spark, path))

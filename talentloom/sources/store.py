@@ -27,6 +27,10 @@ class TableStore:
         """Where the table or file called ``name`` lies."""
         return files.child(self.folder, name)
 
+    def claim(self, name: str) -> str:
+        """The same path, for writing. Fails if it holds something that is not a table of this store."""
+        return files.claim(self.spark, self.folder, name)
+
     def substore(self, name: str) -> TableStore:
         """A store of its own inside this one."""
         return TableStore(self.spark, self.path(name))
@@ -38,5 +42,5 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` in place of any earlier table of that name, and return it as stored."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.mode("overwrite").parquet(self.claim(name))
         return self.read(name, df.schema)

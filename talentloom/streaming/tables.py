@@ -71,7 +71,7 @@ def _replace_partitions(df: DataFrame, column: str, path: str) -> None:
 
 def append_batch(store: TableStore, name: str, rows: DataFrame, batch_id: int) -> None:
     """Add a micro-batch as a partition of its own, which a replay of the batch replaces."""
-    _replace_partitions(rows.withColumn("batch", F.lit(batch_id)), "batch", store.path(name))
+    _replace_partitions(rows.withColumn("batch", F.lit(batch_id)), "batch", store.claim(name))
 
 
 @dataclass(frozen=True)
@@ -102,4 +102,4 @@ class Upsert:
         return self.store.read(staging, changed.schema)
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        _replace_partitions(self.stage(changes, batch_id), "part", self.store.path(self.name))
+        _replace_partitions(self.stage(changes, batch_id), "part", self.store.claim(self.name))

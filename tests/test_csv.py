@@ -16,6 +16,7 @@ from talentloom.sources.csv import (
     write_csv,
     write_csv_ordered,
 )
+from talentloom.sources.store import TableStore
 from tests.support import csv_records, settings
 
 
@@ -74,3 +75,27 @@ def test_ordered_exports_keep_their_order_and_their_nulls(spark, tmp_path, many_
 def test_an_output_name_cannot_point_outside_its_folder(name):
     with pytest.raises(ValueError, match="plain"):
         files.child("/data", name)
+
+
+def test_an_output_never_replaces_what_someone_else_put_there(spark, tmp_path):
+    (tmp_path / "mine").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), tmp_path, "mine")
+    with pytest.raises(FileExistsError):
+        TableStore(spark, str(tmp_path)).write("mine", spark.range(1))
+    assert (tmp_path / "mine").read_text() == "keep me"
+
+
+@pytest.mark.parametrize("mark", ["", "\ufeff"])
+@pytest.mark.parametrize(("record_end", "inner_break"), [("\r\n", "\n"), ("\n", "\r\n")])
+def test_spreadsheet_exports_mix_line_ends_and_may_start_with_a_mark(spark, tmp_path, mark, record_end, inner_break):
+    def read(header, reader):
+        lines = [mark + header, f'a,"1{inner_break}2"', "b,", "c,3", ""]
+        (tmp_path / "t.csv").write_bytes(record_end.join(lines).encode())
+        df = reader(str(tmp_path / "t.csv"))
+        return [tuple(df.columns), *map(tuple, df.collect())]
+
+    rows = [("a", f"1{inner_break}2"), ("b", None), ("c", "3")]
+    assert read("id,v", lambda path: read_csv_typed(spark, path, "id string, v string")) == [("id", "v"), *rows]
+    prose = f"two{inner_break}lines"
+    assert read(f'id,"{prose}"', lambda path: read_csv_text(spark, path)) == [("id", prose), *rows]

@@ -10,19 +10,21 @@ from talentloom.runtime import local_table
 from tests.support import assert_matches_sql
 
 
-def test_repeated_texts_count_once_and_no_history_gives_nulls(spark):
+def test_affinity_worked_out_by_hand_and_null_without_history(spark):
     tokens = local_table(spark, [("x", [1.0, 0.0]), ("y", [0.0, 1.0])], "token string, vector array<float>")
     pairs = local_table(spark, [("a", "x"), ("b", "x")], "e string, c string")
-    events = local_table(spark, [("a", "x1"), ("a", "x1"), ("a", "y1"), ("b", None)], "e string, t string")
-    affinity = AffinityScorer(pairs, "e", "c", static_encoder(tokens)).history_affinity(events, {"t": ""})
+    events = local_table(spark, [("a", "x1"), ("a", "x1"), ("a", "y1"), ("b", None)], "e string, text string")
+    affinity = AffinityScorer(pairs, "e", "c", static_encoder(tokens)).history_affinity({"": events.distinct()})
     assert sorted(map(tuple, affinity.collect())) == [("a", "x", 0.5, 1.0, 0.0), ("b", "x", None, None, None)]
 
 
 def test_many_categories_give_the_same_affinities(spark, odd_dir, many_tasks):
     tables = StaffTables(spark, odd_dir)
     scorer = AffinityScorer(tables.pairs(), "employee_id", "category", tables.encoder(), max_shared=1)
+    columns = {"category_": "program_category", "name_": "program_name"}
+    programs = tables["hr_programs"]
     affinity = scorer.history_affinity(
-        tables["hr_programs"], {"program_category": "category_", "program_name": "name_"}
+        {prefix: programs.selectExpr("employee_id", f"{text} AS text").distinct() for prefix, text in columns.items()}
     )
     assert_matches_sql(affinity, affinity_sql.HR_AFFINITY, odd_dir)
 

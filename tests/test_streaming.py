@@ -99,7 +99,7 @@ def test_an_upsert_that_died_while_replacing_partitions_loses_nothing(spark, sto
     sink(rows((1, "old"), (2, "old"), (4, "old")), 0)
     untouched = sorted(Path(store.path("table"), "part=1").iterdir())
     sink.stage(rows((2, "new")), 1)
-    store.substore("table").write("part=0", rows())
+    rows().write.mode("overwrite").parquet(f"{store.path('table')}/part=0")
     sink(rows((2, "new")), 1)
     assert sorted(row[:2] for row in store.read("table").collect()) == [(1, "old"), (2, "new"), (4, "old")]
     assert sorted(Path(store.path("table"), "part=1").iterdir()) == untouched
