@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentloom.models.encoding import ENCODINGS, VECTOR, Encoding
+from talentloom.models.encoding import ENCODINGS, Encoding
 from talentloom.operators.ensemble import mean_of_present
 from talentloom.sources import files
 
@@ -73,14 +73,15 @@ class Ensemble:
         (encoding,) = {model.encoding for model in self.models.values()}
         return encoding
 
-    def predict(self, encoded: DataFrame, name: str) -> DataFrame:
-        """Add an array of every model's probability, in fold order, in one pass over encoded rows."""
-        columns = [f"_fold_{fold}" for fold in self.models]
-        for column, model in zip(columns, self.models.values(), strict=True):
-            encoded = model.predict(encoded, column)
-        return encoded.withColumn(name, F.array(*[self.adjust(F.col(column)) for column in columns])).drop(*columns)
-
-    def score(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, each model's probability in ``fold_predictions``, and their mean ``prediction``."""
-        scored = self.predict(self.encoding.apply(table, keep), "fold_predictions").drop(VECTOR)
-        return scored.withColumn("prediction", mean_of_present(F.col("fold_predictions")))
+    def score(self, table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+        """Each model's probability in ``fold_predictions``, and their mean ``prediction``, in one pass.
+
+        They come beside the ``keep`` columns, by default all that are not features.
+        """
+        if keep is None:
+            keep = [column for column in table.columns if column not in self.encoding.features]
+        scored = self.encoding.apply(table, keep)
+        for fold, model in self.models.items():
+            scored = model.predict(scored, f"_fold_{fold}")
+        per_fold = F.array(*[self.adjust(F.col(f"_fold_{fold}")) for fold in self.models]).alias("fold_predictions")
+        return scored.select(*keep, per_fold).withColumn("prediction", mean_of_present(F.col("fold_predictions")))

@@ -62,7 +62,7 @@ class Run:
         ensemble = self.load(adjust)
         held_out = union_all(model.predict(data.split(fold)[1]) for fold, model in ensemble.models.items())
         out_of_fold = held_out.withColumn("prediction", ensemble.adjust(F.col("prediction"))).drop(VECTOR)
-        return Predictions(out_of_fold, ensemble.score(test, data.task.keys))
+        return Predictions(out_of_fold, ensemble.score(test))
 
     def record(self, predictions: Predictions, label: str) -> Predictions:
         """Store both kinds of predictions and the ``fold_auc`` report, and return the predictions as stored."""
@@ -100,5 +100,4 @@ class Runs:
 
         Features are found by name, so their order and further columns do not matter. A missing one fails.
         """
-        ensemble = self[run_name].load()
-        return ensemble.score(table, [column for column in table.columns if column not in ensemble.encoding.features])
+        return self[run_name].load().score(table)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from talentloom.functions.names import quoted
 from talentloom.functions.vectors import constant_array
 from talentloom.operators.ranking import row_numbers
-from talentloom.operators.relational import repeat_for_each, union_all
+from talentloom.operators.relational import repeat_for_each
 
 Features = Mapping[str, str]
 
@@ -26,28 +26,29 @@ Features = Mapping[str, str]
 _EPSILON = "1e-6"
 
 
-def one_row_per_period(df: DataFrame, entity: str, period: str, value: str) -> DataFrame:
-    """Drop the copies, and leave the rows partitioned by entity so that grouping them takes no second shuffle.
+def _reports_per_entity(df: DataFrame, entity: str, period: str, value: str) -> DataFrame:
+    # Copies merge before the shuffle, and an entity's set cannot outgrow the calendar.
+    return df.groupBy(entity).agg(F.collect_set(F.struct(period, value)).alias("_reports"))
 
-    Copies merge before the shuffle, and an entity's set cannot outgrow the calendar.
-    """
-    periods = df.groupBy(entity).agg(F.collect_set(F.struct(period, value)).alias("_periods"))
-    return periods.select(entity, F.inline("_periods"))
+
+def one_row_per_period(df: DataFrame, entity: str, period: str, value: str) -> DataFrame:
+    """Drop the copies, and leave the rows partitioned by entity so that grouping them takes no second shuffle."""
+    return _reports_per_entity(df, entity, period, value).select(entity, F.inline("_reports"))
 
 
 def complete_grid(df: DataFrame, entity: str, period: str, value: str) -> DataFrame:
-    """Give every entity every period of the calendar, with its ``age`` and whether it was ``reported``."""
+    """Give every entity every period of the calendar, with its ``age`` and whether it was ``reported``.
+
+    The gaps are filled after the only large shuffle, so the dense grid never moves.
+    """
     calendar = row_numbers(df.select(period).distinct(), [F.desc(period)], "age")
-    slots = repeat_for_each(df.select(entity).distinct(), calendar)
-    reports = df.select(entity, period, value, F.lit(True).alias("reported"))
-    return (
-        union_all([slots, reports])
-        .groupBy(entity, period)
-        .agg(
-            F.max("age").cast("int").alias("age"),
-            (F.count("reported") > 0).alias("reported"),
-            F.max(value).alias(value),
-        )
+    reports = _reports_per_entity(df, entity, period, value).withColumn("_reports", F.map_from_entries("_reports"))
+    return repeat_for_each(reports, calendar).select(
+        entity,
+        period,
+        F.col("age").cast("int"),
+        F.map_contains_key("_reports", F.col(period)).alias("reported"),
+        F.col("_reports")[F.col(period)].alias(value),
     )
 
 

@@ -5,7 +5,8 @@ block of vectors, so a handful of passes do what takes MLlib's ``computeSVD`` ab
 repeated singular values are found reliably.
 
 The block has one row per item. Up to a checked number of items it is broadcast, and a pass shuffles
-only partial sums. Beyond that it is a DataFrame, and a pass is two joins with the matrix.
+only partial sums. Beyond that it is a DataFrame, and a pass is two joins with the matrix, in which
+only the popular items are broadcast.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from talentloom.runtime import checkpoint, materialize
 
 MAX_BROADCAST_ITEMS = 100_000
 
+_MAX_POPULAR_ITEMS = 50_000
 _BLOCK = 32
 _KEPT = 3 * _BLOCK
 _MAX_PASSES = 200
@@ -98,12 +100,25 @@ class _BroadcastBlock:
 
 @dataclass(frozen=True)
 class _JoinedBlock:
-    """Item vectors as a table of ``item`` and ``vector``, with ``width`` entries each."""
+    """Item vectors as a table of ``item``, ``popular`` and ``vector``, with ``width`` entries each."""
 
     cells: DataFrame
     vectors: DataFrame
     width: int
 
+    @classmethod
+    def random(cls, cells: DataFrame, max_popular: int, seed: int) -> _JoinedBlock:
+        """A starting block. An item is popular if it has so many of the cells that only ``max_popular`` can.
+
+        The cells are stored in entity order, so that most of an entity's sum is taken before any shuffle.
+        """
+        is_popular = F.count("*") * max_popular >= cells.count()
+        noise = F.expr(f"transform(sequence(1, {_BLOCK}), j -> xxhash64({seed}, j, item) / pow(2, 63))")
+        vectors = materialize(cells.groupBy("item").agg(is_popular.alias("popular")).withColumn("vector", noise))
+        marked = cells.join(F.broadcast(vectors.where("popular").drop("vector")), "item", "left")
+        in_order = marked.fillna({"popular": False}).repartitionByRange("entity", "item")
+        return cls(materialize(in_order.sortWithinPartitions("entity")), vectors, _BLOCK)
+
     def gram(self) -> np.ndarray:
         width = self.width
 
@@ -120,11 +135,11 @@ class _JoinedBlock:
     def times(self, matrix: np.ndarray) -> _JoinedBlock:
         def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                values = batch.column(1).flatten().to_numpy().reshape(-1, len(matrix)) @ matrix
+                values = batch["vector"].flatten().to_numpy().reshape(-1, len(matrix)) @ matrix
                 offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * matrix.shape[1]
-                yield batch.set_column(1, "vector", pa.ListArray.from_arrays(offsets, values.ravel()))
+                yield batch.set_column(2, "vector", pa.ListArray.from_arrays(offsets, values.ravel()))
 
-        schema = f"item {self.vectors.schema['item'].dataType.simpleString()}, vector array<double>"
+        schema = f"item {self.vectors.schema['item'].dataType.simpleString()}, popular boolean, vector array<double>"
         return replace(self, vectors=self.vectors.mapInArrow(combine, schema), width=matrix.shape[1])
 
     def peak_signs(self) -> np.ndarray:
@@ -134,15 +149,17 @@ class _JoinedBlock:
     def with_product(self, width: int) -> _JoinedBlock:
         """Append AᵀA times the last ``width`` columns."""
         weighted = F.expr(f"array({', '.join(f'sum(weight * part[{j}])' for j in range(width))})").alias("part")
-        newest = self.vectors.select("item", F.slice("vector", -width, width).alias("part"))
+        newest = self.vectors.select("item", "popular", F.slice("vector", -width, width).alias("part"))
+        popular = self.cells.join(F.broadcast(newest.where("popular")), ["item", "popular"])
+        rare = self.cells.where("NOT popular").join(newest, ["item", "popular"])
         # Stored before the second join, so that Spark may split a hot entity's cells over several tasks.
-        scores = materialize(self.cells.join(newest, "item").groupBy("entity").agg(weighted))
+        scores = materialize(popular.union(rare).groupBy("entity").agg(weighted))
         product = self.cells.join(scores, "entity").groupBy("item").agg(weighted)
-        extended = self.vectors.join(product, "item").select("item", F.concat("vector", "part").alias("vector"))
-        return replace(self, vectors=materialize(extended), width=self.width + width)
+        extended = self.vectors.join(product, "item").withColumn("vector", F.concat("vector", "part"))
+        return replace(self, vectors=materialize(extended.drop("part")), width=self.width + width)
 
     def to_factors(self, singular_values: list[float]) -> ItemFactors:
-        return ItemFactors(singular_values, materialize(self.vectors), F.col)
+        return ItemFactors(singular_values, materialize(self.vectors.drop("popular")), F.col)
 
 
 def _ritz_pairs(overlap: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,9 +227,7 @@ def right_singular_vectors(
         return _BroadcastBlock(cells, hashes, np.zeros((0, rank))).to_factors([0.0] * rank)
 
     if len(found) > max_broadcast_items or len(hashes) < len(found):
-        noise = F.expr(f"transform(sequence(1, {_BLOCK}), j -> xxhash64({seed}, j, item) / pow(2, 63))")
-        start = materialize(items.withColumn("vector", noise))
-        return _iterate(_JoinedBlock(cells, start, _BLOCK), _BLOCK, rank)
+        return _iterate(_JoinedBlock.random(cells, min(max_broadcast_items, _MAX_POPULAR_ITEMS), seed), _BLOCK, rank)
 
     # An entity has at most one cell per item, so the check above bounds these lists too.
     listed = F.collect_list(F.struct(F.xxhash64("item").alias("hash"), "weight"))

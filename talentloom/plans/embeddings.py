@@ -15,11 +15,11 @@ from talentloom.operators.embeddings import (
     with_dense_indexes,
 )
 from talentloom.operators.relational import union_tagged
-from talentloom.plans.tables import StaffTables
+from talentloom.plans.tables import StaffTables, typed_table
 from talentloom.plans.trainings import DIGITAL_LABELS, HR_LABELS
 from talentloom.runtime import map_concurrently
 from talentloom.sources.blocks import Block
-from talentloom.sources.staff import EMPLOYEE, raw_table
+from talentloom.sources.staff import EMPLOYEE
 
 
 def _embedding_block(subject: str, table: str, item: str) -> Block:
@@ -38,7 +38,7 @@ HR_NAME_EMBEDDING = _embedding_block("hr_name", "hr_programs", "program_name")
 
 
 def _lessons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_table(spark, data_dir, "lesson_activity")
+    return typed_table(spark, data_dir, "lesson_activity")
 
 
 def _by_counts(events: DataFrame, item: str) -> DataFrame:
@@ -80,9 +80,9 @@ def course_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def digital_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees embedded by the categories, and by the names, of their digital trainings."""
-    return _by_each_attribute(raw_table(spark, data_dir, "digital_trainings"), DIGITAL_LABELS)
+    return _by_each_attribute(typed_table(spark, data_dir, "digital_trainings"), DIGITAL_LABELS)
 
 
 def hr_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees embedded by the categories, and by the names, of their HR programs."""
-    return _by_each_attribute(raw_table(spark, data_dir, "hr_programs"), HR_LABELS)
+    return _by_each_attribute(typed_table(spark, data_dir, "hr_programs"), HR_LABELS)

@@ -9,9 +9,9 @@ from talentloom.operators.keys import RepeatedKeyError, repeated_keys
 from talentloom.operators.labels import label_codes
 from talentloom.operators.metrics import label_balance
 from talentloom.operators.relational import union_tagged
-from talentloom.plans.tables import LABEL_TABLES, StaffTables
+from talentloom.plans.tables import LABEL_TABLES, StaffTables, typed_table
 from talentloom.sources.blocks import Block, BlockStore
-from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, TARGET, raw_table
+from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, TARGET
 from talentloom.sources.store import TableStore
 
 
@@ -66,5 +66,5 @@ def key_violations(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive and negative labels per job category and overall, with the ratio used as class weight."""
-    balance = label_balance(raw_table(spark, data_dir, "train_pairs"), TARGET, EMPLOYEE, CATEGORY)
+    balance = label_balance(typed_table(spark, data_dir, "train_pairs"), TARGET, EMPLOYEE, CATEGORY)
     return balance.withColumnRenamed("entities", "employees")

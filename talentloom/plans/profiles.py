@@ -37,7 +37,7 @@ def _read(spark: SparkSession, data_dir: str, columns: Mapping[str, Iterable[str
 
 
 def _interested(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_table(spark, data_dir, "train_pairs").where(F.col(TARGET) == 1)
+    return typed_table(spark, data_dir, "train_pairs").where(F.col(TARGET) == 1)
 
 
 def source_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +72,13 @@ def label_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_titles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles studied under each course category, ranked by their lessons: what a category really holds."""
-    lessons = raw_table(spark, data_dir, "lesson_activity").where("course_category IS NOT NULL")
+    lessons = typed_table(spark, data_dir, "lesson_activity").where("course_category IS NOT NULL")
     return profiling.value_counts(lessons, "course_title", ["course_category"])
 
 
 def overtime_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """A histogram of monthly overtime as delivered, with a smooth density."""
-    return profiling.histogram(raw_table(spark, data_dir, "overtime_months"), "hours", bins, density=True)
+    return profiling.histogram(typed_table(spark, data_dir, "overtime_months"), "hours", bins, density=True)
 
 
 def overtime_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def _lesson_counts(spark: SparkSession, data_dir: str, period: Callable[[Column]
 def employee_lessons_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's lessons per year, and whether any of their pairs is positive; null if none is labelled."""
     counts = _lesson_counts(spark, data_dir, calendar_year, "calendar_year").withColumnRenamed("n_events", "lessons")
-    labelled = raw_table(spark, data_dir, "train_pairs").groupBy(EMPLOYEE)
+    labelled = typed_table(spark, data_dir, "train_pairs").groupBy(EMPLOYEE)
     return counts.join(labelled.agg(F.bool_or(F.col(TARGET) == 1).alias("interested")), EMPLOYEE, "left")
 
 
@@ -121,7 +121,7 @@ def cohort_lessons_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_position_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: the employees on record, their positive pairs, and those who were last seen then."""
-    on_record = raw_table(spark, data_dir, "position_history").select(EMPLOYEE, "short_year", F.lit(1).alias("n"))
+    on_record = typed_table(spark, data_dir, "position_history").select(EMPLOYEE, "short_year", F.lit(1).alias("n"))
     years = cohort_activity(on_record.distinct(), _interested(spark, data_dir), EMPLOYEE, "short_year", "n")
     last_seen = latest_position(spark, data_dir).groupBy("short_year").count()
     return years.join(last_seen, "short_year", "left").selectExpr(

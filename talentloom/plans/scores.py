@@ -14,8 +14,9 @@ from talentloom.operators.profiling import histogram, numeric_summary
 from talentloom.operators.ranking import top_k_per_group
 from talentloom.operators.relational import attach_labels, long_form
 from talentloom.plans.career import latest_position
+from talentloom.plans.tables import typed_table
 from talentloom.sources.csv import read_csv_numbered, write_csv_ordered
-from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, TARGET, raw_table
+from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, TARGET
 from talentloom.sources.store import TableStore
 
 BLENDED_RUNS = {"trees_logloss": "logloss", "trees_auc": "auc"}
@@ -34,16 +35,16 @@ def write_submission(
 
 
 def _labelled(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return attach_labels(raw_table(spark, data_dir, name), raw_table(spark, data_dir, "train_pairs"), PAIR, TARGET)
+    return attach_labels(typed_table(spark, data_dir, name), typed_table(spark, data_dir, "train_pairs"), PAIR, TARGET)
 
 
 def _with_blend(spark: SparkSession, data_dir: str, pairs: str) -> DataFrame:
-    return raw_table(spark, data_dir, pairs).join(blend_scores(spark, data_dir), list(PAIR), "left")
+    return typed_table(spark, data_dir, pairs).join(blend_scores(spark, data_dir), list(PAIR), "left")
 
 
 def blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fold means of the log-loss and AUC runs and their equal blend, for the pairs of the first."""
-    runs = runs_side_by_side(raw_table(spark, data_dir, "run_scores"), PAIR, "run_name", BLENDED_RUNS)
+    runs = runs_side_by_side(typed_table(spark, data_dir, "run_scores"), PAIR, "run_name", BLENDED_RUNS)
     return runs.withColumn("blended", blend(["score_logloss", "score_auc"]))
 
 
@@ -62,7 +63,7 @@ def export_submission(
 def logit_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A text model's logits as probabilities, each beside the mean over its pair's few folds."""
     probability = softmax_probability(F.col("logit_0"), F.col("logit_1")).alias("probability")
-    scored = raw_table(spark, data_dir, "text_logits").select(*PAIR, "fold", probability)
+    scored = typed_table(spark, data_dir, "text_logits").select(*PAIR, "fold", probability)
     return scored.withColumn("pair_mean", F.avg("probability").over(Window.partitionBy(*PAIR)))
 
 

@@ -15,24 +15,24 @@ from talentloom.operators.folds import (
     stratified_kfold,
 )
 from talentloom.plans.tables import typed_table
-from talentloom.sources.staff import EMPLOYEE, PAIR, TARGET, raw_table
+from talentloom.sources.staff import EMPLOYEE, PAIR, TARGET
 
 BACKTEST_MONTHS = tuple(date(2021, month, 1) for month in range(5, 0, -1))
 
 
 def row_folds(spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = 54) -> DataFrame:
     """Labelled pairs in shuffled folds of equal size, regardless of employee and label."""
-    return kfold(raw_table(spark, data_dir, "train_pairs"), PAIR, n_folds, seed)
+    return kfold(typed_table(spark, data_dir, "train_pairs"), PAIR, n_folds, seed)
 
 
 def group_folds(spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = 54) -> DataFrame:
     """Labelled pairs in shuffled folds that keep each employee whole and have equally many of them."""
-    return group_kfold(raw_table(spark, data_dir, "train_pairs"), EMPLOYEE, n_folds, seed)
+    return group_kfold(typed_table(spark, data_dir, "train_pairs"), EMPLOYEE, n_folds, seed)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = 54) -> DataFrame:
     """Labelled pairs in shuffled folds with the same mix of labels."""
-    return stratified_kfold(raw_table(spark, data_dir, "train_pairs"), PAIR, TARGET, n_folds, seed)
+    return stratified_kfold(typed_table(spark, data_dir, "train_pairs"), PAIR, TARGET, n_folds, seed)
 
 
 def stratified_group_folds(spark: SparkSession, data_dir: str, n_folds: int = 4, seed: int = 42) -> DataFrame:
@@ -40,7 +40,7 @@ def stratified_group_folds(spark: SparkSession, data_dir: str, n_folds: int = 4,
 
     ``split_fold`` gives one fold's training and validation sets, and :func:`fold_datasets` all of them.
     """
-    return stratified_group_kfold(raw_table(spark, data_dir, "train_pairs"), EMPLOYEE, TARGET, n_folds, seed)
+    return stratified_group_kfold(typed_table(spark, data_dir, "train_pairs"), EMPLOYEE, TARGET, n_folds, seed)
 
 
 def fold_datasets(spark: SparkSession, data_dir: str, n_folds: int = 4, seed: int = 42) -> DataFrame:

@@ -19,7 +19,7 @@ from talentloom.operators.relational import union_tagged
 from talentloom.operators.similarity import AffinityScorer, Encoder, static_encoder
 from talentloom.runtime import materialize
 from talentloom.sources import files
-from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, SOURCE_COLUMNS, TARGET, raw_table, table_path
+from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, SOURCE_COLUMNS, TARGET, read_delivered, table_path
 
 # The label columns that become count features, and the table that each lies in.
 LABEL_TABLES = {
@@ -66,8 +66,12 @@ def type_source(name: str, raw: DataFrame) -> DataFrame:
 
 
 def typed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read and type one source. Typing is lazy, so a job pays only for the columns it uses."""
-    return type_source(name, raw_table(spark, data_dir, name))
+    """A table as ``prepare_sources`` stored it, or else typed lazily, so that a job pays only for what it reads."""
+    path = table_path(spark, data_dir, name)
+    if not path.endswith(name):
+        return type_source(name, read_delivered(spark, path, name))
+    prepared = spark.read.parquet(path)
+    return prepared.toDF(*SOURCE_COLUMNS[name]) if name == "career_survey" else prepared
 
 
 class StaffTables:

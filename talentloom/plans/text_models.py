@@ -44,10 +44,10 @@ def text_model_run(
     last sorted by employee and category.
     """
     run = Runs(TableStore.at(spark, output_dir))[run_name]
-    examples = materialize(spread(pair_examples(StaffTables(spark, data_dir)), PAIR))
+    examples = materialize(pair_examples(StaffTables(spark, data_dir)))
     labelled = examples.where(F.col("labels") != UNLABELLED).withColumnRenamed("labels", TARGET)
     data = FoldedData.encode(labelled, INTEREST, TextEncoding(max_tokens=MAX_TOKENS), range(TEXT_FOLDS))
-    requests = examples.where(F.col("labels") == UNLABELLED)
+    requests = examples.where(F.col("labels") == UNLABELLED).select(*PAIR, "text")
     predictions = run.cross_validate(data, requests, learner or linear_text_learner())
 
     out_of_fold, test = predictions
@@ -64,7 +64,7 @@ def text_model_run(
 def export_prompts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:
     """Write both pair tables as CSV with each pair's text as its ``prompt``, and return their folder."""
     folder = TableStore.at(spark, output_dir).folder
-    prompts = materialize(spread(pair_texts(StaffTables(spark, data_dir)), PAIR)).withColumnRenamed("text", "prompt")
+    prompts = materialize(pair_texts(StaffTables(spark, data_dir))).withColumnRenamed("text", "prompt")
 
     def export(split: str) -> str:
         table = f"{split}_pairs"
@@ -98,13 +98,12 @@ def train_on_prompt_files(
     predictions = run.cross_validate(data, requests, learner or linear_text_learner())
 
     out_of_fold, test = predictions
-    placed = requests.select("row_no", *PAIR).join(test, list(PAIR), "left")
     run_concurrently(
         spark,
         lambda: run.tables.write("fold_metrics", auc_and_accuracy(out_of_fold, "prediction", TARGET, ["fold"])),
         lambda: write_csv(out_of_fold, run.tables.folder, "out_of_fold_csv"),
-        lambda: write_csv_ordered(placed, run.tables.folder, "test_scores_csv", ["row_no"], [*PAIR, "prediction"]),
-        lambda: write_submission(run.tables, "submission", placed, "prediction"),
+        lambda: write_csv_ordered(test, run.tables.folder, "test_scores_csv", ["row_no"], [*PAIR, "prediction"]),
+        lambda: write_submission(run.tables, "submission", test, "prediction"),
     )
     return all_pairs(predictions)
 

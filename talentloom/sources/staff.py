@@ -58,11 +58,7 @@ def declared_schema(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in _COLUMNS[name].items())
 
 
-def read_csv_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``{name}.csv``, a file or a folder of files. The survey's columns are named after its headers."""
-    path = files.child(folder, f"{name}.csv")
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"The source {name} is missing from {folder}.")
+def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     if name != "career_survey":
         return read_csv_typed(spark, path, declared_schema(name))
     answers = read_csv_text(spark, path, clean=clean_header)
@@ -73,18 +69,35 @@ def read_csv_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return answers.select(EMPLOYEE, *questions)
 
 
+def read_csv_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``{name}.csv``, a file or a folder of files. Question columns are named after their headers."""
+    path = files.child(folder, f"{name}.csv")
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"The source {name} is missing from {folder}.")
+    return _read_csv(spark, path, name)
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table lies: ``{name}.parquet`` if that exists, and else ``{name}.csv``."""
-    parquet = files.child(data_dir, f"{name}.parquet")
-    return parquet if files.exists(spark, parquet) else files.child(data_dir, f"{name}.csv")
+    """Where a table lies: delivered as ``{name}.parquet``, prepared as ``{name}``, or delivered as ``{name}.csv``."""
+    for suffix in (".parquet", "", ".csv"):
+        path = files.child(data_dir, name + suffix)
+        if files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"The table {name} is missing from {data_dir}.")
 
 
-def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet or CSV table under its declared columns, with its values untouched."""
+def read_delivered(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A delivered Parquet or CSV table under its declared columns, with its values untouched."""
     columns = _COLUMNS[name]
-    path = table_path(spark, data_dir, name)
     if path.endswith(".csv"):
-        return read_csv_source(spark, data_dir, name).toDF(*columns)
+        return _read_csv(spark, path, name).toDF(*columns)
+    if not path.endswith(".parquet"):
+        raise ValueError(f"This job needs {name} as it was delivered, but {path} is already typed.")
     table = spark.read.parquet(path)
     require_columns(table, list(columns), name)
     return table.selectExpr(*[f"CAST({column} AS {kind})" for column, kind in columns.items()])
+
+
+def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Find a table in a folder, and :func:`read_delivered`."""
+    return read_delivered(spark, table_path(spark, data_dir, name), name)

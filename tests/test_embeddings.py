@@ -70,7 +70,7 @@ def test_a_case_worked_out_by_hand(spark):
     assert found == {entity: pytest.approx(vector, abs=1e-9) for entity, vector in expected.items()}
 
 
-@pytest.mark.parametrize("max_broadcast_items", [MAX_BROADCAST_ITEMS, 0], ids=["broadcast", "joined"])
+@pytest.mark.parametrize("max_broadcast_items", [MAX_BROADCAST_ITEMS, 100], ids=["broadcast", "popular and joined"])
 def test_small_components_stay_accurate_beside_a_dominant_entity(spark, many_tasks, max_broadcast_items):
     rng = np.random.default_rng(1)
     matrix = rng.poisson(3 / np.arange(1, 401), (500, 400)).astype(float)

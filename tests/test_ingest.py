@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from talentloom.operators.keys import MissingColumnError
-from talentloom.plans import career, career_sql, ingest
+from talentloom.plans import career, career_sql, ingest, lessons, lessons_sql, profiles
 from talentloom.plans.tables_sql import DIGITAL, LESSONS
 from talentloom.sources.staff import SOURCE_COLUMNS
 from talentloom.sources.store import TableStore
@@ -100,3 +100,11 @@ def test_types_are_found_without_a_schema(spark, odd_dir, delivery):
 
 def test_feature_jobs_read_a_csv_delivery_directly(spark, odd_dir, delivery):
     assert_matches_sql(career.survey_features(spark, delivery), career_sql.SURVEY_FEATURES, odd_dir)
+
+
+def test_feature_jobs_read_the_prepared_tables(spark, odd_dir, delivery, store):
+    ingest.prepare_sources(spark, delivery, store.folder)
+    assert_matches_sql(career.survey_features(spark, store.folder), career_sql.SURVEY_FEATURES, odd_dir)
+    assert_matches_sql(lessons.lesson_features(spark, store.folder), lessons_sql.LESSON_FEATURES, odd_dir)
+    with pytest.raises(ValueError, match="as it was delivered"):
+        profiles.profile_columns(spark, store.folder)

@@ -13,11 +13,18 @@ from talentloom.models.boosting import Boosting
 from talentloom.models.runs import Runs
 from talentloom.models.tuning import SEARCH_SPACE
 from talentloom.plans import basic_model, boosted, text_models
+from talentloom.sources.store import TableStore
 from tests.support import csv_records, labelled_auc, records, table_records
 
 SMALL_TREES = Boosting(max_depth=2, min_leaf_rows=20, feature_share=1.0, max_rounds=8)
 
 
+@pytest.fixture(scope="module")
+def store(spark, tmp_path_factory):
+    """One output folder for all jobs, as a team would use, so that the feature blocks are built once."""
+    return TableStore(spark, str(tmp_path_factory.mktemp("work")))
+
+
 def pair_of(row: dict) -> tuple:
     return row["employee_id"], row["category"]
 
@@ -83,8 +90,9 @@ def test_category_models(spark, learnable_dir, store):
     assert list(boosted.category_run(run, "営業").load().models) == [0, 1, 2]
 
 
-def test_importance_report(spark, learnable_dir):
-    rows = records(boosted.feature_importance_report(spark, learnable_dir, settings=SMALL_TREES).orderBy("place"))
+def test_importance_report(spark, learnable_dir, store):
+    report = boosted.feature_importance_report(spark, learnable_dir, store.folder, settings=SMALL_TREES)
+    rows = records(report.orderBy("place"))
     assert [row["place"] for row in rows] == list(range(1, 101))
     assert "q01" in [row["feature"] for row in rows[:2]]
     assert rows == sorted(rows, key=lambda row: (-row["mean_gain"], row["feature"]))
