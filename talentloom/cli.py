@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -57,6 +59,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _option(parameter: inspect.Parameter) -> dict | None:
+    if is_dataclass(parameter.default):
+        return {
+            "type": lambda changes: replace(parameter.default, **json.loads(changes)),
+            "metavar": "JSON",
+            "help": f"changes to {json.dumps(asdict(parameter.default))}",
+        }
+    return _OPTIONS.get(parameter.annotation.removesuffix(" | None"))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="talentloom", description="Run a job on a folder of staff tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -64,8 +76,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=summary.splitlines()[0].replace("%", "%%"), description=summary)
         for parameter in inspect.signature(job).parameters.values():
-            option = _OPTIONS.get(parameter.annotation.removesuffix(" | None"))
-            if option is not None:
+            if (option := _option(parameter)) is not None:
                 flag, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
                 command.add_argument(flag, required=required, default=argparse.SUPPRESS, **option)
         command.add_argument("--save-as", help="write the result to this new Parquet folder instead of showing it")

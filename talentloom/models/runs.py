@@ -38,7 +38,7 @@ class Run:
 
     def save(self, models: Mapping[int, FoldModel], settings: Mapping[str, Any]) -> None:
         """Store the models, and last the settings that list them. Until then the run counts as unfinished."""
-        spark, path = self.tables.spark, self.tables.path("settings.json")
+        spark, path = self.tables.spark, self.tables.claim("settings.json")
         files.write_json(spark, path, {"folds": None})
         map_concurrently(spark, lambda fold: models[fold].save(spark, self.fold_store(fold).folder), models)
         files.write_json(spark, path, {"folds": list(models), "learner": dict(settings)})

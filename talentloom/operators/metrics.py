@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentloom.functions.numbers import nan_to_null
+from talentloom.operators.ranking import one_task_per_slice
 from talentloom.operators.relational import with_overall
 from talentloom.runtime import materialize
 
@@ -52,7 +53,7 @@ def roc_auc(
     sliced = ties.repartitionByRange(*by, "_score").withColumns(
         {"_slice": F.spark_partition_id(), "_wins": _combinations() / 2}
     )
-    slices = _merge_in_order(sliced, [*by, "_slice"], "_score", list(totals))
+    slices = _merge_in_order(one_task_per_slice(sliced), [*by, "_slice"], "_score", list(totals))
     groups = _merge_in_order(slices, by, "_slice", list(totals))
     return groups.withColumn("auc", F.try_divide("_wins", _combinations())).drop("_wins")
 

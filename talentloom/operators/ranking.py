@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentloom.functions.vectors import constant_array
-from talentloom.runtime import materialize
+from talentloom.runtime import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -30,6 +30,11 @@ def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     )
 
 
+def one_task_per_slice(slices: DataFrame) -> DataFrame:
+    """Prepare for a window over ``_slice``. Hashing so few, large keys would give some tasks several of them."""
+    return slices.repartitionById(shuffle_partitions(slices.sparkSession), "_slice")
+
+
 def _total_of_earlier_slices(slices: DataFrame, weight: Column) -> Column:
     totals = dict(slices.groupBy("_slice").agg(F.sum(weight)).collect())
     sizes = [totals.get(index, 0) for index in range(max(totals, default=0))]
@@ -59,7 +64,7 @@ def running_count(df: DataFrame, order: Order, count: str, name: str, by: Sequen
     slices = _sorted_slices(df, [*by, *order])
     so_far = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     before = _total_of_earlier_slices(slices, F.col(count)) + F.sum(count).over(so_far) - F.col(count)
-    return _restart_per_group(slices.withColumn(name, before), name, by).drop("_slice", "_row")
+    return _restart_per_group(one_task_per_slice(slices).withColumn(name, before), name, by).drop("_slice", "_row")
 
 
 def top_k(df: DataFrame, order: Order, k: int, name: str = "place") -> DataFrame:

@@ -66,13 +66,18 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Use all cores for a step that costs much per row.
 
     Adaptive execution sizes partitions by bytes, and would leave such a step to too few tasks.
     """
     spark = df.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return df.repartition(tasks, *keys)
 
 

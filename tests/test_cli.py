@@ -27,3 +27,9 @@ def test_a_streaming_table_can_be_caught_up(spark, sample_dir, tmp_path):
     cli.main(["catch_up_lesson_features", "--inbox", str(tmp_path / "inbox"), "--output-dir", str(tmp_path / "out")])
     stored = pq.read_table(tmp_path / "out" / "lesson_totals")
     assert sum(stored["lessons"].to_pylist()) == len(table_records(sample_dir, "lesson_activity"))
+
+
+def test_model_settings_are_given_as_changes_to_the_default(spark, sample_dir, tmp_path):
+    result = str(tmp_path / "curves")
+    cli.main(["learning_curves", "--data-dir", sample_dir, "--settings", '{"max_rounds": 2}', "--save-as", result])
+    assert sorted(pq.read_table(result)["round_no"].to_pylist()) == [1] * 4 + [2] * 4
