@@ -11,8 +11,10 @@ import pytest
 
 from talentloom.models.boosting import Boosting
 from talentloom.models.runs import Runs
+from talentloom.models.segments import SegmentedRun
 from talentloom.models.tuning import SEARCH_SPACE
 from talentloom.plans import basic_model, boosted, text_models
+from talentloom.plans.delivery import INTEREST
 from talentloom.sources.store import TableStore
 from tests.support import csv_records, labelled_auc, records, table_records
 
@@ -87,7 +89,7 @@ def test_category_models(spark, learnable_dir, store):
     assert [row["category"] for row in rows if row["prediction"] is None] == ["never labelled"]
     run = Runs(store)["apart"]
     assert delivered(run.tables.path("submission")) == requested_scores(rows, learnable_dir)
-    assert list(boosted.category_run(run, "営業").load().models) == [0, 1, 2]
+    assert list(SegmentedRun(run, INTEREST, "category", 3).of("営業").load().models) == [0, 1, 2]
 
 
 def test_importance_report(spark, learnable_dir, store):

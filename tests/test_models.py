@@ -15,6 +15,7 @@ from talentloom.models.encoding import NumericEncoding, TextEncoding
 from talentloom.models.fold_model import Ensemble
 from talentloom.models.inspection import importance_summary, learning_curve, permutation_drops, shuffled_copies
 from talentloom.models.runs import Run
+from talentloom.models.segments import SegmentedRun
 from talentloom.models.training import EstimatorLearner, FoldedData, Task
 from talentloom.models.tuning import Trial, TunedBoosting, best_trial
 from talentloom.operators.folds import is_held_out
@@ -135,6 +136,27 @@ def test_any_mllib_classifier_can_be_cross_validated(data, table, store):
     assert labelled_auc(records(Run(store).cross_validate(data, table, learner).out_of_fold)) > 0.8
 
 
+def test_segments_are_modelled_apart_and_a_long_tail_gets_base_rates(table, store):
+    def run(rows, name):
+        segmented = SegmentedRun(Run(store.substore(name)), Task(("id", "part"), "id", "target"), "part", 2)
+        unseen = rows.limit(1).withColumn("part", F.lit("unseen"))
+        out_of_fold, test = segmented.cross_validate(rows, rows.union(unseen), ENCODING, QUICK, min_rows=20, seed=1)
+        return records(out_of_fold.orderBy("id")), {row.part: row.prediction for row in test.collect()}
+
+    parts = table.drop("fold").withColumn("part", F.expr("IF(id < 400, 'large', string(id div 7))"))
+    labelled, requested = run(parts, "first")
+    assert len(labelled) == 600 and labelled_auc(labelled[:400]) > 0.8
+    for row in labelled[400:]:
+        others = [
+            other["target"] for other in labelled if other["part"] == row["part"] and other["fold"] != row["fold"]
+        ]
+        assert row["prediction"] == pytest.approx(np.mean(others))
+    assert [part for part, prediction in requested.items() if prediction is None] == ["unseen"]
+    relabelled, _ = run(parts.withColumn("target", F.expr("IF(id < 400, target, 1)")), "second")
+    assert relabelled[:400] == labelled[:400]
+    assert {row["prediction"] for row in relabelled[400:]} == {1.0}
+
+
 def test_tuning_fits_with_the_best_trial(data):
     model = data.fit(0, TunedBoosting(QUICK, n_trials=2, trial_rounds=2))
     assert model.classifier.getMaxDepth() == model.details["best_trial"]["settings"]["max_depth"]
