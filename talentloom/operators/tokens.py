@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +17,22 @@ from talentloom.sources import files
 
 MAX_TOKENIZER_BYTES = 128 << 20
 
+_LINE_END = re.compile(r"(?<=\S)(?=\n)")
+_CACHED_LINES = 50_000
+_CACHED_LINE_LENGTH = 200
+
+
+def _keeps_lines_apart(definition: dict) -> bool:
+    """Whether no token can span from a visible character into a line feed, as in plain byte-level BPE."""
+    splitter = definition.get("pre_tokenizer") or {}
+    return (
+        definition.get("normalizer") is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and all(token["special"] for token in definition.get("added_tokens", []))
+    )
+
 
 def tokenize_documents(
     df: DataFrame, text: str, tokenizer_file: str, max_tokens: int = 1024, special_tokens: bool = False
@@ -20,10 +40,13 @@ def tokenize_documents(
     """Add ``input_ids``, ``attention_mask`` and ``n_tokens``, unpadded and by default without special tokens.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. Each text is encoded whole, and the
-    ids are then cut to the model's context of ``max_tokens``.
+    ids are then cut to the model's context of ``max_tokens``. Rendered documents share most of their
+    lines, so where that gives the same ids, a task encodes each distinct line only once.
     """
     spark = df.sparkSession
-    definition = spark.sparkContext.broadcast(files.read_bytes(spark, tokenizer_file, MAX_TOKENIZER_BYTES))
+    content = files.read_bytes(spark, tokenizer_file, MAX_TOKENIZER_BYTES)
+    by_line = not special_tokens and _keeps_lines_apart(json.loads(content))
+    definition = spark.sparkContext.broadcast(content)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -35,13 +58,20 @@ def tokenize_documents(
         tokenizer.encode_special_tokens = True
         tokenizer.no_padding()
         tokenizer.enable_truncation(max_tokens)
+
+        def ids_of(piece: str) -> np.ndarray:
+            return np.array(tokenizer.encode(piece, add_special_tokens=special_tokens).ids, np.int32)
+
+        remembered = lru_cache(_CACHED_LINES)(ids_of)
+
+        def ids_by_line(whole: str) -> np.ndarray:
+            lines = _LINE_END.split(whole)
+            parts = [remembered(line) if len(line) <= _CACHED_LINE_LENGTH else ids_of(line) for line in lines]
+            return np.concatenate(parts)[:max_tokens].copy()
+
         for texts in batches:
-            ids = []
-            for start in range(0, len(texts), 256):
-                chunk = texts[start : start + 256].fill_null("").to_pylist()
-                encoded = tokenizer.encode_batch_fast(chunk, add_special_tokens=special_tokens)
-                ids.append(pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32())))
-            yield pa.chunked_array(ids, pa.list_(pa.int32())).combine_chunks()
+            encoded = map(ids_by_line if by_line else ids_of, texts.fill_null("").to_pylist())
+            yield pa.array(list(encoded), pa.list_(pa.int32()))
 
     length = F.size("input_ids")
     return df.withColumn("input_ids", encode(text)).withColumns(
