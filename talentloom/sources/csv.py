@@ -105,6 +105,19 @@ def read_csv_text(
     return _reader(spark, multi_line, enforceSchema=names != header, **record_end).schema(schema).csv(path)
 
 
+def _shape_of(field: str) -> str:
+    """SQL for a field's shape. The cheap tests come first, and spare most text the patterns."""
+    return f"""CASE
+        WHEN {field} IS NULL THEN 0
+        WHEN octet_length({field}) > length('Infinity') AND ({field} >= 'A' OR contains({field}, ':'))
+            THEN {_Shape.OTHER}
+        WHEN octet_length({field}) <= length('false') AND lower({field}) IN ('true', 'false') THEN {_Shape.FLAG}
+        WHEN NOT contains({field}, '.') AND {field} RLIKE r'{_WHOLE_NUMBER}'
+            THEN IF(try_cast({field} AS bigint) IS NULL, {_Shape.HUGE}, {_Shape.WHOLE})
+        WHEN {field} RLIKE r'{_NUMBER}' THEN {_Shape.FRACTION}
+        ELSE {_Shape.OTHER} END"""
+
+
 def find_column_types(fields: DataFrame) -> list[FoundColumn]:
     """Classify text columns as integer, float, boolean or text, in one pass over all records.
 
@@ -112,17 +125,8 @@ def find_column_types(fields: DataFrame) -> list[FoundColumn]:
     dates for timestamps in the session's zone.
     """
     summaries = [
-        f"""struct(
-            coalesce(bit_or(CASE
-                WHEN {field} IS NULL THEN 0
-                WHEN octet_length({field}) > length('Infinity') AND {field} >= 'A' THEN {_Shape.OTHER}
-                WHEN {field} RLIKE r'{_WHOLE_NUMBER}'
-                    THEN IF(try_cast({field} AS bigint) IS NULL, {_Shape.HUGE}, {_Shape.WHOLE})
-                WHEN {field} RLIKE r'{_NUMBER}' THEN {_Shape.FRACTION}
-                WHEN octet_length({field}) <= 5 AND lower({field}) IN ('true', 'false') THEN {_Shape.FLAG}
-                ELSE {_Shape.OTHER} END), 0) AS shapes,
-            count({field}) AS present,
-            count_if({field} = 'NaN') AS nans)"""
+        f"struct(coalesce(bit_or({_shape_of(field)}), 0) AS shapes, count({field}) AS present, "
+        f"count_if({field} = 'NaN') AS nans)"
         for field in map(quoted, fields.columns)
     ]
     n_rows, *found = fields.selectExpr("count(*)", *summaries).first()
