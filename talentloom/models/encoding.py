@@ -35,6 +35,11 @@ def feature_array(features: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'CAST({quoted(name)} AS double)' for name in features)})")
 
 
+def _finite_or_zero(value: str) -> str:
+    # Infinity times zero is NaN, so an infinite value counts as missing too.
+    return f"coalesce(nanvl({value} + ({value} * 0D + {_NUDGE}), 0D), 0D)"
+
+
 @dataclass(frozen=True)
 class NumericEncoding:
     """Numeric columns in a fixed order."""
@@ -49,7 +54,7 @@ class NumericEncoding:
     def apply(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the vector. Features are found by name, and a missing one fails."""
         require_columns(df, self.features, "The table to encode")
-        filled = ", ".join(f"coalesce(nanvl(double({quoted(name)}) + {_NUDGE}, 0D), 0D)" for name in self.features)
+        filled = ", ".join(_finite_or_zero(f"double({quoted(name)})") for name in self.features)
         size = {"ml_attr": {"num_attrs": len(self.features)}}
         dense = df.select(*keep, array_to_vector(F.expr(f"array({filled})")).alias("_dense", metadata=size))
         compact = VectorAssembler(inputCols=["_dense"], outputCol=VECTOR).transform(dense)

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from talentloom.functions.names import distinct_names, quoted
 from talentloom.functions.vectors import constant_array
 from talentloom.operators.keys import require_columns
-from talentloom.runtime import collect_at_most
+from talentloom.runtime import collect_at_most, materialize, spread
 
 MAX_INLINE_MEMBERS = 1_000
 _TILES = 32
@@ -91,6 +91,21 @@ def repeat_for_each(rows: DataFrame, members: DataFrame, max_inline: int = MAX_I
     return tiled(rows, *tiles).join(tiled(members, *reversed(tiles)).hint("merge"), tiles).drop(*tiles)
 
 
+def salted_join(rows: DataFrame, partners: DataFrame, key: str, partners_per_task: int = 64) -> DataFrame:
+    """An inner join for a key that may repeat often on both sides.
+
+    Adaptive execution splits a join by the size of its inputs, and misses one whose output is what is
+    large. Here a key's partners are split into shares, and only its own rows are repeated for each.
+    """
+    shares = materialize(partners.groupBy(key).agg(F.ceil(F.count("*") / partners_per_task).alias("_shares")))
+    own_share = F.pmod(F.xxhash64(*map(quoted, partners.columns)), "_shares")
+    every_share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
+    repeated = rows.join(shares, key).withColumn("_share", every_share).drop("_shares")
+    split = partners.join(shares, key).withColumn("_share", own_share).drop("_shares")
+    salted = [key, "_share"]
+    return spread(repeated, salted).join(spread(split, salted), salted).drop("_share")
+
+
 def attach_labels(scores: DataFrame, labelled: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """The scores of labelled keys, each beside its label. Rows are matched by key, never by order."""
     return scores.join(labelled.select(*keys, label), list(keys))

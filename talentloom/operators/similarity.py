@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from talentloom.functions.text import distinct_substrings
 from talentloom.functions.vectors import constant_array, cosine_similarity, norm
-from talentloom.operators.relational import repeat_for_each
+from talentloom.operators.relational import repeat_for_each, salted_join
 from talentloom.runtime import collect_at_most, map_concurrently, materialize
 
 Encoder = Callable[[DataFrame], DataFrame]
@@ -124,7 +124,7 @@ class AffinityScorer:
         """The same for each pair, with its own category alone."""
         texts = materialize(_side(history, "text", self._encoder, "text"))
         categories = self._categories.withColumnRenamed("query", self._category)
-        wanted = history.join(self._pairs, self._entity).join(texts, "text").join(categories, self._category)
+        wanted = salted_join(history, self._pairs, self._entity).join(texts, "text").join(categories, self._category)
         own = F.create_map(self._category, F.expr(_summary("similarity"))).alias("summaries")
         return _with_similarity(wanted).groupBy(self._entity, self._category).agg(own)
 

@@ -204,6 +204,12 @@ def test_shuffling_the_signal_costs_auc_and_an_unused_feature_nothing(data, mode
     } == {(None,) * 3}
 
 
+def test_only_missing_and_infinite_values_are_encoded_as_zero(spark):
+    values = [None, float("nan"), float("inf"), float("-inf"), 0.0, -2.5]
+    encoded = NumericEncoding(("x",)).apply(local_table(spark, [(value,) for value in values], "x double"), [])
+    assert [row[0][0] for row in encoded.collect()] == [0, 0, 0, 0, 1e-30, -2.5]
+
+
 def test_the_text_encoding_tells_headings_apart_and_stops_at_its_limit(spark):
     texts = local_table(spark, [("a\nx y",), ("b\nx y",), ("a\nx y z",), (None,)], "text string")
     first, other_heading, longer, missing = (row[0] for row in TextEncoding(max_tokens=3).apply(texts, []).collect())

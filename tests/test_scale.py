@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from talentloom import runtime
 from talentloom.operators.folds import group_kfold
 from talentloom.operators.ranking import row_numbers
+from talentloom.operators.relational import salted_join
 from talentloom.plans import affinity, documents, lessons, overtime, profiles, scores
 from tests.support import final_plan, settings
 
@@ -76,6 +77,16 @@ def test_a_hot_key_is_split_over_tasks_when_nothing_can_be_broadcast(spark, many
     assert max(tasks.value_counts().field("counts").to_pylist()) < 60_000 / 4
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_whole_by_several_tasks(spark):
+    rows = spark.range(300).selectExpr("id AS row", "greatest(id, 199) AS key")
+    partners = spark.range(2000).selectExpr("id AS partner", "IF(id % 2 = 0, 199, id) AS key")
+    joined = salted_join(rows, partners, "key").withColumn("task", F.spark_partition_id()).toArrow()
+    order = [("row", "ascending"), ("partner", "ascending")]
+    expected = rows.join(partners, "key").toArrow().sort_by(order)
+    assert joined.sort_by(order).select(expected.column_names).to_pydict() == expected.to_pydict()
+    assert max(joined["task"].value_counts().field("counts").to_pylist()) < joined.num_rows / 2
+
+
 def test_a_bounded_collect_gives_all_rows_or_none(spark):
     assert len(runtime.collect_at_most(spark.range(5), 5)) == 5
     assert runtime.collect_at_most(spark.range(6), 5) is None

@@ -16,7 +16,7 @@ from talentloom.plans.tables import StaffTables
 from talentloom.plans.tables_sql import LESSONS
 from talentloom.runtime import local_table
 from talentloom.sources.staff import raw_table
-from talentloom.streaming import logs, scoring
+from talentloom.streaming import jobs, logs, scoring
 from talentloom.streaming.tables import Arrivals, Upsert
 from tests.support import assert_matches_sql, records, table_records
 
@@ -63,7 +63,7 @@ def test_lesson_totals_count_no_row_twice_after_a_crash(odd_dir, store, inbox, m
 
 
 def test_late_rows_correct_stored_months(odd_dir, store, inbox):
-    assert logs.follow_monthly_lessons(store, Arrivals(str(inbox))).wait().isEmpty()
+    assert jobs.catch_up_monthly_lessons(store.spark, str(inbox), store.folder).isEmpty()
     logs.follow_monthly_lessons(store, arrive(odd_dir, "lesson_activity", inbox, 1, 2)).wait()
     stored = logs.follow_monthly_lessons(store, arrive(odd_dir, "lesson_activity", inbox, 0)).wait()
     expected = f"""
@@ -109,7 +109,7 @@ def test_each_request_is_scored_once_and_as_in_a_batch(spark, learnable_dir, sto
     train_basic_run(StaffTables(spark, learnable_dir), store, "run", Boosting(max_rounds=3))
     scoring.follow_score_requests(store, "run", BASIC_BLOCKS, arrive(learnable_dir, "test_pairs", inbox, 1)).wait()
     the_rest = arrive(learnable_dir, "test_pairs", inbox, 0, 2)
-    stored = scoring.follow_score_requests(store, "run", BASIC_BLOCKS, the_rest).wait()
+    stored = jobs.catch_up_score_requests(spark, the_rest.folder, store.folder, "run")
     at_once = scoring.score_requests(store, "run", BASIC_BLOCKS, raw_table(spark, learnable_dir, "test_pairs"))
     assert sorted(stored.collect()) == sorted(at_once.collect())
     assert stored.where("prediction BETWEEN 0 AND 1").count() == len(table_records(learnable_dir, "test_pairs"))
