@@ -98,3 +98,8 @@ class TextEncoding:
 
 Encoding = NumericEncoding | TextEncoding
 ENCODINGS = {kind.__name__: kind for kind in (NumericEncoding, TextEncoding)}
+
+
+def ensure_encoded(df: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and the vector, which is computed unless the table already has it."""
+    return df.select(*keep, VECTOR) if VECTOR in df.columns else encoding.apply(df, keep)

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentloom.models.encoding import ENCODINGS, Encoding
+from talentloom.models.encoding import ENCODINGS, VECTOR, Encoding, ensure_encoded
 from talentloom.operators.ensemble import mean_of_present
 from talentloom.sources import files
 
@@ -79,8 +79,9 @@ class Ensemble:
         They come beside the ``keep`` columns, by default all that are not features.
         """
         if keep is None:
-            keep = [column for column in table.columns if column not in self.encoding.features]
-        scored = self.encoding.apply(table, keep)
+            inputs = {*self.encoding.features, VECTOR}
+            keep = [column for column in table.columns if column not in inputs]
+        scored = ensure_encoded(table, self.encoding, keep)
         for fold, model in self.models.items():
             scored = model.predict(scored, f"_fold_{fold}")
         per_fold = F.array(*[self.adjust(F.col(f"_fold_{fold}")) for fold in self.models]).alias("fold_predictions")

@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentloom.models.encoding import VECTOR, Encoding
+from talentloom.models.encoding import VECTOR, Encoding, ensure_encoded
 from talentloom.models.fold_model import FoldModel
 from talentloom.operators.folds import split_fold
 from talentloom.runtime import checkpoint, map_concurrently
@@ -105,7 +105,7 @@ class FoldedData:
         values = labelled.count() * encoding.values_per_row
         cores = labelled.sparkSession.sparkContext.defaultParallelism
         tasks = max(1, min(cores, values // _MIN_VALUES_PER_TASK), math.ceil(values / _MAX_VALUES_PER_TASK))
-        encoded = encoding.apply(labelled, [*task.keys, task.label, "fold"])
+        encoded = ensure_encoded(labelled, encoding, [*task.keys, task.label, "fold"])
         rows = checkpoint(encoded.repartition(tasks, *task.keys).sortWithinPartitions(*task.keys))
         return cls(rows, task, encoding, folds, after_split)
 
