@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -111,26 +111,35 @@ def attach_labels(scores: DataFrame, labelled: DataFrame, keys: Sequence[str], l
     return scores.join(labelled.select(*keys, label), list(keys))
 
 
+def _left_join_all(base: DataFrame, tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    return reduce(lambda joined, table: joined.join(table, list(keys), "left"), tables, base)
+
+
 def assemble_features(
     spine: DataFrame, blocks: Sequence[KeyedFeatures], coverage: Mapping[tuple[str, ...], str] | None = None
 ) -> DataFrame:
     """Left-join feature blocks onto a spine, which keeps exactly its rows.
 
-    Blocks with the same keys are joined one after another under one partitioning, and the widest
-    group comes last, so the wide rows are never shuffled. Each block travels as one struct, which
-    joins copy whole. Feature names that still collide after prefixing are numbered. ``coverage``
-    names, for some keys, a column that counts how many blocks with those keys have a row.
+    Blocks with the same keys are joined under one partitioning, and the widest group comes last, so the
+    wide rows are never shuffled. Each block travels as one struct, which joins copy whole. Feature names
+    that still collide after prefixing are numbered. ``coverage`` names, for some keys, a column that
+    counts how many blocks with those keys have a row.
     """
     features = [[column for column in block.table.columns if column not in block.keys] for block in blocks]
-    widths = Counter()
-    for block, columns in zip(blocks, features, strict=True):
+    groups, widths = defaultdict(list), Counter()
+    for number, (block, columns) in enumerate(zip(blocks, features, strict=True)):
+        require_columns(block.table, block.keys, f"Feature block {number}")
+        packed = f"struct({', '.join(map(quoted, columns)) or 'true'}) AS _block_{number}"
+        groups[block.keys].append(block.table.selectExpr(*map(quoted, block.keys), packed))
         widths[block.keys] += len(columns)
 
     joined = spine
-    for number, block in sorted(enumerate(blocks), key=lambda entry: (widths[entry[1].keys], entry[1].keys)):
-        require_columns(block.table, block.keys, f"Feature block {number}")
-        packed = f"struct({', '.join(map(quoted, features[number])) or 'true'}) AS _block_{number}"
-        joined = joined.join(block.table.selectExpr(*map(quoted, block.keys), packed), list(block.keys), "left")
+    for keys in sorted(groups, key=widths.get):
+        tables = groups[keys]
+        if len(tables) > 1 and len(keys) < max(map(len, groups)) and not spine.isStreaming:
+            # Coarser blocks meet one another once per key, and the spine's many rows of that key only once.
+            tables = [_left_join_all(spine.select(*keys).distinct(), tables, keys)]
+        joined = _left_join_all(joined, tables, keys)
 
     sources = [f"_block_{number}.{quoted(column)}" for number, columns in enumerate(features) for column in columns]
     wanted = [block.prefix + column for block, columns in zip(blocks, features, strict=True) for column in columns]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Mapping
 from threading import Lock
 from typing import Any
@@ -106,9 +107,14 @@ class StaffTables:
         return self._once(name, lambda: typed_table(self.spark, self._data_dir, name))
 
     def version(self) -> str:
-        """A digest of the source files, vocabulary and encoder. Stored blocks are reused only while it stays."""
+        """A digest of the source files and the vocabulary. Stored blocks are reused only while it stays.
+
+        A caller's own encoder cannot be compared with an earlier one, so with it nothing is reused.
+        """
+        if self._encoder is not None:
+            return uuid.uuid4().hex
         paths = [table_path(self.spark, self._data_dir, name) for name in (*SOURCE_COLUMNS, "token_vectors")]
-        state = [{path: files.fingerprint(self.spark, path) for path in paths}, self._vocabulary, self._encoder]
+        state = [{path: files.fingerprint(self.spark, path) for path in paths}, self._vocabulary]
         return hashlib.sha256(repr(state).encode()).hexdigest()
 
     def pairs(self) -> DataFrame:

@@ -95,6 +95,16 @@ def test_a_stored_vocabulary_gives_other_data_the_same_columns(spark, odd_dir, s
     assert block_store(store).load(HR_LABEL_COUNTS.name).columns == trained_on
 
 
+def test_blocks_are_reused_until_a_source_file_changes(spark, tmp_path, store):
+    def update():
+        return update_feature_store(spark, folder, store.folder, [pairs.PAIR_KEYS]).select("outcome", "n_rows").first()
+
+    folder = write_tables(tmp_path / "data", {"train_pairs": [("a", "x", 1)]})
+    assert [update(), update()] == [("computed", 1), ("reused", 1)]
+    write_tables(tmp_path / "data", {"train_pairs": [("a", "x", 1), ("b", "x", 0)]})
+    assert update() == ("computed", 2)
+
+
 def test_a_pair_in_both_tables_fails(spark, tmp_path):
     folder = write_tables(tmp_path, {"train_pairs": [("a", "x", 1)], "test_pairs": [(1, "a", "x"), (2, "A", "x")]})
     with pytest.raises(RepeatedKeyError):
