@@ -67,8 +67,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The partitions for a shuffle that Spark will not resize: as the session sets, or else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
