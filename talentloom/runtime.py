@@ -2,33 +2,46 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
+import os
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from talentloom.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+LOCAL_FOLDER_VARIABLE = "TALENTLOOM_LOCAL_WORK_DIR"
+
+_applications_with_package: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then works in the folder that the variable
+    ``TALENTLOOM_LOCAL_WORK_DIR`` names, or else inside the session's warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if configured is None and not context.master.startswith("local"):
+        if configured is None and context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="talentloom-"))
+        in_warehouse = files.child(spark.conf.get("spark.sql.warehouse.dir"), "talentloom-work")
+        context.setCheckpointDir(configured or os.environ.get(LOCAL_FOLDER_VARIABLE) or in_warehouse)
     return configured or context.getCheckpointDir()
 
 
@@ -47,6 +60,67 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """The intermediate tables of one job, in a new folder that is removed when the ``with`` block ends.
+
+    Whatever the job returns must not depend on them, so it is written or materialized inside the block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = work_folder(spark, "scratch")
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_) -> None:
+        system, location = files.locate(self.spark, self._folder)
+        system.delete(location, True)
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return files.child(self._folder, uuid.uuid4().hex)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for as long as the block lasts."""
+        path = self.new_path()
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package when it runs from a source folder that they may not have."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context.applicationId in _applications_with_package or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{work_folder(spark, package.name)}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(files.qualified(spark, path))
+    _applications_with_package.add(context.applicationId)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it has at most ``max_rows``; else leave it to a shuffle."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but keeps partitions and row order, and is cheaper for wide rows."""
     shared_folder(df.sparkSession)

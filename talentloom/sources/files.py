@@ -12,11 +12,18 @@ MAX_METADATA_BYTES = 256 << 20
 _MARKS = "_outputs"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as that system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelled out, so that it means the same on every machine."""
+    system, location = locate(spark, str(path))
+    return system.makeQualified(location).toString()
+
+
 def child(folder: str, name: str) -> str:
     """The path of ``name`` directly inside ``folder``. A name that points elsewhere is refused."""
     if name in ("", ".", "..") or "/" in name or "\\" in name:
@@ -26,13 +33,13 @@ def child(folder: str, name: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
     """Size, number of files and modification time of a file or folder; None if there is none."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     summary = system.getContentSummary(location)
@@ -41,7 +48,7 @@ def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
 
 def read_bytes(spark: SparkSession, path: str, max_bytes: int = MAX_METADATA_BYTES) -> bytes:
     """The content of a file that is known to be at most ``max_bytes`` long."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
     size = system.getFileStatus(location).getLen()
@@ -56,7 +63,7 @@ def read_bytes(spark: SparkSession, path: str, max_bytes: int = MAX_METADATA_BYT
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one file, making its folder if need be."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location)
     try:
         stream.write(content)

@@ -2,9 +2,10 @@ from __future__ import annotations
 
 import pytest
 
+from talentloom.runtime import settings
 from talentloom.sources.store import TableStore
 from tests import made_up
-from tests.support import sample_folder, settings, start_session
+from tests.support import sample_folder, start_session
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from talentloom.functions.names import clean_header
 from talentloom.runtime import local_table
+from talentloom.runtime import settings
 from talentloom.sources import files
 from talentloom.sources.csv import (
     read_csv_inferred,
@@ -17,7 +18,7 @@ from talentloom.sources.csv import (
     write_csv_ordered,
 )
 from talentloom.sources.store import TableStore
-from tests.support import csv_records, settings
+from tests.support import csv_records
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):

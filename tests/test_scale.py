@@ -13,7 +13,8 @@ from talentloom.operators.folds import group_kfold
 from talentloom.operators.ranking import row_numbers
 from talentloom.operators.relational import salted_join
 from talentloom.plans import affinity, documents, lessons, overtime, profiles, scores
-from tests.support import final_plan, settings
+from talentloom.runtime import settings
+from tests.support import final_plan
 
 
 def shuffles(plan: str) -> int:

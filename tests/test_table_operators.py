@@ -12,7 +12,7 @@ from talentloom.operators.labels import Vocabulary, label_counts, one_hot, pivot
 from talentloom.operators.relational import KeyedFeatures, assemble_features, repeat_for_each, split_labeled
 from talentloom.operators.series import lag_snapshot, series_features, trailing_change, trailing_features
 from talentloom.runtime import local_table
-from tests.support import settings
+from talentloom.runtime import settings
 
 
 def by_first_column(df) -> dict:
