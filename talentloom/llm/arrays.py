@@ -5,7 +5,7 @@ A ragged array is a flat array plus ``bounds``: row ``i`` is ``values[bounds[i]:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -68,6 +68,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and the end of each run of equal values."""
+    return pairwise([*run_starts(values).tolist(), len(values)])
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """A ragged array as an Arrow column."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
@@ -75,7 +80,7 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 
 def chunk_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut rows into runs whose sizes add up to about ``limit``. No row is ever cut."""
-    return pairwise([*run_starts(bounds_of(sizes)[:-1] // limit).tolist(), len(sizes)])
+    return runs(bounds_of(sizes)[:-1] // limit)
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -85,6 +90,21 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
             yield batch.slice(first, end - first)
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str], limit: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows sorted by ``keys`` into batches of about ``limit`` bytes that keep equal keys together."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            rows = pa.concat_batches(held)
+            if last_run := run_starts(*(rows[key].to_numpy() for key in keys))[-1]:
+                yield rows.slice(0, last_run)
+            held, size = [rows.slice(last_run)], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     """Strings without nulls as a ragged array of their UTF-8 bytes."""
     values = values.cast(pa.large_binary())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,11 +18,16 @@ _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
-    """``doc_id``, a ``text`` that is never null and ``more`` columns, for the rows that have an id."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """``doc_id``, a ``text`` that is always valid UTF-8 and ``more`` columns, for the rows that have an id."""
+    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where Spark would otherwise compute ``value`` anew for each element inside a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def map_batches(df: DataFrame, work: Callable[[Batches], Iterator[Mapping]], ddl: str) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name, as arrays or lists."""
     ship_package(df.sparkSession)

@@ -177,8 +177,7 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = LICENSE_NAMES + NO
                 "matches": [finder.find(text) for text in texts],
             }
 
-    valid = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    return map_batches(valid, scan, f"doc_id long, n_words long, matches array<{_MATCH}>")
+    return map_batches(texts_of(docs), scan, f"doc_id long, n_words long, matches array<{_MATCH}>")
 
 
 def _labels(matches: Column) -> Column:

@@ -8,13 +8,12 @@ in each of many files, and no task ever holds a frequent term's whole list.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentloom.llm.corpus import Steps, texts_of
+from talentloom.llm.corpus import Steps, evaluated_once, texts_of
 from talentloom.runtime import broadcast_if_small
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -40,11 +39,6 @@ def words_of(text: Column) -> Column:
     return F.transform(_raw_words(F.coalesce(text, F.lit(""))), _fold)
 
 
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, where Spark would otherwise compute ``value`` anew for each element inside a lambda."""
-    return F.transform(F.array(value), use)[0]
-
-
 @dataclass(frozen=True)
 class PhraseIndex:
     """The stored ``postings`` of the documents ``docs``."""
@@ -125,7 +119,7 @@ class PhraseIndex:
                 .groupBy("doc_id")
                 .agg(F.collect_list(F.struct("words", "start")).alias("places"))
             )
-            confirmed = _evaluated_once(
+            confirmed = evaluated_once(
                 _raw_words("text"), lambda words: F.filter("places", lambda place: stands_in(words, place))
             )
             matches = self.docs.join(places, "doc_id").select("doc_id", F.inline(confirmed)).distinct()

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentloom.llm import decontamination, licenses, mixing, warc
+from talentloom.llm import decontamination, fuzzy_lines, licenses, mixing, passages, token_files, warc, weak_labels
+from talentloom.llm.near_duplicates import near_duplicate_groups
+from talentloom.llm.quality_rules import judge_quality, train_quality_model
 from talentloom.runtime import work_folder
 from talentloom.sources import files
 
 SOURCE_WEIGHTS = (1, 2, 3)
+END_ID = 2
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +23,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.child(data_dir, f"{name}.parquet"))
 
 
+def default_tokenizer() -> str:
+    """The byte-level BPE vocabulary in the local folder that ``TOKENIZER_DIR`` names."""
+    return f"file://{Path(os.environ['TOKENIZER_DIR'], 'byte_bpe_50k.json').absolute()}"
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that nearly repeat an earlier document."""
+    docs = table(spark, data_dir, "documents")
+    return passages.cut_passages(docs, passages.repeated_passages(docs))
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, storing each large payload once, and describe what reading the archives gives."""
     folder = output_dir or work_folder(spark, "archives")
@@ -29,6 +46,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(table(spark, data_dir, "documents")).withColumn("matches", F.to_json("matches"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where documents that share 80% of their word pairs are linked."""
+    return near_duplicate_groups(table(spark, data_dir, "documents"), width=2)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word quotations of the benchmark, and of which items."""
     found = decontamination.find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
@@ -45,3 +67,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 1, 2 and 3 in turn."""
     return mixing.mix_sources(table(spark, data_dir, "documents"), mixing.cycled_weights(SOURCE_WEIGHTS)).documents
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether the rules and a classifier trained on the quality labels keep it."""
+    docs = table(spark, data_dir, "documents")
+    return judge_quality(docs, train_quality_model(docs, table(spark, data_dir, "labels")))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files, and give each one's place, length and checksum as read back."""
+    folder = output_dir or work_folder(spark, "tokens")
+    token_files.write_token_files(table(spark, data_dir, "documents"), folder, default_tokenizer(), END_ID)
+    return token_files.token_checksums(spark, folder)
+
+
+def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score and verdict from a classifier that heuristics taught, without any labels."""
+    docs = table(spark, data_dir, "documents")
+    scorer, _ = weak_labels.train_from_weak_labels(docs)
+    return weak_labels.classify_quality(docs, scorer)
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    docs = table(spark, data_dir, "documents")
+    return fuzzy_lines.remove_lines(docs, fuzzy_lines.duplicate_lines(docs))
