@@ -177,7 +177,7 @@ def _paired_windows(texts: DataFrame, matching: PassageMatching, steps: Steps) -
         F.min_by("end", F.struct("id", -F.col("end"))).alias("source_end"),
     )
     later = windows.join(steps.store(firsts), "key").where(F.col("id") > F.col("source_id"))
-    window = F.array("last", "first", "end", "source_id", "source_start", "source_end")
+    window = F.array("key", "last", "first", "end", "source_id", "source_start", "source_end")
     by_document = later.groupBy(F.col("id").alias("doc_id")).agg(F.collect_set(window).alias("windows"))
     return by_document.where(F.size("windows") >= matching.min_hashes)
 
@@ -185,7 +185,7 @@ def _paired_windows(texts: DataFrame, matching: PassageMatching, steps: Steps) -
 def _interval_join(paired: DataFrame, matching: PassageMatching) -> DataFrame:
     def join(batches: Batches):
         for batch in batches:
-            flat = batch["windows"].flatten().flatten().to_numpy().reshape(-1, 6)
+            flat = batch["windows"].flatten().flatten().to_numpy().reshape(-1, 7)[:, 1:]
             documents = np.split(flat, np.cumsum(batch["windows"].value_lengths())[:-1])
             yield {
                 "doc_id": batch["doc_id"],
