@@ -14,6 +14,9 @@ from talentloom.runtime import Scratch, materialize, settings, ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
+# A table of a few numbers per row takes about 100 MB when broadcast with this many rows.
+MAX_BROADCAST_ROWS = 2_000_000
+
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -23,6 +26,14 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
+def sent_to_texts(narrow: DataFrame, made_from: DataFrame | None = None) -> DataFrame:
+    """Prepare a narrow table for a join with texts. If it is small, it is broadcast and the texts need not move.
+
+    For a table that gathers rows into lists, the size that counts is that of the stored table it is ``made_from``.
+    """
+    return F.broadcast(narrow) if (made_from or narrow).count() <= MAX_BROADCAST_ROWS else narrow
+
+
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, where Spark would otherwise compute ``value`` anew for each element inside a lambda."""
     return F.transform(F.array(value), use)[0]

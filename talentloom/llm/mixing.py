@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentloom.llm.corpus import texts_of
+from talentloom.llm.corpus import sent_to_texts, texts_of
 from talentloom.operators.ranking import row_numbers, running_count
 from talentloom.runtime import materialize
 
@@ -147,5 +147,5 @@ def mix_sources(
 def whole_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs``, each as often as the mix reads it. The one text that a target cuts is rounded, not cut."""
     reads = mix.documents.groupBy("doc_id").agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).alias("reads"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(reads, "doc_id")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(sent_to_texts(materialize(reads)), "doc_id")
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("reads").cast("int")))).select("row.*")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from talentloom.llm.arrays import GOLDEN, Words, mix, ngrams, text_chunks
 from talentloom.llm.collisions import entries_with_shared_keys
 from talentloom.llm.compact_windows import compact_windows, overlap_depth, overlapping_at_least
-from talentloom.llm.corpus import Batches, Steps, evaluated_once, map_batches, texts_of
+from talentloom.llm.corpus import Batches, Steps, evaluated_once, map_batches, sent_to_texts, texts_of
 
 # A window stands for the shortest passages that start from byte ``first`` to byte ``last``. They stop by ``end``.
 _WINDOW = np.dtype([("key", "<i8"), ("id", "<i8"), ("first", "<i4"), ("last", "<i4"), ("end", "<i4")])
@@ -264,7 +264,7 @@ def repeated_passages(docs: DataFrame, matching: PassageMatching = PassageMatchi
     with Steps(docs.sparkSession) as steps:
         candidates = steps.store(_interval_join(_paired_windows(texts, matching, steps), matching))
         involved = candidates.select(F.explode(F.array_append("spans.source_id", F.col("doc_id"))).alias("doc_id"))
-        needed = texts.join(steps.store(involved.distinct()), "doc_id").dropDuplicates(["doc_id"])
+        needed = texts.join(sent_to_texts(steps.store(involved.distinct())), "doc_id").dropDuplicates(["doc_id"])
         verified = steps.store(_verify(steps.store(needed), candidates, matching))
         leftover = _verbatim_repeats(verified.select("doc_id", F.inline("unexplained")), steps)
         return steps.result(verified.select("doc_id", F.inline("passages")).unionByName(leftover))
@@ -292,7 +292,7 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     rest = F.when(F.col("gaps").isNull(), F.col("text")).otherwise(F.array_join(pieces.cast("array<string>"), ""))
     return (
         texts_of(docs)
-        .join(cuts, "doc_id", "left")
+        .join(sent_to_texts(cuts, passages), "doc_id", "left")
         .withColumn("rest", rest)
         .select(
             "doc_id",

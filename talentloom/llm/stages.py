@@ -11,20 +11,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from talentloom.llm import mixing, token_files, weak_labels
-from talentloom.llm.corpus import Steps
+from talentloom.llm.corpus import Steps, sent_to_texts
 from talentloom.llm.decontamination import find_contamination
 from talentloom.llm.near_duplicates import near_duplicate_groups
 from talentloom.llm.queries import END_ID, SOURCE_WEIGHTS, default_tokenizer, table
-from talentloom.runtime import work_folder
+from talentloom.runtime import materialize, work_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def _joined(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    ids = sent_to_texts(materialize(listed.select("doc_id").distinct()))
+    return docs.where("doc_id IS NOT NULL").join(ids, docs["doc_id"] == ids["doc_id"], how)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ids are stored first. Spark then knows their size, and leaves the texts in place if they are few."""
-    with Steps(docs.sparkSession) as steps:
-        ids = steps.result(rejected.select("doc_id").distinct())
-    return docs.where("doc_id IS NOT NULL").join(ids, docs["doc_id"] == ids["doc_id"], "anti")
+    return _joined(docs, rejected, "anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,7 +37,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of documents that share 80% of their five-word shingles."""
-    return _without(docs, near_duplicate_groups(docs).where("NOT kept")).dropDuplicates(["doc_id"])
+    verdicts = near_duplicate_groups(docs).groupBy("doc_id", "kept").count()
+    repeated_rows = _joined(docs, verdicts.where("kept AND count > 1"), "semi")
+    return _without(docs, verdicts.where("NOT kept OR count > 1")).union(repeated_rows.dropDuplicates(["doc_id"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
