@@ -25,6 +25,7 @@ from talentloom.plans import (
     profiles,
     scores,
     splits,
+    stored_runs,
     text_models,
     trainings,
 )
@@ -33,7 +34,7 @@ from talentloom.streaming import jobs as streaming_jobs
 
 _JOB_MODULES = (
     *(ingest, profiles, pairs, career, lessons, trainings, overtime, embeddings, affinity, feature_store),
-    *(documents, splits, boosted, basic_model, text_models, scores, streaming_jobs),
+    *(documents, splits, boosted, stored_runs, basic_model, text_models, scores, streaming_jobs),
 )
 
 # How a parameter with each annotation is given on the command line. Others keep their defaults.

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-import re
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, Literal
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentloom.functions.numbers import log_loss
+from talentloom.functions.vectors import constant_array
 from talentloom.models.encoding import VECTOR
-from talentloom.models.training import ClassCounts, Task
-from talentloom.operators.folds import is_held_out
+from talentloom.models.training import WEIGHT, ClassCounts, Task, hold_out, loss_curve
 from talentloom.operators.metrics import roc_auc
+from talentloom.runtime import Scratch
 
-# The rounds of a model with so few groups that none is left to stop on, or none to fit on.
-_UNCHECKED_ROUNDS = 4
+# A loss can fall for ever by ever less: when trees cannot split, or when the classes are separable. It has converged
+# once a round gains less than this share times the learning rate, or once so little of the labels' entropy is left.
+_CONVERGED_GAIN = 1e-4
+_CONVERGED_LOSS = 0.01
 
 
 @dataclass(frozen=True)
@@ -29,10 +30,8 @@ class Boosting:
     """The settings of a boosted model, and the learner that fits it.
 
     The number of rounds is chosen on ``stopping_share`` of the training groups, so the fold that the
-    model will score has no part in it. Boosting ends once ``stop_on`` has not improved by the share
-    ``min_gain`` per round for ``patience`` rounds. On much data the curve is smooth and creeps upwards for
-    hundreds of rounds, so ``min_gain`` is what trades passes for quality. With ``balance_classes``,
-    positives weigh as much in total as negatives.
+    model will score has no part in it. Boosting ends once ``stop_on`` has not improved for ``patience``
+    rounds, and the best round is kept. With ``balance_classes``, positives weigh as much in total as negatives.
 
     MLlib takes plain gradient steps rather than Newton steps. When positives are rare these are short,
     which is why the default learning rate is higher than is usual elsewhere.
@@ -45,8 +44,7 @@ class Boosting:
     feature_share: float = 0.5
     max_rounds: int = 10_000
     stop_on: Literal["logloss", "auc"] | None = "logloss"
-    min_gain: float = 0.001
-    patience: int = 1
+    patience: int = 5
     stopping_share: float = 0.2
     balance_classes: bool = False
     seed: int = 42
@@ -56,22 +54,22 @@ class Boosting:
         return asdict(self)
 
     def fit(self, rows: DataFrame, task: Task, counts: ClassCounts) -> tuple[GBTClassificationModel, dict[str, Any]]:
-        """Fit the trees, and tell their number and the weight that positives had."""
+        """Fit the trees, and tell their number, the weight that positives had and the loss after each round."""
         positive_weight = counts.negatives / counts.positives if self.balance_classes else 1.0
-        marked = rows.withColumns(
-            {
-                "_weight": F.when(F.col(task.label) == 1, positive_weight).otherwise(1.0),
-                "_stopping": is_held_out(task.group, self.stopping_share, self.seed),
-            }
-        )
-        model = self._grow(marked, task, self.max_rounds) if self.stop_on is None else self._stop_early(marked, task)
-        return model, {"rounds": model.getNumTrees, "positive_weight": positive_weight}
-
-    def _grow(self, rows: DataFrame, task: Task, rounds: int, **stopping: Any) -> GBTClassificationModel:
+        fitting = rows.withColumn(WEIGHT, F.when(F.col(task.label) == 1, positive_weight).otherwise(1.0))
+        if self.stop_on is None:
+            model = self._grow(fitting, task, self.max_rounds)
+        else:
+            fitting, stopping = hold_out(fitting, task, self.stopping_share, self.seed)
+            model = self._stop_early(fitting, stopping, task, counts)
+        details = {"rounds": model.getNumTrees, "positive_weight": positive_weight}
+        return model, {**details, "train_loss": loss_curve(model, fitting)}
+
+    def _grow(self, rows: DataFrame, task: Task, rounds: int) -> GBTClassificationModel:
         return GBTClassifier(
             featuresCol=VECTOR,
             labelCol=task.label,
-            weightCol="_weight",
+            weightCol=WEIGHT,
             predictionCol="",
             maxIter=rounds,
             maxDepth=self.max_depth,
@@ -80,28 +78,27 @@ class Boosting:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
-            **stopping,
         ).fit(rows)
 
-    def _stop_early(self, marked: DataFrame, task: Task) -> GBTClassificationModel:
-        if not marked.agg(F.bool_or("_stopping") & ~F.bool_and("_stopping")).first()[0]:
-            return self._grow(marked, task, min(_UNCHECKED_ROUNDS, self.max_rounds))
-        if self.stop_on == "logloss" and self.patience == 1:
-            return self._grow(
-                marked, task, self.max_rounds, validationIndicatorCol="_stopping", validationTol=self.min_gain
-            )
-
-        # MLlib can neither wait nor resume, so the rounds are doubled until their curve shows a stall.
-        # The model is then cut back to the best of all the rounds that were grown.
-        merit = F.coalesce("auc", F.lit(0.0)) if self.stop_on == "auc" else -F.col("loss")
-        rounds = min(10 * self.patience, self.max_rounds)
+    def _merits(self, model: GBTClassificationModel, rows: DataFrame, label: str, counts: ClassCounts) -> list[float]:
+        """What ``stop_on`` measures after each round, signed so that more is better."""
+        if self.stop_on == "auc":
+            curve = roc_auc(staged_margins(model, rows, [label]), "margin", label, ["round_no"])
+            return [auc or 0.0 for _, auc in sorted(curve.select("round_no", "auc").collect())]
+        entropy = -sum(count / sum(counts) * math.log(count / sum(counts)) for count in counts)
+        return [-max(loss, _CONVERGED_LOSS * entropy) for loss in loss_curve(model, rows, weighted=True)]
+
+    def _stop_early(
+        self, fitting: DataFrame, stopping: DataFrame, task: Task, counts: ClassCounts
+    ) -> GBTClassificationModel:
+        """MLlib can neither wait nor resume, so the rounds are doubled until their curve shows a stall."""
+        rounds = min(4 * self.patience, self.max_rounds)
         while True:
-            model = self._grow(marked.where("NOT _stopping"), task, rounds)
-            curve = round_quality(staged_margins(model, marked.where("_stopping"), [task.label]), task.label)
-            merits = [value for _, value in sorted(curve.select("round_no", merit).collect())]
-            stalled = best_round(merits, self.patience, self.min_gain) + self.patience <= rounds
-            if stalled or rounds == self.max_rounds:
-                return first_rounds(marked.sparkSession, model, merits.index(max(merits)) + 1)
+            model = self._grow(fitting, task, rounds)
+            merits = self._merits(model, stopping, task.label, counts)
+            last_gain = best_round(merits, self.patience, _CONVERGED_GAIN * self.learning_rate)
+            if last_gain + self.patience <= rounds or rounds == self.max_rounds:
+                return first_rounds(fitting.sparkSession, model, merits.index(max(merits)) + 1)
             rounds = min(2 * rounds, self.max_rounds)
 
 
@@ -122,32 +119,29 @@ def first_rounds(spark: SparkSession, model: GBTClassificationModel, rounds: int
     cut = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
         model.uid, whole.trees()[:rounds], whole.treeWeights()[:rounds], model.numFeatures, model.numClasses
     )
-    return GBTClassificationModel(cut).setFeaturesCol(VECTOR).setPredictionCol("")
+    return GBTClassificationModel(cut).copy(model.extractParamMap())
 
 
-def _leaf_log_odds(model: GBTClassificationModel) -> tuple[np.ndarray, np.ndarray]:
-    """What every leaf adds to the log odds, tree after tree, and where each tree's leaves begin."""
-    trees = re.split(r"^\s*Tree \d+ .*$", model.toDebugString, flags=re.MULTILINE)[1:]
-    leaves = [
-        2 * weight * np.array(re.findall(r"Predict: (\S+)", tree), dtype=float)
-        for tree, weight in zip(trees, model.treeWeights, strict=True)
-    ]
-    return np.concatenate(leaves), np.cumsum([0, *map(len, leaves[:-1])])
+def _leaf_log_odds(spark: SparkSession, model: GBTClassificationModel) -> list[list[float]]:
+    """What each leaf of each tree adds to the log odds, from the table of nodes that MLlib stores for a model."""
+    with Scratch(spark) as scratch:
+        model.save(path := scratch.new_path())
+        nodes = spark.read.parquet(f"{path}/data").where("nodeData.leftChild < 0")
+        leaves = sorted(nodes.select("treeID", "nodeData.id", "nodeData.prediction").collect())
+    weights = model.treeWeights
+    log_odds = [[] for _ in weights]
+    for tree, _, prediction in leaves:
+        log_odds[tree].append(2 * weights[tree] * prediction)
+    return log_odds
 
 
 def staged_margins(model: GBTClassificationModel, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each row's log odds ``margin`` after every ``round_no`` from 1, walking each tree only once."""
-    values, starts = _leaf_log_odds(model)
-
-    @F.arrow_udf("array<double>")
-    def running_sums(leaves: pa.Array) -> pa.Array:
-        reached = leaves.flatten().to_numpy().astype(np.int64).reshape(-1, len(starts))
-        offsets = np.arange(len(leaves) + 1, dtype=np.int32) * len(starts)
-        return pa.ListArray.from_arrays(offsets, values[starts + reached].cumsum(axis=1).ravel())
-
+    log_odds = constant_array(_leaf_log_odds(encoded.sparkSession, model), "array<double>")
+    steps = F.transform(vector_to_array(F.col("_leaves")), lambda leaf, tree: log_odds[tree][leaf.cast("int")])
+    sums = F.aggregate(steps, F.array(F.lit(0.0)), lambda done, step: F.array_append(done, F.element_at(done, -1) + step))
     located = model.copy().setLeafCol("_leaves").transform(encoded)
-    stages = F.posexplode(running_sums(vector_to_array(F.col("_leaves")))).alias("round_no", "margin")
-    return located.select(*keep, stages).withColumn("round_no", F.col("round_no") + 1)
+    return located.select(*keep, F.posexplode(sums).alias("round_no", "margin")).where("round_no > 0")
 
 
 def round_quality(staged: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:

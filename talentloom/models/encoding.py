@@ -22,6 +22,8 @@ VECTOR = "_vector"
 # MLlib rejects missing values, so they become the zeros of a sparse vector, which cost nothing to train on.
 # This is added to all other values. It moves only a true zero, which a split can then tell from a missing value.
 _NUDGE = "1e-30D"
+# Values are rounded to nine decimals or so. A split could otherwise fall between two roundings of the same sum.
+_GRID = f"{2**30}D"
 _WORD = r"[\p{L}\p{N}]+"
 
 
@@ -37,7 +39,7 @@ def feature_array(features: Sequence[str]) -> Column:
 
 def _finite_or_zero(value: str) -> str:
     # Infinity times zero is NaN, so an infinite value counts as missing too.
-    return f"coalesce(nanvl({value} + ({value} * 0D + {_NUDGE}), 0D), 0D)"
+    return f"coalesce(nanvl(rint({value} * {_GRID}) / {_GRID} + ({value} * 0D + {_NUDGE}), 0D), 0D)"
 
 
 @dataclass(frozen=True)

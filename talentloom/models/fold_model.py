@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.ml import PipelineModel, Transformer, classification
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentloom.models.encoding import ENCODINGS, VECTOR, Encoding, ensure_encoded
 from talentloom.operators.ensemble import mean_of_present
+from talentloom.operators.relational import split_by_value, union_many
 from talentloom.sources import files
 
-Adjustment = Callable[[Column], Column]
-
 
 @dataclass(frozen=True)
 class FoldModel:
@@ -60,12 +59,16 @@ class FoldModel:
         return cls(encoding, classifier, description["constant"], description["details"])
 
 
+def _other_columns(table: DataFrame, encoding: Encoding) -> list[str]:
+    inputs = {*encoding.features, VECTOR}
+    return [column for column in table.columns if column not in inputs]
+
+
 @dataclass(frozen=True)
 class Ensemble:
-    """The models of a run, by fold. ``adjust`` changes each model's probability before any averaging."""
+    """The models of a run, by fold."""
 
     models: Mapping[int, FoldModel]
-    adjust: Adjustment = lambda probability: probability
 
     @property
     def encoding(self) -> Encoding:
@@ -78,11 +81,26 @@ class Ensemble:
 
         They come beside the ``keep`` columns, by default all that are not features.
         """
-        if keep is None:
-            inputs = {*self.encoding.features, VECTOR}
-            keep = [column for column in table.columns if column not in inputs]
+        keep = _other_columns(table, self.encoding) if keep is None else keep
         scored = ensure_encoded(table, self.encoding, keep)
         for fold, model in self.models.items():
             scored = model.predict(scored, f"_fold_{fold}")
-        per_fold = F.array(*[self.adjust(F.col(f"_fold_{fold}")) for fold in self.models]).alias("fold_predictions")
+        per_fold = F.array(*[f"_fold_{fold}" for fold in self.models]).alias("fold_predictions")
         return scored.select(*keep, per_fold).withColumn("prediction", mean_of_present(F.col("fold_predictions")))
+
+
+@dataclass(frozen=True)
+class SegmentEnsembles:
+    """An ensemble for each value of the column ``segment``, and one that predicts null for ``others``."""
+
+    segment: str
+    ensembles: Mapping[str, Ensemble]
+    others: Ensemble
+
+    def score(self, table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+        """Like :meth:`Ensemble.score`, with each row sent to the models of its own segment."""
+        keep = _other_columns(table, self.others.encoding) if keep is None else keep
+        encoded = ensure_encoded(table, self.others.encoding, list(dict.fromkeys([*keep, self.segment])))
+        parts = split_by_value(encoded, self.segment, list(self.ensembles))
+        ensembles = [*self.ensembles.values(), self.others]
+        return union_many([ensemble.score(part, keep) for ensemble, part in zip(ensembles, parts, strict=True)])

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from talentloom.sources import files
 
-MAX_MODEL_BYTES = 1 << 30
+# For all models together, as every task loads them all.
+MAX_MODEL_BYTES = 2 << 30
 
 
 def model_logits(tokens: DataFrame, keep: Sequence[str], model_files: Sequence[str], batch_size: int = 32) -> DataFrame:
@@ -24,7 +25,11 @@ def model_logits(tokens: DataFrame, keep: Sequence[str], model_files: Sequence[s
     if not model_files:
         raise ValueError("At least one model file is needed.")
     spark = tokens.sparkSession
-    models = [spark.sparkContext.broadcast(files.read_bytes(spark, path, MAX_MODEL_BYTES)) for path in model_files]
+    models, room = [], MAX_MODEL_BYTES
+    for path in model_files:
+        content = files.read_bytes(spark, path, room)
+        models.append(spark.sparkContext.broadcast(content))
+        room -= len(content)
     threads = int(spark.conf.get("spark.task.cpus", "1"))
 
     @F.arrow_udf("array<struct<logit_0: float, logit_1: float>>")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -10,14 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentloom.models.encoding import VECTOR
-from talentloom.models.fold_model import Adjustment, Ensemble, FoldModel
+from talentloom.models.fold_model import Ensemble, FoldModel, SegmentEnsembles
 from talentloom.models.training import FoldedData, Learner
+from talentloom.operators.ensemble import mean_of_present
 from talentloom.operators.metrics import fold_summary
 from talentloom.operators.relational import union_all
-from talentloom.runtime import map_concurrently, run_concurrently
+from talentloom.runtime import map_concurrently, materialize, run_concurrently
 from talentloom.sources import files
 from talentloom.sources.store import TableStore
 
+# Takes the rows that one model scored, and returns them with a changed ``prediction``.
+PredictionHook = Callable[[DataFrame], DataFrame]
+
 
 class Predictions(NamedTuple):
     """Labelled rows scored by the model that held them out, and other rows scored by all models."""
@@ -36,33 +41,73 @@ class Run:
         """The folder of one fold's model."""
         return self.tables.substore(f"fold_{fold}")
 
+    def part(self, value: str) -> Run:
+        """The run of one segment inside a run by segment. Its folder is named by a digest, as a label is no safe path."""
+        return Run(self.tables.substore(f"segment_{hashlib.sha256(value.encode()).hexdigest()[:16]}"))
+
+    def begin(self) -> None:
+        """Mark the run as unfinished, before any of its parts is replaced."""
+        self._write_settings({"folds": None})
+
+    def _write_settings(self, settings: Mapping[str, Any]) -> None:
+        files.write_json(self.tables.spark, self.tables.claim("settings.json"), settings)
+
+    def is_finished(self) -> bool:
+        """Whether the run was stored completely."""
+        spark, path = self.tables.spark, self.tables.path("settings.json")
+        return files.exists(spark, path) and files.read_json(spark, path)["folds"] is not None
+
     def save(self, models: Mapping[int, FoldModel], settings: Mapping[str, Any]) -> None:
-        """Store the models, and last the settings that list them. Until then the run counts as unfinished."""
-        spark, path = self.tables.spark, self.tables.claim("settings.json")
-        files.write_json(spark, path, {"folds": None})
+        """Store the models, and last the settings that list them."""
+        spark = self.tables.spark
+        self.begin()
         map_concurrently(spark, lambda fold: models[fold].save(spark, self.fold_store(fold).folder), models)
-        files.write_json(spark, path, {"folds": list(models), "learner": dict(settings)})
+        self._write_settings({"folds": list(models), "learner": dict(settings)})
 
-    def load(self, adjust: Adjustment | None = None) -> Ensemble:
-        """The stored models, ready to score."""
+    def load(self) -> Ensemble | SegmentEnsembles:
+        """The stored models, ready to score. A missing run or model fails."""
+        if not self.is_finished():
+            raise FileNotFoundError(f"{self.tables.folder} holds no finished run.")
         spark = self.tables.spark
-        folds = files.read_json(spark, self.tables.path("settings.json"))["folds"]
-        if folds is None:
-            raise FileNotFoundError(f"The run in {self.tables.folder} was not stored completely.")
+        settings = files.read_json(spark, self.tables.path("settings.json"))
+        folds = settings["folds"]
         loaded = map_concurrently(spark, lambda fold: FoldModel.load(spark, self.fold_store(fold).folder), folds)
-        models = dict(zip(folds, loaded, strict=True))
-        return Ensemble(models, adjust) if adjust else Ensemble(models)
+        own = Ensemble(dict(zip(folds, loaded, strict=True)))
+        if "segment" not in settings["learner"]:
+            return own
+        values = settings["learner"]["segments"]
+        parts = map_concurrently(spark, lambda value: self.part(value).load(), values)
+        return SegmentEnsembles(settings["learner"]["segment"], dict(zip(values, parts, strict=True)), own)
 
     def train(self, data: FoldedData, learner: Learner) -> None:
         """Fit and store one model per fold."""
         self.save(data.fit_all(learner), learner.describe())
 
-    def predict(self, data: FoldedData, test: DataFrame, adjust: Adjustment | None = None) -> Predictions:
-        """Score the labelled and the other rows with the stored models, without fitting anything."""
-        ensemble = self.load(adjust)
-        held_out = union_all(model.predict(data.split(fold)[1]) for fold, model in ensemble.models.items())
-        out_of_fold = held_out.withColumn("prediction", ensemble.adjust(F.col("prediction"))).drop(VECTOR)
-        return Predictions(out_of_fold, ensemble.score(test))
+    def predict(self, data: FoldedData, test: DataFrame, after_predict: PredictionHook | None = None) -> Predictions:
+        """Score the labelled and the other rows with the stored models, without fitting anything.
+
+        ``after_predict`` gets each model's validation rows and its other rows separately, before any averaging. The
+        model's own output then stays beside them as ``probability``, and the other rows are stored as ``test_folds``.
+        """
+        ensemble = self.load()
+        held_out = [model.predict(data.split(fold)[1]).drop(VECTOR) for fold, model in ensemble.models.items()]
+        if after_predict is None:
+            return Predictions(union_all(held_out), ensemble.score(test))
+
+        def adjusted(parts: list[DataFrame]) -> DataFrame:
+            with_copies = [part.withColumn("probability", F.col("prediction")) for part in parts]
+            return union_all(map_concurrently(self.tables.spark, after_predict, with_copies))
+
+        scored = materialize(ensemble.score(test))
+        keep = scored.drop("fold", "fold_predictions", "prediction").columns
+        by_model = [
+            scored.select(*keep, F.lit(fold).alias("fold"), F.col("fold_predictions")[place].alias("prediction"))
+            for place, fold in enumerate(ensemble.models)
+        ]
+        listed = F.sort_array(F.collect_list(F.struct("fold", "prediction")))["prediction"].alias("fold_predictions")
+        gathered = self.tables.write("test_folds", adjusted(by_model)).groupBy(*keep).agg(listed)
+        mean = mean_of_present(F.col("fold_predictions"))
+        return Predictions(adjusted(held_out), gathered.withColumn("prediction", mean))
 
     def record(self, predictions: Predictions, label: str) -> Predictions:
         """Store both kinds of predictions and the ``fold_auc`` report, and return the predictions as stored."""
@@ -79,11 +124,11 @@ class Run:
         )
 
     def cross_validate(
-        self, data: FoldedData, test: DataFrame, learner: Learner, adjust: Adjustment | None = None
+        self, data: FoldedData, test: DataFrame, learner: Learner, after_predict: PredictionHook | None = None
     ) -> Predictions:
         """:meth:`train`, :meth:`predict` from what was stored, and :meth:`record` the results."""
         self.train(data, learner)
-        return self.record(self.predict(data, test, adjust), data.task.label)
+        return self.record(self.predict(data, test, after_predict), data.task.label)
 
 
 @dataclass(frozen=True)

@@ -8,17 +8,19 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple, Protocol
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentloom.models.encoding import VECTOR, Encoding, ensure_encoded
 from talentloom.models.fold_model import FoldModel
-from talentloom.operators.folds import split_fold
+from talentloom.operators.folds import held_out_groups, split_fold
 from talentloom.runtime import checkpoint, map_concurrently
 
 SplitHook = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
+WEIGHT = "_weight"
+
 # An iterative fit starts a job per step, so a task should have enough values to be worth starting,
 # and few enough to stay in memory.
 _MIN_VALUES_PER_TASK = 4_000_000
@@ -45,6 +47,19 @@ class ClassCounts(NamedTuple):
         return cls(*rows.agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).first())
 
 
+def hold_out(rows: DataFrame, task: Task, share: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The rest of the rows, and those of about ``share`` of the groups. A lone group is split by row."""
+    for unit in ([task.group], [*task.keys, task.label]):
+        if (held_out := held_out_groups(rows, unit, share, seed)) is not None:
+            return rows.where(~held_out), rows.where(held_out)
+    return rows, rows.limit(0)
+
+
+def loss_curve(model: GBTClassificationModel, rows: DataFrame, weighted: bool = False) -> list[float]:
+    """The mean log loss of some rows after each round of a boosted model. MLlib reports twice that."""
+    return [loss / 2 for loss in model.evaluateEachIteration(rows if weighted else rows.withColumn(WEIGHT, F.lit(1.0)))]
+
+
 class Learner(Protocol):
     """Fits a classifier to encoded rows that hold both classes."""
 
@@ -70,13 +85,23 @@ class EstimatorLearner:
         return {"estimator": type(estimator).__name__, **chosen}
 
     def fit(self, rows: DataFrame, task: Task, counts: ClassCounts) -> tuple[Transformer, dict[str, Any]]:
-        """Fit a copy of the estimator."""
-        return self.estimator.copy().setFeaturesCol(VECTOR).setLabelCol(task.label).fit(rows), {}
+        """Fit a copy of the estimator, and tell the ``steps`` that its optimiser took, if it has one."""
+        model = self.estimator.copy().setFeaturesCol(VECTOR).setLabelCol(task.label).fit(rows)
+        steps = getattr(getattr(model, "summary", None), "totalIterations", None)
+        return model, {} if steps is None else {"steps": steps}
+
 
+def linear_text_learner(strength: float = 0.01, tolerance: float = 1e-4) -> EstimatorLearner:
+    """Ridge logistic regression for hashed words, run until it converges. Rare words are not scaled up."""
+    endless = 2**31 - 1
+    return EstimatorLearner(LogisticRegression(regParam=strength, maxIter=endless, standardization=False, tol=tolerance))
 
-def linear_text_learner(strength: float = 0.01, max_steps: int = 20) -> EstimatorLearner:
-    """Ridge logistic regression for hashed words. Rare words are not scaled up, so they get little weight."""
-    return EstimatorLearner(LogisticRegression(regParam=strength, maxIter=max_steps, standardization=False, tol=1e-4))
+
+def _laid_out(encoded: DataFrame, task: Task, values: int) -> DataFrame:
+    """Rows are placed by key, so a seeded fit ignores the input's layout."""
+    cores = encoded.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, values // _MIN_VALUES_PER_TASK), math.ceil(values / _MAX_VALUES_PER_TASK))
+    return checkpoint(encoded.repartition(tasks, *task.keys).sortWithinPartitions(*task.keys))
 
 
 @dataclass(frozen=True)
@@ -101,12 +126,9 @@ class FoldedData:
         folds: Sequence[int],
         after_split: SplitHook | None = None,
     ) -> FoldedData:
-        """Encode into the shared folder. Rows are placed by key, so a seeded fit ignores the input's layout."""
-        values = labelled.count() * encoding.values_per_row
-        cores = labelled.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, values // _MIN_VALUES_PER_TASK), math.ceil(values / _MAX_VALUES_PER_TASK))
+        """Encode into the shared folder."""
         encoded = ensure_encoded(labelled, encoding, [*task.keys, task.label, "fold"])
-        rows = checkpoint(encoded.repartition(tasks, *task.keys).sortWithinPartitions(*task.keys))
+        rows = _laid_out(encoded, task, labelled.count() * encoding.values_per_row)
         return cls(rows, task, encoding, folds, after_split)
 
     def split(self, fold: int) -> tuple[DataFrame, DataFrame]:
@@ -115,13 +137,21 @@ class FoldedData:
         return self.after_split(*parts) if self.after_split else parts
 
     def fit(self, fold: int, learner: Learner, untrained: float | None = 0.5) -> FoldModel:
-        """Fit on the other folds. Rows of one class predict that class, and no rows at all ``untrained``."""
-        training, _ = self.split(fold)
+        """Fit on the other folds. Rows of one class predict that class, and no rows at all ``untrained``.
+
+        A finished boosted model also records its loss on the fold's own rows after each round.
+        """
+        training, validation = self.split(fold)
         counts = ClassCounts.of(training, self.task.label)
+        details = {"train_rows": sum(counts)}
         if not all(counts):
-            return FoldModel(self.encoding, constant=float(counts.positives > 0) if any(counts) else untrained)
-        classifier, details = learner.fit(training, self.task, counts)
-        return FoldModel(self.encoding, classifier, details=details)
+            return FoldModel(self.encoding, None, float(counts.positives > 0) if any(counts) else untrained, details)
+        if self.after_split:
+            training = _laid_out(training, self.task, sum(counts) * self.encoding.values_per_row)
+        classifier, told = learner.fit(training, self.task, counts)
+        if "train_loss" in told and not validation.isEmpty():
+            details["valid_loss"] = loss_curve(classifier, validation)
+        return FoldModel(self.encoding, classifier, details=told | details)
 
     def fit_all(self, learner: Learner, untrained: float | None = 0.5) -> dict[int, FoldModel]:
         """Fit every fold's model. Each fit is a distributed job, and the folds run side by side."""

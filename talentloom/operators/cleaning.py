@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from talentloom.functions.names import clean_name, distinct_names, quoted
 from talentloom.functions.numbers import nan_to_null
 
+FINDINGS = "_findings"
+
 
 def sanitize_columns(df: DataFrame) -> DataFrame:
     """Give every column a clean name that no other column has."""
@@ -28,8 +30,8 @@ def blanks_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.expr(f"nullif({quoted(name)}, '')") for name in texts})
 
 
-def flagged_values(df: DataFrame, checks: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """Count the non-null values that a check flags: ``column_name``, ``problem``, ``value``, ``n_rows``.
+def with_findings(df: DataFrame, checks: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """Add ``_findings``, which lists the row's non-null values that a check flags, as they were before typing.
 
     ``checks`` maps a column's name and the name of a problem to the condition for that problem.
     """
@@ -44,9 +46,11 @@ def flagged_values(df: DataFrame, checks: Mapping[tuple[str, str], Column]) -> D
         )
         for (column, problem), condition in checks.items()
     ]
-    return (
-        df.select(F.explode(F.array(*findings)).alias("finding"))
-        .where("finding IS NOT NULL")
-        .groupBy("finding.column_name", "finding.problem", "finding.value")
-        .agg(F.count("*").alias("n_rows"))
-    )
+    listed = [F.array_repeat(finding, finding.isNotNull().cast("int")) for finding in findings]
+    return df.withColumn(FINDINGS, F.concat(*listed))
+
+
+def flagged_values(df: DataFrame) -> DataFrame:
+    """Count what :func:`with_findings` listed: ``column_name``, ``problem``, ``value``, ``n_rows``."""
+    findings = df.select(F.inline_outer(FINDINGS)).dropna()
+    return findings.groupBy(*findings.columns).agg(F.count("*").alias("n_rows"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from talentloom.functions.names import quoted
 from talentloom.functions.numbers import nan_to_null
 from talentloom.operators.labels import label_codes
-from talentloom.operators.svd import ItemFactors, right_singular_vectors
+from talentloom.operators.relational import lookup_join
+from talentloom.operators.svd import right_singular_vectors
 from talentloom.runtime import materialize, run_concurrently
 
 
@@ -29,41 +30,40 @@ def with_dense_indexes(matrix: DataFrame, entity: str, item: str, entity_index:
         lambda: label_codes(cells, entity, entity_index),
         lambda: label_codes(cells, item, item_index),
     )
-    return cells.join(columns, item).join(rows, entity)
+    return lookup_join(lookup_join(cells, columns, item), rows, entity)
 
 
-def project_entities(matrix: DataFrame, entity: str, item: str, factors: ItemFactors) -> DataFrame:
+def project_entities(cells: DataFrame, entity: str, rank: int = 8) -> DataFrame:
     """Per entity: ``n_events``, ``total_weight``, its row times V as ``svd``, and ``mean_svd``.
 
-    ``mean_svd`` is the plain mean of the item vectors over the entity's events, whatever their
-    weights. Both vectors are null for an entity without a known item.
+    Each of the ``cells`` has its item's ``vector``. ``mean_svd`` is the plain mean of those over the entity's
+    events, whatever their weights. Both vectors are null for an entity without a known item.
     """
-    components = range(len(factors.singular_values))
+    components = range(rank)
     events = "sum(CASE WHEN vector IS NOT NULL THEN n_events END)"
     projection = ", ".join(f"sum(weight * vector[{j}])" for j in components)
     mean = ", ".join(f"sum(n_events * vector[{j}]) / {events}" for j in components)
-    return (
-        factors.attach(matrix, item)
-        .groupBy(entity)
-        .agg(
-            F.expr(f"coalesce({events}, 0) AS n_events"),
-            F.expr("sum(IF(vector IS NULL, 0D, weight)) AS total_weight"),
-            F.expr(f"CASE WHEN count(vector) > 0 THEN array({projection}) END AS svd"),
-            F.expr(f"CASE WHEN count(vector) > 0 THEN array({mean}) END AS mean_svd"),
-        )
+    return cells.groupBy(entity).agg(
+        F.expr(f"coalesce({events}, 0) AS n_events"),
+        F.expr("sum(IF(vector IS NULL, 0D, weight)) AS total_weight"),
+        F.expr(f"CASE WHEN count(vector) > 0 THEN array({projection}) END AS svd"),
+        F.expr(f"CASE WHEN count(vector) > 0 THEN array({mean}) END AS mean_svd"),
     )
 
 
-def embed_entities(matrix: DataFrame, entity: str, item: str, rank: int = 8) -> DataFrame:
-    """Factorize a materialized :func:`interaction_matrix`, and :func:`project_entities` on the result."""
-    return project_entities(matrix, entity, item, right_singular_vectors(matrix, entity, item, "weight", rank))
+def item_vectors(matrix: DataFrame, entity: str, item: str, rank: int = 8) -> DataFrame:
+    """Each item of a materialized :func:`interaction_matrix` with its row of V as ``vector``."""
+    items = matrix.select(item).where(F.col(item).isNotNull()).distinct()
+    return right_singular_vectors(matrix, entity, item, "weight", rank).attach(items, item)
 
 
 def svd_entity_embedding(
     events: DataFrame, entity: str, item: str, weight: str | None = None, rank: int = 8
 ) -> DataFrame:
-    """:func:`embed_entities` straight from a log of events."""
-    return embed_entities(materialize(interaction_matrix(events, entity, item, weight)), entity, item, rank)
+    """Factorize the :func:`interaction_matrix` of a log, and :func:`project_entities` on the result."""
+    matrix = materialize(interaction_matrix(events, entity, item, weight))
+    factors = right_singular_vectors(matrix, entity, item, "weight", rank)
+    return project_entities(factors.attach(matrix, item), entity, rank)
 
 
 def svd_item_embedding(

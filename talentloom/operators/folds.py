@@ -7,17 +7,18 @@ are therefore exact, and the folds depend on the keys and the seed alone, not on
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentloom.functions.numbers import seeded_hash
 from talentloom.functions.vectors import constant_array
 from talentloom.operators.ranking import row_numbers
-from talentloom.runtime import collect_at_most, local_table
+from talentloom.runtime import materialize
 
-MAX_LABEL_MIXES = 100_000
+_MIX = ["_positives", "_negatives"]
 
 
 def _deal(
@@ -47,46 +48,46 @@ def stratified_kfold(
     return _deal(df, keys, n_folds, seed, [label], by)
 
 
-def _dealing_orders(mixes: Sequence[Row], n_folds: int, seed: int) -> list[tuple]:
-    """For each label mix, the order in which folds take its groups: those that need it most come first."""
-    totals = [max(sum(mix[side] * mix.n_groups for mix in mixes), 1) for side in (0, 1)]
-    loads = {fold: [0, 0] for fold in random.Random(seed).sample(range(n_folds), n_folds)}
-    orders = []
-    for *mix, n_groups, first in sorted(mixes, key=lambda row: (row[0] + row[1], row[0]), reverse=True):
-        crowding = {
-            fold: (sum(have * more / total for have, more, total in zip(load, mix, totals)), sum(load))
-            for fold, load in loads.items()
-        }
-        order = sorted(crowding, key=crowding.get)
-        for turn, fold in enumerate(order):
-            taken = len(range(turn, n_groups, n_folds))
-            loads[fold] = [have + taken * more for have, more in zip(loads[fold], mix)]
-        orders.append((*mix, first, order))
-    return orders
-
-
-def balanced_group_folds(
-    df: DataFrame, group: str, label: str, n_folds: int = 5, seed: int = 42, max_mixes: int = MAX_LABEL_MIXES
-) -> DataFrame:
+def _dealing_orders(mixes: DataFrame, n_folds: int, seed: int) -> DataFrame:
+    """For each label mix, largest first, the ``_order`` in which folds take its groups: the neediest comes first.
+
+    One task streams through the mixes. Tables of ``n`` rows have at most about ``n^(2/3)``, and usually a few dozen.
+    """
+
+    def order_folds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loads = {fold: [0, 0] for fold in random.Random(seed).sample(range(n_folds), n_folds)}
+        for batch in batches:
+            orders = []
+            for row in batch.to_pylist():
+                mix = row["_positives"], row["_negatives"]
+                crowding = {
+                    fold: (sum(have * more / total for have, more, total in zip(load, mix, row["totals"])), sum(load))
+                    for fold, load in loads.items()
+                }
+                orders.append(sorted(crowding, key=crowding.get))
+                for turn, fold in enumerate(orders[-1]):
+                    taken = len(range(turn, row["n_groups"], n_folds))
+                    loads[fold] = [have + taken * more for have, more in zip(loads[fold], mix)]
+            yield batch.select([*_MIX, "_first"]).append_column("_order", pa.array(orders, pa.list_(pa.int32())))
+
+    totals = F.array(*[F.expr(f"greatest(sum({side} * n_groups) OVER (), 1)") for side in _MIX])
+    largest_first = (F.col("_positives") + F.col("_negatives")).desc(), F.desc("_positives")
+    in_order = mixes.withColumn("totals", totals).coalesce(1).sortWithinPartitions(*largest_first)
+    return in_order.mapInArrow(order_folds, "_positives bigint, _negatives bigint, _first bigint, _order array<int>")
+
+
+def balanced_group_folds(df: DataFrame, group: str, label: str, n_folds: int = 5, seed: int = 42) -> DataFrame:
     """One row per group with its ``fold``, so that the folds get equal shares of both labels.
 
     Groups with the same mix of positives and negatives are dealt evenly. The few left over from each
-    mix go to the folds that are short of it, which needs only the list of mixes. If even that list
-    is longer than ``max_mixes``, the dealing simply continues from one mix to the next.
+    mix go to the folds that are short of it, which needs only the list of mixes.
     """
-    mix = ["_positives", "_negatives"]
-    groups = df.groupBy(group).agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).toDF(group, *mix)
-    numbered = row_numbers(groups, [*mix, seeded_hash(seed, group), group], "_place")
-    mixes = collect_at_most(numbered.groupBy(*mix).agg(F.count("*").alias("n_groups"), F.min("_place")), max_mixes)
-    if mixes is None:
-        return numbered.select(group, (F.col("_place") % n_folds).cast("int").alias("fold"))
-    orders = local_table(
-        df.sparkSession,
-        _dealing_orders(mixes, n_folds, seed),
-        "_positives bigint, _negatives bigint, _first bigint, _order array<int>",
-    )
+    groups = df.groupBy(group).agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).toDF(group, *_MIX)
+    numbered = row_numbers(groups, [*_MIX, seeded_hash(seed, group), group], "_place")
+    mixes = numbered.groupBy(*_MIX).agg(F.count("*").alias("n_groups"), F.min("_place").alias("_first"))
     turn = (F.col("_place") - F.col("_first")) % n_folds
-    return numbered.join(F.broadcast(orders), mix).select(group, F.col("_order")[turn].alias("fold"))
+    orders = materialize(_dealing_orders(mixes, n_folds, seed))
+    return numbered.join(orders, _MIX).select(group, F.col("_order")[turn].alias("fold"))
 
 
 def stratified_group_kfold(df: DataFrame, group: str, label: str, n_folds: int = 5, seed: int = 42) -> DataFrame:
@@ -106,9 +107,14 @@ def fold_memberships(df: DataFrame, n_folds: int) -> DataFrame:
     return repeated.withColumn("split", F.when(F.col("fold") == F.col("_own"), "valid").otherwise("train")).drop("_own")
 
 
-def is_held_out(group: str, share: float, seed: int) -> Column:
-    """True for the rows of about ``share`` of the groups, chosen without looking at any label."""
-    return F.pmod(seeded_hash(seed, group), F.lit(10_000)) < share * 10_000
+def held_out_groups(df: DataFrame, group: Sequence[str], share: float, seed: int) -> Column | None:
+    """True for the rows of about ``share`` of the groups, those with the lowest hashes; None with a single group.
+
+    The lowest group is always held out and the highest never, so two groups are enough for a split.
+    """
+    draw = F.xxhash64(F.lit(seed), *group)
+    lowest, highest = df.agg(F.min(draw), F.max(draw)).first()
+    return None if lowest == highest else draw <= min(max(int((share - 0.5) * 2**64), lowest), highest - 1)
 
 
 def backtest_folds(df: DataFrame, period: str, validation_periods: Sequence) -> DataFrame:

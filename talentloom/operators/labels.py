@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from talentloom.functions.names import clean_name, distinct_names, quoted
 from talentloom.operators.ranking import row_numbers
 from talentloom.operators.relational import long_form, union_tagged
-from talentloom.runtime import collect_at_most, local_table
+from talentloom.runtime import collect_at_most, local_table, materialize
 
 
 class Label(NamedTuple):
@@ -26,6 +26,33 @@ class Label(NamedTuple):
     feature_name: str
 
 
+def _distinct_labels(sources: Mapping[str, DataFrame]) -> DataFrame:
+    columns = {name: df.select(F.col(name).cast("string").alias("label")) for name, df in sources.items()}
+    return union_tagged(columns, "attribute").dropna().distinct()
+
+
+def vocabulary_table(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The labels that :meth:`Vocabulary.fit` finds, with the same codes and names, as a table of any size."""
+    clean = F.regexp_replace(F.concat_ws("_", "attribute", "label"), r"[^\p{L}\p{N}]", "_")
+    coded = row_numbers(_distinct_labels(sources), ["label"], "code", by=["attribute"])
+    named = materialize(coded.withColumns({"clean_name": clean, "_name": F.lower(clean)}))
+    holders = row_numbers(named, ["attribute", "label"], "_holder", by=["_name"], first=1)
+
+    # The second holder of a name gets the suffix 2, and so on, but not a suffix that would give another label's name.
+    stem, suffix = (F.regexp_extract("_name", r"^(.*)_([2-9]|[1-9][0-9]{1,17})$", part) for part in (1, 2))
+    taken = (
+        named.select(stem.alias("_name"), suffix.try_cast("long").alias("suffix"))
+        .join(holders.where("_holder = 2"), "_name", "semi")
+        .groupBy("_name")
+        .agg(F.array_sort(F.collect_set("suffix")).alias("_taken"))
+    )
+    number = F.aggregate("_taken", F.col("_holder"), lambda free, other: free + (other <= free).cast("long"))
+    suffixed = F.concat_ws("_", "clean_name", F.when(F.col("_holder") > 1, F.coalesce(number, "_holder")))
+    return holders.join(materialize(taken), "_name", "left").select(
+        "attribute", "label", F.col("code").cast("int"), "clean_name", suffixed.alias("feature_name")
+    )
+
+
 def _collect_labels(df: DataFrame) -> list:
     limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     rows = collect_at_most(df, limit)
@@ -46,8 +73,7 @@ class Vocabulary:
     @classmethod
     def fit(cls, sources: Mapping[str, DataFrame]) -> Vocabulary:
         """Find the non-null labels of each attribute in the table that the mapping gives for it."""
-        columns = {name: df.select(F.col(name).cast("string").alias("label")) for name, df in sources.items()}
-        found = _collect_labels(union_tagged(columns, "attribute").dropna().distinct())
+        found = _collect_labels(_distinct_labels(sources))
         cleaned = [clean_name(f"{attribute}_{label}") for attribute, label in found]
         codes = Counter()
         labels = []
@@ -58,7 +84,7 @@ class Vocabulary:
 
     @classmethod
     def from_frame(cls, df: DataFrame) -> Vocabulary:
-        """Restore a vocabulary from the table that :meth:`to_frame` made."""
+        """Restore a vocabulary from a table that :meth:`to_frame` or :func:`vocabulary_table` made."""
         return cls(tuple(Label(*row) for row in _collect_labels(df.select(*Label._fields))))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

@@ -67,6 +67,15 @@ def running_count(df: DataFrame, order: Order, count: str, name: str, by: Sequen
     return _restart_per_group(one_task_per_slice(slices).withColumn(name, before), name, by).drop("_slice", "_row")
 
 
+def cumulative_share(df: DataFrame, column: str) -> DataFrame:
+    """Replace a column by the share of its non-null values that are no greater, ties included."""
+    rows = materialize(df.withColumn("_value", F.col(column)))
+    present = rows.where(F.col("_value").isNotNull())
+    ties = running_count(present.groupBy("_value").count(), ["_value"], "count", "_lower")
+    share = F.try_divide(F.col("_lower") + F.col("count"), F.lit(present.count())).alias(column)
+    return rows.drop(column).join(materialize(ties.select("_value", share)), "_value", "left").select(*df.columns)
+
+
 def top_k(df: DataFrame, order: Order, k: int, name: str = "place") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1."""
     return df.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))

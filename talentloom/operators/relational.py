@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,12 @@ from pyspark.sql.types import ArrayType
 from talentloom.functions.names import distinct_names, quoted
 from talentloom.functions.vectors import constant_array
 from talentloom.operators.keys import require_columns
-from talentloom.runtime import collect_at_most, materialize, spread
+from talentloom.runtime import collect_at_most, local_table, materialize, spread
 
 MAX_INLINE_MEMBERS = 1_000
+MAX_BROADCAST_KEYS = 100_000
 _TILES = 32
+_UNION_WIDTH = 32
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -37,6 +40,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def union_many(frames: Sequence[DataFrame]) -> DataFrame:
+    """:func:`union_all` for any number of tables. Many are stored in groups first, which keeps each plan small."""
+    while len(frames) > _UNION_WIDTH:
+        frames = [materialize(union_all(group)) for group in batched(frames, _UNION_WIDTH)]
+    return union_all(frames)
+
+
+def split_by_value(df: DataFrame, column: str, values: Sequence[str]) -> list[DataFrame]:
+    """The rows with each of the values, and last all others. After one pass, each part reads only its own files."""
+    numbers = local_table(df.sparkSession, enumerate(values), "_part int, _value string")
+    numbered = df.join(numbers, F.col(column).cast("string") == F.col("_value"), "left").drop("_value")
+    stored = materialize(numbered.fillna(len(values), "_part"), partition_by="_part")
+    return [stored.where(F.col("_part") == part).drop("_part") for part in range(len(values) + 1)]
+
+
 def union_tagged(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
     """Stack tables, with each one's key in the mapping as a new first column ``tag``."""
     return union_all(df.select(F.lit(name).alias(tag), "*") for name, df in frames.items())
@@ -91,6 +109,28 @@ def repeat_for_each(rows: DataFrame, members: DataFrame, max_inline: int = MAX_I
     return tiled(rows, *tiles).join(tiled(members, *reversed(tiles)).hint("merge"), tiles).drop(*tiles)
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_broadcast: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """An inner or left join of rows, in which a key may be hot, to a stored table of one narrow row per key.
+
+    At most ``max_broadcast`` keys are broadcast: all, if there are no more, and otherwise those with so large a share
+    of the rows that only that many can have it. Just the rows of the other keys are shuffled.
+    """
+    if lookup.count() <= max_broadcast:
+        return rows.join(F.broadcast(lookup), key, how)
+    frequent = rows.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") * max_broadcast >= rows.count())
+    hot_keys, is_hot = F.broadcast(materialize(frequent.drop("count"))), F.col(key).eqNullSafe(F.col("_hot"))
+    hot = rows.join(hot_keys, is_hot, "semi").join(F.broadcast(lookup.join(hot_keys, is_hot, "semi")), key, how)
+    return hot.unionByName(rows.join(hot_keys, is_hot, "anti").join(lookup, key, how))
+
+
+def lookup_by_digest(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """:func:`lookup_join` for a key that may be long, such as a title. Only its digest travels, and it is dropped."""
+    digest = F.unhex(F.md5(F.col(key).cast("string")))
+    return lookup_join(rows.withColumn(key, digest), lookup.withColumn(key, digest), key, how).drop(key)
+
+
 def salted_join(rows: DataFrame, partners: DataFrame, key: str, partners_per_task: int = 64) -> DataFrame:
     """An inner join for a key that may repeat often on both sides.
 

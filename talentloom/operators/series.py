@@ -52,14 +52,22 @@ def complete_grid(df: DataFrame, entity: str, period: str, value: str) -> DataFr
     )
 
 
-def lag_snapshot(df: DataFrame, entity: str, period: str, value: str, depth: int) -> DataFrame:
+def newest_periods(df: DataFrame, period: str, depth: int) -> DataFrame:
+    """The periods of ages 0 to ``depth - 1``."""
+    return df.select(period).dropna().distinct().orderBy(F.desc(period)).limit(depth)
+
+
+def lag_snapshot(
+    df: DataFrame, entity: str, period: str, value: str, depth: int, calendar: DataFrame | None = None
+) -> DataFrame:
     """One row per entity with its values of ages 0 to ``depth - 1`` as ``lag_0``, ``lag_1`` and so on.
 
-    It takes one aggregation and no dense grid. An entity with only older rows stays, with nulls.
+    It takes one aggregation and no dense grid. An entity with only older rows stays, with nulls. A ``calendar`` from
+    :func:`newest_periods` of an earlier table keeps that table's ages, and other periods then get none.
     """
-    newest = df.select(period).dropna().distinct().orderBy(F.desc(period)).take(depth)
-    calendar = constant_array([row[0] for row in newest], df.schema[period].dataType.simpleString())
-    aged = df.withColumn("_age", F.array_position(calendar, F.col(period)) - 1)
+    newest = sorted((calendar or newest_periods(df, period, depth)).collect(), reverse=True)
+    by_age = constant_array([row[0] for row in newest], df.schema[period].dataType.simpleString())
+    aged = df.withColumn("_age", F.array_position(by_age, F.col(period)) - 1)
     lags = [F.expr(f"max(CASE WHEN _age = {age} THEN {quoted(value)} END) AS lag_{age}") for age in range(depth)]
     return aged.groupBy(entity).agg(*lags)
 
@@ -184,6 +192,7 @@ def series_features(
     windows: Sequence[int] = (3, 6, 12, 24, 36),
     short_windows: Sequence[int] = (3, 6),
     chronological: bool = False,
+    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """All trailing features in one shuffle: 13 per window, the crosses, the spikes and the direction."""
     longest = max(windows)
@@ -199,4 +208,4 @@ def series_features(
         features |= moving_average_cross(short, longest)
     features |= spike_count()
     features |= trend_direction()
-    return trailing_features(lag_snapshot(df, entity, period, value, longest), entity, features)
+    return trailing_features(lag_snapshot(df, entity, period, value, longest, calendar), entity, features)

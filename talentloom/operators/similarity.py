@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from talentloom.functions.text import distinct_substrings
 from talentloom.functions.vectors import constant_array, cosine_similarity, norm
-from talentloom.operators.relational import repeat_for_each, salted_join
+from talentloom.operators.relational import lookup_by_digest, repeat_for_each, salted_join
 from talentloom.runtime import collect_at_most, map_concurrently, materialize
 
 Encoder = Callable[[DataFrame], DataFrame]
@@ -118,13 +118,14 @@ class AffinityScorer:
         scores = materialize(_side(history, "text", self._encoder, "text").select("text", cosines.alias("cosines")))
         summaries = F.array(*[F.expr(_summary(f"cosines[{place}]")) for place in range(len(self._shared))])
         by_category = F.map_from_arrays(shared["query"], summaries).alias("summaries")
-        return history.join(scores, "text").groupBy(self._entity).agg(by_category)
+        return lookup_by_digest(history, scores, "text", "inner").groupBy(self._entity).agg(by_category)
 
     def _per_pair(self, history: DataFrame) -> DataFrame:
         """The same for each pair, with its own category alone."""
         texts = materialize(_side(history, "text", self._encoder, "text"))
         categories = self._categories.withColumnRenamed("query", self._category)
-        wanted = salted_join(history, self._pairs, self._entity).join(texts, "text").join(categories, self._category)
+        encoded = lookup_by_digest(history, texts, "text", "inner")
+        wanted = salted_join(encoded, self._pairs, self._entity).join(categories, self._category)
         own = F.create_map(self._category, F.expr(_summary("similarity"))).alias("summaries")
         return _with_similarity(wanted).groupBy(self._entity, self._category).agg(own)
 

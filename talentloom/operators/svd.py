@@ -6,7 +6,7 @@ repeated singular values are found reliably.
 
 The block has one row per item. Up to a checked number of items it is broadcast, and a pass shuffles
 only partial sums. Beyond that it is a DataFrame, and a pass is two joins with the matrix, in which
-only the popular items are broadcast.
+only the popular items and the busiest entities are broadcast.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talentloom.operators.relational import lookup_join
 from talentloom.runtime import checkpoint, materialize
 
 MAX_BROADCAST_ITEMS = 100_000
@@ -40,10 +41,12 @@ class ItemFactors:
     singular_values: list[float]
     vectors: DataFrame
     key: Callable[[str], Column]
+    max_broadcast: int
 
     def attach(self, df: DataFrame, item: str, name: str = "vector") -> DataFrame:
         """Add the vector of each row's ``item``; null for an item that the matrix lacks."""
-        return df.withColumn("_key", self.key(item)).join(self.vectors.toDF("_key", name), "_key", "left").drop("_key")
+        keyed = df.withColumn("_key", self.key(item))
+        return lookup_join(keyed, self.vectors.toDF("_key", name), "_key", "left", self.max_broadcast).drop("_key")
 
 
 @dataclass(frozen=True)
@@ -95,7 +98,7 @@ class _BroadcastBlock:
     def to_factors(self, singular_values: list[float]) -> ItemFactors:
         offsets = np.arange(len(self.hashes) + 1, dtype=np.int32) * self.values.shape[1]
         table = pa.table({"hash": self.hashes, "vector": pa.ListArray.from_arrays(offsets, self.values.ravel())})
-        return ItemFactors(singular_values, F.broadcast(self.rows.sparkSession.createDataFrame(table)), F.xxhash64)
+        return ItemFactors(singular_values, self.rows.sparkSession.createDataFrame(table), F.xxhash64, len(table))
 
 
 @dataclass(frozen=True)
@@ -105,6 +108,7 @@ class _JoinedBlock:
     cells: DataFrame
     vectors: DataFrame
     width: int
+    max_popular: int
 
     @classmethod
     def random(cls, cells: DataFrame, max_popular: int, seed: int) -> _JoinedBlock:
@@ -117,7 +121,7 @@ class _JoinedBlock:
         vectors = materialize(cells.groupBy("item").agg(is_popular.alias("popular")).withColumn("vector", noise))
         marked = cells.join(F.broadcast(vectors.where("popular").drop("vector")), "item", "left")
         in_order = marked.fillna({"popular": False}).repartitionByRange("entity", "item")
-        return cls(materialize(in_order.sortWithinPartitions("entity")), vectors, _BLOCK)
+        return cls(materialize(in_order.sortWithinPartitions("entity")), vectors, _BLOCK, max_popular)
 
     def gram(self) -> np.ndarray:
         width = self.width
@@ -149,17 +153,17 @@ class _JoinedBlock:
     def with_product(self, width: int) -> _JoinedBlock:
         """Append AᵀA times the last ``width`` columns."""
         weighted = F.expr(f"array({', '.join(f'sum(weight * part[{j}])' for j in range(width))})").alias("part")
-        newest = self.vectors.select("item", "popular", F.slice("vector", -width, width).alias("part"))
+        vectors = materialize(self.vectors)
+        newest = vectors.select("item", "popular", F.slice("vector", -width, width).alias("part"))
         popular = self.cells.join(F.broadcast(newest.where("popular")), ["item", "popular"])
         rare = self.cells.where("NOT popular").join(newest, ["item", "popular"])
-        # Stored before the second join, so that Spark may split a hot entity's cells over several tasks.
         scores = materialize(popular.union(rare).groupBy("entity").agg(weighted))
-        product = self.cells.join(scores, "entity").groupBy("item").agg(weighted)
-        extended = self.vectors.join(product, "item").withColumn("vector", F.concat("vector", "part"))
+        product = lookup_join(self.cells, scores, "entity", "inner", self.max_popular).groupBy("item").agg(weighted)
+        extended = vectors.join(product, "item").withColumn("vector", F.concat("vector", "part"))
         return replace(self, vectors=materialize(extended.drop("part")), width=self.width + width)
 
     def to_factors(self, singular_values: list[float]) -> ItemFactors:
-        return ItemFactors(singular_values, materialize(self.vectors.drop("popular")), F.col)
+        return ItemFactors(singular_values, materialize(self.vectors.drop("popular")), F.col, self.max_popular)
 
 
 def _ritz_pairs(overlap: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

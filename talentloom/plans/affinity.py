@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from talentloom.operators.relational import union_all
 from talentloom.operators.similarity import embed_distinct, similarity_matrix
-from talentloom.plans.tables import StaffTables
+from talentloom.plans.tables import PAIR_TABLES, StaffTables
 from talentloom.plans.trainings import DIGITAL_LABELS, HR_LABELS
 from talentloom.runtime import run_concurrently
 from talentloom.sources.blocks import Block
@@ -40,7 +40,7 @@ def _affinity_block(name: str, prefix: str, table: str, columns: Mapping[str, st
         scorer, *histories = run_concurrently(tables.spark, tables.affinity, *steps)
         return scorer.history_affinity(dict(zip(columns, histories, strict=True)))
 
-    return Block(name, PAIR, build, prefix)
+    return Block(name, PAIR, build, prefix, sources=(*PAIR_TABLES, table, "token_vectors"))
 
 
 LESSON_CATEGORY_AFFINITY = _affinity_block(

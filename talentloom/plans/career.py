@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from talentloom.operators.aggregates import answer_sentiment, first_and_last
 from talentloom.operators.labels import Vocabulary, filled_cells, indicator_names, label_codes, one_hot, pivot_counts
 from talentloom.operators.relational import latest_per_key, union_tagged
-from talentloom.plans.tables import StaffTables, typed_table
+from talentloom.plans.tables import StaffTables, label_encoding, typed_table
 from talentloom.runtime import materialize
 from talentloom.sources.blocks import Block
 from talentloom.sources.staff import EMPLOYEE
@@ -28,8 +28,14 @@ def _position_label_counts(tables: StaffTables) -> DataFrame:
     return pivot_counts(years, EMPLOYEE, tables.vocabulary(*POSITION_LABELS), "short_year")
 
 
-SURVEY_FEATURES = Block("survey_features", (EMPLOYEE,), _survey_features)
-POSITION_LABEL_COUNTS = Block("position_label_counts", (EMPLOYEE,), _position_label_counts)
+SURVEY_FEATURES = Block("survey_features", (EMPLOYEE,), _survey_features, sources=("career_survey",))
+POSITION_LABEL_COUNTS = Block(
+    "position_label_counts",
+    (EMPLOYEE,),
+    _position_label_counts,
+    sources=("position_history",),
+    encodings=(label_encoding(*POSITION_LABELS),),
+)
 
 
 def survey_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from talentloom.models.encoding import NumericEncoding, feature_names
-from talentloom.models.runs import Predictions
-from talentloom.models.training import FoldedData, Task
-from talentloom.operators.folds import stratified_group_kfold
+from talentloom.models.runs import Predictions, Run
+from talentloom.models.training import FoldedData, SplitHook, Task
+from talentloom.operators.folds import balanced_group_folds
 from talentloom.operators.metrics import auc_by_segment
 from talentloom.operators.relational import union_all
+from talentloom.plans.feature_store import (
+    SPINE_BLOCKS,
+    ModelTables,
+    build_blocks,
+    pairs_with_features,
+    tie_features_to_run,
+    write_model_tables,
+)
 from talentloom.plans.tables import StaffTables
+from talentloom.runtime import run_concurrently
+from talentloom.sources.blocks import Block
 from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, TARGET
 from talentloom.sources.store import TableStore
 
@@ -22,14 +32,42 @@ FOLD_SEED = 42
 
 
 def all_features(table: DataFrame, leave_out: Sequence[str] = ()) -> NumericEncoding:
-    """Every column of a model table but the keys, the target and ``leave_out``."""
-    return NumericEncoding(feature_names(table, [*PAIR, TARGET, *leave_out]))
+    """Every column of a model table but the keys, the target, the fold and ``leave_out``."""
+    return NumericEncoding(feature_names(table, [*PAIR, TARGET, "fold", *leave_out]))
 
 
-def in_employee_folds(train: DataFrame, leave_out: Sequence[str] = ()) -> FoldedData:
-    """A training table encoded for trees, in label-balanced folds that keep each employee whole."""
-    folded = stratified_group_kfold(train, EMPLOYEE, TARGET, TREE_FOLDS, FOLD_SEED)
-    return FoldedData.encode(folded, INTEREST, all_features(train, leave_out), range(TREE_FOLDS))
+def employee_folds(tables: StaffTables) -> DataFrame:
+    """Each labelled employee's ``fold``, so that the folds have equal shares of both labels."""
+    return balanced_group_folds(tables["train_pairs"], EMPLOYEE, TARGET, TREE_FOLDS, FOLD_SEED)
+
+
+def in_employee_folds(
+    train: DataFrame, leave_out: Sequence[str] = (), after_split: SplitHook | None = None
+) -> FoldedData:
+    """A training table with its :func:`employee_folds`, encoded for trees."""
+    return FoldedData.encode(train, INTEREST, all_features(train, leave_out), range(TREE_FOLDS), after_split)
+
+
+def start_run(run: Run, store: TableStore, blocks: Sequence[Block], rows: DataFrame) -> ModelTables:
+    """Give a run its own model table and encodings, so that no other job in the folder can change what it means."""
+    run.begin()
+    (train, test), _ = run_concurrently(
+        store.spark, lambda: write_model_tables(run.tables, rows), lambda: tie_features_to_run(store, run.tables, blocks)
+    )
+    return ModelTables(train, test.drop("fold"))
+
+
+def folded_features(
+    tables: StaffTables,
+    store: TableStore,
+    blocks: Sequence[Block],
+    make_folds: Callable[[StaffTables], DataFrame] = employee_folds,
+) -> DataFrame:
+    """Build the blocks that the store lacks, and return all pairs with their fold and those features."""
+    _, folds = run_concurrently(
+        store.spark, lambda: build_blocks(tables, store, [*blocks, *SPINE_BLOCKS]), lambda: make_folds(tables)
+    )
+    return pairs_with_features(store, blocks, folds)
 
 
 def all_pairs(predictions: Predictions) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talentloom.operators.embeddings import (
     component_columns,
-    embed_entities,
     interaction_matrix,
+    item_vectors,
+    project_entities,
     svd_entity_embedding,
     svd_item_embedding,
     with_dense_indexes,
 )
-from talentloom.operators.relational import union_tagged
+from talentloom.operators.relational import lookup_by_digest, union_tagged
 from talentloom.plans.tables import StaffTables, typed_table
 from talentloom.plans.trainings import DIGITAL_LABELS, HR_LABELS
 from talentloom.runtime import map_concurrently
@@ -23,10 +24,15 @@ from talentloom.sources.staff import EMPLOYEE
 
 
 def _embedding_block(subject: str, table: str, item: str) -> Block:
+    def fit(tables: StaffTables) -> DataFrame:
+        return item_vectors(tables.interactions(table, item), EMPLOYEE, item)
+
     def build(tables: StaffTables) -> DataFrame:
-        return component_columns(embed_entities(tables.interactions(table, item), EMPLOYEE, item), EMPLOYEE)
+        cells = lookup_by_digest(tables.interactions(table, item), tables.encoding(vectors), item)
+        return component_columns(project_entities(cells, EMPLOYEE), EMPLOYEE)
 
-    return Block(f"{subject}_embedding", (EMPLOYEE,), build, prefix=f"{subject}_")
+    vectors = Block(f"{subject}_vectors", (item,), fit, sources=(table,))
+    return Block(f"{subject}_embedding", (EMPLOYEE,), build, f"{subject}_", sources=(table,), encodings=(vectors,))
 
 
 COURSE_TITLE_EMBEDDING = _embedding_block("course_title", "lesson_activity", "course_title")

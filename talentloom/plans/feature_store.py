@@ -6,12 +6,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from talentloom.operators.labels import Vocabulary
-from talentloom.operators.relational import KeyedFeatures, assemble_features, split_labeled, union_all
+from talentloom.operators.relational import KeyedFeatures, assemble_features, union_all
 from talentloom.plans import affinity, career, embeddings, lessons, overtime, pairs, trainings
-from talentloom.plans.tables import StaffTables
-from talentloom.runtime import local_table, map_concurrently
+from talentloom.plans.tables import Fitting, StaffTables
+from talentloom.runtime import local_table, map_concurrently, releasing_intermediates
+from talentloom.sources import files
 from talentloom.sources.blocks import Block, BlockStore
 from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, TARGET
 from talentloom.sources.store import TableStore
@@ -60,7 +63,7 @@ OVERVIEW_FEATURES = (
 
 
 class ModelTables(NamedTuple):
-    """Labelled pairs and pairs to score, with the same columns: the keys, the target and the features."""
+    """Labelled pairs and pairs to score, with the keys, the target, the features and, in a run, the fold."""
 
     train: DataFrame
     test: DataFrame
@@ -71,6 +74,25 @@ def block_store(store: TableStore) -> BlockStore:
     return BlockStore(store.substore("blocks"))
 
 
+def encoding_store(store: TableStore) -> BlockStore:
+    """Where an output folder or a run keeps its codes, label columns, item vectors and calendars."""
+    return BlockStore(store.substore("encodings"))
+
+
+def build_blocks(
+    tables: StaffTables,
+    store: TableStore,
+    blocks: Sequence[Block],
+    fitting: Fitting = "changed",
+    reuse: bool = True,
+    refresh: Sequence[str] = (),
+) -> dict[str, str]:
+    """Bring blocks and their encodings into an output folder, as :meth:`BlockStore.build` does."""
+    encoded = tables.encoded_by(encoding_store(store), fitting)
+    with releasing_intermediates(store.spark):
+        return block_store(store).build(blocks, encoded, reuse, refresh, encoded.version)
+
+
 def update_feature_store(
     spark: SparkSession,
     data_dir: str,
@@ -83,12 +105,14 @@ def update_feature_store(
     """Compute the blocks that the store lacks, and report each block's ``outcome`` and stored shape.
 
     This resumes a stopped build. Finished blocks are reused unless ``reuse`` is off, ``refresh`` names
-    them, or the source files have changed. A ``vocabulary`` from an earlier build keeps that build's
-    count columns.
+    them, or their own source files have changed. With ``reuse``, the stored encodings stay as they are, so
+    the features keep their meaning for the runs trained on them, and a value not seen before gets no code,
+    column, vector or age. A ``vocabulary`` sets the count columns, and then encodings are fitted anew.
     """
-    store = block_store(TableStore.at(spark, output_dir))
-    tables = StaffTables(spark, data_dir, vocabulary=vocabulary)
-    outcomes = store.build(blocks, tables, reuse, refresh, tables.version())
+    output = TableStore.at(spark, output_dir)
+    store, tables = block_store(output), StaffTables(spark, data_dir, vocabulary=vocabulary)
+    fitting = "missing" if reuse and vocabulary is None else "changed"
+    outcomes = build_blocks(tables, output, blocks, fitting, reuse, refresh)
 
     def describe(block: Block) -> tuple:
         stored = store.load(block.name)
@@ -106,26 +130,71 @@ def build_feature_store(
     return update_feature_store(spark, data_dir, output_dir, blocks, reuse=False).drop("outcome")
 
 
-def join_stored_blocks(store: BlockStore, spine: DataFrame, blocks: Sequence[Block]) -> DataFrame:
-    """Attach stored blocks to pairs, which may be a stream. ``employee_blocks`` counts those that know the employee."""
-    features = [KeyedFeatures(store.load(block.name), block.keys, block.prefix) for block in blocks]
+def join_stored_blocks(
+    store: BlockStore, spine: DataFrame, blocks: Sequence[Block], employees: DataFrame | None = None
+) -> DataFrame:
+    """Attach stored blocks to pairs. ``employee_blocks`` counts those that know the employee.
+
+    With ``employees``, the blocks are cut down to them as they are read, so that few pairs move few rows.
+    """
+
+    def rows(block: Block) -> DataFrame:
+        stored = store.load(block.name)
+        return stored.join(employees, EMPLOYEE, "semi") if employees and EMPLOYEE in block.keys else stored
+
+    features = [KeyedFeatures(rows(block), block.keys, block.prefix) for block in blocks]
     return assemble_features(spine, features, coverage={(EMPLOYEE,): "employee_blocks"})
 
 
-def build_model_tables(
-    tables: StaffTables, store: TableStore, blocks: Sequence[Block] = FEATURE_BLOCKS, leave_out: Sequence[str] = ()
-) -> ModelTables:
-    """Build the blocks that the store lacks, and store the pairs with them as ``train_table`` and ``test_table``."""
-    stored = block_store(store)
-    stored.build([*blocks, *SPINE_BLOCKS], tables, version=tables.version())
-    keys, targets = (stored.load(block.name) for block in SPINE_BLOCKS)
-    joined = join_stored_blocks(stored, keys.join(targets, list(PAIR), "left"), blocks).drop(*leave_out)
-    # Each table runs the joins for its own pairs, which costs less than keeping a third copy of the wide rows.
-    parts = zip(("train_table", "test_table"), split_labeled(joined, TARGET), strict=True)
-    return ModelTables(*map_concurrently(store.spark, lambda part: store.write(*part), parts))
+def pairs_with_features(store: TableStore, blocks: Sequence[Block], folds: DataFrame | None = None) -> DataFrame:
+    """All pairs with their target and stored blocks. ``folds`` join them while they are still narrow."""
+    keys, targets = (block_store(store).load(block.name) for block in SPINE_BLOCKS)
+    labelled = targets.join(folds, folds.drop("fold").columns) if folds else targets
+    return join_stored_blocks(block_store(store), keys.join(labelled, list(PAIR), "left"), blocks)
+
+
+def write_model_tables(home: TableStore, rows: DataFrame) -> ModelTables:
+    """Store pairs with features in one pass, as ``model_table`` with the parts ``split=train`` and ``split=test``."""
+    marked = rows.withColumn("split", F.when(F.col(TARGET).isNull(), "test").otherwise("train"))
+    path = home.claim("model_table")
+    marked.write.mode("overwrite").partitionBy("split").parquet(path)
+    files.write_json(home.spark, files.child(path, "_schema.json"), marked.schema.jsonValue())
+    return read_model_tables(home)
+
+
+def read_model_tables(home: TableStore) -> ModelTables:
+    """The two parts of the model table that an output folder or a run holds."""
+    schema = StructType.fromJson(files.read_json(home.spark, files.child(home.path("model_table"), "_schema.json")))
+    both = home.read("model_table", schema)
+    return ModelTables(*(both.where(F.col("split") == split).drop("split") for split in ModelTables._fields))
+
+
+def tie_features_to_run(store: TableStore, run: TableStore, blocks: Sequence[Block]) -> None:
+    """Give a run the list of its blocks and its own copy of their encodings, which no later build can change."""
+    names = {encoding.name for block in blocks for encoding in block.encodings}
+    map_concurrently(store.spark, lambda name: encoding_store(run).copy_from(encoding_store(store), name), names)
+    files.write_json(store.spark, run.claim("blocks.json"), [block.name for block in blocks])
+
+
+def blocks_of_run(run: TableStore, known: Sequence[Block] = FEATURE_BLOCKS) -> list[Block]:
+    """Those of the ``known`` blocks that a run was trained on."""
+    by_name, used = {block.name: block for block in known}, files.read_json(run.spark, run.path("blocks.json"))
+    if unknown := [name for name in used if name not in by_name]:
+        raise ValueError(f"The run in {run.folder} also needs the blocks {unknown}.")
+    return [by_name[name] for name in used]
+
+
+def require_encodings_of_run(store: TableStore, run: TableStore, blocks: Sequence[Block]) -> None:
+    """Fail if a stored block was built with other encodings than the run's, as its features would mislead the models."""
+    for block in blocks:
+        for name, version in block_store(store).version(block.name)["encodings"].items():
+            if encoding_store(run).version(name) != version:
+                raise ValueError(f"{name} was fitted anew since the run was trained. Score it with score_from_sources.")
 
 
 def assemble_model_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the training and scoring tables with every feature, and return an overview of each pair."""
-    stored = build_model_tables(StaffTables(spark, data_dir), TableStore.at(spark, output_dir))
+    store = TableStore.at(spark, output_dir)
+    build_blocks(StaffTables(spark, data_dir), store, ALL_BLOCKS)
+    stored = write_model_tables(store, pairs_with_features(store, FEATURE_BLOCKS))
     return union_all(table.select(*PAIR, TARGET, *OVERVIEW_FEATURES) for table in stored)

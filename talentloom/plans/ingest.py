@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentloom.functions.names import clean_header, distinct_names
 from talentloom.functions.numbers import leading_digit
 from talentloom.functions.times import parse_dashed_time, parse_slashed_time, range_start, stated_range_end
 from talentloom.functions.vectors import constant_array
-from talentloom.operators.cleaning import blanks_to_null, flagged_values, sanitize_columns
+from talentloom.operators.aggregates import answer_sentiment
+from talentloom.operators.cleaning import FINDINGS, blanks_to_null, flagged_values, sanitize_columns, with_findings
 from talentloom.operators.relational import long_form, union_all, union_tagged
 from talentloom.plans.tables import type_source
-from talentloom.runtime import local_table, map_concurrently, run_concurrently
+from talentloom.runtime import local_table, map_concurrently
 from talentloom.sources import files
 from talentloom.sources.csv import find_column_types, read_csv_text
-from talentloom.sources.staff import EMPLOYEE, QUESTIONS, SOURCE_COLUMNS, raw_table, read_csv_source
+from talentloom.sources.staff import (
+    EMPLOYEE,
+    QUESTIONS,
+    SINGLE_LINE_SOURCES,
+    SOURCE_COLUMNS,
+    raw_table,
+    read_csv_source,
+)
 from talentloom.sources.store import TableStore
 
 UNREADABLE = "unreadable"
 END_ASSUMED = "end_assumed"
 
+_RESPONSE_FEATURES = ("positive", "negative", "positive_share")
 _PARSED_SOURCES = ("lesson_activity", "digital_trainings", "hr_programs", "career_survey")
 
 
@@ -47,25 +59,38 @@ def _checks(name: str, raw: DataFrame) -> dict[tuple[str, str], Column]:
 
 
 def store_source(store: TableStore, name: str, raw: DataFrame) -> StoredSource:
-    """Type a raw source and store it under its name, and its problem values under ``problems``."""
+    """Type a raw source and store it under its name, and its problem values under ``problems``.
+
+    A log is parsed once. Its stored rows keep the raw values that typing lost in ``_findings``, which is nearly always
+    empty, and the report is counted from that.
+    """
     cleaned = blanks_to_null(sanitize_columns(raw))
-    typed = type_source(name, cleaned)
     if name not in _PARSED_SOURCES:
-        return StoredSource(store.write(name, typed), None)
-    problems = flagged_values(cleaned, _checks(name, cleaned)).select(F.lit(name).alias("table_name"), "*")
-    reports = store.substore("problems")
-    return StoredSource(
-        *run_concurrently(store.spark, lambda: store.write(name, typed), lambda: reports.write(name, problems))
-    )
-
-
-def prepare_sources(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+        return StoredSource(store.write(name, type_source(name, cleaned)), None)
+    checked = with_findings(cleaned, _checks(name, cleaned))
+    if name == "career_survey":
+        stored = store.write(name, type_source(name, cleaned))
+    else:
+        stored = checked = store.write(name, type_source(name, checked))
+    problems = flagged_values(checked).select(F.lit(name).alias("table_name"), "*")
+    return StoredSource(stored.drop(FINDINGS), store.substore("problems").write(name, problems))
+
+
+def prepare_sources(
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    single_line: Sequence[str] = SINGLE_LINE_SOURCES,
+    n_questions: int = len(QUESTIONS),
+) -> DataFrame:
     """Store the eight CSV sources as typed tables, and report each one's rows, employees and unreadable values.
 
     A missing file fails before anything is written. A missing column or a malformed record fails too.
+    ``single_line`` names the sources without line breaks in their fields, whose files many tasks can share.
     """
     store = TableStore.at(spark, output_dir)
-    raws = map_concurrently(spark, lambda name: read_csv_source(spark, csv_dir, name), SOURCE_COLUMNS)
+    read = partial(read_csv_source, spark, csv_dir, single_line=single_line, n_questions=n_questions)
+    raws = map_concurrently(spark, read, SOURCE_COLUMNS)
     stored = map_concurrently(spark, lambda source: store_source(store, *source), zip(SOURCE_COLUMNS, raws))
     sources = dict(zip(SOURCE_COLUMNS, stored, strict=True))
 
@@ -107,6 +132,30 @@ def clean_career_survey(spark: SparkSession, csv_dir: str, output_dir: str | Non
     )
 
 
+def ingest_survey_forms(
+    spark: SparkSession, csv_dir: str, forms: Sequence[str], output_dir: str | None = None
+) -> DataFrame:
+    """Store survey files of any shape with numeric answers and response features; return the answers as arrays.
+
+    Each form is ``FORM.csv``. Its first column is the employee, and every other one a question.
+    """
+    store = TableStore.at(spark, output_dir).substore("surveys")
+
+    def ingest(form: str) -> DataFrame:
+        fields = read_csv_text(spark, files.child(csv_dir, f"{form}.csv"), clean=clean_header)
+        reserved = [EMPLOYEE, *_RESPONSE_FEATURES]
+        questions = distinct_names([*reserved, *fields.columns[1:]])[len(reserved) :]
+        answers = type_source("career_survey", fields.toDF(EMPLOYEE, *questions))
+        return store.write(form, answer_sentiment(answers, questions)).select(
+            EMPLOYEE,
+            F.lit(len(questions)).alias("n_questions"),
+            F.array(*questions).cast("array<int>").alias("answers"),
+            *_RESPONSE_FEATURES,
+        )
+
+    return union_tagged(dict(zip(forms, map_concurrently(spark, ingest, forms), strict=True)), "form")
+
+
 def clean_hr_programs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the HR log with the start and end that its free-form ``held_on`` gives, and return it."""
     raw = raw_table(spark, data_dir, "hr_programs")
@@ -116,7 +165,8 @@ def clean_hr_programs(spark: SparkSession, data_dir: str, output_dir: str | None
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw value that typing would lose or guess at, with its table, column and number of rows."""
     raws = {name: blanks_to_null(raw_table(spark, data_dir, name)) for name in _PARSED_SOURCES}
-    return union_tagged({name: flagged_values(raw, _checks(name, raw)) for name, raw in raws.items()}, "table_name")
+    reports = {name: flagged_values(with_findings(raw, _checks(name, raw))) for name, raw in raws.items()}
+    return union_tagged(reports, "table_name")
 
 
 def infer_csv_types(spark: SparkSession, csv_dir: str) -> DataFrame:

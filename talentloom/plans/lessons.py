@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from talentloom.functions.times import calendar_year
 from talentloom.operators.aggregates import conditional_stats, period_counts, time_span, value_stats
 from talentloom.operators.labels import filled_cells, label_counts, pivot_counts
-from talentloom.operators.series import growth_ratios, lag_snapshot, trailing_features, trailing_points, trailing_slope
-from talentloom.plans.tables import StaffTables, typed_table
+from talentloom.operators.series import (
+    growth_ratios,
+    lag_snapshot,
+    newest_periods,
+    trailing_features,
+    trailing_points,
+    trailing_slope,
+)
+from talentloom.plans.tables import StaffTables, label_encoding, typed_table
 from talentloom.runtime import materialize
 from talentloom.sources.blocks import Block
 from talentloom.sources.staff import EMPLOYEE
@@ -33,17 +40,28 @@ def _lesson_features(tables: StaffTables) -> DataFrame:
     )
 
 
-def _yearly_lags(lessons: DataFrame) -> DataFrame:
-    counts = period_counts(lessons, [EMPLOYEE], calendar_year(F.col("started_at")), "year", item="course_id")
-    return lag_snapshot(materialize(counts), EMPLOYEE, "year", "n_items", YEARS_BACK)
+def _yearly_counts(tables: StaffTables) -> DataFrame:
+    year = calendar_year(F.col("started_at"))
+    counts = period_counts(tables["lesson_activity"], [EMPLOYEE], year, "year", item="course_id")
+    return tables.once("yearly lessons", lambda: materialize(counts))
+
+
+def _yearly_lags(tables: StaffTables) -> DataFrame:
+    return lag_snapshot(_yearly_counts(tables), EMPLOYEE, "year", "n_items", YEARS_BACK, tables.encoding(_YEARS))
 
 
 def _lesson_year_growth(tables: StaffTables) -> DataFrame:
-    return growth_ratios(_yearly_lags(tables["lesson_activity"]), YEARS_BACK)
+    return growth_ratios(_yearly_lags(tables), YEARS_BACK)
 
 
-LESSON_FEATURES = Block("lesson_features", (EMPLOYEE,), _lesson_features)
-LESSON_YEAR_GROWTH = Block("lesson_year_growth", (EMPLOYEE,), _lesson_year_growth)
+_LOG = ("lesson_activity",)
+_YEARS = Block(
+    "lesson_years", ("year",), lambda tables: newest_periods(_yearly_counts(tables), "year", YEARS_BACK), sources=_LOG
+)
+LESSON_FEATURES = Block(
+    "lesson_features", (EMPLOYEE,), _lesson_features, sources=_LOG, encodings=(label_encoding("lesson_type"),)
+)
+LESSON_YEAR_GROWTH = Block("lesson_year_growth", (EMPLOYEE,), _lesson_year_growth, sources=_LOG, encodings=(_YEARS,))
 
 
 def lesson_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,7 +95,7 @@ def lesson_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lesson_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slope of each employee's yearly lessons. The newest year is left out, as it is still running."""
-    lags = _yearly_lags(typed_table(spark, data_dir, "lesson_activity"))
+    lags = _yearly_lags(StaffTables(spark, data_dir))
     features = trailing_points(YEARS_BACK, first_age=1) | trailing_slope(YEARS_BACK, chronological=True, first_age=1)
     return trailing_features(lags, EMPLOYEE, features).toDF(EMPLOYEE, "points", "slope")
 

@@ -13,6 +13,7 @@ from talentloom.operators.ranking import top_k
 from talentloom.operators.series import (
     complete_grid,
     lag_snapshot,
+    newest_periods,
     one_row_per_period,
     series_features,
     trailing_features,
@@ -38,9 +39,19 @@ def _overtime_summary(tables: StaffTables) -> DataFrame:
     return one_row_per_period(tables["overtime_months"], *SERIES).groupBy(EMPLOYEE).agg(*statistics)
 
 
-OVERTIME_SUMMARY = Block("overtime_summary", (EMPLOYEE,), _overtime_summary)
+def _newest_months(tables: StaffTables) -> DataFrame:
+    return newest_periods(tables["overtime_months"], "work_month", MONTHS_BACK)
+
+
+def _overtime_series_features(tables: StaffTables) -> DataFrame:
+    return series_features(tables["overtime_months"], *SERIES, calendar=tables.encoding(_MONTHS))
+
+
+_LOG = ("overtime_months",)
+_MONTHS = Block("overtime_calendar", ("work_month",), _newest_months, sources=_LOG)
+OVERTIME_SUMMARY = Block("overtime_summary", (EMPLOYEE,), _overtime_summary, sources=_LOG)
 OVERTIME_SERIES_FEATURES = Block(
-    "overtime_series_features", (EMPLOYEE,), lambda tables: series_features(tables["overtime_months"], *SERIES)
+    "overtime_series_features", (EMPLOYEE,), _overtime_series_features, sources=_LOG, encodings=(_MONTHS,)
 )
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentloom.operators.keys import RepeatedKeyError, repeated_keys
-from talentloom.operators.labels import label_codes
+from talentloom.operators.labels import label_codes, vocabulary_table
 from talentloom.operators.metrics import label_balance
 from talentloom.operators.relational import union_tagged
-from talentloom.plans.tables import LABEL_TABLES, StaffTables, typed_table
+from talentloom.plans.tables import LABEL_TABLES, PAIR_TABLES, StaffTables, typed_table
 from talentloom.sources.blocks import Block, BlockStore
 from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, TARGET
 from talentloom.sources.store import TableStore
@@ -20,9 +20,12 @@ def _category_codes(tables: StaffTables) -> DataFrame:
     return codes.withColumn("category_code", F.col("category_code").cast("int"))
 
 
-PAIR_KEYS = Block("pair_keys", PAIR, lambda tables: tables.pairs().select(*PAIR))
-PAIR_TARGETS = Block("pair_targets", PAIR, lambda tables: tables["train_pairs"].select(*PAIR, TARGET))
-CATEGORY_CODES = Block("category_codes", (CATEGORY,), _category_codes)
+PAIR_KEYS = Block("pair_keys", PAIR, lambda tables: tables.pairs().select(*PAIR), sources=PAIR_TABLES)
+PAIR_TARGETS = Block(
+    "pair_targets", PAIR, lambda tables: tables["train_pairs"].select(*PAIR, TARGET), sources=("train_pairs",)
+)
+_CODES = Block("category_codes", (CATEGORY,), _category_codes, sources=PAIR_TABLES)
+CATEGORY_CODES = Block(_CODES.name, _CODES.keys, lambda tables: tables.encoding(_CODES), sources=(), encodings=(_CODES,))
 
 
 def pair_spine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,8 +42,9 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the labels behind all count features, each with its code and column name."""
-    vocabulary = StaffTables(spark, data_dir).vocabulary(*LABEL_TABLES)
-    return TableStore.at(spark, output_dir).write("label_vocabulary", vocabulary.to_frame(spark).coalesce(1))
+    tables = StaffTables(spark, data_dir)
+    vocabulary = vocabulary_table({attribute: tables[name] for attribute, name in LABEL_TABLES.items()})
+    return TableStore.at(spark, output_dir).write("label_vocabulary", vocabulary)
 
 
 def key_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

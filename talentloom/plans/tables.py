@@ -6,21 +6,37 @@ import hashlib
 import uuid
 from collections.abc import Callable, Mapping
 from threading import Lock
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentloom.functions.numbers import leading_digit
 from talentloom.functions.times import parse_dashed_time, parse_date_range, parse_slashed_time
-from talentloom.operators.cleaning import nans_to_null
+from talentloom.operators.cleaning import FINDINGS, nans_to_null
 from talentloom.operators.embeddings import interaction_matrix
 from talentloom.operators.labels import Vocabulary
 from talentloom.operators.relational import union_tagged
 from talentloom.operators.similarity import AffinityScorer, Encoder, static_encoder
 from talentloom.runtime import materialize
 from talentloom.sources import files
-from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, SOURCE_COLUMNS, TARGET, read_delivered, table_path
+from talentloom.sources.blocks import Block, BlockStore
+from talentloom.sources.staff import (
+    CATEGORY,
+    EMPLOYEE,
+    PAIR,
+    SOURCE_COLUMNS,
+    TARGET,
+    find_table,
+    numbered_questions,
+    read_delivered,
+    table_path,
+)
+
+PAIR_TABLES = ("train_pairs", "test_pairs")
+
+# Which encodings a build may fit: those whose sources have changed, only those not stored yet, or none.
+Fitting = Literal["changed", "missing", "none"]
 
 # The label columns that become count features, and the table that each lies in.
 LABEL_TABLES = {
@@ -71,8 +87,18 @@ def typed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(spark, data_dir, name)
     if not path.endswith(name):
         return type_source(name, read_delivered(spark, path, name))
-    prepared = spark.read.parquet(path)
-    return prepared.toDF(*SOURCE_COLUMNS[name]) if name == "career_survey" else prepared
+    prepared = spark.read.parquet(path).drop(FINDINGS)
+    return numbered_questions(prepared) if name == "career_survey" else prepared
+
+
+def label_encoding(*attributes: str) -> Block:
+    """The encoding that gives each label of some ``LABEL_TABLES`` columns a count column."""
+
+    def fit(tables: StaffTables) -> DataFrame:
+        return tables.fit_vocabulary(*attributes).to_frame(tables.spark)
+
+    sources = tuple(LABEL_TABLES[name] for name in attributes)
+    return Block(f"{'_'.join(attributes)}_labels", ("attribute", "label"), fit, sources=sources)
 
 
 class StaffTables:
@@ -94,50 +120,85 @@ class StaffTables:
         self._data_dir = data_dir
         self._vocabulary = vocabulary
         self._encoder = encoder
-        self._made: dict[str, Any] = dict(prepared or {})
+        self._prepared = dict(prepared or {})
+        self._encodings: BlockStore | None = None
+        self._fitting: Fitting = "changed"
+        self._made: dict[str, Any] = dict(self._prepared)
         self._locks: dict[str, Lock] = {}
 
-    def _once(self, key: str, make: Callable[[], Any]) -> Any:
+    def encoded_by(self, encodings: BlockStore, fitting: Fitting) -> StaffTables:
+        """The same tables, with their encodings kept in a store instead of fitted for each use."""
+        tables = StaffTables(self.spark, self._data_dir, self._prepared, self._vocabulary, self._encoder)
+        tables._encodings, tables._fitting = encodings, fitting
+        return tables
+
+    def once(self, key: str, make: Callable[[], Any]) -> Any:
+        """What ``make`` returns, made only the first time that ``key`` is asked for."""
         with self._locks.setdefault(key, Lock()):
             if key not in self._made:
                 self._made[key] = make()
             return self._made[key]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._once(name, lambda: typed_table(self.spark, self._data_dir, name))
+        return self.once(name, lambda: typed_table(self.spark, self._data_dir, name))
 
-    def version(self) -> str:
-        """A digest of the source files and the vocabulary. Stored blocks are reused only while it stays.
-
-        A caller's own encoder cannot be compared with an earlier one, so with it nothing is reused.
-        """
-        if self._encoder is not None:
+    def _source_digest(self, block: Block) -> str:
+        names = (*SOURCE_COLUMNS, "token_vectors") if block.sources is None else block.sources
+        if self._encoder is not None and "token_vectors" in names:
             return uuid.uuid4().hex
-        paths = [table_path(self.spark, self._data_dir, name) for name in (*SOURCE_COLUMNS, "token_vectors")]
+        paths = filter(None, (find_table(self.spark, self._data_dir, name) for name in names))
         state = [{path: files.fingerprint(self.spark, path) for path in paths}, self._vocabulary]
         return hashlib.sha256(repr(state).encode()).hexdigest()
 
+    def _encoding_version(self, encoding: Block) -> str:
+        if self._fitting == "none" or (self._fitting == "missing" and self._encodings.is_finished(encoding.name)):
+            return self._encodings.version(encoding.name)
+        return self._source_digest(encoding)
+
+    def version(self, block: Block) -> dict[str, Any]:
+        """Digests of the block's own source files and of its encodings. It is reused only while they stay.
+
+        A caller's own encoder cannot be compared with an earlier one, so no block that uses it is reused.
+        """
+        encodings = {encoding.name: self._encoding_version(encoding) for encoding in block.encodings}
+        return {"sources": self._source_digest(block), "encodings": encodings}
+
+    def encoding(self, encoding: Block) -> DataFrame:
+        """An encoding as stored, or else fitted on these tables. One that is missing and may not be fitted fails."""
+
+        def bring() -> DataFrame:
+            if self._encodings is None:
+                return encoding.build(self)
+            self._encodings.build([encoding], self, version=self._encoding_version)
+            return self._encodings.load(encoding.name)
+
+        return self.once(f"encoding {encoding.name}", bring)
+
     def pairs(self) -> DataFrame:
         """All pairs with their ``split``: labelled ones have a ``target``, the others a ``row_no``."""
         both = union_tagged({"train": self["train_pairs"], "test": self["test_pairs"]}, "split")
         return both.select(*PAIR, "split", TARGET, "row_no")
 
-    def vocabulary(self, *attributes: str) -> Vocabulary:
-        """The labels of some of the ``LABEL_TABLES`` columns."""
+    def fit_vocabulary(self, *attributes: str) -> Vocabulary:
+        """The labels of some of the ``LABEL_TABLES`` columns in these tables, or in the caller's vocabulary."""
         if self._vocabulary is not None:
             return self._vocabulary.of(*attributes)
-        sources = {attribute: self[LABEL_TABLES[attribute]] for attribute in attributes}
-        return self._once(f"vocabulary of {attributes}", lambda: Vocabulary.fit(sources))
+        return Vocabulary.fit({attribute: self[LABEL_TABLES[attribute]] for attribute in attributes})
+
+    def vocabulary(self, *attributes: str) -> Vocabulary:
+        """The labels of those columns that get a count column."""
+        encoding = label_encoding(*attributes)
+        return self.once(f"vocabulary {encoding.name}", lambda: Vocabulary.from_frame(self.encoding(encoding)))
 
     def interactions(self, table: str, item: str) -> DataFrame:
         """A log reduced to one row per employee and item. Embeddings and affinities share it, and so one scan."""
         log = self[table]
-        return self._once(f"{table} by {item}", lambda: materialize(interaction_matrix(log, EMPLOYEE, item)))
+        return self.once(f"{table} by {item}", lambda: materialize(interaction_matrix(log, EMPLOYEE, item)))
 
     def encoder(self) -> Encoder:
         """The text encoder."""
-        return self._encoder or self._once("encoder", lambda: static_encoder(self["token_vectors"]))
+        return self._encoder or self.once("encoder", lambda: static_encoder(self["token_vectors"]))
 
     def affinity(self) -> AffinityScorer:
         """The scorer that compares each pair's job category with the employee's history."""
-        return self._once("affinity", lambda: AffinityScorer(self.pairs(), EMPLOYEE, CATEGORY, self.encoder()))
+        return self.once("affinity", lambda: AffinityScorer(self.pairs(), EMPLOYEE, CATEGORY, self.encoder()))

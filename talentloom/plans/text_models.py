@@ -121,15 +121,16 @@ def pretrained_model_scoring(
     tokenizer_file: str | None = None,
     output_dir: str | None = None,
     special_tokens: bool = False,
+    max_tokens: int = MAX_TOKENS,
 ) -> DataFrame:
     """Score every pair's text with fine-tuned ONNX classifiers, one per fold, and return the mean probability.
 
     Each fold's logits and probability are stored as ``fold_scores``. The CSV output ``submission`` has
-    the requested pairs in request order.
+    the requested pairs in request order. ``max_tokens`` is the length of the models' context.
     """
     store = TableStore.at(spark, output_dir)
     texts = spread(pair_texts(StaffTables(spark, data_dir)), PAIR)
-    tokens = tokenize_documents(texts, "text", tokenizer_file or default_tokenizer(), MAX_TOKENS, special_tokens)
+    tokens = tokenize_documents(texts, "text", tokenizer_file or default_tokenizer(), max_tokens, special_tokens)
     keys = [*PAIR, "row_no", TARGET]
     logits = model_logits(tokens, keys, model_files)
     probability = softmax_probability(F.col("logit_0"), F.col("logit_1"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from talentloom.operators.aggregates import distinct_summary, interval_summary
 from talentloom.operators.labels import filled_cells, pivot_counts
-from talentloom.plans.tables import StaffTables, typed_table
+from talentloom.plans.tables import StaffTables, label_encoding, typed_table
 from talentloom.sources.blocks import Block
 from talentloom.sources.staff import EMPLOYEE
 from talentloom.sources.store import TableStore
@@ -26,8 +26,22 @@ def _hr_label_counts(tables: StaffTables) -> DataFrame:
     return pivot_counts(tables["hr_programs"], EMPLOYEE, tables.vocabulary(*HR_LABELS), "starts_at")
 
 
-DIGITAL_FEATURES = Block("digital_features", (EMPLOYEE,), _digital_features, prefix="digital_")
-HR_LABEL_COUNTS = Block("hr_label_counts", (EMPLOYEE,), _hr_label_counts, prefix="hr_")
+DIGITAL_FEATURES = Block(
+    "digital_features",
+    (EMPLOYEE,),
+    _digital_features,
+    prefix="digital_",
+    sources=("digital_trainings",),
+    encodings=(label_encoding(*DIGITAL_LABELS),),
+)
+HR_LABEL_COUNTS = Block(
+    "hr_label_counts",
+    (EMPLOYEE,),
+    _hr_label_counts,
+    prefix="hr_",
+    sources=("hr_programs",),
+    encodings=(label_encoding(*HR_LABELS),),
+)
 
 
 def digital_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

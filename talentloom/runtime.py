@@ -26,6 +26,7 @@ Result = TypeVar("Result")
 
 LOCAL_FOLDER_VARIABLE = "TALENTLOOM_LOCAL_WORK_DIR"
 
+_SCRATCH_PROPERTY = "talentloom.scratch"
 _applications_with_package: set[str] = set()
 
 
@@ -55,7 +56,8 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     Spark then knows the true size, and broadcasts the table in a join only if it is small.
     """
-    path = work_folder(df.sparkSession, "step")
+    scratch = df.sparkSession.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    path = files.child(scratch, uuid.uuid4().hex) if scratch else work_folder(df.sparkSession, "step")
     df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -88,6 +90,18 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block whatever was materialized inside it, also by :func:`map_concurrently`."""
+    outer = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    with Scratch(spark) as scratch:
+        spark.sparkContext.setLocalProperty(_SCRATCH_PROPERTY, scratch.new_path())
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SCRATCH_PROPERTY, outer)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

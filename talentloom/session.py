@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for every column costs several JVM round trips.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let Spark remove a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

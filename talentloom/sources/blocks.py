@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from talentloom.operators.keys import require_columns, require_unique
-from talentloom.runtime import checkpoint, map_concurrently
+from talentloom.runtime import map_concurrently
 from talentloom.sources import files
 from talentloom.sources.store import TableStore
 
 _MANIFEST = "_block.json"
+_SLOTS = ("a", "b")
 
 
 @dataclass(frozen=True)
@@ -22,18 +23,22 @@ class Block:
     """A table of features with one row per ``keys``.
 
     ``build`` makes it from the inputs given to :meth:`BlockStore.build`. ``prefix`` goes before its
-    feature names once it is joined with other blocks.
+    feature names once it is joined with other blocks. ``sources`` names the tables that it reads, by
+    default all. ``encodings`` are the fitted tables that give its features their meaning, such as codes
+    or item vectors; each is a block of its own.
     """
 
     name: str
     keys: tuple[str, ...]
     build: Callable[[Any], DataFrame]
     prefix: str = ""
+    sources: tuple[str, ...] | None = None
+    encodings: tuple[Block, ...] = ()
 
 
 @dataclass(frozen=True)
 class BlockStore:
-    """Stored blocks. A block counts as finished only once its manifest is written, after its rows."""
+    """Stored blocks. A block's rows are written once, beside the version in use, and a manifest then publishes them."""
 
     tables: TableStore
 
@@ -42,39 +47,62 @@ class BlockStore:
 
     def _manifest(self, name: str) -> dict | None:
         try:
-            return files.read_json(self.tables.spark, self._manifest_path(name))
+            manifest = files.read_json(self.tables.spark, self._manifest_path(name))
         except (FileNotFoundError, ValueError):
             return None
+        return manifest if "slot" in manifest else None
 
-    def is_finished(self, name: str, version: str | None = None) -> bool:
+    def _finished_manifest(self, name: str) -> dict:
+        manifest = self._manifest(name)
+        if manifest is None:
+            raise FileNotFoundError(f"{self.tables.folder} holds no finished {name!r}.")
+        return manifest
+
+    def is_finished(self, name: str, version: Any = None) -> bool:
         """Whether the block was stored completely and, if one is given, from inputs of this ``version``."""
         manifest = self._manifest(name)
         return manifest is not None and version in (None, manifest["version"])
 
+    def version(self, name: str) -> Any:
+        """The version of the inputs from which a finished block was made."""
+        return self._finished_manifest(name)["version"]
+
     def load(self, name: str) -> DataFrame:
         """A finished block."""
-        manifest = self._manifest(name)
-        if manifest is None:
-            raise FileNotFoundError(f"{self.tables.folder} holds no finished block {name!r}.")
-        return self.tables.read(name, StructType.fromJson(manifest["schema"]))
+        manifest = self._finished_manifest(name)
+        return self.tables.substore(name).read(manifest["slot"], StructType.fromJson(manifest["schema"]))
+
+    def _write(self, name: str, df: DataFrame, keys: Sequence[str], version: Any, check: bool) -> DataFrame:
+        slot = _SLOTS[(self._manifest(name) or {}).get("slot") == _SLOTS[0]]
+        stored = TableStore(self.tables.spark, self.tables.claim(name)).write(slot, df)
+        if check:
+            require_unique(stored, keys, name)
+        manifest = {"keys": list(keys), "version": version, "slot": slot, "schema": stored.schema.jsonValue()}
+        files.write_json(self.tables.spark, self._manifest_path(name), manifest)
+        return stored
 
-    def save(self, name: str, df: DataFrame, keys: Sequence[str], version: str = "") -> DataFrame:
+    def save(self, name: str, df: DataFrame, keys: Sequence[str], version: Any = "") -> DataFrame:
         """Store a block and return it as stored. Bad keys raise, and leave an earlier block as it was."""
         require_columns(df, keys, name)
-        computed = checkpoint(df)
-        require_unique(computed, keys, name)
-        stored = self.tables.write(name, computed)
-        manifest = {"keys": list(keys), "version": version, "schema": stored.schema.jsonValue()}
-        files.write_json(self.tables.spark, self._manifest_path(name), manifest)
-        return stored
+        return self._write(name, df, keys, version, check=True)
+
+    def copy_from(self, other: BlockStore, name: str) -> None:
+        """Take over a finished block of another store, with its version."""
+        manifest = other._finished_manifest(name)
+        self._write(name, other.load(name), manifest["keys"], manifest["version"], check=False)
 
     def build(
-        self, blocks: Sequence[Block], inputs: Any, reuse: bool = True, refresh: Collection[str] = (), version: str = ""
+        self,
+        blocks: Sequence[Block],
+        inputs: Any,
+        reuse: bool = True,
+        refresh: Collection[str] = (),
+        version: Callable[[Block], Any] = lambda block: "",
     ) -> dict[str, str]:
         """Bring the blocks into the store, and tell for each whether it was 'reused' or 'computed'.
 
         With ``reuse``, a finished block is left untouched unless ``refresh`` names it or it was
-        made from another ``version`` of the inputs.
+        made from another ``version`` of its own inputs. A version is any value that JSON can hold.
         """
         names = [block.name for block in blocks]
         if len(set(names)) < len(names):
@@ -83,9 +111,10 @@ class BlockStore:
             raise ValueError(f"Cannot refresh blocks that are not being built: {sorted(unknown)}.")
 
         def bring(block: Block) -> str:
-            if reuse and block.name not in refresh and self.is_finished(block.name, version):
+            current = version(block)
+            if reuse and block.name not in refresh and self.is_finished(block.name, current):
                 return "reused"
-            self.save(block.name, block.build(inputs), block.keys, version)
+            self.save(block.name, block.build(inputs), block.keys, current)
             return "computed"
 
         return dict(zip(names, map_concurrently(self.tables.spark, bring, blocks), strict=True))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from talentloom.functions.names import clean_header
@@ -50,6 +52,9 @@ MODEL_OUTPUT_COLUMNS = {
     "token_vectors": {"token": "string", "vector": "array<float>"},
 }
 
+# The sources without free text, whose CSV records are known to be single lines.
+SINGLE_LINE_SOURCES = ("overtime_months",)
+
 _COLUMNS = SOURCE_COLUMNS | MODEL_OUTPUT_COLUMNS
 
 
@@ -58,39 +63,64 @@ def declared_schema(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in _COLUMNS[name].items())
 
 
-def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    if name != "career_survey":
-        return read_csv_typed(spark, path, declared_schema(name))
+def read_survey(spark: SparkSession, path: str) -> DataFrame:
+    """A survey's CSV file: the employee, and each other column as a question under its cleaned header."""
     answers = read_csv_text(spark, path, clean=clean_header)
-    require_columns(answers, [EMPLOYEE], name)
-    questions = [column for column in answers.columns if column != EMPLOYEE]
-    if len(questions) != len(QUESTIONS):
-        raise MissingColumnError(f"{name} has {len(questions)} question columns instead of {len(QUESTIONS)}.")
-    return answers.select(EMPLOYEE, *questions)
+    require_columns(answers, [EMPLOYEE], path)
+    return answers.select(EMPLOYEE, *answers.drop(EMPLOYEE).columns)
+
+
+def numbered_questions(survey: DataFrame) -> DataFrame:
+    """The survey with its questions, however many, named ``q01``, ``q02`` and so on."""
+    return survey.toDF(EMPLOYEE, *(f"q{number:02}" for number in range(1, len(survey.columns))))
+
+
+def _read_csv(spark: SparkSession, path: str, name: str, single_line: Collection[str]) -> DataFrame:
+    if name == "career_survey":
+        return read_survey(spark, path)
+    return read_csv_typed(spark, path, declared_schema(name), multi_line=name not in single_line)
 
 
-def read_csv_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``{name}.csv``, a file or a folder of files. Question columns are named after their headers."""
+def read_csv_source(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    single_line: Collection[str] = SINGLE_LINE_SOURCES,
+    n_questions: int = len(QUESTIONS),
+) -> DataFrame:
+    """Read ``{name}.csv``, a file or a folder of files. Question columns are named after their headers.
+
+    One file of a ``single_line`` source is read by many tasks. A survey without ``n_questions`` questions fails.
+    """
     path = files.child(folder, f"{name}.csv")
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The source {name} is missing from {folder}.")
-    return _read_csv(spark, path, name)
+    table = _read_csv(spark, path, name, single_line)
+    if name == "career_survey" and len(table.columns) != n_questions + 1:
+        raise MissingColumnError(f"{name} has {len(table.columns) - 1} question columns instead of {n_questions}.")
+    return table
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """Where a table lies: delivered as ``{name}.parquet``, prepared as ``{name}``, or delivered as ``{name}.csv``."""
-    for suffix in (".parquet", "", ".csv"):
-        path = files.child(data_dir, name + suffix)
-        if files.exists(spark, path):
-            return path
-    raise FileNotFoundError(f"The table {name} is missing from {data_dir}.")
+    paths = (files.child(data_dir, name + suffix) for suffix in (".parquet", "", ".csv"))
+    return next((path for path in paths if files.exists(spark, path)), None)
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """:func:`find_table` for a table that must be there."""
+    path = find_table(spark, data_dir, name)
+    if path is None:
+        raise FileNotFoundError(f"The table {name} is missing from {data_dir}.")
+    return path
 
 
 def read_delivered(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A delivered Parquet or CSV table under its declared columns, with its values untouched."""
     columns = _COLUMNS[name]
     if path.endswith(".csv"):
-        return _read_csv(spark, path, name).toDF(*columns)
+        table = _read_csv(spark, path, name, SINGLE_LINE_SOURCES)
+        return numbered_questions(table) if name == "career_survey" else table
     if not path.endswith(".parquet"):
         raise ValueError(f"This job needs {name} as it was delivered, but {path} is already typed.")
     table = spark.read.parquet(path)

@@ -1,7 +1,7 @@
 """Tables that follow the lesson and HR logs.
 
-Rows arrive months late and all of them count, so there is no watermark. State is one small entry
-per output row, and every batch is aggregated before it is shuffled, which a hot key cannot upset.
+Rows arrive months late and all of them count, so there is no watermark. State is about one small entry
+per output row, and a batch is aggregated or salted before it is shuffled, which a hot key cannot upset.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from talentloom.plans.documents import FISCAL_YEARS
 from talentloom.plans.tables import type_source
 from talentloom.sources.staff import EMPLOYEE, declared_schema
 from talentloom.sources.store import TableStore
-from talentloom.streaming.tables import Arrivals, LiveTable, Upsert, append_batch
+from talentloom.streaming.tables import Arrivals, LiveTable, Upsert, append_batch, stored_or_empty
+
+_SHARES_OF_A_ROW = 256
 
 
 def _lessons(store: TableStore, arrivals: Arrivals) -> DataFrame:
@@ -28,16 +30,13 @@ def _lesson_counts() -> list[Column]:
     return [F.count("*").alias("lessons"), F.count_if(F.col("completed") == 1).alias("done")]
 
 
-def _keep_upserted(totals: DataFrame, sink: Upsert, arrivals: Arrivals) -> LiveTable:
-    query = arrivals.start(totals.writeStream.outputMode("update").foreachBatch(sink), sink.store, sink.name)
-    return LiveTable(query, sink.store, sink.name, totals.schema)
-
+def _keep_upserted(totals: DataFrame, store: TableStore, name: str, keys: list[str], arrivals: Arrivals) -> LiveTable:
+    sink = Upsert(store, name, keys, totals.schema)
+    return LiveTable(arrivals.start(totals.writeStream.outputMode("update").foreachBatch(sink), store, name), sink.read)
 
-def follow_lesson_features(store: TableStore, arrivals: Arrivals, partitions: int = 8) -> LiveTable:
-    """Keep ``lesson_totals`` current: each employee's lesson counts, completion and quiz means, and time span.
 
-    ``partitions`` is the number of hash partitions of the stored table. It must not change between starts.
-    """
+def follow_lesson_features(store: TableStore, arrivals: Arrivals) -> LiveTable:
+    """Keep ``lesson_totals`` current: each employee's lesson counts, completion and quiz means, and time span."""
     first, last = F.min("started_at"), F.max("started_at")
     totals = (
         _lessons(store, arrivals)
@@ -51,8 +50,7 @@ def follow_lesson_features(store: TableStore, arrivals: Arrivals, partitions: in
             elapsed_days(first, last).alias("span_days"),
         )
     )
-    partition = F.pmod(F.xxhash64(EMPLOYEE), F.lit(partitions))
-    return _keep_upserted(totals, Upsert(store, "lesson_totals", [EMPLOYEE], partition), arrivals)
+    return _keep_upserted(totals, store, "lesson_totals", [EMPLOYEE], arrivals)
 
 
 def follow_monthly_lessons(store: TableStore, arrivals: Arrivals) -> LiveTable:
@@ -62,25 +60,17 @@ def follow_monthly_lessons(store: TableStore, arrivals: Arrivals) -> LiveTable:
         "course_category": F.coalesce("course_category", F.lit("")),
     }
     dated = _lessons(store, arrivals).withColumns(keys).where("start_month IS NOT NULL")
-    sink = Upsert(store, "monthly_lessons", list(keys), calendar_year(F.col("start_month")))
-    return _keep_upserted(dated.groupBy(*keys).agg(*_lesson_counts()), sink, arrivals)
+    return _keep_upserted(dated.groupBy(*keys).agg(*_lesson_counts()), store, "monthly_lessons", list(keys), arrivals)
 
 
 def follow_hr_programs(store: TableStore, arrivals: Arrivals) -> LiveTable:
     """Keep ``hr_records`` current: every distinct HR row once, with its first date and fiscal year."""
     name = "hr_records"
     records = arrivals.read(store.spark, declared_schema("hr_programs"))
-    # dropDuplicates would shuffle every copy of a row to one task; an aggregation merges copies first.
-    # In a stream, current_timestamp is the batch's time, also on a replay, so a row is new while it has only one.
-    seen = (
-        records.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*records.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    dated = (
-        seen.where("is_new")
-        .select(*records.columns, first_date(F.col("held_on")).alias("first_date"))
-        .withColumn("fiscal_year", fiscal_year(F.col("first_date"), FISCAL_YEARS["hr"]))
-    )
-    writer = dated.writeStream.outputMode("update").foreachBatch(partial(append_batch, store, name))
-    return LiveTable(arrivals.start(writer, store, name), store, name, dated.schema)
+    # The copies of a row first meet within their share of the input, so that no task gets all of them.
+    share = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.file_block_start"), F.lit(_SHARES_OF_A_ROW))
+    unseen = records.withColumn("share", share).dropDuplicates().drop("share").dropDuplicates()
+    dated = unseen.withColumn("first_date", first_date(F.col("held_on")))
+    dated = dated.withColumn("fiscal_year", fiscal_year(F.col("first_date"), FISCAL_YEARS["hr"]))
+    writer = dated.writeStream.foreachBatch(partial(append_batch, store, name))
+    return LiveTable(arrivals.start(writer, store, name), partial(stored_or_empty, store, name, dated.schema))

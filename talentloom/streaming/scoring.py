@@ -3,29 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from talentloom.models.runs import Runs
-from talentloom.plans.feature_store import block_store, join_stored_blocks
+from talentloom.plans.feature_store import block_store, blocks_of_run, join_stored_blocks, require_encodings_of_run
+from talentloom.runtime import Scratch, broadcast_if_small, releasing_intermediates
 from talentloom.sources.blocks import Block
-from talentloom.sources.staff import declared_schema
+from talentloom.sources.staff import EMPLOYEE, declared_schema
 from talentloom.sources.store import TableStore
-from talentloom.streaming.tables import Arrivals, LiveTable
+from talentloom.streaming.tables import Arrivals, LiveTable, append_batch, stored_or_empty
+
+
+class RequestScorer:
+    """A stored run, loaded once, that scores pairs from the stored blocks. ``blocks`` must include those of the run."""
+
+    def __init__(self, store: TableStore, run_name: str, blocks: Sequence[Block]):
+        self._store, self._run = store, Runs(store)[run_name]
+        self._models, self._blocks = self._run.load(), blocks_of_run(self._run.tables, blocks)
+
+    def score(self, requests: DataFrame) -> DataFrame:
+        """Add the run's mean ``prediction``. Blocks whose encodings were fitted anew since training are refused."""
+        require_encodings_of_run(self._store, self._run.tables, self._blocks)
+        employees = broadcast_if_small(requests.select(EMPLOYEE))
+        features = join_stored_blocks(block_store(self._store), requests, self._blocks, employees)
+        return self._models.score(features, requests.columns).drop("fold_predictions")
 
 
 def score_requests(store: TableStore, run_name: str, blocks: Sequence[Block], requests: DataFrame) -> DataFrame:
-    """Add the mean ``prediction`` of a stored run to pairs, from stored blocks. Works alike on batches and streams."""
-    features = join_stored_blocks(block_store(store), requests, blocks)
-    return Runs(store)[run_name].load().score(features, requests.columns).drop("fold_predictions")
+    """Score one table of pairs with a :class:`RequestScorer`."""
+    return RequestScorer(store, run_name, blocks).score(requests)
 
 
 def follow_score_requests(store: TableStore, run_name: str, blocks: Sequence[Block], arrivals: Arrivals) -> LiveTable:
     """Append each arriving request and its score to ``request_scores``, exactly once across restarts.
 
-    The job holds no state: Spark's file sink records which batches it has committed.
+    The job holds no state. Each batch reads the blocks as they are then, and keeps only its own employees' rows.
     """
-    name = "request_scores"
-    scored = score_requests(store, run_name, blocks, arrivals.read(store.spark, declared_schema("test_pairs")))
-    writer = scored.writeStream.format("parquet").option("path", store.path(name))
-    return LiveTable(arrivals.start(writer, store, name), store, name, scored.schema)
+    name, schema = "request_scores", declared_schema("test_pairs")
+    scorer = RequestScorer(store, run_name, blocks)
+
+    def score_batch(requests: DataFrame, batch_id: int) -> None:
+        with Scratch(store.spark) as scratch, releasing_intermediates(store.spark):
+            append_batch(store, name, scorer.score(scratch.store(requests)), batch_id)
+
+    query = arrivals.start(arrivals.read(store.spark, schema).writeStream.foreachBatch(score_batch), store, name)
+    return LiveTable(query, partial(stored_or_empty, store, name, StructType.fromDDL(f"{schema}, prediction double")))

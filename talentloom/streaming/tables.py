@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from talentloom.operators.relational import union_all
-from talentloom.runtime import materialize
+from talentloom.operators.relational import latest_per_key, union_all
 from talentloom.sources import files
 from talentloom.sources.csv import READ_OPTIONS
 from talentloom.sources.store import TableStore
@@ -48,58 +47,66 @@ class LiveTable:
     """A started streaming job and the table that it maintains."""
 
     query: StreamingQuery
-    store: TableStore
-    name: str
-    schema: StructType
+    read: Callable[[], DataFrame]
 
     def wait(self) -> DataFrame:
         """Wait until the job stops, and return the table as stored."""
         self.query.awaitTermination()
-        return stored_or_empty(self.store, self.name, self.schema).select(*self.schema.names)
+        return self.read()
 
 
 def stored_or_empty(store: TableStore, name: str, schema: StructType) -> DataFrame:
-    """A stored table, or no rows if nothing has been written to it yet."""
+    """The columns ``schema`` of a stored table, or no rows if nothing has been written to it yet."""
     if files.exists(store.spark, store.path(name)):
-        return store.read(name, schema)
+        return store.read(name, schema).select(*schema.names)
     return store.spark.createDataFrame([], schema).limit(0)
 
 
-def _replace_partitions(df: DataFrame, column: str, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-
-
 def append_batch(store: TableStore, name: str, rows: DataFrame, batch_id: int) -> None:
     """Add a micro-batch as a partition of its own, which a replay of the batch replaces."""
-    _replace_partitions(rows.withColumn("batch", F.lit(batch_id)), "batch", store.claim(name))
+    writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(store.claim(name))
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """A ``foreachBatch`` sink that keeps one row per key, and rewrites only the partitions that changed.
+    """A ``foreachBatch`` sink that keeps the latest row of each key, at a cost that follows the batch.
 
-    ``partition`` is an integer expression of the keys. The merged partitions are staged before they
-    replace the stored ones, so a job that dies while replacing them finishes from the staged copy.
+    A batch writes only its changed rows, with its number as ``batch``. Every ``compact_every``-th batch writes the
+    whole table instead, and readers start from there. Batches take turns in a ring of folders, twice as many as readers
+    need, so the table does not grow with its age and a job that dies half-way has overwritten nothing in use.
+    ``compact_every`` must not change between starts.
     """
 
     store: TableStore
     name: str
     keys: Sequence[str]
-    partition: Column
-
-    def stage(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """The full new content of the partitions that a batch touches, as staged."""
-        # Also on a replay: Spark commits a batch's state only if all its rows are consumed.
-        changed = materialize(changes.withColumn("part", self.partition.cast("int")))
-        staging = f"{self.name}_staged"
-        finished = files.child(self.store.path(staging), f"_batch_{batch_id}")
-        if not files.exists(self.store.spark, finished):
-            touched = [row.part for row in changed.select("part").distinct().collect()]
-            stored = stored_or_empty(self.store, self.name, changed.schema).where(F.col("part").isin(touched))
-            merged = union_all([stored.join(changed, list(self.keys), "left_anti"), changed])
-            self.store.write(staging, merged.hint("rebalance", "part"))
-            files.write_bytes(self.store.spark, finished, b"")
-        return self.store.read(staging, changed.schema)
+    schema: StructType
+    compact_every: int = 16
+
+    def _slot(self, batch_id: int) -> str:
+        return files.child(self.store.path(self.name), f"slot={batch_id % (2 * self.compact_every)}")
+
+    @property
+    def _marker(self) -> str:
+        return files.child(self.store.path(self.name), "_last_batch.json")
+
+    def _changes_up_to(self, last: int) -> DataFrame:
+        slots = [self._slot(batch_id) for batch_id in range(last - last % self.compact_every, last + 1)]
+        return self.store.spark.read.schema(StructType(list(self.schema)).add("batch", "long")).parquet(*slots)
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        _replace_partitions(self.stage(changes, batch_id), "part", self.store.claim(self.name))
+        self.store.claim(self.name)
+        rows = changes.withColumn("batch", F.lit(batch_id).cast("long"))
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            rows = latest_per_key(union_all([rows, self._changes_up_to(batch_id - 1)]), self.keys, "batch")
+        rows.write.mode("overwrite").parquet(self._slot(batch_id))
+        files.write_json(self.store.spark, self._marker, batch_id)
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+        spark = self.store.spark
+        if not files.exists(spark, self._marker):
+            return spark.createDataFrame([], self.schema).limit(0)
+        changes = self._changes_up_to(files.read_json(spark, self._marker))
+        return latest_per_key(changes, self.keys, "batch").drop("batch")

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -7,13 +9,17 @@ from pyspark.sql import functions as F
 
 from talentloom.functions.names import clean_name
 from talentloom.operators.keys import MissingColumnError, RepeatedKeyError
-from talentloom.operators.labels import Vocabulary
+from talentloom.operators.labels import Vocabulary, vocabulary_table
 from talentloom.plans import pairs
-from talentloom.plans.feature_store import block_store, build_feature_store, update_feature_store
+from talentloom.plans.delivery import folded_features
+from talentloom.plans.feature_store import FEATURE_BLOCKS, block_store, build_feature_store, update_feature_store
+from talentloom.plans.tables import StaffTables
 from talentloom.plans.trainings import HR_LABEL_COUNTS
+from talentloom.runtime import local_table, shared_folder
 from talentloom.sources.blocks import Block, BlockStore
-from tests.made_up import write_tables
-from tests.support import records, table_records
+from talentloom.sources.store import TableStore
+from tests.made_up import odd_tables, write_tables
+from tests.support import final_plan, records, table_records
 
 
 def numbers_block(spark, name: str, value: str = "id * 2") -> Block:
@@ -34,7 +40,7 @@ def test_a_stopped_build_resumes_where_it_broke(spark, store):
     assert blocks.build([good, other], 6, refresh=["other"]) == {"good": "reused", "other": "computed"}
     assert file_stamps(store.path("good")) == before
     assert (blocks.load("good").count(), blocks.load("other").count()) == (5, 6)
-    assert blocks.build([good], 7, version="new") == {"good": "computed"}
+    assert blocks.build([good], 7, version=lambda block: "new") == {"good": "computed"}
 
 
 def test_rows_without_a_whole_manifest_are_no_block(spark, store):
@@ -58,8 +64,18 @@ def test_bad_keys_are_refused_and_the_stored_block_stays(spark, store):
     assert blocks.load("block").count() == 3
 
 
-def test_all_blocks_are_stored_with_their_shapes(spark, odd_dir, store):
-    report = {row["block"]: row for row in records(build_feature_store(spark, odd_dir, store.folder))}
+@pytest.fixture(scope="module")
+def built(spark, tmp_path_factory):
+    """A copy of the odd tables, a store with all their blocks, and the report of the build."""
+    folder = write_tables(tmp_path_factory.mktemp("data"), odd_tables())
+    store, left_over = TableStore(spark, str(tmp_path_factory.mktemp("built"))), set(Path(shared_folder(spark)).glob("s*"))
+    report = {row["block"]: row for row in records(build_feature_store(spark, folder, store.folder))}
+    assert set(Path(shared_folder(spark)).glob("s*")) == left_over, "the build should release its intermediate tables"
+    return folder, store, report
+
+
+def test_all_blocks_are_stored_with_their_shapes(built):
+    odd_dir, store, report = built
     assert len(report) == 21
     assert sum(row["keyed_by"] == "employee" for row in report.values()) == 14
     n_train, n_test = (len(table_records(odd_dir, name)) for name in ("train_pairs", "test_pairs"))
@@ -86,6 +102,36 @@ def test_all_blocks_are_stored_with_their_shapes(spark, odd_dir, store):
         assert columns == list(map(clean_name, columns))
 
 
+def test_the_blocks_are_joined_once_and_only_narrow_rows_meet_the_folds(spark, built, many_tasks):
+    folder, store, _ = built
+    plan = final_plan(folded_features(StaffTables(spark, folder), store, FEATURE_BLOCKS))
+    assert len(re.findall(r"FileScan parquet \[[^]]*hours_median", plan)) == 1
+    # The last join's result, the only place where all features are together, is not shuffled again.
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+    assert re.search(r"SortMergeJoin.*", plan)[0].endswith("LeftOuter")
+
+
+def test_new_requests_leave_all_employee_blocks_as_they_are(spark, built):
+    folder, store, _ = built
+    Path(folder, "test_pairs.parquet").touch()
+    report = records(update_feature_store(spark, folder, store.folder))
+    assert [row["outcome"] for row in report if row["keyed_by"] == "employee"] == ["reused"] * 14
+    assert sum(row["outcome"] == "computed" for row in report) == 5
+
+
+def test_a_block_needs_only_its_own_sources(spark, odd_dir, tmp_path, store):
+    shutil.copy(f"{odd_dir}/hr_programs.parquet", tmp_path)
+    assert update_feature_store(spark, str(tmp_path), store.folder, [HR_LABEL_COUNTS]).first().outcome == "computed"
+
+
+def test_the_vocabulary_table_has_no_limit_and_names_labels_like_the_columns(spark):
+    labels = ["a b", "a-b", "A.b", "a_b_2", "a b 4", "a_b 2", "🌱", "🌲", "営業 ", "", None]
+    few = dict.fromkeys(["x", "x_a"], local_table(spark, [(label, "b") for label in labels], "x string, x_a string"))
+    assert Vocabulary.from_frame(vocabulary_table(few)) == Vocabulary.fit(few)
+    many = vocabulary_table({"x": spark.range(50_000).selectExpr("translate(id, '123', '+-*') AS x")})
+    assert many.selectExpr("count(DISTINCT lower(feature_name))", "max(code)").first() == (50_000, 49_999)
+
+
 def test_a_stored_vocabulary_gives_other_data_the_same_columns(spark, odd_dir, sample_dir, store):
     vocabulary = Vocabulary.from_frame(pairs.label_vocabulary(spark, odd_dir, store.folder))
     update_feature_store(spark, odd_dir, store.folder, [HR_LABEL_COUNTS])

@@ -69,20 +69,15 @@ def test_each_fold_validates_on_its_rows_and_trains_on_the_rest(spark, odd_dir):
     assert sorted(row[:4] for row in splits.fold_datasets(spark, odd_dir).collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize(
-    ("n_groups", "max_rows", "max_mixes", "slack"),
-    [(4, 6, 1000, 1), (300, 6, 1000, 1), (200, 40, 1000, 1), (300, 6, 1, 3)],
-)
-def test_whole_groups_balance_both_labels(spark, n_groups, max_rows, max_mixes, slack):
+@pytest.mark.parametrize(("n_groups", "max_rows"), [(4, 6), (300, 6), (200, 40), (600, 150)])
+def test_whole_groups_balance_both_labels(spark, n_groups, max_rows):
     rows = uneven_groups(n_groups, max_rows)
-    assigned = folds.balanced_group_folds(
-        local_table(spark, rows, SCHEMA), "employee_id", "target", 4, max_mixes=max_mixes
-    )
+    assigned = folds.balanced_group_folds(local_table(spark, rows, SCHEMA), "employee_id", "target", 4)
     fold_of = group_folds_of(records(assigned))
     assert set(fold_of.values()) == {0, 1, 2, 3}
     for label in (0, 1):
         counts = Counter(fold_of[group] for group, _, target in rows if target == label)
-        assert all(abs(counts[fold] - counts.total() / 4) <= slack * max_rows for fold in range(4))
+        assert all(abs(counts[fold] - counts.total() / 4) <= max_rows for fold in range(4))
 
 
 @pytest.mark.parametrize(

@@ -6,11 +6,13 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from talentloom.operators.keys import MissingColumnError
 from talentloom.plans import career, career_sql, ingest, lessons, lessons_sql, profiles
 from talentloom.plans.tables_sql import DIGITAL, LESSONS
-from talentloom.sources.staff import SOURCE_COLUMNS
+from talentloom.runtime import settings
+from talentloom.sources.staff import SOURCE_COLUMNS, read_csv_source
 from talentloom.sources.store import TableStore
 from tests.support import assert_matches_sql, records, run_sql, table_records
 
@@ -108,3 +110,17 @@ def test_feature_jobs_read_the_prepared_tables(spark, odd_dir, delivery, store):
     assert_matches_sql(lessons.lesson_features(spark, store.folder), lessons_sql.LESSON_FEATURES, odd_dir)
     with pytest.raises(ValueError, match="as it was delivered"):
         profiles.profile_columns(spark, store.folder)
+
+
+def test_one_file_of_single_lines_is_read_by_many_tasks(spark, odd_dir, delivery):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        overtime = read_csv_source(spark, delivery, "overtime_months").withColumn("task", F.spark_partition_id())
+        rows = records(overtime)
+    assert len(rows) == len(table_records(odd_dir, "overtime_months")) and len({row["task"] for row in rows}) > 8
+
+
+def test_a_survey_can_have_any_number_of_questions(spark, tmp_path, store):
+    (tmp_path / "short.csv").write_text('who,"a\nb",A b,positive\nx,５ yes," 4",1\ny,,"4, ""sure""",4\n', encoding="utf-8")
+    rows = sorted(ingest.ingest_survey_forms(spark, str(tmp_path), ["short"], store.folder).collect())
+    assert rows == [("short", "x", 3, [5, None, 1], 1, 2, 0.2), ("short", "y", 3, [None, 4, 4], 2, 1, 0.4)]
+    assert store.substore("surveys").read("short").columns[:5] == ["employee_id", "ab", "Ab_2", "positive_2", "positive"]

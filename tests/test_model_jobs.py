@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import shutil
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -13,10 +15,16 @@ from talentloom.models.boosting import Boosting
 from talentloom.models.runs import Runs
 from talentloom.models.segments import SegmentedRun
 from talentloom.models.tuning import SEARCH_SPACE
-from talentloom.plans import basic_model, boosted, text_models
+from talentloom.plans import basic_model, boosted, stored_runs, text_models
 from talentloom.plans.delivery import INTEREST
+from talentloom.plans.feature_store import FEATURE_BLOCKS, read_model_tables, update_feature_store
+from talentloom.plans.pairs import CATEGORY_CODES
+from talentloom.sources.staff import raw_table
 from talentloom.sources.store import TableStore
-from tests.support import csv_records, labelled_auc, records, table_records
+from talentloom.streaming.jobs import catch_up_score_requests
+from talentloom.streaming.scoring import score_requests
+from tests.made_up import learnable_tables, write_tables
+from tests.support import csv_records, labelled_auc, records, sample_folder, table_records
 
 SMALL_TREES = Boosting(max_depth=2, min_leaf_rows=20, feature_share=1.0, max_rounds=8)
 
@@ -54,22 +62,29 @@ def delivered(path: str) -> list:
     return [float(row["target"]) if row["target"] else None for row in rows]
 
 
-def test_boosted_run(spark, learnable_dir, store):
-    rows = records(boosted.boosted_cv_run(spark, learnable_dir, store.folder, "mine", SMALL_TREES, leave_out=("q02",)))
+@pytest.fixture(scope="module")
+def trained(spark, learnable_dir, store):
+    """What the run 'mine' predicted when it was trained."""
+    return records(boosted.boosted_cv_run(spark, learnable_dir, store.folder, "mine", SMALL_TREES, leave_out=("q02",)))
+
+
+@pytest.fixture
+def no_training(trained, monkeypatch):
+    monkeypatch.delattr(Boosting, "fit")
+
+
+def test_boosted_run(learnable_dir, store, trained):
+    rows = trained
     assert_scores_every_pair(rows, learnable_dir, range(4))
     assert_employees_whole(rows)
     assert labelled_auc(rows) > 0.85
     assert all(0 <= row["prediction"] <= 1 for row in rows)
     run = Runs(store)["mine"]
     assert json.loads(Path(run.tables.path("settings.json")).read_text())["learner"]["max_depth"] == 2
-    assert store.read("train_table").columns == store.read("test_table").columns
-    assert set(store.read("train_table").columns) - set(run.load().encoding.features) == {
-        "employee_id",
-        "category",
-        "target",
-        "q02",
-    }
-    again = records(Runs(store).score("mine", store.read("test_table")))
+    train, test = read_model_tables(run.tables)
+    assert train.columns == test.columns
+    assert set(train.columns) - set(run.load().encoding.features) == {"employee_id", "category", "target", "fold", "q02"}
+    again = records(Runs(store).score("mine", test))
     assert requested_scores(again, learnable_dir) == requested_scores(rows, learnable_dir)
 
 
@@ -82,7 +97,7 @@ def test_blend_submission(spark, learnable_dir, store):
     assert delivered(store.path("submission_blend")) == requested_scores(rows, learnable_dir, "blended")
 
 
-def test_category_models(spark, learnable_dir, store):
+def test_category_models(spark, learnable_dir, store, monkeypatch):
     rows = records(boosted.category_models_run(spark, learnable_dir, store.folder, "apart", SMALL_TREES))
     assert_scores_every_pair(rows, learnable_dir, range(3))
     assert labelled_auc(rows) > 0.85
@@ -91,9 +106,64 @@ def test_category_models(spark, learnable_dir, store):
     assert delivered(run.tables.path("submission")) == requested_scores(rows, learnable_dir)
     assert list(SegmentedRun(run, INTEREST, "category", 3).of("営業").load().models) == [0, 1, 2]
 
-
-def test_importance_report(spark, learnable_dir, store):
-    report = boosted.feature_importance_report(spark, learnable_dir, store.folder, settings=SMALL_TREES)
+    monkeypatch.delattr(Boosting, "fit")
+    again = records(stored_runs.score_stored_category_run(spark, learnable_dir, store.folder, "apart"))
+    earlier = {pair_of(row): row for row in rows}
+    assert Counter(map(pair_of, again)) == dict.fromkeys(earlier, 3)
+    for row in again:
+        assert row["held_out"] == (row["fold"] == earlier[pair_of(row)]["fold"])
+        if row["held_out"] or row["target"] is None:
+            score = row["prediction" if row["held_out"] else "pair_mean"]
+            assert score == row["run_prediction"] == earlier[pair_of(row)]["prediction"]
+
+
+def test_a_run_is_evaluated_from_its_folder_after_other_jobs_ran(spark, store, trained, no_training):
+    rows = records(stored_runs.evaluate_run(spark, store.folder, "mine"))
+    earlier = {pair_of(row): row["prediction"] for row in trained if row["target"] is not None}
+    assert all(row["prediction"] == row["run_prediction"] == earlier.pop(pair_of(row)) for row in rows) and not earlier
+    curves = stored_runs.run_learning_curves(spark, store.folder, "mine").collect()
+    for row in {(row["fold"], row["category"]): row for row in rows}.values():
+        fold, category = ([other for other in rows if other[key] == row[key]] for key in ("fold", "category"))
+        aucs = [row[name] for name in ("fold_auc", "category_auc", "pooled_auc")]
+        assert aucs == pytest.approx([labelled_auc(fold), labelled_auc(category), labelled_auc(rows)])
+        losses = [-np.log(other["prediction"] if other["target"] else 1 - other["prediction"]) for other in fold]
+        assert row["curve_loss"] == pytest.approx(np.mean(losses))
+        assert row["kept_rounds"] == sum(point.fold == row["fold"] for point in curves)
+    with pytest.raises(FileNotFoundError):
+        stored_runs.evaluate_run(spark, store.folder, "never trained")
+
+
+def test_new_values_leave_the_scores_of_untouched_pairs_unchanged(
+    spark, learnable_dir, store, trained, no_training, tmp_path
+):
+    tables = learnable_tables()
+    tables["test_pairs"].append((2, "newcomer", "A category that sorts first"))
+    tables["digital_trainings"].append(("newcomer", "2024-05-01 09:00:00", "DX 基礎", "SQL"))
+    tables["overtime_months"].append(("newcomer", date(2025, 1, 1), 9.0))
+    lesson = ("newcomer", 99, "新講座", "Drill", 1, "第1回", "2025/1/5 9:00", None, 50.0, None, True, "新分野")
+    tables["lesson_activity"] += [lesson] * 50
+    later = write_tables(tmp_path / "later", tables)
+    before = requested_scores(trained, learnable_dir)
+
+    update_feature_store(spark, later, store.folder)
+    requests = raw_table(spark, later, "test_pairs")
+    assert requested_scores(records(score_requests(store, "mine", FEATURE_BLOCKS, requests)), learnable_dir) == before
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{later}/test_pairs.parquet", tmp_path / "inbox")
+    streamed = catch_up_score_requests(spark, str(tmp_path / "inbox"), store.folder, "mine")
+    assert requested_scores(records(streamed), learnable_dir) == before
+
+    update_feature_store(spark, later, store.folder, [CATEGORY_CODES], reuse=False)
+    with pytest.raises(ValueError, match="category_codes was fitted anew"):
+        score_requests(store, "mine", FEATURE_BLOCKS, requests)
+    rebuilt = {pair_of(row): row for row in records(stored_runs.score_new_arrivals(spark, later, store.folder, "mine"))}
+    assert all(rebuilt[pair_of(row)]["prediction"] == row["prediction"] for row in trained)
+    newcomer = rebuilt["newcomer", "A category that sorts first"]
+    assert [newcomer[name] for name in ("category_code", "known_lessons", "course_svd")] == [None, 0, None]
+
+
+def test_importance_report(spark, learnable_dir, store, no_training):
+    report = stored_runs.feature_importance_report(spark, learnable_dir, store.folder, "mine")
     rows = records(report.orderBy("place"))
     assert [row["place"] for row in rows] == list(range(1, 101))
     assert "q01" in [row["feature"] for row in rows[:2]]
@@ -127,12 +197,31 @@ def test_class_weights_come_from_the_other_folds(spark, learnable_dir):
     assert np.mean([row["prediction"] for row in rows]) > 1.3 * np.mean([row["target"] for row in rows])
 
 
+def test_class_weights_double_the_mean_score_on_the_large_sample(spark):
+    rows = records(basic_model.class_weighted_model(spark, sample_folder("sf0.1")))
+    assert labelled_auc(rows) >= 0.62
+    assert np.mean([row["prediction"] for row in rows]) > 2 * np.mean([row["target"] for row in rows])
+
+
+def test_hooks_thin_the_training_rows_and_rank_each_models_scores(spark, learnable_dir, store):
+    rows = records(basic_model.cv_run_with_hooks(spark, learnable_dir, store.folder, settings=SMALL_TREES))
+    interested = {row["employee_id"] for row in rows if row["target"] == 1}
+    for row in rows[::7]:
+        labelled = row["target"] is not None
+        peers = [other for other in rows if other["fold"] == row["fold"] and (other["target"] is not None) == labelled]
+        own = [other["adjusted"] for other in rows if pair_of(other) == pair_of(row)]
+        assert row["adjusted"] == pytest.approx(np.mean([peer["probability"] <= row["probability"] for peer in peers]))
+        assert len(own) == (1 if labelled else 4) and row["prediction"] == pytest.approx(np.mean(own))
+        assert row["train_rows"] == sum(r["employee_id"] in interested and r["fold"] != row["fold"] for r in rows)
+    assert Runs(store)["hooked"].tables.read("fold_auc").first().pooled_auc == pytest.approx(labelled_auc(rows))
+
+
 def test_learning_curves_are_stored_with_their_models(spark, learnable_dir, store):
     rows = records(basic_model.learning_curves(spark, learnable_dir, store.folder).orderBy("round_no"))
     for fold in range(4):
         curve = [row for row in rows if row["fold"] == fold]
         assert len(curve) >= 10 and curve[-1]["train_loss"] < curve[0]["train_loss"]
-        assert records(Runs(store)["basic"].fold_store(fold).read("learning_curve").orderBy("round_no")) == curve
+        assert records(Runs(store)["curves"].fold_store(fold).read("learning_curve").orderBy("round_no")) == curve
 
 
 def test_permutation_importance_finds_the_signal(spark, learnable_dir):

@@ -16,9 +16,8 @@ from talentloom.models.fold_model import Ensemble
 from talentloom.models.inspection import importance_summary, learning_curve, permutation_drops, shuffled_copies
 from talentloom.models.runs import Run
 from talentloom.models.segments import SegmentedRun
-from talentloom.models.training import EstimatorLearner, FoldedData, Task
+from talentloom.models.training import EstimatorLearner, FoldedData, Task, hold_out, linear_text_learner
 from talentloom.models.tuning import Trial, TunedBoosting, best_trial
-from talentloom.operators.folds import is_held_out
 from talentloom.operators.keys import MissingColumnError
 from talentloom.runtime import local_table
 from tests.support import labelled_auc, pairwise_auc, records
@@ -100,6 +99,30 @@ def test_too_few_groups_to_stop_on_still_end(spark):
     assert tiny.fit(0, Boosting()).details["rounds"] < 10
 
 
+def test_two_groups_are_enough_to_hold_one_out(data):
+    fitting, stopping = hold_out(data.rows, TASK._replace(group="fold"), 0.01, 1)
+    assert sorted([{row.fold for row in part.collect()} for part in (fitting, stopping)], key=min) == [{0}, {1}]
+
+
+def test_a_low_rate_is_not_mistaken_for_a_stall(data):
+    assert data.fit(0, replace(QUICK, stop_on="logloss", learning_rate=0.001, max_rounds=25)).details["rounds"] > 20
+
+
+def test_every_fit_records_both_loss_curves(data):
+    settings = replace(QUICK, stop_on="logloss", balance_classes=True)
+    model, (training, validation) = data.fit(0, settings), data.split(0)
+    fitting, _ = hold_out(training, TASK, settings.stopping_share, settings.seed)
+    for name, rows in {"train_loss": fitting, "valid_loss": validation}.items():
+        labels, scores = np.array(model.predict(rows).select("target", "prediction").collect()).T
+        assert len(model.details[name]) == model.details["rounds"]
+        assert model.details[name][-1] == pytest.approx(-np.log(np.where(labels == 1, scores, 1 - scores)).mean())
+
+
+def test_the_linear_fit_runs_until_its_tolerance(data):
+    rough, fine = (data.fit(0, linear_text_learner(tolerance=tolerance)).details for tolerance in (0.1, 1e-10))
+    assert 0 < rough["steps"] < fine["steps"]
+
+
 def test_staged_margins_equal_the_model_cut_after_each_round(spark, data, models):
     staged = staged_margins(models[0].classifier, data.rows, ["id"]).collect()
     for rounds in (1, 3, 4):
@@ -111,10 +134,9 @@ def test_staged_margins_equal_the_model_cut_after_each_round(spark, data, models
 def test_stopping_on_auc_keeps_the_best_round(spark, data, store):
     settings = replace(QUICK, stop_on="auc", patience=2, max_rounds=8)
     Run(store).save({0: data.fit(0, settings)}, {})
-    training = data.split(0)[0]
-    stopping = is_held_out("id", settings.stopping_share, settings.seed)
-    uncut = replace(data, rows=data.rows.where(~stopping)).fit(0, replace(settings, stop_on=None))
-    staged = records(staged_margins(uncut.classifier, training.where(stopping), ["target"]))
+    fitting, stopping = hold_out(data.split(0)[0], TASK, settings.stopping_share, settings.seed)
+    uncut = replace(data, rows=fitting).fit(0, replace(settings, stop_on=None))
+    staged = records(staged_margins(uncut.classifier, stopping, ["target"]))
     aucs = [labelled_auc([row for row in staged if row["round_no"] == rounds], "margin") for rounds in range(1, 9)]
     assert aucs[Run(store).load().models[0].classifier.getNumTrees - 1] == max(aucs)
 
@@ -126,7 +148,9 @@ def test_patience_is_the_number_of_rounds_without_gain(patience, expected):
 
 def test_hooks_change_the_split_and_each_folds_prediction(data, table, store):
     hooked = replace(data, after_split=lambda train, valid: (train.where("target = 1"), valid.where("id < 10")))
-    out_of_fold, test = Run(store).cross_validate(hooked, table, QUICK, adjust=lambda probability: probability / 4)
+    out_of_fold, test = Run(store).cross_validate(
+        hooked, table, QUICK, lambda scored: scored.withColumn("prediction", F.col("prediction") / 4)
+    )
     assert [row.prediction for row in out_of_fold.collect()] == [0.25] * 10
     assert {row.prediction for row in test.collect()} == {0.25}
 
@@ -136,33 +160,47 @@ def test_any_mllib_classifier_can_be_cross_validated(data, table, store):
     assert labelled_auc(records(Run(store).cross_validate(data, table, learner).out_of_fold)) > 0.8
 
 
-def test_segments_are_modelled_apart_and_a_long_tail_gets_base_rates(table, store):
+def test_segments_of_any_size_get_their_own_stored_models(table, store):
     def run(rows, name):
         segmented = SegmentedRun(Run(store.substore(name)), Task(("id", "part"), "id", "target"), "part", 2)
+        folded = rows.join(segmented.folds(rows, seed=1), ["id", "part"])
         unseen = rows.limit(1).withColumn("part", F.lit("unseen"))
-        out_of_fold, test = segmented.cross_validate(rows, rows.union(unseen), ENCODING, QUICK, min_rows=20, seed=1)
-        return records(out_of_fold.orderBy("id")), {row.part: row.prediction for row in test.collect()}
-
-    parts = table.drop("fold").withColumn("part", F.expr("IF(id < 400, 'large', string(id div 7))"))
-    labelled, requested = run(parts, "first")
-    assert len(labelled) == 600 and labelled_auc(labelled[:400]) > 0.8
-    for row in labelled[400:]:
-        others = [
-            other["target"] for other in labelled if other["part"] == row["part"] and other["fold"] != row["fold"]
-        ]
-        assert row["prediction"] == pytest.approx(np.mean(others))
-    assert [part for part, prediction in requested.items() if prediction is None] == ["unseen"]
-    relabelled, _ = run(parts.withColumn("target", F.expr("IF(id < 400, target, 1)")), "second")
+        out_of_fold, test = segmented.cross_validate(folded, rows.union(unseen), ENCODING, QUICK)
+        return segmented, records(out_of_fold.orderBy("id")), {row.part: row.prediction for row in test.collect()}
+
+    part = "CASE WHEN id < 400 THEN 'large' WHEN id < 496 THEN 'small' WHEN id < 599 THEN 'no one' ELSE 'lone' END"
+    parts = table.drop("fold").withColumns({"part": F.expr(part), "noise": F.expr("IF(id < 400, noise, id % 2)")})
+    parts = parts.withColumn("target", F.expr("CASE part WHEN 'large' THEN target WHEN 'small' THEN id % 2 ELSE 0 END"))
+    segmented, labelled, requested = run(parts, "first")
+    assert labelled_auc(labelled[:400]) > 0.8 and labelled_auc(labelled[400:496]) == 1
+    assert [row["prediction"] for row in labelled[496:]] == [0.0] * 103 + [None]
+    assert [name for name, prediction in requested.items() if prediction is None] == ["unseen"]
+    for name in ("small", "no one", "lone"):
+        assert [model.encoding for model in segmented.of(name).load().models.values()] == [ENCODING] * 2
+    with pytest.raises(MissingColumnError, match="noise"):
+        segmented.run.load().score(parts.drop("noise"))
+    _, relabelled, _ = run(parts.withColumn("target", F.expr("IF(id < 400, target, 1)")), "second")
     assert relabelled[:400] == labelled[:400]
-    assert {row["prediction"] for row in relabelled[400:]} == {1.0}
 
 
 def test_tuning_fits_with_the_best_trial(data):
-    model = data.fit(0, TunedBoosting(QUICK, n_trials=2, trial_rounds=2))
+    model = data.fit(0, TunedBoosting(QUICK, n_trials=2))
     assert model.classifier.getMaxDepth() == model.details["best_trial"]["settings"]["max_depth"]
     assert best_trial([Trial(0, {}, None), Trial(1, {}, 0.0), Trial(2, {}, 0.0)]).number == 1
 
 
+def test_trials_stop_as_the_final_fit_does(data, monkeypatch):
+    rules, fit = [], Boosting.fit
+
+    def watched(settings, *arguments):
+        rules.append((settings.stop_on, settings.patience, settings.max_rounds))
+        return fit(settings, *arguments)
+
+    monkeypatch.setattr(Boosting, "fit", watched)
+    data.fit(0, TunedBoosting(replace(QUICK, stop_on="logloss", patience=2), n_trials=2))
+    assert rules == [("logloss", 2, 4)] * 3
+
+
 def test_the_signal_gains_most(spark, models):
     first, _, last = records(importance_summary(spark, models).orderBy("place"))
     assert first["feature"] == "signal"

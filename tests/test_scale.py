@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from talentloom import runtime
 from talentloom.operators.folds import group_kfold
 from talentloom.operators.ranking import row_numbers
-from talentloom.operators.relational import salted_join
+from talentloom.operators.relational import lookup_join, salted_join
 from talentloom.plans import affinity, documents, lessons, overtime, profiles, scores
 from talentloom.runtime import settings
 from tests.support import final_plan
@@ -88,6 +88,16 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_whole_by_several_tasks(spark)
     assert max(joined["task"].value_counts().field("counts").to_pylist()) < joined.num_rows / 2
 
 
+@pytest.mark.parametrize(("hot", "how"), [("7", "inner"), ("NULL", "left")])
+def test_a_lookup_too_large_to_broadcast_leaves_its_hot_key_spread_out(spark, many_tasks, hot, how):
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr(f"IF(id % 3 = 0, {hot}, id % 5000)"))
+    lookup = spark.range(4000).selectExpr("id AS key", "-id AS value")
+    joined = lookup_join(rows, lookup, "key", how, max_broadcast=50).withColumn("task", F.spark_partition_id()).toArrow()
+    expected = rows.join(lookup, "key", how).toArrow().sort_by("id")
+    assert joined.sort_by("id").select(expected.column_names).to_pydict() == expected.to_pydict()
+    assert max(joined["task"].value_counts().field("counts").to_pylist()) < 60_000 / 8
+
+
 def test_a_bounded_collect_gives_all_rows_or_none(spark):
     assert len(runtime.collect_at_most(spark.range(5), 5)) == 5
     assert runtime.collect_at_most(spark.range(6), 5) is None

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from talentloom.models.boosting import Boosting
 from talentloom.plans.basic_model import BASIC_BLOCKS, train_basic_run
@@ -91,22 +91,27 @@ def test_csv_files_can_arrive_too(store, inbox):
     assert (row.program_name, row.fiscal_year) == ("x\ny", 2022)
 
 
-def test_an_upsert_that_died_while_replacing_partitions_loses_nothing(spark, store):
+def test_an_upsert_writes_only_changes_and_survives_a_torn_compaction(spark, store):
     def rows(*values):
-        return local_table(spark, values, "id int, value string")
-
-    sink = Upsert(store, "table", ["id"], F.col("id") % 2)
-    sink(rows((1, "old"), (2, "old"), (4, "old")), 0)
-    untouched = sorted(Path(store.path("table"), "part=1").iterdir())
-    sink.stage(rows((2, "new")), 1)
-    rows().write.mode("overwrite").parquet(f"{store.path('table')}/part=0")
-    sink(rows((2, "new")), 1)
-    assert sorted(row[:2] for row in store.read("table").collect()) == [(1, "old"), (2, "new"), (4, "old")]
-    assert sorted(Path(store.path("table"), "part=1").iterdir()) == untouched
-
-
-def test_each_request_is_scored_once_and_as_in_a_batch(spark, learnable_dir, store, inbox):
-    train_basic_run(StaffTables(spark, learnable_dir), store, "run", Boosting(max_rounds=3))
+        return local_table(spark, values, "id int, value int")
+
+    sink = Upsert(store, "table", ["id"], rows().schema, compact_every=2)
+    sink(rows(*((key, 0) for key in range(50))), 0)
+    for batch in range(1, 6):
+        slot = Path(store.path("table"), f"slot={batch % 4}")
+        # What a writer that is killed leaves behind, made up for the test.
+        slot.mkdir(exist_ok=True)
+        (slot / "part-torn.parquet").write_bytes(b"PAR1")
+        assert sink.read().count() == 50
+        sink(rows((batch % 3, 100 - batch)), batch)
+        assert pq.read_table(slot).num_rows == (1 if batch % 2 else 50)
+    assert dict(sink.read().collect()) == dict.fromkeys(range(50), 0) | {0: 97, 1: 96, 2: 95}
+
+
+def test_each_request_is_scored_once_and_as_in_a_batch(spark, learnable_dir, store, inbox, tmp_path):
+    for name in ("train_pairs", "test_pairs", "career_survey", "overtime_months"):
+        shutil.copy(f"{learnable_dir}/{name}.parquet", tmp_path)
+    train_basic_run(StaffTables(spark, str(tmp_path)), store, "run", Boosting(max_rounds=3))
     scoring.follow_score_requests(store, "run", BASIC_BLOCKS, arrive(learnable_dir, "test_pairs", inbox, 1)).wait()
     the_rest = arrive(learnable_dir, "test_pairs", inbox, 0, 2)
     stored = jobs.catch_up_score_requests(spark, the_rest.folder, store.folder, "run")
