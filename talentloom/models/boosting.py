@@ -139,7 +139,7 @@ def staged_margins(model: GBTClassificationModel, encoded: DataFrame, keep: Sequ
     """Each row's log odds ``margin`` after every ``round_no`` from 1, walking each tree only once."""
     log_odds = constant_array(_leaf_log_odds(encoded.sparkSession, model), "array<double>")
     steps = F.transform(vector_to_array(F.col("_leaves")), lambda leaf, tree: log_odds[tree][leaf.cast("int")])
-    sums = F.aggregate(steps, F.array(F.lit(0.0)), lambda done, step: F.array_append(done, F.element_at(done, -1) + step))
+    sums = F.aggregate(steps, F.lit([0.0]), lambda done, step: F.array_append(done, F.element_at(done, -1) + step))
     located = model.copy().setLeafCol("_leaves").transform(encoded)
     return located.select(*keep, F.posexplode(sums).alias("round_no", "margin")).where("round_no > 0")
 

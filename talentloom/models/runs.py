@@ -42,7 +42,7 @@ class Run:
         return self.tables.substore(f"fold_{fold}")
 
     def part(self, value: str) -> Run:
-        """The run of one segment inside a run by segment. Its folder is named by a digest, as a label is no safe path."""
+        """The run of one of this run's segments. Its folder is named by a digest, as a label is no safe path."""
         return Run(self.tables.substore(f"segment_{hashlib.sha256(value.encode()).hexdigest()[:16]}"))
 
     def begin(self) -> None:

@@ -93,8 +93,8 @@ class EstimatorLearner:
 
 def linear_text_learner(strength: float = 0.01, tolerance: float = 1e-4) -> EstimatorLearner:
     """Ridge logistic regression for hashed words, run until it converges. Rare words are not scaled up."""
-    endless = 2**31 - 1
-    return EstimatorLearner(LogisticRegression(regParam=strength, maxIter=endless, standardization=False, tol=tolerance))
+    ridge = LogisticRegression(regParam=strength, maxIter=2**31 - 1, standardization=False, tol=tolerance)
+    return EstimatorLearner(ridge)
 
 
 def _laid_out(encoded: DataFrame, task: Task, values: int) -> DataFrame:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
-from functools import lru_cache
+from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +16,14 @@ from talentloom.sources import files
 
 MAX_TOKENIZER_BYTES = 128 << 20
 
-_LINE_END = re.compile(r"(?<=\S)(?=\n)")
-_CACHED_LINES = 50_000
-_CACHED_LINE_LENGTH = 200
+_LINE_END = r"(?U)(?=\n)(?<=\S)"
+
+
+def default_tokenizer() -> str:
+    """The byte-level vocabulary of 50,000 tokens, in the local folder that the variable ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError("Pass tokenizer_file, or set TOKENIZER_DIR to a folder that holds byte_bpe_50k.json.")
+    return f"file://{Path(os.environ['TOKENIZER_DIR'], 'byte_bpe_50k.json').absolute()}"
 
 
 def _keeps_lines_apart(definition: dict) -> bool:
@@ -41,7 +45,7 @@ def tokenize_documents(
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. Each text is encoded whole, and the
     ids are then cut to the model's context of ``max_tokens``. Rendered documents share most of their
-    lines, so where that gives the same ids, a task encodes each distinct line only once.
+    lines, so where that gives the same ids, each batch encodes its distinct lines only once.
     """
     spark = df.sparkSession
     content = files.read_bytes(spark, tokenizer_file, MAX_TOKENIZER_BYTES)
@@ -58,22 +62,15 @@ def tokenize_documents(
         tokenizer.encode_special_tokens = True
         tokenizer.no_padding()
         tokenizer.enable_truncation(max_tokens)
-
-        def ids_of(piece: str) -> np.ndarray:
-            return np.array(tokenizer.encode(piece, add_special_tokens=special_tokens).ids, np.int32)
-
-        remembered = lru_cache(_CACHED_LINES)(ids_of)
-
-        def ids_by_line(whole: str) -> np.ndarray:
-            lines = _LINE_END.split(whole)
-            parts = [remembered(line) if len(line) <= _CACHED_LINE_LENGTH else ids_of(line) for line in lines]
-            return np.concatenate(parts)[:max_tokens].copy()
-
         for texts in batches:
-            encoded = map(ids_by_line if by_line else ids_of, texts.fill_null("").to_pylist())
-            yield pa.array(list(encoded), pa.list_(pa.int32()))
-
-    length = F.size("input_ids")
-    return df.withColumn("input_ids", encode(text)).withColumns(
+            pieces = texts.flatten().dictionary_encode()
+            encoded = tokenizer.encode_batch_fast(pieces.dictionary.to_pylist(), add_special_tokens=special_tokens)
+            ids = pa.array([piece.ids for piece in encoded], pa.list_(pa.int32())).take(pieces.indices)
+            bounds = ids.offsets.take(pc.subtract(texts.offsets, texts.offsets[0]))
+            yield pc.list_slice(pa.ListArray.from_arrays(bounds, ids.values), 0, max_tokens)
+
+    whole, length = F.coalesce(F.col(text), F.lit("")), F.size("input_ids")
+    pieces = F.split(whole, _LINE_END) if by_line else F.array(whole)
+    return df.withColumn("input_ids", encode(pieces)).withColumns(
         {"attention_mask": F.array_repeat(F.lit(1), length), "n_tokens": length}
     )

@@ -52,7 +52,9 @@ def start_run(run: Run, store: TableStore, blocks: Sequence[Block], rows: DataFr
     """Give a run its own model table and encodings, so that no other job in the folder can change what it means."""
     run.begin()
     (train, test), _ = run_concurrently(
-        store.spark, lambda: write_model_tables(run.tables, rows), lambda: tie_features_to_run(store, run.tables, blocks)
+        store.spark,
+        lambda: write_model_tables(run.tables, rows),
+        lambda: tie_features_to_run(store, run.tables, blocks),
     )
     return ModelTables(train, test.drop("fold"))
 

@@ -185,7 +185,7 @@ def blocks_of_run(run: TableStore, known: Sequence[Block] = FEATURE_BLOCKS) -> l
 
 
 def require_encodings_of_run(store: TableStore, run: TableStore, blocks: Sequence[Block]) -> None:
-    """Fail if a stored block was built with other encodings than the run's, as its features would mislead the models."""
+    """Fail if a stored block was built with other encodings than the run's, as it would mislead the models."""
     for block in blocks:
         for name, version in block_store(store).version(block.name)["encodings"].items():
             if encoding_store(run).version(name) != version:

@@ -25,7 +25,9 @@ PAIR_TARGETS = Block(
     "pair_targets", PAIR, lambda tables: tables["train_pairs"].select(*PAIR, TARGET), sources=("train_pairs",)
 )
 _CODES = Block("category_codes", (CATEGORY,), _category_codes, sources=PAIR_TABLES)
-CATEGORY_CODES = Block(_CODES.name, _CODES.keys, lambda tables: tables.encoding(_CODES), sources=(), encodings=(_CODES,))
+CATEGORY_CODES = Block(
+    "category_codes", (CATEGORY,), lambda tables: tables.encoding(_CODES), sources=(), encodings=(_CODES,)
+)
 
 
 def pair_spine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentloom.functions.times import calendar_month, calendar_year, elapsed_days, first_date, fiscal_year
+from talentloom.functions.times import calendar_month, elapsed_days, first_date, fiscal_year
 from talentloom.operators.aggregates import value_stats
 from talentloom.plans.documents import FISCAL_YEARS
 from talentloom.plans.tables import type_source

@@ -68,7 +68,8 @@ def test_bad_keys_are_refused_and_the_stored_block_stays(spark, store):
 def built(spark, tmp_path_factory):
     """A copy of the odd tables, a store with all their blocks, and the report of the build."""
     folder = write_tables(tmp_path_factory.mktemp("data"), odd_tables())
-    store, left_over = TableStore(spark, str(tmp_path_factory.mktemp("built"))), set(Path(shared_folder(spark)).glob("s*"))
+    store = TableStore(spark, str(tmp_path_factory.mktemp("built")))
+    left_over = set(Path(shared_folder(spark)).glob("s*"))
     report = {row["block"]: row for row in records(build_feature_store(spark, folder, store.folder))}
     assert set(Path(shared_folder(spark)).glob("s*")) == left_over, "the build should release its intermediate tables"
     return folder, store, report

@@ -120,7 +120,8 @@ def test_one_file_of_single_lines_is_read_by_many_tasks(spark, odd_dir, delivery
 
 
 def test_a_survey_can_have_any_number_of_questions(spark, tmp_path, store):
-    (tmp_path / "short.csv").write_text('who,"a\nb",A b,positive\nx,５ yes," 4",1\ny,,"4, ""sure""",4\n', encoding="utf-8")
+    form = 'who,"a\nb",A b,positive\nx,５ yes," 4",1\ny,,"4, ""sure""",4\n'
+    (tmp_path / "short.csv").write_text(form, encoding="utf-8")
     rows = sorted(ingest.ingest_survey_forms(spark, str(tmp_path), ["short"], store.folder).collect())
     assert rows == [("short", "x", 3, [5, None, 1], 1, 2, 0.2), ("short", "y", 3, [None, 4, 4], 2, 1, 0.4)]
-    assert store.substore("surveys").read("short").columns[:5] == ["employee_id", "ab", "Ab_2", "positive_2", "positive"]
+    assert store.substore("surveys").read("short").columns[1:5] == ["ab", "Ab_2", "positive_2", "positive"]

@@ -83,7 +83,7 @@ def test_boosted_run(learnable_dir, store, trained):
     assert json.loads(Path(run.tables.path("settings.json")).read_text())["learner"]["max_depth"] == 2
     train, test = read_model_tables(run.tables)
     assert train.columns == test.columns
-    assert set(train.columns) - set(run.load().encoding.features) == {"employee_id", "category", "target", "fold", "q02"}
+    assert set(train.columns) - set(run.load().encoding.features) == {*INTEREST.keys, "target", "fold", "q02"}
     again = records(Runs(store).score("mine", test))
     assert requested_scores(again, learnable_dir) == requested_scores(rows, learnable_dir)
 

@@ -92,7 +92,8 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_whole_by_several_tasks(spark)
 def test_a_lookup_too_large_to_broadcast_leaves_its_hot_key_spread_out(spark, many_tasks, hot, how):
     rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr(f"IF(id % 3 = 0, {hot}, id % 5000)"))
     lookup = spark.range(4000).selectExpr("id AS key", "-id AS value")
-    joined = lookup_join(rows, lookup, "key", how, max_broadcast=50).withColumn("task", F.spark_partition_id()).toArrow()
+    joined = lookup_join(rows, lookup, "key", how, max_broadcast=50)
+    joined = joined.withColumn("task", F.spark_partition_id()).toArrow()
     expected = rows.join(lookup, "key", how).toArrow().sort_by("id")
     assert joined.sort_by("id").select(expected.column_names).to_pydict() == expected.to_pydict()
     assert max(joined["task"].value_counts().field("counts").to_pylist()) < 60_000 / 8
