@@ -52,4 +52,5 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
         if unsettled.count() == 0:
             return nodes.select("id", "component")
         shortcuts = unsettled.select(F.col("id").alias("parent"), "component")
-        forest = forest.join(shortcuts, "parent", "left").select("id", F.coalesce("component", "parent").alias("parent"))
+        shortened = forest.join(shortcuts, "parent", "left")
+        forest = shortened.select("id", F.coalesce("component", "parent").alias("parent"))

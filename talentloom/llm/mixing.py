@@ -44,7 +44,8 @@ def source_targets(sizes: DataFrame, weight: Column, share: float, max_epochs: i
     weight gets among the rest, so the largest such figure is the true one, and no iteration is needed.
     """
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = sources.withColumns({"weight": F.greatest(weight, F.lit(0.0)), "limit": F.col("source_size") * max_epochs})
+    limit = F.col("source_size") * max_epochs
+    sources = sources.withColumns({"weight": F.greatest(weight, F.lit(0.0)), "limit": limit})
     filling = Window.orderBy(F.try_divide("limit", "weight").asc_nulls_last(), "source")
     whole = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     full = filling.rowsBetween(Window.unboundedPreceding, -1)
@@ -70,7 +71,8 @@ def block_schedule(quotas: DataFrame) -> DataFrame:
     total = quotas.agg(F.sum("blocks")).first()[0] or 0
     bits = max(total - 1, 1).bit_length()
     shift = max(bits - _CELL_BITS, 0)
-    cells = intervals.withColumn("cell", F.explode(F.sequence(F.shiftright("first", shift), F.shiftright("last", shift))))
+    covered = F.sequence(F.shiftright("first", shift), F.shiftright("last", shift))
+    cells = intervals.withColumn("cell", F.explode(covered))
     point = _van_der_corput(F.col("id"), bits)
     slots = row_numbers(quotas.sparkSession.range(1 << bits).where(point < total), ["id"], "slot")
     points = slots.select("slot", point.alias("point")).withColumn("cell", F.shiftright("point", shift))

@@ -40,6 +40,10 @@ class Stretch:
     ends: np.ndarray
     shingles: np.ndarray
 
+    def byte_span(self, first: int, end: int) -> np.ndarray:
+        """Where the words of the shingles from ``first`` up to ``end`` start and end."""
+        return np.array([self.starts[first], self.ends[end - 1 + len(self.ends) - len(self.shingles)]])
+
 
 def _align(mine: np.ndarray, theirs: np.ndarray, max_gap: int) -> list[np.ndarray]:
     """Chains of the places ``(i, j)`` with ``mine[i] == theirs[j]`` that advance together."""
@@ -120,8 +124,8 @@ class PassageMatching:
             words = Words.of(chunk["text"], lower=True)
             tokens, bounds = ngrams(words.hashes(), words.bounds, self.width)
             for row, origin in enumerate(words.text_bounds[:-1]):
-                own = slice(*words.bounds[row : row + 2])
-                yield Stretch(words.starts[own] - origin, words.ends[own] - origin, tokens[bounds[row] : bounds[row + 1]])
+                own, shingles = slice(*words.bounds[row : row + 2]), tokens[bounds[row] : bounds[row + 1]]
+                yield Stretch(words.starts[own] - origin, words.ends[own] - origin, shingles)
 
     def _content_hashes(self, shingles: np.ndarray) -> np.ndarray:
         """A hash of the shingles of the shortest passage at each start."""
@@ -154,14 +158,13 @@ class PassageMatching:
 
     def verify(self, doc: Stretch, spans: list[dict], sources: Iterator[Stretch], depth: np.ndarray):
         """The confirmed passages of a document, and those whose min-hashes were all seen, but not their words."""
-        passages, is_verbatim, last_word = [], np.zeros(len(doc.starts), bool), self.width - 2
+        passages, is_verbatim = [], np.zeros(len(doc.starts), bool)
         for span, source in zip(spans, sources, strict=True):
             offset, stop = np.searchsorted(doc.starts, [span["start"], span["end"]])
             mine = doc.shingles[offset : max(stop - self.width + 1, 0)]
-            for first, end, their_first, their_end, jaccard in self._matches(mine, source.shingles, is_verbatim[offset:]):
-                here = doc.starts[offset + first], doc.ends[offset + end + last_word]
-                there = span["source_start"] + np.array([source.starts[their_first], source.ends[their_end + last_word]])
-                passages.append((*here, span["source_id"], *there, jaccard))
+            for first, end, *theirs, jaccard in self._matches(mine, source.shingles, is_verbatim[offset:]):
+                here, there = doc.byte_span(offset + first, offset + end), source.byte_span(*theirs)
+                passages.append((*here, span["source_id"], *(span["source_start"] + there), jaccard))
         contents = self._content_hashes(doc.shingles).view(np.int64)
         left = np.flatnonzero(((depth >= self.hashes) & ~is_verbatim)[: len(contents)])
         unexplained = np.array([contents[left], doc.starts[left], doc.ends[left + self.min_words - 1]])
@@ -271,7 +274,7 @@ def repeated_passages(docs: DataFrame, matching: PassageMatching = PassageMatchi
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Each document without its ``passages``: ``doc_id``, ``n_passages``, ``removed_bytes``, ``source_ids``, ``text``."""
+    """The texts without ``passages``: ``doc_id``, ``n_passages``, ``removed_bytes``, ``source_ids``, ``text``."""
     earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     kept = F.when(F.col("start") > F.col("resume"), F.struct("resume", "start"))
     cuts = (

@@ -99,7 +99,7 @@ def judge_quality(docs: DataFrame, model: LinearModel, thresholds: Thresholds =
 
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     measured = map_batches(texts_of(docs), measure, "".join(f"{name} long, " for name in counts) + "probability double")
-    n_words = F.col("n_words")
-    failed = (n_words < thresholds.min_words) | (100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * n_words)
+    is_repetitive = 100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * F.col("n_words")
+    failed = (F.col("n_words") < thresholds.min_words) | is_repetitive
     kept = ~failed & (F.col("probability") >= thresholds.min_probability)
     return measured.select(*counts, failed.alias("base_failed"), kept.alias("kept"), "probability")

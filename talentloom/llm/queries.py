@@ -2,32 +2,20 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentloom.llm import decontamination, fuzzy_lines, licenses, mixing, passages, token_files, warc, weak_labels
+from talentloom.llm.corpus import table
 from talentloom.llm.near_duplicates import near_duplicate_groups
 from talentloom.llm.quality_rules import judge_quality, train_quality_model
+from talentloom.operators.tokens import default_tokenizer
 from talentloom.runtime import work_folder
-from talentloom.sources import files
 
 SOURCE_WEIGHTS = (1, 2, 3)
 END_ID = 2
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of the folder."""
-    return spark.read.parquet(files.child(data_dir, f"{name}.parquet"))
-
-
-def default_tokenizer() -> str:
-    """The byte-level BPE vocabulary in the local folder that ``TOKENIZER_DIR`` names."""
-    return f"file://{Path(os.environ['TOKENIZER_DIR'], 'byte_bpe_50k.json').absolute()}"
-
-
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that nearly repeat an earlier document."""
     docs = table(spark, data_dir, "documents")

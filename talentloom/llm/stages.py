@@ -11,10 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from talentloom.llm import mixing, token_files, weak_labels
-from talentloom.llm.corpus import Steps, sent_to_texts
+from talentloom.llm.corpus import Steps, sent_to_texts, table
 from talentloom.llm.decontamination import find_contamination
 from talentloom.llm.near_duplicates import near_duplicate_groups
-from talentloom.llm.queries import END_ID, SOURCE_WEIGHTS, default_tokenizer, table
+from talentloom.llm.queries import END_ID, SOURCE_WEIGHTS
+from talentloom.operators.tokens import default_tokenizer
 from talentloom.runtime import materialize, work_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -36,7 +37,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of documents that share 80% of their five-word shingles."""
+    """Keep one row, with the smallest id, of each group of documents that share 80% of their five-word shingles."""
     verdicts = near_duplicate_groups(docs).groupBy("doc_id", "kept").count()
     repeated_rows = _joined(docs, verdicts.where("kept AND count > 1"), "semi")
     return _without(docs, verdicts.where("NOT kept OR count > 1")).union(repeated_rows.dropDuplicates(["doc_id"]))

@@ -25,10 +25,9 @@ from talentloom.llm import pfor, shards
 from talentloom.llm.arrays import as_lists, bounds_of, chunk_bounds, text_chunks
 from talentloom.llm.corpus import Batches, map_batches, texts_of
 from talentloom.llm.tokenizing import shared_encoder
+from talentloom.operators.tokens import MAX_TOKENIZER_BYTES
 from talentloom.sources import files
 
-MAX_TOKENIZER_BYTES = 128 << 20
-
 _MARK = b"PFORIDS1"
 _FOOTER = struct.Struct("<qq8s")
 _TEXT_BYTES_AT_ONCE = 2 << 20

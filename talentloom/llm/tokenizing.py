@@ -86,7 +86,8 @@ class Encoder:
         can_cut = self._by_piece and not any(token in data for token in self._added_tokens)
         cuts = _piece_bounds(data, text_bounds) if can_cut else np.unique(text_bounds)
         pieces = as_binary(data, cuts).dictionary_encode()
-        ids, id_bounds = flat_bytes(self._encode_pieces(pieces.dictionary.to_numpy(False).tolist()).take(pieces.indices))
+        encoded = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, id_bounds = flat_bytes(encoded.take(pieces.indices))
         return np.frombuffer(ids, "<u4"), id_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
 

@@ -123,7 +123,10 @@ def vote_patterns(docs: DataFrame, labellers: Sequence[Labeller]) -> DataFrame:
 
 
 def train_from_weak_labels(
-    docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, max_rows: int = 5000, features: HashedFeatures = FEATURES
+    docs: DataFrame,
+    labellers: Sequence[Labeller] = LABELLERS,
+    max_rows: int = 5000,
+    features: HashedFeatures = FEATURES,
 ) -> tuple[LinearModel, LabelModel]:
     """The scorer, and the label model behind it.
 

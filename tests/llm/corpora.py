@@ -14,7 +14,7 @@ from talentloom.runtime import local_table
 SYLLABLES = "ka lo mi nu pe ra si to va ze bré düs ño qui chen dra".split()
 
 # Columns that a caller's table may happen to have, named like those that the operators make.
-CLASHING = ("id", "group", "key", "size", "words", "start", "score", "kept", "count", "target", "payload", "row", "reads")
+CLASHING = "id group key size words start score kept count target payload row reads".split()
 
 
 def words(seed: Hashable, count: int) -> list[str]:

@@ -36,7 +36,8 @@ def test_shingle_sets_have_the_true_sizes(texts, width):
 
 def test_regrouped_batches_keep_equal_keys_together():
     keys = pa.record_batch({"key": np.repeat(np.arange(6), [1, 9, 2, 1, 14, 3])})
-    regrouped = [batch["key"].to_pylist() for batch in arrays.whole_runs((keys[i : i + 4] for i in range(0, 30, 4)), ["key"], 1)]
+    batches = [keys[first : first + 4] for first in range(0, 30, 4)]
+    regrouped = [batch["key"].to_pylist() for batch in arrays.whole_runs(batches, ["key"], 1)]
     assert sum(regrouped, []) == keys["key"].to_pylist() and len(regrouped) > 2
     assert all(left[-1] != right[0] for left, right in pairwise(regrouped))
 

@@ -48,7 +48,8 @@ def test_names_count_as_whole_words_anywhere_in_a_text(scanned):
 
 
 def test_misspelt_notices_add_labels_with_spans_in_the_original_text(scanned):
-    assert [row.labels for row in scanned[:6]] == ["gpl,mit", "cc-by,cc-by-nc", "", "all-rights-reserved", "apache", "apache"]
+    labels = [row.labels for row in scanned[:6]]
+    assert labels == ["gpl,mit", "cc-by,cc-by-nc", "", "all-rights-reserved", "apache", "apache"]
     (match,) = scanned[3].matches
     assert (TEXTS[3][match.start : match.end], match.word, match.errors) == ("Al rights reservd", 2, 2)
     assert TEXTS[0][scanned[0].matches[0].start : scanned[0].matches[0].end] == "GNU\nGeneral -- Public LICENSE"

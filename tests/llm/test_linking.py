@@ -44,7 +44,8 @@ def test_tiles_connect_what_all_pairs_would_and_stay_small(spark, steps):
         return is_close
 
     members = local_table(spark, [(group, node) for node in groups for group in groups[node]], "group long, id long")
-    links = link_within_groups(members, local_table(spark, place.items(), "id long, payload double"), compare, 16, steps)
+    payloads = local_table(spark, place.items(), "id long, payload double")
+    links = link_within_groups(members, payloads, compare, 16, steps)
     found = dict(connected_components(links, steps).collect())
     expected = smallest_connected(place, lambda left, right: abs(place[left] - place[right]) <= 1)
     assert {node: found.get(node, node) for node in place} == expected
@@ -60,8 +61,8 @@ def test_a_group_of_copies_costs_one_comparison_for_each_member(spark, steps):
 
         return always
 
-    nodes = spark.range(5000)
-    links = link_within_groups(nodes.selectExpr("0L AS group", "id"), nodes.selectExpr("id", "1 AS payload"), compare, 16, steps)
+    nodes = spark.range(5000).selectExpr("0L AS group", "id", "1 AS payload")
+    links = link_within_groups(nodes.drop("payload"), nodes.drop("group"), compare, 16, steps)
     assert len(links.collect()) == comparisons.value == 5000
 
 

@@ -75,7 +75,8 @@ def test_whole_documents_repeat_rows_unchanged(spark, mix):
     mixed = whole_documents(docs, mix)
     copies = Counter(row.doc_id for row in mixed.collect())
     assert mixed.dtypes == docs.dtypes and copies[500] == 3 and copies[501] == 0
-    assert all(abs(copies[row.doc_id] * row.size - row.taken) <= row.size / 2 for row in mix.documents.where("doc_id < 9099").collect())
+    for row in mix.documents.where("doc_id < 9099").collect():
+        assert abs(copies[row.doc_id] * row.size - row.taken) <= row.size / 2
 
 
 def test_targets_stop_at_the_limit_and_unweighted_sources_get_nothing(spark):

@@ -11,15 +11,17 @@ from tests.llm.corpora import frame, jaccard, lower, odd_rows, shingle_set, with
 
 
 def around(seed, passage):
-    return " ".join(words(("before", seed), 30 + seed % 17) + [str(seed), *passage, str(seed)] + words(("after", seed), 45))
+    before, after = words(("before", seed), 30 + seed % 17), words(("after", seed), 45)
+    return " ".join([*before, str(seed), *passage, str(seed), *after])
 
 
 def planted_corpus():
     near = words("near", 200)
+    near_copy = [*near[:40], "changed", *near[41:85], *near[86:130], "added", *near[130:170]]
     texts = {number: around(number, words(("short", number // 2), 50)) for number in range(60)}
     texts |= {number: around(number, words("everywhere", 80)) for number in range(100, 200)}
     texts |= {number: around(number, words("too short", 49)) for number in range(200, 210)}
-    texts |= {300: around(300, near), 301: around(301, near[:40] + ["changed"] + near[41:85] + near[86:130] + ["added"] + near[130:170])}
+    texts |= {300: around(300, near), 301: around(301, near_copy)}
     texts |= {310: "\n".join(words("case", 60)), 311: "  ".join(words("case", 60)).replace("k", "K")}
     texts |= {400 + number: " ".join(words(("whole", number // 2), 50)) for number in range(20)}
     texts |= {320: "la " * 400, 321: "x " + "la " * 60, 330: " ".join(words("own", 60) * 3)}
@@ -85,7 +87,8 @@ def test_overlapping_passages_are_cut_once(spark):
     docs = frame(spark, [(1, "é0123456789"), (2, "all"), (3, None), (4, "kept"), (4, "kept"), (None, "no id")])
     spans = [(1, 3, 6, 0), (1, 4, 5, -1), (1, 5, 8, 0), (1, 10, 11, 0), (2, 0, 3, 1)]
     cut = cut_passages(docs, local_table(spark, spans, "doc_id long, start long, end long, source_id long"))
-    assert sorted(cut.collect()) == [(1, 4, 6, [-1, 0], "é0679"), (2, 1, 3, [1], ""), (3, 0, 0, [], ""), *[(4, 0, 0, [], "kept")] * 2]
+    untouched = [(3, 0, 0, [], ""), *[(4, 0, 0, [], "kept")] * 2]
+    assert sorted(cut.collect()) == [(1, 4, 6, [-1, 0], "é0679"), (2, 1, 3, [1], ""), *untouched]
 
 
 def test_no_documents_give_no_passages(spark):

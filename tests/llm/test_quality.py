@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from talentloom.llm import weak_labels
+from talentloom.llm.corpus import table
 from talentloom.llm.hashed_linear import sigmoid
 from talentloom.llm.quality_rules import judge_quality, platt_scaling, train_quality_model
-from talentloom.llm.queries import table
 from tests.llm.corpora import frame, junk, odd_rows, prose, with_ids
 from tests.support import sample_folder
 
@@ -19,7 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def mixed(first, count):
     """Every fifth document is junk."""
-    return [(n, junk(n // 5, 30 + n % 90) if n % 5 == 0 else prose(n, 12 + n % 150)) for n in range(first, first + count)]
+    numbers = range(first, first + count)
+    return [(n, junk(n // 5, 30 + n % 90) if n % 5 == 0 else prose(n, 12 + n % 150)) for n in numbers]
 
 
 def base_counts(doc_id, text):
@@ -66,7 +67,8 @@ def test_expectation_maximisation_recovers_the_accuracies_without_labels():
     votes = np.where(good == (rng.random((50_000, 5)) < accuracies), weak_labels.GOOD, weak_labels.BAD)
     votes[rng.random(votes.shape) < 0.3] = weak_labels.ABSTAIN
     fitted = weak_labels.fit_label_model(*np.unique(votes, axis=0, return_counts=True))
-    assert fitted.accuracies == pytest.approx(accuracies, abs=0.015) and fitted.prior[1] == pytest.approx(0.75, abs=0.015)
+    assert fitted.accuracies == pytest.approx(accuracies, abs=0.015)
+    assert fitted.prior[1] == pytest.approx(0.75, abs=0.015)
     by_majority = np.mean((votes.mean(axis=1) >= weak_labels.ABSTAIN) == good[:, 0])
     assert np.mean((fitted.posterior(votes) > 0.5) == good[:, 0]) > by_majority + 0.02
 
@@ -80,7 +82,8 @@ def test_weak_labels_teach_the_scorer_to_sort_unseen_and_odd_documents(spark):
 
 def test_a_clean_corpus_is_kept_whole(spark):
     docs = frame(spark, [(n, prose(n, 1 + n)) for n in range(200)])
-    assert all(row.kept for row in weak_labels.classify_quality(docs, weak_labels.train_from_weak_labels(docs)[0]).collect())
+    scorer, _ = weak_labels.train_from_weak_labels(docs)
+    assert all(row.kept for row in weak_labels.classify_quality(docs, scorer).collect())
 
 
 def test_both_classifiers_agree_with_held_out_labels_of_the_sample(spark):

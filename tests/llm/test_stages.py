@@ -23,7 +23,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_p
     leak = {400: f"{prose('own', 45)} {prose('question', 18)}"}
     odd = odd_rows()
     rows = [*(clean | bad | copies | leak).items(), *odd[:3], *odd[-3:]]
-    docs = write_tables(spark, tmp_path, [(key, text, ["a", "b", None][(key or 0) % 3]) for key, text in rows], prose("question", 18))
+    rows = [(key, text, ["a", "b", None][(key or 0) % 3]) for key, text in rows]
+    docs = write_tables(spark, tmp_path, rows, prose("question", 18))
 
     columns, seen = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:

@@ -18,6 +18,7 @@ from tests.llm.corpora import frame, junk, odd_rows, prose, with_ids
 
 EXAMPLES = settings(deadline=None, database=None, derandomize=True, max_examples=300)
 TRICKY = [*"aZs1.,'  \n\t\r\x1c\x85  　éß×日😀́", "'ll", "'s", " the", "ing"]
+TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), min_size=1)
 
 
 def vocabulary(name="byte_bpe_50k.json"):
@@ -45,7 +46,7 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(name):
     encoder, plain = Encoder(vocabulary(name).read_bytes()), Tokenizer.from_file(str(vocabulary(name)))
 
     @EXAMPLES
-    @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), min_size=1), st.sampled_from(["", "", "  <|endoftext|>"]))
+    @given(TRICKY_TEXTS, st.sampled_from(["", "", "  <|endoftext|>"]))
     def check(texts, ending):
         texts[0] += ending
         ids, bounds = encoder.encode(pa.array(texts))
@@ -62,7 +63,8 @@ def test_files_hold_the_stream_in_id_order_and_allow_random_access(spark, tmp_pa
     manifest = token_files.write_token_files(frame(spark, rows), folder, str(vocabulary()), 2, file_tokens=20_000)
     ordered = sorted((doc_id, text or "") for doc_id, text in with_ids(rows))
     ids = [[*plain.encode(text, add_special_tokens=False).ids, 2] for _, text in ordered]
-    expected = [(row[0], start, len(own), own) for row, start, own in zip(ordered, accumulate(map(len, ids), initial=0), ids)]
+    starts = accumulate(map(len, ids), initial=0)
+    expected = [(row[0], start, len(own), own) for row, start, own in zip(ordered, starts, ids)]
     assert sorted(token_files.read_token_files(spark, folder).collect()) == expected
     checksums = [(*row[:3], zlib.crc32(np.array(row[3], "<u4").tobytes())) for row in expected]
     assert sorted(token_files.token_checksums(spark, folder).collect()) == checksums

@@ -44,8 +44,9 @@ def test_payloads_come_back_whole_and_large_copies_are_stored_once(spark, folder
     records = warc.read_archives(spark, str(folder))
     stored = sorted((row.page_id, bytes(row.payload)) for row in records.collect())
     assert stored == sorted((page_id, b"" if page_id in original else payload) for page_id, payload in payloads)
+    kinds = dict.fromkeys(original, "revisit")
     assert sorted(warc.describe_payloads(records).collect()) == sorted(
-        (key, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if key in original else "response", original.get(key))
+        (key, len(payload), hashlib.sha1(payload).hexdigest(), kinds.get(key, "response"), original.get(key))
         for key, payload in payloads
     )
 
