@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentloom.functions.vectors import constant_array
-from talentloom.runtime import materialize, shuffle_partitions
+from talentloom.runtime import broadcast_if_small, materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -45,7 +45,7 @@ def _restart_per_group(df: DataFrame, name: str, by: Sequence[str]) -> DataFrame
     if not by:
         return df
     grouped = df.withColumn("_group", F.struct(*by))
-    starts = materialize(grouped.groupBy("_group").agg(F.min(name).alias("_start")))
+    starts = broadcast_if_small(materialize(grouped.groupBy("_group").agg(F.min(name).alias("_start"))))
     return grouped.join(starts, "_group").withColumn(name, F.col(name) - F.col("_start")).drop("_group", "_start")
 
 

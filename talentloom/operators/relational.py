@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import batched
+from math import isqrt
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,11 +16,11 @@ from pyspark.sql.types import ArrayType
 from talentloom.functions.names import distinct_names, quoted
 from talentloom.functions.vectors import constant_array
 from talentloom.operators.keys import require_columns
-from talentloom.runtime import collect_at_most, local_table, materialize, spread
+from talentloom.runtime import collect_at_most, local_table, materialize, shuffle_partitions, spread
 
 MAX_INLINE_MEMBERS = 1_000
 MAX_BROADCAST_KEYS = 100_000
-_TILES = 32
+_MIN_TILES = 32
 _UNION_WIDTH = 32
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -101,9 +102,11 @@ def repeat_for_each(rows: DataFrame, members: DataFrame, max_inline: int = MAX_I
         constant = F.lit(f"[{','.join(row[0] for row in listed)}]")
         return rows.select("*", F.inline(F.from_json(constant, ArrayType(members.schema), _EXACT_TIMES)))
 
+    n_tiles = max(_MIN_TILES, 2 * isqrt(shuffle_partitions(rows.sparkSession)))
+
     def tiled(df: DataFrame, own: str, other: str) -> DataFrame:
-        tile = F.pmod(F.hash(*map(quoted, df.columns)), F.lit(_TILES))
-        return df.select("*", tile.alias(own), F.explode(F.sequence(F.lit(0), F.lit(_TILES - 1))).alias(other))
+        tile = F.pmod(F.hash(*map(quoted, df.columns)), F.lit(n_tiles))
+        return df.select("*", tile.alias(own), F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))).alias(other))
 
     tiles = ["_row_tile", "_member_tile"]
     return tiled(rows, *tiles).join(tiled(members, *reversed(tiles)).hint("merge"), tiles).drop(*tiles)
