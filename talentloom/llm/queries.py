@@ -71,7 +71,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's score and verdict from a classifier that heuristics taught, without any labels."""
+    """Each document's score from a classifier that heuristics taught without labels, and whether it is kept."""
     docs = table(spark, data_dir, "documents")
     scorer, _ = weak_labels.train_from_weak_labels(docs)
     return weak_labels.classify_quality(docs, scorer)

@@ -38,9 +38,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of documents that share 80% of their five-word shingles."""
-    verdicts = near_duplicate_groups(docs).groupBy("doc_id", "kept").count()
-    repeated_rows = _joined(docs, verdicts.where("kept AND count > 1"), "semi")
-    return _without(docs, verdicts.where("NOT kept OR count > 1")).union(repeated_rows.dropDuplicates(["doc_id"]))
+    decisions = near_duplicate_groups(docs).groupBy("doc_id", "kept").count()
+    repeated_rows = _joined(docs, decisions.where("kept AND count > 1"), "semi")
+    return _without(docs, decisions.where("NOT kept OR count > 1")).union(repeated_rows.dropDuplicates(["doc_id"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -91,8 +91,8 @@ def test_both_classifiers_agree_with_held_out_labels_of_the_sample(spark):
     supervised = judge_quality(docs, train_quality_model(docs, labels.where("doc_id % 2 = 0")))
     weak = weak_labels.classify_quality(docs, weak_labels.train_from_weak_labels(docs)[0])
     truth = dict(labels.where("doc_id % 2 = 1").select("doc_id", "quality").collect())
-    for verdicts in (supervised.selectExpr("doc_id", "probability >= 0.5"), weak.select("doc_id", "kept")):
-        assert np.mean([kept == truth[doc_id] for doc_id, kept in verdicts.collect() if doc_id in truth]) >= 0.97
+    for decisions in (supervised.selectExpr("doc_id", "probability >= 0.5"), weak.select("doc_id", "kept")):
+        assert np.mean([kept == truth[doc_id] for doc_id, kept in decisions.collect() if doc_id in truth]) >= 0.97
 
 
 def test_with_nothing_to_learn_from_the_models_are_undecided(spark):
