@@ -95,11 +95,12 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, tolerance: float = 1e-7) -> LabelModel:
     """Run expectation-maximisation on distinct rows of ``votes`` that ``counts`` documents got.
 
-    It starts from the guess that each vote against a document cuts its chance to a third, which also settles which of
-    the two classes is the good one. One imagined document per class keeps all rates above 0.
+    It starts from the guess that one vote against a document leaves it a chance of a third, and two hardly any. That
+    settles which class is the good one, and keeps a kind of junk that few labellers notice out of it. One imagined
+    document per class keeps all rates above 0.
     """
     cast = np.eye(3)[votes]
-    good = 3.0 ** -np.count_nonzero(votes == BAD, axis=1)
+    good = 3.0 ** -np.square(np.count_nonzero(votes == BAD, axis=1))
     while True:
         shares = np.array([1 - good, good]) * counts
         tallies = np.tensordot(shares, cast, 1) + 1 / 3
