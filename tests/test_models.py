@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from talentloom.models import pretrained
 from talentloom.models.boosting import Boosting, best_round, first_rounds, staged_margins
 from talentloom.models.encoding import NumericEncoding, TextEncoding
 from talentloom.models.fold_model import Ensemble
@@ -254,3 +255,11 @@ def test_the_text_encoding_tells_headings_apart_and_stops_at_its_limit(spark):
     assert first == longer
     assert len(set(first.indices) & set(other_heading.indices)) == 2
     assert missing.numNonzeros() == 0
+
+
+def test_pretrained_models_must_fit_in_memory_together(table, tmp_path, monkeypatch):
+    # Made-up content: the sizes are checked before any file is parsed.
+    (tmp_path / "fold.onnx").write_bytes(bytes(60))
+    monkeypatch.setattr(pretrained, "MAX_MODEL_BYTES", 100)
+    with pytest.raises(ValueError, match="at most 40"):
+        pretrained.model_logits(table, ["id"], [str(tmp_path / "fold.onnx")] * 2)
