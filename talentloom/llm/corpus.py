@@ -54,6 +54,8 @@ def map_batches(df: DataFrame, work: Callable[[Batches], Iterator[Mapping]], ddl
     def as_batches(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker outlives the task, and should not sit on memory while the executor runs other stages.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(as_batches, schema)
 

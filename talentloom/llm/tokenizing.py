@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Sequence
 from functools import lru_cache
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from talentloom.llm.arrays import as_binary, flat_bytes, marked
+from talentloom.llm.arrays import as_binary, bounds_of, flat_bytes, marked
 
 _REMEMBERED_PIECES = 500_000
 _REMEMBERED_PIECE_BYTES = 48
@@ -21,11 +25,13 @@ _ASCII_OTHER = bytes(byte < 0x80 and not chr(byte).isalpha() for byte in range(2
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, whose tokens never reach beyond the end of a word."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether this is plain byte-level BPE, whose tokens spell their bytes and never reach beyond a word."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
@@ -58,27 +64,38 @@ class Encoder:
         parsed = json.loads(definition)
         self._by_piece = _splits_at_words(parsed)
         self._added_tokens = [token["content"].encode() for token in parsed.get("added_tokens", [])]
-        self._known: dict[bytes, bytes] = {}
-
-    def _encode_new(self, pieces: list[bytes]) -> list[bytes]:
-        encoding = self._tokenizer.encode([p.decode() for p in pieces], is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))
-        return as_binary(np.array(encoding.ids, "<u4").tobytes(), 4 * bounds).to_pylist()
-
-    def _encode_pieces(self, pieces: list[bytes]) -> pa.Array:
-        # Frequent words turn up early, so the newest entries are the ones to forget.
-        if len(self._known) > _REMEMBERED_PIECES:
-            while len(self._known) > _REMEMBERED_PIECES * 0.8:
-                self._known.popitem()
-        encoded = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[first : first + _PIECES_PER_CALL]
-            for place, ids in zip(places, self._encode_new([pieces[place] for place in places]), strict=True):
-                encoded[place] = ids
-                if len(pieces[place]) <= _REMEMBERED_PIECE_BYTES:
-                    self._known[pieces[place]] = ids
-        return pa.array(encoded, pa.large_binary())
+        tokens = map(self._tokenizer.id_to_token, range(max(self._tokenizer.get_vocab().values()) + 1))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._known = pa.record_batch(dict.fromkeys(["piece", "ids"], pa.array([], pa.large_binary())))
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Encode words with a leading space as one text, which is twice as fast, and tell them apart by length."""
+        ids = self._ids_of(b"".join(words))
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, words))))
+        return as_binary(ids.tobytes(), 4 * bounds).to_numpy(zero_copy_only=False).tolist()
+
+    def _encode_new(self, pieces: Sequence[bytes]) -> list[bytes]:
+        is_word = [self._by_piece and piece[:1] == b" " and piece[-1:].isalpha() for piece in pieces]
+        words = iter(self._encode_words(list(compress(pieces, is_word))))
+        return [next(words) if word else self._ids_of(piece).tobytes() for piece, word in zip(pieces, is_word)]
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. Those used last are remembered, in arrays, which take a fifth of a dictionary."""
+        places = pc.index_in(self._known["piece"], pieces)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(pieces)), known)
+        groups = batched(pieces.take(missing).to_numpy(zero_copy_only=False), _PIECES_PER_CALL)
+        new = pa.array([ids for group in groups for ids in self._encode_new(group)], pa.large_binary())
+        ids = pa.concat_arrays([self._known["ids"].filter(places.is_valid()), new])
+        used = pa.record_batch({"piece": pieces, "ids": ids.take(np.argsort(np.append(known, missing)))})
+        short = used.filter(pc.less_equal(pc.binary_length(pieces), _REMEMBERED_PIECE_BYTES))
+        self._known = self._known.filter(places.is_null())
+        self._known = pa.concat_batches([short, self._known])[:_REMEMBERED_PIECES]
+        return used["ids"]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, with their bounds."""
@@ -86,8 +103,7 @@ class Encoder:
         can_cut = self._by_piece and not any(token in data for token in self._added_tokens)
         cuts = _piece_bounds(data, text_bounds) if can_cut else np.unique(text_bounds)
         pieces = as_binary(data, cuts).dictionary_encode()
-        encoded = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = flat_bytes(encoded.take(pieces.indices))
+        ids, id_bounds = flat_bytes(self._encode_pieces(pieces.dictionary).take(pieces.indices))
         return np.frombuffer(ids, "<u4"), id_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
 
