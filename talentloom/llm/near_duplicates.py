@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from talentloom.llm.arrays import Words, as_lists, bounds_of, ranges, shingles, sorted_sets, text_chunks
 from talentloom.llm.components import connected_components
-from talentloom.llm.corpus import Batches, Steps, map_batches, texts_of
+from talentloom.llm.corpus import Batches, Steps, map_batches, sent_to_texts, texts_of
 from talentloom.llm.linking import PairTest, jaccard_comparison, link_within_groups
 
 # An estimate may fall this many standard errors short. That misses under one in a million pairs right at 0.8.
@@ -84,7 +84,8 @@ def _inverted_lists(sets: DataFrame, steps: Steps) -> DataFrame:
     entries = sets.select("id", overlap.alias("overlap"), F.explode("sketch").alias("group"))
     shared = steps.store(entries.groupBy("group").count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "group")))["group"]
-    ranked = entries.join(shared, "group").groupBy("id", "overlap").agg(rarest_first.alias("groups"))
+    # A document's entries lie in different tasks, so partial lists would only add to the shuffle.
+    ranked = entries.join(shared, "group").repartition("id").groupBy("id", "overlap").agg(rarest_first.alias("groups"))
     needed = F.slice("groups", 1, F.greatest(F.size("groups") - F.col("overlap") + 1, F.lit(0)))
     return steps.store(ranked.select(F.explode(needed).alias("group"), "id"))
 
@@ -114,9 +115,10 @@ def near_duplicate_groups(
         plausible = link_within_groups(_inverted_lists(sets, steps), sketches, estimate, block_size, steps)
         clusters = connected_components(plausible, steps).withColumnRenamed("component", "group")
 
-        texts = texts_of(docs).toDF("id", "payload").join(clusters, "id", "semi").dropDuplicates(["id"])
+        texts = texts_of(docs).toDF("id", "payload").join(sent_to_texts(clusters), "id", "semi")
+        texts = steps.store(texts.dropDuplicates(["id"]))
         verify = jaccard_comparison(partial(word_shingles, width=width), threshold)
-        groups = connected_components(link_within_groups(clusters, steps.store(texts), verify, block_size, steps), steps)
+        groups = connected_components(link_within_groups(clusters, texts, verify, block_size, steps), steps)
 
         placed = sketched.join(sets.select("fingerprint", "id").join(groups, "id", "left"), "fingerprint", "left")
         group = F.coalesce("component", "id", "doc_id")
