@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentloom.llm.arrays import jaccard_at_least, run_starts, sorted_sets, text_chunks, whole_runs
-from talentloom.llm.corpus import Batches, Steps, map_batches
+from talentloom.llm.corpus import Batches, Steps, map_batches, sent_to_texts
 
 # Given the places of two members for each of some pairs, tells which pairs are similar.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -128,7 +128,8 @@ def link_within_groups(
     tiles = small.select("group", "id", *(F.lit(0).cast("long").alias(name) for name in ("block", "low", "high")))
     matches = large.select("leader", "id").limit(0)
     if large.count() > 0:
-        matches = steps.store(_matches_of_leaders(large, payloads, compare))
+        needed = payloads.join(sent_to_texts(large.select("id")), "id", "semi")
+        matches = steps.store(_matches_of_leaders(large, needed, compare))
         tiles = tiles.unionByName(_tiles_of_open_members(large, matches, block_size, steps))
     loaded = tiles.join(payloads, "id").repartition(*_TILE).sortWithinPartitions(*_TILE, "id")
     return map_batches(loaded, search, "left long, right long").union(matches)

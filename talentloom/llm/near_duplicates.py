@@ -17,14 +17,24 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentloom.llm.arrays import Words, as_lists, bounds_of, ranges, shingles, sorted_sets, text_chunks
+from talentloom.llm.arrays import (
+    Words,
+    as_binary,
+    as_lists,
+    bounds_of,
+    flat_bytes,
+    ranges,
+    shingles,
+    sorted_sets,
+    text_chunks,
+)
 from talentloom.llm.components import connected_components
 from talentloom.llm.corpus import Batches, Steps, map_batches, sent_to_texts, texts_of
 from talentloom.llm.linking import PairTest, jaccard_comparison, link_within_groups
 
 # An estimate may fall this many standard errors short. That misses under one in a million pairs right at 0.8.
 _STANDARD_ERRORS = 5.5
-_NO_VALUE = np.iinfo(np.int64).max
+_NO_VALUE = np.iinfo(np.uint16).max
 
 
 def word_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,21 +44,35 @@ def word_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), bounds
 
 
+def short_codes(values: np.ndarray) -> np.ndarray:
+    """Hash values as 16-bit floating-point numbers in the same order, which are finest where the smallest values lie.
+
+    A sketch travels once for each of its lists, so it pays to shorten it. The few values that then look equal can only
+    raise an estimate.
+    """
+    from_lowest = (values >> 32) + (1 << 31) | 1
+    exponent_and_mantissa = (from_lowest.astype(np.float32).view(np.int32) >> 12) - (127 << 11)
+    return np.minimum(exponent_and_mantissa, _NO_VALUE - 1).astype("<u2")
+
+
 def bottom_k_sketches(docs: DataFrame, width: int, k: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit ``fingerprint`` of the whole shingle set, and the ``sketch``."""
+    """``doc_id``, ``n_shingles``, a 128-bit ``fingerprint`` of the shingle set, the ``sketch`` and its ``codes``."""
 
     def sketch(batches: Batches):
         for chunk in text_chunks(batches):
             values, bounds = sorted_sets(*word_shingles(chunk["text"], width))
             retained = np.minimum(np.diff(bounds), k)
+            smallest = values[ranges(bounds[:-1], retained)]
             yield {
                 "doc_id": chunk["doc_id"],
                 "n_shingles": np.diff(bounds),
                 "fingerprint": [xxhash.xxh3_128_digest(row) for row in np.split(values, bounds[1:-1])],
-                "sketch": as_lists(values[ranges(bounds[:-1], retained)], bounds_of(retained)),
+                "sketch": as_lists(smallest, bounds_of(retained)),
+                "codes": as_binary(short_codes(smallest).tobytes(), bounds_of(2 * retained)),
             }
 
-    return map_batches(texts_of(docs), sketch, "doc_id long, n_shingles long, fingerprint binary, sketch array<long>")
+    ddl = "doc_id long, n_shingles long, fingerprint binary, sketch array<long>, codes binary"
+    return map_batches(texts_of(docs), sketch, ddl)
 
 
 def _lowest_estimate(n_shingles: Column, threshold: float, k: int) -> Column:
@@ -68,9 +92,9 @@ def union_estimates(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _compare_sketches(payloads: pa.StructArray, k: int) -> PairTest:
-    sketches, lowest = payloads.field("sketch"), payloads.field("lowest").to_numpy()
-    padded = np.full((len(payloads), k), _NO_VALUE)
-    padded[np.arange(k) < sketches.value_lengths().to_numpy()[:, None]] = sketches.flatten().to_numpy()
+    (codes, bounds), lowest = flat_bytes(payloads.field("codes")), payloads.field("lowest").to_numpy()
+    padded = np.full((len(payloads), k), _NO_VALUE, np.int32)
+    padded[np.arange(k) < np.diff(bounds)[:, None] // 2] = np.frombuffer(codes, "<u2")
     return lambda left, right: union_estimates(padded[left], padded[right]) >= np.maximum(lowest[left], lowest[right])
 
 
@@ -107,10 +131,10 @@ def near_duplicate_groups(
         sets = steps.store(
             sketched.where(F.col("n_shingles") > 0)
             .groupBy("fingerprint", "n_shingles")
-            .agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"))
+            .agg(F.min("doc_id").alias("id"), *(F.first(name).alias(name) for name in ("sketch", "codes")))
             .withColumn("lowest", _lowest_estimate(F.col("n_shingles"), threshold, k))
         )
-        sketches = sets.select("id", F.struct("sketch", "lowest").alias("payload"))
+        sketches = sets.select("id", F.struct("codes", "lowest").alias("payload"))
         estimate = partial(_compare_sketches, k=k)
         plausible = link_within_groups(_inverted_lists(sets, steps), sketches, estimate, block_size, steps)
         clusters = connected_components(plausible, steps).withColumnRenamed("component", "group")
