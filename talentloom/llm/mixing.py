@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from talentloom.llm.corpus import sent_to_texts, texts_of
 from talentloom.operators.ranking import row_numbers, running_count
-from talentloom.runtime import materialize
+from talentloom.runtime import broadcast_if_small, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -76,7 +76,7 @@ def block_schedule(quotas: DataFrame) -> DataFrame:
     point = _van_der_corput(F.col("id"), bits)
     slots = row_numbers(quotas.sparkSession.range(1 << bits).where(point < total), ["id"], "slot")
     points = slots.select("slot", point.alias("point")).withColumn("cell", F.shiftright("point", shift))
-    mapped = points.join(cells, "cell").where(F.col("point").between(F.col("first"), F.col("last")))
+    mapped = points.join(broadcast_if_small(cells), "cell").where("point BETWEEN first AND last")
     return row_numbers(mapped.select("slot", "source_no"), ["slot"], "block", by=["source_no"])
 
 
@@ -84,10 +84,10 @@ def _shuffled_blocks(docs: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The pieces into which block borders cut the documents that fall within their source's ``quota``."""
     epoch = F.explode(F.sequence(F.lit(0), F.expr("(quota - 1) div source_size").cast("int")))
     reads = docs.where((F.col("size") > 0) & (F.col("quota") > 0)).select(
-        "source_no", "quota", "doc_id", "size", "repeat", epoch.alias("epoch")
+        "source_no", "quota", "doc_id", "size", "row_id", epoch.alias("epoch")
     )
-    identity = ["doc_id", "size", "repeat"]
-    order = ["epoch", F.xxhash64(F.lit(seed), "epoch", *identity), *identity]
+    # The row id depends on the layout, but it orders only rows that are interchangeable.
+    order = ["epoch", F.xxhash64(F.lit(seed), "epoch", "doc_id"), "doc_id", "size", "row_id"]
     placed = running_count(reads, order, "size", "begin", by=["source_no"]).where(F.col("begin") < F.col("quota"))
     placed = placed.withColumn("end", F.least(F.col("begin") + F.col("size"), F.col("quota")))
     blocks = F.sequence(F.expr(f"begin div {block_words:d}"), F.expr(f"(end - 1) div {block_words:d}"))
@@ -97,7 +97,8 @@ def _shuffled_blocks(docs: DataFrame, block_words: int, seed: int) -> DataFrame:
         "source_no",
         "block",
         (first % block_words).alias("offset"),
-        *identity,
+        "doc_id",
+        "row_id",
         "epoch",
         (first - F.col("begin")).alias("first_word"),
         (end - first).alias("n_words"),
@@ -130,16 +131,16 @@ def mix_sources(
     sizes = texts_of(docs, "source").select(
         "doc_id", F.col("source").cast("string"), F.regexp_count("text", F.lit(_WORD)).cast("long").alias("size")
     )
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "size"))
-    sizes = materialize(sizes.withColumn("repeat", repeat))
+    sizes = materialize(sizes.withColumn("row_id", F.monotonically_increasing_id()))
     targets = source_targets(sizes, weight, share, max_epochs).withColumns(
         {"source_no": F.row_number().over(Window.orderBy("source")), "quota": F.round("target").cast("long")}
     )
     targets = materialize(targets.withColumn("blocks", F.ceil(F.col("quota") / block_words)))
-    sized = sizes.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+    by_name = broadcast_if_small(targets).withColumnRenamed("source", "name")
+    sized = sizes.join(by_name, F.col("source").eqNullSafe(F.col("name")))
     pieces = _shuffled_blocks(sized, block_words, seed).join(block_schedule(targets), ["source_no", "block"])
-    taken = pieces.groupBy("doc_id", "repeat").agg(F.sum("n_words").alias("taken"))
-    documents = sized.join(taken, ["doc_id", "repeat"], "left").fillna(0, "taken")
+    taken = pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
+    documents = sized.join(taken, "row_id", "left").fillna(0, "taken")
     return Mix(
         pieces.select("slot", "offset", "doc_id", "epoch", "first_word", "n_words"),
         documents.select("doc_id", "size", "source_size", "target", "taken", "source"),
