@@ -3,9 +3,12 @@
 The links returned connect exactly the members that comparing all pairs would connect, but are only a spanning forest.
 
 A small group is one tile, which a task searches breadth first. In a large group, every member is first compared with
-the group's leader. Those that match are connected already, so a group of near copies costs one comparison per member
-however large it is. Only the others are still open. They are cut into blocks, and meet each other and the settled
-members in tiles of two blocks, so that no task holds more than that.
+the group's leader. Those that match are settled, as they are connected already, so a group of near copies costs one
+comparison per member however large it is. While many members stay open, another leader is drawn from the majority:
+a settled one brings in more members, and an open one replaces a leader that was an outlier.
+
+The members that no leader matches are cut into blocks, and meet each other and the settled members in tiles of two
+blocks, so that no task holds more than that.
 """
 
 from __future__ import annotations
@@ -29,6 +32,11 @@ _TILE = ("group", "low", "high")
 _TILE_BYTES_AT_ONCE = 1 << 20
 _ROWS_AT_ONCE = 512
 
+# Tiles move a payload once for each open block of its group, and a leader moves two for each open member.
+# So further leaders are drawn only where all of them together cost less than the tiles that they may save.
+_MAX_LEADERS = 4
+_FEW_OPEN_BLOCKS = 2 * _MAX_LEADERS
+
 
 def jaccard_comparison(shingle: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], threshold: float) -> Comparison:
     """Compare texts by the exact Jaccard similarity of all the shingles that ``shingle`` finds in them."""
@@ -83,17 +91,11 @@ def _matches_of_leaders(members: DataFrame, payloads: DataFrame, compare: Compar
     return map_batches(pairs, match, "leader long, id long")
 
 
-def _tiles_of_open_members(members: DataFrame, matches: DataFrame, block_size: int, steps: Steps) -> DataFrame:
+def _tiles_of_open_members(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """Open members fill a group's first blocks. Every pair of blocks with an open one in it is a tile."""
-    flagged = members.join(matches.withColumn("settled", F.lit(True)), ["leader", "id"], "left")
-    flagged = steps.store(flagged.fillna(False, "settled"))
     settled, draw = F.col("settled"), F.xxhash64("id")
     n_open, n_settled = F.col("open_blocks"), F.col("settled_blocks")
-    blocks = flagged.groupBy("group").agg(
-        F.ceil(F.count_if(~settled) / block_size).alias("open_blocks"),
-        F.ceil(F.count_if(settled) / block_size).alias("settled_blocks"),
-    )
-    placed = flagged.join(steps.store(blocks.where(n_open > 0)), "group").select(
+    placed = members.join(blocks, "group").select(
         "group",
         "id",
         F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open)).alias("block"),
@@ -102,6 +104,39 @@ def _tiles_of_open_members(members: DataFrame, matches: DataFrame, block_size: i
     return placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
 
+def _blocks_of_open_groups(members: DataFrame, block_size: int, turn: int) -> DataFrame:
+    """For each group with open members, the blocks that either side fills, and a ``next_leader`` from the larger."""
+    settled, draw = F.col("settled"), F.xxhash64(F.lit(turn), "id")
+    mostly_settled = F.count_if(settled) >= F.count_if(~settled)
+    from_settled, from_open = (F.min_by("id", F.when(side, draw)) for side in (settled, ~settled))
+    blocks = members.groupBy("group").agg(
+        F.ceil(F.count_if(~settled) / block_size).alias("open_blocks"),
+        F.ceil(F.count_if(settled) / block_size).alias("settled_blocks"),
+        mostly_settled.alias("mostly_settled"),
+        F.when(mostly_settled, from_settled).otherwise(from_open).alias("next_leader"),
+    )
+    return blocks.where(F.col("open_blocks") > 0)
+
+
+def _follow_leaders(
+    members: DataFrame, payloads: DataFrame, compare: Comparison, block_size: int, steps: Steps
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each turn of leaders, their matches, and the tiles of the groups that get no further leader."""
+    members = members.select("group", "id", "leader", F.lit(False).alias("settled"))
+    for turn in range(1, _MAX_LEADERS + 1):
+        matches = steps.store(_matches_of_leaders(members.where("NOT settled"), payloads, compare))
+        flagged = members.join(matches.withColumn("matched", F.lit(True)), ["leader", "id"], "left")
+        flagged = steps.store(flagged.select("group", "id", F.coalesce("matched", "settled").alias("settled")))
+        blocks = steps.store(_blocks_of_open_groups(flagged, block_size, turn))
+        goes_on = (F.col("open_blocks") > _FEW_OPEN_BLOCKS) & F.lit(turn < _MAX_LEADERS)
+        yield matches, _tiles_of_open_members(flagged, blocks.where(~goes_on))
+        if blocks.where(goes_on).count() == 0:
+            return
+        members = flagged.join(blocks.where(goes_on), "group").selectExpr(
+            "group", "id", "next_leader AS leader", "settled AND mostly_settled AS settled"
+        )
+
+
 def link_within_groups(
     members: DataFrame, payloads: DataFrame, compare: Comparison, block_size: int, steps: Steps
 ) -> DataFrame:
@@ -126,10 +161,10 @@ def link_within_groups(
     members = steps.store(members.join(groups.drop("checksum"), "group"))
     small, large = members.where(F.col("size") <= block_size), members.where(F.col("size") > block_size)
     tiles = small.select("group", "id", *(F.lit(0).cast("long").alias(name) for name in ("block", "low", "high")))
-    matches = large.select("leader", "id").limit(0)
+    links = large.select("leader", "id").limit(0)
     if large.count() > 0:
         needed = payloads.join(sent_to_texts(large.select("id")), "id", "semi")
-        matches = steps.store(_matches_of_leaders(large, needed, compare))
-        tiles = tiles.unionByName(_tiles_of_open_members(large, matches, block_size, steps))
+        for matches, open_tiles in _follow_leaders(large, needed, compare, block_size, steps):
+            links, tiles = links.union(matches), tiles.unionByName(open_tiles)
     loaded = tiles.join(payloads, "id").repartition(*_TILE).sortWithinPartitions(*_TILE, "id")
-    return map_batches(loaded, search, "left long, right long").union(matches)
+    return map_batches(loaded, search, "left long, right long").union(links)

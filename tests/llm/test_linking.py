@@ -66,6 +66,30 @@ def test_a_group_of_copies_costs_one_comparison_for_each_member(spark, steps):
     assert len(links.collect()) == comparisons.value == 5000
 
 
+@pytest.mark.parametrize(
+    "places",
+    [[-50.0] + [0.0] * 2000, [-1.0] + [0.0] * 1400 + [1.0] * 600],
+    ids=["the first leader is an outlier", "the first leader lies at the edge"],
+)
+def test_a_poor_first_leader_still_costs_few_comparisons_for_each_member(spark, steps, places):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    def compare(payloads):
+        values = payloads.to_numpy()
+
+        def is_close(left, right):
+            comparisons.add(len(left))
+            return np.abs(values[left] - values[right]) <= 1
+
+        return is_close
+
+    nodes = local_table(spark, enumerate(places), "id long, payload double")
+    links = steps.store(link_within_groups(nodes.selectExpr("0L AS group", "id"), nodes, compare, 16, steps))
+    assert comparisons.value < 4 * len(places)
+    connected = [node for node, place in enumerate(places) if abs(place) <= 1]
+    assert dict(connected_components(links, steps).collect()) == dict.fromkeys(connected, connected[0])
+
+
 def test_a_hot_key_still_meets_its_lone_entries_from_other_tasks(spark):
     dtype = np.dtype([("key", "<i8"), ("id", "<i8")])
 
