@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
 from math import isqrt
@@ -16,7 +17,7 @@ from pyspark.sql.types import ArrayType
 from talentloom.functions.names import distinct_names, quoted
 from talentloom.functions.vectors import constant_array
 from talentloom.operators.keys import require_columns
-from talentloom.runtime import collect_at_most, local_table, materialize, shuffle_partitions, spread
+from talentloom.runtime import Scratch, collect_at_most, local_table, materialize, shuffle_partitions, spread
 
 MAX_INLINE_MEMBERS = 1_000
 MAX_BROADCAST_KEYS = 100_000
@@ -112,6 +113,12 @@ def repeat_for_each(rows: DataFrame, members: DataFrame, max_inline: int = MAX_I
     return tiled(rows, *tiles).join(tiled(members, *reversed(tiles)).hint("merge"), tiles).drop(*tiles)
 
 
+def _hot_keys(rows: DataFrame, key: str, at_most: int) -> DataFrame:
+    """The keys, as ``_hot``, with so large a share of the rows that only ``at_most`` keys can have it."""
+    counts = rows.groupBy(F.col(key).alias("_hot")).count()
+    return counts.where(F.col("count") * at_most >= rows.count()).drop("count")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_broadcast: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
@@ -122,12 +129,37 @@ def lookup_join(
     """
     if lookup.count() <= max_broadcast:
         return rows.join(F.broadcast(lookup), key, how)
-    frequent = rows.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") * max_broadcast >= rows.count())
-    hot_keys, is_hot = F.broadcast(materialize(frequent.drop("count"))), F.col(key).eqNullSafe(F.col("_hot"))
+    hot_keys = F.broadcast(materialize(_hot_keys(rows, key, max_broadcast)))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
     hot = rows.join(hot_keys, is_hot, "semi").join(F.broadcast(lookup.join(hot_keys, is_hot, "semi")), key, how)
     return hot.unionByName(rows.join(hot_keys, is_hot, "anti").join(lookup, key, how))
 
 
+@dataclass(frozen=True)
+class StationaryRows:
+    """Rows that are stored once for many joins on ``key``, none of which shuffles them.
+
+    The rows of hot keys stay spread as they were, and their partners are broadcast. All others lie in buckets.
+    """
+
+    key: str
+    hot_keys: DataFrame
+    hot: DataFrame
+    others: DataFrame
+
+    @classmethod
+    def store(cls, rows: DataFrame, key: str, max_broadcast: int, scratch: Scratch) -> StationaryRows:
+        """Lay out a stored table, with at most ``max_broadcast`` hot keys."""
+        hot_keys = F.broadcast(scratch.store(_hot_keys(rows, key, max_broadcast).toDF(key)))
+        hot, others = (rows.join(hot_keys, key, how) for how in ("semi", "anti"))
+        return cls(key, hot_keys, scratch.store(hot), scratch.store_bucketed(others, key))
+
+    def join(self, lookup: DataFrame) -> DataFrame:
+        """An inner join to a stored table of one narrow row per key."""
+        partners = F.broadcast(lookup.join(self.hot_keys, self.key, "semi"))
+        return self.hot.join(partners, self.key).unionByName(self.others.join(lookup, self.key))
+
+
 def lookup_by_digest(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """:func:`lookup_join` for a key that may be long, such as a title. Only its digest travels, and it is dropped."""
     digest = F.unhex(F.md5(F.col(key).cast("string")))

@@ -6,7 +6,8 @@ repeated singular values are found reliably.
 
 The block has one row per item. Up to a checked number of items it is broadcast, and a pass shuffles
 only partial sums. Beyond that it is a DataFrame, and a pass is two joins with the matrix, in which
-only the popular items and the busiest entities are broadcast.
+only the popular items and the busiest entities are broadcast. The matrix is stored once for either
+join, so that a pass moves only vectors and partial sums.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentloom.operators.relational import lookup_join
-from talentloom.runtime import checkpoint, materialize
+from talentloom.operators.relational import StationaryRows, lookup_join
+from talentloom.runtime import Scratch, checkpoint, materialize
 
 MAX_BROADCAST_ITEMS = 100_000
 
@@ -103,25 +104,26 @@ class _BroadcastBlock:
 
 @dataclass(frozen=True)
 class _JoinedBlock:
-    """Item vectors as a table of ``item``, ``popular`` and ``vector``, with ``width`` entries each."""
+    """Item vectors as a table of ``item`` and ``vector``, with ``width`` entries each, and the cells by either key."""
 
-    cells: DataFrame
+    by_item: StationaryRows
+    by_entity: StationaryRows
     vectors: DataFrame
     width: int
     max_popular: int
+    scratch: Scratch
 
     @classmethod
-    def random(cls, cells: DataFrame, max_popular: int, seed: int) -> _JoinedBlock:
-        """A starting block. An item is popular if it has so many of the cells that only ``max_popular`` can.
+    def random(cls, cells: DataFrame, max_popular: int, seed: int, scratch: Scratch) -> _JoinedBlock:
+        """A starting block. A key is popular if it has so many of the cells that only ``max_popular`` can.
 
-        The cells are stored in entity order, so that most of an entity's sum is taken before any shuffle.
+        The cells of popular items stay in entity order, so that most of an entity's sum is taken before any shuffle.
         """
-        is_popular = F.count("*") * max_popular >= cells.count()
+        in_order = scratch.store(cells.repartitionByRange("entity", "item").sortWithinPartitions("entity"))
+        by_item, by_entity = (StationaryRows.store(in_order, key, max_popular, scratch) for key in ("item", "entity"))
         noise = F.expr(f"transform(sequence(1, {_BLOCK}), j -> xxhash64({seed}, j, item) / pow(2, 63))")
-        vectors = materialize(cells.groupBy("item").agg(is_popular.alias("popular")).withColumn("vector", noise))
-        marked = cells.join(F.broadcast(vectors.where("popular").drop("vector")), "item", "left")
-        in_order = marked.fillna({"popular": False}).repartitionByRange("entity", "item")
-        return cls(materialize(in_order.sortWithinPartitions("entity")), vectors, _BLOCK, max_popular)
+        vectors = cells.select("item").distinct().withColumn("vector", noise)
+        return cls(by_item, by_entity, vectors, _BLOCK, max_popular, scratch)
 
     def gram(self) -> np.ndarray:
         width = self.width
@@ -141,9 +143,9 @@ class _JoinedBlock:
             for batch in batches:
                 values = batch["vector"].flatten().to_numpy().reshape(-1, len(matrix)) @ matrix
                 offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * matrix.shape[1]
-                yield batch.set_column(2, "vector", pa.ListArray.from_arrays(offsets, values.ravel()))
+                yield batch.set_column(1, "vector", pa.ListArray.from_arrays(offsets, values.ravel()))
 
-        schema = f"item {self.vectors.schema['item'].dataType.simpleString()}, popular boolean, vector array<double>"
+        schema = f"item {self.vectors.schema['item'].dataType.simpleString()}, vector array<double>"
         return replace(self, vectors=self.vectors.mapInArrow(combine, schema), width=matrix.shape[1])
 
     def peak_signs(self) -> np.ndarray:
@@ -153,17 +155,15 @@ class _JoinedBlock:
     def with_product(self, width: int) -> _JoinedBlock:
         """Append AᵀA times the last ``width`` columns."""
         weighted = F.expr(f"array({', '.join(f'sum(weight * part[{j}])' for j in range(width))})").alias("part")
-        vectors = materialize(self.vectors)
-        newest = vectors.select("item", "popular", F.slice("vector", -width, width).alias("part"))
-        popular = self.cells.join(F.broadcast(newest.where("popular")), ["item", "popular"])
-        rare = self.cells.where("NOT popular").join(newest, ["item", "popular"])
-        scores = materialize(popular.union(rare).groupBy("entity").agg(weighted))
-        product = lookup_join(self.cells, scores, "entity", "inner", self.max_popular).groupBy("item").agg(weighted)
+        vectors = self.scratch.store(self.vectors)
+        newest = vectors.select("item", F.slice("vector", -width, width).alias("part"))
+        scores = self.scratch.store(self.by_item.join(newest).groupBy("entity").agg(weighted))
+        product = self.by_entity.join(scores).groupBy("item").agg(weighted)
         extended = vectors.join(product, "item").withColumn("vector", F.concat("vector", "part"))
-        return replace(self, vectors=materialize(extended.drop("part")), width=self.width + width)
+        return replace(self, vectors=self.scratch.store(extended.drop("part")), width=self.width + width)
 
     def to_factors(self, singular_values: list[float]) -> ItemFactors:
-        return ItemFactors(singular_values, materialize(self.vectors.drop("popular")), F.col, self.max_popular)
+        return ItemFactors(singular_values, materialize(self.vectors), F.col, self.max_popular)
 
 
 def _ritz_pairs(overlap: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -231,7 +231,9 @@ def right_singular_vectors(
         return _BroadcastBlock(cells, hashes, np.zeros((0, rank))).to_factors([0.0] * rank)
 
     if len(found) > max_broadcast_items or len(hashes) < len(found):
-        return _iterate(_JoinedBlock.random(cells, min(max_broadcast_items, _MAX_POPULAR_ITEMS), seed), _BLOCK, rank)
+        with Scratch(cells.sparkSession) as scratch:
+            block = _JoinedBlock.random(cells, min(max_broadcast_items, _MAX_POPULAR_ITEMS), seed, scratch)
+            return _iterate(block, _BLOCK, rank)
 
     # An entity has at most one cell per item, so the check above bounds these lists too.
     listed = F.collect_list(F.struct(F.xxhash64("item").alias("hash"), "weight"))

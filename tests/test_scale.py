@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from talentloom import runtime
 from talentloom.operators.folds import group_kfold
 from talentloom.operators.ranking import row_numbers
-from talentloom.operators.relational import lookup_join, salted_join
+from talentloom.operators.relational import StationaryRows, lookup_join, salted_join
 from talentloom.plans import affinity, documents, lessons, overtime, profiles, scores
 from talentloom.runtime import settings
 from tests.support import final_plan
@@ -99,6 +99,19 @@ def test_a_lookup_too_large_to_broadcast_leaves_its_hot_key_spread_out(spark, ma
     assert max(joined["task"].value_counts().field("counts").to_pylist()) < 60_000 / 8
 
 
+def test_stationary_rows_are_joined_without_moving_and_their_hot_key_stays_spread_out(spark, many_tasks):
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("IF(id % 3 = 0, 7, id % 5000)"))
+    lookup = spark.range(4000).selectExpr("id AS key", "-id AS value")
+    with runtime.Scratch(spark) as scratch, settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        joined = StationaryRows.store(rows, "key", 50, scratch).join(lookup).withColumn("task", F.spark_partition_id())
+        plan, joined = final_plan(joined), joined.toArrow()
+    assert shuffles(plan) == 1 and "Bucketed: true" in plan
+    expected = rows.join(lookup, "key").toArrow().sort_by("id")
+    assert joined.sort_by("id").select(expected.column_names).to_pydict() == expected.to_pydict()
+    assert max(joined["task"].value_counts().field("counts").to_pylist()) < 60_000 / 8
+    assert spark.sql("SHOW TABLES LIKE 'talentloom_*'").isEmpty()
+
+
 def test_a_bounded_collect_gives_all_rows_or_none(spark):
     assert len(runtime.collect_at_most(spark.range(5), 5)) == 5
     assert runtime.collect_at_most(spark.range(6), 5) is None
