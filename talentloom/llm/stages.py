@@ -21,13 +21,13 @@ from talentloom.runtime import materialize, work_folder
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def _joined(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids = sent_to_texts(materialize(listed.select("doc_id").distinct()))
+def _joined(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    ids = sent_to_texts(stored.select("doc_id"))
     return docs.where("doc_id IS NOT NULL").join(ids, docs["doc_id"] == ids["doc_id"], how)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return _joined(docs, rejected, "anti")
+    return _joined(docs, materialize(rejected.select("doc_id")), "anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,8 +39,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of documents that share 80% of their five-word shingles."""
     decisions = near_duplicate_groups(docs).groupBy("doc_id", "kept").count()
-    repeated_rows = _joined(docs, decisions.where("kept AND count > 1"), "semi")
-    return _without(docs, decisions.where("NOT kept OR count > 1")).union(repeated_rows.dropDuplicates(["doc_id"]))
+    surplus = materialize(decisions.where("NOT kept OR count > 1"))
+    single, repeated = _joined(docs, surplus, "anti"), surplus.where("kept")
+    if repeated.count() == 0:
+        return single
+    return single.union(_joined(docs, repeated, "semi").dropDuplicates(["doc_id"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
