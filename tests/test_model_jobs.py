@@ -203,6 +203,11 @@ def test_class_weights_double_the_mean_score_on_the_large_sample(spark):
     assert np.mean([row["prediction"] for row in rows]) > 2 * np.mean([row["target"] for row in rows])
 
 
+@pytest.mark.parametrize("job", [text_models.text_model_run, text_models.prompt_model_run])
+def test_text_models_rank_held_out_employees_well_on_the_large_sample(spark, job):
+    assert labelled_auc(records(job(spark, sample_folder("sf0.1")))) >= 0.65
+
+
 def test_hooks_thin_the_training_rows_and_rank_each_models_scores(spark, learnable_dir, store):
     rows = records(basic_model.cv_run_with_hooks(spark, learnable_dir, store.folder, settings=SMALL_TREES))
     interested = {row["employee_id"] for row in rows if row["target"] == 1}
