@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentloom.llm.alignment import align, similar_ranges
 from talentloom.llm.arrays import GOLDEN, Words, mix, ngrams, text_chunks
 from talentloom.llm.collisions import entries_with_shared_keys
 from talentloom.llm.compact_windows import compact_windows, overlap_depth, overlapping_at_least
@@ -45,27 +46,6 @@ class Stretch:
         return np.array([self.starts[first], self.ends[end - 1 + len(self.ends) - len(self.shingles)]])
 
 
-def _align(mine: np.ndarray, theirs: np.ndarray, max_gap: int) -> list[np.ndarray]:
-    """Chains of the places ``(i, j)`` with ``mine[i] == theirs[j]`` that advance together."""
-    values, firsts = np.unique(theirs, return_index=True)
-    nearest = firsts.take(values.searchsorted(mine), mode="clip")
-    i = np.flatnonzero(theirs[nearest] == mine)
-    places = np.array([i, nearest[i]])
-    return np.split(places, np.flatnonzero(_gaps(places) > max_gap) + 1, axis=1) if len(i) else []
-
-
-def _gaps(places: np.ndarray) -> np.ndarray:
-    return np.abs(np.diff(places)).max(axis=0)
-
-
-def _jaccard(mine: np.ndarray, theirs: np.ndarray) -> float:
-    if np.array_equal(mine, theirs):
-        return 1.0
-    mine, theirs = set(mine.tolist()), set(theirs.tolist())
-    common = len(mine & theirs)
-    return common / (len(mine) + len(theirs) - common)
-
-
 @dataclass(frozen=True)
 class PassageMatching:
     """Passages of ``min_words`` or more match if their shingles of ``width`` words are ``threshold`` similar.
@@ -88,6 +68,10 @@ class PassageMatching:
     def _min_shingles(self) -> int:
         return self.min_words - self.width + 1
 
+    @property
+    def _max_gap(self) -> int:
+        return 3 * self.width
+
     def windows(self, docs: pa.RecordBatch) -> np.ndarray:
         """The compact windows of some documents under every hash function."""
         words = Words.of(docs["text"], lower=True)
@@ -132,24 +116,14 @@ class PassageMatching:
         sums = np.cumulative_sum(shingles, include_initial=True)
         return sums[self._min_shingles :] - sums[: -self._min_shingles]
 
-    def _near_matches(self, mine: np.ndarray, theirs: np.ndarray) -> Iterator[tuple]:
-        """Aligned ranges of shingles that are similar enough. A range that is not is split at its widest gap."""
-        chains = _align(mine, theirs, 3 * self.width)
-        while chains:
-            chain = chains.pop()
-            (first, their_first), (end, their_end) = chain.min(axis=1), chain.max(axis=1) + 1
-            if end - first < self._min_shingles:
-                continue
-            if (jaccard := _jaccard(mine[first:end], theirs[their_first:their_end])) >= self.threshold:
-                yield first, end, their_first, their_end, jaccard
-            else:
-                widest = np.flatnonzero((gaps := _gaps(chain)) == gaps.max())
-                chains += np.split(chain, [widest[len(widest) // 2] + 1], axis=1)
+    def near_matches(self, mine: np.ndarray, theirs: np.ndarray) -> list[tuple]:
+        """Aligned ranges of shingles that are long and similar enough."""
+        return similar_ranges(mine, theirs, self._min_shingles, self.threshold, self._max_gap)
 
     def _matches(self, mine: np.ndarray, theirs: np.ndarray, is_verbatim: np.ndarray) -> list[tuple]:
         """The near matches, and the verbatim ones outside them. Marks the starts of all verbatim passages."""
-        near, verbatim = list(self._near_matches(mine, theirs)), []
-        for chain in _align(self._content_hashes(mine), self._content_hashes(theirs), 1):
+        near, verbatim = self.near_matches(mine, theirs), []
+        for chain in align(self._content_hashes(mine), self._content_hashes(theirs), 1):
             is_verbatim[chain[0]] = True
             (first, their_first), (end, their_end) = chain.min(axis=1), chain.max(axis=1) + self._min_shingles
             if not any(match[0] <= first and end <= match[1] for match in near):

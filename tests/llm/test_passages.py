@@ -83,6 +83,39 @@ def test_a_repeat_is_found_when_other_documents_have_all_its_min_hashes_first(sp
     assert found == (51, 4, 4 + size, 50, 0, size, 1.0)
 
 
+def changed(passage, *places):
+    return [f"changed{place}" if place in places else word for place, word in enumerate(passage)]
+
+
+def edited_copies():
+    """Made-up sources, each with a deliberately edited copy that is similar as a whole."""
+    plain = words("plain", 80)
+    refrain = [*plain[:35], *plain[5:10], *plain[40:]]
+    return {
+        "changed word": (plain[:60], changed(plain[:60], 30)),
+        "recurring phrase": (refrain, changed(refrain, 45)),
+        "phrase recurs in the copy only": (changed(refrain, 37), refrain),
+        "swapped halves": (plain, [*plain[40:], *plain[:40]]),
+        "long insertion": (long := words("long", 96), [*long[:48], *words("inserted", 12), *long[48:]]),
+        "false start": ([*plain[:70], *words("filler", 30), *plain], changed(plain, 40)),
+    }
+
+
+@pytest.mark.parametrize("case", edited_copies())
+def test_an_edited_copy_is_found_whole(spark, case):
+    source, copy = (" ".join(text) for text in edited_copies()[case])
+    (found,) = repeated_passages(frame(spark, [(10, source), (11, copy)])).collect()
+    theirs = source.encode()[found.source_start : found.source_end].decode().split()
+    assert found[:4] == (11, 0, len(copy.encode()), 10)
+    assert found.jaccard == jaccard(shingle_set(copy.split(), 5), shingle_set(theirs, 5)) >= 0.8
+
+
+def test_an_echoed_phrase_does_not_stretch_a_passage_over_new_text(spark):
+    passage = words("echoed", 200)
+    rows = [(10, " ".join(passage)), (11, " ".join([*passage, *words("new", 20), *passage[50:55]]))]
+    assert covered_bytes(repeated_passages(frame(spark, rows)).collect()) == verbatim_bytes(rows, 50)
+
+
 def test_overlapping_passages_are_cut_once(spark):
     docs = frame(spark, [(1, "é0123456789"), (2, "all"), (3, None), (4, "kept"), (4, "kept"), (None, "no id")])
     spans = [(1, 3, 6, 0), (1, 4, 5, -1), (1, 5, 8, 0), (1, 10, 11, 0), (2, 0, 3, 1)]
