@@ -9,9 +9,13 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from talentloom.llm.arrays import bounds_of
+from talentloom.llm.arrays import bounds_of, ranges, rows_of, run_starts
+
+# Bounds on a similarity are sums of floats. This much slack keeps rounding from ruling out a match.
+ROUNDING = 1e-3
 
 _LOOK_AHEAD = 64
+_CELLS_AT_ONCE = 1 << 19
 
 
 def first_occurrences(values: np.ndarray) -> np.ndarray:
@@ -38,6 +42,20 @@ def _jaccard(mine: np.ndarray, theirs: np.ndarray) -> float:
     return common / (len(mine) + len(theirs) - common)
 
 
+def _jaccards(mine: np.ndarray, theirs: np.ndarray, options: np.ndarray) -> np.ndarray:
+    """The exact similarity of each of many ranges that start at the same shingle of mine."""
+    first, jaccards = options[0, 0], np.empty(len(options))
+    values, places = np.unique(mine[first : options[:, 1].max()], return_index=True)
+    for their_first in set(options[:, 2].tolist()):
+        rows = options[:, 2] == their_first
+        their_values, their_places = np.unique(theirs[their_first : options[rows, 3].max()], return_index=True)
+        in_mine, in_theirs = first + places < options[rows, 1:2], their_first + their_places < options[rows, 3:]
+        there = np.minimum(their_values.searchsorted(values), len(their_values) - 1)
+        common = (in_mine & in_theirs[:, there] & (their_values[there] == values)).sum(axis=1)
+        jaccards[rows] = common / (in_mine.sum(axis=1) + in_theirs.sum(axis=1) - common)
+    return jaccards
+
+
 def _continuation(options: np.ndarray, origin: int, step: int, max_gap: int) -> int | None:
     """Of the sorted places within reach of ``origin``, the nearest to ``origin + step``."""
     after = options.searchsorted(origin + step)
@@ -101,6 +119,7 @@ def _joined(
     adds = np.array([not echoes[first:end].all() for first, end in pieces[:, :2]])
     matched = bounds_of(covered)
     my_counts, their_counts = _running_counts(mine, theirs), _running_counts(theirs, mine)
+    step = max(_CELLS_AT_ONCE // (my_counts[1, -1] + their_counts[1, -1]), 1)
     for at in [*np.flatnonzero(waiting), *np.flatnonzero(~waiting)[::-1]]:
         if not waiting[at:].any():
             continue
@@ -115,10 +134,12 @@ def _joined(
         unions = common + only_mine + only_theirs, my_distinct + only_theirs, their_distinct + only_mine
         possible = (ends - firsts >= length) & (common / np.maximum.reduce(unions) >= threshold)
         tried = np.flatnonzero(possible & (gain > 0) & ((added > 0) | (matched[ends] == matched[firsts])))
-        for n in tried[np.lexsort((ends[tried], -gain[tried]))]:
-            if (jaccard := _jaccard(mine[firsts[n] : ends[n]], theirs[their_firsts[n] : their_ends[n]])) >= threshold:
-                yield firsts[n], ends[n], their_firsts[n], their_ends[n], jaccard
-                waiting &= (pieces[:, 0] < firsts[n]) | (pieces[:, 1] > ends[n])
+        options = np.array([firsts, ends, their_firsts, their_ends]).T[tried[np.lexsort((ends[tried], -gain[tried]))]]
+        for some in (options[done : done + step] for done in range(0, len(options), step)):
+            if (similar := (jaccards := _jaccards(mine, theirs, some)) >= threshold).any():
+                first, end, their_first, their_end = some[similar.argmax()]
+                yield first, end, their_first, their_end, jaccards[similar.argmax()]
+                waiting &= (pieces[:, 0] < first) | (pieces[:, 1] > end)
                 break
 
 
@@ -146,3 +167,80 @@ def similar_ranges(mine: np.ndarray, theirs: np.ndarray, length: int, threshold:
         if not outermost or match[1] > outermost[-1][1]:
             outermost.append(match)
     return outermost
+
+
+def _distinct_ahead(mine: np.ndarray, marked: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each row of ``marked`` and each ``i``, the distinct marked shingles from ``i`` to the sorted ``ends[i]``."""
+    places, order = np.arange(len(mine)), np.argsort(mine, kind="stable")
+    counts_from, again = ends.searchsorted(places, "right"), np.flatnonzero(np.diff(mine[order]) == 0)
+    counts_from[order[again + 1]] = np.maximum(counts_from[order[again + 1]], order[again] + 1)
+    order = np.argsort(counts_from)
+    entered = marked.take(order, axis=1).cumsum(axis=1, dtype=np.int32)
+    passed = marked.cumsum(axis=1, dtype=np.int32) - marked
+    return entered.take(counts_from[order].searchsorted(places, "right") - 1, axis=1) - passed
+
+
+class Screen:
+    """An index of many sequences, which rules out at once those that cannot match some part of mine."""
+
+    def __init__(self, sequences: list[np.ndarray], threshold: float):
+        self._threshold = threshold
+        values, bounds = np.concatenate(sequences), bounds_of([len(sequence) for sequence in sequences])
+        order = np.argsort(values, kind="stable")
+        owners = rows_of(bounds)[order]
+        starts = run_starts(values[order], owners)
+        is_first = np.zeros(len(values), bool)
+        is_first[order[starts]] = True
+        self._values, self._owners = values[order[starts]], owners[starts]
+        # A shingle's rank counts the distinct shingles up to it. One that recurs in its sequence has -1.
+        self._ranks = np.where(np.diff(starts, append=len(values)) > 1, -1, np.cumsum(is_first)[order[starts]])
+
+    def _look_up(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        low, high = (self._values.searchsorted(values, side) for side in ("left", "right"))
+        return ranges(low, high - low), rows_of(bounds_of(high - low))
+
+    def holders(self, values: np.ndarray) -> np.ndarray:
+        """The sequences that have one of these shingles."""
+        return np.flatnonzero(np.bincount(self._owners[self._look_up(np.unique(values))[0]]))
+
+    def promising(self, mine: np.ndarray, among: np.ndarray, least_ends: np.ndarray) -> Iterator[tuple]:
+        """Of the sorted sequences ``among``, those that may match a range from some ``i`` to ``least_ends[i]`` or on.
+
+        Each comes with ``first`` and ``end`` of my best such range. Shared shingles count for a range, and my others
+        against it. So do the other side's, if all shared shingles occur once and in my order: only then is it known
+        which of them lie in the range.
+        """
+        firsts, is_first = np.flatnonzero(least_ends <= len(mine)), first_occurrences(mine)
+        if not len(firsts) or not len(among):
+            return
+        distinct, columns = np.unique(mine, return_inverse=True)
+        entries, places = self._look_up(distinct)
+        owners, step = self._owners[entries], max(_CELLS_AT_ONCE // len(mine), 1)
+        for some in np.split(among, range(step, len(among), step)):
+            rows = np.full(max(owners.max(initial=0), some[-1]) + 1, len(some))
+            rows[some] = np.arange(len(some))
+            ranks = np.zeros((len(some) + 1, len(distinct)), np.int32)
+            ranks[rows[owners], places] = self._ranks[entries]
+            ranks = ranks[:-1].take(columns, axis=1)
+            shared = ranks != 0
+            in_order = ~(shared & ((ranks < np.maximum.accumulate(ranks.clip(0), axis=1)) | ~is_first)).any(axis=1)
+            common = shared.cumsum(axis=1, dtype=np.int32)
+            union = (shared | is_first).cumsum(axis=1, dtype=np.int32) + (ranks - common) * in_order[:, None]
+            margin = np.where(shared, common - self._threshold * union, -np.inf)
+            ahead = np.maximum.accumulate(margin[:, ::-1], axis=1)[:, ::-1].take(least_ends[firsts] - 1, axis=1)
+            can_start = shared
+            if not is_first.all():
+                # The margin counts a shared shingle each time it recurs, which flatters a text that repeats itself.
+                spare = (1 - self._threshold) * (shared & is_first).sum(axis=1, keepdims=True) + ROUNDING
+                can_start = shared & (self._threshold * _distinct_ahead(mine, ~shared, least_ends) <= spare)
+            gains = ahead - np.where(can_start, margin, np.inf).take(firsts, axis=1)
+            for row in np.flatnonzero(gains.max(axis=1) + 1 - self._threshold >= -ROUNDING):
+                first = firsts[gains[row].argmax()]
+                yield some[row], first, least_ends[first] + margin[row, least_ends[first] - 1 :].argmax()
+
+
+def match_of_range(mine: np.ndarray, theirs: np.ndarray, first: int, end: int, threshold: float) -> list[tuple]:
+    """My range, which starts and ends with shared shingles, and theirs between the same two, if they are similar."""
+    their_first, their_last = sorted((theirs == mine[at]).argmax() for at in (first, end - 1))
+    jaccard = _jaccard(mine[first:end], theirs[their_first : their_last + 1])
+    return [(first, end, their_first, their_last + 1, jaccard)] if jaccard >= threshold else []

@@ -8,7 +8,8 @@
 
 The first document of a group need not hold the whole passage. So where all min-hashes of a passage were seen before,
 and yet no partner has it word for word, such passages are also matched with each other by a hash of their content.
-No verbatim repeat is therefore missed. Near repeats are found with high probability.
+No verbatim repeat is therefore missed. Windows that are still not covered go on to the other members of their groups
+(:mod:`talentloom.llm.further_partners`), so a near repeat's odds do not depend on who had its min-hashes first.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentloom.llm.alignment import align, similar_ranges
-from talentloom.llm.arrays import GOLDEN, Words, mix, ngrams, text_chunks
+from talentloom.llm.alignment import ROUNDING, Screen, align, first_occurrences, match_of_range, similar_ranges
+from talentloom.llm.arrays import GOLDEN, Words, as_lists, bounds_of, mix, ngrams, text_chunks
 from talentloom.llm.collisions import entries_with_shared_keys
 from talentloom.llm.compact_windows import compact_windows, overlap_depth, overlapping_at_least
 from talentloom.llm.corpus import Batches, Steps, evaluated_once, map_batches, sent_to_texts, texts_of
+from talentloom.llm.further_partners import open_regions, with_further_partners
 
 # A window stands for the shortest passages that start from byte ``first`` to byte ``last``. They stop by ``end``.
 _WINDOW = np.dtype([("key", "<i8"), ("id", "<i8"), ("first", "<i4"), ("last", "<i4"), ("end", "<i4")])
@@ -144,10 +146,54 @@ class PassageMatching:
         unexplained = np.array([contents[left], doc.starts[left], doc.ends[left + self.min_words - 1]])
         return passages, list(map(tuple, unexplained.T.tolist()))
 
-
-def _paired_windows(texts: DataFrame, matching: PassageMatching, steps: Steps) -> DataFrame:
+    def probes(self, region: Stretch, seen: np.ndarray, holders: np.ndarray, is_cut: np.ndarray) -> tuple:
+        """The uncut words that a chain could cover, and the places of the shingles of which it needs one for that.
+
+        Earlier documents have the shingles at the places ``seen``, and ``holders`` tells how frequent each is.
+        """
+        order = np.argsort(seen)
+        seen, cost = seen[order], bounds_of(holders[order])
+        if seen[-1] + 1 - seen[0] < self._min_shingles:
+            return seen[:0], seen[:0]
+        # No partner is more similar to a range than all earlier documents together.
+        scores = first_occurrences(region.shingles) * -float(self.threshold)
+        scores[seen] = 1 - self.threshold
+        margin = np.cumulative_sum(scores, include_initial=True)
+        best_ahead = np.maximum.accumulate(margin[seen + 1][::-1])[::-1]
+        furthest = seen[np.searchsorted(-best_ahead, ROUNDING - margin[seen], side="right") - 1]
+        is_long = furthest + 1 - seen >= self._min_shingles
+        words = np.flatnonzero(~is_cut)
+        words = words[overlap_depth(seen[is_long], furthest[is_long] + self.width - 1, words) > 0]
+        # A chain over a word has a shingle within reach on each side of it, so the rarer side is enough.
+        sides = np.array([words + 1 - self._max_gap, words + 1 - self.width])
+        low, high = seen.searchsorted(sides), seen.searchsorted(sides + self._max_gap)
+        rarer = (cost[high] - cost[low]).argmin(axis=0)
+        low, high = rarer.choose(low), rarer.choose(high)
+        return words[high > low], seen[overlap_depth(low, high - 1, np.arange(len(seen))) > 0]
+
+    def further_matches(
+        self, mine: np.ndarray, words: np.ndarray, sources: list[np.ndarray], screen: Screen, among: np.ndarray
+    ) -> Iterator[tuple]:
+        """Matches with the sources ``among``, each after the number of its source, until all ``words`` are covered."""
+        firsts = np.arange(len(mine))
+        while wanted := len(words):
+            next_word = np.append(words, len(mine) + self.width)[words.searchsorted(firsts)]
+            least_ends = np.maximum(firsts + self._min_shingles, next_word - self.width + 2)
+            for source, *best in screen.promising(mine, among, least_ends):
+                theirs = sources[source]
+                for match in match_of_range(mine, theirs, *best, self.threshold) or self.near_matches(mine, theirs):
+                    if (covered := (match[0] <= words) & (words < match[1] + self.width - 1)).any():
+                        words = words[~covered]
+                        yield source, *match
+                if len(words) < wanted:
+                    among = among[among >= source]
+                    break
+            else:
+                return
+
+
+def _paired_windows(windows: DataFrame, matching: PassageMatching, steps: Steps) -> DataFrame:
     """Per document, its ``windows`` whose min-hash an earlier document has, each with the span in the first of them."""
-    windows = steps.store(entries_with_shared_keys(texts, matching.windows, _WINDOW))
     firsts = windows.groupBy("key").agg(
         F.min("id").alias("source_id"),
         F.min_by("first", F.struct("id", "first")).alias("source_start"),
@@ -162,16 +208,24 @@ def _paired_windows(texts: DataFrame, matching: PassageMatching, steps: Steps) -
 def _interval_join(paired: DataFrame, matching: PassageMatching) -> DataFrame:
     def join(batches: Batches):
         for batch in batches:
-            flat = batch["windows"].flatten().flatten().to_numpy().reshape(-1, 7)[:, 1:]
-            documents = np.split(flat, np.cumsum(batch["windows"].value_lengths())[:-1])
+            flat = batch["windows"].flatten().flatten().to_numpy().reshape(-1, 7)
+            bounds = bounds_of(batch["windows"].value_lengths().to_numpy())
+            documents = np.split(flat[:, 1:], bounds[1:-1])
+            is_crowded = [overlapping_at_least(own[:, 1], own[:, 0], matching.min_hashes) for own in documents]
+            kept = np.flatnonzero(np.concatenate(is_crowded))
+            crowded = pa.StructArray.from_arrays([flat[kept, field] for field in (0, 2, 3)], ["key", "first", "end"])
             yield {
                 "doc_id": batch["doc_id"],
                 "firsts": [windows[:, 1] for windows in documents],
                 "lasts": [windows[:, 0] for windows in documents],
                 "spans": [matching.candidates(windows) for windows in documents],
+                "crowded": as_lists(crowded, kept.searchsorted(bounds)),
             }
 
-    ddl = f"doc_id long, firsts array<long>, lasts array<long>, spans array<struct<{_PAIRED_SPAN}>>"
+    ddl = (
+        f"doc_id long, firsts array<long>, lasts array<long>, spans array<struct<{_PAIRED_SPAN}>>, "
+        "crowded array<struct<key long, first long, end long>>"
+    )
     return map_batches(paired, join, ddl).where(F.size("spans") > 0)
 
 
@@ -201,7 +255,7 @@ def _verify(texts: DataFrame, candidates: DataFrame, matching: PassageMatching)
         f"doc_id long, passages array<struct<{_PAIRED_SPAN}, jaccard double>>, "
         "unexplained array<struct<content long, start long, end long>>"
     )
-    return map_batches(texts.join(cited, "doc_id").join(candidates.drop("spans"), "doc_id"), verify, ddl)
+    return map_batches(texts.join(cited, "doc_id").join(candidates.drop("spans", "crowded"), "doc_id"), verify, ddl)
 
 
 def _verbatim_repeats(unexplained: DataFrame, steps: Steps) -> DataFrame:
@@ -230,6 +284,15 @@ def _verbatim_repeats(unexplained: DataFrame, steps: Steps) -> DataFrame:
     )
 
 
+def _first_passages(texts: DataFrame, candidates: DataFrame, matching: PassageMatching, steps: Steps) -> DataFrame:
+    """What the first document of each min-hash explains, and all other verbatim repeats."""
+    involved = candidates.select(F.explode(F.array_append("spans.source_id", F.col("doc_id"))).alias("doc_id"))
+    needed = texts.join(sent_to_texts(steps.store(involved.distinct())), "doc_id").dropDuplicates(["doc_id"])
+    verified = steps.store(_verify(steps.store(needed), candidates, matching))
+    leftover = _verbatim_repeats(verified.select("doc_id", F.inline("unexplained")), steps)
+    return verified.select("doc_id", F.inline("passages")).unionByName(leftover)
+
+
 def repeated_passages(docs: DataFrame, matching: PassageMatching = PassageMatching()) -> DataFrame:
     """The passages that repeat a passage of a document with a smaller id.
 
@@ -238,13 +301,15 @@ def repeated_passages(docs: DataFrame, matching: PassageMatching = PassageMatchi
     lower-cased. A text with too few words has no passages, and what a document repeats of itself is not reported.
     """
     texts = texts_of(docs)
+    # The tables of each phase go as soon as the next has what it needs.
     with Steps(docs.sparkSession) as steps:
-        candidates = steps.store(_interval_join(_paired_windows(texts, matching, steps), matching))
-        involved = candidates.select(F.explode(F.array_append("spans.source_id", F.col("doc_id"))).alias("doc_id"))
-        needed = texts.join(sent_to_texts(steps.store(involved.distinct())), "doc_id").dropDuplicates(["doc_id"])
-        verified = steps.store(_verify(steps.store(needed), candidates, matching))
-        leftover = _verbatim_repeats(verified.select("doc_id", F.inline("unexplained")), steps)
-        return steps.result(verified.select("doc_id", F.inline("passages")).unionByName(leftover))
+        with Steps(docs.sparkSession) as hashing:
+            windows = hashing.store(entries_with_shared_keys(texts, matching.windows, _WINDOW))
+            candidates = hashing.store(_interval_join(_paired_windows(windows, matching, hashing), matching))
+            with Steps(docs.sparkSession) as verifying:
+                passages = steps.store(_first_passages(texts, candidates, matching, verifying))
+            regions = steps.store(open_regions(passages, texts, windows, candidates, hashing))
+        return steps.result(with_further_partners(passages, regions, matching, steps))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

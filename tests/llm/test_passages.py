@@ -3,8 +3,10 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from talentloom.llm.alignment import Screen, similar_ranges
 from talentloom.llm.passages import PassageMatching, cut_passages, repeated_passages
 from talentloom.runtime import local_table
 from tests.llm.corpora import frame, jaccard, lower, odd_rows, shingle_set, with_ids, words
@@ -116,6 +118,56 @@ def test_an_echoed_phrase_does_not_stretch_a_passage_over_new_text(spark):
     assert covered_bytes(repeated_passages(frame(spark, rows)).collect()) == verbatim_bytes(rows, 50)
 
 
+def patchwork_corpus():
+    """Made-up near copies, all of whose phrases occur in earlier documents in pieces too short to be passages."""
+    passages = [words(("patchwork", number), 60) for number in range(12)]
+    pieces = [passage[first : first + 12] for passage in passages for first in range(0, 56, 8)]
+    texts = [piece * 5 for piece in pieces]
+    for number, passage in enumerate(passages[:9]):
+        texts += [passage, changed(passage, 26 + number)]
+    # Many near copies of one passage; a pair behind a crowd of look-alikes; a copy that is partly explained earlier.
+    many, hidden, partly = passages[9:]
+    texts += [[*many[:30], f"own{number}", *many[31:]] for number in range(40)]
+    texts += [[*hidden[:20], f"a{number}", *hidden[21:40], f"b{number}", *hidden[41:]] for number in range(60)]
+    texts += [hidden, changed(hidden, 30), changed(hidden, 30)]
+    texts += [partly[:52], changed(partly, 30), partly]
+    return [(number, " ".join(text)) for number, text in enumerate(texts)]
+
+
+def near_bytes(rows):
+    """For each document, the bytes of its passages that are similar to the same words of any earlier document."""
+    earlier, covered = defaultdict(list), defaultdict(set)
+    for doc_id, text in sorted(rows):
+        found = list(re.finditer(rb"\S+", lower(text)))
+        for first in range(len(found)):
+            for end in range(first + 50, len(found) + 1):
+                own = shingle_set([word[0] for word in found[first:end]], 5)
+                if any(jaccard(own, other) >= 0.8 for other in earlier[first, end]):
+                    covered[doc_id].update(range(found[first].start(), found[end - 1].end()))
+                earlier[first, end].append(own)
+    return covered
+
+
+def test_near_repeats_match_brute_force_when_earlier_documents_have_their_phrases(spark):
+    rows = patchwork_corpus()
+    passages, expected = repeated_passages(frame(spark, rows)).collect(), near_bytes(rows)
+    assert len(expected) == 52 and covered_bytes(passages) == expected
+    test_each_passage_is_long_and_similar_to_its_earlier_source((dict(rows), passages))
+
+
+def test_the_screen_keeps_every_source_that_aligns():
+    rng, n_matching, n_kept = np.random.default_rng(0), 0, 0
+    for trial in range(30):
+        base = [np.arange(30), np.arange(30) % 9, rng.integers(0, 40, 30)][trial % 3]
+        copies = [np.where(rng.random(30) < 0.12, rng.integers(0, 500, 30), base) for _ in range(13)]
+        mine, *sources = [np.roll(copy, 10 * (number % 4 == 1)) for number, copy in enumerate(copies)]
+        matching = {number for number, theirs in enumerate(sources) if similar_ranges(mine, theirs, 18, 0.8, 3)}
+        kept = {found[0] for found in Screen(sources, 0.8).promising(mine, np.arange(12), np.arange(30) + 18)}
+        assert matching <= kept
+        n_matching, n_kept = n_matching + len(matching), n_kept + len(kept)
+    assert 0 < n_matching <= n_kept < 30 * 12
+
+
 def test_overlapping_passages_are_cut_once(spark):
     docs = frame(spark, [(1, "é0123456789"), (2, "all"), (3, None), (4, "kept"), (4, "kept"), (None, "no id")])
     spans = [(1, 3, 6, 0), (1, 4, 5, -1), (1, 5, 8, 0), (1, 10, 11, 0), (2, 0, 3, 1)]
