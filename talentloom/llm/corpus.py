@@ -26,7 +26,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.child(data_dir, f"{name}.parquet"))
 
 
-def texts_of(docs: DataFrame, *more: str) -> DataFrame:
+def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     """``doc_id``, a ``text`` that is always valid UTF-8 and ``more`` columns, for the rows that have an id."""
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text.alias("text"), *more)

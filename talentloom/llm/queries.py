@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentloom.llm import decontamination, fuzzy_lines, licenses, mixing, passages, token_files, warc, weak_labels
+from talentloom.llm.conversations import repair_conversations
 from talentloom.llm.corpus import table
+from talentloom.llm.hard_negatives import mine_hard_negatives
+from talentloom.llm.language_id import identify_languages, train_language_model
 from talentloom.llm.near_duplicates import near_duplicate_groups
 from talentloom.llm.quality_rules import judge_quality, train_quality_model
 from talentloom.operators.tokens import default_tokenizer
@@ -14,6 +17,7 @@ from talentloom.runtime import work_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 END_ID = 2
+ANCHOR_STEP = 100
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +85,20 @@ def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
     docs = table(spark, data_dir, "documents")
     return fuzzy_lines.remove_lines(docs, fuzzy_lines.duplicate_lines(docs))
+
+
+def hard_negative_triplets(spark: SparkSession, data_dir: str, anchor_step: int = ANCHOR_STEP) -> DataFrame:
+    """For each embedding whose id ``anchor_step`` divides, its five best positives with ten hard negatives each."""
+    return mine_hard_negatives(table(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_step == 0)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of all conversations after the cheapest edits that make them whole exchanges."""
+    return repair_conversations(table(spark, data_dir, "conversations")).messages()
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by a model that has not seen the ``held_out`` quarter, on which it can be judged."""
+    docs, held_out = table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    identified = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "reliable_lang")
