@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -10,6 +14,8 @@ from pyspark.sql import SparkSession
 MAX_METADATA_BYTES = 256 << 20
 
 _MARKS = "_outputs"
+_STAGED = "_staged"
+_REPLACED = "_replaced"
 
 
 def locate(spark: SparkSession, path: str):
@@ -85,6 +91,34 @@ def claim(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
+def _move(spark: SparkSession, path: str, target: str) -> None:
+    (system, source), (_, destination) = locate(spark, path), locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(source, destination):
+        raise OSError(f"{path} could not be moved to {target}.")
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """A new path to write the output ``name`` to, which takes its place in ``folder`` only if the block ends well.
+
+    Until then an earlier output stays as it is. It is never deleted, but kept under ``_replaced`` with the time.
+    """
+    path, version = claim(spark, folder, name), f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    staged, earlier = (child(child(folder, place), version) for place in (_STAGED, _REPLACED))
+    try:
+        yield staged
+        if exists(spark, path):
+            _move(spark, path, earlier)
+        _move(spark, staged, path)
+    except BaseException:
+        if exists(spark, earlier) and not exists(spark, path):
+            _move(spark, earlier, path)
+        system, unfinished = locate(spark, staged)
+        system.delete(unfinished, True)
+        raise
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Parse a JSON file."""
     return json.loads(read_bytes(spark, path))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,10 @@ class TableStore:
         """The same path, for writing. Fails if it holds something that is not a table of this store."""
         return files.claim(self.spark, self.folder, name)
 
+    def replacing(self, name: str) -> AbstractContextManager[str]:
+        """A path to write to, which becomes ``name`` when the ``with`` block ends well."""
+        return files.replacing(self.spark, self.folder, name)
+
     def substore(self, name: str) -> TableStore:
         """A store of its own inside this one."""
         return TableStore(self.spark, self.path(name))
@@ -41,6 +46,7 @@ class TableStore:
         return reader.parquet(self.path(name))
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Store ``df`` in place of any earlier table of that name, and return it as stored."""
-        df.write.mode("overwrite").parquet(self.claim(name))
+        """Store ``df``, and return it as stored. An earlier table of that name gives way only to a complete one."""
+        with self.replacing(name) as path:
+            df.write.parquet(path)
         return self.read(name, df.schema)
