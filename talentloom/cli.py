@@ -21,10 +21,12 @@ from talentloom.plans import (
     feature_store,
     ingest,
     lessons,
+    missing_values,
     overtime,
     pairs,
     profiles,
     scores,
+    sparse_models,
     splits,
     stored_runs,
     text_models,
@@ -35,7 +37,8 @@ from talentloom.streaming import jobs as streaming_jobs
 
 _JOB_MODULES = (
     *(ingest, profiles, pairs, career, lessons, trainings, overtime, embeddings, affinity, feature_store),
-    *(documents, splits, boosted, stored_runs, basic_model, text_models, scores, streaming_jobs),
+    *(documents, splits, boosted, stored_runs, basic_model, missing_values, sparse_models, text_models, scores),
+    streaming_jobs,
 )
 
 # How a parameter with each annotation is given on the command line. Others keep their defaults.

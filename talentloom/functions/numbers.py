@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from functools import cache
+from math import isqrt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,3 +56,19 @@ def log_loss(log_odds: Column, label: Column) -> Column:
 def seeded_hash(seed: int | Column, *keys: str) -> Column:
     """A pseudo-random 64-bit number per key that is the same on every run, retry and layout."""
     return F.xxhash64(F.lit(seed), *keys)
+
+
+def keyed_permutation(position: Column, size: int, key: Column, rounds: int = 8) -> Column:
+    """Where a pseudo-random permutation of the numbers below ``size`` takes ``position``. Each ``key`` gives another.
+
+    A round is a Feistel step on the largest square that the numbers fill, and a rotation of all of them, which brings
+    the few others into the square. Both are one to one, so no table of the permutation is ever made or sorted.
+    """
+    side = isqrt(size)
+
+    def one_round(number: Column, round_no: Column) -> Column:
+        left, right = F.call_function("div", number, F.lit(side)), number % side
+        stepped = right * side + (left + F.pmod(F.xxhash64(key, round_no, right), side)) % side
+        return (F.when(number < side * side, stepped).otherwise(number) + F.pmod(F.xxhash64(key, round_no), size)) % size
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), position.cast("long"), one_round)

@@ -21,3 +21,9 @@ def distinct_substrings(text: Column, lengths: Iterable[int]) -> Column:
     """All different substrings with one of the given lengths in code points, in one scan per length."""
     scans = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1) for length in lengths]
     return F.array_distinct(F.concat(*scans))
+
+
+def grams(text: Column, longest: int = 3) -> Column:
+    """Every substring of one to ``longest`` code points that has no line feed, as often as it occurs."""
+    patterns = [rf"(?=([^\n]{{{length}}}))[^\n]" for length in range(1, longest + 1)]
+    return F.concat(*[F.regexp_extract_all(text, F.lit(pattern), 1) for pattern in patterns])

@@ -1,9 +1,10 @@
-"""Arithmetic on ``array<double>`` columns."""
+"""Arithmetic on vectors: dense ones as ``array<double>``, and sparse counts as maps."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,34 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
 
 
+def bound_to(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where Spark would otherwise compute ``value`` anew for each element inside a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
+def tally(values: Column) -> Column:
+    """A map from each value of an array without nulls to how often it occurs, in ascending order."""
+
+    def counted(ordered: Column) -> Column:
+        def run_lengths(ends: Column) -> Column:
+            lengths = F.transform(ends, lambda end, run: (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).cast("long"))
+            return F.map_from_arrays(F.transform(ends, lambda end: ordered[end]), lengths)
+
+        places = F.transform(ordered, lambda value, place: F.when(~value.eqNullSafe(F.get(ordered, place + 1)), place))
+        return bound_to(F.array_compact(places), run_lengths)
+
+    return bound_to(F.sort_array(values), counted)
+
+
+def add_counts(*counts: Column) -> Column:
+    """The sum of maps from numbers to counts. A null map counts as empty."""
+
+    def add(left: Column, right: Column) -> Column:
+        return F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a + b, a, b))
+
+    return reduce(add, (F.coalesce(column, F.create_map().cast("map<long, long>")) for column in counts))
+
+
 def dot(left: Column, right: Column) -> Column:
     """The inner product of two vectors of equal length."""
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)

@@ -3,27 +3,38 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 from typing import Any, Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentloom.functions.numbers import log_loss
-from talentloom.functions.vectors import constant_array
 from talentloom.models.encoding import VECTOR
-from talentloom.models.training import WEIGHT, ClassCounts, Task, hold_out, loss_curve
+from talentloom.models.training import WEIGHT, ClassCounts, Fit, Task, hold_out
 from talentloom.operators.metrics import roc_auc
-from talentloom.runtime import Scratch
+from talentloom.operators.relational import union_tagged
+from talentloom.runtime import spread
+
+LOSS_CURVES = ("train_loss", "valid_loss")
+AUC_CURVES = ("fit_auc", "stop_auc", "fold_auc")
 
 # A loss can fall for ever by ever less: when trees cannot split, or when the classes are separable. It has converged
 # once a round gains less than this share times the learning rate, or once so little of the labels' entropy is left.
 _CONVERGED_GAIN = 1e-4
 _CONVERGED_LOSS = 0.01
 
+# The least and the most that a new attempt grows, as multiples of the attempt before.
+_LEAST_GROWTH = 1.5
+_MOST_GROWTH = 4.5
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -31,7 +42,8 @@ class Boosting:
 
     The number of rounds is chosen on ``stopping_share`` of the training groups, so the fold that the
     model will score has no part in it. Boosting ends once ``stop_on`` has not improved for ``patience``
-    rounds, and the best round is kept. With ``balance_classes``, positives weigh as much in total as negatives.
+    rounds, and the best round is kept. Some trees beyond that end have usually been grown by then, and count as well
+    unless ``strict_patience`` is set. With ``balance_classes``, positives weigh as much in total as negatives.
 
     MLlib takes plain gradient steps rather than Newton steps. When positives are rare these are short,
     which is why the default learning rate is higher than is usual elsewhere.
@@ -45,25 +57,39 @@ class Boosting:
     max_rounds: int = 10_000
     stop_on: Literal["logloss", "auc"] | None = "logloss"
     patience: int = 5
+    strict_patience: bool = False
     stopping_share: float = 0.2
     balance_classes: bool = False
     seed: int = 42
 
+    def __post_init__(self):
+        if self.stop_on not in ("logloss", "auc", None) or self.patience < 1:
+            raise ValueError("Boosting stops on 'logloss', on 'auc' or not at all, and waits for at least one round.")
+
     def describe(self) -> dict[str, Any]:
         """The settings, to be stored with a run."""
         return asdict(self)
 
-    def fit(self, rows: DataFrame, task: Task, counts: ClassCounts) -> tuple[GBTClassificationModel, dict[str, Any]]:
-        """Fit the trees, and tell their number, the weight that positives had and the loss after each round."""
+    def fit(self, rows: DataFrame, task: Task, counts: ClassCounts, watched: DataFrame | None = None) -> Fit:
+        """Fit the trees, and tell how many were kept and grown, the positives' weight and the curve that stopped them.
+
+        With ``watched`` rows, the details also have the ``LOSS_CURVES`` of the kept rounds, on the fitting rows and on
+        those. A fit that stops on AUC then has all three ``AUC_CURVES``, up to the round at which it gave up.
+        """
         positive_weight = counts.negatives / counts.positives if self.balance_classes else 1.0
         fitting = rows.withColumn(WEIGHT, F.when(F.col(task.label) == 1, positive_weight).otherwise(1.0))
         if self.stop_on is None:
-            model = self._grow(fitting, task, self.max_rounds)
+            grown, details = self._grow(fitting, task, self.max_rounds), {"rounds": self.max_rounds}
         else:
             fitting, stopping = hold_out(fitting, task, self.stopping_share, self.seed)
-            model = self._stop_early(fitting, stopping, task, counts)
-        details = {"rounds": model.getNumTrees, "positive_weight": positive_weight}
-        return model, {**details, "train_loss": loss_curve(model, fitting)}
+            grown, details = self._stop_early(fitting, stopping, task, counts)
+        model = first_rounds(rows.sparkSession, grown, details["rounds"])
+        if watched is not None:
+            details["train_loss"] = loss_curve(model, fitting)
+            details["valid_loss"] = [] if watched.isEmpty() else loss_curve(model, watched)
+            if self.stop_on == "auc":
+                details |= auc_curves(grown, {"fit_auc": fitting, "fold_auc": watched}, task.label)
+        return model, {**details, "positive_weight": positive_weight}
 
     def _grow(self, rows: DataFrame, task: Task, rounds: int) -> GBTClassificationModel:
         return GBTClassifier(
@@ -80,26 +106,50 @@ class Boosting:
             seed=self.seed,
         ).fit(rows)
 
-    def _merits(self, model: GBTClassificationModel, rows: DataFrame, label: str, counts: ClassCounts) -> list[float]:
-        """What ``stop_on`` measures after each round, signed so that more is better."""
-        if self.stop_on == "auc":
-            curve = roc_auc(staged_margins(model, rows, [label]), "margin", label, ["round_no"])
-            return [auc or 0.0 for _, auc in sorted(curve.select("round_no", "auc").collect())]
-        entropy = -sum(count / sum(counts) * math.log(count / sum(counts)) for count in counts)
-        return [-max(loss, _CONVERGED_LOSS * entropy) for loss in loss_curve(model, rows, weighted=True)]
+    def _stop_early(self, fitting: DataFrame, stopping: DataFrame, task: Task, counts: ClassCounts) -> Fit:
+        """The trees up to the end of the curve, and which of those ``rounds`` was the best.
 
-    def _stop_early(
-        self, fitting: DataFrame, stopping: DataFrame, task: Task, counts: ClassCounts
-    ) -> GBTClassificationModel:
-        """MLlib can neither wait nor resume, so the rounds are doubled until their curve shows a stall."""
-        rounds = min(4 * self.patience, self.max_rounds)
+        MLlib can neither wait nor resume. An attempt whose curve shows no stall is grown again, as far as that curve
+        suggests.
+        """
+        entropy = -sum(count / sum(counts) * math.log(count / sum(counts)) for count in counts)
+        min_gain = _CONVERGED_GAIN * self.learning_rate
+        attempts = [min(self.patience + max(self.patience // 2, 15), self.max_rounds)]
         while True:
-            model = self._grow(fitting, task, rounds)
-            merits = self._merits(model, stopping, task.label, counts)
-            last_gain = best_round(merits, self.patience, _CONVERGED_GAIN * self.learning_rate)
-            if last_gain + self.patience <= rounds or rounds == self.max_rounds:
-                return first_rounds(fitting.sparkSession, model, merits.index(max(merits)) + 1)
-            rounds = min(2 * rounds, self.max_rounds)
+            model = self._grow(fitting, task, attempts[-1])
+            if self.stop_on == "auc":
+                curves = auc_curves(model, {"stop_auc": stopping}, task.label)
+                merits = [auc or 0.0 for auc in curves["stop_auc"]]
+            else:
+                curves = {"stop_loss": loss_curve(model, stopping, weighted=True)}
+                merits = [-max(loss, _CONVERGED_LOSS * entropy) for loss in curves["stop_loss"]]
+            last_gain = best_round(merits, self.patience, 0.0 if self.stop_on == "auc" else min_gain)
+            if (end := min(last_gain + self.patience, self.max_rounds)) <= attempts[-1]:
+                break
+            attempts.append(min(next_attempt(merits, self.patience, min_gain), self.max_rounds))
+        end = end if self.strict_patience else attempts[-1]
+        details = {"rounds": merits.index(max(merits[:end])) + 1, "attempts": attempts}
+        details |= {name: curve[:end] for name, curve in curves.items()}
+        return first_rounds(fitting.sparkSession, model, end), details
+
+
+def next_attempt(merits: Sequence[float], patience: int, min_gain: float) -> int:
+    """How many rounds a curve that has not stalled will probably need.
+
+    Gains tend to shrink by a constant factor, which is taken from the curve's last two thirds. The curve should stall
+    once a round gains less than the share ``min_gain``.
+    """
+    best, third = list(accumulate(merits, max)), len(merits) // 3
+    earlier, later = best[-1 - third] - best[-1 - 2 * third], best[-1] - best[-1 - third]
+    negligible = min_gain * abs(best[-1]) * third
+    if later <= negligible:
+        remaining = 0.0
+    elif later >= earlier:
+        remaining = math.inf
+    else:
+        remaining = third * math.log(negligible / later) / math.log(later / earlier)
+    wanted = best.index(best[-1]) + 1 + remaining + patience
+    return math.ceil(min(max(wanted, _LEAST_GROWTH * len(merits)), _MOST_GROWTH * len(merits)))
 
 
 def best_round(merits: Sequence[float], patience: int, min_gain: float = 0.0) -> int:
@@ -122,31 +172,50 @@ def first_rounds(spark: SparkSession, model: GBTClassificationModel, rounds: int
     return GBTClassificationModel(cut).copy(model.extractParamMap())
 
 
-def _leaf_log_odds(spark: SparkSession, model: GBTClassificationModel) -> list[list[float]]:
-    """What each leaf of each tree adds to the log odds, from the table of nodes that MLlib stores for a model."""
-    with Scratch(spark) as scratch:
-        model.save(path := scratch.new_path())
-        nodes = spark.read.parquet(f"{path}/data").where("nodeData.leftChild < 0")
-        leaves = sorted(nodes.select("treeID", "nodeData.id", "nodeData.prediction").collect())
-    weights = model.treeWeights
-    log_odds = [[] for _ in weights]
-    for tree, _, prediction in leaves:
-        log_odds[tree].append(2 * weights[tree] * prediction)
-    return log_odds
+def loss_curve(model: GBTClassificationModel, rows: DataFrame, weighted: bool = False) -> list[float]:
+    """The mean log loss of some rows after each round. MLlib reports twice that."""
+    return [loss / 2 for loss in model.evaluateEachIteration(rows if weighted else rows.withColumn(WEIGHT, F.lit(1.0)))]
+
 
+def _leaf_log_odds(model: GBTClassificationModel) -> list[list[float]]:
+    """What each leaf of each tree adds to the log odds. MLlib's description lists them in order and in full."""
+    trees = re.split(r"Tree \d+ \(weight", model.toDebugString)[1:]
+    leaves = (re.findall(r"Predict: (\S+)", tree) for tree in trees)
+    return [[2 * weight * float(leaf) for leaf in own] for weight, own in zip(model.treeWeights, leaves, strict=True)]
 
-def staged_margins(model: GBTClassificationModel, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each row's log odds ``margin`` after every ``round_no`` from 1, walking each tree only once."""
-    log_odds = constant_array(_leaf_log_odds(encoded.sparkSession, model), "array<double>")
-    steps = F.transform(vector_to_array(F.col("_leaves")), lambda leaf, tree: log_odds[tree][leaf.cast("int")])
-    sums = F.aggregate(steps, F.lit([0.0]), lambda done, step: F.array_append(done, F.element_at(done, -1) + step))
-    located = model.copy().setLeafCol("_leaves").transform(encoded)
-    return located.select(*keep, F.posexplode(sums).alias("round_no", "margin")).where("round_no > 0")
+
+def staged_margins(model: GBTClassificationModel, inputs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The log odds ``margin`` after every ``round_no`` from 1, for ``n_rows`` rows with the same ``keep`` columns.
+
+    Each tree is walked once for each row. Rows that end in the same leaves are then counted, and only one of them is
+    unfolded into rounds. SQL has no running sum over an array, so that is taken in NumPy.
+    """
+    log_odds = _leaf_log_odds(model)
+    steps, first_leaves = np.concatenate(log_odds), np.cumsum([0, *map(len, log_odds)])[:-1]
+
+    @F.arrow_udf("array<double>")
+    def margins(paths: pa.Array) -> pa.Array:
+        sums = steps[paths.flatten().to_numpy().reshape(len(paths), len(first_leaves)) + first_leaves].cumsum(axis=1)
+        return pa.FixedSizeListArray.from_arrays(sums.ravel(), len(first_leaves)).cast(pa.list_(pa.float64()))
+
+    path = vector_to_array(F.col("_path")).cast("array<int>").alias("_path")
+    located = model.copy().setLeafCol("_path").transform(inputs)
+    paths = spread(located.groupBy(*keep, path).agg(F.count("*").alias("n_rows")), [*keep, "_path"])
+    staged = paths.select(*keep, "n_rows", F.posexplode(margins("_path")).alias("round_no", "margin"))
+    return staged.withColumn("round_no", F.col("round_no") + 1)
 
 
 def round_quality(staged: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Mean log ``loss`` and ``auc`` per group and round of :func:`staged_margins`."""
-    totals = {"_loss": F.sum(log_loss(F.col("margin"), F.col(label)))}
-    return roc_auc(staged, "margin", label, [*by, "round_no"], totals).select(
+    totals = {"_loss": F.sum(F.col("n_rows") * log_loss(F.col("margin"), F.col(label)))}
+    return roc_auc(staged, "margin", label, [*by, "round_no"], totals, copies="n_rows").select(
         *by, "round_no", F.try_divide("_loss", F.col("positives") + F.col("negatives")).alias("loss"), "auc"
     )
+
+
+def auc_curves(model: GBTClassificationModel, sets: Mapping[str, DataFrame], label: str) -> dict[str, list]:
+    """For each named set of rows, its exact AUC after each round; None without both classes."""
+    rows = union_tagged({name: df.select(label, VECTOR) for name, df in sets.items()}, "_set")
+    quality = round_quality(staged_margins(model, rows, ["_set", label]), label, ["_set"])
+    aucs = {(name, round_no): auc for name, round_no, auc in quality.drop("loss").collect()}
+    return {name: [aucs.get((name, number + 1)) for number in range(model.getNumTrees)] for name in sets}

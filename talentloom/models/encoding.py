@@ -1,14 +1,17 @@
 """Turning table columns into the vector that a classifier reads.
 
-No encoding is fitted to data. A table is therefore encoded once for all folds, and nothing can leak
-from one fold to another through it.
+An encoding has two parts. The first is fitted to nothing, so a table goes through it once for all folds. The second, if
+there is one, is fitted to each fold's training rows and stored with that fold's model. Nothing can therefore leak from
+one fold to another.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -43,18 +46,38 @@ def _finite_or_zero(value: str) -> str:
 
 
 @dataclass(frozen=True)
-class NumericEncoding:
-    """Numeric columns in a fixed order."""
+class Encoding(ABC):
+    """The columns that a model reads, and how. Its fields are stored as JSON."""
 
     features: tuple[str, ...]
 
     @property
+    @abstractmethod
     def values_per_row(self) -> int:
         """About how many numbers an encoded row holds."""
+
+    @abstractmethod
+    def apply(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The first part: the ``keep`` columns and ``VECTOR``. Features are found by name, and a missing one fails."""
+
+    def fit(self, training: DataFrame) -> pa.Table | None:
+        """What the second part learns from a fold's training rows: a table with at most a row per input."""
+        return None
+
+    def finish(self, fitted: pa.Table) -> Column:
+        """The second part: the classifier's vector, made from what the first left in ``VECTOR``."""
+        return F.col(VECTOR)
+
+
+@dataclass(frozen=True)
+class NumericEncoding(Encoding):
+    """Numeric columns in a fixed order."""
+
+    @property
+    def values_per_row(self) -> int:
         return len(self.features)
 
     def apply(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and the vector. Features are found by name, and a missing one fails."""
         require_columns(df, self.features, "The table to encode")
         filled = ", ".join(_finite_or_zero(f"double({quoted(name)})") for name in self.features)
         size = {"ml_attr": {"num_attrs": len(self.features)}}
@@ -64,7 +87,7 @@ class NumericEncoding:
 
 
 @dataclass(frozen=True)
-class TextEncoding:
+class TextEncoding(Encoding):
     """The hashed words of a text, each on its own and combined with the text's first line.
 
     The first line names what is asked about, such as a job category. The combinations let a linear
@@ -77,7 +100,6 @@ class TextEncoding:
 
     @property
     def values_per_row(self) -> int:
-        """About how many numbers an encoded row holds."""
         return self.max_tokens // 4
 
     def apply(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -98,10 +120,6 @@ class TextEncoding:
         return hasher.transform(parts.withColumn("_terms", terms)).select(*keep, VECTOR)
 
 
-Encoding = NumericEncoding | TextEncoding
-ENCODINGS = {kind.__name__: kind for kind in (NumericEncoding, TextEncoding)}
-
-
 def ensure_encoded(df: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and the vector, which is computed unless the table already has it."""
     return df.select(*keep, VECTOR) if VECTOR in df.columns else encoding.apply(df, keep)

@@ -2,47 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.ml import PipelineModel, Transformer, classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentloom.models.encoding import ENCODINGS, VECTOR, Encoding, ensure_encoded
+from talentloom.models.encoding import VECTOR, Encoding, NumericEncoding, TextEncoding, ensure_encoded
+from talentloom.models.missing import MissingAwareEncoding
+from talentloom.models.sparse import SparseEncoding
 from talentloom.operators.ensemble import mean_of_present
-from talentloom.operators.relational import split_by_value, union_many
+from talentloom.operators.relational import split_by_value, union_all, union_many
+from talentloom.runtime import map_concurrently, materialize
 from talentloom.sources import files
 
+ENCODINGS = {kind.__name__: kind for kind in (NumericEncoding, MissingAwareEncoding, SparseEncoding, TextEncoding)}
+
+_FITTED_FILE = "encoding.parquet"
+
 
 @dataclass(frozen=True)
 class FoldModel:
-    """An encoding and an MLlib classifier. Without a classifier, every row gets ``constant``."""
+    """An encoding, what it has ``fitted``, and an MLlib classifier. Without one, every row gets ``constant``."""
 
     encoding: Encoding
     classifier: Transformer | None = None
     constant: float | None = None
     details: Mapping[str, Any] = field(default_factory=dict)
+    fitted: pa.Table | None = None
 
-    def predict(self, encoded: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the probability of the positive class to rows that are already encoded."""
+    def inputs(self, encoded: DataFrame) -> DataFrame:
+        """Take rows from the first part of the encoding to the vectors that this fold's classifier reads."""
+        if self.fitted is None:
+            return encoded
+        return encoded.select(*encoded.drop(VECTOR).columns, self.encoding.finish(self.fitted))
+
+    def classify(self, inputs: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add the probability of the positive class to :meth:`inputs`."""
         if self.classifier is None:
-            return encoded.withColumn(name, F.lit(self.constant).cast("double"))
-        return self.classifier.transform(encoded).select(
-            *encoded.columns, vector_to_array(F.col("probability"))[1].alias(name)
-        )
+            return inputs.withColumn(name, F.lit(self.constant).cast("double"))
+        positive = vector_to_array(F.col("probability"))[1]
+        return self.classifier.transform(inputs).select(*inputs.columns, positive.alias(name))
+
+    def predict(self, encoded: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add that probability to rows from the first part of the encoding, which stay fit for the next model."""
+        if self.fitted is None:
+            return self.classify(encoded, name)
+        scored = self.classify(self.inputs(encoded.withColumn("_shared", F.col(VECTOR))), name)
+        return scored.drop(VECTOR).withColumnRenamed("_shared", VECTOR)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the classifier in MLlib's format and then, in ``model.json``, its ordered features."""
+        """Store the classifier in MLlib's format, what the encoding fitted, and last ``model.json``."""
         if self.classifier is not None:
-            self.classifier.write().overwrite().save(files.claim(spark, folder, "classifier"))
+            with files.replacing(spark, folder, "classifier") as path:
+                self.classifier.save(path)
+        if self.fitted is not None:
+            pq.write_table(self.fitted, content := pa.BufferOutputStream(), compression="zstd")
+            files.write_bytes(spark, files.claim(spark, folder, _FITTED_FILE), content.getvalue().to_pybytes())
         description = {
             "classifier": None if self.classifier is None else type(self.classifier).__name__,
             "constant": self.constant,
             "details": dict(self.details),
             "encoding": {"kind": type(self.encoding).__name__, **asdict(self.encoding)},
+            "fitted": self.fitted is not None,
         }
         files.write_json(spark, files.child(folder, "model.json"), description)
 
@@ -52,11 +79,13 @@ class FoldModel:
         description = files.read_json(spark, files.child(folder, "model.json"))
         settings = description["encoding"]
         encoding = ENCODINGS[settings.pop("kind")](tuple(settings.pop("features")), **settings)
-        classifier = None
+        classifier = fitted = None
         if kind := description["classifier"]:
             reader = PipelineModel if kind == PipelineModel.__name__ else getattr(classification, kind)
             classifier = reader.load(files.child(folder, "classifier"))
-        return cls(encoding, classifier, description["constant"], description["details"])
+        if description.get("fitted"):
+            fitted = pq.read_table(pa.BufferReader(files.read_bytes(spark, files.child(folder, _FITTED_FILE))))
+        return cls(encoding, classifier, description["constant"], description["details"], fitted)
 
 
 def _other_columns(table: DataFrame, encoding: Encoding) -> list[str]:
@@ -64,11 +93,29 @@ def _other_columns(table: DataFrame, encoding: Encoding) -> list[str]:
     return [column for column in table.columns if column not in inputs]
 
 
+def _with_mean(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("prediction", mean_of_present(F.col("fold_predictions")))
+
+
+def gather_folds(by_fold: DataFrame) -> DataFrame:
+    """Turn the result of :meth:`Ensemble.score_by_fold` into that of :meth:`Ensemble.score`."""
+    listed = F.sort_array(F.collect_set(F.struct("fold", "prediction")))["prediction"].alias("fold_predictions")
+    keep = by_fold.drop("fold", "probability", "prediction").columns
+    gathered = by_fold.groupBy(*keep).agg(listed, F.count("*").alias("_rows"))
+    copies = F.explode(F.sequence(F.lit(1), F.expr("_rows DIV size(fold_predictions)")))
+    return _with_mean(gathered.withColumn("_rows", copies).drop("_rows"))
+
+
 @dataclass(frozen=True)
 class Ensemble:
-    """The models of a run, by fold."""
+    """The models of a run, by fold, and the run's step ``after_predict``.
+
+    The step gets each model's scores of one table, before any averaging. The model's own output then stays beside the
+    ``prediction`` as ``probability``. Scores come beside the ``keep`` columns, by default all that are not features.
+    """
 
     models: Mapping[int, FoldModel]
+    after_predict: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def encoding(self) -> Encoding:
@@ -76,31 +123,68 @@ class Ensemble:
         (encoding,) = {model.encoding for model in self.models.values()}
         return encoding
 
-    def score(self, table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-        """Each model's probability in ``fold_predictions``, and their mean ``prediction``, in one pass.
+    def adjusted(self, parts: Iterable[DataFrame]) -> DataFrame:
+        """Stack tables that one model each has scored, after giving each to the step."""
+        if self.after_predict is None:
+            return union_all(parts)
+        parts = [part.withColumn("probability", F.col("prediction")) for part in parts]
+        return union_all(map_concurrently(parts[0].sparkSession, self.after_predict, parts)).select(parts[0].columns)
+
+    def _adjusted_by_fold(self, scored: DataFrame) -> DataFrame:
+        if self.after_predict is None:
+            return scored
+        stored = materialize(scored, partition_by="fold").select(scored.columns)
+        return self.adjusted(stored.where(F.col("fold") == fold) for fold in self.models)
 
-        They come beside the ``keep`` columns, by default all that are not features.
-        """
+    def _probabilities(self, table: DataFrame, keep: Sequence[str] | None) -> DataFrame:
         keep = _other_columns(table, self.encoding) if keep is None else keep
         scored = ensure_encoded(table, self.encoding, keep)
         for fold, model in self.models.items():
             scored = model.predict(scored, f"_fold_{fold}")
-        per_fold = F.array(*[f"_fold_{fold}" for fold in self.models]).alias("fold_predictions")
-        return scored.select(*keep, per_fold).withColumn("prediction", mean_of_present(F.col("fold_predictions")))
+        return scored.select(*keep, F.array(*[f"_fold_{fold}" for fold in self.models]).alias("fold_predictions"))
+
+    def _unfolded(self, scored: DataFrame) -> DataFrame:
+        by_fold = F.map_from_arrays(F.lit(list(self.models)), "fold_predictions")
+        return scored.select("*", F.explode(by_fold).alias("fold", "prediction")).drop("fold_predictions")
+
+    def score_by_fold(self, table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+        """Each row once for each model, with that model's ``fold`` and ``prediction``."""
+        return self._adjusted_by_fold(self._unfolded(self._probabilities(table, keep).drop("fold")))
+
+    def score(self, table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+        """Each model's score in ``fold_predictions``, and their mean ``prediction``. Without a step, in one pass."""
+        scored = self._probabilities(table, keep)
+        if self.after_predict is None:
+            return _with_mean(scored)
+        by_fold = self._adjusted_by_fold(self._unfolded(scored.withColumnRenamed("fold", "_own_fold")))
+        return gather_folds(by_fold).withColumnRenamed("_own_fold", "fold")
+
+    def score_own_fold(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``prediction`` of the model of each row's ``fold``, which must be among ``keep``."""
+        own = F.map_from_arrays(F.lit(list(self.models)), "fold_predictions")[F.col("fold")]
+        return self._adjusted_by_fold(self._probabilities(table, keep).select(*keep, own.alias("prediction")))
 
 
 @dataclass(frozen=True)
 class SegmentEnsembles:
-    """An ensemble for each value of the column ``segment``, and one that predicts null for ``others``."""
+    """An ensemble for each of some ``values`` of the column ``segment``, and one that predicts null for ``others``.
+
+    ``load`` is called only for the values that a table holds, so a few requests cost a few models.
+    """
 
     segment: str
-    ensembles: Mapping[str, Ensemble]
+    values: Sequence[str]
+    load: Callable[[str], Ensemble]
     others: Ensemble
 
     def score(self, table: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """Like :meth:`Ensemble.score`, with each row sent to the models of its own segment."""
         keep = _other_columns(table, self.others.encoding) if keep is None else keep
         encoded = ensure_encoded(table, self.others.encoding, list(dict.fromkeys([*keep, self.segment])))
-        parts = split_by_value(encoded, self.segment, list(self.ensembles))
-        ensembles = [*self.ensembles.values(), self.others]
-        return union_many([ensemble.score(part, keep) for ensemble, part in zip(ensembles, parts, strict=True)])
+        parts, rest = split_by_value(encoded, self.segment, self.values)
+        scored = map_concurrently(table.sparkSession, lambda value: self.load(value).score(parts[value], keep), parts)
+        return union_many([*scored, self.others.score(rest, keep)])
+
+    def score_own_fold(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Like :meth:`Ensemble.score_own_fold`."""
+        return self.score(table, keep).select(*keep, F.col("fold_predictions")[F.col("fold")].alias("prediction"))

@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from talentloom.models.encoding import VECTOR
-from talentloom.models.fold_model import Ensemble, FoldModel, SegmentEnsembles
+from talentloom.models.fold_model import Ensemble, FoldModel, SegmentEnsembles, gather_folds
+from talentloom.models.steps import PredictionHook, restore_step, store_step
 from talentloom.models.training import FoldedData, Learner
-from talentloom.operators.ensemble import mean_of_present
 from talentloom.operators.metrics import fold_summary
-from talentloom.operators.relational import union_all
-from talentloom.runtime import map_concurrently, materialize, run_concurrently
+from talentloom.runtime import map_concurrently, run_concurrently
 from talentloom.sources import files
 from talentloom.sources.store import TableStore
 
-# Takes the rows that one model scored, and returns them with a changed ``prediction``.
-PredictionHook = Callable[[DataFrame], DataFrame]
+# How many segments' models a loaded run keeps for its next table.
+_SEGMENTS_IN_MEMORY = 256
 
 
 class Predictions(NamedTuple):
@@ -57,57 +56,61 @@ class Run:
         spark, path = self.tables.spark, self.tables.path("settings.json")
         return files.exists(spark, path) and files.read_json(spark, path)["folds"] is not None
 
-    def save(self, models: Mapping[int, FoldModel], settings: Mapping[str, Any]) -> None:
-        """Store the models, and last the settings that list them."""
+    def settings(self) -> dict[str, Any]:
+        """The ``folds``, the ``learner``'s settings and the ``after_predict`` step of a finished run."""
+        if not self.is_finished():
+            raise FileNotFoundError(f"{self.tables.folder} holds no finished run.")
+        return files.read_json(self.tables.spark, self.tables.path("settings.json"))
+
+    def save(
+        self, models: Mapping[int, FoldModel], settings: Mapping[str, Any], after_predict: PredictionHook | None = None
+    ) -> None:
+        """Store the models and the step that follows their predictions, and last the settings that list them."""
         spark = self.tables.spark
         self.begin()
         map_concurrently(spark, lambda fold: models[fold].save(spark, self.fold_store(fold).folder), models)
-        self._write_settings({"folds": list(models), "learner": dict(settings)})
+        step = None if after_predict is None else store_step(after_predict, self.tables)
+        self._write_settings({"folds": list(models), "learner": dict(settings), "after_predict": step})
 
-    def load(self) -> Ensemble | SegmentEnsembles:
-        """The stored models, ready to score. A missing run or model fails."""
-        if not self.is_finished():
-            raise FileNotFoundError(f"{self.tables.folder} holds no finished run.")
-        spark = self.tables.spark
-        settings = files.read_json(spark, self.tables.path("settings.json"))
-        folds = settings["folds"]
+    def models(self) -> dict[int, FoldModel]:
+        """The stored models by fold, for inspection. A missing run or model fails."""
+        spark, folds = self.tables.spark, self.settings()["folds"]
         loaded = map_concurrently(spark, lambda fold: FoldModel.load(spark, self.fold_store(fold).folder), folds)
-        own = Ensemble(dict(zip(folds, loaded, strict=True)))
-        if "segment" not in settings["learner"]:
+        return dict(zip(folds, loaded, strict=True))
+
+    def load(self, after_predict: PredictionHook | None = None) -> Ensemble | SegmentEnsembles:
+        """The stored models with the run's step, ready to score. A step that cannot be restored fails.
+
+        ``after_predict`` is needed only for a run whose step could not be stored, such as a lambda.
+        """
+        settings = self.settings()
+        step, learner = settings.get("after_predict"), settings["learner"]
+        if step is None and after_predict is not None:
+            raise ValueError(f"The run in {self.tables.folder} was stored without an after-predict step.")
+        own = Ensemble(self.models(), step and restore_step(step, self.tables, after_predict))
+        if "segment" not in learner:
             return own
-        values = settings["learner"]["segments"]
-        parts = map_concurrently(spark, lambda value: self.part(value).load(), values)
-        return SegmentEnsembles(settings["learner"]["segment"], dict(zip(values, parts, strict=True)), own)
+        load_part = lru_cache(_SEGMENTS_IN_MEMORY)(lambda value: self.part(value).load())
+        return SegmentEnsembles(learner["segment"], learner["segments"], load_part, own)
 
-    def train(self, data: FoldedData, learner: Learner) -> None:
+    def train(self, data: FoldedData, learner: Learner, after_predict: PredictionHook | None = None) -> None:
         """Fit and store one model per fold."""
-        self.save(data.fit_all(learner), learner.describe())
+        self.save(data.fit_all(learner), learner.describe(), after_predict)
 
-    def predict(self, data: FoldedData, test: DataFrame, after_predict: PredictionHook | None = None) -> Predictions:
-        """Score the labelled and the other rows with the stored models, without fitting anything.
+    def predict(
+        self, data: FoldedData, test: DataFrame, after_predict: PredictionHook | None = None, by_fold: bool = False
+    ) -> Predictions:
+        """Score the labelled and the other rows with the run as loaded, without fitting anything.
 
-        ``after_predict`` gets each model's validation rows and its other rows separately, before any averaging. The
-        model's own output then stays beside them as ``probability``, and the other rows are stored as ``test_folds``.
+        The run's step gets each model's validation rows and its other rows separately. With a step, or with
+        ``by_fold``, each model's scores of the other rows are stored as ``test_folds``.
         """
-        ensemble = self.load()
-        held_out = [model.predict(data.split(fold)[1]).drop(VECTOR) for fold, model in ensemble.models.items()]
-        if after_predict is None:
-            return Predictions(union_all(held_out), ensemble.score(test))
-
-        def adjusted(parts: list[DataFrame]) -> DataFrame:
-            with_copies = [part.withColumn("probability", F.col("prediction")) for part in parts]
-            return union_all(map_concurrently(self.tables.spark, after_predict, with_copies))
-
-        scored = materialize(ensemble.score(test))
-        keep = scored.drop("fold", "fold_predictions", "prediction").columns
-        by_model = [
-            scored.select(*keep, F.lit(fold).alias("fold"), F.col("fold_predictions")[place].alias("prediction"))
-            for place, fold in enumerate(ensemble.models)
-        ]
-        listed = F.sort_array(F.collect_list(F.struct("fold", "prediction")))["prediction"].alias("fold_predictions")
-        gathered = self.tables.write("test_folds", adjusted(by_model)).groupBy(*keep).agg(listed)
-        mean = mean_of_present(F.col("fold_predictions"))
-        return Predictions(adjusted(held_out), gathered.withColumn("prediction", mean))
+        ensemble = self.load(after_predict)
+        held_out = (model.predict(data.split(fold)[1]).drop(VECTOR) for fold, model in ensemble.models.items())
+        if ensemble.after_predict is None and not by_fold:
+            return Predictions(ensemble.adjusted(held_out), ensemble.score(test))
+        test_folds = self.tables.write("test_folds", ensemble.score_by_fold(test))
+        return Predictions(ensemble.adjusted(held_out), gather_folds(test_folds))
 
     def record(self, predictions: Predictions, label: str) -> Predictions:
         """Store both kinds of predictions and the ``fold_auc`` report, and return the predictions as stored."""
@@ -124,11 +127,16 @@ class Run:
         )
 
     def cross_validate(
-        self, data: FoldedData, test: DataFrame, learner: Learner, after_predict: PredictionHook | None = None
+        self,
+        data: FoldedData,
+        test: DataFrame,
+        learner: Learner,
+        after_predict: PredictionHook | None = None,
+        by_fold: bool = False,
     ) -> Predictions:
         """:meth:`train`, :meth:`predict` from what was stored, and :meth:`record` the results."""
-        self.train(data, learner)
-        return self.record(self.predict(data, test, after_predict), data.task.label)
+        self.train(data, learner, after_predict)
+        return self.record(self.predict(data, test, after_predict, by_fold), data.task.label)
 
 
 @dataclass(frozen=True)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple, Protocol
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,7 @@ from talentloom.operators.folds import held_out_groups, split_fold
 from talentloom.runtime import checkpoint, map_concurrently
 
 SplitHook = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+Fit = tuple[Transformer, dict[str, Any]]
 
 WEIGHT = "_weight"
 
@@ -55,19 +56,17 @@ def hold_out(rows: DataFrame, task: Task, share: float, seed: int) -> tuple[Data
     return rows, rows.limit(0)
 
 
-def loss_curve(model: GBTClassificationModel, rows: DataFrame, weighted: bool = False) -> list[float]:
-    """The mean log loss of some rows after each round of a boosted model. MLlib reports twice that."""
-    return [loss / 2 for loss in model.evaluateEachIteration(rows if weighted else rows.withColumn(WEIGHT, F.lit(1.0)))]
-
-
 class Learner(Protocol):
     """Fits a classifier to encoded rows that hold both classes."""
 
     def describe(self) -> dict[str, Any]:
         """The settings, to be stored with a run."""
 
-    def fit(self, rows: DataFrame, task: Task, counts: ClassCounts) -> tuple[Transformer, dict[str, Any]]:
-        """A transformer that adds a ``probability`` vector, and details to store with it."""
+    def fit(self, rows: DataFrame, task: Task, counts: ClassCounts, watched: DataFrame | None = None) -> Fit:
+        """A transformer that adds a ``probability`` vector, and details to store with it.
+
+        The details may tell how the model does on the ``watched`` rows, which must have no effect on it.
+        """
 
 
 @dataclass(frozen=True)
@@ -84,7 +83,7 @@ class EstimatorLearner:
         }
         return {"estimator": type(estimator).__name__, **chosen}
 
-    def fit(self, rows: DataFrame, task: Task, counts: ClassCounts) -> tuple[Transformer, dict[str, Any]]:
+    def fit(self, rows: DataFrame, task: Task, counts: ClassCounts, watched: DataFrame | None = None) -> Fit:
         """Fit a copy of the estimator, and tell the ``steps`` that its optimiser took, if it has one."""
         model = self.estimator.copy().setFeaturesCol(VECTOR).setLabelCol(task.label).fit(rows)
         steps = getattr(getattr(model, "summary", None), "totalIterations", None)
@@ -139,19 +138,17 @@ class FoldedData:
     def fit(self, fold: int, learner: Learner, untrained: float | None = 0.5) -> FoldModel:
         """Fit on the other folds. Rows of one class predict that class, and no rows at all ``untrained``.
 
-        A finished boosted model also records its loss on the fold's own rows after each round.
+        The encoding is fitted on the same rows. The fold's own rows are only watched.
         """
         training, validation = self.split(fold)
         counts = ClassCounts.of(training, self.task.label)
-        details = {"train_rows": sum(counts)}
+        model = FoldModel(self.encoding, details={"train_rows": sum(counts)}, fitted=self.encoding.fit(training))
         if not all(counts):
-            return FoldModel(self.encoding, None, float(counts.positives > 0) if any(counts) else untrained, details)
+            return replace(model, constant=float(counts.positives > 0) if any(counts) else untrained)
         if self.after_split:
             training = _laid_out(training, self.task, sum(counts) * self.encoding.values_per_row)
-        classifier, told = learner.fit(training, self.task, counts)
-        if "train_loss" in told and not validation.isEmpty():
-            details["valid_loss"] = loss_curve(classifier, validation)
-        return FoldModel(self.encoding, classifier, details=told | details)
+        classifier, told = learner.fit(model.inputs(training), self.task, counts, model.inputs(validation))
+        return replace(model, classifier=classifier, details=told | model.details)
 
     def fit_all(self, learner: Learner, untrained: float | None = 0.5) -> dict[int, FoldModel]:
         """Fit every fold's model. Each fit is a distributed job, and the folds run side by side."""

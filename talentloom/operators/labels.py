@@ -1,4 +1,4 @@
-"""Labels as features: integer codes, one count column per label, and indicator columns."""
+"""Labels as features: integer codes, a count column or a sparse count per label, and indicator columns."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from talentloom.functions.names import clean_name, distinct_names, quoted
 from talentloom.operators.ranking import row_numbers
-from talentloom.operators.relational import long_form, union_tagged
+from talentloom.operators.relational import long_form, lookup_join, union_tagged
 from talentloom.runtime import collect_at_most, local_table, materialize
 
 
@@ -59,7 +59,7 @@ def _collect_labels(df: DataFrame) -> list:
     if rows is None:
         raise ValueError(
             f"More than {limit} labels would each become a column. Raise spark.sql.pivotMaxValues, "
-            "or keep the counts in long form with interaction_matrix."
+            "or keep all counts in one column with sparse_counts."
         )
     return sorted(rows)
 
@@ -137,6 +137,17 @@ def pivot_counts(df: DataFrame, entity: str, vocabulary: Vocabulary, value: str)
     )
 
 
+def sparse_counts(cells: DataFrame, entity: str, label: str, count: str, numbers: DataFrame, name: str) -> DataFrame:
+    """One row per entity with the map ``name`` from each of its labels' numbers, ascending, to that label's count.
+
+    ``cells`` has one row per entity and label, and ``numbers`` is a stored table of each label's ``label_no``. Neither
+    is collected, so there may be any number of labels. A label without a number, such as null, is left out of the map.
+    """
+    entry = F.when(F.col("label_no").isNotNull(), F.struct("label_no", F.col(count).cast("long")))
+    numbered = lookup_join(cells.select(entity, label, count), numbers, label, "left")
+    return numbered.groupBy(entity).agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias(name))
+
+
 def filled_cells(block: DataFrame, entity: str, vocabulary: Vocabulary) -> DataFrame:
     """The non-null cells of a wide block of counts: ``column_name``, ``attribute``, ``label`` and ``n``.
 

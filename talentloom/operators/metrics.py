@@ -13,12 +13,12 @@ from talentloom.operators.relational import with_overall
 from talentloom.runtime import materialize
 
 
-def _class_counts(label: str, score: str) -> list[Column]:
-    scored = F.col(score).isNotNull()
-    return [
-        F.count_if(scored & (F.col(label) == 1)).alias("positives"),
-        F.count_if(scored & (F.col(label) == 0)).alias("negatives"),
-    ]
+def _class_counts(label: str, score: str, copies: str | None = None) -> list[Column]:
+    def count(value: int) -> Column:
+        chosen = F.col(score).isNotNull() & (F.col(label) == value)
+        return F.count_if(chosen) if copies is None else F.sum(F.when(chosen, F.col(copies)).otherwise(0))
+
+    return [count(1).alias("positives"), count(0).alias("negatives")]
 
 
 def _combinations() -> Column:
@@ -34,12 +34,18 @@ def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str, totals: Seq
 
 
 def roc_auc(
-    df: DataFrame, score: str, label: str, by: Sequence[str] = (), totals: dict[str, Column] | None = None
+    df: DataFrame,
+    score: str,
+    label: str,
+    by: Sequence[str] = (),
+    totals: dict[str, Column] | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
     """Per group: ``positives``, ``negatives`` and the exact ``auc``, with ties counting half.
 
     The AUC is null without both classes. Rows without a score take no part in it. ``totals`` names
-    further sums or counts to take in the same pass, over all rows.
+    further sums or counts to take in the same pass, over all rows. If equal rows have been counted already,
+    ``copies`` is the column that tells how many each stands for.
 
     Ties are merged first. The distinct scores are then cut into ranges that tasks rank on their own,
     so no task ever sorts a whole group.
@@ -48,7 +54,7 @@ def roc_auc(
     ties = (
         df.withColumn("_score", nan_to_null(F.col(score)))
         .groupBy(*by, "_score")
-        .agg(*_class_counts(label, "_score"), *[total.alias(name) for name, total in totals.items()])
+        .agg(*_class_counts(label, "_score", copies), *[total.alias(name) for name, total in totals.items()])
     )
     sliced = ties.repartitionByRange(*by, "_score").withColumns(
         {"_slice": F.spark_partition_id(), "_wins": _combinations() / 2}

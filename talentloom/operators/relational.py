@@ -49,12 +49,14 @@ def union_many(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
-def split_by_value(df: DataFrame, column: str, values: Sequence[str]) -> list[DataFrame]:
-    """The rows with each of the values, and last all others. After one pass, each part reads only its own files."""
+def split_by_value(df: DataFrame, column: str, values: Sequence[str]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The rows of each of the values that occurs, and all others. After one pass, each part reads only its own files."""
     numbers = local_table(df.sparkSession, enumerate(values), "_part int, _value string")
     numbered = df.join(numbers, F.col(column).cast("string") == F.col("_value"), "left").drop("_value")
-    stored = materialize(numbered.fillna(len(values), "_part"), partition_by="_part")
-    return [stored.where(F.col("_part") == part).drop("_part") for part in range(len(values) + 1)]
+    stored = materialize(numbered.fillna(-1, "_part"), partition_by="_part")
+    present = sorted(part for (part,) in stored.where("_part >= 0").select("_part").distinct().collect())
+    parts = {values[part]: stored.where(F.col("_part") == part).drop("_part") for part in present}
+    return parts, stored.where("_part < 0").drop("_part")
 
 
 def union_tagged(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:

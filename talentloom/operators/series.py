@@ -57,6 +57,12 @@ def newest_periods(df: DataFrame, period: str, depth: int) -> DataFrame:
     return df.select(period).dropna().distinct().orderBy(F.desc(period)).limit(depth)
 
 
+def rows_missed_by(calendar: DataFrame, df: DataFrame, period: str, depth: int) -> DataFrame:
+    """The rows that have an age by the table's own :func:`newest_periods`, but none in an earlier ``calendar``."""
+    missed = newest_periods(df, period, depth).subtract(calendar).collect()
+    return df.where(F.col(period).isin([row[0] for row in missed]))
+
+
 def lag_snapshot(
     df: DataFrame, entity: str, period: str, value: str, depth: int, calendar: DataFrame | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text vectors, and how close a category is to the texts in an entity's history.
 
-An *encoder* takes a table of distinct texts, in a column ``text``, and adds a column ``vector``.
+An *encoder* takes a table of distinct texts, in a column ``text``, and adds a column ``vector``: an array of numbers,
+or a map that holds only the entries that are not zero.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ import numpy as np
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, MapType
 
-from talentloom.functions.text import distinct_substrings
-from talentloom.functions.vectors import constant_array, cosine_similarity, norm
+from talentloom.functions.text import distinct_substrings, grams
+from talentloom.functions.vectors import bound_to, constant_array, cosine_similarity, norm, tally
 from talentloom.operators.relational import lookup_by_digest, repeat_for_each, salted_join
 from talentloom.runtime import collect_at_most, map_concurrently, materialize
 
@@ -53,6 +54,31 @@ def static_encoder(token_vectors: DataFrame) -> Encoder:
     return encode
 
 
+def subword_encoder(texts: DataFrame) -> DataFrame:
+    """An encoder without a model: how often each piece of one to three characters occurs. No two share an entry."""
+    return texts.withColumn("vector", tally(grams(F.col("text"))))
+
+
+def hashed_subword_encoder(width: int = 256) -> Encoder:
+    """Like :func:`subword_encoder`, for uses that need arrays of one ``width`` and of unit length.
+
+    A piece's hash chooses its entry and its sign. Collisions then cancel on average, and a cosine stays within about
+    ``1 / sqrt(width)`` of the exact one. A text without a piece gets zeros.
+    """
+
+    def folded(counts: Column) -> Column:
+        def signed(place: Column) -> Column:
+            return F.coalesce(counts[place], F.lit(0)) - F.coalesce(counts[place + width], F.lit(0))
+
+        return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), signed)
+
+    def unit(vector: Column) -> Column:
+        return bound_to(F.greatest(norm(vector), F.lit(1.0)), lambda length: F.transform(vector, lambda x: x / length))
+
+    slots = F.transform(grams(F.col("text")), lambda gram: F.pmod(F.hash(gram), 2 * width))
+    return lambda texts: texts.withColumn("vector", bound_to(bound_to(tally(slots), folded), unit))
+
+
 def model_encoder(load_model: Callable[[], Callable[[np.ndarray], np.ndarray]], batch_size: int = 256) -> Encoder:
     """An encoder around the caller's own model, such as a sentence transformer.
 
@@ -68,17 +94,28 @@ def embed_distinct(df: DataFrame, column: str, encoder: Encoder) -> DataFrame:
     return encoder(df.select(F.col(column).alias("text")).dropna().distinct())
 
 
+def _is_sparse(df: DataFrame, vector: str) -> bool:
+    return isinstance(df.schema[vector].dataType, MapType)
+
+
 def _side(df: DataFrame, column: str, encoder: Encoder, name: str) -> DataFrame:
-    vectors = embed_distinct(df, column, encoder).select("text", "vector", norm(F.col("vector")))
-    return vectors.toDF(name, f"{name}_vector", f"{name}_norm")
+    vectors = embed_distinct(df, column, encoder)
+    entries = F.map_values("vector") if _is_sparse(vectors, "vector") else F.col("vector")
+    return vectors.select("text", "vector", norm(entries)).toDF(name, f"{name}_vector", f"{name}_norm")
 
 
-def _cosine_with_text(vector: Column, length: Column) -> Column:
-    return cosine_similarity(vector, F.col("text_vector"), length * F.col("text_norm"))
+def _cosine_with_text(vector: Column, length: Column, is_sparse: bool) -> Column:
+    other = F.col("text_vector")
+    if is_sparse:
+        # Only the entries that the query has can add to the product.
+        other = F.transform(F.map_keys(vector), lambda key: F.coalesce(F.col("text_vector")[key], F.lit(0)))
+        vector = F.map_values(vector)
+    return cosine_similarity(vector, other, length * F.col("text_norm"))
 
 
 def _with_similarity(df: DataFrame) -> DataFrame:
-    return df.withColumn("similarity", _cosine_with_text(F.col("query_vector"), F.col("query_norm")))
+    cosine = _cosine_with_text(F.col("query_vector"), F.col("query_norm"), _is_sparse(df, "query_vector"))
+    return df.withColumn("similarity", cosine)
 
 
 def similarity_matrix(queries: DataFrame, query: str, texts: DataFrame, text: str, encoder: Encoder) -> DataFrame:
@@ -114,7 +151,8 @@ class AffinityScorer:
     def _per_entity(self, history: DataFrame) -> DataFrame:
         """A map of ``summaries`` by category for each entity."""
         shared = constant_array([row.asDict() for row in self._shared], self._categories.schema.simpleString())
-        cosines = F.transform(shared, lambda category: _cosine_with_text(category.query_vector, category.query_norm))
+        is_sparse = _is_sparse(self._categories, "query_vector")
+        cosines = F.transform(shared, lambda query: _cosine_with_text(query.query_vector, query.query_norm, is_sparse))
         scores = materialize(_side(history, "text", self._encoder, "text").select("text", cosines.alias("cosines")))
         summaries = F.array(*[F.expr(_summary(f"cosines[{place}]")) for place in range(len(self._shared))])
         by_category = F.map_from_arrays(shared["query"], summaries).alias("summaries")

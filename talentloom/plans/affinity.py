@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentloom.operators.relational import union_all
-from talentloom.operators.similarity import embed_distinct, similarity_matrix
-from talentloom.plans.tables import PAIR_TABLES, StaffTables
+from talentloom.operators.relational import union_all, union_tagged
+from talentloom.operators.similarity import (
+    AffinityScorer,
+    embed_distinct,
+    hashed_subword_encoder,
+    similarity_matrix,
+    subword_encoder,
+)
+from talentloom.plans.tables import PAIR_TABLES, StaffTables, block_store
 from talentloom.plans.trainings import DIGITAL_LABELS, HR_LABELS
 from talentloom.runtime import run_concurrently
 from talentloom.sources.blocks import Block
 from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR
+from talentloom.sources.store import TableStore
 
 # The title or category that in-house courses carry. It says nothing about their subject.
 IN_HOUSE = "社内制作コース"
@@ -26,23 +33,33 @@ TEXT_COLUMNS = {
     "digital_trainings": DIGITAL_LABELS,
     "hr_programs": HR_LABELS,
 }
+# The table of each column that tells what an employee has studied.
+STUDIED = {column: table for table, columns in TEXT_COLUMNS.items() for column in columns if column != CATEGORY}
 
 
-def _affinity_block(name: str, prefix: str, table: str, columns: Mapping[str, str]) -> Block:
-    """A block with three features for each text column, named after the column's key in the mapping."""
+def _history(tables: StaffTables, column: str) -> DataFrame:
+    texts = tables.interactions(STUDIED[column], column).select(EMPLOYEE, F.col(column).alias("text"))
+    return texts.where(F.col("text") != IN_HOUSE) if STUDIED[column] == "lesson_activity" else texts
+
+
+def _affinities(tables: StaffTables, make_scorer: Callable[[], AffinityScorer], columns: Mapping[str, str]) -> DataFrame:
+    """Three features for each text column, named after the column's key in the mapping."""
+    steps = [partial(_history, tables, column) for column in columns.values()]
+    scorer, *histories = run_concurrently(tables.spark, make_scorer, *steps)
+    return scorer.history_affinity(dict(zip(columns, histories, strict=True)))
 
-    def history(tables: StaffTables, column: str) -> DataFrame:
-        texts = tables.interactions(table, column).select(EMPLOYEE, F.col(column).alias("text"))
-        return texts.where(F.col("text") != IN_HOUSE) if table == "lesson_activity" else texts
 
-    def build(tables: StaffTables) -> DataFrame:
-        steps = [partial(history, tables, column) for column in columns.values()]
-        scorer, *histories = run_concurrently(tables.spark, tables.affinity, *steps)
-        return scorer.history_affinity(dict(zip(columns, histories, strict=True)))
+def _affinity_block(name: str, prefix: str, table: str, columns: Mapping[str, str]) -> Block:
+    sources = (*PAIR_TABLES, table, "token_vectors")
+    return Block(name, PAIR, lambda tables: _affinities(tables, tables.affinity, columns), prefix, sources)
+
 
-    return Block(name, PAIR, build, prefix, sources=(*PAIR_TABLES, table, "token_vectors"))
+def _subword_affinities(tables: StaffTables) -> DataFrame:
+    make_scorer = partial(AffinityScorer, tables.pairs(), EMPLOYEE, CATEGORY, subword_encoder)
+    return _affinities(tables, make_scorer, {f"{column}_": column for column in STUDIED})
 
 
+SUBWORD_AFFINITY = Block("subword_affinity", PAIR, _subword_affinities, "subword_", sources=tuple(TEXT_COLUMNS))
 LESSON_CATEGORY_AFFINITY = _affinity_block(
     "lesson_category_affinity", "category_", "lesson_activity", {"": "course_category"}
 )
@@ -55,11 +72,20 @@ HR_AFFINITY = _affinity_block(
 )
 
 
+def _all_texts(tables: StaffTables) -> DataFrame:
+    columns = [(name, column) for name, own in TEXT_COLUMNS.items() for column in own]
+    return union_all(tables[name].select(column).toDF("text") for name, column in columns)
+
+
 def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every distinct category, title and training name, each encoded once."""
     tables = StaffTables(spark, data_dir)
-    texts = [tables[name].select(column).toDF("text") for name, columns in TEXT_COLUMNS.items() for column in columns]
-    return embed_distinct(union_all(texts), "text", tables.encoder())
+    return embed_distinct(_all_texts(tables), "text", tables.encoder())
+
+
+def embed_texts_by_subwords(spark: SparkSession, data_dir: str, width: int = 256) -> DataFrame:
+    """Like ``embed_texts``, from hashed pieces of words. It needs no model, and no word is unknown to it."""
+    return embed_distinct(_all_texts(StaffTables(spark, data_dir)), "text", hashed_subword_encoder(width))
 
 
 def category_title_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +113,21 @@ def digital_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def hr_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, the job category's similarity to the categories and names of the employee's HR programs."""
     return HR_AFFINITY.build(StaffTables(spark, data_dir))
+
+
+def subword_affinity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all 18 similarity features as one block, from the pieces of words that texts share and without a model.
+
+    They are returned with a row per pair and log column, as ``attribute``, beside the ``n_texts`` of its history.
+    """
+    tables, store = StaffTables(spark, data_dir), block_store(TableStore.at(spark, output_dir))
+    store.build([SUBWORD_AFFINITY], tables, version=tables.version)
+    histories = union_tagged({column: _history(tables, column).dropna() for column in STUDIED}, "attribute")
+    sizes = histories.groupBy(EMPLOYEE).agg(*[F.count_if(F.col("attribute") == name).alias(name) for name in STUDIED])
+
+    def features_of(column: str) -> Column:
+        measures = [F.col(f"{column}_{measure}").alias(measure) for measure in ("sim_mean", "sim_max", "sim_min")]
+        return F.struct(F.lit(column).alias("attribute"), F.coalesce(column, F.lit(0)).alias("n_texts"), *measures)
+
+    stored = store.load(SUBWORD_AFFINITY.name, for_join=True).join(sizes, EMPLOYEE, "left")
+    return stored.select(*PAIR, F.inline(F.array(*map(features_of, STUDIED))))

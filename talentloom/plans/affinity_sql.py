@@ -1,6 +1,6 @@
 """DuckDB statements of what the text similarity jobs compute."""
 
-from talentloom.plans.affinity import IN_HOUSE, TEXT_COLUMNS
+from talentloom.plans.affinity import IN_HOUSE, STUDIED, TEXT_COLUMNS
 from talentloom.plans.tables_sql import PAIRS
 
 _TEXTS = " UNION ".join(
@@ -45,3 +45,28 @@ LESSON_CATEGORY_AFFINITY = _affinity("lesson_activity", {f"nullif(course_categor
 LESSON_TITLE_AFFINITY = _affinity("lesson_activity", {f"nullif(course_title, '{IN_HOUSE}')": ""})
 DIGITAL_AFFINITY = _affinity("digital_trainings", {"training_category": "category_", "training_name": "name_"})
 HR_AFFINITY = _affinity("hr_programs", {"program_category": "category_", "program_name": "name_"})
+
+_HISTORIES = " UNION ".join(
+    f"SELECT employee_id, '{column}' AS attribute, {column} AS text FROM {table}" for column, table in STUDIED.items()
+)
+
+SUBWORD_AFFINITY = f"""
+WITH pieces AS (
+    SELECT text, width, unnest(list_transform(range(1, length(text) - width + 2), lambda i: text[i:i + width - 1])) AS gram
+    FROM (SELECT text, unnest([1, 2, 3]) AS width FROM ({_TEXTS}))
+), entries AS (
+    SELECT text, gram, count(*) / sqrt(sum(count(*) ** 2) OVER (PARTITION BY text)) AS entry
+    FROM pieces WHERE NOT contains(gram, chr(10)) GROUP BY text, gram
+), cosines AS (
+    SELECT a.text AS category, b.text, sum(a.entry * b.entry) AS cosine
+    FROM entries AS a JOIN entries AS b USING (gram) WHERE a.text IN (SELECT category FROM {PAIRS}) GROUP BY ALL
+), compared AS (
+    SELECT employee_id, category, attribute, CASE WHEN text IS NOT NULL THEN coalesce(cosine, 0) END AS similarity
+    FROM (SELECT employee_id, category, unnest({list(STUDIED)}) AS attribute FROM {PAIRS})
+    LEFT JOIN (FROM ({_HISTORIES}) WHERE text != '{IN_HOUSE}' OR attribute NOT LIKE 'course%') USING (employee_id, attribute)
+    LEFT JOIN cosines USING (category, text)
+)
+SELECT employee_id, category, attribute, count(similarity) AS n_texts, avg(similarity) AS sim_mean,
+       max(similarity) AS sim_max, min(similarity) AS sim_min
+FROM compared GROUP BY ALL
+"""

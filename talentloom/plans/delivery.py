@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from talentloom.models.encoding import NumericEncoding, feature_names
+from talentloom.models.encoding import Encoding, NumericEncoding, feature_names
+from talentloom.models.missing import MissingAwareEncoding
 from talentloom.models.runs import Predictions, Run
 from talentloom.models.training import FoldedData, SplitHook, Task
 from talentloom.operators.folds import balanced_group_folds
@@ -31,9 +32,10 @@ TREE_FOLDS = 4
 FOLD_SEED = 42
 
 
-def all_features(table: DataFrame, leave_out: Sequence[str] = ()) -> NumericEncoding:
+def all_features(table: DataFrame, leave_out: Sequence[str] = (), missing_aware: bool = False) -> Encoding:
     """Every column of a model table but the keys, the target, the fold and ``leave_out``."""
-    return NumericEncoding(feature_names(table, [*PAIR, TARGET, "fold", *leave_out]))
+    kind = MissingAwareEncoding if missing_aware else NumericEncoding
+    return kind(feature_names(table, [*PAIR, TARGET, "fold", *leave_out]))
 
 
 def employee_folds(tables: StaffTables) -> DataFrame:
@@ -42,10 +44,11 @@ def employee_folds(tables: StaffTables) -> DataFrame:
 
 
 def in_employee_folds(
-    train: DataFrame, leave_out: Sequence[str] = (), after_split: SplitHook | None = None
+    train: DataFrame, leave_out: Sequence[str] = (), after_split: SplitHook | None = None, missing_aware: bool = False
 ) -> FoldedData:
     """A training table with its :func:`employee_folds`, encoded for trees."""
-    return FoldedData.encode(train, INTEREST, all_features(train, leave_out), range(TREE_FOLDS), after_split)
+    encoding = all_features(train, leave_out, missing_aware)
+    return FoldedData.encode(train, INTEREST, encoding, range(TREE_FOLDS), after_split)
 
 
 def start_run(run: Run, store: TableStore, blocks: Sequence[Block], rows: DataFrame) -> ModelTables:

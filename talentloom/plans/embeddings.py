@@ -16,7 +16,7 @@ from talentloom.operators.embeddings import (
     with_dense_indexes,
 )
 from talentloom.operators.relational import lookup_by_digest, union_tagged
-from talentloom.plans.tables import StaffTables, typed_table
+from talentloom.plans.tables import StaffTables, item_encoding, typed_table
 from talentloom.plans.trainings import DIGITAL_LABELS, HR_LABELS
 from talentloom.runtime import map_concurrently
 from talentloom.sources.blocks import Block
@@ -24,14 +24,11 @@ from talentloom.sources.staff import EMPLOYEE
 
 
 def _embedding_block(subject: str, table: str, item: str) -> Block:
-    def fit(tables: StaffTables) -> DataFrame:
-        return item_vectors(tables.interactions(table, item), EMPLOYEE, item)
-
     def build(tables: StaffTables) -> DataFrame:
         cells = lookup_by_digest(tables.interactions(table, item), tables.encoding(vectors), item)
         return component_columns(project_entities(cells, EMPLOYEE), EMPLOYEE)
 
-    vectors = Block(f"{subject}_vectors", (item,), fit, sources=(table,))
+    vectors = item_encoding(f"{subject}_vectors", table, item, lambda cells: item_vectors(cells, EMPLOYEE, item))
     return Block(f"{subject}_embedding", (EMPLOYEE,), build, f"{subject}_", sources=(table,), encodings=(vectors,))
 
 

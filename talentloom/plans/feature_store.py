@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 from talentloom.operators.labels import Vocabulary
 from talentloom.operators.relational import KeyedFeatures, assemble_features, union_all
 from talentloom.plans import affinity, career, embeddings, lessons, overtime, pairs, trainings
-from talentloom.plans.tables import Fitting, StaffTables
+from talentloom.plans.tables import Fitting, StaffTables, block_store
 from talentloom.runtime import local_table, map_concurrently, releasing_intermediates
 from talentloom.sources import files
 from talentloom.sources.blocks import Block, BlockStore
-from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, TARGET
+from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, SOURCE_COLUMNS, TARGET
 from talentloom.sources.store import TableStore
 
 # The blocks that take the most passes come first, so that a concurrent build does not end on them.
@@ -69,11 +69,6 @@ class ModelTables(NamedTuple):
     test: DataFrame
 
 
-def block_store(store: TableStore) -> BlockStore:
-    """Where a job's output folder keeps its feature blocks."""
-    return BlockStore(store.substore("blocks"))
-
-
 def encoding_store(store: TableStore) -> BlockStore:
     """Where an output folder or a run keeps its codes, label columns, item vectors and calendars."""
     return BlockStore(store.substore("encodings"))
@@ -93,6 +88,18 @@ def build_blocks(
         return block_store(store).build(blocks, encoded, reuse, refresh, encoded.version)
 
 
+def _report(tables: StaffTables, output: TableStore, blocks: Sequence[Block], outcomes: Mapping[str, str]) -> DataFrame:
+    as_stored = tables.encoded_by(encoding_store(output), "none")
+
+    def describe(block: Block) -> tuple:
+        stored, grain = block_store(output).load(block.name), GRAINS.get(block.keys, ", ".join(block.keys))
+        shape = stored.count(), len(stored.columns) - len(block.keys)
+        return block.name, outcomes[block.name], grain, *shape, as_stored.ignored_rows(block)
+
+    schema = "block string, outcome string, keyed_by string, n_rows bigint, n_features int, ignored_rows bigint"
+    return local_table(output.spark, map_concurrently(output.spark, describe, blocks), schema)
+
+
 def update_feature_store(
     spark: SparkSession,
     data_dir: str,
@@ -107,27 +114,59 @@ def update_feature_store(
     This resumes a stopped build. Finished blocks are reused unless ``reuse`` is off, ``refresh`` names
     them, or their own source files have changed. With ``reuse``, the stored encodings stay as they are, so
     the features keep their meaning for the runs trained on them, and a value not seen before gets no code,
-    column, vector or age. A ``vocabulary`` sets the count columns, and then encodings are fitted anew.
+    column, vector or age. ``ignored_rows`` counts the source rows with such a value; ``refresh_changed_sources``
+    takes them in. A ``vocabulary`` sets the count columns, and then encodings are fitted anew.
     """
-    output = TableStore.at(spark, output_dir)
-    store, tables = block_store(output), StaffTables(spark, data_dir, vocabulary=vocabulary)
+    output, tables = TableStore.at(spark, output_dir), StaffTables(spark, data_dir, vocabulary=vocabulary)
     fitting = "missing" if reuse and vocabulary is None else "changed"
-    outcomes = build_blocks(tables, output, blocks, fitting, reuse, refresh)
+    return _report(tables, output, blocks, build_blocks(tables, output, blocks, fitting, reuse, refresh))
 
-    def describe(block: Block) -> tuple:
-        stored = store.load(block.name)
-        grain = GRAINS.get(block.keys, ", ".join(block.keys))
-        return block.name, outcomes[block.name], grain, stored.count(), len(stored.columns) - len(block.keys)
 
-    schema = "block string, outcome string, keyed_by string, n_rows bigint, n_features int"
-    return local_table(spark, map_concurrently(spark, describe, blocks), schema)
+def refresh_changed_sources(
+    spark: SparkSession, data_dir: str, output_dir: str, changed: Sequence[str], blocks: Sequence[Block] = ALL_BLOCKS
+) -> DataFrame:
+    """Bring the blocks that read a ``changed`` source fully up to date, and report on all as an update does.
+
+    Their encodings are fitted anew, so they equal those of a fresh build: a new month moves every employee's trailing
+    windows forward. All other finished blocks stay untouched, and a block whose update fails stays as it was. A run
+    that was trained on the earlier encodings must from then on score through ``score_from_sources``.
+    """
+    if unknown := set(changed) - {*SOURCE_COLUMNS, "token_vectors"}:
+        raise ValueError(f"These are no sources: {sorted(unknown)}.")
+
+    def is_affected(block: Block) -> bool:
+        reads = changed if block.sources is None else block.sources
+        return not set(changed).isdisjoint(reads) or any(map(is_affected, block.encodings))
+
+    output, tables = TableStore(spark, output_dir), StaffTables(spark, data_dir)
+    due = [block for block in blocks if is_affected(block) or not block_store(output).is_finished(block.name)]
+    outcomes = {block.name: "reused" for block in blocks} | build_blocks(tables, output, due, "all", reuse=False)
+    return _report(tables, output, blocks, outcomes)
+
+
+def roll_store_forward(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Take a new month of overtime into the store, and show some of each employee's features after and before.
+
+    The report on all blocks is stored as ``last_refresh``.
+    """
+    output = TableStore(spark, output_dir)
+
+    def features() -> DataFrame:
+        blocks = overtime.OVERTIME_SUMMARY, overtime.OVERTIME_SERIES_FEATURES
+        summary, series = (block_store(output).load(block.name, for_join=True) for block in blocks)
+        shown = "hours_count", "hours_median", "mean_3", "missing_36", "spikes"
+        return summary.join(series, EMPLOYEE).select(EMPLOYEE, *shown)
+
+    earlier = materialize(features().selectExpr(EMPLOYEE, "hours_count earlier_hours_count", "mean_3 earlier_mean_3"))
+    output.write("last_refresh", refresh_changed_sources(spark, data_dir, output_dir, ["overtime_months"]))
+    return features().join(earlier, EMPLOYEE, "left")
 
 
 def build_feature_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, blocks: Sequence[Block] = ALL_BLOCKS
 ) -> DataFrame:
     """Compute, check and store the feature blocks afresh, and report the shape of each as stored."""
-    return update_feature_store(spark, data_dir, output_dir, blocks, reuse=False).drop("outcome")
+    return update_feature_store(spark, data_dir, output_dir, blocks, reuse=False).drop("outcome", "ignored_rows")
 
 
 def join_stored_blocks(
@@ -135,14 +174,14 @@ def join_stored_blocks(
 ) -> DataFrame:
     """Attach stored blocks to pairs. ``employee_blocks`` counts those that know the employee.
 
-    With ``employees``, the blocks are cut down to them as they are read, so that few pairs move few rows.
+    The blocks of employees meet in their buckets, and are not shuffled. With ``employees``, only their buckets are
+    read, so that few pairs cost few files.
     """
-
-    def rows(block: Block) -> DataFrame:
-        stored = store.load(block.name)
-        return stored.join(employees, EMPLOYEE, "semi") if employees and EMPLOYEE in block.keys else stored
-
-    features = [KeyedFeatures(rows(block), block.keys, block.prefix) for block in blocks]
+    if employees is None:
+        stored = [store.load(block.name, for_join=block.keys == (EMPLOYEE,)) for block in blocks]
+    else:
+        stored = store.look_up([block.name for block in blocks], employees)
+    features = [KeyedFeatures(rows, block.keys, block.prefix) for rows, block in zip(stored, blocks, strict=True)]
     return assemble_features(spine, features, coverage={(EMPLOYEE,): "employee_blocks"})
 
 
@@ -156,9 +195,9 @@ def pairs_with_features(store: TableStore, blocks: Sequence[Block], folds: DataF
 def write_model_tables(home: TableStore, rows: DataFrame) -> ModelTables:
     """Store pairs with features in one pass, as ``model_table`` with the parts ``split=train`` and ``split=test``."""
     marked = rows.withColumn("split", F.when(F.col(TARGET).isNull(), "test").otherwise("train"))
-    path = home.claim("model_table")
-    marked.write.mode("overwrite").partitionBy("split").parquet(path)
-    files.write_json(home.spark, files.child(path, "_schema.json"), marked.schema.jsonValue())
+    with home.replacing("model_table") as path:
+        marked.write.partitionBy("split").parquet(path)
+        files.write_json(home.spark, files.child(path, "_schema.json"), marked.schema.jsonValue())
     return read_model_tables(home)
 
 

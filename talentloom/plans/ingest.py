@@ -86,7 +86,7 @@ def prepare_sources(
     """Store the eight CSV sources as typed tables, and report each one's rows, employees and unreadable values.
 
     A missing file fails before anything is written. A missing column or a malformed record fails too.
-    ``single_line`` names the sources without line breaks in their fields, whose files many tasks can share.
+    ``single_line`` names the sources without line breaks in their fields, whose files take only one pass.
     """
     store = TableStore.at(spark, output_dir)
     read = partial(read_csv_source, spark, csv_dir, single_line=single_line, n_questions=n_questions)
@@ -105,13 +105,18 @@ def prepare_sources(
     return sizes.join(unreadable, "table_name", "left").fillna(0, ["unreadable"])
 
 
-def _clean_csv_source(spark: SparkSession, csv_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    return store_source(TableStore.at(spark, output_dir), name, read_csv_source(spark, csv_dir, name)).table
+def _clean_csv_source(spark: SparkSession, csv_dir: str, output_dir: str | None, name: str, **reading) -> DataFrame:
+    return store_source(TableStore.at(spark, output_dir), name, read_csv_source(spark, csv_dir, name, **reading)).table
 
 
-def clean_lesson_activity(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the lesson log with zone-less start and end times and ``completed`` as 1 or 0, and return it."""
-    return _clean_csv_source(spark, csv_dir, output_dir, "lesson_activity")
+def clean_lesson_activity(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, split: bool | None = None
+) -> DataFrame:
+    """Store the lesson log with zone-less start and end times and ``completed`` as 1 or 0, and return it.
+
+    Its titles hold line breaks. Still, many tasks share a file that is larger than a partition, or with ``split`` any.
+    """
+    return _clean_csv_source(spark, csv_dir, output_dir, "lesson_activity", split=split)
 
 
 def clean_digital_trainings(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -173,7 +178,7 @@ def infer_csv_types(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Read the CSV sources without their schemas, and report each column's kind and how filled it is."""
 
     def inspect(name: str) -> list[tuple]:
-        fields = read_csv_text(spark, files.child(csv_dir, f"{name}.csv"))
+        fields = read_csv_text(spark, files.child(csv_dir, f"{name}.csv"), multi_line=name not in SINGLE_LINE_SOURCES)
         return [(name, *column) for column in find_column_types(fields)]
 
     rows = [row for table in map_concurrently(spark, inspect, SOURCE_COLUMNS) for row in table]

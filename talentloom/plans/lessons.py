@@ -12,6 +12,7 @@ from talentloom.operators.series import (
     growth_ratios,
     lag_snapshot,
     newest_periods,
+    rows_missed_by,
     trailing_features,
     trailing_points,
     trailing_slope,
@@ -46,6 +47,15 @@ def _yearly_counts(tables: StaffTables) -> DataFrame:
     return tables.once("yearly lessons", lambda: materialize(counts))
 
 
+def _newest_years(tables: StaffTables) -> DataFrame:
+    return newest_periods(_yearly_counts(tables), "year", YEARS_BACK)
+
+
+def _count_missed(tables: StaffTables, calendar: DataFrame) -> int:
+    years = tables["lesson_activity"].select(calendar_year(F.col("started_at")).alias("year"))
+    return rows_missed_by(calendar, years, "year", YEARS_BACK).count()
+
+
 def _yearly_lags(tables: StaffTables) -> DataFrame:
     return lag_snapshot(_yearly_counts(tables), EMPLOYEE, "year", "n_items", YEARS_BACK, tables.encoding(_YEARS))
 
@@ -55,9 +65,7 @@ def _lesson_year_growth(tables: StaffTables) -> DataFrame:
 
 
 _LOG = ("lesson_activity",)
-_YEARS = Block(
-    "lesson_years", ("year",), lambda tables: newest_periods(_yearly_counts(tables), "year", YEARS_BACK), sources=_LOG
-)
+_YEARS = Block("lesson_years", ("year",), _newest_years, sources=_LOG, count_unknown=_count_missed)
 LESSON_FEATURES = Block(
     "lesson_features", (EMPLOYEE,), _lesson_features, sources=_LOG, encodings=(label_encoding("lesson_type"),)
 )

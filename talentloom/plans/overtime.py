@@ -15,6 +15,7 @@ from talentloom.operators.series import (
     lag_snapshot,
     newest_periods,
     one_row_per_period,
+    rows_missed_by,
     series_features,
     trailing_features,
     trailing_flags,
@@ -43,12 +44,16 @@ def _newest_months(tables: StaffTables) -> DataFrame:
     return newest_periods(tables["overtime_months"], "work_month", MONTHS_BACK)
 
 
+def _count_missed(tables: StaffTables, calendar: DataFrame) -> int:
+    return rows_missed_by(calendar, tables["overtime_months"], "work_month", MONTHS_BACK).count()
+
+
 def _overtime_series_features(tables: StaffTables) -> DataFrame:
     return series_features(tables["overtime_months"], *SERIES, calendar=tables.encoding(_MONTHS))
 
 
 _LOG = ("overtime_months",)
-_MONTHS = Block("overtime_calendar", ("work_month",), _newest_months, sources=_LOG)
+_MONTHS = Block("overtime_calendar", ("work_month",), _newest_months, sources=_LOG, count_unknown=_count_missed)
 OVERTIME_SUMMARY = Block("overtime_summary", (EMPLOYEE,), _overtime_summary, sources=_LOG)
 OVERTIME_SERIES_FEATURES = Block(
     "overtime_series_features", (EMPLOYEE,), _overtime_series_features, sources=_LOG, encodings=(_MONTHS,)

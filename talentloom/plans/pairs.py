@@ -20,11 +20,15 @@ def _category_codes(tables: StaffTables) -> DataFrame:
     return codes.withColumn("category_code", F.col("category_code").cast("int"))
 
 
+def _count_uncoded(tables: StaffTables, codes: DataFrame) -> int:
+    return tables.pairs().groupBy(CATEGORY).count().join(codes, CATEGORY, "anti").agg(F.sum("count")).first()[0] or 0
+
+
 PAIR_KEYS = Block("pair_keys", PAIR, lambda tables: tables.pairs().select(*PAIR), sources=PAIR_TABLES)
 PAIR_TARGETS = Block(
     "pair_targets", PAIR, lambda tables: tables["train_pairs"].select(*PAIR, TARGET), sources=("train_pairs",)
 )
-_CODES = Block("category_codes", (CATEGORY,), _category_codes, sources=PAIR_TABLES)
+_CODES = Block("category_codes", (CATEGORY,), _category_codes, sources=PAIR_TABLES, count_unknown=_count_uncoded)
 CATEGORY_CODES = Block(
     "category_codes", (CATEGORY,), lambda tables: tables.encoding(_CODES), sources=(), encodings=(_CODES,)
 )

@@ -32,11 +32,12 @@ from talentloom.sources.staff import (
     read_delivered,
     table_path,
 )
+from talentloom.sources.store import TableStore
 
 PAIR_TABLES = ("train_pairs", "test_pairs")
 
-# Which encodings a build may fit: those whose sources have changed, only those not stored yet, or none.
-Fitting = Literal["changed", "missing", "none"]
+# Which encodings a build may fit: all, those whose sources have changed, only those not stored yet, or none.
+Fitting = Literal["all", "changed", "missing", "none"]
 
 # The label columns that become count features, and the table that each lies in.
 LABEL_TABLES = {
@@ -91,14 +92,39 @@ def typed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return numbered_questions(prepared) if name == "career_survey" else prepared
 
 
+def block_store(store: TableStore) -> BlockStore:
+    """Where a job's output folder keeps its feature blocks, in buckets of employees."""
+    return BlockStore(store.substore("blocks"), bucket_by=EMPLOYEE)
+
+
 def label_encoding(*attributes: str) -> Block:
     """The encoding that gives each label of some ``LABEL_TABLES`` columns a count column."""
 
     def fit(tables: StaffTables) -> DataFrame:
         return tables.fit_vocabulary(*attributes).to_frame(tables.spark)
 
-    sources = tuple(LABEL_TABLES[name] for name in attributes)
-    return Block(f"{'_'.join(attributes)}_labels", ("attribute", "label"), fit, sources=sources)
+    def count_unknown(tables: StaffTables, stored: DataFrame) -> int:
+        vocabulary, is_new = Vocabulary.from_frame(stored), dict.fromkeys(sources, F.lit(False))
+        for name in attributes:
+            known = [label.label for label in vocabulary.of(name).labels]
+            is_new[LABEL_TABLES[name]] |= F.col(name).isNotNull() & ~F.col(name).isin(known)
+        return sum(tables[table].where(condition).count() for table, condition in is_new.items())
+
+    sources, keys = tuple(LABEL_TABLES[name] for name in attributes), ("attribute", "label")
+    return Block(f"{'_'.join(attributes)}_labels", keys, fit, sources=sources, count_unknown=count_unknown)
+
+
+def item_encoding(name: str, table: str, item: str, fit: Callable[[DataFrame], DataFrame]) -> Block:
+    """An encoding with a row for each ``item`` of a log, which ``fit`` makes from its :meth:`~.interactions`."""
+
+    def build(tables: StaffTables) -> DataFrame:
+        return fit(tables.interactions(table, item))
+
+    def count_unknown(tables: StaffTables, stored: DataFrame) -> int:
+        unknown = tables[table].groupBy(item).count().dropna().join(stored, item, "anti")
+        return unknown.agg(F.sum("count")).first()[0] or 0
+
+    return Block(name, (item,), build, sources=(table,), count_unknown=count_unknown)
 
 
 class StaffTables:
@@ -169,11 +195,20 @@ class StaffTables:
         def bring() -> DataFrame:
             if self._encodings is None:
                 return encoding.build(self)
-            self._encodings.build([encoding], self, version=self._encoding_version)
+            self._encodings.build([encoding], self, reuse=self._fitting != "all", version=self._encoding_version)
             return self._encodings.load(encoding.name)
 
         return self.once(f"encoding {encoding.name}", bring)
 
+    def ignored_rows(self, block: Block) -> int:
+        """How many source rows hold a value that the block's stored encodings were fitted without."""
+
+        def count(encoding: Block) -> int:
+            is_stale = self._encodings.version(encoding.name) != self._source_digest(encoding)
+            return encoding.count_unknown(self, self._encodings.load(encoding.name)) if is_stale else 0
+
+        return sum(count(encoding) for encoding in block.encodings if encoding.count_unknown)
+
     def pairs(self) -> DataFrame:
         """All pairs with their ``split``: labelled ones have a ``target``, the others a ``row_no``."""
         both = union_tagged({"train": self["train_pairs"], "test": self["test_pairs"]}, "split")

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from talentloom.sources import files
+from talentloom.sources.buckets import Buckets
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -90,17 +91,10 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def store_bucketed(self, df: DataFrame, key: str) -> DataFrame:
-        """Like :meth:`store`, in buckets of ``key``, so that a join on that key does not shuffle these rows.
-
-        Spark learns of buckets only through the catalog. The entry is dropped as soon as the table has been opened.
-        """
-        name, buckets = f"talentloom_{uuid.uuid4().hex}", shuffle_partitions(self.spark)
-        writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(name, format="parquet", path=files.qualified(self.spark, self.new_path()))
-        try:
-            return self.spark.table(name)
-        finally:
-            self.spark.sql(f"DROP TABLE {name}")
+        """Like :meth:`store`, in buckets of ``key``, so that a join on that key does not shuffle these rows."""
+        path, buckets = self.new_path(), Buckets(key, shuffle_partitions(self.spark))
+        buckets.write(df, path)
+        return buckets.open(self.spark, path, df.schema)
 
 
 @contextmanager

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from talentloom.operators.keys import require_columns, require_unique
-from talentloom.runtime import map_concurrently
+from talentloom.runtime import map_concurrently, shuffle_partitions
 from talentloom.sources import files
+from talentloom.sources.buckets import Buckets
 from talentloom.sources.store import TableStore
 
 _MANIFEST = "_block.json"
@@ -25,7 +27,8 @@ class Block:
     ``build`` makes it from the inputs given to :meth:`BlockStore.build`. ``prefix`` goes before its
     feature names once it is joined with other blocks. ``sources`` names the tables that it reads, by
     default all. ``encodings`` are the fitted tables that give its features their meaning, such as codes
-    or item vectors; each is a block of its own.
+    or item vectors; each is a block of its own. Given the inputs and an earlier version of such an
+    encoding, its ``count_unknown`` tells how many source rows hold a value that this version lacks.
     """
 
     name: str
@@ -34,13 +37,18 @@ class Block:
     prefix: str = ""
     sources: tuple[str, ...] | None = None
     encodings: tuple[Block, ...] = ()
+    count_unknown: Callable[[Any, DataFrame], int] | None = None
 
 
 @dataclass(frozen=True)
 class BlockStore:
-    """Stored blocks. A block's rows are written once, beside the version in use, and a manifest then publishes them."""
+    """Stored blocks. A block's rows are written once, beside the version in use, and a manifest then publishes them.
+
+    Blocks that have the key ``bucket_by`` lie in as many buckets of it as the session has shuffle partitions.
+    """
 
     tables: TableStore
+    bucket_by: str | None = None
 
     def _manifest_path(self, name: str) -> str:
         return files.child(self.tables.path(name), _MANIFEST)
@@ -67,19 +75,48 @@ class BlockStore:
         """The version of the inputs from which a finished block was made."""
         return self._finished_manifest(name)["version"]
 
-    def load(self, name: str) -> DataFrame:
-        """A finished block."""
+    def _located(self, name: str) -> tuple[str, StructType, Buckets | None]:
         manifest = self._finished_manifest(name)
-        return self.tables.substore(name).read(manifest["slot"], StructType.fromJson(manifest["schema"]))
+        path, layout = self.tables.substore(name).path(manifest["slot"]), manifest.get("buckets")
+        return path, StructType.fromJson(manifest["schema"]), layout and Buckets(*layout)
+
+    def load(self, name: str, for_join: bool = False) -> DataFrame:
+        """A finished block. Loaded ``for_join``, it is not shuffled by a join on the key of its buckets."""
+        spark, (path, schema, buckets) = self.tables.spark, self._located(name)
+        return buckets.open(spark, path, schema) if buckets and for_join else spark.read.schema(schema).parquet(path)
+
+    def look_up(self, names: Sequence[str], wanted: DataFrame) -> list[DataFrame]:
+        """Of each block, the rows for the keys in the one column of ``wanted``, read from their buckets alone.
+
+        A block that does not have that column comes whole.
+        """
+        (key,) = wanted.columns
+
+        @cache
+        def needed(buckets: Buckets, kind: DataType) -> list[int]:
+            return buckets.holding(wanted.select(wanted[key].cast(kind)))
+
+        def rows(name: str) -> DataFrame:
+            path, schema, buckets = self._located(name)
+            if buckets and buckets.key == key:
+                block = buckets.read(self.tables.spark, path, schema, needed(buckets, schema[key].dataType))
+            else:
+                block = self.load(name)
+            return block.join(wanted, key, "semi") if key in schema.names else block
+
+        return [rows(name) for name in names]
 
     def _write(self, name: str, df: DataFrame, keys: Sequence[str], version: Any, check: bool) -> DataFrame:
-        slot = _SLOTS[(self._manifest(name) or {}).get("slot") == _SLOTS[0]]
-        stored = TableStore(self.tables.spark, self.tables.claim(name)).write(slot, df)
-        if check:
-            require_unique(stored, keys, name)
-        manifest = {"keys": list(keys), "version": version, "slot": slot, "schema": stored.schema.jsonValue()}
-        files.write_json(self.tables.spark, self._manifest_path(name), manifest)
-        return stored
+        spark, slot = self.tables.spark, _SLOTS[(self._manifest(name) or {}).get("slot") == _SLOTS[0]]
+        buckets = Buckets(self.bucket_by, shuffle_partitions(spark)) if self.bucket_by in keys else None
+        home = TableStore(spark, self.tables.claim(name))
+        with home.replacing(slot) as path:
+            buckets.write(df, path) if buckets else df.write.parquet(path)
+            if check:
+                require_unique(spark.read.schema(df.schema).parquet(path), keys, name)
+        manifest = {"keys": keys, "version": version, "slot": slot, "buckets": buckets, "schema": df.schema.jsonValue()}
+        files.write_json(spark, self._manifest_path(name), manifest)
+        return home.read(slot, df.schema)
 
     def save(self, name: str, df: DataFrame, keys: Sequence[str], version: Any = "") -> DataFrame:
         """Store a block and return it as stored. Bad keys raise, and leave an earlier block as it was."""

@@ -1,7 +1,9 @@
 """CSV as RFC 4180 has it: a header line, doubled quotes, and line breaks inside quoted fields.
 
-A file whose records may span lines cannot be split, so large tables should come as many files.
-Pass ``multi_line=False`` where no field holds a line break, and Spark splits single files too.
+Spark does not split a file whose records may span lines. If one is larger than a partition, the readers
+here go through :mod:`talentloom.sources.csv_splits`, which gives the same rows in up to three passes;
+``split`` makes that choice by hand. Pass ``multi_line=False`` where no field holds a line break, and
+Spark splits files itself, in one pass.
 """
 
 from __future__ import annotations
@@ -17,8 +19,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from talentloom.functions.names import distinct_names, quoted
 from talentloom.operators.ranking import row_numbers
 from talentloom.sources import files
+from talentloom.sources.csv_splits import read_in_splits
 
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+_RECORD_OPTIONS = {"escape": '"', "mode": "FAILFAST"}
+READ_OPTIONS = {**_RECORD_OPTIONS, "header": True, "multiLine": True, "enforceSchema": False}
 _WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _MAX_HEADER_LINES = 1_000
 
@@ -62,8 +66,22 @@ def _reader(spark: SparkSession, multi_line: bool, **changes: str | bool) -> Dat
     return spark.read.options(**{**READ_OPTIONS, "multiLine": multi_line, **changes})
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True) -> DataFrame:
+def _needs_splitting(spark: SparkSession, path: str, multi_line: bool, split: bool | None) -> bool:
+    if not multi_line or split is not None:
+        return multi_line and split
+    partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if (found := files.fingerprint(spark, path)) and found[0] <= partition_bytes:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > partition_bytes).isEmpty()
+
+
+def read_csv_typed(
+    spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True, split: bool | None = None
+) -> DataFrame:
     """Read with declared types. A header or a record that does not fit them fails the job."""
+    if _needs_splitting(spark, path, multi_line, split):
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return read_in_splits(spark, path, schema, schema.names, _RECORD_OPTIONS)
     return _reader(spark, multi_line).schema(schema).csv(path)
 
 
@@ -89,7 +107,11 @@ def _require_one_header(records: DataFrame, path: str) -> None:
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, multi_line: bool = True, clean: Callable[[str], str] = str
+    spark: SparkSession,
+    path: str,
+    multi_line: bool = True,
+    clean: Callable[[str], str] = str,
+    split: bool | None = None,
 ) -> DataFrame:
     """Read every column as text, named after its header by ``clean`` and numbered where names repeat.
 
@@ -99,9 +121,11 @@ def read_csv_text(
     records = _reader(spark, multi_line, header=False, **record_end).csv(path)
     header = list(records.first())
     names = distinct_names([clean(field or "") or "unnamed" for field in header])
+    schema = StructType([StructField(name, StringType()) for name in names])
+    if _needs_splitting(spark, path, multi_line, split):
+        return read_in_splits(spark, path, schema, header, _RECORD_OPTIONS)
     if names != header:
         _require_one_header(records, path)
-    schema = StructType([StructField(name, StringType()) for name in names])
     return _reader(spark, multi_line, enforceSchema=names != header, **record_end).schema(schema).csv(path)
 
 
@@ -138,9 +162,9 @@ def find_column_types(fields: DataFrame) -> list[FoundColumn]:
     return columns
 
 
-def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True, split: bool | None = None) -> DataFrame:
     """Read with the types that :func:`find_column_types` finds."""
-    fields = read_csv_text(spark, path, multi_line)
+    fields = read_csv_text(spark, path, multi_line, split=split)
     types = {found.column_name: found.data_type for found in find_column_types(fields)}
     return fields.select([F.col(quoted(name)).cast(data_type).alias(name) for name, data_type in types.items()])
 
@@ -154,9 +178,9 @@ def write_csv(df: DataFrame, folder: str, name: str) -> str:
     if len(df.columns) == 1:
         only = df.columns[0]
         df = df.select(F.coalesce(F.col(quoted(only)).cast("string"), F.lit("")).alias(only))
-    path = files.claim(df.sparkSession, folder, name)
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
-    return path
+    with files.replacing(df.sparkSession, folder, name) as path:
+        df.write.options(**_WRITE_OPTIONS).csv(path)
+    return files.child(folder, name)
 
 
 def write_csv_ordered(

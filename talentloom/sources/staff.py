@@ -63,9 +63,9 @@ def declared_schema(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in _COLUMNS[name].items())
 
 
-def read_survey(spark: SparkSession, path: str) -> DataFrame:
+def read_survey(spark: SparkSession, path: str, split: bool | None = None) -> DataFrame:
     """A survey's CSV file: the employee, and each other column as a question under its cleaned header."""
-    answers = read_csv_text(spark, path, clean=clean_header)
+    answers = read_csv_text(spark, path, clean=clean_header, split=split)
     require_columns(answers, [EMPLOYEE], path)
     return answers.select(EMPLOYEE, *answers.drop(EMPLOYEE).columns)
 
@@ -75,10 +75,10 @@ def numbered_questions(survey: DataFrame) -> DataFrame:
     return survey.toDF(EMPLOYEE, *(f"q{number:02}" for number in range(1, len(survey.columns))))
 
 
-def _read_csv(spark: SparkSession, path: str, name: str, single_line: Collection[str]) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, name: str, single_line: Collection[str], split: bool | None) -> DataFrame:
     if name == "career_survey":
-        return read_survey(spark, path)
-    return read_csv_typed(spark, path, declared_schema(name), multi_line=name not in single_line)
+        return read_survey(spark, path, split)
+    return read_csv_typed(spark, path, declared_schema(name), multi_line=name not in single_line, split=split)
 
 
 def read_csv_source(
@@ -87,15 +87,17 @@ def read_csv_source(
     name: str,
     single_line: Collection[str] = SINGLE_LINE_SOURCES,
     n_questions: int = len(QUESTIONS),
+    split: bool | None = None,
 ) -> DataFrame:
     """Read ``{name}.csv``, a file or a folder of files. Question columns are named after their headers.
 
-    One file of a ``single_line`` source is read by many tasks. A survey without ``n_questions`` questions fails.
+    A large file is read by many tasks, which takes a ``single_line`` source only one pass. ``split`` overrides the
+    choice by size. A survey without ``n_questions`` questions fails.
     """
     path = files.child(folder, f"{name}.csv")
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The source {name} is missing from {folder}.")
-    table = _read_csv(spark, path, name, single_line)
+    table = _read_csv(spark, path, name, single_line, split)
     if name == "career_survey" and len(table.columns) != n_questions + 1:
         raise MissingColumnError(f"{name} has {len(table.columns) - 1} question columns instead of {n_questions}.")
     return table
@@ -119,7 +121,7 @@ def read_delivered(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A delivered Parquet or CSV table under its declared columns, with its values untouched."""
     columns = _COLUMNS[name]
     if path.endswith(".csv"):
-        table = _read_csv(spark, path, name, SINGLE_LINE_SOURCES)
+        table = _read_csv(spark, path, name, SINGLE_LINE_SOURCES, split=None)
         return numbered_questions(table) if name == "career_survey" else table
     if not path.endswith(".parquet"):
         raise ValueError(f"This job needs {name} as it was delivered, but {path} is already typed.")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentloom.plans.feature_store import FEATURE_BLOCKS
+from talentloom.plans.stored_runs import KNOWN_BLOCKS
 from talentloom.sources.store import TableStore
 from talentloom.streaming.logs import follow_hr_programs, follow_lesson_features, follow_monthly_lessons
 from talentloom.streaming.scoring import follow_score_requests
@@ -35,4 +35,4 @@ def catch_up_score_requests(
 ) -> DataFrame:
     """Score the new requests in ``inbox`` with a run and the feature blocks that ``output_dir`` holds."""
     store = TableStore(spark, output_dir)
-    return follow_score_requests(store, run_name, FEATURE_BLOCKS, Arrivals(inbox, file_format)).wait()
+    return follow_score_requests(store, run_name, KNOWN_BLOCKS, Arrivals(inbox, file_format)).wait()

@@ -40,7 +40,8 @@ def score_requests(store: TableStore, run_name: str, blocks: Sequence[Block], re
 def follow_score_requests(store: TableStore, run_name: str, blocks: Sequence[Block], arrivals: Arrivals) -> LiveTable:
     """Append each arriving request and its score to ``request_scores``, exactly once across restarts.
 
-    The job holds no state. Each batch reads the blocks as they are then, and keeps only its own employees' rows.
+    The job holds no state. Each batch reads the blocks as they are then, and only its own employees' buckets. A run's
+    after-predict step gets one batch at a time, so a step that ranks rows ranks them within their batch.
     """
     name, schema = "request_scores", declared_schema("test_pairs")
     scorer = RequestScorer(store, run_name, blocks)

@@ -6,6 +6,7 @@ import csv
 import math
 import os
 import tempfile
+from collections import Counter
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -106,6 +107,11 @@ def labelled_auc(rows: Sequence[dict], score: str = "prediction") -> float | Non
     return pairwise_auc([row["target"] for row in labelled], [row[score] for row in labelled])
 
 
+def gram_counts(text: str) -> Counter:
+    """How often each substring of one to three characters without a line feed occurs."""
+    return Counter(line[at : at + n] for line in text.split("\n") for n in (1, 2, 3) for at in range(len(line) - n + 1))
+
+
 def final_plan(df: DataFrame) -> str:
     """The physical plan as it was executed."""
     df.collect()

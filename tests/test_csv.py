@@ -100,3 +100,22 @@ def test_spreadsheet_exports_mix_line_ends_and_may_start_with_a_mark(spark, tmp_
     assert read("id,v", lambda path: read_csv_typed(spark, path, "id string, v string")) == [("id", "v"), *rows]
     prose = f"two{inner_break}lines"
     assert read(f'id,"{prose}"', lambda path: read_csv_text(spark, path)) == [("id", prose), *rows]
+
+
+def test_a_failed_rerun_leaves_the_earlier_table_and_export(spark, tmp_path):
+    store, broken = TableStore(spark, str(tmp_path)), spark.range(9).selectExpr("IF(id = 8, raise_error('lost'), id) id")
+    store.write("table", spark.range(3))
+    write_csv(spark.range(3), tmp_path, "export")
+    for write in (lambda: store.write("table", broken), lambda: write_csv(broken, tmp_path, "export")):
+        with pytest.raises(Exception, match="lost"):
+            write()
+    with pytest.raises(Exception, match="lost"):
+        store.write("new", broken)
+    assert store.read("table").count() == len(csv_records(tmp_path / "export")) == 3
+    assert not (tmp_path / "new").exists()
+
+
+def test_a_table_can_be_rewritten_from_itself_and_its_earlier_version_is_kept(spark, store):
+    assert store.write("table", store.write("table", spark.range(3)).where("id > 0")).count() == 2
+    (earlier,) = Path(store.path("_replaced")).glob("table-*")
+    assert spark.read.parquet(str(earlier)).count() == 3

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,16 +11,25 @@ from pyspark.sql import functions as F
 from talentloom.functions.names import clean_name
 from talentloom.operators.keys import MissingColumnError, RepeatedKeyError
 from talentloom.operators.labels import Vocabulary, vocabulary_table
-from talentloom.plans import pairs
+from talentloom.plans import overtime_sql, pairs
 from talentloom.plans.delivery import folded_features
-from talentloom.plans.feature_store import FEATURE_BLOCKS, block_store, build_feature_store, update_feature_store
-from talentloom.plans.tables import StaffTables
+from talentloom.plans.feature_store import (
+    FEATURE_BLOCKS,
+    build_feature_store,
+    join_stored_blocks,
+    refresh_changed_sources,
+    update_feature_store,
+)
+from talentloom.plans.lessons import LESSON_FEATURES, LESSON_YEAR_GROWTH
+from talentloom.plans.overtime import OVERTIME_SERIES_FEATURES, OVERTIME_SUMMARY
+from talentloom.plans.sparse_models import COURSE_COUNTS
+from talentloom.plans.tables import StaffTables, block_store
 from talentloom.plans.trainings import HR_LABEL_COUNTS
 from talentloom.runtime import local_table, shared_folder
 from talentloom.sources.blocks import Block, BlockStore
 from talentloom.sources.store import TableStore
 from tests.made_up import odd_tables, write_tables
-from tests.support import final_plan, records, table_records
+from tests.support import assert_matches_sql, final_plan, records, table_records
 
 
 def numbers_block(spark, name: str, value: str = "id * 2") -> Block:
@@ -106,12 +116,31 @@ def test_all_blocks_are_stored_with_their_shapes(built):
 def test_the_blocks_are_joined_once_and_only_narrow_rows_meet_the_folds(spark, built, many_tasks):
     folder, store, _ = built
     plan = final_plan(folded_features(StaffTables(spark, folder), store, FEATURE_BLOCKS))
-    assert len(re.findall(r"FileScan parquet \[[^]]*hours_median", plan)) == 1
+    assert len(re.findall(r"FileScan parquet [\w.]*\[[^]]*hours_median", plan)) == 1
     # The last join's result, the only place where all features are together, is not shuffled again.
     assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
     assert re.search(r"SortMergeJoin.*", plan)[0].endswith("LeftOuter")
 
 
+def test_the_blocks_of_employees_meet_in_their_buckets(spark, built, many_tasks):
+    folder, store, _ = built
+    blocks = [block for block in FEATURE_BLOCKS if block.keys == ("employee_id",)]
+    plan = final_plan(join_stored_blocks(block_store(store), StaffTables(spark, folder)["test_pairs"], blocks))
+    assert (plan.count("Bucketed: true"), len(re.findall("[+:]- Exchange ", plan))) == (14, 1)
+
+
+def test_one_request_reads_one_file_of_each_block_and_gets_the_same_features(spark, built):
+    folder, store, _ = built
+    blocks, requests = block_store(store), StaffTables(spark, folder)["test_pairs"]
+    everyone = join_stored_blocks(blocks, requests, FEATURE_BLOCKS)
+    expected = max(records(everyone), key=lambda row: row["employee_blocks"])
+    request = requests.where(F.col("row_no") == expected["row_no"])
+    alone = join_stored_blocks(blocks, request, FEATURE_BLOCKS, request.select("employee_id"))
+    assert records(alone) == [expected]
+    assert sum("/blocks/" in path for path in alone.inputFiles()) == len(FEATURE_BLOCKS) < len(everyone.inputFiles()) / 6
+    assert blocks.look_up(["overtime_summary"], requests.select("employee_id").limit(0))[0].isEmpty()
+
+
 def test_new_requests_leave_all_employee_blocks_as_they_are(spark, built):
     folder, store, _ = built
     Path(folder, "test_pairs.parquet").touch()
@@ -159,3 +188,31 @@ def test_a_pair_in_both_tables_fails(spark, tmp_path):
     with pytest.raises(RepeatedKeyError):
         pairs.key_violations(spark, folder, strict=True)
     assert [tuple(row) for row in pairs.key_violations(spark, folder).collect()] == [("pairs", "a", "x", 2)]
+
+
+def test_an_update_counts_the_rows_that_it_ignores_and_a_refresh_takes_them_in(spark, tmp_path, store):
+    blocks = [OVERTIME_SERIES_FEATURES, OVERTIME_SUMMARY, LESSON_FEATURES, LESSON_YEAR_GROWTH, COURSE_COUNTS]
+    blocks += [pairs.CATEGORY_CODES, HR_LABEL_COUNTS]
+    tables = odd_tables()
+    build_feature_store(spark, write_tables(tmp_path / "earlier", tables), store.folder, blocks)
+    tables["overtime_months"] += [(employee, date(2025, 1, 1), 30.0) for employee in ("e1", "e1", "newcomer")]
+    tables["lesson_activity"] += [("e1", 99, None, "Drill", 1, None, "2027/1/5 9:00", *[None] * 5)] * 2
+    tables["test_pairs"].append((9999, "e1", "A new category"))
+    later = write_tables(tmp_path / "later", tables)
+    report = update_feature_store(spark, later, store.folder, blocks).collect()
+    assert [row.ignored_rows for row in report] == [3, 0, 2, 2, 2, 1, 0]
+
+    untouched = [file_stamps(block_store(store).tables.path(block.name)) for block in blocks[2:]]
+    report = refresh_changed_sources(spark, later, store.folder, ["overtime_months"], blocks).collect()
+    assert [row.outcome for row in report] == ["computed"] * 2 + ["reused"] * 5
+    assert [row.ignored_rows for row in report] == [0, 0, 2, 2, 2, 1, 0]
+    assert untouched == [file_stamps(block_store(store).tables.path(block.name)) for block in blocks[2:]]
+    series = block_store(store).load(OVERTIME_SERIES_FEATURES.name)
+    assert_matches_sql(series, overtime_sql.OVERTIME_SERIES_FEATURES, later)
+
+    doubled = Block(OVERTIME_SUMMARY.name, ("employee_id",), lambda own: own["overtime_months"])
+    with pytest.raises(RepeatedKeyError):
+        refresh_changed_sources(spark, later, store.folder, ["overtime_months"], [doubled])
+    assert_matches_sql(block_store(store).load(doubled.name), overtime_sql.OVERTIME_SUMMARY, later)
+    with pytest.raises(ValueError, match="no sources"):
+        refresh_changed_sources(spark, later, store.folder, ["overtime"], blocks)

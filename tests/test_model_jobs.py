@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import shutil
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from talentloom.plans import basic_model, boosted, stored_runs, text_models
 from talentloom.plans.delivery import INTEREST
 from talentloom.plans.feature_store import FEATURE_BLOCKS, read_model_tables, update_feature_store
 from talentloom.plans.pairs import CATEGORY_CODES
+from talentloom.plans.tables import StaffTables
 from talentloom.sources.staff import raw_table
 from talentloom.sources.store import TableStore
 from talentloom.streaming.jobs import catch_up_score_requests
@@ -117,6 +119,33 @@ def test_category_models(spark, learnable_dir, store, monkeypatch):
             assert score == row["run_prediction"] == earlier[pair_of(row)]["prediction"]
 
 
+def test_the_stored_auc_curves_show_why_each_fold_stopped(spark, learnable_dir, store, monkeypatch):
+    settings = replace(SMALL_TREES, stop_on="auc", patience=6, strict_patience=True, max_rounds=10_000)
+    rows = records(stored_runs.auc_stopped_run(spark, learnable_dir, store.folder, "by auc", settings).sort("round_no"))
+    run = Runs(store)["by auc"]
+    assert [run.settings()["learner"][name] for name in ("stop_on", "patience")] == ["auc", 6]
+    for fold, model in run.models().items():
+        curve = [row for row in rows if row["fold"] == fold]
+        (kept,) = [row for row in curve if row["kept"]]
+        assert kept is max(curve, key=lambda row: row["stop_auc"])
+        assert [row["round_no"] for row in curve] == list(range(1, model.classifier.getNumTrees + 7))
+        own = records(run.tables.read("out_of_fold").where(f"fold = {fold}"))
+        assert kept["model_auc"] == pytest.approx(kept["fold_auc"]) and kept["model_auc"] == pytest.approx(labelled_auc(own))
+        assert Counter(row["target"] for row in own) == {1: kept["positives"], 0: kept["negatives"]}
+    monkeypatch.delattr(Boosting, "fit")
+    assert stored_runs.run_auc_curves(spark, store.folder, "by auc").count() == len(rows)
+
+
+def test_folds_with_one_class_have_flat_auc_curves_and_other_runs_have_none(spark, tmp_path, store, trained):
+    folder = write_tables(tmp_path / "data", {"train_pairs": [(f"e{number}", "営業", 0) for number in range(8)]})
+    other = TableStore(spark, str(tmp_path / "work"))
+    basic_model.train_basic_run(StaffTables(spark, folder), other, "flat", boosted.AUC_BOOSTING)
+    rows = stored_runs.run_auc_curves(spark, other.folder, "flat").collect()
+    assert sorted(rows) == [(fold, n, None, None, None, n == 1, None, 0, 2) for fold in range(4) for n in range(1, 102)]
+    with pytest.raises(ValueError, match="not stopped on AUC"):
+        stored_runs.run_auc_curves(spark, store.folder, "mine")
+
+
 def test_a_run_is_evaluated_from_its_folder_after_other_jobs_ran(spark, store, trained, no_training):
     rows = records(stored_runs.evaluate_run(spark, store.folder, "mine"))
     earlier = {pair_of(row): row["prediction"] for row in trained if row["target"] is not None}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -10,8 +11,9 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from talentloom.models import pretrained
-from talentloom.models.boosting import Boosting, best_round, first_rounds, staged_margins
+from talentloom.functions.numbers import keyed_permutation
+from talentloom.models import boosting, pretrained
+from talentloom.models.boosting import AUC_CURVES, Boosting, best_round, first_rounds, next_attempt, staged_margins
 from talentloom.models.encoding import NumericEncoding, TextEncoding
 from talentloom.models.fold_model import Ensemble
 from talentloom.models.inspection import importance_summary, learning_curve, permutation_drops, shuffled_copies
@@ -137,11 +139,45 @@ def test_stopping_on_auc_keeps_the_best_round(spark, data, store):
     Run(store).save({0: data.fit(0, settings)}, {})
     fitting, stopping = hold_out(data.split(0)[0], TASK, settings.stopping_share, settings.seed)
     uncut = replace(data, rows=fitting).fit(0, replace(settings, stop_on=None))
-    staged = records(staged_margins(uncut.classifier, stopping, ["target"]))
+    staged = records(staged_margins(uncut.classifier, stopping, ["id", "target"]))
     aucs = [labelled_auc([row for row in staged if row["round_no"] == rounds], "margin") for rounds in range(1, 9)]
     assert aucs[Run(store).load().models[0].classifier.getNumTrees - 1] == max(aucs)
 
 
+def test_a_fit_that_stops_on_auc_stores_its_three_curves_up_to_where_it_gave_up(spark, data, store):
+    settings = replace(QUICK, stop_on="auc", patience=4, strict_patience=True, max_rounds=100)
+    Run(store).save({0: data.fit(0, settings)}, {})
+    details, (training, own) = Run(store).models()[0].details, data.split(0)
+    assert details["rounds"] == np.argmax(details["stop_auc"]) + 1 == len(details["stop_auc"]) - settings.patience
+    fitting, stopping = hold_out(training, TASK, settings.stopping_share, settings.seed)
+    uncut = replace(data, rows=fitting).fit(0, replace(QUICK, max_rounds=len(details["stop_auc"])))
+    for rounds in (1, details["rounds"], len(details["stop_auc"])):
+        cut = replace(uncut, classifier=first_rounds(spark, uncut.classifier, rounds))
+        for name, rows in zip(AUC_CURVES, (fitting, stopping, own), strict=True):
+            labels, scores = np.array(cut.predict(rows).select("target", "prediction").collect()).T
+            assert details[name][rounds - 1] == pytest.approx(pairwise_auc(labels, scores))
+
+
+def test_a_strict_stop_does_not_depend_on_how_far_the_attempts_went(data, monkeypatch):
+    settings = replace(QUICK, stop_on="logloss", learning_rate=0.1, strict_patience=True, max_rounds=70, row_share=0.8)
+    estimated = data.fit(0, settings).details
+    monkeypatch.setattr(boosting, "next_attempt", lambda merits, *_: len(merits) + 25)
+    stepwise = data.fit(0, settings).details
+    assert estimated.pop("attempts") != stepwise.pop("attempts") and estimated == stepwise
+
+
+@pytest.mark.parametrize("decay", [0.8, 0.85, 0.9])
+def test_a_second_attempt_reaches_the_stall_of_a_regular_curve_without_going_far_beyond(decay):
+    merits = (-0.3 - 0.05 * decay ** np.arange(200)).tolist()
+    needed = best_round(merits, 5, 1e-4) + 5
+    assert needed <= next_attempt(merits[:20], 5, 1e-4) < 1.2 * needed
+
+
+def test_rows_are_counted_by_leaf_path_before_the_rounds_are_unfolded(data, models):
+    staged = staged_margins(models[0].classifier, data.rows, ["target"]).where("round_no = 4").collect()
+    assert sum(row.n_rows for row in staged) == 600 > 10 * len(staged)
+
+
 @pytest.mark.parametrize(("patience", "expected"), [(1, 2), (2, 4), (3, 7)])
 def test_patience_is_the_number_of_rounds_without_gain(patience, expected):
     assert best_round([0.5, 0.6, 0.6, 0.7, 0.6, 0.7, 0.8], patience) == expected
@@ -180,6 +216,11 @@ def test_segments_of_any_size_get_their_own_stored_models(table, store):
         assert [model.encoding for model in segmented.of(name).load().models.values()] == [ENCODING] * 2
     with pytest.raises(MissingColumnError, match="noise"):
         segmented.run.load().score(parts.drop("noise"))
+    loaded = segmented.run.load()
+    few = records(loaded.score(parts.where("part = 'small'")))
+    assert len(few) == 96 and loaded.load.cache_info().currsize == 1
+    with pytest.raises(ValueError, match="more than 3 values"):
+        replace(segmented, max_segments=3).cross_validate(parts.withColumn("fold", F.lit(0)), parts, ENCODING, QUICK)
     _, relabelled, _ = run(parts.withColumn("target", F.expr("IF(id < 400, target, 1)")), "second")
     assert relabelled[:400] == labelled[:400]
 
@@ -232,6 +273,21 @@ def test_a_shuffle_permutes_one_feature_and_leaves_the_others(data, many_tasks):
     assert orders[0] != orders[1] != original[original[:, 1].argsort(), 2].tolist()
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 8, 9, 10, 1000, 4099])
+def test_every_key_gives_a_true_permutation(spark, size):
+    numbers = spark.range(3 * size).selectExpr(f"id % {size} AS position", f"id DIV {size} AS key")
+    moved = numbers.select(keyed_permutation(F.col("position"), size, F.col("key"))).toArrow()[0].to_numpy()
+    assert (np.sort(moved.reshape(3, size)) == np.arange(size)).all()
+    if size >= 1000:
+        assert np.abs(np.corrcoef([np.arange(size), *moved.reshape(3, size)]) - np.eye(4)).max() < 0.1
+
+
+def test_all_orders_of_a_few_rows_are_about_equally_likely(spark):
+    order = F.array(*[keyed_permutation(F.lit(position), 5, F.col("id")) for position in range(5)])
+    seen = Counter(tuple(row[0]) for row in spark.range(12_000).select(order).collect())
+    assert len(seen) == 120 and 50 < min(seen.values()) <= max(seen.values()) < 150
+
+
 def test_shuffling_the_signal_costs_auc_and_an_unused_feature_nothing(data, models):
     valid = data.split(0)[1]
     found = {row.feature: row for row in permutation_drops(models[0], valid, TASK, shuffles=3).collect()}

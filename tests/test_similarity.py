@@ -1,13 +1,22 @@
 from __future__ import annotations
 
+import shutil
+
 import numpy as np
 import pytest
 
-from talentloom.operators.similarity import AffinityScorer, embed_distinct, model_encoder, static_encoder
+from talentloom.operators.similarity import (
+    AffinityScorer,
+    embed_distinct,
+    model_encoder,
+    static_encoder,
+    subword_encoder,
+)
 from talentloom.plans import affinity_sql
-from talentloom.plans.tables import StaffTables
+from talentloom.plans.affinity import embed_texts, embed_texts_by_subwords, subword_affinity
+from talentloom.plans.tables import StaffTables, block_store
 from talentloom.runtime import local_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, gram_counts
 
 
 def test_affinity_worked_out_by_hand_and_null_without_history(spark):
@@ -38,3 +47,32 @@ def test_a_callers_model_can_be_the_encoder(spark):
 def test_an_encoder_needs_tokens(spark):
     with pytest.raises(ValueError, match="no tokens"):
         static_encoder(local_table(spark, [], "token string, vector array<float>"))
+
+
+@pytest.mark.parametrize("max_shared", [32, 1])
+def test_subword_affinity_worked_out_by_hand(spark, max_shared):
+    pairs = local_table(spark, [("a", "xy"), ("a", ""), ("b", "xy")], "e string, c string")
+    events = local_table(spark, [("a", "xy"), ("a", "xx"), ("a", "XY\n"), ("b", None)], "e string, text string")
+    found = AffinityScorer(pairs, "e", "c", subword_encoder, max_shared).history_affinity({"": events})
+    # "xy" is x, y and xy once each, and "xx" is x twice and xx once.
+    mean = pytest.approx((1 + 2 / np.sqrt(3 * 5) + 0) / 3)
+    expected = [("a", "", 0, 0, 0), ("a", "xy", mean, pytest.approx(1), 0), ("b", "xy", None, None, None)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_subword_affinities_are_stored_as_one_block_and_need_no_token_vectors(spark, odd_dir, store, tmp_path):
+    folder = shutil.copytree(odd_dir, tmp_path / "data", ignore=shutil.ignore_patterns("token_vectors*"))
+    n_rows = subword_affinity(spark, str(folder), store.folder).count()
+    block = block_store(store).load("subword_affinity")
+    assert (6 * block.count(), len(block.columns)) == (n_rows, 2 + 18)
+
+
+def test_hashed_subwords_keep_the_exact_cosines_also_of_texts_without_a_known_token(spark, odd_dir):
+    vectors = dict(embed_texts_by_subwords(spark, odd_dir).collect())
+    unknown = {row.text for row in embed_texts(spark, odd_dir).where("n_tokens = 0").collect()}
+    assert vectors.pop("") == [0] * 256 and len(unknown & vectors.keys()) > 5
+    counts = list(map(gram_counts, vectors))
+    exact = np.array([[own[gram] for gram in set().union(*counts)] for own in counts], float)
+    exact, hashed = exact / np.linalg.norm(exact, axis=1, keepdims=True), np.array(list(vectors.values()))
+    assert np.linalg.norm(hashed, axis=1) == pytest.approx(1)
+    assert np.sqrt(np.mean((hashed @ hashed.T - exact @ exact.T) ** 2)) < 1.2 / np.sqrt(256)
