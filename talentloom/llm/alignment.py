@@ -9,51 +9,36 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from talentloom.llm.arrays import bounds_of, ranges, rows_of, run_starts
+from talentloom.llm.arrays import bounds_of
 
 # Bounds on a similarity are sums of floats. This much slack keeps rounding from ruling out a match.
 ROUNDING = 1e-3
 
 _LOOK_AHEAD = 64
-_CELLS_AT_ONCE = 1 << 19
-
-
-def first_occurrences(values: np.ndarray) -> np.ndarray:
-    """Which values equal none before them."""
-    is_first = np.zeros(len(values), bool)
-    is_first[np.unique(values, return_index=True)[1]] = True
-    return is_first
+_NEIGHBOURS = 8
 
 
 def _gaps(places: np.ndarray) -> np.ndarray:
-    return np.abs(np.diff(places)).max(axis=0)
+    return np.abs(places[:, 1:] - places[:, :-1]).max(axis=0)
 
 
-def _range_of(chain: np.ndarray) -> tuple:
-    (first, their_first), (end, their_end) = chain.min(axis=1), chain.max(axis=1) + 1
+def hull(some: np.ndarray) -> tuple[int, int, int, int]:
+    """The smallest range that holds these."""
+    (first, their_first), (end, their_end) = some[:, ::2].min(axis=0).tolist(), some[:, 1::2].max(axis=0).tolist()
     return first, end, their_first, their_end
 
 
-def _jaccard(mine: np.ndarray, theirs: np.ndarray) -> float:
-    if np.array_equal(mine, theirs):
-        return 1.0
-    mine, theirs = set(mine.tolist()), set(theirs.tolist())
-    common = len(mine & theirs)
-    return common / (len(mine) + len(theirs) - common)
+def _count_distinct(values: np.ndarray) -> int:
+    ordered = np.sort(values)
+    return 1 + np.count_nonzero(ordered[1:] != ordered[:-1])
 
 
-def _jaccards(mine: np.ndarray, theirs: np.ndarray, options: np.ndarray) -> np.ndarray:
-    """The exact similarity of each of many ranges that start at the same shingle of mine."""
-    first, jaccards = options[0, 0], np.empty(len(options))
-    values, places = np.unique(mine[first : options[:, 1].max()], return_index=True)
-    for their_first in set(options[:, 2].tolist()):
-        rows = options[:, 2] == their_first
-        their_values, their_places = np.unique(theirs[their_first : options[rows, 3].max()], return_index=True)
-        in_mine, in_theirs = first + places < options[rows, 1:2], their_first + their_places < options[rows, 3:]
-        there = np.minimum(their_values.searchsorted(values), len(their_values) - 1)
-        common = (in_mine & in_theirs[:, there] & (their_values[there] == values)).sum(axis=1)
-        jaccards[rows] = common / (in_mine.sum(axis=1) + in_theirs.sum(axis=1) - common)
-    return jaccards
+def jaccard(mine: np.ndarray, theirs: np.ndarray) -> float:
+    """The exact similarity of two sequences, neither of them empty, as sets."""
+    if np.array_equal(mine, theirs):
+        return 1.0
+    union = _count_distinct(np.concatenate([mine, theirs]))
+    return (_count_distinct(mine) + _count_distinct(theirs) - union) / union
 
 
 def _continuation(options: np.ndarray, origin: int, step: int, max_gap: int) -> int | None:
@@ -69,8 +54,8 @@ def _best_start(ahead: np.ndarray, theirs: np.ndarray, options: np.ndarray) -> i
     return options[((theirs.take(places, mode="clip") == ahead) & (places < len(theirs))).sum(axis=1).argmax()]
 
 
-def align(mine: np.ndarray, theirs: np.ndarray, max_gap: int) -> list[np.ndarray]:
-    """Chains of the places ``(i, j)`` with ``mine[i] == theirs[j]`` that advance together.
+def align(mine: np.ndarray, theirs: np.ndarray, max_gap: int, least: float = 1) -> list[np.ndarray]:
+    """Chains of the places ``(i, j)`` with ``mine[i] == theirs[j]`` that advance together; none for under ``least``.
 
     Of several occurrences of a shingle, a chain takes the one nearest its diagonal. It also grows backwards over the
     shingles that the chain before has matched elsewhere, so chains may overlap.
@@ -78,7 +63,7 @@ def align(mine: np.ndarray, theirs: np.ndarray, max_gap: int) -> list[np.ndarray
     order = np.argsort(theirs, kind="stable")
     low, high = (theirs[order].searchsorted(mine, side) for side in ("left", "right"))
     i = np.flatnonzero(high > low)
-    if not len(i):
+    if len(i) < least:
         return []
     low, high = low[i], high[i]
     j = order[low]
@@ -97,150 +82,100 @@ def align(mine: np.ndarray, theirs: np.ndarray, max_gap: int) -> list[np.ndarray
     return chains
 
 
-def _running_counts(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The shared, the distinct and the distinct unshared shingles so far, which bound any range's similarity."""
-    shared, is_first = np.isin(own, other), first_occurrences(own)
-    return np.array([bounds_of(shared), bounds_of(is_first), bounds_of(is_first & ~shared)])
-
-
-def _joined(
-    mine: np.ndarray, theirs: np.ndarray, matches: list[tuple], short: list[np.ndarray], length: int, threshold: float
-) -> Iterator[tuple]:
-    """Similar ranges that take in the pieces of ``short`` chains, together with each other or with ``matches``."""
-    pieces, covered = {match[:4] for match in matches}, np.zeros(len(mine), bool)
-    for first, end, *_ in matches:
-        covered[first:end] = True
-    for chain in short:
-        pieces.update(map(_range_of, np.split(chain, np.flatnonzero(_gaps(chain) > 1) + 1, axis=1)))
-    pieces = np.array(sorted(pieces))
-    waiting = np.array([not covered[first:end].all() for first, end in pieces[:, :2]])
-    # A phrase that only echoes a match is no reason to stretch that match over the new text in between.
-    echoes = np.isin(mine, mine[covered])
-    adds = np.array([not echoes[first:end].all() for first, end in pieces[:, :2]])
-    matched = bounds_of(covered)
-    my_counts, their_counts = _running_counts(mine, theirs), _running_counts(theirs, mine)
-    step = max(_CELLS_AT_ONCE // (my_counts[1, -1] + their_counts[1, -1]), 1)
-    for at in [*np.flatnonzero(waiting), *np.flatnonzero(~waiting)[::-1]]:
-        if not waiting[at:].any():
-            continue
-        # The pieces between two ends may be moved text, which belongs to their range, or strays, which do not.
-        lows, highs = pieces[at:, ::2], pieces[at:, 1::2]
-        firsts, their_firsts = np.vstack([np.minimum(lows, lows[0]), np.minimum.accumulate(lows)]).T
-        ends, their_ends = np.vstack([np.maximum(highs, highs[0]), np.maximum.accumulate(highs)]).T
-        gain, added = (np.tile(np.cumsum(flags[at:]), 2) for flags in (waiting, waiting & adds))
-        my_shared, my_distinct, only_mine = my_counts[:, ends] - my_counts[:, firsts]
-        their_shared, their_distinct, only_theirs = their_counts[:, their_ends] - their_counts[:, their_firsts]
-        common = np.minimum(my_shared, their_shared)
-        unions = common + only_mine + only_theirs, my_distinct + only_theirs, their_distinct + only_mine
-        possible = (ends - firsts >= length) & (common / np.maximum.reduce(unions) >= threshold)
-        tried = np.flatnonzero(possible & (gain > 0) & ((added > 0) | (matched[ends] == matched[firsts])))
-        options = np.array([firsts, ends, their_firsts, their_ends]).T[tried[np.lexsort((ends[tried], -gain[tried]))]]
-        for some in (options[done : done + step] for done in range(0, len(options), step)):
-            if (similar := (jaccards := _jaccards(mine, theirs, some)) >= threshold).any():
-                first, end, their_first, their_end = some[similar.argmax()]
-                yield first, end, their_first, their_end, jaccards[similar.argmax()]
-                waiting &= (pieces[:, 0] < first) | (pieces[:, 1] > end)
+def _pieces(chain: np.ndarray) -> np.ndarray:
+    """The ranges of a chain that have no gap on either side."""
+    breaks = np.flatnonzero(_gaps(chain) > 1) + 1
+    starts = np.concatenate([[0], breaks])
+    lows, highs = np.minimum.reduceat(chain, starts, axis=1), np.maximum.reduceat(chain, starts, axis=1) + 1
+    return np.array([lows[0], highs[0], lows[1], highs[1]]).T
+
+
+def _covering(pieces: np.ndarray, length: int, threshold: float) -> Iterator[np.ndarray]:
+    """Few runs of a chain's pieces that together hold every piece of every long and similar run.
+
+    Taking all shingles to be distinct, a run is similar if a sum at its end is no less than one at its start.
+    """
+    shared = (1 + threshold) * bounds_of(pieces[:, 1] - pieces[:, 0])
+    opens = shared[:-1] - threshold * (pieces[:, 0] + pieces[:, 2])
+    closes = shared[1:] - threshold * (pieces[:, 1] + pieces[:, 3])
+    lasts = np.searchsorted(-np.maximum.accumulate(closes[::-1])[::-1], ROUNDING - opens, side="right") - 1
+    firsts = np.flatnonzero((lasts >= 0) & (pieces[lasts, 1] - pieces[:, 0] >= length))
+    chosen = []
+    for first, last in zip(firsts.tolist(), lasts[firsts].tolist(), strict=True):
+        if not chosen or last > chosen[-1][1]:
+            if len(chosen) > 1 and first <= chosen[-2][1]:
+                chosen.pop()
+            chosen.append((first, last))
+    return (pieces[first : last + 1] for first, last in chosen)
+
+
+def _joined(mine: np.ndarray, theirs: np.ndarray, pieces: list[tuple], length: int, threshold: float) -> Iterator[tuple]:
+    """Similar ranges made of a few neighbouring pieces, which on their side may be moved or far apart."""
+    at = 0
+    while at < len(pieces):
+        first, end, their_first, their_end = pieces[at]
+        shared, options = end - first, []
+        for place, (low, high, their_low, their_high) in enumerate(pieces[at + 1 : at + _NEIGHBOURS], at + 1):
+            if max(low - end, their_low - their_end, their_first - their_high) <= length:
+                end, their_first, their_end = max(end, high), min(their_first, their_low), max(their_end, their_high)
+                shared += high - low
+                if end - first >= length and shared >= threshold * (end - first + their_end - their_first - shared):
+                    options.append((place, end, their_first, their_end))
+        for place, end, their_first, their_end in reversed(options):
+            if (similarity := jaccard(mine[first:end], theirs[their_first:their_end])) >= threshold:
+                yield first, end, their_first, their_end, similarity
+                at = place
                 break
+        at += 1
+
+
+def _left_over(pieces: np.ndarray, matches: list[tuple]) -> list[tuple]:
+    """The pieces that no match holds on either side. A phrase that only echoes a match is no reason to stretch it."""
+    is_free = np.ones(len(pieces), bool)
+    for side in (0, 2):
+        free = np.ones(pieces[:, side + 1].max(), bool)
+        for match in matches:
+            free[match[side] : match[side + 1]] = False
+        free = bounds_of(free)
+        is_free &= free[pieces[:, side + 1]] > free[pieces[:, side]]
+    return list(map(tuple, pieces[is_free].tolist()))
+
+
+def outermost(matches: list[tuple]) -> list[tuple]:
+    """The matches, which start with where they start and end, that lie inside no other."""
+    kept = []
+    for match in sorted(matches, key=lambda match: (match[0], -match[1])):
+        if not kept or match[1] > kept[-1][1]:
+            kept.append(match)
+    return kept
 
 
 def similar_ranges(mine: np.ndarray, theirs: np.ndarray, length: int, threshold: float, max_gap: int) -> list[tuple]:
     """Ranges with ``length`` or more of my shingles that are ``threshold`` similar, each with its Jaccard similarity.
 
-    A chain that is not similar enough is split at its widest gap. What is too short is tried with its neighbours.
+    Running counts of aligned shingles choose the ranges, so the work is about linear also for texts of very few
+    different words. Only the chosen ones are compared as sets, and one that then falls short is halved.
     """
-    chains, matches, short = align(mine, theirs, max_gap), [], []
+    if len(mine) >= length and np.array_equal(mine, theirs):
+        return [(0, len(mine), 0, len(mine), 1.0)]
+    chains = align(mine, theirs, max_gap, threshold * length - ROUNDING)
     if not chains or chains[-1][0, -1] + 1 - chains[0][0, 0] < length:
         return []
-    while chains:
-        first, end, their_first, their_end = _range_of(chain := chains.pop())
+    chains, matches = list(map(_pieces, chains)), []
+    pending = [run for own in chains if own[-1, 1] - own[0, 0] >= length for run in _covering(own, length, threshold)]
+    while pending:
+        first, end, their_first, their_end = hull(run := pending.pop())
         if end - first < length:
-            short.append(chain)
-        elif (jaccard := _jaccard(mine[first:end], theirs[their_first:their_end])) >= threshold:
-            matches.append((first, end, their_first, their_end, jaccard))
-        elif chain.shape[1] > 1:
-            widest = np.flatnonzero((gaps := _gaps(chain)) == gaps.max())
-            chains += np.split(chain, [widest[len(widest) // 2] + 1], axis=1)
-    if short:
-        matches += list(_joined(mine, theirs, matches, short, length, threshold))
-    outermost = []
-    for match in sorted(matches, key=lambda match: (match[0], -match[1])):
-        if not outermost or match[1] > outermost[-1][1]:
-            outermost.append(match)
-    return outermost
-
-
-def _distinct_ahead(mine: np.ndarray, marked: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each row of ``marked`` and each ``i``, the distinct marked shingles from ``i`` to the sorted ``ends[i]``."""
-    places, order = np.arange(len(mine)), np.argsort(mine, kind="stable")
-    counts_from, again = ends.searchsorted(places, "right"), np.flatnonzero(np.diff(mine[order]) == 0)
-    counts_from[order[again + 1]] = np.maximum(counts_from[order[again + 1]], order[again] + 1)
-    order = np.argsort(counts_from)
-    entered = marked.take(order, axis=1).cumsum(axis=1, dtype=np.int32)
-    passed = marked.cumsum(axis=1, dtype=np.int32) - marked
-    return entered.take(counts_from[order].searchsorted(places, "right") - 1, axis=1) - passed
-
-
-class Screen:
-    """An index of many sequences, which rules out at once those that cannot match some part of mine."""
-
-    def __init__(self, sequences: list[np.ndarray], threshold: float):
-        self._threshold = threshold
-        values, bounds = np.concatenate(sequences), bounds_of([len(sequence) for sequence in sequences])
-        order = np.argsort(values, kind="stable")
-        owners = rows_of(bounds)[order]
-        starts = run_starts(values[order], owners)
-        is_first = np.zeros(len(values), bool)
-        is_first[order[starts]] = True
-        self._values, self._owners = values[order[starts]], owners[starts]
-        # A shingle's rank counts the distinct shingles up to it. One that recurs in its sequence has -1.
-        self._ranks = np.where(np.diff(starts, append=len(values)) > 1, -1, np.cumsum(is_first)[order[starts]])
-
-    def _look_up(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        low, high = (self._values.searchsorted(values, side) for side in ("left", "right"))
-        return ranges(low, high - low), rows_of(bounds_of(high - low))
-
-    def holders(self, values: np.ndarray) -> np.ndarray:
-        """The sequences that have one of these shingles."""
-        return np.flatnonzero(np.bincount(self._owners[self._look_up(np.unique(values))[0]]))
-
-    def promising(self, mine: np.ndarray, among: np.ndarray, least_ends: np.ndarray) -> Iterator[tuple]:
-        """Of the sorted sequences ``among``, those that may match a range from some ``i`` to ``least_ends[i]`` or on.
-
-        Each comes with ``first`` and ``end`` of my best such range. Shared shingles count for a range, and my others
-        against it. So do the other side's, if all shared shingles occur once and in my order: only then is it known
-        which of them lie in the range.
-        """
-        firsts, is_first = np.flatnonzero(least_ends <= len(mine)), first_occurrences(mine)
-        if not len(firsts) or not len(among):
-            return
-        distinct, columns = np.unique(mine, return_inverse=True)
-        entries, places = self._look_up(distinct)
-        owners, step = self._owners[entries], max(_CELLS_AT_ONCE // len(mine), 1)
-        for some in np.split(among, range(step, len(among), step)):
-            rows = np.full(max(owners.max(initial=0), some[-1]) + 1, len(some))
-            rows[some] = np.arange(len(some))
-            ranks = np.zeros((len(some) + 1, len(distinct)), np.int32)
-            ranks[rows[owners], places] = self._ranks[entries]
-            ranks = ranks[:-1].take(columns, axis=1)
-            shared = ranks != 0
-            in_order = ~(shared & ((ranks < np.maximum.accumulate(ranks.clip(0), axis=1)) | ~is_first)).any(axis=1)
-            common = shared.cumsum(axis=1, dtype=np.int32)
-            union = (shared | is_first).cumsum(axis=1, dtype=np.int32) + (ranks - common) * in_order[:, None]
-            margin = np.where(shared, common - self._threshold * union, -np.inf)
-            ahead = np.maximum.accumulate(margin[:, ::-1], axis=1)[:, ::-1].take(least_ends[firsts] - 1, axis=1)
-            can_start = shared
-            if not is_first.all():
-                # The margin counts a shared shingle each time it recurs, which flatters a text that repeats itself.
-                spare = (1 - self._threshold) * (shared & is_first).sum(axis=1, keepdims=True) + ROUNDING
-                can_start = shared & (self._threshold * _distinct_ahead(mine, ~shared, least_ends) <= spare)
-            gains = ahead - np.where(can_start, margin, np.inf).take(firsts, axis=1)
-            for row in np.flatnonzero(gains.max(axis=1) + 1 - self._threshold >= -ROUNDING):
-                first = firsts[gains[row].argmax()]
-                yield some[row], first, least_ends[first] + margin[row, least_ends[first] - 1 :].argmax()
-
-
-def match_of_range(mine: np.ndarray, theirs: np.ndarray, first: int, end: int, threshold: float) -> list[tuple]:
-    """My range, which starts and ends with shared shingles, and theirs between the same two, if they are similar."""
-    their_first, their_last = sorted((theirs == mine[at]).argmax() for at in (first, end - 1))
-    jaccard = _jaccard(mine[first:end], theirs[their_first : their_last + 1])
-    return [(first, end, their_first, their_last + 1, jaccard)] if jaccard >= threshold else []
+            continue
+        if (similarity := jaccard(mine[first:end], theirs[their_first:their_end])) >= threshold:
+            matches.append((first, end, their_first, their_end, similarity))
+        elif len(run) > 1:
+            pending += np.array_split(run, 2)
+    if len(chains) > 1 and (left_over := _left_over(np.vstack(chains), matches)):
+        pieces = sorted([*left_over, *(match[:4] for match in matches)])
+        matches += _joined(mine, theirs, pieces, length, threshold)
+    if len(chains) > 1 and not matches:
+        first, end, their_first, their_end = whole = hull(np.vstack(chains))
+        if (similarity := jaccard(mine[first:end], theirs[their_first:their_end])) >= threshold:
+            matches.append((*whole, similarity))
+    return outermost(matches)

@@ -47,3 +47,12 @@ def overlapping_at_least(firsts: np.ndarray, lasts: np.ndarray, depth: int) -> n
     """Which of the closed intervals have a point that ``depth`` of them contain."""
     crowded = np.sort(firsts[overlap_depth(firsts, lasts, firsts) >= depth])
     return np.searchsorted(crowded, lasts, side="right") > np.searchsorted(crowded, firsts)
+
+
+def merge_intervals(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Number the stretches that touching intervals of one group form, in order, and give each interval its number."""
+    order = np.lexsort((starts, groups))
+    starts, ends = ((groups[order] << 32) + edges[order] for edges in (starts, ends))
+    numbers = np.zeros(len(order), np.int64)
+    numbers[order[1:]] = np.cumsum(starts[1:] > np.maximum.accumulate(ends)[:-1])
+    return numbers

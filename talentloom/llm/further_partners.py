@@ -1,226 +1,229 @@
-"""Find the near repeats that the first document of each min-hash does not explain.
+"""Find the repeats that the first document of each min-hash does not explain, with no limit on partners.
 
-A candidate window stays open while no passage covers it. All documents that have its min-hash take part with a region:
-the stretch that their windows with shared min-hashes cover. Of verbatim copies of a region, only the first document's.
+A shortest passage of a region stays open if it has an uncut word, and if earlier regions together have its first and
+last shingle and so many of the others that one of them could be similar enough. That rules out what merely overhangs a
+repeat, holds a common line, or is edited too much. A partner must have both those end shingles, the right distance
+apart. So the two make the key by which partners are looked up, which is rare unless the whole passage is common.
 
-Most open windows merely overhang a passage or hold a common line. So a region stays open only while the shingles that
-earlier documents have could cover another of its words.
+Regions lie in tiles of bounded size, through which the open ones stream. An open region first visits the tile of its
+earliest possible partner, which settles most near copies, and then every tile that has a key it still asks for.
 
-An open region meets a few further leaders of its groups, then ever more of the other members, until it is settled or
-has met them all. Members lie in tiles of bounded size, through which the open regions stream. Near copies so cost a few
-comparisons each, but a region that nearly matches a group is screened against all of it.
+This finds every verbatim repeat, and every shortest passage that an earlier document has with a few words replaced,
+or with one more or less, in between the same two ends.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import count, groupby
+from functools import partial
+from itertools import groupby
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentloom.llm.alignment import Screen
-from talentloom.llm.arrays import Words, ngrams, rows_of, text_chunks
-from talentloom.llm.collisions import entries_with_shared_keys
+from talentloom.llm.alignment import ROUNDING, hull, jaccard
+from talentloom.llm.arrays import GOLDEN, as_lists, bounds_of, mix, ranges, rows_of, run_starts
 from talentloom.llm.compact_windows import overlap_depth
-from talentloom.llm.corpus import Batches, Steps, map_batches, sent_to_texts
-from talentloom.runtime import spread
+from talentloom.llm.corpus import Batches, Steps, map_batches
+from talentloom.llm.first_holders import HolderSearch
 
 if TYPE_CHECKING:
     from talentloom.llm.passages import PassageMatching, Stretch
 
-# A shingle, its document, the byte where its region starts, and its place among the shingles of that region.
-_SHINGLE = np.dtype([("key", "<i8"), ("id", "<i8"), ("start", "<i4"), ("place", "<i4")])
+PASSAGE = "start long, end long, source_id long, source_start long, source_end long, jaccard double"
+
+# A shingle, its document, the byte where its region starts, its place in the region, and whether it has an uncut word.
+_SHINGLE = np.dtype([("key", "<i8"), ("id", "<i8"), ("start", "<i4"), ("place", "<i4"), ("is_open", "?")])
 _REGION = ["doc_id", "start"]
-_TILE = ["home", "tile"]
-_PASSAGE = "doc_id long, start long, end long, source_id long, source_start long, source_end long, jaccard double"
+_COMPARISONS_AT_ONCE = 1 << 14
 
-# Each turn brings in this many times the members of the turn before.
-_GROWTH = 32
-_TILE_BYTES = 2 << 20
 
+def _end_keys(firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    return mix((firsts.view(np.uint64) >> 1) * GOLDEN + (lasts.view(np.uint64) >> 1)).view(np.int64)
 
-def _columns(cell: pa.ListScalar, width: int) -> np.ndarray:
-    return cell.values.to_numpy().reshape(-1, width).T
 
+def _least_common(my_size, their_size, threshold: float):
+    """How many shingles two passages without repeats must share to be similar."""
+    return threshold * (my_size + their_size) / (1 + threshold) - ROUNDING
 
-def _with_cuts(df: DataFrame, passages: DataFrame) -> DataFrame:
-    cuts = passages.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("cuts"))
-    none = F.array().cast("array<array<long>>")
-    return df.join(sent_to_texts(cuts, passages), "doc_id", "left").withColumn("cuts", F.coalesce("cuts", none))
 
+def _uncut_words(region: Stretch, passages: Iterable[dict]) -> np.ndarray:
+    starts, ends = np.array([(passage["start"], passage["end"]) for passage in passages], np.int64).reshape(-1, 2).T
+    return overlap_depth(starts, ends - 1, region.starts) == 0
 
-def _cut_words(region: Stretch, regions: pa.RecordBatch, row: int) -> np.ndarray:
-    starts, ends = regions["cuts"][row].values.flatten().to_numpy().reshape(-1, 2).T
-    return overlap_depth(starts, ends - 1, region.starts + regions["start"][row].as_py()) > 0
 
+def _shingles_of(matching: PassageMatching, regions: pa.RecordBatch) -> np.ndarray:
+    shingles, is_open = [], []
+    for row, region in matching.stretches([regions]):
+        uncut = bounds_of(_uncut_words(region, row["passages"]))
+        shingles.append(region.shingles)
+        is_open.append(uncut[matching.width :] > uncut[: -matching.width])
+    bounds = bounds_of(list(map(len, shingles)))
+    entries, row = np.empty(bounds[-1], _SHINGLE), rows_of(bounds)
+    entries["key"], entries["is_open"] = np.concatenate(shingles).view(np.int64), np.concatenate(is_open)
+    entries["id"], entries["start"] = (regions[name].to_numpy()[row] for name in _REGION)
+    entries["place"] = np.arange(bounds[-1]) - bounds[row]
+    return entries
 
-def open_regions(
-    passages: DataFrame, texts: DataFrame, windows: DataFrame, candidates: DataFrame, steps: Steps
-) -> DataFrame:
-    """The regions with a min-hash that ``passages`` leave open: ``doc_id``, ``start``, ``text`` and those ``windows``.
 
-    ``windows`` has every window with a shared min-hash, and ``candidates`` the ``crowded`` ones of each document, where
-    enough hash functions overlap.
-    """
+def _keys_of_tile(matching: PassageMatching, tile: int, shingles: np.ndarray, first_ids: np.ndarray) -> dict:
+    """The regions that could be or have a partner, with the keys first ``held`` by each in its tile, and its ``asks``.
 
-    def is_open(window):
-        return ~F.exists("cuts", lambda cut: (cut[0] <= window["first"]) & (window["end"] <= cut[1]))
-
-    crowded = _with_cuts(candidates.select("doc_id", "crowded"), passages)
-    open_keys = steps.store(crowded.select(F.explode(F.filter("crowded", is_open)["key"]).alias("key")).distinct())
-    in_order = Window.partitionBy("id").orderBy("first", "end", "key")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = steps.store(
-        windows.join(open_keys.withColumn("is_open", F.lit(True)), "key", "left")
-        .withColumn("is_new", F.col("first") > reached)
-        .withColumn("region", F.count_if("is_new").over(in_order))
-        .groupBy(F.col("id").alias("doc_id"), "region")
-        .agg(
-            F.min("first").alias("start"),
-            F.max("end").alias("end"),
-            F.flatten(F.collect_set(F.when(F.col("is_open"), F.array("key", "first", "end")))).alias("windows"),
-        )
-        .where(F.size("windows") > 0)
-    )
-    excerpt = F.col("text").cast("binary").substr(F.col("start") + 1, F.col("end") - F.col("start"))
-    located = texts.join(sent_to_texts(spans.select(*_REGION, "end")), "doc_id")
-    excerpts = steps.store(located.select(*_REGION, excerpt.alias("text")).withColumn("content", F.xxhash64("text")))
-    firsts = excerpts.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    originals = excerpts.select(*_REGION, "content").join(firsts, ["content", "doc_id"])
-    regions = excerpts.join(originals, _REGION, "semi").join(spans, _REGION).dropDuplicates(_REGION)
-    return regions.select(*_REGION, "text", "windows")
-
-
-def _shared_shingles(regions: DataFrame, width: int) -> DataFrame:
-    def entries_of(chunk: pa.RecordBatch) -> np.ndarray:
-        words = Words.of(chunk["text"], lower=True)
-        shingles, bounds = ngrams(words.hashes(), words.bounds, width)
-        entries, row = np.empty(len(shingles), _SHINGLE), rows_of(bounds)
-        entries["key"], entries["place"] = shingles.view(np.int64), np.arange(len(shingles)) - bounds[row]
-        entries["id"], entries["start"] = (chunk[name].to_numpy()[row] for name in _REGION)
-        return entries
-
-    return entries_with_shared_keys(regions.drop("windows"), entries_of, _SHINGLE).withColumnRenamed("id", "doc_id")
-
-
-def _seen_before(shingles: DataFrame, steps: Steps) -> DataFrame:
-    """Per region, ``seen`` lists the place and the frequency of each shingle that an earlier document has."""
-    holders = steps.store(shingles.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders")))
-    later = shingles.join(holders, "key").where(F.col("doc_id") > F.col("first_id"))
-    return later.groupBy(_REGION).agg(F.flatten(F.collect_set(F.array("place", "holders"))).alias("seen"))
-
-
-def _still_open(regions: DataFrame, matching: PassageMatching) -> DataFrame:
-    """The regions with open ``words``, their ``probes``, and the ``keys`` of the windows that have such a word."""
-
-    def probe(batches: Batches):
-        for chunk in text_chunks(batches):
-            found = []
-            for row, region in enumerate(matching.stretches(chunk["text"])):
-                seen, holders = _columns(chunk["seen"][row], 2)
-                words, probes = matching.probes(region, seen, holders, _cut_words(region, chunk, row))
-                if len(words):
-                    keys, firsts, ends = _columns(chunk["windows"][row], 3)
-                    at = region.starts[words] + chunk["start"][row].as_py()
-                    found.append((row, words, probes, np.unique(keys[at.searchsorted(ends) > at.searchsorted(firsts)])))
-            if found:
-                rows, words, probes, keys = map(list, zip(*found, strict=True))
-                yield {name: chunk[name].take(rows) for name in kept} | {"words": words, "probes": probes, "keys": keys}
-
-    kept = [*_REGION, "text", "windows", "seen"]
-    lists = ", ".join(f"{name} array<long>" for name in ("windows", "seen", "words", "probes", "keys"))
-    probed = map_batches(regions.select(*kept, "cuts"), probe, f"doc_id long, start long, text binary, {lists}")
-    return probed.where(F.size("keys") > 0)
-
-
-def _members(regions: DataFrame, asking: DataFrame, steps: Steps) -> DataFrame:
-    """The regions with ``keys`` that are asked for, each with the ``turn`` and the one tile in which it is met.
-
-    A region's ``home`` is its largest group, so that near copies lie in the same few tiles.
+    An ask is three numbers: the key, the passage's first shingle, and how many more shingles it has than its partner.
     """
-    own_keys = F.array_distinct(F.filter("windows", lambda _, place: place % 3 == 0))
-    asked = asking.select(F.explode("keys").alias("key")).distinct()
-    listed = regions.select(*_REGION, F.octet_length("text").alias("bytes"), F.explode(own_keys).alias("key"))
-    listed = steps.store(listed.join(asked, "key"))
-    members = steps.store(
-        listed.join(steps.store(listed.groupBy("key").count()), "key")
-        .groupBy(*_REGION, "bytes")
-        .agg(F.max_by("key", F.struct("count", "key")).alias("home"), F.collect_list("key").alias("keys"))
-    )
-    homes = steps.store(members.groupBy("home").agg(F.count("*").alias("size"), F.sum("bytes").alias("all_bytes")))
-    lot = F.pmod(F.xxhash64(*_REGION), F.lit(1 << 40)) / (1 << 40)
-    turn = F.floor(F.log(float(_GROWTH), F.greatest(lot * F.col("size"), F.lit(1.0))))
-    tile = F.floor(lot * F.col("all_bytes") / _TILE_BYTES)
-    placed = members.join(homes, "home").withColumns({"turn": turn, "tile": tile})
-    return steps.store(placed.select(*_REGION, "keys", "turn", *_TILE))
-
-
-def _search_tile(rows: Iterable[tuple[dict, Stretch]], matching: PassageMatching) -> Iterator[tuple]:
-    """Match each open region with the earlier members. The members come first, in the order of their ids."""
-    members, screen = [], None
-    for row, region in rows:
-        if row["words"] is None:
-            members.append((row["doc_id"], row["start"], region))
-            continue
-        if screen is None:
-            ids, sources = np.array([member[0] for member in members]), [member[2].shingles for member in members]
-            screen = Screen(sources, matching.threshold)
-        among = screen.holders(region.shingles[row["probes"]])
-        among, words = among[ids[among] < row["doc_id"]], np.array(row["words"])
-        for member, *match, jaccard in matching.further_matches(region.shingles, words, sources, screen, among):
-            source_id, source_start, source = members[member]
-            here, there = row["start"] + region.byte_span(*match[:2]), source_start + source.byte_span(*match[2:])
-            yield row["doc_id"], *here, source_id, *there, jaccard
-
-
-def _meet(asking: DataFrame, members: DataFrame, regions: DataFrame, matching: PassageMatching, steps: Steps):
-    """The passages that open regions share with earlier ``members`` of their groups, if they cover an open word."""
-
-    def rows(batches: Batches):
-        for chunk in text_chunks(batches):
-            yield from zip(chunk.drop_columns("text").to_pylist(), matching.stretches(chunk["text"]), strict=True)
+    order = np.lexsort([shingles[name] for name in ("place", "start", "id")])
+    order = order[run_starts(*(shingles[name][order] for name in ("place", "start", "id")))]
+    keys, ids, starts, places, is_open = (shingles[name][order] for name in _SHINGLE.names)
+    bounds, size = np.append(run_starts(ids, starts), len(ids)), matching.min_shingles
+    region = rows_of(bounds)
+
+    def passages(among: np.ndarray, extra: int) -> tuple[np.ndarray, np.ndarray]:
+        at = (region[among] << 32) + places[among]
+        last = at.searchsorted(at + size + extra - 1)
+        is_dense = last + 1 - np.arange(len(at)) >= _least_common(size + extra, size, matching.threshold)
+        fits = is_dense & (at.take(last, mode="clip") == at + size + extra - 1)
+        return among[fits], among[last[fits]]
+
+    heads, tails = passages(np.arange(len(keys)), 0)
+    held, firsts = np.unique(_end_keys(keys[heads], keys[tails]), return_index=True)
+    is_seen = first_ids[order] < ids
+    uncut, asks = bounds_of(is_open & is_seen), []
+    for extra in (0, 1):
+        head, tail = passages(np.flatnonzero(is_seen), extra)
+        head, tail = (ends[uncut[tail + 1] > uncut[head]] for ends in (head, tail))
+        asks.append([_end_keys(keys[head], keys[tail]), head, np.full(len(head), extra)])
+        if not extra:
+            asks.append([_end_keys(keys[head], keys[tail - 1]), head, np.full(len(head), -1)])
+    asks = np.hstack(asks).T
+    asks = asks[np.argsort(asks[:, 1], kind="stable")]
+    needed, ask_bounds = np.union1d(region[heads], region[asks[:, 1]]), 3 * asks[:, 1].searchsorted(bounds)
+    asks[:, 1] = places[asks[:, 1]]
+    return {
+        "doc_id": ids[bounds[needed]],
+        "start": starts[bounds[needed]].astype(np.int64),
+        "tile": np.full(len(needed), tile),
+        "held": as_lists(held[np.argsort(firsts)], heads[np.sort(firsts)].searchsorted(bounds)).take(needed),
+        "asks": as_lists(asks.ravel(), ask_bounds).take(needed),
+    }
+
+
+class Tile:
+    """Regions in the order of their ids, with an index of their shortest passages by the keys of their ends."""
+
+    def __init__(self, members: list[tuple[int, Stretch]], matching: PassageMatching):
+        self._members, self._matching = members, matching
+        self._ids = np.array([doc_id for doc_id, _ in members])
+        self._shingles = np.concatenate([region.shingles for _, region in members])
+        self._bounds = bounds_of([len(region.shingles) for _, region in members])
+        heads = ranges(self._bounds[:-1], np.maximum(np.diff(self._bounds) - matching.min_shingles + 1, 0))
+        keys = _end_keys(self._shingles[heads], self._shingles[heads + matching.min_shingles - 1])
+        order = np.argsort(keys, kind="stable")
+        self._keys, self._heads = keys[order], heads[order]
+
+    def _agreeing(self, mine: np.ndarray, asks: np.ndarray, there: np.ndarray) -> np.ndarray:
+        """The ranges of the asks that have enough shingles in the same place as ``there``, counted from either end."""
+        size, (_, first, extra) = self._matching.min_shingles, asks.T
+        my_size, their_size, steps = size + (extra > 0), size + (extra < 0), np.arange(size + 1)
+        own = mine.take(first[:, None] + steps, mode="clip")
+        from_first, from_last = (own == self._shingles.take(at[:, None] + steps, mode="clip") for at in (there, there - extra))
+        common = ((from_first | from_last) & (steps < my_size[:, None])).sum(axis=1)
+        agrees = common >= _least_common(my_size, their_size, self._matching.threshold)
+        agrees &= from_last[np.arange(len(asks)), my_size - 1]
+        return np.column_stack([first, first + my_size, there, there + their_size])[agrees]
+
+    def _fused(self, mine: np.ndarray, found: np.ndarray) -> Iterator[tuple]:
+        """Overlapping ranges of one member as few long ones, each with its exact similarity."""
+        apart = (found[1:, 0] > found[:-1, 1]) | (abs(np.diff(found[:, 2] - found[:, 0])) > self._matching.width)
+        pending = np.split(found, np.flatnonzero(apart) + 1)
+        while pending:
+            first, end, their_first, their_end = hull(some := pending.pop())
+            if (similarity := jaccard(mine[first:end], self._shingles[their_first:their_end])) >= self._matching.threshold:
+                yield first, end, their_first, their_end, similarity
+            elif len(some) > 1:
+                pending += np.array_split(some, 2)
+
+    def search(self, doc_id: int, region: Stretch, asks: np.ndarray, uncut: np.ndarray) -> tuple[list, np.ndarray]:
+        """The passages that earlier members share with a region's open ``asks``, and the asks that stay open.
+
+        Each ask tries its earliest holder first, and then ever more of the others at once.
+        """
+
+        def is_open(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            words = bounds_of(uncut)
+            return words[ends + self._matching.width - 1] > words[firsts]
+
+        passages, at_once, earlier = [], 1, self._bounds[self._ids.searchsorted(doc_id)]
+        ends = asks[:, 1] + self._matching.min_shingles + (asks[:, 2] > 0)
+        low, high = (self._keys.searchsorted(asks[:, 0], side) for side in ("left", "right"))
+        waiting = np.flatnonzero(low < high)
+        while len(waiting := waiting[(self._heads[low[waiting]] < earlier) & is_open(asks[waiting, 1], ends[waiting])]):
+            counts = np.minimum((high - low)[waiting], min(at_once, _COMPARISONS_AT_ONCE // len(waiting) + 1))
+            found = self._agreeing(region.shingles, asks[np.repeat(waiting, counts)], self._heads[ranges(low[waiting], counts)])
+            member = self._bounds.searchsorted(found[:, 2], "right") - 1
+            usable = found[:, 3] <= np.minimum(self._bounds[member + 1], earlier)
+            while (usable := usable & is_open(found[:, 0], found[:, 1])).any():
+                chosen = member[usable].min()
+                (source_id, source), origin = self._members[chosen], self._bounds[chosen]
+                for first, end, *theirs, similarity in self._fused(region.shingles, found[usable & (member == chosen)]):
+                    uncut[first : end + self._matching.width - 1] = False
+                    there = source.byte_span(*(place - origin for place in theirs))
+                    passages.append((*region.byte_span(first, end), source_id, *there, similarity))
+                usable &= member != chosen
+            low[waiting] += counts
+            waiting, at_once = waiting[low[waiting] < high[waiting]], min(32 * at_once, _COMPARISONS_AT_ONCE)
+        return passages, asks[is_open(asks[:, 1], ends)]
+
+
+def _meet(asking: DataFrame, visits: DataFrame, members: DataFrame, matching: PassageMatching) -> DataFrame:
+    """Send regions to the tiles that they visit. Each visit gives the passages ``found`` and the ``asks`` left."""
 
     def search(batches: Batches):
-        for _, tile in groupby(rows(batches), lambda row: [row[0][name] for name in _TILE]):
-            if found := list(_search_tile(tile, matching)):
-                yield dict(zip(_PASSAGE.split()[::2], zip(*found, strict=True), strict=True))
-
-    tiles = members.select(*_TILE, "doc_id", F.explode("keys").alias("key"))
-    visits = steps.store(
-        asking.select(*_REGION, F.explode("keys").alias("key"))
-        .join(tiles.groupBy("key", *_TILE).agg(F.min("doc_id").alias("first_id")), "key")
-        .where(F.col("doc_id") > F.col("first_id"))
-        .select(*_REGION, *_TILE)
-        .distinct()
-    )
-    hosts = members.select(*_REGION, *_TILE).join(visits.select(_TILE).distinct(), _TILE)
-    visitors = visits.join(asking.select(*_REGION, "text", "words", "probes"), _REGION)
-    loaded = visitors.unionByName(hosts.join(regions.drop("windows"), _REGION), allowMissingColumns=True)
-    loaded = spread(loaded, _TILE).sortWithinPartitions(*_TILE, F.col("words").isNotNull(), *_REGION)
-    widest_first = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_id", "source_start")
-    reached = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
-    found = map_batches(loaded, search, _PASSAGE).withColumn("reached", F.coalesce(reached, F.lit(0)))
-    return found.where(F.col("end") > F.col("reached")).drop("reached")
-
-
-def with_further_partners(
-    passages: DataFrame, regions: DataFrame, matching: PassageMatching, steps: Steps
-) -> DataFrame:
-    """``passages``, and those that the :func:`open_regions` share with earlier ones. Both should be stored tables."""
-    if regions.isEmpty():
-        return passages
-    seen = steps.store(_seen_before(steps.store(_shared_shingles(regions, matching.width)), steps))
-    asking, members = regions.join(seen, _REGION), None
-    for turn in count():
-        asking = steps.store(_still_open(_with_cuts(asking, passages), matching))
-        if asking.isEmpty():
-            return passages
-        members = members or _members(regions, asking, steps)
-        found = _meet(asking, members.where(F.col("turn") == turn), regions, matching, steps)
-        passages = passages.unionByName(steps.store(found))
-        if members.where(F.col("turn") > turn).isEmpty():
-            return passages
+        for _, rows in groupby(matching.stretches(batches), lambda item: item[0]["tile"]):
+            hosts, tile, results = [], None, []
+            for row, region in rows:
+                if row["asks"] is None:
+                    hosts.append((row["doc_id"], region))
+                    continue
+                tile, asks = tile or Tile(hosts, matching), np.array(row["asks"]).reshape(-1, 3)
+                found, left = tile.search(row["doc_id"], region, asks, _uncut_words(region, row["passages"]))
+                results.append((row["doc_id"], row["start"], found, left.ravel()))
+            if results:
+                yield dict(zip([*_REGION, "found", "asks"], zip(*results, strict=True), strict=True))
+
+    hosts = members.select(*_REGION, "tile", "text").join(visits.select("tile").distinct(), "tile", "semi")
+    loaded = asking.drop("tile").join(visits, _REGION).unionByName(hosts, allowMissingColumns=True)
+    loaded = loaded.repartition("tile").sortWithinPartitions("tile", F.col("asks").isNotNull(), *_REGION)
+    return map_batches(loaded, search, f"doc_id long, start long, found array<struct<{PASSAGE}>>, asks array<long>")
+
+
+def _asked_keys(regions: DataFrame) -> DataFrame:
+    return regions.select(*_REGION, F.posexplode("asks").alias("place", "key")).where("place % 3 = 0").drop("place")
+
+
+def further_passages(regions: DataFrame, matching: PassageMatching, buckets: int, steps: Steps) -> DataFrame:
+    """The further passages of a stored table of ``doc_id``, ``start``, ``text`` and the ``passages`` found so far."""
+    search = HolderSearch(_SHINGLE, partial(_shingles_of, matching))
+    ddl = "doc_id long, start long, tile long, held array<long>, asks array<long>"
+    keyed = steps.store(search.run(regions, buckets, partial(_keys_of_tile, matching), ddl))
+    if keyed.where(F.size("asks") > 0).isEmpty():
+        return regions.select("doc_id", F.inline("passages")).limit(0)
+    members = steps.store(regions.join(keyed.drop("held"), _REGION).dropDuplicates(_REGION))
+    held = keyed.select("tile", F.col("doc_id").alias("holder"), F.explode("held").alias("key"))
+    index = steps.store(held.join(_asked_keys(keyed).select("key").distinct(), "key", "semi"))
+
+    def earlier_holders(asking: DataFrame, holders: DataFrame) -> DataFrame:
+        return _asked_keys(asking).join(holders, "key").where(F.col("holder") < F.col("doc_id"))
+
+    earliest = F.min(F.struct("holder", "tile")).alias("earliest")
+    leaders = index.groupBy("key").agg(earliest).select("key", "earliest.*")
+    asking = members.where(F.size("asks") > 0)
+    visits = earlier_holders(asking, leaders).groupBy(_REGION).agg(earliest).select(*_REGION, "earliest.tile")
+    met = steps.store(_meet(asking, visits, members, matching))
+
+    asking = met.where(F.size("asks") > 0)
+    visits = earlier_holders(asking, index).select(*_REGION, "tile").distinct()
+    asking = asking.join(members.drop("asks"), _REGION).withColumn("passages", F.concat("passages", "found"))
+    return met.union(_meet(asking.drop("found"), visits, members, matching)).select("doc_id", F.inline("found"))

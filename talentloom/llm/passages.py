@@ -3,36 +3,45 @@
 1. For each of several hash functions, compact windows give the min-hash of every passage of a document.
 2. Windows with the same min-hash are grouped, and each is paired with the first document of its group. A passage that
    a million documents share so makes a million pairs, not their square.
-3. An interval join keeps the stretches of a document where the windows of enough hash functions overlap.
-4. Each stretch is aligned with the earlier document's, and verified by the Jaccard similarity of their shingles.
+3. Two interval joins follow. A *region* is a stretch of a document where the shared windows of enough hash functions
+   overlap. A *span* is one where enough of them have the very same partner. Only now is any text fetched.
+4. Each span is aligned with its partner's, and verified by the Jaccard similarity of their shingles.
 
-The first document of a group need not hold the whole passage. So where all min-hashes of a passage were seen before,
-and yet no partner has it word for word, such passages are also matched with each other by a hash of their content.
-No verbatim repeat is therefore missed. Windows that are still not covered go on to the other members of their groups
-(:mod:`talentloom.llm.further_partners`), so a near repeat's odds do not depend on who had its min-hashes first.
+The first document of a group need not hold the whole passage. What is left of the regions therefore goes on to all
+other possible partners (:mod:`talentloom.llm.further_partners`), so that a repeat's odds do not depend on who had its
+min-hashes first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentloom.llm.alignment import ROUNDING, Screen, align, first_occurrences, match_of_range, similar_ranges
-from talentloom.llm.arrays import GOLDEN, Words, as_lists, bounds_of, mix, ngrams, text_chunks
-from talentloom.llm.collisions import entries_with_shared_keys
-from talentloom.llm.compact_windows import compact_windows, overlap_depth, overlapping_at_least
-from talentloom.llm.corpus import Batches, Steps, evaluated_once, map_batches, sent_to_texts, texts_of
-from talentloom.llm.further_partners import open_regions, with_further_partners
+from talentloom.llm.alignment import outermost, similar_ranges
+from talentloom.llm.arrays import GOLDEN, Words, mix, ngrams, text_chunks
+from talentloom.llm.compact_windows import compact_windows, merge_intervals, overlapping_at_least
+from talentloom.llm.corpus import Batches, Steps, count_documents, evaluated_once, map_batches, sent_to_texts, texts_of
+from talentloom.llm.first_holders import HolderSearch
+from talentloom.llm.further_partners import PASSAGE, further_passages
+from talentloom.runtime import shuffle_partitions
 
 # A window stands for the shortest passages that start from byte ``first`` to byte ``last``. They stop by ``end``.
 _WINDOW = np.dtype([("key", "<i8"), ("id", "<i8"), ("first", "<i4"), ("last", "<i4"), ("end", "<i4")])
-_PAIRED_SPAN = "start long, end long, source_id long, source_start long, source_end long"
+# The first document that has a min-hash, and the bytes over which its windows with that min-hash extend.
+_PARTNER = np.dtype([("id", "<i8"), ("first", "<i4"), ("end", "<i4")])
+_DOCUMENTS_PER_BUCKET = 512
+
+# What a pack has verified, in this order: all its regions, then each cited stretch of a partner followed by its spans.
+_REGION, _CITED, _SPAN = range(3)
+_REQUEST = ("pack", "cited", "kind", "doc_id", "start", "end", "region_start", "source_start", "source_end")
 
 
 @dataclass(frozen=True)
@@ -43,9 +52,15 @@ class Stretch:
     ends: np.ndarray
     shingles: np.ndarray
 
-    def byte_span(self, first: int, end: int) -> np.ndarray:
+    def byte_span(self, first: int, end: int) -> tuple[int, int]:
         """Where the words of the shingles from ``first`` up to ``end`` start and end."""
-        return np.array([self.starts[first], self.ends[end - 1 + len(self.ends) - len(self.shingles)]])
+        return int(self.starts[first]), int(self.ends[end - 1 + len(self.ends) - len(self.shingles)])
+
+    def between(self, start: int, end: int) -> Stretch:
+        """The words from one byte up to another, which must be enough for a shingle."""
+        first, stop = self.starts.searchsorted([start, end]).tolist()
+        shingles = self.shingles[first : stop - len(self.ends) + len(self.shingles)]
+        return Stretch(self.starts[first:stop], self.ends[first:stop], shingles)
 
 
 @dataclass(frozen=True)
@@ -67,13 +82,9 @@ class PassageMatching:
             raise ValueError("A shingle must fit in a passage, and at most all of the hashes can be required.")
 
     @property
-    def _min_shingles(self) -> int:
+    def min_shingles(self) -> int:
         return self.min_words - self.width + 1
 
-    @property
-    def _max_gap(self) -> int:
-        return 3 * self.width
-
     def windows(self, docs: pa.RecordBatch) -> np.ndarray:
         """The compact windows of some documents under every hash function."""
         words = Words.of(docs["text"], lower=True)
@@ -81,11 +92,11 @@ class PassageMatching:
         found = []
         for salt in np.arange(self.hashes, dtype=np.uint64) * GOLDEN:
             hashes = mix(tokens + salt)
-            left, centre, right = compact_windows(hashes, bounds, self._min_shingles)
+            left, centre, right = compact_windows(hashes, bounds, self.min_shingles)
             doc = np.searchsorted(bounds, centre, side="right") - 1
             to_word, origin = words.bounds[doc] - bounds[doc], words.text_bounds[doc]
-            first = np.maximum(left, centre - self._min_shingles + 1) + to_word
-            last = np.minimum(centre, right - self._min_shingles) + to_word
+            first = np.maximum(left, centre - self.min_shingles + 1) + to_word
+            last = np.minimum(centre, right - self.min_shingles) + to_word
             windows = np.empty(len(centre), _WINDOW)
             windows["key"], windows["id"] = hashes[centre].view(np.int64), docs["doc_id"].to_numpy()[doc]
             windows["first"], windows["last"] = words.starts[first] - origin, words.starts[last] - origin
@@ -93,204 +104,97 @@ class PassageMatching:
             found.append(windows)
         return np.concatenate(found)
 
-    def candidates(self, windows: np.ndarray) -> list[tuple]:
-        """Join one document's paired windows, given as rows of ``last`` and a paired span, into spans to verify."""
-        spans = windows[overlapping_at_least(windows[:, 1], windows[:, 0], self.min_hashes), 1:]
-        joined = []
-        for start, end, source, source_start, source_end in spans[np.lexsort((spans[:, 0], spans[:, 2]))].tolist():
-            if joined and source == joined[-1][2] and start <= joined[-1][1]:
-                start, so_far, _, lowest, highest = joined.pop()
-                end, source_start, source_end = max(end, so_far), min(source_start, lowest), max(source_end, highest)
-            joined.append((start, end, source, source_start, source_end))
-        return joined
-
-    def stretches(self, texts: pa.Array) -> Iterator[Stretch]:
-        """Each text as a stretch."""
-        for chunk in text_chunks([pa.record_batch({"text": texts})]):
+    def requests(self, pack: int, windows: np.ndarray, partners: np.ndarray) -> dict[str, np.ndarray]:
+        """Join the shared windows of some documents into regions and spans, and list the stretches that those cite."""
+        ids, firsts, lasts, ends = (windows[name].astype(np.int64) for name in _WINDOW.names[1:])
+        doc, partner = (np.unique(column, return_inverse=True)[1] for column in (ids, partners["id"]))
+
+        def crowded(rows: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            kept = overlapping_at_least((group << 32) + firsts[rows], (group << 32) + lasts[rows], self.min_hashes)
+            return rows[kept], merge_intervals(group[kept], firsts[rows[kept]], ends[rows[kept]])
+
+        rows, region = crowded(np.arange(len(ids)), doc)
+        regions = _extents(region, ids[rows], firsts[rows], ends[rows])
+        region_start = np.zeros(len(ids), np.int64)
+        region_start[rows] = regions[1][region]
+
+        rows = rows[partners["id"][rows] < ids[rows]]
+        rows, span = crowded(rows, np.unique(doc[rows] * len(ids) + partner[rows], return_inverse=True)[1])
+        spans = _extents(span, ids[rows], firsts[rows], ends[rows])
+        sources = _extents(span, *(partners[name][rows] for name in _PARTNER.names))
+        cited = merge_intervals(np.unique(sources[0], return_inverse=True)[1], *sources[1:])
+        stretches = _extents(cited, *sources)
+        parts = [
+            (-1, _REGION, *regions, 0, 0, 0),
+            (np.arange(len(stretches[0])), _CITED, *stretches, 0, 0, 0),
+            (cited, _SPAN, *spans, _extents(span, region_start[rows], firsts[rows], ends[rows])[0], *sources[1:]),
+        ]
+        return dict(zip(_REQUEST, np.hstack([np.broadcast_arrays(pack, *part) for part in parts]), strict=True))
+
+    def stretches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Stretch]]:
+        """Each row, and as a stretch its ``text``, which is what its document has from the byte ``start`` on."""
+        for chunk in text_chunks(batches):
             words = Words.of(chunk["text"], lower=True)
             tokens, bounds = ngrams(words.hashes(), words.bounds, self.width)
-            for row, origin in enumerate(words.text_bounds[:-1]):
-                own, shingles = slice(*words.bounds[row : row + 2]), tokens[bounds[row] : bounds[row + 1]]
-                yield Stretch(words.starts[own] - origin, words.ends[own] - origin, shingles)
-
-    def _content_hashes(self, shingles: np.ndarray) -> np.ndarray:
-        """A hash of the shingles of the shortest passage at each start."""
-        sums = np.cumulative_sum(shingles, include_initial=True)
-        return sums[self._min_shingles :] - sums[: -self._min_shingles]
-
-    def near_matches(self, mine: np.ndarray, theirs: np.ndarray) -> list[tuple]:
-        """Aligned ranges of shingles that are long and similar enough."""
-        return similar_ranges(mine, theirs, self._min_shingles, self.threshold, self._max_gap)
-
-    def _matches(self, mine: np.ndarray, theirs: np.ndarray, is_verbatim: np.ndarray) -> list[tuple]:
-        """The near matches, and the verbatim ones outside them. Marks the starts of all verbatim passages."""
-        near, verbatim = self.near_matches(mine, theirs), []
-        for chain in align(self._content_hashes(mine), self._content_hashes(theirs), 1):
-            is_verbatim[chain[0]] = True
-            (first, their_first), (end, their_end) = chain.min(axis=1), chain.max(axis=1) + self._min_shingles
-            if not any(match[0] <= first and end <= match[1] for match in near):
-                verbatim.append((first, end, their_first, their_end, 1.0))
-        return near + verbatim
-
-    def verify(self, doc: Stretch, spans: list[dict], sources: Iterator[Stretch], depth: np.ndarray):
-        """The confirmed passages of a document, and those whose min-hashes were all seen, but not their words."""
-        passages, is_verbatim = [], np.zeros(len(doc.starts), bool)
-        for span, source in zip(spans, sources, strict=True):
-            offset, stop = np.searchsorted(doc.starts, [span["start"], span["end"]])
-            mine = doc.shingles[offset : max(stop - self.width + 1, 0)]
-            for first, end, *theirs, jaccard in self._matches(mine, source.shingles, is_verbatim[offset:]):
-                here, there = doc.byte_span(offset + first, offset + end), source.byte_span(*theirs)
-                passages.append((*here, span["source_id"], *(span["source_start"] + there), jaccard))
-        contents = self._content_hashes(doc.shingles).view(np.int64)
-        left = np.flatnonzero(((depth >= self.hashes) & ~is_verbatim)[: len(contents)])
-        unexplained = np.array([contents[left], doc.starts[left], doc.ends[left + self.min_words - 1]])
-        return passages, list(map(tuple, unexplained.T.tolist()))
-
-    def probes(self, region: Stretch, seen: np.ndarray, holders: np.ndarray, is_cut: np.ndarray) -> tuple:
-        """The uncut words that a chain could cover, and the places of the shingles of which it needs one for that.
-
-        Earlier documents have the shingles at the places ``seen``, and ``holders`` tells how frequent each is.
-        """
-        order = np.argsort(seen)
-        seen, cost = seen[order], bounds_of(holders[order])
-        if seen[-1] + 1 - seen[0] < self._min_shingles:
-            return seen[:0], seen[:0]
-        # No partner is more similar to a range than all earlier documents together.
-        scores = first_occurrences(region.shingles) * -float(self.threshold)
-        scores[seen] = 1 - self.threshold
-        margin = np.cumulative_sum(scores, include_initial=True)
-        best_ahead = np.maximum.accumulate(margin[seen + 1][::-1])[::-1]
-        furthest = seen[np.searchsorted(-best_ahead, ROUNDING - margin[seen], side="right") - 1]
-        is_long = furthest + 1 - seen >= self._min_shingles
-        words = np.flatnonzero(~is_cut)
-        words = words[overlap_depth(seen[is_long], furthest[is_long] + self.width - 1, words) > 0]
-        # A chain over a word has a shingle within reach on each side of it, so the rarer side is enough.
-        sides = np.array([words + 1 - self._max_gap, words + 1 - self.width])
-        low, high = seen.searchsorted(sides), seen.searchsorted(sides + self._max_gap)
-        rarer = (cost[high] - cost[low]).argmin(axis=0)
-        low, high = rarer.choose(low), rarer.choose(high)
-        return words[high > low], seen[overlap_depth(low, high - 1, np.arange(len(seen))) > 0]
-
-    def further_matches(
-        self, mine: np.ndarray, words: np.ndarray, sources: list[np.ndarray], screen: Screen, among: np.ndarray
-    ) -> Iterator[tuple]:
-        """Matches with the sources ``among``, each after the number of its source, until all ``words`` are covered."""
-        firsts = np.arange(len(mine))
-        while wanted := len(words):
-            next_word = np.append(words, len(mine) + self.width)[words.searchsorted(firsts)]
-            least_ends = np.maximum(firsts + self._min_shingles, next_word - self.width + 2)
-            for source, *best in screen.promising(mine, among, least_ends):
-                theirs = sources[source]
-                for match in match_of_range(mine, theirs, *best, self.threshold) or self.near_matches(mine, theirs):
-                    if (covered := (match[0] <= words) & (words < match[1] + self.width - 1)).any():
-                        words = words[~covered]
-                        yield source, *match
-                if len(words) < wanted:
-                    among = among[among >= source]
-                    break
-            else:
-                return
-
-
-def _paired_windows(windows: DataFrame, matching: PassageMatching, steps: Steps) -> DataFrame:
-    """Per document, its ``windows`` whose min-hash an earlier document has, each with the span in the first of them."""
-    firsts = windows.groupBy("key").agg(
-        F.min("id").alias("source_id"),
-        F.min_by("first", F.struct("id", "first")).alias("source_start"),
-        F.min_by("end", F.struct("id", -F.col("end"))).alias("source_end"),
-    )
-    later = windows.join(steps.store(firsts), "key").where(F.col("id") > F.col("source_id"))
-    window = F.array("key", "last", "first", "end", "source_id", "source_start", "source_end")
-    by_document = later.groupBy(F.col("id").alias("doc_id")).agg(F.collect_set(window).alias("windows"))
-    return by_document.where(F.size("windows") >= matching.min_hashes)
-
-
-def _interval_join(paired: DataFrame, matching: PassageMatching) -> DataFrame:
-    def join(batches: Batches):
-        for batch in batches:
-            flat = batch["windows"].flatten().flatten().to_numpy().reshape(-1, 7)
-            bounds = bounds_of(batch["windows"].value_lengths().to_numpy())
-            documents = np.split(flat[:, 1:], bounds[1:-1])
-            is_crowded = [overlapping_at_least(own[:, 1], own[:, 0], matching.min_hashes) for own in documents]
-            kept = np.flatnonzero(np.concatenate(is_crowded))
-            crowded = pa.StructArray.from_arrays([flat[kept, field] for field in (0, 2, 3)], ["key", "first", "end"])
-            yield {
-                "doc_id": batch["doc_id"],
-                "firsts": [windows[:, 1] for windows in documents],
-                "lasts": [windows[:, 0] for windows in documents],
-                "spans": [matching.candidates(windows) for windows in documents],
-                "crowded": as_lists(crowded, kept.searchsorted(bounds)),
-            }
-
-    ddl = (
-        f"doc_id long, firsts array<long>, lasts array<long>, spans array<struct<{_PAIRED_SPAN}>>, "
-        "crowded array<struct<key long, first long, end long>>"
-    )
-    return map_batches(paired, join, ddl).where(F.size("spans") > 0)
-
+            shift = np.repeat(chunk["start"].to_numpy() - words.text_bounds[:-1], words.counts)
+            starts, ends = words.starts + shift, words.ends + shift
+            edges = zip(pairwise(words.bounds.tolist()), pairwise(bounds.tolist()), strict=True)
+            for row, (own, shingles) in zip(chunk.to_pylist(), edges, strict=True):
+                yield row, Stretch(starts[slice(*own)], ends[slice(*own)], tokens[slice(*shingles)])
+
+    def verify(self, requests: Iterable[tuple[dict, Stretch]]) -> list[tuple]:
+        """For each region of a pack: its document, its start, its text unless it is a verbatim copy, its passages."""
+        regions, texts, passages = {}, {}, defaultdict(list)
+        for row, stretch in requests:
+            if row["kind"] == _REGION:
+                regions[row["doc_id"], row["start"]], texts[row["doc_id"], row["start"]] = stretch, row["text"]
+            elif row["kind"] == _CITED:
+                source_id, cited = row["doc_id"], stretch
+            elif (key := (row["doc_id"], row["region_start"])) in texts:
+                mine = regions[key].between(row["start"], row["end"])
+                theirs = cited.between(row["source_start"], row["source_end"])
+                matches = similar_ranges(mine.shingles, theirs.shingles, self.min_shingles, self.threshold, 3 * self.width)
+                for first, end, their_first, their_end, jaccard in matches:
+                    here, there = mine.byte_span(first, end), theirs.byte_span(their_first, their_end)
+                    passages[key].append((*here, source_id, *there, jaccard))
+                    if np.array_equal(regions[key].shingles, theirs.shingles[their_first:their_end]):
+                        del texts[key]
+        return [(*key, texts.get(key), outermost(passages[key])) for key in regions]
+
+
+def _extents(group: np.ndarray, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For groups numbered from 0, the id that their members share, their lowest start and their highest end."""
+    extents = np.empty((3, group.max(initial=-1) + 1), np.int64)
+    extents[:, group] = ids, starts, ends
+    np.minimum.at(extents[1], group, starts.astype(np.int64))
+    np.maximum.at(extents[2], group, ends.astype(np.int64))
+    return extents
+
+
+def _partners(windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    partners = np.empty(len(starts), _PARTNER)
+    partners["id"], partners["first"] = windows["id"][starts], np.minimum.reduceat(windows["first"], starts)
+    partners["end"] = np.maximum.reduceat(windows["end"], starts)
+    return partners
+
+
+def _excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each row of a stored table with the ``text`` from ``start`` to ``end`` of its document. No other bytes move."""
+    excerpt = F.col("text").cast("binary").substr(F.col("start") + 1, F.col("end") - F.col("start"))
+    return texts.join(sent_to_texts(places), "doc_id").withColumn("text", excerpt)
+
+
+def _verified_regions(texts: DataFrame, requests: DataFrame, matching: PassageMatching) -> DataFrame:
+    """Each region with its ``passages``, and with its ``text`` unless that is a verbatim copy, which nothing needs."""
 
-def _verify(texts: DataFrame, candidates: DataFrame, matching: PassageMatching) -> DataFrame:
     def verify(batches: Batches):
-        for chunk in text_chunks(batches):
-            cited = chunk["cited"].flatten()
-            spans, sources = iter(cited.field("span").to_pylist()), matching.stretches(cited.field("excerpt"))
-            results = []
-            for row, doc in enumerate(matching.stretches(chunk["text"])):
-                count = len(chunk["cited"][row])
-                depth = overlap_depth(*(chunk[name][row].values.to_numpy() for name in ("firsts", "lasts")), doc.starts)
-                results.append(matching.verify(doc, list(islice(spans, count)), islice(sources, count), depth))
-            passages, unexplained = zip(*results, strict=True)
-            yield {"doc_id": chunk["doc_id"], "passages": passages, "unexplained": unexplained}
-
-    # Only the cited bytes of a source travel on, however long it is and however many documents cite it.
-    span = F.col("span")
-    excerpt = F.col("source").cast("binary").substr(span["source_start"] + 1, span["source_end"] - span["source_start"])
-    cited = (
-        candidates.select("doc_id", F.explode("spans").alias("span"))
-        .join(texts.toDF("source_id", "source"), span["source_id"] == F.col("source_id"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(span, excerpt.alias("excerpt"))).alias("cited"))
-    )
-    ddl = (
-        f"doc_id long, passages array<struct<{_PAIRED_SPAN}, jaccard double>>, "
-        "unexplained array<struct<content long, start long, end long>>"
-    )
-    return map_batches(texts.join(cited, "doc_id").join(candidates.drop("spans", "crowded"), "doc_id"), verify, ddl)
-
-
-def _verbatim_repeats(unexplained: DataFrame, steps: Steps) -> DataFrame:
-    """Pair the shortest passages of equal content with the first of them, and fuse those that overlap."""
-    sources = unexplained.groupBy("content").agg(
-        F.min(F.struct("doc_id", "start", "end")).alias("source"), F.max("doc_id").alias("last_id")
-    )
-    repeats = (
-        unexplained.join(steps.store(sources.where(F.col("last_id") > F.col("source.doc_id"))), "content")
-        .withColumns({"source_id": F.col("source.doc_id"), "shift": F.col("source.start") - F.col("start")})
-        .where(F.col("doc_id") > F.col("source_id"))
-    )
-    aligned = Window.partitionBy("doc_id", "source_id", "shift").orderBy("start")
-    return (
-        repeats.withColumn("is_new", F.col("start") > F.lag("end").over(aligned))
-        .withColumn("passage", F.count_if("is_new").over(aligned))
-        .groupBy("doc_id", "source_id", "shift", "passage")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.min("source.start").alias("source_start"),
-            F.max("source.end").alias("source_end"),
-            F.lit(1.0).alias("jaccard"),
-        )
-        .drop("shift", "passage")
-    )
-
+        for _, rows in groupby(matching.stretches(batches), lambda item: item[0]["pack"]):
+            yield dict(zip(("doc_id", "start", "text", "passages"), zip(*matching.verify(rows)), strict=True))
 
-def _first_passages(texts: DataFrame, candidates: DataFrame, matching: PassageMatching, steps: Steps) -> DataFrame:
-    """What the first document of each min-hash explains, and all other verbatim repeats."""
-    involved = candidates.select(F.explode(F.array_append("spans.source_id", F.col("doc_id"))).alias("doc_id"))
-    needed = texts.join(sent_to_texts(steps.store(involved.distinct())), "doc_id").dropDuplicates(["doc_id"])
-    verified = steps.store(_verify(steps.store(needed), candidates, matching))
-    leftover = _verbatim_repeats(verified.select("doc_id", F.inline("unexplained")), steps)
-    return verified.select("doc_id", F.inline("passages")).unionByName(leftover)
+    spans = requests.where(F.col("kind") == _SPAN).withColumn("text", F.lit(b""))
+    loaded = _excerpts(texts, requests.where(F.col("kind") != _SPAN)).unionByName(spans)
+    in_order = loaded.repartition("pack").sortWithinPartitions("pack", "cited", "kind")
+    return map_batches(in_order, verify, f"doc_id long, start long, text binary, passages array<struct<{PASSAGE}>>")
 
 
 def repeated_passages(docs: DataFrame, matching: PassageMatching = PassageMatching()) -> DataFrame:
@@ -301,15 +205,17 @@ def repeated_passages(docs: DataFrame, matching: PassageMatching = PassageMatchi
     lower-cased. A text with too few words has no passages, and what a document repeats of itself is not reported.
     """
     texts = texts_of(docs)
-    # The tables of each phase go as soon as the next has what it needs.
+    buckets = max(math.ceil(count_documents(texts) / _DOCUMENTS_PER_BUCKET), 4 * shuffle_partitions(docs.sparkSession))
+    search, ddl = HolderSearch(_WINDOW, matching.windows, _PARTNER, _partners), " long, ".join(_REQUEST) + " long"
     with Steps(docs.sparkSession) as steps:
-        with Steps(docs.sparkSession) as hashing:
-            windows = hashing.store(entries_with_shared_keys(texts, matching.windows, _WINDOW))
-            candidates = hashing.store(_interval_join(_paired_windows(windows, matching, hashing), matching))
-            with Steps(docs.sparkSession) as verifying:
-                passages = steps.store(_first_passages(texts, candidates, matching, verifying))
-            regions = steps.store(open_regions(passages, texts, windows, candidates, hashing))
-        return steps.result(with_further_partners(passages, regions, matching, steps))
+        requests = steps.store(search.run(texts, buckets, matching.requests, ddl))
+        regions = steps.store(_verified_regions(texts, requests, matching))
+        further = further_passages(regions.where(F.col("text").isNotNull()), matching, buckets, steps)
+        found = regions.select("doc_id", F.inline("passages")).union(further)
+        widest_first = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_id", "source_start")
+        reached = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+        found = found.withColumn("reached", F.coalesce(reached, F.lit(0)))
+        return steps.result(found.where(F.col("end") > F.col("reached")).drop("reached"))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

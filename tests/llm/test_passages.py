@@ -1,12 +1,16 @@
 from __future__ import annotations
 
+import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from talentloom.llm.alignment import Screen, similar_ranges
+from talentloom.llm.alignment import similar_ranges
+from talentloom.llm.first_holders import HolderSearch
 from talentloom.llm.passages import PassageMatching, cut_passages, repeated_passages
 from talentloom.runtime import local_table
 from tests.llm.corpora import frame, jaccard, lower, odd_rows, shingle_set, with_ids, words
@@ -155,17 +159,75 @@ def test_near_repeats_match_brute_force_when_earlier_documents_have_their_phrase
     test_each_passage_is_long_and_similar_to_its_earlier_source((dict(rows), passages))
 
 
-def test_the_screen_keeps_every_source_that_aligns():
-    rng, n_matching, n_kept = np.random.default_rng(0), 0, 0
-    for trial in range(30):
-        base = [np.arange(30), np.arange(30) % 9, rng.integers(0, 40, 30)][trial % 3]
-        copies = [np.where(rng.random(30) < 0.12, rng.integers(0, 500, 30), base) for _ in range(13)]
-        mine, *sources = [np.roll(copy, 10 * (number % 4 == 1)) for number, copy in enumerate(copies)]
-        matching = {number for number, theirs in enumerate(sources) if similar_ranges(mine, theirs, 18, 0.8, 3)}
-        kept = {found[0] for found in Screen(sources, 0.8).promising(mine, np.arange(12), np.arange(30) + 18)}
-        assert matching <= kept
-        n_matching, n_kept = n_matching + len(matching), n_kept + len(kept)
-    assert 0 < n_matching <= n_kept < 30 * 12
+def shifted_copies():
+    """Made-up excerpts of a few passages, at any offset and with words replaced, added and removed."""
+    rng, passages = random.Random(8), [words(("shifted", number), 110) for number in range(4)]
+    texts = [" ".join(passage[first : first + 12] * 5) for passage in passages[:2] for first in range(0, 104, 8)]
+    for number in range(100):
+        first = rng.randrange(30)
+        copy = passages[number % 4][first : first + rng.randint(55, 80)]
+        for edit in range(rng.randint(1, 3)):
+            at = rng.randrange(len(copy))
+            copy[at : at + 1] = rng.choice([[f"new{number}x{edit}"], [copy[at], f"new{number}x{edit}"], []])
+        texts.append(around(number, copy))
+    return list(enumerate(texts))
+
+
+def test_recall_against_comparing_all_shortest_passages_at_all_offsets(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr("talentloom.llm.corpus.MAX_BROADCAST_ROWS", 0)
+    rows, earlier, expected = shifted_copies(), defaultdict(set), set()
+    for doc_id, text in rows:
+        found = list(re.finditer(rb"\S+", lower(text)))
+        sets = [frozenset(shingle_set([word[0] for word in found[at : at + 50]], 5)) for at in range(len(found) - 49)]
+        for at, own in enumerate(sets):
+            if any(jaccard(own, other) >= 0.8 for other in set().union(*(earlier[shingle] for shingle in own))):
+                expected.update((doc_id, word.start()) for word in found[at : at + 50])
+        for own in sets:
+            for shingle in own:
+                earlier[shingle].add(own)
+    passages = repeated_passages(frame(spark, rows)).collect()
+    test_each_passage_is_long_and_similar_to_its_earlier_source((dict(rows), passages))
+    covered = covered_bytes(passages)
+    # A similar passage may overhang a repeat by five new words at each end. Those are rightly left alone.
+    vocabulary = {word.encode() for number in range(4) for word in words(("shifted", number), 110)}
+    repeated = [(doc_id, at) for doc_id, at in expected if lower(rows[doc_id][1])[at:].split()[0] in vocabulary]
+    assert len(repeated) > 2000 and np.mean([at in covered[doc_id] for doc_id, at in repeated]) >= 0.9
+
+
+@pytest.mark.parametrize("n_words", [2, 4])
+def test_long_texts_of_very_few_different_words_are_compared_quickly(n_words):
+    rng = random.Random(n_words)
+    texts = [" ".join(rng.choices("abcd"[:n_words], k=2000)) for _ in range(2)]
+    (_, mine), (_, theirs) = PassageMatching().stretches([pa.record_batch({"start": [0, 0], "text": texts})])
+    began = time.process_time()
+    matches = similar_ranges(mine.shingles, theirs.shingles, 46, 0.8, 15)
+    assert time.process_time() - began < 1 and bool(matches) == (n_words == 2)
+
+
+def test_every_shared_key_comes_back_with_its_first_holder(spark, many_tasks):
+    entry = np.dtype([("key", "<i8"), ("id", "<i8")])
+
+    def entries_of(docs):
+        return np.array([(int(key) << 50, row["doc_id"]) for row in docs.to_pylist() for key in row["text"].split()], entry)
+
+    def listed(pack, entries, first_ids):
+        return {"key": entries["key"] >> 50, "id": entries["id"].copy(), "first_id": first_ids}
+
+    rng = random.Random(0)
+    keys = {doc_id: [7, *rng.choices(range(-2000, 2000), k=9)] for doc_id in range(300)}
+    holders = defaultdict(set)
+    for doc_id, own in keys.items():
+        for key in own:
+            holders[key].add(doc_id)
+    docs = frame(spark, [(doc_id, " ".join(map(str, own))) for doc_id, own in keys.items()]).select("doc_id", "text")
+    found = HolderSearch(entry, entries_of).run(docs, 13, listed, "key long, id long, first_id long").collect()
+    expected = [(key, doc_id, min(holders[key])) for doc_id in keys for key in keys[doc_id] if len(holders[key]) > 1]
+    assert sorted(found) == sorted(expected)
+
+
+def test_different_texts_under_one_id_are_refused(spark):
+    with pytest.raises(ValueError, match="share the doc_id 3"):
+        repeated_passages(frame(spark, [(2, "same"), (2, "same"), (3, "one"), (3, "other")]))
 
 
 def test_overlapping_passages_are_cut_once(spark):
