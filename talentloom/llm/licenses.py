@@ -26,11 +26,15 @@ from talentloom.llm.corpus import Batches, map_batches, texts_of
 
 @dataclass(frozen=True)
 class Notice:
-    """A wording, the license that it stands for, and how many errors it may hold."""
+    """A wording, the license that it stands for, and how many errors it may hold.
+
+    A few errors turn a short name into another one. So a match must hold the word ``name``, if given, exactly.
+    """
 
     label: str
     wording: str
     max_errors: int = 0
+    name: str | None = None
 
 
 # License names. They count only as whole words, spelt exactly.
@@ -43,13 +47,13 @@ LICENSE_NAMES = (
 
 # The usual wordings of license notices. Each allows fewer errors than would turn it into another one.
 NOTICE_WORDINGS = (
-    Notice("gpl", "gnu general public license", 2),
+    Notice("gpl", "gnu general public license", 2, name="gnu"),
     Notice("lgpl", "gnu lesser general public license", 2),
     Notice("agpl", "gnu affero general public license", 2),
     Notice("gfdl", "gnu free documentation license", 3),
     Notice("apache", "under the apache license", 2),
     Notice("apache", "apache license version 2 0", 2),
-    Notice("mit", "under the mit license", 2),
+    Notice("mit", "under the mit license", 2, name="mit"),
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
     Notice("mpl", "mozilla public license", 2),
@@ -119,8 +123,11 @@ class NoticeFinder:
                 windows[-1][1] = at + size + slack
             else:
                 windows.append([max(at - slack, 0), at + size + slack])
-        for first, end in windows:
-            yield from self._best_matches(number, folded, first, end)
+        name = self._notices[number].name
+        for window in windows:
+            for first, end, errors in self._best_matches(number, folded, *window):
+                if name is None or f" {name} " in folded[max(first - 1, 0) : end + 1]:
+                    yield first, end, errors
 
     def find(self, text: bytes) -> list[dict]:
         """The matches in a UTF-8 text, in order of position."""

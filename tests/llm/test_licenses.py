@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from talentloom.llm.licenses import LICENSE_NAMES, Notice, NoticeFinder, scan_licenses
+from talentloom.llm.licenses import LICENSE_NAMES, NOTICE_WORDINGS, Notice, NoticeFinder, scan_licenses
 from tests.llm.corpora import frame, lower, odd_rows, prose, with_ids
 
 # The misspellings are made up for the test.
@@ -57,6 +57,16 @@ def test_misspelt_notices_add_labels_with_spans_in_the_original_text(scanned):
     assert all(row.score == 0 and row.matches == [] for row in scanned[6:])
 
 
+def test_errors_may_surround_a_short_name_but_never_change_it():
+    def labels(text):
+        return {match["label"] for match in NoticeFinder(NOTICE_WORDINGS).find(text.encode())}
+
+    for name in ("MPL", "site", "MIR", "ISC", "MTL", "mint", "IT", "RMIT", "limit"):
+        assert labels(f"Released under the {name} license.") == set()
+    assert labels("The Sun General Public License") == set()
+    assert labels("Released undr the MIT licence.") == {"mit"} and labels("GNU Generl Public Licence") == {"gpl"}
+
+
 def test_seeds_lose_no_occurrence_within_the_allowed_errors():
     rng, wording = random.Random(4), "all rights reserved"
     finder = NoticeFinder([Notice("reserved", wording, 3)])
