@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from talentloom.llm import shards
 from talentloom.llm.corpus import Batches, Steps, map_batches
+from talentloom.runtime import local_table
 from talentloom.sources import files
 
 # The skippable frame that holds the dictionary of a .warc.zst file: its magic number, then its length.
@@ -32,7 +33,7 @@ _FRAME_HEADER = struct.Struct("<II")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _NOT_IN_A_URI = re.compile(r"[\x00-\x20\x7f]")
-_SAMPLE_RECORD_BYTES = 16 << 10
+_SAMPLE_BYTES = 32 << 20
 _SPLIT_BYTES = 4 << 20
 
 _RECORD_COLUMNS = {
@@ -92,27 +93,34 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:size].partition(_BLANK_LINE)[2]
 
 
-def _train_dictionary(pages: DataFrame, n_pages: int, date: str, sample_records: int, size: int, level: int) -> bytes:
-    draw = F.xxhash64("page_id")
-    sample = pages.where(F.pmod(draw, F.lit(max(1, n_pages // sample_records))) == 0).withColumns(
-        {"payload": F.substring("payload", 1, _SAMPLE_RECORD_BYTES), "original": F.lit(None).cast("long")}
-    )
-    records = [format_record(row.asDict(), date) for row in sample.orderBy(draw).limit(sample_records).collect()]
+def _sample_records(pages: DataFrame, digests: DataFrame, date: str, max_records: int) -> list[bytes]:
+    """Whole records, drawn by the hash of their ids, for as long as they fit in ``_SAMPLE_BYTES``."""
+    drawn, room = [], _SAMPLE_BYTES
+    for page in digests.orderBy(F.xxhash64("page_id"), "digest").limit(max_records).collect():
+        if page.size <= room:
+            drawn.append((page.page_id, page.size))
+            room -= page.size
+    wanted = F.broadcast(local_table(pages.sparkSession, drawn, "page_id long, size int"))
+    sample = pages.drop("digest").join(wanted, wanted.columns, "semi").dropDuplicates(wanted.columns)
+    complete = sample.withColumns({"digest": F.sha1("payload"), "original": F.lit(None).cast("long")})
+    return sorted(format_record(page.asDict(), date) for page in complete.collect())
+
+
+def _train_dictionary(records: list[bytes], size: int, level: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, records, k=1024, d=8, level=level).as_bytes()
     except zstandard.ZstdError:
-        # A handful of records is too little to learn from. The format allows a file without a dictionary.
-        return b""
+        # A handful of records is too little to train on. The records themselves then make a raw-content dictionary.
+        return b"".join([_REVISIT_PROFILE.encode(), *records])[:size]
 
 
 def _write_files(records: Iterator[bytes], folder: str, dictionary: bytes, level: int, file_bytes: int):
     """Write records to as many files as they fill, and yield the splits in which they can be read back."""
-    compressor = zstandard.ZstdCompressor(level, _as_dictionary(dictionary), write_checksum=True)
+    compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
     for number, first in zip(count(), records):
         name, splits, split_bytes = shards.shard_name(number, ".warc.zst"), [], _SPLIT_BYTES
         with shards.create_shard(folder, name) as stream:
-            if dictionary:
-                stream.write(_FRAME_HEADER.pack(DICTIONARY_MAGIC, len(dictionary)) + dictionary)
+            stream.write(_FRAME_HEADER.pack(DICTIONARY_MAGIC, len(dictionary)) + dictionary)
             for record in chain([first], records):
                 if split_bytes >= _SPLIT_BYTES:
                     splits.append((stream.tell(), []))
@@ -142,8 +150,8 @@ def write_archives(
     """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new folder, and return its manifest.
 
     Of pages with equal payloads of at least ``revisit_bytes``, the one with the largest id is stored as a response,
-    and the others as revisits of it. The dictionary learns from the first 16 KiB of at most ``sample_records``
-    records; that affects only how well the archive compresses.
+    and the others as revisits of it. The dictionary learns from at most ``sample_records`` whole records, with
+    32 MiB of payload in all; that affects only how well the archive compresses. Every file starts with it.
 
     A null ``html`` is an empty payload, and a missing ``url`` is ``about:blank``. Spaces and control characters in a
     URL are percent-encoded. A repeated row is written again under the same record id. Rows without a ``page_id`` are
@@ -168,7 +176,7 @@ def write_archives(
             .where(F.col("page_id") != F.col("original"))
             .select("page_id", "digest", "original")
         )
-        dictionary = _train_dictionary(pages, digests.count(), date, sample_records, dictionary_bytes, level)
+        dictionary = _train_dictionary(_sample_records(pages, digests, date, sample_records), dictionary_bytes, level)
 
         def write(batches: Batches):
             slices = (batch.slice(first, 256) for batch in batches for first in range(0, len(batch), 256))

@@ -71,6 +71,8 @@ def test_a_record_needs_only_its_offset_and_the_leading_dictionary(spark, folder
 def test_few_or_no_pages_are_archived_too(spark, tmp_path, rows):
     warc.write_archives(frame(spark, rows, PAGES), str(tmp_path / "few"))
     assert warc.describe_payloads(warc.read_archives(spark, str(tmp_path / "few"))).count() == len(rows)
+    starts = [path.read_bytes()[:4] for path in (tmp_path / "few").glob("*.warc.zst")]
+    assert starts == [struct.pack("<I", warc.DICTIONARY_MAGIC)] * len(rows)
 
 
 def test_an_existing_folder_is_refused(spark, tmp_path):
