@@ -6,5 +6,6 @@ Unless an operator says otherwise, it takes documents as ``doc_id`` (a whole num
 - reads a null text as an empty one, and every text in full, however long;
 - leaves out rows without an id, as nothing could refer to them;
 - takes rows that share an id for one document, and reports it once for each of them;
+- refuses different texts under one id, if it compares documents with each other or with a benchmark;
 - returns an empty result with the usual columns for an empty table.
 """

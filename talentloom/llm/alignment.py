@@ -109,7 +109,7 @@ def _covering(pieces: np.ndarray, length: int, threshold: float) -> Iterator[np.
     return (pieces[first : last + 1] for first, last in chosen)
 
 
-def _joined(mine: np.ndarray, theirs: np.ndarray, pieces: list[tuple], length: int, threshold: float) -> Iterator[tuple]:
+def _joined(mine: np.ndarray, theirs: np.ndarray, pieces: list, length: int, threshold: float) -> Iterator[tuple]:
     """Similar ranges made of a few neighbouring pieces, which on their side may be moved or far apart."""
     at = 0
     while at < len(pieces):

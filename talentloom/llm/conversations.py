@@ -150,8 +150,9 @@ def _routes(segments: DataFrame, costs: EditCosts) -> DataFrame:
     """For each segment of long conversations, its ``entry`` and ``exit`` and the outline of the message ``before``."""
 
     def passages(letters: str) -> list[tuple]:
-        symbols = _read_symbols(letters)
-        ways = [(b.audit, entry, leave, b.cost) for entry in STATES for leave, b in parse(symbols, costs, entry).items()]
+        symbols, ways = _read_symbols(letters), []
+        for entry in STATES:
+            ways += [(audit, entry, leave, cost) for leave, (cost, audit, _) in parse(symbols, costs, entry).items()]
         return [way[1:] for way in sorted(ways)]
 
     def route(batches: Batches):

@@ -32,12 +32,12 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
-def count_documents(texts: DataFrame) -> int:
-    """The number of ids. Two different texts under one id are refused, as work on one would be applied to the other."""
+def require_one_text_per_id(texts: DataFrame) -> int:
+    """Refuse different texts under one id, as work on one would be applied to the other. Returns the number of ids."""
     n_rows, n_ids = texts.agg(F.count("*"), F.count_distinct("doc_id")).first()
     if n_rows > n_ids:
-        digest = F.xxhash64("text")
-        if clashes := texts.groupBy("doc_id").agg((F.min(digest) < F.max(digest)).alias("clash")).where("clash").take(1):
+        differ = F.min(F.xxhash64("text")) < F.max(F.xxhash64("text"))
+        if clashes := texts.groupBy("doc_id").agg(differ.alias("differ")).where("differ").take(1):
             raise ValueError(f"Different texts share the doc_id {clashes[0].doc_id}. Give each its own.")
     return n_ids
 

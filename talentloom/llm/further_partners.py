@@ -128,7 +128,8 @@ class Tile:
         size, (_, first, extra) = self._matching.min_shingles, asks.T
         my_size, their_size, steps = size + (extra > 0), size + (extra < 0), np.arange(size + 1)
         own = mine.take(first[:, None] + steps, mode="clip")
-        from_first, from_last = (own == self._shingles.take(at[:, None] + steps, mode="clip") for at in (there, there - extra))
+        from_first = own == self._shingles.take(there[:, None] + steps, mode="clip")
+        from_last = own == self._shingles.take((there - extra)[:, None] + steps, mode="clip")
         common = ((from_first | from_last) & (steps < my_size[:, None])).sum(axis=1)
         agrees = common >= _least_common(my_size, their_size, self._matching.threshold)
         agrees &= from_last[np.arange(len(asks)), my_size - 1]
@@ -140,7 +141,8 @@ class Tile:
         pending = np.split(found, np.flatnonzero(apart) + 1)
         while pending:
             first, end, their_first, their_end = hull(some := pending.pop())
-            if (similarity := jaccard(mine[first:end], self._shingles[their_first:their_end])) >= self._matching.threshold:
+            similarity = jaccard(mine[first:end], self._shingles[their_first:their_end])
+            if similarity >= self._matching.threshold:
                 yield first, end, their_first, their_end, similarity
             elif len(some) > 1:
                 pending += np.array_split(some, 2)
@@ -161,7 +163,8 @@ class Tile:
         waiting = np.flatnonzero(low < high)
         while len(waiting := waiting[(self._heads[low[waiting]] < earlier) & is_open(asks[waiting, 1], ends[waiting])]):
             counts = np.minimum((high - low)[waiting], min(at_once, _COMPARISONS_AT_ONCE // len(waiting) + 1))
-            found = self._agreeing(region.shingles, asks[np.repeat(waiting, counts)], self._heads[ranges(low[waiting], counts)])
+            holders = self._heads[ranges(low[waiting], counts)]
+            found = self._agreeing(region.shingles, asks[np.repeat(waiting, counts)], holders)
             member = self._bounds.searchsorted(found[:, 2], "right") - 1
             usable = found[:, 3] <= np.minimum(self._bounds[member + 1], earlier)
             while (usable := usable & is_open(found[:, 0], found[:, 1])).any():

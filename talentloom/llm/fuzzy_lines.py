@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from talentloom.llm.arrays import GOLDEN, bounds_of, flat_bytes, mix, shingles
 from talentloom.llm.collisions import entries_with_shared_keys
 from talentloom.llm.components import connected_components
-from talentloom.llm.corpus import Steps, evaluated_once, texts_of
+from talentloom.llm.corpus import Steps, evaluated_once, require_one_text_per_id, texts_of
 from talentloom.llm.linking import jaccard_comparison, link_within_groups
 
 _BAND_ENTRY = np.dtype([("key", "<i8"), ("id", "<i8")])
@@ -107,6 +107,7 @@ def duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     class, so null and empty texts have no duplicates. A line can repeat one of its own document.
     """
     texts = texts_of(docs)
+    require_one_text_per_id(texts)
     with Steps(docs.sparkSession) as steps:
         shared = entries_with_shared_keys(texts, matching.band_entries, _BAND_ENTRY)
         buckets = steps.store(shared.withColumnRenamed("key", "group").distinct())

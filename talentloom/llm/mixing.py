@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentloom.llm.corpus import sent_to_texts, texts_of
+from talentloom.llm.corpus import require_one_text_per_id, sent_to_texts, texts_of
 from talentloom.operators.ranking import row_numbers, running_count
 from talentloom.runtime import broadcast_if_small, materialize
 
@@ -102,6 +102,7 @@ def _shuffled_blocks(docs: DataFrame, block_words: int, seed: int) -> DataFrame:
         "epoch",
         (first - F.col("begin")).alias("first_word"),
         (end - first).alias("n_words"),
+        ((F.col("end") - F.col("begin")) / F.col("size")).alias("read_share"),
     )
 
 
@@ -110,8 +111,9 @@ class Mix:
     """A planned mix.
 
     ``pieces`` is the stream, to be read by ``slot`` and ``offset``: ``n_words`` words of document ``doc_id``, from its
-    ``first_word`` on. ``documents`` has ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (the document's
-    words in the stream, repeats counted) and ``source``.
+    ``first_word`` on, as part of a reading that takes the ``read_share`` of it. ``documents`` has ``doc_id``, ``size``,
+    ``source_size``, ``target``, ``taken`` (the document's words in the stream, repeats counted), ``source``, and the
+    ``first_slot`` and ``last_slot`` that hold any of those words, which are null if there are none.
     """
 
     pieces: DataFrame
@@ -139,16 +141,23 @@ def mix_sources(
     by_name = broadcast_if_small(targets).withColumnRenamed("source", "name")
     sized = sizes.join(by_name, F.col("source").eqNullSafe(F.col("name")))
     pieces = _shuffled_blocks(sized, block_words, seed).join(block_schedule(targets), ["source_no", "block"])
-    taken = pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
+    slots = F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot")
+    taken = pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"), *slots)
     documents = sized.join(taken, "row_id", "left").fillna(0, "taken")
     return Mix(
-        pieces.select("slot", "offset", "doc_id", "epoch", "first_word", "n_words"),
-        documents.select("doc_id", "size", "source_size", "target", "taken", "source"),
+        pieces.select("slot", "offset", "doc_id", "epoch", "first_word", "n_words", "read_share"),
+        documents.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot", "last_slot"),
     )
 
 
 def whole_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix reads it. The one text that a target cuts is rounded, not cut."""
-    reads = mix.documents.groupBy("doc_id").agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).alias("reads"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(sent_to_texts(materialize(reads)), "doc_id")
-    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("reads").cast("int")))).select("row.*")
+    """The rows of ``docs`` in the order of the stream, each wherever a reading of it begins.
+
+    The one text that a target cuts is taken whole if at least half of it was planned, and else left out.
+    """
+    reads = materialize(mix.pieces.where("first_word = 0 AND read_share >= 0.5").select("doc_id", "slot", "offset"))
+    texts, rows = texts_of(docs), docs.select("doc_id", F.struct("*").alias("row"))
+    if require_one_text_per_id(texts) < texts.count():
+        # Each repeat of a row has readings of its own, so one row must stand for them all.
+        rows = rows.dropDuplicates(["doc_id"])
+    return rows.join(sent_to_texts(reads), "doc_id").orderBy("slot", "offset").select("row.*")

@@ -29,7 +29,7 @@ from talentloom.llm.arrays import (
     text_chunks,
 )
 from talentloom.llm.components import connected_components
-from talentloom.llm.corpus import Batches, Steps, map_batches, sent_to_texts, texts_of
+from talentloom.llm.corpus import Batches, Steps, map_batches, require_one_text_per_id, sent_to_texts, texts_of
 from talentloom.llm.linking import PairTest, jaccard_comparison, link_within_groups
 
 # An estimate may fall this many standard errors short. That misses under one in a million pairs right at 0.8.
@@ -126,6 +126,7 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
+    require_one_text_per_id(texts_of(docs))
     with Steps(docs.sparkSession) as steps:
         sketched = steps.store(bottom_k_sketches(docs, width, k))
         sets = steps.store(

@@ -28,7 +28,15 @@ from pyspark.sql import functions as F
 from talentloom.llm.alignment import outermost, similar_ranges
 from talentloom.llm.arrays import GOLDEN, Words, mix, ngrams, text_chunks
 from talentloom.llm.compact_windows import compact_windows, merge_intervals, overlapping_at_least
-from talentloom.llm.corpus import Batches, Steps, count_documents, evaluated_once, map_batches, sent_to_texts, texts_of
+from talentloom.llm.corpus import (
+    Batches,
+    Steps,
+    evaluated_once,
+    map_batches,
+    require_one_text_per_id,
+    sent_to_texts,
+    texts_of,
+)
 from talentloom.llm.first_holders import HolderSearch
 from talentloom.llm.further_partners import PASSAGE, further_passages
 from talentloom.runtime import shuffle_partitions
@@ -142,6 +150,9 @@ class PassageMatching:
             for row, (own, shingles) in zip(chunk.to_pylist(), edges, strict=True):
                 yield row, Stretch(starts[slice(*own)], ends[slice(*own)], tokens[slice(*shingles)])
 
+    def _matches(self, mine: Stretch, theirs: Stretch) -> list[tuple]:
+        return similar_ranges(mine.shingles, theirs.shingles, self.min_shingles, self.threshold, max_gap=3 * self.width)
+
     def verify(self, requests: Iterable[tuple[dict, Stretch]]) -> list[tuple]:
         """For each region of a pack: its document, its start, its text unless it is a verbatim copy, its passages."""
         regions, texts, passages = {}, {}, defaultdict(list)
@@ -153,8 +164,7 @@ class PassageMatching:
             elif (key := (row["doc_id"], row["region_start"])) in texts:
                 mine = regions[key].between(row["start"], row["end"])
                 theirs = cited.between(row["source_start"], row["source_end"])
-                matches = similar_ranges(mine.shingles, theirs.shingles, self.min_shingles, self.threshold, 3 * self.width)
-                for first, end, their_first, their_end, jaccard in matches:
+                for first, end, their_first, their_end, jaccard in self._matches(mine, theirs):
                     here, there = mine.byte_span(first, end), theirs.byte_span(their_first, their_end)
                     passages[key].append((*here, source_id, *there, jaccard))
                     if np.array_equal(regions[key].shingles, theirs.shingles[their_first:their_end]):
@@ -205,7 +215,8 @@ def repeated_passages(docs: DataFrame, matching: PassageMatching = PassageMatchi
     lower-cased. A text with too few words has no passages, and what a document repeats of itself is not reported.
     """
     texts = texts_of(docs)
-    buckets = max(math.ceil(count_documents(texts) / _DOCUMENTS_PER_BUCKET), 4 * shuffle_partitions(docs.sparkSession))
+    n_documents = require_one_text_per_id(texts)
+    buckets = max(math.ceil(n_documents / _DOCUMENTS_PER_BUCKET), 4 * shuffle_partitions(docs.sparkSession))
     search, ddl = HolderSearch(_WINDOW, matching.windows, _PARTNER, _partners), " long, ".join(_REQUEST) + " long"
     with Steps(docs.sparkSession) as steps:
         requests = steps.store(search.run(texts, buckets, matching.requests, ddl))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentloom.llm.corpus import Steps, evaluated_once, texts_of
+from talentloom.llm.corpus import Steps, evaluated_once, require_one_text_per_id, texts_of
 from talentloom.runtime import broadcast_if_small
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -48,7 +48,8 @@ class PhraseIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> PhraseIndex:
-        """Index every word of every document into a new Parquet table, without a shuffle."""
+        """Index every word of every document into a new Parquet table, without a shuffle of any text."""
+        require_one_text_per_id(texts_of(docs))
         words = F.posexplode(F.concat(_raw_words("text"), F.array(F.lit(_END_MARK)))).alias("position", "word")
         term = F.xxhash64(_fold(F.col("word"))).alias("term")
         postings = texts_of(docs).select("doc_id", words).select(term, "doc_id", "position")

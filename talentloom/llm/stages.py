@@ -2,16 +2,22 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the other tables. All but
 :func:`write_tokens` return documents with the columns that they were given.
+
+Rows without an id go at the first stage, and so do null and empty texts. Texts of any length count in full. Repeated
+rows are kept or dropped together, until :func:`drop_near_duplicates` leaves one of them. Two different texts under one
+id are refused by every stage that decides by id. An empty table runs through all stages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from talentloom.llm import mixing, token_files, weak_labels
-from talentloom.llm.corpus import Steps, sent_to_texts, table
+from talentloom.llm.corpus import Steps, require_one_text_per_id, sent_to_texts, table, texts_of
 from talentloom.llm.decontamination import find_contamination
 from talentloom.llm.near_duplicates import near_duplicate_groups
 from talentloom.llm.queries import END_ID, SOURCE_WEIGHTS
@@ -32,6 +38,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a classifier taught by heuristics rejects, and those without words."""
+    require_one_text_per_id(texts_of(docs))
     scorer, _ = weak_labels.train_from_weak_labels(docs)
     return _without(docs, weak_labels.classify_quality(docs, scorer).where("NOT kept"))
 
@@ -52,14 +59,29 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop and repeat whole documents until the sources have their weights. Repeats keep their ``doc_id``."""
+    """Drop and repeat whole documents until the sources have their weights, and put them in the schedule's order.
+
+    Repeats keep their ``doc_id``.
+    """
     return mixing.whole_documents(docs, mixing.mix_sources(docs, mixing.cycled_weights(SOURCE_WEIGHTS)))
 
 
+def _place_in_input(docs: DataFrame) -> Column:
+    """A row's place in its table. Spark reads files by size, so a stored table's order is taken from their names."""
+    try:
+        stored = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return F.struct(F.length(stored["file_path"]), stored["file_path"], stored["row_index"])
+
+
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the documents as token files, and return each one's place, length and checksum as read back."""
+    """Write the documents as token files in the order given, so that every stretch of the stream keeps the mix.
+
+    Returns each one's place, length and checksum as read back.
+    """
     folder = output_dir or work_folder(spark, "tokens")
-    token_files.write_token_files(docs, folder, default_tokenizer(), END_ID)
+    token_files.write_token_files(docs, folder, default_tokenizer(), END_ID, order=_place_in_input(docs))
     return token_files.token_checksums(spark, folder)
 
 

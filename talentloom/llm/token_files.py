@@ -1,7 +1,7 @@
 """A corpus as one stream of token ids, in compressed files that can be read from any position.
 
-The stream holds the documents in ascending ``doc_id`` order, each followed by an end id. It is cut into files between
-documents, and the names of the files sort in its order. A file holds, in little-endian numbers:
+The stream holds the documents in order, by default of ``doc_id``, each followed by an end id. It is cut into files
+between documents, and the names of the files sort in its order. A file holds, in little-endian numbers:
 
 - its ids as patched frame-of-reference blocks (see :mod:`talentloom.llm.pfor`);
 - the offset of each block, and of the end of the last (8 bytes each);
@@ -87,13 +87,19 @@ class TokenReader:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, percentile: float = 90, file_tokens: int = 1 << 27
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    percentile: float = 90,
+    file_tokens: int = 1 << 27,
+    order: Column | None = None,
 ) -> DataFrame:
     """Encode every text into a new folder of token files, and return its manifest: ``file`` and ``n_tokens``.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; no special tokens are added but ``end_id``. A file
     is closed once it has ``file_tokens`` ids. A null or empty text is the end id alone. Rows that share a ``doc_id``
-    are all written, in the order of their texts.
+    are all written, in the order of their texts. ``order`` gives the stream another order than that of the ids.
     """
     spark = docs.sparkSession
     folder = shards.new_folder(spark, folder)
@@ -117,7 +123,8 @@ def write_token_files(
                 writer.finish()
             yield {"file": [name], "n_tokens": [writer.n_tokens]}
 
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    placed = texts_of(docs, (F.col("doc_id").cast("long") if order is None else order).alias("place"))
+    ordered = placed.repartitionByRange("place").sortWithinPartitions("place", "text").drop("place")
     return shards.write_manifest(map_batches(ordered, write, "file string, n_tokens long"), folder)
 
 

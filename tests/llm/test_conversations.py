@@ -28,15 +28,16 @@ def made_up_rows():
             text = rng.choice(TEXTS) if rng.random() < 0.4 else f"Message {turn}!"
             role = rng.choice(ROLES) if rng.random() < 0.4 else ROLES[turn % 2]
             rows += [(conv_id, rng.choice([turn] * 8 + [None, 3 * turn - 4]), role, text)] * rng.choice([1] * 9 + [3])
-    return [*rows, *[(70, None, "user", "Again.")] * 20, (71, 0, "user", "long " * 200_000 + "."), (None, 0, "user", "")]
+    rows += [(70, None, "user", "Again.")] * 20
+    return [*rows, (71, 0, "user", "long " * 200_000 + "."), (None, 0, "user", "")]
 
 
 @pytest.mark.parametrize("length", range(5))
 def test_the_parser_finds_the_cheapest_and_least_audit_of_every_short_conversation(length):
     for kinds in product(product(["system", "user", "assistant"], ["{}.", "{}", ""]), repeat=length):
         messages = [(role, text.format(place)) for place, (role, text) in enumerate(kinds)]
-        faults = faults_of(messages)
-        symbols = [Symbol(role[0], fault == "blank", fault == "truncated") for (role, _), fault in zip(messages, faults)]
+        faulty = zip(messages, faults_of(messages), strict=True)
+        symbols = [Symbol(role[0], fault == "blank", fault == "truncated") for (role, _), fault in faulty]
         assert parse(symbols, EditCosts())[END][:2] == cheapest_repair(messages)[:2]
 
 

@@ -28,7 +28,7 @@ def brute_force(rows, is_anchor, mining=Mining()):
         ranked = sorted(usable.keys() - {anchor}, key=lambda other: (-scores[other], other))
         for positive in [other for other in ranked if usable[other][0] == own_label][: mining.positives]:
             low, high = mining.low_percent * scores[positive], mining.high_percent * scores[positive]
-            fitting = [other for other in ranked if usable[other][0] != own_label and low <= 100 * scores[other] <= high]
+            fitting = [row for row in ranked if usable[row][0] != own_label and low <= 100 * scores[row] <= high]
             for rank, negative in enumerate(fitting[: mining.negatives], 1):
                 triplets.append((anchor, positive, rank, negative, scores[positive], scores[negative]))
     return sorted(triplets)
@@ -103,4 +103,5 @@ def test_scores_that_could_overflow_are_refused():
 
 
 def test_the_job_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.hard_negative_triplets(spark, sample_dir), queries_sql.HARD_NEGATIVE_TRIPLETS, sample_dir)
+    triplets = queries.hard_negative_triplets(spark, sample_dir)
+    assert_matches_sql(triplets, queries_sql.HARD_NEGATIVE_TRIPLETS, sample_dir)

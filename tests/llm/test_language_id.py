@@ -108,7 +108,7 @@ def test_the_threshold_is_the_lowest_that_keeps_the_precision():
 
 
 def test_odd_texts_have_defined_results_and_whole_texts_count(spark, model):
-    rows = [*odd_rows(), (1, "123 !?"), (2, "́"), (3, "日本語 の 文章")]
+    rows = [*odd_rows(), (1, "123 !?"), (2, "\u0301"), (3, "日本語 の 文章")]
     rows.append((4, text_in("ka", 1, 20_000) + " " + text_in("ру", 1, 60_000)))
     found = records(identify_languages(frame(spark, rows), model))
     assert sorted(row["doc_id"] for row in found) == sorted(doc_id for doc_id, _ in with_ids(rows))

@@ -4,7 +4,14 @@ from collections import Counter
 
 import pytest
 
-from talentloom.llm.mixing import cycled_weights, mix_sources, named_weights, source_targets, whole_documents
+from talentloom.llm.mixing import (
+    block_schedule,
+    cycled_weights,
+    mix_sources,
+    named_weights,
+    source_targets,
+    whole_documents,
+)
 from talentloom.runtime import local_table
 from tests.llm.corpora import frame, lower, odd_rows, with_ids
 from tests.support import final_plan
@@ -64,6 +71,16 @@ def test_blocks_are_full_and_every_prefix_of_the_stream_has_the_mix(mix):
         assert all(abs(so_far[name] - (slot + 1) * total[name] / len(stream)) < 4 for name in total)
 
 
+def test_the_schedule_is_the_van_der_corput_sequence_through_the_cumulative_weights(spark):
+    blocks = {1: 5, 2: 0, 3: 21, 4: 11}
+    owners = [source for source, count in blocks.items() for _ in range(count)]
+    points = [int(f"{number:06b}"[::-1], 2) for number in range(64)]
+    stream = [owners[point] for point in points if point < len(owners)]
+    schedule = block_schedule(local_table(spark, blocks.items(), "source_no int, blocks long"))
+    expected = [(slot, source, stream[:slot].count(source)) for slot, source in enumerate(stream)]
+    assert sorted(schedule.select("slot", "source_no", "block").collect()) == expected
+
+
 def test_the_plan_is_native_and_ignores_the_layout_of_the_rows(spark, mix, many_tasks):
     again = mix_sources(frame(spark, ROWS[::-1], DOCS).repartition(7), cycled_weights([1, 2, 3]), block_words=BLOCK)
     assert sorted(again.pieces.collect()) == sorted(mix.pieces.collect())
@@ -79,6 +96,15 @@ def test_whole_documents_repeat_rows_unchanged(spark, mix):
         assert abs(copies[row.doc_id] * row.size - row.taken) <= row.size / 2
 
 
+def test_documents_and_their_order_follow_the_slots_of_the_stream(spark, mix):
+    pieces = sorted(mix.pieces.collect())
+    for row in mix.documents.where("doc_id < 9099").collect():
+        slots = [piece.slot for piece in pieces if piece.doc_id == row.doc_id]
+        assert (row.first_slot, row.last_slot) == (min(slots, default=None), max(slots, default=None))
+    begun = [piece.doc_id for piece in pieces if piece.first_word == 0 and piece.read_share >= 0.5]
+    assert [row.doc_id for row in whole_documents(frame(spark, ROWS, DOCS), mix).collect()] == begun
+
+
 def test_targets_stop_at_the_limit_and_unweighted_sources_get_nothing(spark):
     sizes = local_table(spark, [("a", 10), ("b", 100), ("c", 1000), (None, 5)], "source string, size long")
     targets = source_targets(sizes, named_weights({"a": 1, "b": 0.5}), 1.0, 2)

@@ -208,7 +208,8 @@ def test_every_shared_key_comes_back_with_its_first_holder(spark, many_tasks):
     entry = np.dtype([("key", "<i8"), ("id", "<i8")])
 
     def entries_of(docs):
-        return np.array([(int(key) << 50, row["doc_id"]) for row in docs.to_pylist() for key in row["text"].split()], entry)
+        rows = docs.to_pylist()
+        return np.array([(int(key) << 50, row["doc_id"]) for row in rows for key in row["text"].split()], entry)
 
     def listed(pack, entries, first_ids):
         return {"key": entries["key"] >> 50, "id": entries["id"].copy(), "first_id": first_ids}

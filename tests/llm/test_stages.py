@@ -1,9 +1,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
+from talentloom.llm import stages
+from talentloom.llm.fuzzy_lines import duplicate_lines
 from talentloom.runtime import local_table, shared_folder
 from tests.llm.corpora import frame, junk, odd_rows, prose
 
@@ -39,6 +44,27 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_p
     assert [round(6 * sizes[source] / sizes.total(), 1) for source in ("a", "b", None)] == [1, 2, 3]
 
 
+def test_every_prefix_of_the_token_files_has_the_target_mix(spark, tmp_path, many_tasks):
+    rows = [(number, prose(number, 200), "a" if number < 600 else "bc"[number >= 800]) for number in range(1000)]
+    write_tables(spark, tmp_path, rows, "a question")
+    written = stages.run_stages(spark, corpus_pipeline.STAGES[3:], str(tmp_path))
+    stream = [row.doc_id for row in written.sort("start").collect()]
+    assert len(stream) == 1000 and sum(first == second for first, second in pairwise(stream)) < 3
+    words = Counter()
+    for doc_id in stream:
+        words[rows[doc_id][2]] += 200
+        assert all(abs(words[name] - words.total() * weight / 6) < 2.5 * 2048 for weight, name in enumerate("abc", 1))
+
+
+def test_different_texts_under_one_id_are_refused(spark, tmp_path):
+    docs = write_tables(spark, tmp_path, [(1, prose(1, 50), "a"), (1, prose(2, 50), "a")], "a question")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        with pytest.raises(ValueError, match="share the doc_id 1"):
+            stage(spark, docs, str(tmp_path))
+    with pytest.raises(ValueError, match="share the doc_id 1"):
+        duplicate_lines(docs)
+
+
 def test_an_empty_corpus_runs_through_and_leaves_no_scratch_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], "a question")
     result = corpus_pipeline.run(spark, str(tmp_path))
