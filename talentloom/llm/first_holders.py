@@ -21,6 +21,7 @@ from talentloom.llm.corpus import Batches, map_batches
 
 _PACK_BYTES = 16 << 20
 _BYTES_AT_ONCE = 4 << 20
+_WAITING_PER_ROW = 512
 
 
 def _groups(batches: Batches, key: str) -> Batches:
@@ -58,7 +59,7 @@ class HolderSearch:
             yield np.concatenate(held).view(self.entry)
 
     def _ask(self, entries: np.ndarray, buckets: int) -> Iterator[dict]:
-        """The questions of a pack, by bucket, and the entries that only wait for the answers."""
+        """The questions of a pack, by bucket, and the entries that only wait for the answers, dealt out evenly."""
         entries = entries.take(np.argsort(entries["key"]))
         ids, keys = entries["id"].copy(), entries["key"] >> 1
         starts, pack = run_starts(keys), int(ids.min())
@@ -70,7 +71,9 @@ class HolderSearch:
         starts = run_starts(bucket)
         cells = _as_cells(asking, np.append(starts, len(asking)))
         yield {"bucket": bucket[starts], "pack": [pack] * len(cells), "asks": [True] * len(cells), "entries": cells}
-        yield {"bucket": [pack % buckets], "pack": [pack], "asks": [False], "entries": [waiting.tobytes()]}
+        cells = _as_cells(waiting, np.append(np.arange(0, len(waiting), _WAITING_PER_ROW), len(waiting)))
+        by_way_of = (pack % buckets + np.arange(len(cells))) % buckets
+        yield {"bucket": by_way_of, "pack": [pack] * len(cells), "asks": [False] * len(cells), "entries": cells}
 
     def _answer(self, rows: pa.RecordBatch) -> Iterator[dict]:
         """For each pack's questions to a bucket, the entries with a shared key, each beside its first holder."""

@@ -2,14 +2,15 @@
 
 A shortest passage of a region stays open if it has an uncut word, and if earlier regions together have its first and
 last shingle and so many of the others that one of them could be similar enough. That rules out what merely overhangs a
-repeat, holds a common line, or is edited too much. A partner must have both those end shingles, the right distance
-apart. So the two make the key by which partners are looked up, which is rare unless the whole passage is common.
+repeat, holds a common line, or is edited too much. An edit leaves one half of such a passage whole. So each half with
+the shingle at the other end makes a key by which partners are looked up, which is rare unless the passage is common.
 
-Regions lie in tiles of bounded size, through which the open ones stream. An open region first visits the tile of its
-earliest possible partner, which settles most near copies, and then every tile that has a key it still asks for.
+Regions lie in tiles of bounded size, and a tile with many visitors is copied into several lanes. An open region first
+visits the tile of its earliest possible partner, which settles most near copies, and then every tile that has a key it
+still asks for.
 
-This finds every verbatim repeat, and every shortest passage that an earlier document has with a few words replaced,
-or with one more or less, in between the same two ends.
+This finds every verbatim repeat, and every shortest passage that an earlier document has with one stretch replaced, or
+with one word more or less. With the default settings, no further edit fits between the same two ends.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from talentloom.llm.arrays import GOLDEN, as_lists, bounds_of, mix, ranges, rows
 from talentloom.llm.compact_windows import overlap_depth
 from talentloom.llm.corpus import Batches, Steps, map_batches
 from talentloom.llm.first_holders import HolderSearch
+from talentloom.runtime import spread
 
 if TYPE_CHECKING:
     from talentloom.llm.passages import PassageMatching, Stretch
@@ -38,16 +40,37 @@ PASSAGE = "start long, end long, source_id long, source_start long, source_end l
 # A shingle, its document, the byte where its region starts, its place in the region, and whether it has an uncut word.
 _SHINGLE = np.dtype([("key", "<i8"), ("id", "<i8"), ("start", "<i4"), ("place", "<i4"), ("is_open", "?")])
 _REGION = ["doc_id", "start"]
+_LANE = ["tile", "lane"]
+_VISITORS_PER_LANE = 1024
 _COMPARISONS_AT_ONCE = 1 << 14
 
 
-def _end_keys(firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-    return mix((firsts.view(np.uint64) >> 1) * GOLDEN + (lasts.view(np.uint64) >> 1)).view(np.int64)
+def _could_be_similar(common, only_mine, only_theirs, threshold: float):
+    return common + ROUNDING >= threshold * (common + only_mine + only_theirs)
 
 
-def _least_common(my_size, their_size, threshold: float):
-    """How many shingles two passages without repeats must share to be similar."""
-    return threshold * (my_size + their_size) / (1 + threshold) - ROUNDING
+def _half(matching: PassageMatching) -> int:
+    """How many shingles lie on one side, at least, of the longest stretch in which shortest passages can differ."""
+    differing = int(matching.min_shingles * (1 - matching.threshold) / (1 + matching.threshold))
+    return max((matching.min_shingles - differing) // 2, 1)
+
+
+def _half_keys(shingles: np.ndarray, at: np.ndarray, heads: np.ndarray, tails: np.ndarray, half: int) -> np.ndarray:
+    """The rows ``key`` and ``head``, for each half of some passages of which none of the places ``at`` is missing."""
+    values = shingles.view(np.uint64) >> 1
+    sums, keyed = np.cumulative_sum(values, include_initial=True), []
+    for side, (firsts, other_ends) in enumerate([(heads, tails), (tails + 1 - half, heads)]):
+        keys = mix((sums[firsts + half] - sums[firsts] + np.uint64(side)) * GOLDEN + values[other_ends])
+        keyed.append(np.array([keys.view(np.int64), heads])[:, at[firsts + half - 1] - at[firsts] == half - 1])
+    return np.hstack(keyed)
+
+
+def _row_jaccards(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    def count_distinct(rows: np.ndarray) -> np.ndarray:
+        return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
+
+    union = count_distinct(np.hstack([mine, theirs]))
+    return (count_distinct(mine) + count_distinct(theirs) - union) / union
 
 
 def _uncut_words(region: Stretch, passages: Iterable[dict]) -> np.ndarray:
@@ -78,67 +101,71 @@ def _keys_of_tile(matching: PassageMatching, tile: int, shingles: np.ndarray, fi
     order = order[run_starts(*(shingles[name][order] for name in ("place", "start", "id")))]
     keys, ids, starts, places, is_open = (shingles[name][order] for name in _SHINGLE.names)
     bounds, size = np.append(run_starts(ids, starts), len(ids)), matching.min_shingles
-    region = rows_of(bounds)
+    region, by_key = rows_of(bounds), np.argsort(keys >> 1, kind="stable")
+    at, again = (region << 32) + places, np.flatnonzero(np.diff(keys[by_key] >> 1) == 0)
+    earlier, later = at[by_key[again]], at[by_key[again + 1]]
 
     def passages(among: np.ndarray, extra: int) -> tuple[np.ndarray, np.ndarray]:
-        at = (region[among] << 32) + places[among]
-        last = at.searchsorted(at + size + extra - 1)
-        is_dense = last + 1 - np.arange(len(at)) >= _least_common(size + extra, size, matching.threshold)
-        fits = is_dense & (at.take(last, mode="clip") == at + size + extra - 1)
-        return among[fits], among[last[fits]]
-
-    heads, tails = passages(np.arange(len(keys)), 0)
-    held, firsts = np.unique(_end_keys(keys[heads], keys[tails]), return_index=True)
+        """The ends of the passages in which the shingles ``among`` are both ends, and enough of the rest."""
+        own, reach = at[among], size + extra - 1
+        last = own.searchsorted(own + reach)
+        first = np.flatnonzero(own.take(last, mode="clip") == own + reach)
+        present, is_near = last[first] + 1 - first, later - earlier <= reach
+        distinct = present - overlap_depth(later[is_near] - reach, earlier[is_near], own[first])
+        fits = _could_be_similar(distinct, size + extra - present, (size - present).clip(0), matching.threshold)
+        return among[first[fits]], among[last[first[fits]]]
+
+    held = _half_keys(keys, at, *passages(np.arange(len(keys)), 0), _half(matching))
+    held = held[:, np.argsort(held[1], kind="stable")]
+    first_held = held[:, np.sort(np.unique(held[0], return_index=True)[1])]
     is_seen = first_ids[order] < ids
     uncut, asks = bounds_of(is_open & is_seen), []
-    for extra in (0, 1):
-        head, tail = passages(np.flatnonzero(is_seen), extra)
-        head, tail = (ends[uncut[tail + 1] > uncut[head]] for ends in (head, tail))
-        asks.append([_end_keys(keys[head], keys[tail]), head, np.full(len(head), extra)])
-        if not extra:
-            asks.append([_end_keys(keys[head], keys[tail - 1]), head, np.full(len(head), -1)])
+    for extras in [(0, -1), (1,)]:
+        heads, tails = passages(np.flatnonzero(is_seen), extras[0])
+        heads, tails = (ends[uncut[tails + 1] > uncut[heads]] for ends in (heads, tails))
+        for extra in extras:
+            keyed = _half_keys(keys, at, heads, tails - (extra < 0), _half(matching))
+            asks.append(np.vstack([keyed, np.full(keyed.shape[1], extra)]))
     asks = np.hstack(asks).T
     asks = asks[np.argsort(asks[:, 1], kind="stable")]
-    needed, ask_bounds = np.union1d(region[heads], region[asks[:, 1]]), 3 * asks[:, 1].searchsorted(bounds)
+    needed, ask_bounds = np.union1d(region[held[1]], region[asks[:, 1]]), 3 * asks[:, 1].searchsorted(bounds)
     asks[:, 1] = places[asks[:, 1]]
     return {
         "doc_id": ids[bounds[needed]],
         "start": starts[bounds[needed]].astype(np.int64),
         "tile": np.full(len(needed), tile),
-        "held": as_lists(held[np.argsort(firsts)], heads[np.sort(firsts)].searchsorted(bounds)).take(needed),
+        "held": as_lists(first_held[0], first_held[1].searchsorted(bounds)).take(needed),
         "asks": as_lists(asks.ravel(), ask_bounds).take(needed),
     }
 
 
 class Tile:
-    """Regions in the order of their ids, with an index of their shortest passages by the keys of their ends."""
+    """Regions in the order of their ids, with an index of the first of each shortest passage by its two keys."""
 
     def __init__(self, members: list[tuple[int, Stretch]], matching: PassageMatching):
-        self._members, self._matching = members, matching
+        self._members, self._matching, size = members, matching, matching.min_shingles
         self._ids = np.array([doc_id for doc_id, _ in members])
         self._shingles = np.concatenate([region.shingles for _, region in members])
         self._bounds = bounds_of([len(region.shingles) for _, region in members])
-        heads = ranges(self._bounds[:-1], np.maximum(np.diff(self._bounds) - matching.min_shingles + 1, 0))
-        keys = _end_keys(self._shingles[heads], self._shingles[heads + matching.min_shingles - 1])
-        order = np.argsort(keys, kind="stable")
-        self._keys, self._heads = keys[order], heads[order]
-
-    def _agreeing(self, mine: np.ndarray, asks: np.ndarray, there: np.ndarray) -> np.ndarray:
-        """The ranges of the asks that have enough shingles in the same place as ``there``, counted from either end."""
-        size, (_, first, extra) = self._matching.min_shingles, asks.T
-        my_size, their_size, steps = size + (extra > 0), size + (extra < 0), np.arange(size + 1)
-        own = mine.take(first[:, None] + steps, mode="clip")
-        from_first = own == self._shingles.take(there[:, None] + steps, mode="clip")
-        from_last = own == self._shingles.take((there - extra)[:, None] + steps, mode="clip")
-        common = ((from_first | from_last) & (steps < my_size[:, None])).sum(axis=1)
-        agrees = common >= _least_common(my_size, their_size, self._matching.threshold)
-        agrees &= from_last[np.arange(len(asks)), my_size - 1]
-        return np.column_stack([first, first + my_size, there, there + their_size])[agrees]
+        heads = ranges(self._bounds[:-1], np.maximum(np.diff(self._bounds) - size + 1, 0))
+        sums = np.cumulative_sum(self._shingles, include_initial=True)
+        contents = sums.take(heads + size + 1, mode="clip") - sums[heads] + self._shingles[heads] * GOLDEN
+        heads = np.sort(heads[np.unique(contents, return_index=True)[1]])
+        keyed = _half_keys(self._shingles, np.arange(len(self._shingles)), heads, heads + size - 1, _half(matching))
+        self._keys, self._heads = keyed.take(np.argsort(keyed[0], kind="stable"), axis=1)
+
+    def _similar(self, mine: np.ndarray, asks: np.ndarray, there: np.ndarray) -> np.ndarray:
+        """The ranges of the asks that are similar to the passages ``there``, and end with the same shingle."""
+        size, threshold, (_, first, extra) = self._matching.min_shingles, self._matching.threshold, asks.T
+        found = np.column_stack([first, first + size + (extra > 0), there, there + size + (extra < 0)])
+        # The shorter passage repeats its last shingle, which leaves its set as it is.
+        own = mine.take(np.minimum(found[:, :1] + np.arange(size + 1), found[:, 1:2] - 1))
+        theirs = self._shingles.take(np.minimum(found[:, 2:3] + np.arange(size + 1), found[:, 3:] - 1), mode="clip")
+        return found[(own[:, -1] == theirs[:, -1]) & (_row_jaccards(own, theirs) >= threshold)]
 
     def _fused(self, mine: np.ndarray, found: np.ndarray) -> Iterator[tuple]:
         """Overlapping ranges of one member as few long ones, each with its exact similarity."""
-        apart = (found[1:, 0] > found[:-1, 1]) | (abs(np.diff(found[:, 2] - found[:, 0])) > self._matching.width)
-        pending = np.split(found, np.flatnonzero(apart) + 1)
+        pending = np.split(found, np.flatnonzero(found[1:, 0] > found[:-1, 1]) + 1)
         while pending:
             first, end, their_first, their_end = hull(some := pending.pop())
             similarity = jaccard(mine[first:end], self._shingles[their_first:their_end])
@@ -164,7 +191,7 @@ class Tile:
         while len(waiting := waiting[(self._heads[low[waiting]] < earlier) & is_open(asks[waiting, 1], ends[waiting])]):
             counts = np.minimum((high - low)[waiting], min(at_once, _COMPARISONS_AT_ONCE // len(waiting) + 1))
             holders = self._heads[ranges(low[waiting], counts)]
-            found = self._agreeing(region.shingles, asks[np.repeat(waiting, counts)], holders)
+            found = self._similar(region.shingles, asks[np.repeat(waiting, counts)], holders)
             member = self._bounds.searchsorted(found[:, 2], "right") - 1
             usable = found[:, 3] <= np.minimum(self._bounds[member + 1], earlier)
             while (usable := usable & is_open(found[:, 0], found[:, 1])).any():
@@ -184,7 +211,7 @@ def _meet(asking: DataFrame, visits: DataFrame, members: DataFrame, matching: Pa
     """Send regions to the tiles that they visit. Each visit gives the passages ``found`` and the ``asks`` left."""
 
     def search(batches: Batches):
-        for _, rows in groupby(matching.stretches(batches), lambda item: item[0]["tile"]):
+        for _, rows in groupby(matching.stretches(batches), lambda item: [item[0][name] for name in _LANE]):
             hosts, tile, results = [], None, []
             for row, region in rows:
                 if row["asks"] is None:
@@ -196,14 +223,18 @@ def _meet(asking: DataFrame, visits: DataFrame, members: DataFrame, matching: Pa
             if results:
                 yield dict(zip([*_REGION, "found", "asks"], zip(*results, strict=True), strict=True))
 
-    hosts = members.select(*_REGION, "tile", "text").join(visits.select("tile").distinct(), "tile", "semi")
+    lanes = visits.groupBy("tile").agg(F.ceil(F.count("*") / _VISITORS_PER_LANE).alias("lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    hosts = members.select(*_REGION, "tile", "text").join(lanes, "tile").withColumn("lane", every_lane)
+    visits = visits.join(lanes, "tile").withColumn("lane", F.pmod(F.xxhash64(*_REGION), "lanes"))
     loaded = asking.drop("tile").join(visits, _REGION).unionByName(hosts, allowMissingColumns=True)
-    loaded = loaded.repartition("tile").sortWithinPartitions("tile", F.col("asks").isNotNull(), *_REGION)
+    loaded = spread(loaded, _LANE).sortWithinPartitions(*_LANE, F.col("asks").isNotNull(), *_REGION)
     return map_batches(loaded, search, f"doc_id long, start long, found array<struct<{PASSAGE}>>, asks array<long>")
 
 
 def _asked_keys(regions: DataFrame) -> DataFrame:
-    return regions.select(*_REGION, F.posexplode("asks").alias("place", "key")).where("place % 3 = 0").drop("place")
+    keys = F.array_distinct(F.filter("asks", lambda _, place: place % 3 == 0))
+    return regions.select(*_REGION, F.explode(keys).alias("key"))
 
 
 def further_passages(regions: DataFrame, matching: PassageMatching, buckets: int, steps: Steps) -> DataFrame:

@@ -202,7 +202,8 @@ def _verified_regions(texts: DataFrame, requests: DataFrame, matching: PassageMa
             yield dict(zip(("doc_id", "start", "text", "passages"), zip(*matching.verify(rows)), strict=True))
 
     spans = requests.where(F.col("kind") == _SPAN).withColumn("text", F.lit(b""))
-    loaded = _excerpts(texts, requests.where(F.col("kind") != _SPAN)).unionByName(spans)
+    places = requests.where(F.col("kind") != _SPAN).drop("region_start", "source_start", "source_end")
+    loaded = _excerpts(texts, places).unionByName(spans, allowMissingColumns=True)
     in_order = loaded.repartition("pack").sortWithinPartitions("pack", "cited", "kind")
     return map_batches(in_order, verify, f"doc_id long, start long, text binary, passages array<struct<{PASSAGE}>>")
 
@@ -212,7 +213,8 @@ def repeated_passages(docs: DataFrame, matching: PassageMatching = PassageMatchi
 
     Returns ``doc_id``, ``start``, ``end``, ``source_id``, ``source_start``, ``source_end`` and ``jaccard``. Offsets
     count UTF-8 bytes, and the passages of a document may overlap. White space separates words, and A to Z are
-    lower-cased. A text with too few words has no passages, and what a document repeats of itself is not reported.
+    lower-cased. A passage begins and ends with a shingle that its source has too. A text with too few words has no
+    passages, and what a document repeats of itself is not reported.
     """
     texts = texts_of(docs)
     n_documents = require_one_text_per_id(texts)
