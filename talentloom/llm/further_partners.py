@@ -41,6 +41,7 @@ PASSAGE = "start long, end long, source_id long, source_start long, source_end l
 _SHINGLE = np.dtype([("key", "<i8"), ("id", "<i8"), ("start", "<i4"), ("place", "<i4"), ("is_open", "?")])
 _REGION = ["doc_id", "start"]
 _LANE = ["tile", "lane"]
+_MOST_EXTRA = 2
 _VISITORS_PER_LANE = 1024
 _COMPARISONS_AT_ONCE = 1 << 14
 
@@ -49,10 +50,15 @@ def _could_be_similar(common, only_mine, only_theirs, threshold: float):
     return common + ROUNDING >= threshold * (common + only_mine + only_theirs)
 
 
+def _core(matching: PassageMatching) -> int:
+    """How many shingles a partner is indexed by: one less than the shortest passage, as it may lack a word of that."""
+    return max(matching.min_shingles - 1, 1)
+
+
 def _half(matching: PassageMatching) -> int:
     """How many shingles lie on one side, at least, of the longest stretch in which shortest passages can differ."""
     differing = int(matching.min_shingles * (1 - matching.threshold) / (1 + matching.threshold))
-    return max((matching.min_shingles - differing) // 2, 1)
+    return max((_core(matching) - differing) // 2, 1)
 
 
 def _half_keys(shingles: np.ndarray, at: np.ndarray, heads: np.ndarray, tails: np.ndarray, half: int) -> np.ndarray:
@@ -95,37 +101,40 @@ def _shingles_of(matching: PassageMatching, regions: pa.RecordBatch) -> np.ndarr
 def _keys_of_tile(matching: PassageMatching, tile: int, shingles: np.ndarray, first_ids: np.ndarray) -> dict:
     """The regions that could be or have a partner, with the keys first ``held`` by each in its tile, and its ``asks``.
 
-    An ask is three numbers: the key, the passage's first shingle, and how many more shingles it has than its partner.
+    An ask is three numbers: the key, the passage's first shingle, and how many shingles its partner has after the
+    indexed ones or, if negative, before them.
     """
     order = np.lexsort([shingles[name] for name in ("place", "start", "id")])
     order = order[run_starts(*(shingles[name][order] for name in ("place", "start", "id")))]
     keys, ids, starts, places, is_open = (shingles[name][order] for name in _SHINGLE.names)
-    bounds, size = np.append(run_starts(ids, starts), len(ids)), matching.min_shingles
+    bounds = np.append(run_starts(ids, starts), len(ids))
+    size, core, half = matching.min_shingles, _core(matching), _half(matching)
     region, by_key = rows_of(bounds), np.argsort(keys >> 1, kind="stable")
     at, again = (region << 32) + places, np.flatnonzero(np.diff(keys[by_key] >> 1) == 0)
     earlier, later = at[by_key[again]], at[by_key[again + 1]]
 
-    def passages(among: np.ndarray, extra: int) -> tuple[np.ndarray, np.ndarray]:
+    def passages(among: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The ends of the passages in which the shingles ``among`` are both ends, and enough of the rest."""
-        own, reach = at[among], size + extra - 1
+        own, reach = at[among], length - 1
         last = own.searchsorted(own + reach)
         first = np.flatnonzero(own.take(last, mode="clip") == own + reach)
         present, is_near = last[first] + 1 - first, later - earlier <= reach
         distinct = present - overlap_depth(later[is_near] - reach, earlier[is_near], own[first])
-        fits = _could_be_similar(distinct, size + extra - present, (size - present).clip(0), matching.threshold)
+        # The shingle that a core lacks may be shared too.
+        common = distinct + size - length
+        fits = _could_be_similar(common, length - present, (core - present).clip(0), matching.threshold)
         return among[first[fits]], among[last[first[fits]]]
 
-    held = _half_keys(keys, at, *passages(np.arange(len(keys)), 0), _half(matching))
+    held = _half_keys(keys, at, *passages(np.arange(len(keys)), core), half)
     held = held[:, np.argsort(held[1], kind="stable")]
     first_held = held[:, np.sort(np.unique(held[0], return_index=True)[1])]
     is_seen = first_ids[order] < ids
     uncut, asks = bounds_of(is_open & is_seen), []
-    for extras in [(0, -1), (1,)]:
-        heads, tails = passages(np.flatnonzero(is_seen), extras[0])
-        heads, tails = (ends[uncut[tails + 1] > uncut[heads]] for ends in (heads, tails))
-        for extra in extras:
-            keyed = _half_keys(keys, at, heads, tails - (extra < 0), _half(matching))
-            asks.append(np.vstack([keyed, np.full(keyed.shape[1], extra)]))
+    heads, tails = passages(np.flatnonzero(is_seen), size)
+    heads, tails = (ends[uncut[tails + 1] > uncut[heads]] for ends in (heads, tails))
+    for extra in range(-min(_MOST_EXTRA, size - half), min(_MOST_EXTRA, size - half) + 1):
+        asked, inner_heads = _half_keys(keys, at, heads - min(extra, 0), tails - max(extra, 0), half)
+        asks.append([asked, inner_heads + min(extra, 0), np.full(len(asked), extra)])
     asks = np.hstack(asks).T
     asks = asks[np.argsort(asks[:, 1], kind="stable")]
     needed, ask_bounds = np.union1d(region[held[1]], region[asks[:, 1]]), 3 * asks[:, 1].searchsorted(bounds)
@@ -143,25 +152,27 @@ class Tile:
     """Regions in the order of their ids, with an index of the first of each shortest passage by its two keys."""
 
     def __init__(self, members: list[tuple[int, Stretch]], matching: PassageMatching):
-        self._members, self._matching, size = members, matching, matching.min_shingles
+        self._members, self._matching, size = members, matching, _core(matching)
         self._ids = np.array([doc_id for doc_id, _ in members])
         self._shingles = np.concatenate([region.shingles for _, region in members])
         self._bounds = bounds_of([len(region.shingles) for _, region in members])
         heads = ranges(self._bounds[:-1], np.maximum(np.diff(self._bounds) - size + 1, 0))
         sums = np.cumulative_sum(self._shingles, include_initial=True)
-        contents = sums.take(heads + size + 1, mode="clip") - sums[heads] + self._shingles[heads] * GOLDEN
+        before, after = (sums.take(places, mode="clip") for places in (heads - _MOST_EXTRA, heads + size + _MOST_EXTRA))
+        contents = after - before + self._shingles[heads] * GOLDEN
         heads = np.sort(heads[np.unique(contents, return_index=True)[1]])
         keyed = _half_keys(self._shingles, np.arange(len(self._shingles)), heads, heads + size - 1, _half(matching))
         self._keys, self._heads = keyed.take(np.argsort(keyed[0], kind="stable"), axis=1)
 
     def _similar(self, mine: np.ndarray, asks: np.ndarray, there: np.ndarray) -> np.ndarray:
-        """The ranges of the asks that are similar to the passages ``there``, and end with the same shingle."""
+        """The ranges of the asks that are similar to the passages ``there``, and have the same two ends."""
         size, threshold, (_, first, extra) = self._matching.min_shingles, self._matching.threshold, asks.T
-        found = np.column_stack([first, first + size + (extra > 0), there, there + size + (extra < 0)])
+        their_ends = there + _core(self._matching) + extra.clip(min=0)
+        found = np.column_stack([first, first + size, there + extra.clip(max=0), their_ends])
         # The shorter passage repeats its last shingle, which leaves its set as it is.
         own = mine.take(np.minimum(found[:, :1] + np.arange(size + 1), found[:, 1:2] - 1))
         theirs = self._shingles.take(np.minimum(found[:, 2:3] + np.arange(size + 1), found[:, 3:] - 1), mode="clip")
-        return found[(own[:, -1] == theirs[:, -1]) & (_row_jaccards(own, theirs) >= threshold)]
+        return found[(own == theirs)[:, [0, -1]].all(axis=1) & (_row_jaccards(own, theirs) >= threshold)]
 
     def _fused(self, mine: np.ndarray, found: np.ndarray) -> Iterator[tuple]:
         """Overlapping ranges of one member as few long ones, each with its exact similarity."""
@@ -185,7 +196,7 @@ class Tile:
             return words[ends + self._matching.width - 1] > words[firsts]
 
         passages, at_once, earlier = [], 1, self._bounds[self._ids.searchsorted(doc_id)]
-        ends = asks[:, 1] + self._matching.min_shingles + (asks[:, 2] > 0)
+        ends = asks[:, 1] + self._matching.min_shingles
         low, high = (self._keys.searchsorted(asks[:, 0], side) for side in ("left", "right"))
         waiting = np.flatnonzero(low < high)
         while len(waiting := waiting[(self._heads[low[waiting]] < earlier) & is_open(asks[waiting, 1], ends[waiting])]):

@@ -3,7 +3,8 @@ from __future__ import annotations
 import random
 import re
 import time
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -173,25 +174,36 @@ def shifted_copies():
     return list(enumerate(texts))
 
 
+def words_of_similar_passages(rows):
+    """The document and first byte of each word in any 50 words that are similar to any 50 of an earlier document.
+
+    Those must hold its first and last shingle, or a repeat of 45 words would count by taking in five new ones.
+    """
+    found = {doc_id: list(re.finditer(rb"\S+", lower(text))) for doc_id, text in rows}
+    places = [(doc_id, at) for doc_id, own in found.items() for at in range(len(own) - 49)]
+    texts = [tuple(word[0] for word in found[doc_id][at : at + 50]) for doc_id, at in places]
+    sets = [shingle_set(text, 5) for text in texts]
+    holders = Counter(shingle for own in found.values() for shingle in shingle_set([word[0] for word in own], 5))
+    shared = [shingle for shingle, count in holders.items() if count > 1]
+    has = np.array([[shingle in own for shingle in shared] for own in sets], np.float32)
+    ends = np.array([list(map([text[:5], text[-5:]].count, shared)) for text in texts], np.float32)
+    ids, sizes, similar = np.array(places)[:, 0], np.array(list(map(len, sets))), []
+    for doc_id in found:
+        common = has[ids == doc_id] @ has[ids < doc_id].T
+        is_similar = 5 * common >= 4 * (sizes[ids == doc_id, None] + sizes[ids < doc_id] - common)
+        similar += (is_similar & (ends[ids == doc_id] @ has[ids < doc_id].T == 2)).any(axis=1).tolist()
+    return {(doc_id, word.start()) for doc_id, at in compress(places, similar) for word in found[doc_id][at : at + 50]}
+
+
 def test_recall_against_comparing_all_shortest_passages_at_all_offsets(spark, many_tasks, monkeypatch):
     monkeypatch.setattr("talentloom.llm.corpus.MAX_BROADCAST_ROWS", 0)
-    rows, earlier, expected = shifted_copies(), defaultdict(set), set()
-    for doc_id, text in rows:
-        found = list(re.finditer(rb"\S+", lower(text)))
-        sets = [frozenset(shingle_set([word[0] for word in found[at : at + 50]], 5)) for at in range(len(found) - 49)]
-        for at, own in enumerate(sets):
-            if any(jaccard(own, other) >= 0.8 for other in set().union(*(earlier[shingle] for shingle in own))):
-                expected.update((doc_id, word.start()) for word in found[at : at + 50])
-        for own in sets:
-            for shingle in own:
-                earlier[shingle].add(own)
+    rows = shifted_copies()
+    expected = words_of_similar_passages(rows)
     passages = repeated_passages(frame(spark, rows)).collect()
     test_each_passage_is_long_and_similar_to_its_earlier_source((dict(rows), passages))
     covered = covered_bytes(passages)
-    # A similar passage may overhang a repeat by five new words at each end. Those are rightly left alone.
-    vocabulary = {word.encode() for number in range(4) for word in words(("shifted", number), 110)}
-    repeated = [(doc_id, at) for doc_id, at in expected if lower(rows[doc_id][1])[at:].split()[0] in vocabulary]
-    assert len(repeated) > 2000 and np.mean([at in covered[doc_id] for doc_id, at in repeated]) >= 0.9
+    recall = np.mean([at in covered[doc_id] for doc_id, at in expected])
+    assert len(expected) > 2000 and recall >= 0.98
 
 
 @pytest.mark.parametrize("n_words", [2, 4])
