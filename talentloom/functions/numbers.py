@@ -69,6 +69,7 @@ def keyed_permutation(position: Column, size: int, key: Column, rounds: int = 8)
     def one_round(number: Column, round_no: Column) -> Column:
         left, right = F.call_function("div", number, F.lit(side)), number % side
         stepped = right * side + (left + F.pmod(F.xxhash64(key, round_no, right), side)) % side
-        return (F.when(number < side * side, stepped).otherwise(number) + F.pmod(F.xxhash64(key, round_no), size)) % size
+        rotation = F.pmod(F.xxhash64(key, round_no), size)
+        return (F.when(number < side * side, stepped).otherwise(number) + rotation) % size
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), position.cast("long"), one_round)

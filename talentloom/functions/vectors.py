@@ -25,8 +25,8 @@ def tally(values: Column) -> Column:
 
     def counted(ordered: Column) -> Column:
         def run_lengths(ends: Column) -> Column:
-            lengths = F.transform(ends, lambda end, run: (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).cast("long"))
-            return F.map_from_arrays(F.transform(ends, lambda end: ordered[end]), lengths)
+            lengths = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
+            return F.map_from_arrays(F.transform(ends, lambda end: ordered[end]), lengths.cast("array<long>"))
 
         places = F.transform(ordered, lambda value, place: F.when(~value.eqNullSafe(F.get(ordered, place + 1)), place))
         return bound_to(F.array_compact(places), run_lengths)

@@ -102,18 +102,23 @@ class TextEncoding(Encoding):
     def values_per_row(self) -> int:
         return self.max_tokens // 4
 
-    def apply(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and the vector of the text's first ``max_tokens`` words."""
-        require_columns(df, self.features, "The table to encode")
-        text = F.coalesce(F.col(self.features[0]), F.lit(""))
+    def words(self, text: Column) -> Column:
+        """The first ``max_tokens`` words of a text."""
+        return F.slice(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0), 1, self.max_tokens)
 
-        def words(part: Column) -> Column:
-            return F.slice(F.regexp_extract_all(part, F.lit(_WORD), 0), 1, self.max_tokens)
+    def apply(self, df: DataFrame, keep: Sequence[str], continued_by: str | None = None) -> DataFrame:
+        """The ``keep`` columns and the vector of the text's first ``max_tokens`` words.
 
+        Where many texts go on with the same further lines, those need to be split only once: the column
+        ``continued_by`` then holds their :meth:`words`.
+        """
+        require_columns(df, self.features, "The table to encode")
+        text = F.col(self.features[0])
+        words = self.words(text) if continued_by is None else F.concat(self.words(text), continued_by)
         parts = df.select(
             *keep,
-            F.xxhash64(words(F.substring_index(text, "\n", 1))).alias("_heading"),
-            F.array_distinct(words(text)).alias("_words"),
+            F.xxhash64(self.words(F.substring_index(text, "\n", 1))).alias("_heading"),
+            F.array_distinct(F.slice(words, 1, self.max_tokens)).alias("_words"),
         )
         terms = F.expr("concat(transform(_words, w -> hash(w)), transform(_words, w -> hash(_heading, w)))")
         hasher = HashingTF(inputCol="_terms", outputCol=VECTOR, numFeatures=self.buckets, binary=True)

@@ -50,7 +50,7 @@ def union_many(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def split_by_value(df: DataFrame, column: str, values: Sequence[str]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The rows of each of the values that occurs, and all others. After one pass, each part reads only its own files."""
+    """The rows of each value that occurs, and all others. After one pass, each part reads only its own files."""
     numbers = local_table(df.sparkSession, enumerate(values), "_part int, _value string")
     numbered = df.join(numbers, F.col(column).cast("string") == F.col("_value"), "left").drop("_value")
     stored = materialize(numbered.fillna(-1, "_part"), partition_by="_part")

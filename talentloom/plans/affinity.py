@@ -42,7 +42,7 @@ def _history(tables: StaffTables, column: str) -> DataFrame:
     return texts.where(F.col("text") != IN_HOUSE) if STUDIED[column] == "lesson_activity" else texts
 
 
-def _affinities(tables: StaffTables, make_scorer: Callable[[], AffinityScorer], columns: Mapping[str, str]) -> DataFrame:
+def _affinities(tables: StaffTables, make_scorer: Callable, columns: Mapping[str, str]) -> DataFrame:
     """Three features for each text column, named after the column's key in the mapping."""
     steps = [partial(_history, tables, column) for column in columns.values()]
     scorer, *histories = run_concurrently(tables.spark, make_scorer, *steps)

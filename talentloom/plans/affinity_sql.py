@@ -52,7 +52,7 @@ _HISTORIES = " UNION ".join(
 
 SUBWORD_AFFINITY = f"""
 WITH pieces AS (
-    SELECT text, width, unnest(list_transform(range(1, length(text) - width + 2), lambda i: text[i:i + width - 1])) AS gram
+    SELECT text, unnest(list_transform(range(1, length(text) - width + 2), lambda i: text[i:i + width - 1])) AS gram
     FROM (SELECT text, unnest([1, 2, 3]) AS width FROM ({_TEXTS}))
 ), entries AS (
     SELECT text, gram, count(*) / sqrt(sum(count(*) ** 2) OVER (PARTITION BY text)) AS entry
@@ -63,7 +63,8 @@ WITH pieces AS (
 ), compared AS (
     SELECT employee_id, category, attribute, CASE WHEN text IS NOT NULL THEN coalesce(cosine, 0) END AS similarity
     FROM (SELECT employee_id, category, unnest({list(STUDIED)}) AS attribute FROM {PAIRS})
-    LEFT JOIN (FROM ({_HISTORIES}) WHERE text != '{IN_HOUSE}' OR attribute NOT LIKE 'course%') USING (employee_id, attribute)
+    LEFT JOIN (FROM ({_HISTORIES}) WHERE text != '{IN_HOUSE}' OR attribute NOT LIKE 'course%')
+        USING (employee_id, attribute)
     LEFT JOIN cosines USING (category, text)
 )
 SELECT employee_id, category, attribute, count(similarity) AS n_texts, avg(similarity) AS sim_mean,

@@ -13,7 +13,7 @@ from talentloom.operators.labels import Vocabulary
 from talentloom.operators.relational import KeyedFeatures, assemble_features, union_all
 from talentloom.plans import affinity, career, embeddings, lessons, overtime, pairs, trainings
 from talentloom.plans.tables import Fitting, StaffTables, block_store
-from talentloom.runtime import local_table, map_concurrently, releasing_intermediates
+from talentloom.runtime import local_table, map_concurrently, materialize, releasing_intermediates
 from talentloom.sources import files
 from talentloom.sources.blocks import Block, BlockStore
 from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, SOURCE_COLUMNS, TARGET

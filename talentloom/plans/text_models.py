@@ -17,13 +17,21 @@ from talentloom.operators.folds import group_kfold
 from talentloom.operators.metrics import auc_and_accuracy
 from talentloom.operators.tokens import tokenize_documents
 from talentloom.plans.delivery import INTEREST, all_pairs
-from talentloom.plans.documents import MAX_TOKENS, TEXT_FOLDS, UNLABELLED, default_tokenizer, pair_examples, pair_texts
+from talentloom.plans.documents import (
+    MAX_TOKENS,
+    TEXT_FOLDS,
+    UNLABELLED,
+    default_tokenizer,
+    folded_pairs,
+    history_documents,
+    pair_texts,
+)
 from talentloom.plans.scores import write_submission
 from talentloom.plans.tables import StaffTables
-from talentloom.runtime import materialize, run_concurrently, spread
+from talentloom.runtime import checkpoint, materialize, run_concurrently, spread
 from talentloom.sources import files
 from talentloom.sources.csv import read_csv_typed, write_csv, write_csv_ordered
-from talentloom.sources.staff import EMPLOYEE, PAIR, SOURCE_COLUMNS, TARGET, declared_schema
+from talentloom.sources.staff import CATEGORY, EMPLOYEE, PAIR, SOURCE_COLUMNS, TARGET, declared_schema
 from talentloom.sources.store import TableStore
 
 PROMPT_FILES = {"train_pairs": "train_prompts.csv", "test_pairs": "test_prompts.csv"}
@@ -44,10 +52,18 @@ def text_model_run(
     last sorted by employee and category.
     """
     run = Runs(TableStore.at(spark, output_dir))[run_name]
-    examples = materialize(pair_examples(StaffTables(spark, data_dir)))
+    tables, encoding = StaffTables(spark, data_dir), TextEncoding(max_tokens=MAX_TOKENS)
+
+    def split_histories() -> DataFrame:
+        return materialize(history_documents(tables).select(EMPLOYEE, encoding.words(F.col("text")).alias("history")))
+
+    # A pair's text is its category and then its employee's history, which is split once for all of their pairs.
+    histories, pairs = run_concurrently(spark, split_histories, lambda: folded_pairs(tables))
+    texts = spread(pairs, [EMPLOYEE]).join(histories, EMPLOYEE).withColumn("text", F.col(CATEGORY))
+    examples = checkpoint(encoding.apply(texts, [*PAIR, "labels", "fold"], continued_by="history"))
     labelled = examples.where(F.col("labels") != UNLABELLED).withColumnRenamed("labels", TARGET)
-    data = FoldedData.encode(labelled, INTEREST, TextEncoding(max_tokens=MAX_TOKENS), range(TEXT_FOLDS))
-    requests = examples.where(F.col("labels") == UNLABELLED).select(*PAIR, "text")
+    data = FoldedData.encode(labelled, INTEREST, encoding, range(TEXT_FOLDS))
+    requests = examples.where(F.col("labels") == UNLABELLED).drop("labels", "fold")
     predictions = run.cross_validate(data, requests, learner or linear_text_learner())
 
     out_of_fold, test = predictions

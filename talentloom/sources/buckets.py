@@ -44,8 +44,9 @@ class Buckets(NamedTuple):
         """The whole table, with its layout known to Spark."""
         layout = f"CLUSTERED BY ({quoted(self.key)}) SORTED BY ({quoted(self.key)}) INTO {self.number} BUCKETS"
         location = files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+        columns = schema.toNullable().toDDL()
         with _catalog_entry(spark) as name:
-            spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION '{location}'")
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{location}'")
             return spark.table(name)
 
     def holding(self, keys: DataFrame) -> list[int]:

@@ -94,7 +94,7 @@ def _summaries(lines: DataFrame) -> list[Row]:
 
 
 def _line_ranges(summaries: Sequence[Row]) -> tuple[list[tuple], list[tuple]]:
-    """The lines of whole records in each split, and those of cut ones. A record goes by the position where it starts."""
+    """The lines of whole records in each split, and those of cut ones. A record goes by its first position."""
     whole, cut = [], []
     for _, splits in groupby(summaries, attrgetter("file")):
         splits, open_record = list(splits), None
@@ -134,14 +134,16 @@ def split_records(spark: SparkSession, path: str) -> DataFrame:
         return inside.withColumn("is_header", F.col("position").eqNullSafe(F.col("header")))
 
     whole, cut = _line_ranges(_summaries(lines))
-    records = within(whole).select("is_header", "line", *_QUOTES).mapInArrow(_join_lines, "is_header boolean, record string")
+    in_place = within(whole).select("is_header", "line", *_QUOTES)
+    records = in_place.mapInArrow(_join_lines, "is_header boolean, record string")
     if cut:
         joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"], "\n")
         records = records.union(within(cut).groupBy("start").agg(F.max("is_header"), joined).drop("start"))
     # Where records end with CRLF, Spark's reader turns each such line break into LF.
     record = F.col("record")
     plain = F.replace(F.left(record, F.length(record) - 1), F.lit("\r\n"), F.lit("\n"))
-    return records.where(~record.isin("", "\r")).withColumn("record", F.when(record.endswith("\r"), plain).otherwise(record))
+    filled = records.where(~record.isin("", "\r"))
+    return filled.withColumn("record", F.when(record.endswith("\r"), plain).otherwise(record))
 
 
 def read_in_splits(

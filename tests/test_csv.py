@@ -103,7 +103,8 @@ def test_spreadsheet_exports_mix_line_ends_and_may_start_with_a_mark(spark, tmp_
 
 
 def test_a_failed_rerun_leaves_the_earlier_table_and_export(spark, tmp_path):
-    store, broken = TableStore(spark, str(tmp_path)), spark.range(9).selectExpr("IF(id = 8, raise_error('lost'), id) id")
+    store = TableStore(spark, str(tmp_path))
+    broken = spark.range(9).selectExpr("IF(id = 8, raise_error('lost'), id) id")
     store.write("table", spark.range(3))
     write_csv(spark.range(3), tmp_path, "export")
     for write in (lambda: store.write("table", broken), lambda: write_csv(broken, tmp_path, "export")):

@@ -13,7 +13,8 @@ from talentloom.runtime import settings
 from talentloom.sources.csv import read_csv_inferred, read_csv_text, read_csv_typed
 
 SCHEMA = "id int, title string, note string, score double"
-FIELDS = ["plain", "", "a,b", 'say "hi"', "two\nlines", "\n\n", '"\n"', "1,x,y,2\n" * 3, " 長い\n" * 90, "cr\r\nlf", '",', "back\\"]
+FIELDS = ["plain", "", "a,b", 'say "hi"', "two\nlines", "\n\n", '"\n"', "1,x,y,2\n" * 3]
+FIELDS += [" 長い\n" * 90, "cr\r\nlf", '",', "back\\"]
 
 
 def in_splits_of(spark, size: int):
@@ -22,7 +23,7 @@ def in_splits_of(spark, size: int):
 
 def content(n_records: int, record_end: str, seed: int = 0) -> str:
     rng, text = random.Random(seed), io.StringIO()
-    rows = [(number, rng.choice(FIELDS), rng.choice(FIELDS), rng.choice([1.5, "NaN", ""])) for number in range(n_records)]
+    rows = [(n, rng.choice(FIELDS), rng.choice(FIELDS), rng.choice([1.5, "NaN", ""])) for n in range(n_records)]
     csv.writer(text, lineterminator=record_end).writerows([("id", "title", "note", "score"), *rows])
     return text.getvalue()
 
@@ -34,7 +35,7 @@ def listed(df) -> list[str]:
 @pytest.mark.parametrize(("record_end", "split_bytes"), [("\n", 311), ("\r\n", 2500)])
 def test_one_file_is_read_by_many_tasks_and_gives_the_same_rows(spark, tmp_path, record_end, split_bytes):
     odd = ['900,5" disk,x,1', "", '901,stray"quote,"then\nopen",2', "902,no line end,,3"]
-    (path := tmp_path / "t.csv").write_bytes(("﻿" + content(80, record_end) + record_end.join(odd)).encode())
+    (path := tmp_path / "t.csv").write_bytes(("\ufeff" + content(80, record_end) + record_end.join(odd)).encode())
     whole = read_csv_typed(spark, str(path), SCHEMA)
     with in_splits_of(spark, split_bytes), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         shared = read_csv_typed(spark, str(path), SCHEMA)

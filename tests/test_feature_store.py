@@ -137,7 +137,8 @@ def test_one_request_reads_one_file_of_each_block_and_gets_the_same_features(spa
     request = requests.where(F.col("row_no") == expected["row_no"])
     alone = join_stored_blocks(blocks, request, FEATURE_BLOCKS, request.select("employee_id"))
     assert records(alone) == [expected]
-    assert sum("/blocks/" in path for path in alone.inputFiles()) == len(FEATURE_BLOCKS) < len(everyone.inputFiles()) / 6
+    opened = [path for path in alone.inputFiles() if "/blocks/" in path]
+    assert len(opened) == len(FEATURE_BLOCKS) < len(everyone.inputFiles()) / 6
     assert blocks.look_up(["overtime_summary"], requests.select("employee_id").limit(0))[0].isEmpty()
 
 

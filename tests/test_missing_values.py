@@ -27,7 +27,7 @@ ONE_SPLIT = Boosting(max_depth=1, min_leaf_rows=1, feature_share=1.0, max_rounds
 
 def table_where(spark, target: str, gap_every: int = 5):
     signed = f"IF(id % {gap_every} = 0, NULL, double(id % 21 - 10)) AS signed"
-    rows = spark.range(2000).selectExpr("id", "int(id % 2) AS fold", "id % 3 AS always", "double(NULL) AS never", signed)
+    rows = spark.range(2000).selectExpr("id", "int(id % 2) fold", "id % 3 always", "double(NULL) never", signed)
     return rows.withColumn("target", F.expr(f"int({target})"))
 
 
@@ -61,7 +61,8 @@ def test_fills_ignore_the_held_out_fold_and_come_back_with_the_model(spark, stor
     values = [None, float("nan"), float("-inf"), -21.0, 0.0, 1.0]
     later = local_table(spark, [[value] * 3 for value in values], ", ".join(f"{name} double" for name in FEATURES))
     scored = model.classify(model.inputs(ENCODING.apply(later, [])))
-    always, signed, scores = zip(*scored.select(*map(ENCODING.inputs_for, ("always", "signed")), "prediction").collect())
+    shown = scored.select(*map(ENCODING.inputs_for, ("always", "signed")), "prediction")
+    always, signed, scores = zip(*shown.collect(), strict=True)
     assert signed == (*[[-21, 21, 1]] * 3, [-21, -21, 0], [0, 0, 0], [1, 1, 0])
     assert (always[0], always[-1]) == ([1, 1, 1], [1, 1, 0])
     assert min(scores[:3]) > 0.5 > max(scores[4:])
@@ -78,7 +79,8 @@ def test_a_features_inputs_gain_and_are_shuffled_together(spark):
 def test_the_job_shows_each_folds_inputs_on_odd_tables(spark, odd_dir, store):
     rows = records(missing_aware_cv_run(spark, odd_dir, store.folder, settings=Boosting(min_leaf_rows=5, max_rounds=3)))
     run = Runs(store)["missing_aware"]
-    pairs = {(row["employee_id"], row["category"]): row for part in read_model_tables(run.tables) for row in records(part)}
+    train, test = map(records, read_model_tables(run.tables))
+    pairs = {(row["employee_id"], row["category"]): row for row in train + test}
     features, by_pair = run.load().encoding.features, defaultdict(dict)
     assert len(features) == 91 and len(rows) == 4 * len(pairs)
     for row in rows:

@@ -130,7 +130,7 @@ def test_the_stored_auc_curves_show_why_each_fold_stopped(spark, learnable_dir,
         assert kept is max(curve, key=lambda row: row["stop_auc"])
         assert [row["round_no"] for row in curve] == list(range(1, model.classifier.getNumTrees + 7))
         own = records(run.tables.read("out_of_fold").where(f"fold = {fold}"))
-        assert kept["model_auc"] == pytest.approx(kept["fold_auc"]) and kept["model_auc"] == pytest.approx(labelled_auc(own))
+        assert kept["model_auc"] == pytest.approx(labelled_auc(own)) == kept["fold_auc"]
         assert Counter(row["target"] for row in own) == {1: kept["positives"], 0: kept["negatives"]}
     monkeypatch.delattr(Boosting, "fit")
     assert stored_runs.run_auc_curves(spark, store.folder, "by auc").count() == len(rows)

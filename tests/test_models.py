@@ -313,6 +313,13 @@ def test_the_text_encoding_tells_headings_apart_and_stops_at_its_limit(spark):
     assert missing.numNonzeros() == 0
 
 
+def test_lines_that_were_split_beforehand_give_the_vector_of_the_whole_text(spark):
+    encoding = TextEncoding(max_tokens=4)
+    parts = local_table(spark, [("a", "x y\nx z w"), ("a b\nc", "x y"), ("", "")], "text string, rest string")
+    whole = encoding.apply(parts.withColumn("text", F.concat_ws("\n", "text", "rest")), [])
+    assert encoding.apply(parts.withColumn("rest", encoding.words(parts.rest)), [], "rest").collect() == whole.collect()
+
+
 def test_pretrained_models_must_fit_in_memory_together(table, tmp_path, monkeypatch):
     # Made-up content: the sizes are checked before any file is parsed.
     (tmp_path / "fold.onnx").write_bytes(bytes(60))

@@ -72,7 +72,7 @@ def test_the_step_keeps_its_settings_and_comes_before_the_mean(store, table):
     assert Run(store).load().score(table).first().prediction == 0.625
 
 
-@pytest.mark.parametrize("make_step", [lambda: lambda scored: scaled(scored), lambda: partial(scaled, factor=F.lit(0.5))])
+@pytest.mark.parametrize("make_step", [lambda: lambda rows: scaled(rows), lambda: partial(scaled, factor=F.lit(0.5))])
 def test_a_step_that_cannot_be_stored_must_be_given_again(store, table, make_step):
     Run(store).save(MODELS, {}, step := make_step())
     with pytest.raises(StepNotRestoredError, match="Pass it again"):
@@ -95,7 +95,8 @@ def test_a_step_that_is_gone_fails_and_a_plain_run_takes_none(store):
 @pytest.fixture(scope="module")
 def hooked(spark, learnable_dir, tmp_path_factory):
     """An output folder with a run that ranks each model's scores, and what that run returned."""
-    store, settings = TableStore(spark, str(tmp_path_factory.mktemp("hooked"))), Boosting(min_leaf_rows=10, max_rounds=4)
+    store = TableStore(spark, str(tmp_path_factory.mktemp("hooked")))
+    settings = Boosting(min_leaf_rows=10, max_rounds=4)
     return store, records(basic_model.cv_run_with_hooks(spark, learnable_dir, store.folder, settings=settings))
 
 
