@@ -2,12 +2,13 @@
 
 A shortest passage of a region stays open if it has an uncut word, and if earlier regions together have its first and
 last shingle and so many of the others that one of them could be similar enough. That rules out what merely overhangs a
-repeat, holds a common line, or is edited too much. An edit leaves one half of such a passage whole. So each half with
-the shingle at the other end makes a key by which partners are looked up, which is rare unless the passage is common.
+repeat, holds a common line, or is edited too much. An edit cannot remove two shingles that lie far apart, so a partner
+has one of two *probes*. These are the passage's shingles that were first seen latest, which tend to be its rarest.
 
 Regions lie in tiles of bounded size, and a tile with many visitors is copied into several lanes. An open region first
-visits the tile of its earliest possible partner, which settles most near copies, and then every tile that has a key it
-still asks for.
+visits the tile of the document that first had one of its probes, which settles most near copies, and then every tile
+that has a probe it still asks for. There, passages are looked up by each half together with the shingle at the other
+end, as an edit leaves one half whole.
 
 This finds every verbatim repeat, and every shortest passage that an earlier document has with one stretch replaced, or
 with one word more or less. With the default settings, no further edit fits between the same two ends.
@@ -26,11 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentloom.llm.alignment import ROUNDING, hull, jaccard
-from talentloom.llm.arrays import GOLDEN, as_lists, bounds_of, mix, ranges, rows_of, run_starts
+from talentloom.llm.arrays import GOLDEN, as_lists, bounds_of, ranges, rows_of, run_starts
 from talentloom.llm.compact_windows import overlap_depth
 from talentloom.llm.corpus import Batches, Steps, map_batches
 from talentloom.llm.first_holders import HolderSearch
-from talentloom.runtime import spread
+from talentloom.runtime import broadcast_if_small, spread
 
 if TYPE_CHECKING:
     from talentloom.llm.passages import PassageMatching, Stretch
@@ -55,20 +56,35 @@ def _core(matching: PassageMatching) -> int:
     return max(matching.min_shingles - 1, 1)
 
 
+def _longest_edit(matching: PassageMatching) -> int:
+    """The most shingles in which similar shortest passages can differ."""
+    return int(matching.min_shingles * (1 - matching.threshold) / (1 + matching.threshold))
+
+
 def _half(matching: PassageMatching) -> int:
-    """How many shingles lie on one side, at least, of the longest stretch in which shortest passages can differ."""
-    differing = int(matching.min_shingles * (1 - matching.threshold) / (1 + matching.threshold))
-    return max((_core(matching) - differing) // 2, 1)
+    """How many shingles of a core lie on one side of an edit, at least."""
+    return max((_core(matching) - _longest_edit(matching)) // 2, 1)
 
 
-def _half_keys(shingles: np.ndarray, at: np.ndarray, heads: np.ndarray, tails: np.ndarray, half: int) -> np.ndarray:
-    """The rows ``key`` and ``head``, for each half of some passages of which none of the places ``at`` is missing."""
-    values = shingles.view(np.uint64) >> 1
-    sums, keyed = np.cumulative_sum(values, include_initial=True), []
-    for side, (firsts, other_ends) in enumerate([(heads, tails), (tails + 1 - half, heads)]):
-        keys = mix((sums[firsts + half] - sums[firsts] + np.uint64(side)) * GOLDEN + values[other_ends])
-        keyed.append(np.array([keys.view(np.int64), heads])[:, at[firsts + half - 1] - at[firsts] == half - 1])
-    return np.hstack(keyed)
+def _half_keys(shingles: np.ndarray, heads: np.ndarray, tails: np.ndarray, half: int) -> np.ndarray:
+    """Two keys in a row for each passage: of its first half with its last shingle, and the other way round."""
+    sums = np.cumulative_sum(shingles, include_initial=True)
+    halves = np.column_stack([sums[heads + half] - sums[heads], sums[tails + 1] - sums[tails + 1 - half] + 1])
+    return (halves * GOLDEN + shingles[np.column_stack([tails, heads])]).ravel()
+
+
+def _probes(at: np.ndarray, newness: np.ndarray, heads: np.ndarray, matching: PassageMatching) -> np.ndarray:
+    """For passages among the seen shingles ``at`` some places, two of them that no single edit removes both.
+
+    A passage with an unseen shingle has its edit there, and then one that is far enough from it serves as both.
+    """
+    steps, each = np.arange(matching.min_shingles), np.arange(len(heads))
+    rows = at.searchsorted(at[heads, None] + steps)
+    is_seen = at[rows] == at[heads, None] + steps
+    first = np.where(is_seen, newness[rows], -1).argmax(axis=1)
+    is_far = abs(steps - first[:, None]) >= _longest_edit(matching)
+    second = np.where(is_seen & is_far, newness[rows], -1).argmax(axis=1)
+    return np.column_stack([rows[each, first], rows[each, np.where((is_far & ~is_seen).any(axis=1), first, second)]])
 
 
 def _row_jaccards(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
@@ -98,19 +114,19 @@ def _shingles_of(matching: PassageMatching, regions: pa.RecordBatch) -> np.ndarr
     return entries
 
 
-def _keys_of_tile(matching: PassageMatching, tile: int, shingles: np.ndarray, first_ids: np.ndarray) -> dict:
-    """The regions that could be or have a partner, with the keys first ``held`` by each in its tile, and its ``asks``.
+def _open_passages(matching: PassageMatching, tile: int, shingles: np.ndarray, first_ids: np.ndarray) -> dict:
+    """The regions that could be or have a partner, with the shingles first ``held`` by each in its tile.
 
-    An ask is three numbers: the key, the passage's first shingle, and how many shingles its partner has after the
-    indexed ones or, if negative, before them.
+    A region's ``asks`` are three numbers for each open passage: its two probes, and the place of its first shingle.
+    Its ``leader`` is the earliest document that had one of those probes.
     """
     order = np.lexsort([shingles[name] for name in ("place", "start", "id")])
     order = order[run_starts(*(shingles[name][order] for name in ("place", "start", "id")))]
     keys, ids, starts, places, is_open = (shingles[name][order] for name in _SHINGLE.names)
     bounds = np.append(run_starts(ids, starts), len(ids))
-    size, core, half = matching.min_shingles, _core(matching), _half(matching)
-    region, by_key = rows_of(bounds), np.argsort(keys >> 1, kind="stable")
-    at, again = (region << 32) + places, np.flatnonzero(np.diff(keys[by_key] >> 1) == 0)
+    size, core, keys, first_ids = matching.min_shingles, _core(matching), keys >> 1, first_ids[order]
+    region, by_key = rows_of(bounds), np.argsort(keys, kind="stable")
+    at, again = (region << 32) + places, np.flatnonzero(np.diff(keys[by_key]) == 0)
     earlier, later = at[by_key[again]], at[by_key[again + 1]]
 
     def passages(among: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,26 +141,26 @@ def _keys_of_tile(matching: PassageMatching, tile: int, shingles: np.ndarray, fi
         fits = _could_be_similar(common, length - present, (core - present).clip(0), matching.threshold)
         return among[first[fits]], among[last[first[fits]]]
 
-    held = _half_keys(keys, at, *passages(np.arange(len(keys)), core), half)
-    held = held[:, np.argsort(held[1], kind="stable")]
-    first_held = held[:, np.sort(np.unique(held[0], return_index=True)[1])]
-    is_seen = first_ids[order] < ids
-    uncut, asks = bounds_of(is_open & is_seen), []
-    heads, tails = passages(np.flatnonzero(is_seen), size)
-    heads, tails = (ends[uncut[tails + 1] > uncut[heads]] for ends in (heads, tails))
-    for extra in range(-min(_MOST_EXTRA, size - half), min(_MOST_EXTRA, size - half) + 1):
-        asked, inner_heads = _half_keys(keys, at, heads - min(extra, 0), tails - max(extra, 0), half)
-        asks.append([asked, inner_heads + min(extra, 0), np.full(len(asked), extra)])
-    asks = np.hstack(asks).T
-    asks = asks[np.argsort(asks[:, 1], kind="stable")]
-    needed, ask_bounds = np.union1d(region[held[1]], region[asks[:, 1]]), 3 * asks[:, 1].searchsorted(bounds)
-    asks[:, 1] = places[asks[:, 1]]
+    is_held = overlap_depth(*passages(np.arange(len(keys)), core), np.arange(len(keys))) > 0
+    held = by_key[is_held[by_key]]
+    held = np.sort(held[run_starts(keys[held])])
+    seen, uncut = np.flatnonzero(first_ids < ids), bounds_of(is_open & (first_ids < ids))
+    heads, tails = passages(seen, size)
+    heads = heads[uncut[tails + 1] > uncut[heads]]
+    seen_at, newness = at[seen], np.unique(first_ids[seen], return_inverse=True)[1]
+    some_heads = np.array_split(seen.searchsorted(heads), len(heads) // _COMPARISONS_AT_ONCE + 1)
+    probes = seen[np.vstack([_probes(seen_at, newness, some, matching) for some in some_heads])]
+    leaders = ids[bounds[:-1]]
+    np.minimum.at(leaders, region[heads], first_ids[probes].min(axis=1))
+    needed = np.union1d(region[is_held], region[heads])
+    asks = np.column_stack([keys[probes], places[heads]])
     return {
         "doc_id": ids[bounds[needed]],
         "start": starts[bounds[needed]].astype(np.int64),
         "tile": np.full(len(needed), tile),
-        "held": as_lists(first_held[0], first_held[1].searchsorted(bounds)).take(needed),
-        "asks": as_lists(asks.ravel(), ask_bounds).take(needed),
+        "leader": leaders[needed],
+        "held": as_lists(keys[held], held.searchsorted(bounds)).take(needed),
+        "asks": as_lists(asks.ravel(), 3 * heads.searchsorted(bounds)).take(needed),
     }
 
 
@@ -161,12 +177,16 @@ class Tile:
         before, after = (sums.take(places, mode="clip") for places in (heads - _MOST_EXTRA, heads + size + _MOST_EXTRA))
         contents = after - before + self._shingles[heads] * GOLDEN
         heads = np.sort(heads[np.unique(contents, return_index=True)[1]])
-        keyed = _half_keys(self._shingles, np.arange(len(self._shingles)), heads, heads + size - 1, _half(matching))
-        self._keys, self._heads = keyed.take(np.argsort(keyed[0], kind="stable"), axis=1)
+        keys = _half_keys(self._shingles, heads, heads + size - 1, _half(matching))
+        order = np.argsort(keys, kind="stable")
+        self._keys, self._heads = keys[order], heads[order // 2]
+
+    def _similar(self, mine: np.ndarray, first: np.ndarray, there: np.ndarray, extra: np.ndarray) -> np.ndarray:
+        """The ranges of my passages that are similar to those ``there``, and have the same two ends.
 
-    def _similar(self, mine: np.ndarray, asks: np.ndarray, there: np.ndarray) -> np.ndarray:
-        """The ranges of the asks that are similar to the passages ``there``, and have the same two ends."""
-        size, threshold, (_, first, extra) = self._matching.min_shingles, self._matching.threshold, asks.T
+        A partner has ``extra`` shingles after its core or, if that is negative, before it.
+        """
+        size, threshold = self._matching.min_shingles, self._matching.threshold
         their_ends = there + _core(self._matching) + extra.clip(min=0)
         found = np.column_stack([first, first + size, there + extra.clip(max=0), their_ends])
         # The shorter passage repeats its last shingle, which leaves its set as it is.
@@ -191,21 +211,25 @@ class Tile:
         Each ask tries its earliest holder first, and then ever more of the others at once.
         """
 
-        def is_open(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        def is_open(firsts: np.ndarray) -> np.ndarray:
             words = bounds_of(uncut)
-            return words[ends + self._matching.width - 1] > words[firsts]
+            return words[firsts + self._matching.min_words] > words[firsts]
 
         passages, at_once, earlier = [], 1, self._bounds[self._ids.searchsorted(doc_id)]
-        ends = asks[:, 1] + self._matching.min_shingles
-        low, high = (self._keys.searchsorted(asks[:, 0], side) for side in ("left", "right"))
+        size, half = self._matching.min_shingles, _half(self._matching)
+        reach = min(_MOST_EXTRA, size - half)
+        extras, heads = (grid.ravel() for grid in np.meshgrid(np.arange(-reach, reach + 1), asks[:, 2]))
+        keys = _half_keys(region.shingles, heads - extras.clip(max=0), heads + size - 1 - extras.clip(min=0), half)
+        extras, heads = extras.repeat(2), heads.repeat(2)
+        low, high = (self._keys.searchsorted(keys, side) for side in ("left", "right"))
         waiting = np.flatnonzero(low < high)
-        while len(waiting := waiting[(self._heads[low[waiting]] < earlier) & is_open(asks[waiting, 1], ends[waiting])]):
+        while len(waiting := waiting[(self._heads[low[waiting]] < earlier) & is_open(heads[waiting])]):
             counts = np.minimum((high - low)[waiting], min(at_once, _COMPARISONS_AT_ONCE // len(waiting) + 1))
-            holders = self._heads[ranges(low[waiting], counts)]
-            found = self._similar(region.shingles, asks[np.repeat(waiting, counts)], holders)
+            tried, holders = np.repeat(waiting, counts), self._heads[ranges(low[waiting], counts)]
+            found = self._similar(region.shingles, heads[tried], holders, extras[tried])
             member = self._bounds.searchsorted(found[:, 2], "right") - 1
             usable = found[:, 3] <= np.minimum(self._bounds[member + 1], earlier)
-            while (usable := usable & is_open(found[:, 0], found[:, 1])).any():
+            while (usable := usable & is_open(found[:, 0])).any():
                 chosen = member[usable].min()
                 (source_id, source), origin = self._members[chosen], self._bounds[chosen]
                 for first, end, *theirs, similarity in self._fused(region.shingles, found[usable & (member == chosen)]):
@@ -215,7 +239,7 @@ class Tile:
                 usable &= member != chosen
             low[waiting] += counts
             waiting, at_once = waiting[low[waiting] < high[waiting]], min(32 * at_once, _COMPARISONS_AT_ONCE)
-        return passages, asks[is_open(asks[:, 1], ends)]
+        return passages, asks[is_open(asks[:, 2])]
 
 
 def _meet(asking: DataFrame, visits: DataFrame, members: DataFrame, matching: PassageMatching) -> DataFrame:
@@ -243,32 +267,25 @@ def _meet(asking: DataFrame, visits: DataFrame, members: DataFrame, matching: Pa
     return map_batches(loaded, search, f"doc_id long, start long, found array<struct<{PASSAGE}>>, asks array<long>")
 
 
-def _asked_keys(regions: DataFrame) -> DataFrame:
-    keys = F.array_distinct(F.filter("asks", lambda _, place: place % 3 == 0))
-    return regions.select(*_REGION, F.explode(keys).alias("key"))
-
-
 def further_passages(regions: DataFrame, matching: PassageMatching, buckets: int, steps: Steps) -> DataFrame:
     """The further passages of a stored table of ``doc_id``, ``start``, ``text`` and the ``passages`` found so far."""
     search = HolderSearch(_SHINGLE, partial(_shingles_of, matching))
-    ddl = "doc_id long, start long, tile long, held array<long>, asks array<long>"
-    keyed = steps.store(search.run(regions, buckets, partial(_keys_of_tile, matching), ddl))
-    if keyed.where(F.size("asks") > 0).isEmpty():
+    ddl = "doc_id long, start long, tile long, leader long, held array<long>, asks array<long>"
+    keyed = steps.store(search.run(regions, buckets, partial(_open_passages, matching), ddl))
+    is_asking = F.size("asks") > 0
+    if keyed.where(is_asking).isEmpty():
         return regions.select("doc_id", F.inline("passages")).limit(0)
     members = steps.store(regions.join(keyed.drop("held"), _REGION).dropDuplicates(_REGION))
-    held = keyed.select("tile", F.col("doc_id").alias("holder"), F.explode("held").alias("key"))
-    index = steps.store(held.join(_asked_keys(keyed).select("key").distinct(), "key", "semi"))
-
-    def earlier_holders(asking: DataFrame, holders: DataFrame) -> DataFrame:
-        return _asked_keys(asking).join(holders, "key").where(F.col("holder") < F.col("doc_id"))
 
-    earliest = F.min(F.struct("holder", "tile")).alias("earliest")
-    leaders = index.groupBy("key").agg(earliest).select("key", "earliest.*")
-    asking = members.where(F.size("asks") > 0)
-    visits = earlier_holders(asking, leaders).groupBy(_REGION).agg(earliest).select(*_REGION, "earliest.tile")
+    homes = members.groupBy(F.col("doc_id").alias("leader")).agg(F.min("tile").alias("home"))
+    asking = members.where(is_asking)
+    visits = asking.join(homes, "leader", "left").select(*_REGION, F.coalesce("home", "tile").alias("tile"))
     met = steps.store(_meet(asking, visits, members, matching))
 
-    asking = met.where(F.size("asks") > 0)
-    visits = earlier_holders(asking, index).select(*_REGION, "tile").distinct()
-    asking = asking.join(members.drop("asks"), _REGION).withColumn("passages", F.concat("passages", "found"))
-    return met.union(_meet(asking.drop("found"), visits, members, matching)).select("doc_id", F.inline("found"))
+    probes = F.array_distinct(F.filter("asks", lambda _, place: place % 3 < 2))
+    wanted = broadcast_if_small(met.select(*_REGION, F.explode(probes).alias("key")))
+    held = keyed.select("tile", F.col("doc_id").alias("holder"), F.explode("held").alias("key"))
+    visits = steps.store(held.join(wanted, "key").where("holder < doc_id").select(*_REGION, "tile").distinct())
+    asking = met.where(is_asking).join(members.drop("asks"), _REGION)
+    asking = asking.withColumn("passages", F.concat("passages", "found")).drop("found")
+    return met.union(_meet(asking, visits, members, matching)).select("doc_id", F.inline("found"))
