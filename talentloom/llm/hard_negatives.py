@@ -7,7 +7,8 @@ of candidates if it can no longer be among the best in any window of scores. The
 
 One scan finds an anchor's positives, with a single window that is open on both sides. A second finds its negatives,
 with a window below each positive's score. The blocks are written once and never shuffled again: the anchors come to
-them, in batches of bounded size, and only each block's best rows travel on.
+them, in batches of bounded size. What a task has found in one block narrows the windows for its next, and only the
+task's best rows travel on.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentloom.llm.arrays import chunk_bounds
+from talentloom.llm.arrays import chunk_bounds, ranges, run_starts
 from talentloom.llm.corpus import Batches, Steps, map_batches
 from talentloom.operators.ranking import top_k_per_group
 from talentloom.operators.relational import union_many
@@ -32,7 +33,7 @@ from talentloom.operators.relational import union_many
 MAX_SCORE = 1 << 61
 
 _BLOCK = "ids binary, labels array<string>, label_codes binary, value_type string, columns binary"
-_HITS = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
+_HITS = ("anchor_id", "positive_id", "positive_score", "vec_id", "score")
 _DIMENSIONS_PER_STEP = 8
 # Picking rows out of a column costs more than reading all of it, until only about this share of them is left.
 _SPARSE_SHARE = 0.2
@@ -173,18 +174,28 @@ def _column_blocks(rows: DataFrame, n_values: int, mining: Mining) -> DataFrame:
     return map_batches(_one_row_per_id(dealt), pack, _BLOCK)
 
 
-def _hits_in_block(stored: dict, anchors: Sequence[Anchor], same_label: bool, k: int) -> np.ndarray:
+def _hits_in_block(stored: dict, anchors: Sequence[Anchor], same_label: bool, k: int, floors: dict) -> list[np.ndarray]:
+    """The block's best rows as ``_HITS``. Those of a window must reach its entry in ``floors``, if it has one."""
     ids, codes = np.frombuffer(stored["ids"], np.int64), np.frombuffer(stored["label_codes"], np.int32)
     block = ColumnBlock(np.frombuffer(stored["columns"], stored["value_type"]).reshape(-1, len(ids)))
-    code_of = {label: code for code, label in enumerate(stored["labels"])}
-    hits = [np.empty((5, 0), np.int64)]
+    code_of, hits = {label: code for code, label in enumerate(stored["labels"])}, []
     for anchor in anchors:
         candidates = ((codes == code_of.get(anchor.label, -1)) == same_label) & (ids != anchor.vec_id)
-        for window, (places, scores) in zip(anchor.windows, block.scan(anchor.vector, candidates, anchor.windows, k)):
-            found = np.empty((5, len(places)), np.int64)
-            found.T[:, :3], found[3], found[4] = (anchor.vec_id, *window[2:]), ids[places], scores
-            hits.append(found)
-    return np.hstack(hits)
+        windows = [own._replace(low=floors.get((anchor.vec_id, own.positive_id), own.low)) for own in anchor.windows]
+        for window, (places, scores) in zip(windows, block.scan(anchor.vector, candidates, windows, k), strict=True):
+            owner = anchor.vec_id, window.positive_id, window.positive_score
+            hits.append(np.array(np.broadcast_arrays(*owner, ids[places], scores), np.int64))
+    return hits
+
+
+def _best_hits(hits: np.ndarray, k: int) -> tuple[np.ndarray, dict]:
+    """The ``k`` best hits of each window, and for each window that has so many, the lowest of their scores."""
+    anchor_ids, positive_ids, _, ids, scores = hits
+    hits = hits[:, np.lexsort((ids, -scores, positive_ids, anchor_ids))]
+    starts = run_starts(hits[0], hits[1])
+    sizes = np.minimum(np.diff(starts, append=hits.shape[1]), k)
+    lowest = hits[:, starts[sizes == k] + k - 1].T.tolist()
+    return hits[:, ranges(starts, sizes)], {(anchor, positive): score for anchor, positive, *_, score in lowest}
 
 
 def _best_rows(blocks: DataFrame, anchors: Sequence[Anchor], same_label: bool, k: int, steps: Steps) -> DataFrame:
@@ -192,12 +203,13 @@ def _best_rows(blocks: DataFrame, anchors: Sequence[Anchor], same_label: bool, k
     shared = blocks.sparkSession.sparkContext.broadcast(anchors)
 
     def search(batches: Batches):
-        for batch in batches:
-            for row in range(len(batch)):
-                hits = _hits_in_block(batch.slice(row, 1).to_pylist()[0], shared.value, same_label, k)
-                yield dict(zip(_HITS.split()[::2], hits, strict=True))
+        best, floors = np.empty((len(_HITS), 0), np.int64), {}
+        for stored in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+            found = _hits_in_block(stored, shared.value, same_label, k, floors)
+            best, floors = _best_hits(np.hstack([best, *found]), k)
+        yield dict(zip(_HITS, np.ascontiguousarray(best), strict=True))
 
-    hits = map_batches(blocks, search, _HITS)
+    hits = map_batches(blocks, search, ", ".join(f"{name} long" for name in _HITS))
     try:
         return steps.store(top_k_per_group(hits, ["anchor_id", "positive_id"], [F.desc("score"), "vec_id"], k, "rank"))
     finally:
