@@ -16,7 +16,6 @@ import io
 import math
 import sys
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass, fields, replace
 from functools import cache, cached_property
 from itertools import product
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 
 from talentloom.llm.arrays import bounds_of, flat_bytes, ranges, row_sums, rows_of, text_chunks
 from talentloom.llm.corpus import Batches, map_batches, texts_of
-from talentloom.operators.ranking import top_k_per_group
+from talentloom.runtime import collect_at_most, local_table
 from talentloom.sources import files
 
 UNDETERMINED = "und"
@@ -47,7 +46,7 @@ _CALIBRATION_SHARE = 8
 class LanguageTraining:
     """How a model is trained.
 
-    It learns from at most ``max_rows`` whole documents, an equal share for each language. One in eight of them is kept
+    It learns from at most ``max_rows`` whole documents, about as many for each language. One in eight of them is kept
     for calibration, where at least ``precision`` of the accepted predictions must be right. A small sample is gone
     through more than ``epochs`` times, until ``min_steps`` steps are taken.
     """
@@ -256,23 +255,29 @@ def fit_language_model(texts: pa.Array, languages: np.ndarray, training: Languag
     known, bounds = np.unique(languages[has_letter]), bounds_of(sizes)
     calibrates = np.zeros(len(languages), bool)
     for language in known:
-        calibrates[np.flatnonzero(has_letter & (languages == language))[_CALIBRATION_SHARE - 1 :: _CALIBRATION_SHARE]] = 1
+        own = np.flatnonzero(has_letter & (languages == language))
+        calibrates[own[_CALIBRATION_SHARE - 1 :: _CALIBRATION_SHARE]] = True
     starts = _snippet_starts(characters, bounds, rng)
     document = bounds.searchsorted(starts, "right") - 1
-    snippets = _Snippets(characters, starts, np.diff(starts, append=bounds[-1]), known.searchsorted(languages)[document])
+    labels = known.searchsorted(languages)[document]
+    snippets = _Snippets(characters, starts, np.diff(starts, append=bounds[-1]), labels)
     model = _trained(snippets[(has_letter & ~calibrates)[document]], known, training, rng)
     return _calibrated(model, snippets[calibrates[document]], training.precision) if calibrates.any() else model
 
 
 def _sample(docs: DataFrame, training: LanguageTraining) -> DataFrame:
-    """At most ``max_rows`` labelled documents. They are drawn by their ids, so that no other text moves."""
+    """At most ``max_rows`` labelled documents. They are drawn by their ids, so that no other text moves.
+
+    A document's hash times the size of its language is about its rank in that language. So the lowest of those products
+    give all languages equal shares, without any language being gathered in a task.
+    """
     labelled = texts_of(docs, F.col("lang").cast("string")).where(F.col("lang").isNotNull())
-    n_languages = labelled.select("lang").distinct().count()
-    if n_languages > training.max_rows:
-        raise ValueError(f"A sample of {training.max_rows} documents cannot hold {n_languages} languages.")
-    draw = F.xxhash64(F.lit(training.seed), "doc_id")
-    quota = training.max_rows // max(n_languages, 1)
-    drawn = top_k_per_group(labelled.select("doc_id", "lang").distinct(), ["lang"], [draw, "doc_id"], quota)
+    ids = labelled.select("doc_id", "lang").distinct()
+    if (sizes := collect_at_most(ids.groupBy("lang").count(), training.max_rows)) is None:
+        raise ValueError(f"A sample of {training.max_rows} documents cannot hold all languages.")
+    sized = ids.join(F.broadcast(local_table(docs.sparkSession, sizes, "lang string, size double")), "lang")
+    rank = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "doc_id"), 1) * F.col("size")
+    drawn = sized.orderBy(rank, "doc_id", "lang").limit(training.max_rows)
     chosen = labelled.join(F.broadcast(drawn), ["doc_id", "lang"], "semi")
     return chosen.groupBy("doc_id", "lang").agg(F.max("text").alias("text"))
 
