@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentloom.llm.arrays import whole_runs
-from talentloom.llm.corpus import Batches, Steps, map_batches
+from talentloom.llm.corpus import Batches, Steps, join_counted, map_batches
 
 _LINK_BYTES_AT_ONCE = 16 << 20
 
@@ -45,12 +45,11 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
         forest = steps.store(map_batches(owned, _unite, "id long, parent long"))
         # A parent claims to be its own root. A node is settled when all claims about it agree.
         claims = forest.union(forest.select("parent", "parent"))
-        nodes = steps.store(
-            claims.groupBy("id").agg(F.min("parent").alias("component"), F.max("parent").alias("rival"))
-        )
+        extremes = F.min("parent").alias("component"), F.max("parent").alias("rival")
+        nodes = steps.store(claims.groupBy("id").agg(*extremes, F.count("*").alias("count")))
         unsettled = nodes.where(F.col("component") != F.col("rival"))
         if unsettled.count() == 0:
             return nodes.select("id", "component")
-        shortcuts = unsettled.select(F.col("id").alias("parent"), "component")
-        shortened = forest.join(shortcuts, "parent", "left")
+        shortcuts = unsettled.select(F.col("id").alias("parent"), "component", "count")
+        shortened = join_counted(forest, shortcuts, "parent", "left")
         forest = shortened.select("id", F.coalesce("component", "parent").alias("parent"))

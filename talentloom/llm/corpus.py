@@ -18,6 +18,12 @@ Batches = Iterator[pa.RecordBatch]
 # A table of a few numbers per row takes about 100 MB when broadcast with this many rows.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# A key is hot if it has so large a share of the rows that only this many keys can have it.
+MAX_HOT_KEYS = 100_000
+
+# How many narrow rows of one key may meet in a task.
+LANE_ROWS = 100_000
+
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -50,6 +56,33 @@ def sent_to_texts(narrow: DataFrame, made_from: DataFrame | None = None) -> Data
     return F.broadcast(narrow) if (made_from or narrow).count() <= MAX_BROADCAST_ROWS else narrow
 
 
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a stored table of one narrow row per key, whose ``count`` is that key's number of rows.
+
+    A table of up to ``MAX_HOT_KEYS`` rows is broadcast. Of a larger one only the hot keys are, so that their rows stay
+    spread as they lie while the others are shuffled.
+    """
+    n_keys, n_rows = counted.agg(F.count("*"), F.sum("count")).first()
+    if n_keys <= MAX_HOT_KEYS:
+        return rows.join(F.broadcast(counted), key, how)
+    hot = F.broadcast(counted.where(F.col("count") * MAX_HOT_KEYS >= n_rows))
+    return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "anti").join(counted, key, how))
+
+
+def join_in_lanes(rows: DataFrame, partners: DataFrame, key: str, steps: Steps) -> DataFrame:
+    """An inner join of two stored tables of narrow rows, where a hot key of ``rows`` may have several ``partners``.
+
+    Few partners are broadcast. Otherwise a key's rows are dealt into lanes, and its partners are repeated for each.
+    """
+    if partners.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(partners), key)
+    counted = steps.store(rows.groupBy(key).count().join(partners.select(key).distinct(), key))
+    n_lanes = F.ceil(F.col("count") / LANE_ROWS)
+    dealt = join_counted(rows, counted, key).withColumn("lane", F.pmod(F.xxhash64(*rows.columns), n_lanes))
+    repeated = partners.join(counted, key).withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    return dealt.drop("count").join(repeated.drop("count"), [key, "lane"]).drop("lane")
+
+
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, where Spark would otherwise compute ``value`` anew for each element inside a lambda."""
     return F.transform(F.array(value), use)[0]

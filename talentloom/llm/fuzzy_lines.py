@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from talentloom.llm.arrays import GOLDEN, bounds_of, flat_bytes, mix, shingles
 from talentloom.llm.collisions import entries_with_shared_keys
 from talentloom.llm.components import connected_components
-from talentloom.llm.corpus import Steps, evaluated_once, require_one_text_per_id, texts_of
+from talentloom.llm.corpus import Steps, evaluated_once, join_counted, require_one_text_per_id, sent_to_texts, texts_of
 from talentloom.llm.linking import jaccard_comparison, link_within_groups
 
 _BAND_ENTRY = np.dtype([("key", "<i8"), ("id", "<i8")])
@@ -100,27 +100,45 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line"))
 
 
+def _payloads(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id`` and ``payload`` of the lines that a stored table wants. Each is read from its ``first`` place alone."""
+    asked = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list("first.line_no").alias("asked"))
+    lines = evaluated_once(F.split("text", "\n"), lambda parts: F.transform("asked", lambda number: parts[number]))
+    found = texts.join(sent_to_texts(asked, made_from=wanted), "doc_id").select(F.explode(lines).alias("payload"))
+    return found.distinct().select(F.xxhash64("payload").alias("id"), "payload")
+
+
+def _kept_places(lines: DataFrame, components: DataFrame, steps: Steps) -> DataFrame:
+    """``id``, ``count`` and the first place of its class as ``kept``, for the lines of classes that occur again."""
+    classified = lines.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    classified = steps.store(classified)
+    classes = classified.groupBy("component").agg(F.min("first").alias("kept"), F.sum("count").alias("count"))
+    members = classified.select("component", "id", F.col("count").alias("copies"))
+    repeated = join_counted(members, steps.store(classes.where(F.col("count") > 1)), "component")
+    return steps.store(repeated.select("id", F.col("copies").alias("count"), "kept"))
+
+
 def duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Each line that is not the first of its class: ``doc_id``, ``line_no``, ``kept_doc_id``, ``kept_line_no``.
 
     Line feeds separate lines, which are numbered from 0 and known by a 64-bit hash. Lines of white space belong to no
     class, so null and empty texts have no duplicates. A line can repeat one of its own document.
+
+    The copies of a line are counted before anything is shuffled, and only one of them is ever moved or compared.
     """
     texts = texts_of(docs)
     require_one_text_per_id(texts)
     with Steps(docs.sparkSession) as steps:
         shared = entries_with_shared_keys(texts, matching.band_entries, _BAND_ENTRY)
         buckets = steps.store(shared.withColumnRenamed("key", "group").distinct())
-        wanted = steps.store(buckets.select("id").distinct())
-        candidates = _lines(texts).join(wanted, "id").groupBy("id").agg(F.first("line").alias("payload"))
+        places, place = steps.store(_lines(texts).drop("line")), F.struct("doc_id", "line_no")
+        lines = steps.store(places.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("count")))
+        wanted = steps.store(lines.join(buckets.select("id").distinct(), "id").select("first"))
         verify = jaccard_comparison(matching.shingles, matching.threshold)
-        links = link_within_groups(buckets, steps.store(candidates), verify, matching.block_size, steps)
+        links = link_within_groups(buckets, steps.store(_payloads(texts, wanted)), verify, matching.block_size, steps)
 
-        classified = _lines(texts).join(connected_components(links, steps), "id", "left")
-        place = F.struct("doc_id", "line_no")
-        places = steps.store(classified.select(F.coalesce("component", "id").alias("class"), "doc_id", "line_no"))
-        firsts = places.groupBy("class").agg(F.min(place).alias("kept"), F.count("*").alias("lines"))
-        repeats = places.join(steps.store(firsts.where(F.col("lines") > 1)), "class").where(place != F.col("kept"))
+        kept_places = _kept_places(lines, connected_components(links, steps), steps)
+        repeats = join_counted(places, kept_places, "id").where(place != F.col("kept"))
         kept = (F.col("kept")[name].alias(f"kept_{name}") for name in ("doc_id", "line_no"))
         return steps.result(repeats.select("doc_id", "line_no", *kept))
 

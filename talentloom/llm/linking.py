@@ -8,7 +8,7 @@ comparison per member however large it is. While many members stay open, another
 a settled one brings in more members, and an open one replaces a leader that was an outlier.
 
 The members that no leader matches are cut into blocks, and meet each other and the settled members in tiles of two
-blocks, so that no task holds more than that.
+blocks, so that no task holds more than that. A leader meets its members in lanes, for the same reason.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentloom.llm.arrays import jaccard_at_least, run_starts, sorted_sets, text_chunks, whole_runs
-from talentloom.llm.corpus import Batches, Steps, map_batches, sent_to_texts
+from talentloom.llm.corpus import Batches, Steps, join_counted, map_batches, sent_to_texts
 
 # Given the places of two members for each of some pairs, tells which pairs are similar.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -29,10 +29,14 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Comparison = Callable[[pa.Array], PairTest]
 
 _TILE = ("group", "low", "high")
+_LANE = ("leader", "lane")
 _TILE_BYTES_AT_ONCE = 1 << 20
 _ROWS_AT_ONCE = 512
 
-# Tiles move a payload once for each open block of its group, and a leader moves two for each open member.
+# Members that meet only a few others travel in parts of a block, down to one of this many.
+_BLOCK_PARTS = 8
+
+# Tiles move a payload once for each open block of its group, and a leader moves each open member's twice.
 # So further leaders are drawn only where all of them together cost less than the tiles that they may save.
 _MAX_LEADERS = 4
 _FEW_OPEN_BLOCKS = 2 * _MAX_LEADERS
@@ -79,23 +83,32 @@ def _search_tiles(tiles: pa.RecordBatch, similar: PairTest) -> Iterator[np.ndarr
         yield links
 
 
-def _matches_of_leaders(members: DataFrame, payloads: DataFrame, compare: Comparison) -> DataFrame:
+def _matches_of_leaders(members: DataFrame, payloads: DataFrame, compare: Comparison, lane_size: float) -> DataFrame:
+    """The members that match their leader. A group's are dealt into lanes, each headed by one copy of the leader."""
+
     def match(batches: Batches):
-        for pairs in _small_batches(batches):
-            similar = compare(pa.concat_arrays([pairs["payload"], pairs["leader_payload"]]))
-            matched = pairs.filter(similar(np.arange(len(pairs)), np.arange(len(pairs)) + len(pairs)))
+        for lanes in whole_runs(_small_batches(batches), _LANE, _TILE_BYTES_AT_ONCE):
+            heads = run_starts(*(lanes[name].to_numpy() for name in _LANE))
+            followers = np.delete(np.arange(len(lanes)), heads)
+            own_heads = heads[heads.searchsorted(followers) - 1]
+            matched = lanes.take(followers[compare(lanes["payload"])(followers, own_heads)])
             yield {"leader": matched["leader"], "id": matched["id"]}
 
-    leaders = payloads.select(F.col("id").alias("leader"), F.col("payload").alias("leader_payload"))
-    pairs = members.select("leader", "id").distinct().join(leaders, "leader").join(payloads, "id")
-    return map_batches(pairs, match, "leader long, id long")
+    n_lanes = F.ceil(F.max("count") / lane_size).alias("lanes")
+    followers = members.groupBy("leader", "id").agg(n_lanes).join(payloads, "id")
+    heads = members.groupBy("leader").agg(n_lanes).withColumn("id", F.col("leader")).join(payloads, "id")
+    own_lane, every_lane = F.pmod(F.xxhash64("id"), "lanes"), F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    seated = followers.select("leader", own_lane.alias("lane"), F.lit(1).alias("place"), "id", "payload").union(
+        heads.select("leader", every_lane.alias("lane"), F.lit(0).alias("place"), "id", "payload")
+    )
+    return map_batches(seated.repartition(*_LANE).sortWithinPartitions(*_LANE, "place"), match, "leader long, id long")
 
 
 def _tiles_of_open_members(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """Open members fill a group's first blocks. Every pair of blocks with an open one in it is a tile."""
     settled, draw = F.col("settled"), F.xxhash64("id")
     n_open, n_settled = F.col("open_blocks"), F.col("settled_blocks")
-    placed = members.join(blocks, "group").select(
+    placed = join_counted(members, blocks, "group").select(
         "group",
         "id",
         F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open)).alias("block"),
@@ -105,13 +118,18 @@ def _tiles_of_open_members(members: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _blocks_of_open_groups(members: DataFrame, block_size: int, turn: int) -> DataFrame:
-    """For each group with open members, the blocks that either side fills, and a ``next_leader`` from the larger."""
+    """For each group with open members, the blocks that either side fills, and a ``next_leader`` from the larger.
+
+    An open block is repeated for every settled one. So the fewer members are open, the finer the others can be spread.
+    """
     settled, draw = F.col("settled"), F.xxhash64(F.lit(turn), "id")
     mostly_settled = F.count_if(settled) >= F.count_if(~settled)
     from_settled, from_open = (F.min_by("id", F.when(side, draw)) for side in (settled, ~settled))
+    settled_size = F.least(F.greatest(F.count_if(~settled), F.lit(block_size / _BLOCK_PARTS)), F.lit(block_size))
     blocks = members.groupBy("group").agg(
+        F.count("*").alias("count"),
         F.ceil(F.count_if(~settled) / block_size).alias("open_blocks"),
-        F.ceil(F.count_if(settled) / block_size).alias("settled_blocks"),
+        F.ceil(F.count_if(settled) / settled_size).alias("settled_blocks"),
         mostly_settled.alias("mostly_settled"),
         F.when(mostly_settled, from_settled).otherwise(from_open).alias("next_leader"),
     )
@@ -122,9 +140,10 @@ def _follow_leaders(
     members: DataFrame, payloads: DataFrame, compare: Comparison, block_size: int, steps: Steps
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """For each turn of leaders, their matches, and the tiles of the groups that get no further leader."""
-    members = members.select("group", "id", "leader", F.lit(False).alias("settled"))
+    members = members.select("group", "id", "leader", "count", F.lit(False).alias("settled"))
+    lane_size = max(block_size / _BLOCK_PARTS, 1)
     for turn in range(1, _MAX_LEADERS + 1):
-        matches = steps.store(_matches_of_leaders(members.where("NOT settled"), payloads, compare))
+        matches = steps.store(_matches_of_leaders(members.where("NOT settled"), payloads, compare, lane_size))
         flagged = members.join(matches.withColumn("matched", F.lit(True)), ["leader", "id"], "left")
         flagged = steps.store(flagged.select("group", "id", F.coalesce("matched", "settled").alias("settled")))
         blocks = steps.store(_blocks_of_open_groups(flagged, block_size, turn))
@@ -132,8 +151,8 @@ def _follow_leaders(
         yield matches, _tiles_of_open_members(flagged, blocks.where(~goes_on))
         if blocks.where(goes_on).count() == 0:
             return
-        members = flagged.join(blocks.where(goes_on), "group").selectExpr(
-            "group", "id", "next_leader AS leader", "settled AND mostly_settled AS settled"
+        members = join_counted(flagged, blocks.where(goes_on), "group").selectExpr(
+            "group", "id", "next_leader AS leader", "count", "settled AND mostly_settled AS settled"
         )
 
 
@@ -153,13 +172,13 @@ def link_within_groups(
 
     groups = (
         members.groupBy("group")
-        .agg(F.count("*").alias("size"), F.min("id").alias("leader"), F.bit_xor(F.xxhash64("id")).alias("checksum"))
-        .where(F.col("size") > 1)
-        .groupBy("size", "leader", "checksum")
+        .agg(F.count("*").alias("count"), F.min("id").alias("leader"), F.bit_xor(F.xxhash64("id")).alias("checksum"))
+        .where(F.col("count") > 1)
+        .groupBy("count", "leader", "checksum")
         .agg(F.min("group").alias("group"))
     )
-    members = steps.store(members.join(groups.drop("checksum"), "group"))
-    small, large = members.where(F.col("size") <= block_size), members.where(F.col("size") > block_size)
+    members = steps.store(join_counted(members, steps.store(groups.drop("checksum")), "group"))
+    small, large = members.where(F.col("count") <= block_size), members.where(F.col("count") > block_size)
     tiles = small.select("group", "id", *(F.lit(0).cast("long").alias(name) for name in ("block", "low", "high")))
     links = large.select("leader", "id").limit(0)
     if large.count() > 0:
