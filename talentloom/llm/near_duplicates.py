@@ -29,7 +29,15 @@ from talentloom.llm.arrays import (
     text_chunks,
 )
 from talentloom.llm.components import connected_components
-from talentloom.llm.corpus import Batches, Steps, map_batches, require_one_text_per_id, sent_to_texts, texts_of
+from talentloom.llm.corpus import (
+    Batches,
+    Steps,
+    join_counted,
+    map_batches,
+    require_one_text_per_id,
+    sent_to_texts,
+    texts_of,
+)
 from talentloom.llm.linking import PairTest, jaccard_comparison, link_within_groups
 
 # An estimate may fall this many standard errors short. That misses under one in a million pairs right at 0.8.
@@ -109,7 +117,8 @@ def _inverted_lists(sets: DataFrame, steps: Steps) -> DataFrame:
     shared = steps.store(entries.groupBy("group").count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "group")))["group"]
     # A document's entries lie in different tasks, so partial lists would only add to the shuffle.
-    ranked = entries.join(shared, "group").repartition("id").groupBy("id", "overlap").agg(rarest_first.alias("groups"))
+    counted = join_counted(entries, shared, "group").repartition("id")
+    ranked = counted.groupBy("id", "overlap").agg(rarest_first.alias("groups"))
     needed = F.slice("groups", 1, F.greatest(F.size("groups") - F.col("overlap") + 1, F.lit(0)))
     return steps.store(ranked.select(F.explode(needed).alias("group"), "id"))
 
@@ -132,7 +141,11 @@ def near_duplicate_groups(
         sets = steps.store(
             sketched.where(F.col("n_shingles") > 0)
             .groupBy("fingerprint", "n_shingles")
-            .agg(F.min("doc_id").alias("id"), *(F.first(name).alias(name) for name in ("sketch", "codes")))
+            .agg(
+                F.min("doc_id").alias("id"),
+                F.count("*").alias("count"),
+                *(F.first(name).alias(name) for name in ("sketch", "codes")),
+            )
             .withColumn("lowest", _lowest_estimate(F.col("n_shingles"), threshold, k))
         )
         sketches = sets.select("id", F.struct("codes", "lowest").alias("payload"))
@@ -145,7 +158,8 @@ def near_duplicate_groups(
         verify = jaccard_comparison(partial(word_shingles, width=width), threshold)
         groups = connected_components(link_within_groups(clusters, texts, verify, block_size, steps), steps)
 
-        placed = sketched.join(sets.select("fingerprint", "id").join(groups, "id", "left"), "fingerprint", "left")
+        grouped_sets = steps.store(sets.select("fingerprint", "id", "count").join(groups, "id", "left"))
+        placed = join_counted(sketched, grouped_sets, "fingerprint", "left")
         group = F.coalesce("component", "id", "doc_id")
         return steps.result(
             placed.select("doc_id", "n_shingles", group.alias("component_id"), (group == F.col("doc_id")).alias("kept"))
