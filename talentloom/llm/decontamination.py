@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentloom.llm.corpus import Steps
+from talentloom.llm.corpus import Steps, join_in_lanes
 from talentloom.llm.phrase_index import PhraseIndex, words_of
 
 
@@ -20,6 +20,15 @@ def item_windows(items: DataFrame, width: int) -> DataFrame:
     return windows.distinct()
 
 
+def _quoted_items(matches: DataFrame, windows: DataFrame) -> DataFrame:
+    """``doc_id`` and the sorted ``item_ids`` whose windows it holds. A window may stand in very many documents."""
+    window = F.xxhash64("words").alias("window")
+    with Steps(matches.sparkSession) as steps:
+        owners = steps.store(windows.select(window, F.col("item_id").cast("string")))
+        quotes = join_in_lanes(matches.select(window, "doc_id", "start"), owners, "window", steps)
+        return steps.result(quotes.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids")))
+
+
 def contamination(index: PhraseIndex, items: DataFrame, width: int = 10, slop: int = 0) -> DataFrame:
     """How much of each indexed document is taken from the benchmark ``items`` (``item_id``, ``text``).
 
@@ -32,14 +41,9 @@ def contamination(index: PhraseIndex, items: DataFrame, width: int = 10, slop: i
     matches = index.search(windows, slop)
     covered = F.explode(F.sequence("start", F.col("start") + F.size("words") - 1)).alias("position")
     hits = matches.select("doc_id", covered).groupBy("doc_id").agg(F.count_distinct("position").alias("n_hit"))
-    quoted = (
-        matches.join(windows, "words")
-        .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-    )
     return (
         index.lengths()
-        .join(hits.join(quoted, "doc_id"), "doc_id", "left")
+        .join(hits.join(_quoted_items(matches, windows), "doc_id"), "doc_id", "left")
         .select(
             "doc_id",
             "n_words",

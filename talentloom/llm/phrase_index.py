@@ -13,8 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentloom.llm.corpus import Steps, evaluated_once, require_one_text_per_id, texts_of
-from talentloom.runtime import broadcast_if_small
+from talentloom.llm.corpus import (
+    Steps,
+    evaluated_once,
+    join_counted,
+    join_in_lanes,
+    require_one_text_per_id,
+    sent_to_texts,
+    texts_of,
+)
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -22,6 +29,7 @@ _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _END_MARK = ""
 
 _LISTS_TO_INTERSECT = 2
+_MAX_BROADCAST_TERMS = 500_000
 
 
 def _raw_words(text: Column | str) -> Column:
@@ -69,12 +77,17 @@ class PhraseIndex:
         ends = self.postings.where(F.col("term") == F.xxhash64(F.lit(_END_MARK)))
         return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
 
+    def _frequencies(self, terms: DataFrame) -> DataFrame:
+        """The length of each stored term's list, as ``count``. No posting is shuffled before it has been counted."""
+        if terms.count() <= _MAX_BROADCAST_TERMS:
+            return self.postings.join(F.broadcast(terms), "term", "semi").groupBy("term").count()
+        return self.postings.groupBy("term").count().join(terms, "term")
+
     def _rarest_terms(self, phrases: DataFrame, steps: Steps) -> DataFrame:
         """The rarest terms of each phrase with their offsets, unless the corpus lacks one of them."""
         terms = phrases.select("phrase", F.posexplode("words").alias("offset", "word"))
         terms = terms.select("phrase", "offset", F.xxhash64("word").alias("term"))
-        wanted = broadcast_if_small(steps.store(terms.select("term").distinct()))
-        frequencies = steps.store(self.postings.join(wanted, "term", "semi").groupBy("term").count())
+        frequencies = steps.store(self._frequencies(steps.store(terms.select("term").distinct())))
         phrase = Window.partitionBy("phrase")
         ranked = terms.join(frequencies, "term", "left").withColumns(
             {
@@ -88,7 +101,7 @@ class PhraseIndex:
 
     def _candidates(self, phrases: DataFrame, slop: int, steps: Steps) -> DataFrame:
         """The starts on which the lists of a phrase's rarest terms agree, once each is moved back by its offset."""
-        lists = self.postings.join(broadcast_if_small(self._rarest_terms(phrases, steps)), "term")
+        lists = join_in_lanes(self.postings, self._rarest_terms(phrases, steps), "term", steps)
         start = F.col("position") - F.col("offset")
         starts = lists.withColumn("start", F.explode(F.sequence(start - slop, start + slop)) if slop else start)
         votes = starts.where(F.col("start") >= 0).groupBy("phrase", "lists", "doc_id", "start").count()
@@ -114,14 +127,13 @@ class PhraseIndex:
         with Steps(queries.sparkSession) as steps:
             distinct = queries.select("words").where(F.size("words") > 0).distinct()
             phrases = steps.store(distinct.withColumn("phrase", F.xxhash64("words")))
-            places = (
-                self._candidates(phrases, slop, steps)
-                .join(phrases, "phrase")
-                .groupBy("doc_id")
-                .agg(F.collect_list(F.struct("words", "start")).alias("places"))
-            )
+            candidates = steps.store(self._candidates(phrases, slop, steps))
+            sought = steps.store(candidates.groupBy("phrase").count().join(phrases, "phrase"))
+            listed = F.collect_list(F.struct("words", "start")).alias("places")
+            places = steps.store(join_counted(candidates, sought, "phrase").groupBy("doc_id").agg(listed))
+            suspects = self.docs.join(sent_to_texts(places.select("doc_id")), "doc_id", "semi")
             confirmed = evaluated_once(
                 _raw_words("text"), lambda words: F.filter("places", lambda place: stands_in(words, place))
             )
-            matches = self.docs.join(places, "doc_id").select("doc_id", F.inline(confirmed)).distinct()
+            matches = suspects.join(places, "doc_id").select("doc_id", F.inline(confirmed)).distinct()
             return steps.result(matches.select("words", "doc_id", "start"))

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from talentloom.llm import corpus
+from talentloom.llm import corpus, phrase_index
 
 
 @pytest.fixture
@@ -11,6 +11,7 @@ def large_plans(many_tasks, monkeypatch):
     monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(corpus, "MAX_HOT_KEYS", 4)
     monkeypatch.setattr(corpus, "LANE_ROWS", 16)
+    monkeypatch.setattr(phrase_index, "_MAX_BROADCAST_TERMS", 0)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -63,7 +63,7 @@ def test_the_index_holds_every_word_and_an_end_mark(index):
     assert index.postings.count() == sum(len(split(text)) + 1 for _, text in with_ids(ROWS))
 
 
-def test_hits_equal_those_of_trying_every_window_everywhere(spark, index):
+def test_hits_equal_those_of_trying_every_window_everywhere(spark, index, either_plan):
     found = contamination(index, frame(spark, BENCHMARK, ITEMS))
     assert sorted(found.collect()) == [brute_force(*row) for row in with_ids(ROWS)]
 
