@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentloom.llm import shards
-from talentloom.llm.corpus import Batches, Steps, map_batches
+from talentloom.llm.corpus import Batches, Steps, join_counted, map_batches
 from talentloom.runtime import local_table
 from talentloom.sources import files
 
@@ -170,9 +170,9 @@ def write_archives(
         # Only digests meet by payload. The pages themselves move by id, so a payload served everywhere is spread out.
         digests = steps.store(pages.select("page_id", "size", "digest"))
         large = digests.where(F.col("size") >= revisit_bytes)
-        originals = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.min("page_id").alias("first"))
+        originals = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("count"))
         revisits = steps.store(
-            large.join(steps.store(originals.where(F.col("first") < F.col("original"))), "digest")
+            join_counted(large, steps.store(originals.where(F.col("count") > 1)), "digest")
             .where(F.col("page_id") != F.col("original"))
             .select("page_id", "digest", "original")
         )
@@ -233,6 +233,7 @@ def describe_payloads(records: DataFrame) -> DataFrame:
             F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *measures
         )
         revisits = measured.where(F.col("record_type") == "revisit").drop(*measures)
-        resolved = revisits.join(steps.store(targets.distinct()), "refers_to_record", "left")
+        visited = steps.store(revisits.groupBy("refers_to_record").count().join(targets.distinct(), "refers_to_record"))
+        resolved = join_counted(revisits, visited, "refers_to_record", "left")
         both = resolved.unionByName(responses, allowMissingColumns=True)
         return steps.result(both.select("page_id", *measures, "record_type", "refers_to"))
