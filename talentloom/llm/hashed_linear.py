@@ -1,7 +1,8 @@
-"""Logistic regression over hashed n-grams, fitted on shards of a sample and applied to whole batches of texts.
+"""Logistic regression over hashed n-grams, fitted on a sample and applied to whole batches of texts.
 
 MLlib's optimiser rescales every column to unit variance, which is hopeless for the frequencies of rare n-grams, and it
-takes no soft labels. So each task fits its own shard of the examples to convergence, and the weights are averaged.
+takes no soft labels. So the examples are stored once as sparse rows, and each step of L-BFGS adds up the losses and
+gradients that tasks compute over their own rows. The model is the same however many tasks share the work.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentloom.llm.arrays import bounds_of, row_sums, rows_of, text_chunks
-from talentloom.llm.corpus import Batches, map_batches, texts_of
+from talentloom.llm.arrays import as_binary, bounds_of, flat_bytes, row_sums, rows_of, text_chunks
+from talentloom.llm.corpus import Batches, Steps, map_batches, texts_of
 from talentloom.llm.text_signals import Family, Signals
 
 # A text counts as having this many more n-grams of each family, so that a few words give weak evidence.
 _SMOOTHING = 10
-_SHARD_ROWS = 1000
+
+# Each task of a fit returns one gradient, so this bounds what a step sends to the driver.
+_MAX_TASKS = 32
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -106,26 +109,59 @@ def sample_examples(docs: DataFrame, targets: DataFrame, max_rows: int) -> DataF
     return examples.groupBy("doc_id").agg(F.min("text").alias("text"), F.avg("target").alias("target"))
 
 
-def fit_linear(examples: DataFrame, features: HashedFeatures, penalty: float = 1e-5) -> LinearModel:
-    """Fit to stored examples, whose ``target`` is the probability of a good text. Without any, all margins are 0."""
-    size = (1 << features.bits) + 1
+def _sparse_rows(examples: DataFrame, features: HashedFeatures) -> DataFrame:
+    """Each example's ``target``, and its ``columns`` and their ``values`` packed as 32-bit numbers."""
 
-    def fit_shard(batches: Batches):
-        parts = [(*features.matrix(Signals(rows["text"])), rows["target"].to_numpy()) for rows in text_chunks(batches)]
-        if not parts:
-            return
-        columns, values, sizes, targets = map(np.concatenate, zip(*parts, strict=True))
-        parts.clear()
+    def encode(batches: Batches):
+        for rows in text_chunks(batches):
+            columns, values, sizes = features.matrix(Signals(rows["text"]))
+            yield {
+                "columns": as_binary(columns.astype("<i4").tobytes(), bounds_of(4 * sizes)),
+                "values": as_binary(values.astype("<f4").tobytes(), bounds_of(4 * sizes)),
+                "target": rows["target"],
+            }
 
-        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, slopes = log_loss(row_sums(weights[columns] * values, bounds_of(sizes), float) + weights[-1], targets)
-            gradient = np.append(np.bincount(columns, np.repeat(slopes, sizes) * values, size - 1), slopes.sum())
-            return loss + penalty * (weights @ weights) / 2, gradient + penalty * weights
+    return map_batches(examples, encode, "columns binary, values binary, target double")
+
+
+def _total_loss(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The summed loss of sparse rows, and its gradient. The last of the weights is the bias."""
+
+    def add_up(batches: Batches):
+        total, gradient = 0.0, np.zeros(len(weights))
+        for batch in batches:
+            packed, bounds = flat_bytes(batch["columns"])
+            columns, values = np.frombuffer(packed, "<i4"), np.frombuffer(flat_bytes(batch["values"])[0], "<f4")
+            margins = row_sums(weights[columns] * values, bounds // 4, float) + weights[-1]
+            loss, slopes = (len(batch) * mean for mean in log_loss(margins, batch["target"].to_numpy()))
+            total += loss
+            gradient += np.bincount(columns, np.repeat(slopes, np.diff(bounds) // 4) * values, len(weights))
+            gradient[-1] += slopes.sum()
+        yield {"loss": [total], "gradient": [gradient.tobytes()]}
 
-        yield {"weights": [minimize(objective, size, 1e-4) * len(targets)]}
+    parts = map_batches(rows, add_up, "loss double, gradient binary").collect()
+    return sum(part.loss for part in parts), sum(np.frombuffer(part.gradient) for part in parts)
+
+
+def fit_linear(
+    examples: DataFrame,
+    features: HashedFeatures,
+    penalty: float = 1e-5,
+    rows_per_task: int = 1000,
+    tolerance: float = 1e-4,
+) -> LinearModel:
+    """Fit to stored examples, whose ``target`` is the probability of a good text. Without any, all margins are 0."""
+    size, n_examples = (1 << features.bits) + 1, examples.count()
+    if n_examples == 0:
+        return LinearModel(features, np.zeros(size - 1), 0.0)
+    tasks = min(-(-n_examples // rows_per_task), _MAX_TASKS)
+    with Steps(examples.sparkSession) as steps:
+        shards = examples.repartitionById(tasks, F.hash("doc_id")).sortWithinPartitions("doc_id")
+        rows = steps.store(_sparse_rows(shards, features)).coalesce(tasks)
+
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            loss, gradient = _total_loss(rows, weights)
+            return loss / n_examples + penalty * (weights @ weights) / 2, gradient / n_examples + penalty * weights
 
-    n_examples = examples.count()
-    shards = examples.repartitionById(max(-(-n_examples // _SHARD_ROWS), 1), F.hash("doc_id"))
-    fitted = map_batches(shards.sortWithinPartitions("doc_id"), fit_shard, "weights array<double>").toArrow()
-    mean = fitted["weights"].combine_chunks().flatten().to_numpy().reshape(-1, size).sum(axis=0) / max(n_examples, 1)
-    return LinearModel(features, mean[:-1], mean[-1])
+        fitted = minimize(objective, size, tolerance)
+    return LinearModel(features, fitted[:-1], fitted[-1])

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -73,6 +74,26 @@ def test_expectation_maximisation_recovers_the_accuracies_without_labels():
     assert np.mean((fitted.posterior(votes) > 0.5) == good[:, 0]) > by_majority + 0.02
 
 
+def test_the_label_model_of_counted_patterns_equals_one_fitted_document_by_document():
+    rng = np.random.default_rng(8)
+    votes = np.where((rng.random((300, 1)) < 0.7) == (rng.random((300, 4)) < 0.85), weak_labels.GOOD, weak_labels.BAD)
+    votes[rng.random(votes.shape) < 0.2] = weak_labels.ABSTAIN
+    ballots = [list(enumerate(row)) for row in votes.tolist()]
+
+    def likelihoods(shares):
+        tallies, total = Counter(), sum(shares) + 1
+        for ballot, share in zip(ballots, shares, strict=True):
+            tallies.update(dict.fromkeys(ballot, share))
+        return [total * math.prod((tallies[vote] + 1 / 3) / total for vote in ballot) for ballot in ballots]
+
+    good = [1 / (1 + row.count(weak_labels.BAD)) for row in votes.tolist()]
+    for _ in range(200):
+        if_good, if_bad = likelihoods(good), likelihoods([1 - share for share in good])
+        good = [own / (own + other) for own, other in zip(if_good, if_bad, strict=True)]
+    fitted = weak_labels.fit_label_model(*np.unique(votes, axis=0, return_counts=True))
+    assert fitted.posterior(votes) == pytest.approx(good, abs=1e-5)
+
+
 def test_weak_labels_teach_the_scorer_to_sort_unseen_and_odd_documents(spark):
     scorer, _ = weak_labels.train_from_weak_labels(frame(spark, mixed(0, 600) + odd_rows()), max_rows=400)
     scored = sorted(weak_labels.classify_quality(frame(spark, mixed(2000, 300) + odd_rows()), scorer).collect())
