@@ -16,7 +16,13 @@ from talentloom.models import boosting, pretrained
 from talentloom.models.boosting import AUC_CURVES, Boosting, best_round, first_rounds, next_attempt, staged_margins
 from talentloom.models.encoding import NumericEncoding, TextEncoding
 from talentloom.models.fold_model import Ensemble
-from talentloom.models.inspection import importance_summary, learning_curve, permutation_drops, shuffled_copies
+from talentloom.models.inspection import (
+    importance_summary,
+    learning_curve,
+    permutation_drops,
+    shuffled_copies,
+    split_points,
+)
 from talentloom.models.runs import Run
 from talentloom.models.segments import SegmentedRun
 from talentloom.models.training import EstimatorLearner, FoldedData, Task, hold_out, linear_text_learner
@@ -267,7 +273,7 @@ def test_a_shuffle_permutes_one_feature_and_leaves_the_others(data, many_tasks):
     copies = shuffled_copies(data.rows, TASK, [2], 2, 42).collect()
     orders = []
     for shuffle in (0, 1):
-        copy = np.array([row[-1].toArray() for row in copies if row.shuffle == shuffle])
+        copy = np.array([row[-1].toArray() for row in copies if shuffle in row.shuffles])
         assert np.array_equal(np.sort(copy, axis=0), np.sort(original, axis=0))
         orders.append(copy[copy[:, 1].argsort(), 2].tolist())
     assert orders[0] != orders[1] != original[original[:, 1].argsort(), 2].tolist()
@@ -288,6 +294,17 @@ def test_all_orders_of_a_few_rows_are_about_equally_likely(spark):
     assert len(seen) == 120 and 50 < min(seen.values()) <= max(seen.values()) < 150
 
 
+def test_values_between_the_same_splits_share_a_copy_and_score_as_before(data, models):
+    def scores(points):
+        copies = models[0].classify(shuffled_copies(data.split(0)[1], TASK, [0, 1, 2], 40, 7, points=points)).collect()
+        unfolded = ((row["index"], shuffle, row.target, row.prediction) for row in copies for shuffle in row.shuffles)
+        return len(copies), Counter(unfolded)
+
+    (n_exact, exact), (n_shared, shared) = scores(None), scores(split_points(models[0]))
+    assert shared == exact and exact.total() == 3 * 40 * data.split(0)[1].count()
+    assert n_shared < n_exact / 2
+
+
 def test_shuffling_the_signal_costs_auc_and_an_unused_feature_nothing(data, models):
     valid = data.split(0)[1]
     found = {row.feature: row for row in permutation_drops(models[0], valid, TASK, shuffles=3).collect()}
