@@ -152,7 +152,7 @@ def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     removed = lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
     untouched, parts = F.col("removed").isNull(), F.split("text", "\n")
-    return texts_of(docs).join(removed, "doc_id", "left").select(
+    return texts_of(docs).join(sent_to_texts(removed, made_from=lines), "doc_id", "left").select(
         "doc_id",
         F.size(parts).cast("long").alias("n_lines"),
         F.when(untouched, 0).otherwise(F.size("removed")).cast("long").alias("n_removed"),
