@@ -97,8 +97,10 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None:
     """AUC by comparing every positive with every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
-    gaps = scores[labels == 1][:, None] - scores[labels == 0][None, :]
-    return float((np.sign(gaps).mean() + 1) / 2) if gaps.size else None
+    positives, negatives = scores[labels == 1][:, None], scores[labels == 0][None, :]
+    wins = (positives > negatives) + (positives == negatives) / 2
+    wins[np.isnan(positives) | np.isnan(negatives)] = np.nan
+    return float(wins.mean()) if wins.size else None
 
 
 def labelled_auc(rows: Sequence[dict], score: str = "prediction") -> float | None:

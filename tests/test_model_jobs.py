@@ -265,6 +265,11 @@ def test_permutation_importance_finds_the_signal(spark, learnable_dir):
     assert all(len(row["drops"]) == row["shuffles"] == 30 for row in rows.values())
 
 
+def test_some_feature_matters_on_the_large_sample(spark):
+    rows = records(basic_model.permutation_importance(spark, sample_folder("sf0.1")))
+    assert rows[0]["base_auc"] >= 0.6 and max(row["importance"] for row in rows) > 0.005
+
+
 def test_text_run(spark, learnable_dir, store):
     rows = records(text_models.text_model_run(spark, learnable_dir, store.folder))
     assert_scores_every_pair(rows, learnable_dir, range(3))

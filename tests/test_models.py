@@ -9,9 +9,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from talentloom.functions.numbers import keyed_permutation
+from talentloom.functions.numbers import keyed_permutation, seeded_hash
 from talentloom.models import boosting, pretrained
 from talentloom.models.boosting import AUC_CURVES, Boosting, best_round, first_rounds, next_attempt, staged_margins
 from talentloom.models.encoding import NumericEncoding, TextEncoding
@@ -305,6 +306,20 @@ def test_values_between_the_same_splits_share_a_copy_and_score_as_before(data, m
     assert n_shared < n_exact / 2
 
 
+def test_each_drop_is_that_of_the_table_permuted_by_hand(spark, data, models):
+    valid = data.split(0)[1]
+    rows = valid.orderBy("id").collect()
+    labels, values = [row.target for row in rows], np.array([row[-1].toArray() for row in rows])
+    numbers = spark.range(3 * len(rows)).withColumn("shuffle", (F.col("id") / len(rows)).cast("int"))
+    moved = numbers.select(keyed_permutation(F.col("id") % len(rows), len(rows), seeded_hash(42, "shuffle")))
+    found = permutation_drops(models[0], valid, TASK, shuffles=3).where("feature = 'signal'").first()
+    for receivers, drop in zip(moved.toArrow()[0].to_numpy().reshape(3, -1), found.drops, strict=True):
+        permuted = values.copy()
+        permuted[receivers, 2] = values[:, 2]
+        scores = [models[0].classifier.predictProbability(Vectors.dense(row))[1] for row in permuted]
+        assert drop == pytest.approx(found.base_auc - pairwise_auc(labels, scores))
+
+
 def test_shuffling_the_signal_costs_auc_and_an_unused_feature_nothing(data, models):
     valid = data.split(0)[1]
     found = {row.feature: row for row in permutation_drops(models[0], valid, TASK, shuffles=3).collect()}
