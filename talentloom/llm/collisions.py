@@ -7,6 +7,7 @@ far more than the text, so they cross the shuffle packed into arrays, one for ea
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,12 @@ _PACK_BYTES = 8 << 20
 _BUCKETS_PER_PARTITION = 8
 _HOT_COUNT = 8
 
+# A bucket is sorted as a whole in a task's memory.
+_BUCKET_BYTES = 32 << 20
+
+# A task forgets its hot keys when they are more than this. Those that still are hot are soon found again.
+_MAX_HOT_KEYS = 1 << 20
+
 
 def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held, size = [], 0
@@ -33,7 +40,7 @@ def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _pack(packs: Iterable[np.ndarray], buckets: int) -> Iterator[dict]:
+def _pack(packs: Iterable[np.ndarray], buckets: int, max_hot_keys: int) -> Iterator[dict]:
     """Send each entry to the bucket of its key, unless this task has seen the key so often that it may be hot.
 
     A hot key's entries are marked in their lowest bit and dealt out evenly. Only the first goes to the key's bucket,
@@ -41,6 +48,8 @@ def _pack(packs: Iterable[np.ndarray], buckets: int) -> Iterator[dict]:
     """
     hot_keys = np.empty(0, np.int64)
     for entries in packs:
+        if len(hot_keys) > max_hot_keys:
+            hot_keys = hot_keys[:0]
         keys = entries["key"] >> 1
         distinct, counts = np.unique(keys, return_counts=True)
         new_keys = np.setdiff1d(distinct[counts >= _HOT_COUNT], hot_keys, assume_unique=True)
@@ -52,7 +61,7 @@ def _pack(packs: Iterable[np.ndarray], buckets: int) -> Iterator[dict]:
             entries["key"][hot] |= 1
             seen, firsts = np.unique(keys[hot], return_index=True)
             dealt = np.delete(hot, firsts[np.isin(seen, new_keys)])
-            bucket[dealt] = dealt % buckets
+            bucket[dealt] = (dealt + keys.sum() % buckets) % buckets
         order = np.argsort(bucket)
         starts = run_starts(bucket[order])
         bounds = np.append(starts, len(order)) * entries.itemsize
@@ -60,17 +69,21 @@ def _pack(packs: Iterable[np.ndarray], buckets: int) -> Iterator[dict]:
 
 
 def entries_with_shared_keys(
-    texts: DataFrame, entries_of: Callable[[pa.RecordBatch], np.ndarray], dtype: np.dtype
+    texts: DataFrame, entries_of: Callable[[pa.RecordBatch], np.ndarray], dtype: np.dtype, n_entries: int = 0
 ) -> DataFrame:
     """Every entry whose ``key`` also occurs with another ``id``, and maybe some whose key one id often repeats.
 
     ``entries_of`` turns a batch of ``doc_id`` and ``text`` into records of ``dtype``, whose fields are whole numbers
     and include ``key`` and ``id``. The lowest bit of a key is ignored, and is 0 in the result.
+
+    ``n_entries`` is about how many there will be. It keeps the buckets small however few partitions the session sets.
     """
-    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
+    for_the_size = -(-n_entries * dtype.itemsize // _BUCKET_BYTES)
+    buckets = max(_BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession), for_the_size)
+    deal = partial(_pack, buckets=buckets, max_hot_keys=_MAX_HOT_KEYS)
 
     def pack(batches: Batches):
-        return _pack(_gathered(map(entries_of, text_chunks(batches))), buckets)
+        return deal(_gathered(map(entries_of, text_chunks(batches))))
 
     def keep_shared(batches: Batches):
         for packed in whole_runs(batches, ["bucket"], _PACK_BYTES):

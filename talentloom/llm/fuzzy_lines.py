@@ -129,9 +129,9 @@ def duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     texts = texts_of(docs)
     require_one_text_per_id(texts)
     with Steps(docs.sparkSession) as steps:
-        shared = entries_with_shared_keys(texts, matching.band_entries, _BAND_ENTRY)
-        buckets = steps.store(shared.withColumnRenamed("key", "group").distinct())
         places, place = steps.store(_lines(texts).drop("line")), F.struct("doc_id", "line_no")
+        shared = entries_with_shared_keys(texts, matching.band_entries, _BAND_ENTRY, places.count() * matching.bands)
+        buckets = steps.store(shared.withColumnRenamed("key", "group").distinct())
         lines = steps.store(places.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("count")))
         wanted = steps.store(lines.join(buckets.select("id").distinct(), "id").select("first"))
         verify = jaccard_comparison(matching.shingles, matching.threshold)

@@ -7,11 +7,12 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from talentloom.llm import collisions
 from talentloom.llm.collisions import entries_with_shared_keys
 from talentloom.llm.components import connected_components
 from talentloom.llm.corpus import Steps
 from talentloom.llm.linking import link_within_groups
-from talentloom.runtime import local_table
+from talentloom.runtime import local_table, settings
 from tests.llm.corpora import smallest_connected
 
 
@@ -101,3 +102,21 @@ def test_a_hot_key_still_meets_its_lone_entries_from_other_tasks(spark):
     texts = spark.range(0, 1000, 1, 4).selectExpr("id AS doc_id", "'' AS text")
     found = entries_with_shared_keys(texts, entries_of, dtype).collect()
     assert sorted(found) == [(-20, 300), (-20, 700), *((-8, node) for node in [*range(200), 999])]
+
+
+def test_small_buckets_and_forgotten_hot_keys_lose_no_entry(spark, monkeypatch):
+    monkeypatch.setattr(collisions, "_BUCKET_BYTES", 1 << 16)
+    monkeypatch.setattr(collisions, "_MAX_HOT_KEYS", 0)
+    dtype, per_text = np.dtype([("key", "<i8"), ("id", "<i8")]), 600_000
+    shared = [*range(20), per_text, *range(2 * per_text, 2 * per_text + 20)]
+
+    def entries_of(batch):
+        entries = np.empty(per_text, dtype)
+        entries["id"] = batch["doc_id"][0].as_py() * per_text + np.arange(per_text)
+        entries["key"] = np.where(np.isin(entries["id"], shared), -8, 2 * entries["id"])
+        return entries
+
+    texts = spark.range(0, 3, 1, 1).selectExpr("id AS doc_id", "'' AS text")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = entries_with_shared_keys(texts, entries_of, dtype, 3 * per_text).collect()
+    assert sorted(found) == [(-8, node) for node in shared]
