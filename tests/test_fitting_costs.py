@@ -45,3 +45,10 @@ def test_boosting_computes_each_input_row_once(spark, data):
     rows = data.rows.withColumn(VECTOR, counted(VECTOR))
     replace(QUICK, stop_on="logloss").fit(rows, TASK, ClassCounts.of(data.rows, "target"), data.rows)
     assert computed.value == 600
+
+
+@pytest.mark.parametrize(("copies", "threads"), [(0, 1), (1, 1), (2, 2)])
+def test_only_as_many_folds_run_at_once_as_fit_in_memory(data, monkeypatch, copies, threads):
+    monkeypatch.setattr(training, "storage_memory", lambda _: copies * 600 * 3 * 4)
+    monkeypatch.setattr(FoldedData, "fit", lambda *_: time.sleep(1) or threading.get_ident())
+    assert len(set(data.fit_all(QUICK).values())) == threads
