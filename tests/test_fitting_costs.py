@@ -52,3 +52,11 @@ def test_only_as_many_folds_run_at_once_as_fit_in_memory(data, monkeypatch, copi
     monkeypatch.setattr(training, "storage_memory", lambda _: copies * 600 * 3 * 4)
     monkeypatch.setattr(FoldedData, "fit", lambda *_: time.sleep(1) or threading.get_ident())
     assert len(set(data.fit_all(QUICK).values())) == threads
+
+
+def test_auc_curves_need_no_row_for_each_round(data, monkeypatch):
+    model = data.fit(0, QUICK).classifier
+    unfolded = boosting.round_quality(boosting.staged_margins(model, data.rows, ["target"]), "target")
+    expected = {"all": [row.auc for row in unfolded.orderBy("round_no").collect()], "none": [None] * 4}
+    monkeypatch.delattr(boosting, "staged_margins")
+    assert boosting.auc_curves(model, {"all": data.rows, "none": data.rows.limit(0)}, "target") == expected
