@@ -60,3 +60,13 @@ def test_auc_curves_need_no_row_for_each_round(data, monkeypatch):
     expected = {"all": [row.auc for row in unfolded.orderBy("round_no").collect()], "none": [None] * 4}
     monkeypatch.delattr(boosting, "staged_margins")
     assert boosting.auc_curves(model, {"all": data.rows, "none": data.rows.limit(0)}, "target") == expected
+
+
+def test_the_labelled_rows_of_segments_are_encoded_once(table, store, monkeypatch):
+    encoded, apply = [], NumericEncoding.apply
+    monkeypatch.setattr(NumericEncoding, "apply", lambda self, df, keep: encoded.append(keep) or apply(self, df, keep))
+    rows = table.withColumn("part", F.expr("IF(id > 0, string(target), NULL)"))
+    segmented = SegmentedRun(Run(store), Task(("id", "part"), "id", "target"), "part", 2)
+    scored = segmented.cross_validate(rows, rows.drop("target", "fold"), ENCODING, QUICK).out_of_fold.collect()
+    assert sum("target" in keep for keep in encoded) == 1
+    assert len(scored) == 600 and all(row.prediction == (row.target if row.id else None) for row in scored)
