@@ -9,7 +9,8 @@ from typing import Any, NamedTuple, Protocol
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentloom.models.encoding import VECTOR, Encoding, ensure_encoded
@@ -22,6 +23,9 @@ Fit = tuple[Transformer, dict[str, Any]]
 
 WEIGHT = "_weight"
 
+# Far beyond any count or share. A value adds to a variance by its square, and to the loss only in proportion.
+_HUGE_VALUE = 1e9
+
 # An iterative fit starts a job per step, so a task should have enough values to be worth starting,
 # and few enough to stay in memory.
 _MIN_VALUES_PER_TASK = 4_000_000
@@ -92,16 +96,45 @@ class EstimatorLearner:
         return model, {} if steps is None else {"steps": steps}
 
 
+@dataclass(frozen=True)
+class RidgeLearner(EstimatorLearner):
+    """A logistic regression that penalises unscaled coefficients, in a number of steps that does not follow the rows.
+
+    MLlib optimises on inputs divided by their deviation. That makes the penalty of a rare input steep, and more rows
+    bring rarer inputs. From ``min_rows`` rows on, one more row with huge values and next to no weight therefore adds to
+    each variance the penalty over the curvature of the loss. All inputs are then about equally steep, and the loss and
+    its minimum stay where they were.
+    """
+
+    min_rows: int = 50_000
+
+    def fit(self, rows: DataFrame, task: Task, counts: ClassCounts, watched: DataFrame | None = None) -> Fit:
+        """Fit a copy of the estimator, and tell the ``steps`` that its optimiser took."""
+        if (n_rows := sum(counts)) < self.min_rows:
+            return super().fit(rows, task, counts)
+        added_variance = self.estimator.getRegParam() * n_rows**2 / math.prod(counts)
+        values = array_to_vector(F.array_repeat(F.lit(_HUGE_VALUE), rows.select(VECTOR).first()[0].size))
+        weight = F.lit(added_variance * n_rows / _HUGE_VALUE**2)
+        leveller = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0), values, weight)
+        weighted = rows.select(task.label, VECTOR, F.lit(1.0).alias(WEIGHT)).union(leveller)
+        return EstimatorLearner(self.estimator.copy().setWeightCol(WEIGHT)).fit(weighted, task, counts)
+
+
 def linear_text_learner(strength: float = 0.01, tolerance: float = 1e-4) -> EstimatorLearner:
     """Ridge logistic regression for hashed words, run until it converges. Rare words are not scaled up."""
     ridge = LogisticRegression(regParam=strength, maxIter=2**31 - 1, standardization=False, tol=tolerance)
-    return EstimatorLearner(ridge)
+    return RidgeLearner(ridge)
+
+
+def fitting_tasks(spark: SparkSession, values: int) -> int:
+    """Among how many tasks a fit should share so many values."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, values // _MIN_VALUES_PER_TASK), math.ceil(values / _MAX_VALUES_PER_TASK))
 
 
 def _laid_out(encoded: DataFrame, task: Task, values: int) -> DataFrame:
     """Rows are placed by key, so a seeded fit ignores the input's layout."""
-    cores = encoded.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, values // _MIN_VALUES_PER_TASK), math.ceil(values / _MAX_VALUES_PER_TASK))
+    tasks = fitting_tasks(encoded.sparkSession, values)
     return checkpoint(encoded.repartition(tasks, *task.keys).sortWithinPartitions(*task.keys))
 
 

@@ -70,3 +70,16 @@ def test_the_labelled_rows_of_segments_are_encoded_once(table, store, monkeypatc
     scored = segmented.cross_validate(rows, rows.drop("target", "fold"), ENCODING, QUICK).out_of_fold.collect()
     assert sum("target" in keep for keep in encoded) == 1
     assert len(scored) == 600 and all(row.prediction == (row.target if row.id else None) for row in scored)
+
+
+def test_rare_inputs_of_many_rows_take_few_steps_to_the_same_coefficients(spark):
+    terms = F.expr("transform(sequence(1, 4), j -> int(pow(20000, pmod(hash(id, j), 9973) / 9973)) DIV j)")
+    rows = spark.range(50_000, numPartitions=1).withColumn("terms", terms)
+    rows = rows.withColumn("target", F.expr("int(pmod(hash(id), 100) < IF(terms[0] < 5, 30, 5))"))
+    rows = HashingTF(inputCol="terms", outputCol=VECTOR, numFeatures=1 << 14).transform(rows).localCheckpoint()
+    learner, counts = linear_text_learner(tolerance=1e-7), ClassCounts.of(rows, "target")
+    model, told = learner.fit(rows, TASK, counts)
+    plain, plainly_told = EstimatorLearner(learner.estimator).fit(rows, TASK, counts)
+    assert told["steps"] < plainly_told["steps"] / 3
+    assert np.abs(model.coefficients.toArray() - plain.coefficients.toArray()).max() < 1e-3
+    assert model.intercept == pytest.approx(plain.intercept, abs=1e-3)
