@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentloom.functions.numbers import softmax_probability
+from talentloom.functions.vectors import bound_to
 from talentloom.models.encoding import TextEncoding
 from talentloom.models.pretrained import model_logits
 from talentloom.models.runs import Runs
-from talentloom.models.training import FoldedData, Learner, linear_text_learner
+from talentloom.models.training import FoldedData, Learner, fitting_tasks, linear_text_learner
 from talentloom.operators.ensemble import average_folds
 from talentloom.operators.folds import group_kfold
 from talentloom.operators.metrics import auc_and_accuracy
@@ -39,6 +40,38 @@ PROMPT_FOLDS = range(1, 6)
 PROMPT_SEED = 2025
 
 
+def encoded_pair_texts(tables: StaffTables, encoding: TextEncoding) -> tuple[FoldedData, DataFrame]:
+    """The texts of the labelled pairs, encoded and in their folds, and those of the pairs to score.
+
+    A pair's text is its category and then its employee's history, which is split once for all of their pairs. Pairs are
+    placed by employee before they are encoded, so a history moves once for them all and no vector is shuffled.
+    """
+
+    def split_histories() -> DataFrame:
+        categories = tables.pairs().select(CATEGORY).distinct()
+        longest = categories.agg(F.max(F.size(encoding.words(F.col(CATEGORY))))).first()[0] or 0
+
+        # Repeated words matter only for where a text is cut.
+        def shortened(words: Column) -> Column:
+            return F.when(F.size(words) + longest <= encoding.max_tokens, F.array_distinct(words)).otherwise(words)
+
+        history = bound_to(encoding.words(F.col("text")), shortened).alias("history")
+        return materialize(history_documents(tables).select(EMPLOYEE, history))
+
+    histories, pairs = run_concurrently(tables.spark, split_histories, lambda: materialize(folded_pairs(tables)))
+    labelled = pairs.where(F.col("labels") != UNLABELLED).select(*PAIR, F.col("labels").alias(TARGET), "fold")
+    requested, n_rows = pairs.where(F.col("labels") == UNLABELLED).select(*PAIR), labelled.count()
+
+    def encoded(rows: DataFrame, n_rows: int) -> DataFrame:
+        tasks = fitting_tasks(tables.spark, n_rows * encoding.values_per_row)
+        placed = rows.repartition(tasks, EMPLOYEE).sortWithinPartitions(*PAIR)
+        texts = placed.join(histories.repartition(tasks, EMPLOYEE).hint("merge"), EMPLOYEE)
+        return encoding.apply(texts.withColumn("text", F.col(CATEGORY)), rows.columns, continued_by="history")
+
+    data = FoldedData(checkpoint(encoded(labelled, n_rows)), INTEREST, encoding, range(TEXT_FOLDS), n_rows=n_rows)
+    return data, encoded(requested, requested.count())
+
+
 def text_model_run(
     spark: SparkSession,
     data_dir: str,
@@ -52,18 +85,7 @@ def text_model_run(
     last sorted by employee and category.
     """
     run = Runs(TableStore.at(spark, output_dir))[run_name]
-    tables, encoding = StaffTables(spark, data_dir), TextEncoding(max_tokens=MAX_TOKENS)
-
-    def split_histories() -> DataFrame:
-        return materialize(history_documents(tables).select(EMPLOYEE, encoding.words(F.col("text")).alias("history")))
-
-    # A pair's text is its category and then its employee's history, which is split once for all of their pairs.
-    histories, pairs = run_concurrently(spark, split_histories, lambda: folded_pairs(tables))
-    texts = spread(pairs, [EMPLOYEE]).join(histories, EMPLOYEE).withColumn("text", F.col(CATEGORY))
-    examples = checkpoint(encoding.apply(texts, [*PAIR, "labels", "fold"], continued_by="history"))
-    labelled = examples.where(F.col("labels") != UNLABELLED).withColumnRenamed("labels", TARGET)
-    data = FoldedData.encode(labelled, INTEREST, encoding, range(TEXT_FOLDS))
-    requests = examples.where(F.col("labels") == UNLABELLED).drop("labels", "fold")
+    data, requests = encoded_pair_texts(StaffTables(spark, data_dir), TextEncoding(max_tokens=MAX_TOKENS))
     predictions = run.cross_validate(data, requests, learner or linear_text_learner())
 
     out_of_fold, test = predictions

@@ -83,3 +83,12 @@ def test_rare_inputs_of_many_rows_take_few_steps_to_the_same_coefficients(spark)
     assert told["steps"] < plainly_told["steps"] / 3
     assert np.abs(model.coefficients.toArray() - plain.coefficients.toArray()).max() < 1e-3
     assert model.intercept == pytest.approx(plain.intercept, abs=1e-3)
+
+
+@pytest.mark.parametrize("max_tokens", [30, 1024])
+def test_pairs_get_the_vectors_of_their_whole_texts_without_a_second_layout(spark, odd_dir, monkeypatch, max_tokens):
+    monkeypatch.delattr(training, "_laid_out")
+    tables, encoding = StaffTables(spark, odd_dir), TextEncoding(max_tokens=max_tokens)
+    labelled, requests = text_models.encoded_pair_texts(tables, encoding)
+    found = labelled.rows.select(requests.columns).union(requests).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, encoding.apply(pair_texts(tables), PAIR).collect()))
