@@ -14,3 +14,10 @@ def test_blocks_that_grow_with_the_staff_are_not_broadcast_however_small_their_f
     blocks = [Block("by_employee", (EMPLOYEE,), lambda df: df.drop("category")), Block("by_pair", PAIR, lambda df: df)]
     block_store(store).build(blocks, pairs)
     assert "Broadcast" not in final_plan(join_stored_blocks(block_store(store), pairs.select(*PAIR), blocks))
+
+
+def test_a_store_groups_interactions_by_employee_without_a_shuffle(spark, store, odd_dir):
+    tables = StaffTables(spark, odd_dir)
+    cells = tables.encoded_by(encoding_store(store), "all").interactions("lesson_activity", "course_id")
+    assert "Exchange" not in final_plan(cells.groupBy(EMPLOYEE).count())
+    assert set(cells.collect()) == set(tables.interactions("lesson_activity", "course_id").collect())
