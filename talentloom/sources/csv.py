@@ -169,17 +169,17 @@ def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True, s
     return fields.select([F.col(quoted(name)).cast(data_type).alias(name) for name, data_type in types.items()])
 
 
-def write_csv(df: DataFrame, folder: str, name: str) -> str:
+def write_csv(df: DataFrame, folder: str, name: str, compression: str | None = None) -> str:
     """Write ``df`` as the CSV output ``name`` in ``folder``, in place of an earlier one; return its path.
 
     Text is written unchanged. The null of a one-column table becomes ``""``, since readers skip
-    an empty line.
+    an empty line. ``compression`` names one of Spark's codecs, which the readers know by the files' suffix.
     """
     if len(df.columns) == 1:
         only = df.columns[0]
         df = df.select(F.coalesce(F.col(quoted(only)).cast("string"), F.lit("")).alias(only))
     with files.replacing(df.sparkSession, folder, name) as path:
-        df.write.options(**_WRITE_OPTIONS).csv(path)
+        df.write.options(**_WRITE_OPTIONS).csv(path, compression=compression)
     return files.child(folder, name)
 
 
