@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from talentloom.models import boosting, training
 from talentloom.models.encoding import VECTOR, NumericEncoding, TextEncoding
+from talentloom.models.fold_model import FoldModel
 from talentloom.models.runs import Run
 from talentloom.models.segments import SegmentedRun
+from talentloom.models.sparse import SparseEncoding
 from talentloom.models.training import ClassCounts, EstimatorLearner, FoldedData, Task, linear_text_learner
-from talentloom.plans import text_models
+from talentloom.plans import sparse_models, text_models
 from talentloom.plans.documents import pair_texts
 from talentloom.plans.tables import StaffTables
 from talentloom.runtime import local_table
@@ -92,3 +94,16 @@ def test_pairs_get_the_vectors_of_their_whole_texts_without_a_second_layout(spar
     labelled, requests = text_models.encoded_pair_texts(tables, encoding)
     found = labelled.rows.select(requests.columns).union(requests).collect()
     assert sorted(map(repr, found)) == sorted(map(repr, encoding.apply(pair_texts(tables), PAIR).collect()))
+
+
+def test_counts_are_added_and_weighed_without_a_lambda_for_each_entry(spark):
+    rows = [("a", "x", {2: 1, 0: 3}, {2: 4, 1: 1}, 0), ("b", "x", None, {}, 5), ("c", "x", {2: 2}, None, 0)]
+    schema = "employee_id string, category string, left map<long, long>, right map<long, long>, code int"
+    encoding = SparseEncoding(("left", "right", "code"), n_labels=3, n_segments=1)
+    encoded = encoding.apply(local_table(spark, rows, schema), PAIR)
+    assert [tuple(row[VECTOR]) for row in encoded.collect()] == [([0, 1, 2], [3, 1, 5], 0), ([], [], -1), ([2], [2], 0)]
+    models = [FoldModel(encoding, fitted=encoding.fit(encoded.where(f"employee_id != '{left}'"))) for left in "ac"]
+    covered, rare = sparse_models._gram_coverage(encoded, models), np.log(1.5)
+    assert [row.unseen for row in covered.collect()] == [[2, 0], [0, 0], [0, 0]]
+    assert np.allclose([row.weigh for row in covered.collect()], rare * np.array([[5, 9], [0, 0], [2, 2]]))
+    assert "lambdafunction" not in covered._jdf.queryExecution().optimizedPlan().toString()
