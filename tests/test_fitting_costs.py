@@ -11,9 +11,10 @@ import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from talentloom.models import boosting, training
+from talentloom.models import boosting, inspection, training
 from talentloom.models.encoding import VECTOR, NumericEncoding, TextEncoding
 from talentloom.models.fold_model import FoldModel
+from talentloom.models.leaves import Leaves
 from talentloom.models.runs import Run
 from talentloom.models.segments import SegmentedRun
 from talentloom.models.sparse import SparseEncoding
@@ -107,3 +108,22 @@ def test_counts_are_added_and_weighed_without_a_lambda_for_each_entry(spark):
     assert [row.unseen for row in covered.collect()] == [[2, 0], [0, 0], [0, 0]]
     assert np.allclose([row.weigh for row in covered.collect()], rare * np.array([[5, 9], [0, 0], [2, 2]]))
     assert "lambdafunction" not in covered._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("max_depth", [1, 4])
+def test_shuffled_rows_get_the_models_own_drops_without_walking_its_trees(data, many_tasks, monkeypatch, max_depth):
+    model, valid = data.fit(0, replace(QUICK, max_depth=max_depth, max_rounds=6)), data.split(0)[1]
+    with monkeypatch.context() as walking:
+        walking.setattr(Leaves, "of", lambda *_: None)
+        expected = sorted(inspection.permutation_drops(model, valid, TASK, shuffles=5).collect())
+    monkeypatch.delattr(inspection, "shuffled_copies")
+    assert sorted(inspection.permutation_drops(model, valid, TASK, shuffles=5).collect()) == expected
+    assert {row.drops for row in inspection.permutation_drops(model, valid.limit(0), TASK, 2).collect()} == {None}
+
+
+def test_leaves_that_differ_by_rounding_alone_are_left_to_the_model(data, monkeypatch):
+    model = data.fit(0, QUICK)
+    points, (first, *others) = inspection.split_points(model), boosting.leaf_log_odds(model.classifier)
+    assert Leaves.of(model.classifier, points) is not None
+    monkeypatch.setattr("talentloom.models.leaves.leaf_log_odds", lambda _: [[first[1] + 1e-15, *first[1:]], *others])
+    assert Leaves.of(model.classifier, points) is None
