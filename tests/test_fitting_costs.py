@@ -127,3 +127,25 @@ def test_leaves_that_differ_by_rounding_alone_are_left_to_the_model(data, monkey
     assert Leaves.of(model.classifier, points) is not None
     monkeypatch.setattr("talentloom.models.leaves.leaf_log_odds", lambda _: [[first[1] + 1e-15, *first[1:]], *others])
     assert Leaves.of(model.classifier, points) is None
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Sizes at which the table's 1,800 values make three tasks for each core, and its bytes one."""
+    values = -(-600 // spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(training, "_MAX_VALUES_PER_TASK", values)
+    monkeypatch.setattr(training, "_MAX_BYTES_PER_TASK", 12 * values)
+
+
+@pytest.mark.parametrize(("group", "split_groups"), [("id DIV 2", False), ("IF(id < 500, 0, id)", True)])
+def test_a_large_table_takes_a_task_for_each_core_and_keeps_small_groups_whole(
+    spark, table, small_tasks, monkeypatch, group, split_groups
+):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(training, "_MAX_GROUP_SHARE", cores / 60)
+    grouped, task = table.withColumn("group", F.expr(group)), Task(("group", "id"), "group", "target")
+    rows, again = (FoldedData.encode(df, task, ENCODING, [0, 1]).rows for df in (grouped, grouped.repartition(5)))
+    assert rows.rdd.getNumPartitions() == cores
+    placed = rows.select("group", F.spark_partition_id(), "id").collect()
+    assert sorted(row.id for row in placed) == list(range(600)) and rows.collect() == again.collect()
+    assert (len({row[:2] for row in placed}) > len({row.group for row in placed})) == (split_groups and cores > 1)
