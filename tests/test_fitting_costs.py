@@ -8,12 +8,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import Transformer
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from talentloom.models import boosting, inspection, training
 from talentloom.models.encoding import VECTOR, NumericEncoding, TextEncoding
-from talentloom.models.fold_model import FoldModel
+from talentloom.models.fold_model import Ensemble, FoldModel
 from talentloom.models.leaves import Leaves
 from talentloom.models.runs import Run
 from talentloom.models.segments import SegmentedRun
@@ -22,7 +23,7 @@ from talentloom.models.training import ClassCounts, EstimatorLearner, FoldedData
 from talentloom.plans import sparse_models, text_models
 from talentloom.plans.documents import pair_texts
 from talentloom.plans.tables import StaffTables
-from talentloom.runtime import local_table
+from talentloom.runtime import checkpoint, local_table
 from talentloom.sources.staff import PAIR
 from tests.test_models import ENCODING, QUICK, SCHEMA, TASK, make_rows
 
@@ -149,3 +150,25 @@ def test_a_large_table_takes_a_task_for_each_core_and_keeps_small_groups_whole(
     placed = rows.select("group", F.spark_partition_id(), "id").collect()
     assert sorted(row.id for row in placed) == list(range(600)) and rows.collect() == again.collect()
     assert (len({row[:2] for row in placed}) > len({row.group for row in placed})) == (split_groups and cores > 1)
+
+
+class OwnFoldOnly(Transformer):
+    """A classifier that fails if it is run on a row of another fold."""
+
+    def __init__(self, classifier, fold):
+        super().__init__()
+        self.classifier, self.fold = classifier, fold
+
+    def _transform(self, rows):
+        guarded = F.when(F.col("fold") == self.fold, F.col("probability")).otherwise(F.raise_error("Another fold."))
+        return self.classifier.transform(rows).withColumn("probability", guarded)
+
+
+def test_a_row_is_scored_by_the_model_of_its_own_fold_alone(data):
+    models = data.fit_all(QUICK)
+    rows = checkpoint(data.rows.withColumn("fold", F.expr("CASE id WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE fold END")))
+    by_all = Ensemble(models).score(rows, ["id", "fold"]).collect()
+    expected = {row.id: row.fold_predictions[row.fold] if row.fold in models else None for row in by_all}
+    guarded = {fold: replace(model, classifier=OwnFoldOnly(model.classifier, fold)) for fold, model in models.items()}
+    scored = Ensemble(guarded).score_own_fold(rows, ["id", "fold"]).collect()
+    assert len(scored) == 600 and {row.id: row.prediction for row in scored} == expected
