@@ -152,6 +152,22 @@ def test_a_large_table_takes_a_task_for_each_core_and_keeps_small_groups_whole(
     assert (len({row[:2] for row in placed}) > len({row.group for row in placed})) == (split_groups and cores > 1)
 
 
+def test_segments_that_are_fitted_side_by_side_share_the_cores(spark, table, store, monkeypatch):
+    tasks, fit_all = [], FoldedData.fit_all
+
+    def counted(data, *arguments, **named):
+        tasks.append(data.rows.rdd.getNumPartitions())
+        return fit_all(data, *arguments, **named)
+
+    monkeypatch.setattr(training, "_MIN_VALUES_PER_TASK", 1)
+    monkeypatch.setattr(FoldedData, "fit_all", counted)
+    rows = table.withColumn("part", F.col("target").cast("string"))
+    segmented = SegmentedRun(Run(store), Task(("id", "part"), "id", "target"), "part", 2)
+    scored = segmented.cross_validate(rows, rows.drop("target", "fold"), ENCODING, QUICK).out_of_fold.collect()
+    assert tasks == [-(-spark.sparkContext.defaultParallelism // 2)] * 2
+    assert len(scored) == 600 and all(row.prediction == row.target for row in scored)
+
+
 class OwnFoldOnly(Transformer):
     """A classifier that fails if it is run on a row of another fold."""
 
